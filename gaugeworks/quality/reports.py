@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.functions.times import utc_date
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.quality.rules import QualityRules, is_healthy, measure_series
 
 
@@ -41,14 +41,16 @@ def quality_by_level(labelled: DataFrame) -> DataFrame:
         .when(F.grouping("equipment_id") == 1, "tenant")
         .otherwise("equipment")
     )
-    report = series.rollup("tenant", "equipment_id").agg(
+    # A series without rows ensures that the overall line exists even if nothing was validated.
+    blank = local_frame(labelled.sparkSession, [{"n_rows": 0}], "n_rows long")
+    report = union_all([series, blank]).rollup("tenant", "equipment_id").agg(
         level.alias("level"),
         F.count_distinct("job_id").alias("n_jobs"),
         F.count_distinct("tag_id").alias("n_tags"),
-        *[F.sum(name).alias(name) for name in ("n_rows", *counts)],
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", *counts)],
     )
-    share = (F.col("n_healthy") / F.col("n_rows")).alias("healthy_share")
-    return report.select(
+    share = F.try_divide("n_healthy", "n_rows").alias("healthy_share")
+    return report.where((F.col("n_rows") > 0) | (F.col("level") == "all")).select(
         "level", "tenant", "equipment_id", "n_rows", "n_jobs", "n_tags", *counts, share
     )
 
