@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
@@ -81,6 +81,25 @@ def misbooked_tags(catalog: Catalog, store: DataFrame) -> DataFrame:
     )
 
 
+def suspected_typos(names: DataFrame, catalog: Catalog) -> DataFrame:
+    """Uncatalogued ``(segment, tag_name)`` rows that look like a catalogued tag, with that tag.
+
+    Ingestion would register such a name as a new sensor and so split one sensor's history. Names
+    look alike if they differ only in case, blanks and punctuation; the lowest id is suggested.
+    """
+
+    def skeleton(name: str) -> Column:
+        return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "").alias("skeleton")
+
+    lookalikes = catalog.tags.groupBy("segment", skeleton("name")).agg(
+        F.min("tag_id").alias("suggested_tag_id"),
+        F.min_by("name", "tag_id").alias("suggested_name"),
+        F.count("*").alias("n_lookalikes"),
+    )
+    shaped = names.select("*", skeleton("tag_name"))
+    return attach(shaped, lookalikes, ["segment", "skeleton"], "inner").drop("skeleton")
+
+
 def identity_groups(catalog: Catalog) -> DataFrame:
     """Each equipment row with the group of rows it is tied to by shared names or codes.
 

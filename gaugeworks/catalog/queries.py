@@ -59,6 +59,11 @@ def unknown_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.uncatalogued_names(_channels(data, _NAMING_SENSORS), data.catalog)
 
 
+def suspected_tag_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown sensor names that are probably another spelling of a catalogued one."""
+    return audits.suspected_typos(unknown_tags(spark, data_dir), Snapshot(spark, data_dir).catalog)
+
+
 def upsert_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get or create every asset that a rule or a tenant's default asks for."""
     data = Snapshot(spark, data_dir)
@@ -108,11 +113,14 @@ def upsert_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the new sensors found in uploaded files, and list them from the updated catalog."""
     data = Snapshot(spark, data_dir)
-    new = _placed(data, _NAMING_SENSORS).where(F.col("stored_tag_id").isNull())
+    placed, warehouse = run_together(
+        spark, lambda: _placed(data, _NAMING_SENSORS), lambda: _with_own_catalog(data)
+    )
+    new = placed.where(F.isnull("stored_tag_id"))
     claims = materialize(new.withColumn("arrival", F.col("upload_id")))
-    warehouse = _with_own_catalog(data)
-    created = upserts.register_channels(warehouse, claims)
-    origins = created.select("tag_id", "upload_id", "equipment_name")
+    drafts = upserts.draft_tags(warehouse, claims)
+    upserts.register_drafts(warehouse, claims, drafts)
+    origins = drafts.select("tag_id", "upload_id", "equipment_name")
     return origins.join(warehouse.read(tables.TAGS), "tag_id").select(
         "segment",
         "name",

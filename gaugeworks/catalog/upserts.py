@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.placement import is_unplaced, with_matching_equipment
+from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import local_frame
 from gaugeworks.operators.joins import attach
 from gaugeworks.operators.matching import grant_in_order
-from gaugeworks.operators.numbering import number_rows
+from gaugeworks.session import run_together
 from gaugeworks.store.tables import ASSETS, EQUIPMENT, INDUSTRIES, TAGS, Table
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
@@ -50,7 +51,7 @@ def ensure_assets(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     wanted = requests.selectExpr("segment", "asset_name AS name").dropna().distinct()
     missing = wanted.join(warehouse.read(ASSETS), ["segment", "name"], "left_anti")
     new = missing.withColumns({"industry_id": F.lit(industry_id), "state": F.lit(NEW_ASSET_STATE)})
-    return _append_with_ids(warehouse, ASSETS, new, "segment", "name")
+    return _append(warehouse, ASSETS, _with_new_ids(warehouse, ASSETS, new, "segment", "name"))
 
 
 def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -60,54 +61,66 @@ def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     has its name or its code. New ids rise with the creating request's priority, which the new
     rows carry. So afterwards, a request's lowest matching id is the one it would have been given.
     """
-    ensure_assets(warehouse, requests)
     wanted = requests.groupBy("segment", "equipment_name", "equipment_code").agg(
         F.min("priority").alias("priority"), F.min_by("asset_name", "priority").alias("asset_name")
     )
     matched = with_matching_equipment(wanted, warehouse.read(EQUIPMENT))
-    unmatched = matched.where(F.col("match").isNull()).selectExpr(
+    unmatched = matched.where(F.isnull("match")).selectExpr(
         "segment", "equipment_name AS name", "equipment_code AS code", "priority", "asset_name"
     )
-    creators = grant_in_order(unmatched, "segment")
+    _, creators = run_together(
+        warehouse.spark,
+        lambda: ensure_assets(warehouse, requests),
+        lambda: grant_in_order(unmatched, "segment"),
+    )
     asset_ids = assets_by_name(warehouse.read(ASSETS)).select("segment", "asset_name", "asset_id")
     new = attach(creators, asset_ids, ["segment", "asset_name"])
-    return _append_with_ids(warehouse, EQUIPMENT, new, "priority", "segment", "name")
+    order = ("priority", "segment", "name")
+    return _append(warehouse, EQUIPMENT, _with_new_ids(warehouse, EQUIPMENT, new, *order))
 
 
-def register_channels(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
-    """Create the assets, equipment and tags that placed channels lack; return the new tags.
+def draft_tags(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
+    """The tags that placed channels lack, with ids but not yet written.
 
     Files are served in order of ``arrival``, and the first to claim a name defines its tag. The
-    new rows also tell that file's ``upload_id`` and the ``equipment_name`` that it asked for.
+    drafts also tell that file's ``upload_id`` and the ``equipment_name`` that it asked for.
     """
-    claims = placed.where(F.col("claims") & ~is_unplaced())
-    requests = claims.where(F.col("equipment_name").isNotNull())
-    ensure_equipment(warehouse, requests.withColumn("priority", F.struct("arrival", "rule_id")))
     claim = F.struct(
         "arrival", "upload_id", "signal_label", "tag_type", "equipment_name", "equipment_code"
     )
     firsts = (
-        claims.where(F.col("stored_tag_id").isNull())
+        _counting_claims(placed)
+        .where(F.isnull("stored_tag_id"))
         .groupBy("segment", F.col("tag_name").alias("name"))
         .agg(F.min(claim).alias("first"))
-        .select("segment", "name", "first.*")
-    )
-    new = with_matching_equipment(firsts, warehouse.read(EQUIPMENT)).withColumns(
-        {
-            "description": F.col("name"),
-            "unit": F.lit(""),
-            "equipment_id": F.col("match.equipment_id"),
-        }
+        .selectExpr("segment", "name", "first.*", "name AS description", "'' AS unit")
     )
-    return _append_with_ids(warehouse, TAGS, new.drop("match"), "arrival", "segment", "name")
+    return _with_new_ids(warehouse, TAGS, firsts, "arrival", "segment", "name")
+
 
+def register_drafts(warehouse: Warehouse, placed: DataFrame, drafts: DataFrame) -> None:
+    """Create the assets and equipment that placed channels ask for, then their drafted tags."""
+    requests = _counting_claims(placed).where(F.isnotnull("equipment_name"))
+    ensure_equipment(warehouse, requests.withColumn("priority", F.struct("arrival", "rule_id")))
+    linked = with_matching_equipment(drafts, warehouse.read(EQUIPMENT))
+    if not drafts.isEmpty():
+        warehouse.append(TAGS, linked.select("*", "match.equipment_id"))
+
+
+def _counting_claims(placed: DataFrame) -> DataFrame:
+    return placed.where(F.col("claims") & ~is_unplaced())
 
-def _append_with_ids(warehouse: Warehouse, table: Table, new: DataFrame, *order: str) -> DataFrame:
+
+def _with_new_ids(warehouse: Warehouse, table: Table, new: DataFrame, *order: str) -> DataFrame:
+    """Give rows unused ids that rise in the given order, and fix them by writing the rows down."""
     (id_column,) = table.key
-    numbered, count = number_rows(new, order, id_column)
-    if not count:
-        return numbered.limit(0)
-    highest = warehouse.read(table).agg(F.max(id_column)).first()[0] or 0
-    created = numbered.withColumn(id_column, F.col(id_column) + max(highest, GENERATED_IDS_FROM))
-    warehouse.append(table, created)
-    return created
+    highest = warehouse.read(table).agg(F.max(id_column)).scalar()
+    new_id = F.greatest(highest + 1, F.lit(GENERATED_IDS_FROM)) + F.monotonically_increasing_id()
+    return materialize(new.orderBy(*order).withColumn(id_column, new_id))
+
+
+def _append(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:
+    """Most runs create nothing, and should not leave an empty file for that."""
+    if not new.isEmpty():
+        warehouse.append(table, new)
+    return new

@@ -12,11 +12,11 @@ SECONDS_PER_DAY = 86_400
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d?:\d\d(?::\d\d(?:\.\d++)?)?"
-_ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _PLAIN_ISO = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?\z"
 _TIME_TEXT = (
     rf"\A[ \t]*+(?:({_YEAR})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/({_YEAR}))"
-    rf"(?:[T ]({_CLOCK})({_ZONE})?)?[ \t]*+\z"
+    rf"(?:[T ]({_CLOCK})(?:Z|{_OFFSET})?)?[ \t]*+\z"
 )
 _DAY_FIRST = rf"\A(\d\d?)/(\d\d?)/(?:\d\d|{_YEAR})\z"
 
@@ -35,22 +35,18 @@ def parse_time(text: Column, apply_offset: Column | bool = True) -> Column:
     whatever offset follows it. A plain cast would be too lenient: it takes a bare clock for
     today, and reads zone-less text in the session's zone.
     """
-    date = F.regexp_replace(text, _TIME_TEXT, "$1$6-$2$4-$3$5 ")
-    clock = F.regexp_extract(text, _TIME_TEXT, 7)
-    zone = F.when(F.lit(apply_offset), F.regexp_extract(text, _TIME_TEXT, 8))
-    rebuilt = F.concat(date, _with_seconds(_or_else(clock, "0:00")), _or_else(zone, "Z"))
-    zoned = F.when(text.rlike(_PLAIN_ISO), F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(zoned.when(text.rlike(_TIME_TEXT), rebuilt))
+    clock = _read_as_utc(F.regexp_replace(text, _TIME_TEXT, "$1$6-$2$4-$3$5 $7"))
+    offset = F.when(F.lit(apply_offset), F.regexp_substr(text, F.lit(_OFFSET)))
+    shift = F.coalesce(offset, F.lit("+00:00")).cast("interval hour to minute")
+    plain = F.when(text.rlike(_PLAIN_ISO), _read_as_utc(text))
+    return plain.when(text.rlike(_TIME_TEXT), clock - shift)
 
 
 def parse_day_first(date: Column, clock: Column) -> Column:
     """Join a ``d/M/yyyy`` or ``d/M/yy`` (20yy) date and a clock into a UTC time, or null."""
     year = F.lpad(F.substring_index(date, "/", -1), 4, "20")
-    zoned = F.concat(
-        year, F.regexp_replace(date, _DAY_FIRST, "-$2-$1 "), _with_seconds(clock), F.lit("Z")
-    )
-    is_valid = date.rlike(_DAY_FIRST) & clock.rlike(rf"\A{_CLOCK}\z")
-    return F.try_to_timestamp(F.when(is_valid, zoned))
+    iso = F.concat(year, F.regexp_replace(date, _DAY_FIRST, "-$2-$1 "), clock)
+    return F.when(date.rlike(_DAY_FIRST) & clock.rlike(rf"\A{_CLOCK}\z"), _read_as_utc(iso))
 
 
 def from_serial_date(serial: Column, date1904: Column) -> Column:
@@ -73,6 +69,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month_start(ts: Column | str) -> Column:
+    """The first day of a time's UTC month."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def utc_month(ts: Column | str) -> Column:
     """The UTC month of a time, as ``yyyy-MM``."""
     return F.substring_index(utc_date(ts).cast("string"), "-", 2)
@@ -99,10 +100,7 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(since_epoch // timedelta(microseconds=1)))
 
 
-def _or_else(text: Column, default: str) -> Column:
-    return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
-
-
-def _with_seconds(clock: Column) -> Column:
-    """Spark accepts a zone only after seconds."""
-    return F.substring_index(F.concat(clock, F.lit(":00")), ":", 3)
+def _read_as_utc(iso: Column) -> Column:
+    """Zone-less ISO text as a UTC time, or null if no such date and clock exist."""
+    since_epoch = iso.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.messages import notice_messages
 from gaugeworks.operators.frames import union_all
-from gaugeworks.quality.findings import BEFORE_RULES, finding
-from gaugeworks.schemas import DONE, FAILED, PARSE, PENDING, RUNNING
+from gaugeworks.schemas import DONE, FAILED, PENDING, RUNNING
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
 
@@ -22,12 +21,6 @@ def open_jobs(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse.append_missing(tables.NOTICES, notice_messages(files))
 
 
-def failure_findings() -> Column:
-    """A list holding the finding for a file's ``failure``, or nothing if it has none."""
-    found = finding(BEFORE_RULES, PARSE, F.lit(0), F.col("failure"))
-    return F.when(F.col("failure").isNull(), F.array()).otherwise(F.array(found))
-
-
 @dataclass(frozen=True)
 class Attempt:
     """One try at a set of unfinished jobs.
@@ -38,6 +31,7 @@ class Attempt:
     """
 
     warehouse: Warehouse
+    jobs: DataFrame
     has_jobs: bool
     is_retry: bool
     started: float
@@ -52,7 +46,7 @@ class Attempt:
                 is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
             updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
             warehouse.append_missing(tables.JOB_EVENTS, union_all([_submissions(jobs), updates]))
-        return cls(warehouse, has_jobs, is_retry, time.monotonic())
+        return cls(warehouse, jobs, has_jobs, is_retry, time.monotonic())
 
     def append(self, table: tables.Table, rows: DataFrame) -> None:
         """Append rows that belong to these jobs, except any that an earlier try appended."""

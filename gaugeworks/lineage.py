@@ -41,13 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, for lookup tables and the steps of a loop.
 
     Unlike a checkpoint, the table has an exact size on disk, so Spark broadcasts it only if it
-    really is small and shuffles it otherwise. It can also be handed to another session.
+    really is small and shuffles it otherwise.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -22,6 +22,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters from evaluating existing costly columns again; see above."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that one of them lacks are null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

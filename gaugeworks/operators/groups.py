@@ -67,6 +67,21 @@ class HotKeys:
             attach(rows, self.table, self.keys, "left_semi"),
         )
 
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Join a table with at most one row per hot group, whose size is therefore known."""
+        return attach(rows, broadcast_if_small(per_group, self.n_groups), self.keys)
+
+
+def in_one_shuffle(rows: DataFrame, groups: HotKeys, aggregations: Step) -> DataFrame:
+    """Apply a chain of aggregations that all group by the measured keys, and perhaps by more.
+
+    Spark would shuffle for each link of the chain, although the first ones hardly shrink the data.
+    Ordinary groups are gathered once instead. Hot ones are left to Spark's partial aggregation.
+    """
+    ordinary, hot = groups.split(rows)
+    gathered = aggregations(ordinary.repartition(*groups.keys))
+    return gathered if hot is None else gathered.unionByName(aggregations(hot))
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -77,7 +92,7 @@ class Groups:
     columns, not those of an earlier step.
     """
 
-    keys: tuple[str, ...]
+    hot_keys: HotKeys
     order: tuple[Column | str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
@@ -99,7 +114,12 @@ class Groups:
         ordinary, hot = hot_keys.split(rows)
         if hot is not None and order:
             hot = _slices(hot, [*hot_keys.keys, *order], hot_keys.n_rows)
-        return cls(hot_keys.keys, tuple(order), ordinary, hot, hot)
+        return cls(hot_keys, tuple(order), ordinary, hot, hot)
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that define the groups."""
+        return self.hot_keys.keys
 
     @property
     def rows(self) -> DataFrame:
@@ -133,15 +153,33 @@ class Groups:
         slice_keys = [*self.keys, SLICE]
         return attach(rows, materialize(summary.select(*slice_keys, *columns)), slice_keys)
 
-    def with_aggregates(self, within: Sequence[str] = (), **aggregates: Column) -> Groups:
-        """Add aggregates over the group, or over its rows that agree in the ``within`` columns."""
-        keys = [*self.keys, *within]
-        window = Window.partitionBy(*keys)
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.extend(
-            lambda rows: rows.withColumns({n: a.over(window) for n, a in aggregates.items()}),
-            lambda rows: attach(rows, self.hot_input.groupBy(*keys).agg(*named), keys),
-        )
+    def with_aggregates(self, **aggregates: Column) -> Groups:
+        """Add aggregates over the whole group."""
+        window = Window.partitionBy(*self.keys)
+
+        def join_back(rows: DataFrame) -> DataFrame:
+            named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+            return self.hot_keys.attach(rows, self.hot_input.groupBy(*self.keys).agg(*named))
+
+        windowed = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+        return self.extend(lambda rows: rows.withColumns(windowed), join_back)
+
+    def with_repeats(self, name: str, column: str, sequence: str) -> Groups:
+        """Mark the rows whose ``column`` equals that of a row with a lower ``sequence``."""
+        keys = [*self.keys, column]
+
+        def mark(rows: DataFrame) -> DataFrame:
+            repeats = F.coalesce(F.col(sequence) > F.col("_first"), F.lit(False))
+            return rows.withColumn(name, repeats).drop("_first")
+
+        def join_back(rows: DataFrame) -> DataFrame:
+            # Most values occur once. Without them, the table is often small enough to broadcast.
+            first = F.when(F.count("*") > 1, F.min(sequence)).alias("_first")
+            repeated = self.hot_input.groupBy(*keys).agg(first).dropna(subset="_first")
+            return mark(attach(rows, materialize(repeated), keys))
+
+        first = F.min(sequence).over(Window.partitionBy(*keys))
+        return self.extend(lambda rows: mark(rows.withColumn("_first", first)), join_back)
 
     def with_position(self, name: str) -> Groups:
         """Number the rows of each group from 1."""

@@ -93,6 +93,6 @@ def with_spread(groups: Groups, value: str) -> Groups:
         return centred.withColumn("mad", F.median(distance).over(whole))
 
     def from_histogram(rows: DataFrame) -> DataFrame:
-        return attach(rows, spreads(histogram(groups.hot_input, keys, value), keys), keys)
+        return groups.hot_keys.attach(rows, spreads(histogram(groups.hot_input, keys, value), keys))
 
     return groups.extend(in_windows, from_histogram)

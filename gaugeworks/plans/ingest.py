@@ -9,19 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.catalog.lookups import ID_COLUMNS
-from gaugeworks.catalog.placement import is_unplaced, place_channels, with_matching_equipment
-from gaugeworks.catalog.upserts import register_channels
-from gaugeworks.functions.times import utc_month
-from gaugeworks.jobs.ledger import Attempt, failure_findings
-from gaugeworks.jobs.messages import EVENT_COUNTS, quality_messages
+from gaugeworks.catalog.booking import with_equipment_ids, with_tag_ids
+from gaugeworks.catalog.placement import is_unplaced, place_channels
+from gaugeworks.catalog.upserts import draft_tags, register_drafts
+from gaugeworks.functions.times import utc_month_start
+from gaugeworks.jobs.ledger import Attempt
+from gaugeworks.jobs.outcomes import jobs_of, report_outcomes
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.frames import union_all
-from gaugeworks.operators.joins import attach
-from gaugeworks.quality import findings
 from gaugeworks.quality.rules import SERIES, QualityRules, is_healthy
-from gaugeworks.quality.validation import label_readings
-from gaugeworks.schemas import PARSE, UPLOAD
+from gaugeworks.quality.validation import flagged_copies, label_copies
+from gaugeworks.schemas import STORED, UNHEALTHY, UNKNOWN_ID
 from gaugeworks.session import run_together
 from gaugeworks.sources import landing, layouts
 from gaugeworks.sources.admission import admitted
@@ -29,30 +26,21 @@ from gaugeworks.sources.conversion import channels_of, convert
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.store import tables
 from gaugeworks.store.history import stored_near
-from gaugeworks.store.readings import STORED, UNHEALTHY, UNKNOWN_ID, merge_readings, store_readings
+from gaugeworks.store.readings import merge_readings, store_readings
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
-_JOB = ("job_id", "upload_id", "arrival", "submitted_at", "tenant", "file_name", "layout")
-# The finding for healthy rows with unknown ids follows those of the eight quality rules.
-_UNKNOWN_ID_RULE = 9
+# A file's readings go column by column, so ``row_seq`` holds the column above the line number.
+_LINES_PER_COLUMN = 2**32
 
 
 @dataclass(frozen=True)
 class Ingestion:
     """What one run did. Files that an earlier run had finished do not appear."""
 
-    channels: DataFrame
     readings: DataFrame
     results: DataFrame
 
-    @property
-    def named_readings(self) -> DataFrame:
-        """The labelled readings, with the names that their files gave or asked for."""
-        key = ["upload_id", "channel"]
-        names = ("tag_name", "stored_tag_id", "equipment_name", "asset_name")
-        return self.readings.join(self.channels.select(*key, *names), key, "left")
-
 
 def ingest_folder(
     folder: str,
@@ -60,11 +48,16 @@ def ingest_folder(
     store: str,
     environment: str = "dev",
     as_of: datetime | None = None,
+    unlisted: bool = True,
 ) -> Ingestion:
-    """Ingest a landing folder with one sub-folder per tenant into the warehouse at ``store``."""
-    spark = tenants.profiles.sparkSession
-    uploads = landing.as_uploads(landing.list_files(spark, folder), folder)
-    return ingest(uploads, tenants, Warehouse(spark, store, environment), QualityRules(as_of))
+    """Ingest a landing folder with one sub-folder per tenant into the warehouse at ``store``.
+
+    Turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``.
+    """
+    warehouse = Warehouse(tenants.profiles.sparkSession, store, environment)
+    files = landing.list_files(warehouse.spark, folder, unlisted)
+    uploads = landing.as_uploads(files, folder, warehouse.read(tables.JOB_RESULTS))
+    return ingest(uploads, tenants, warehouse, QualityRules(as_of))
 
 
 def ingest(
@@ -88,135 +81,95 @@ def ingest(
     copies duplicates even if its own ids keep it out of the store. ``rejected`` lists further
     jobs to close as failed, each with its ``problem`` and the ``failure`` in words.
     """
+    spark = warehouse.spark
     arrived = admitted(uploads.withColumn("arrival", F.col(arrival)), tenants.profiles)
     files = warehouse.missing_from(tables.JOB_RESULTS, arrived)
     cells = checkpoint(convert(files, only))
-    channels = materialize(channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name"))
-    jobs = _jobs(channels, rejected)
+    described = channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name")
+    channels = materialize(described.withColumn("channel_id", F.monotonically_increasing_id()))
+    jobs = jobs_of(channels, rejected)
+
     attempt, placed = run_together(
-        warehouse.spark,
+        spark,
         lambda: Attempt.start(warehouse, jobs),
         lambda: materialize(place_channels(channels, tenants, warehouse.catalog)),
     )
+    drafts = draft_tags(warehouse, placed)
+    tagged = materialize(with_tag_ids(placed, drafts, warehouse.catalog))
 
-    booked = _book(warehouse, placed)
-    readings = _readings(cells, booked)
-    history = stored_near(warehouse.read(tables.READINGS), readings)
-    if attempt.is_retry:
-        history = history.join(jobs.select("job_id"), "job_id", "left_anti")
-    labelled = _label(readings, rules, history, unknown_ids_block)
-
-    _, _, results = run_together(
-        warehouse.spark,
-        lambda: _store(attempt, labelled),
-        lambda: _set_aside(attempt, labelled, placed),
-        lambda: _report(attempt, jobs, labelled, rules),
-    )
-    attempt.finish(results)
-    return Ingestion(booked, labelled, results)
-
-
-def _jobs(channels: DataFrame, rejected: DataFrame | None) -> DataFrame:
-    files = channels.groupBy(*_JOB).agg(F.max("failure").alias("failure"))
-    jobs = files.withColumn("problem", F.when(F.col("failure").isNotNull(), PARSE))
-    return jobs if rejected is None else union_all([jobs, rejected])
-
-
-def _book(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
-    """Extend the catalog, and give each usable channel the ids that its readings are stored under.
+    def book() -> DataFrame:
+        register_drafts(warehouse, placed, drafts)
+        return materialize(with_equipment_ids(tagged, warehouse.catalog))
 
-    Resolved files bring their own ids. Sensors of prefixed files stay on the equipment that the
-    catalog has them on; all others go on the equipment of their file.
-    """
-    usable = placed.where(F.col("failure").isNull() & F.col("channel").isNotNull() & ~is_unplaced())
-    resolved = warehouse.catalog.with_id_check(usable.where(has_layout(layouts.RESOLVED)))
-    new_tags = register_channels(warehouse, placed).selectExpr("segment", "name AS tag_name", "tag_id")
-    catalog = warehouse.catalog
-
-    by_name = usable.where(~has_layout(layouts.RESOLVED)).drop(*ID_COLUMNS)
-    tagged = attach(by_name, new_tags, ["segment", "tag_name"]).withColumns(
-        {"tag_id": F.coalesce("stored_tag_id", "tag_id"), "ids_known": F.lit(True)}
+    # Validation needs only the tag ids, so the rest of the catalog is extended meanwhile.
+    booked, labelled = run_together(
+        spark, book, lambda: _validate(_readings(cells, tagged), attempt, rules, unknown_ids_block)
+    )
+    readings = _with_origins(labelled, booked)
+    is_stored = F.col("outcome") == STORED
+    add_readings = merge_readings if attempt.is_retry else store_readings
+    results, *_ = run_together(
+        spark,
+        lambda: report_outcomes(attempt, labelled, rules),
+        lambda: add_readings(warehouse, readings.where(is_stored)),
+        lambda: attempt.append(tables.QUARANTINE, readings.where(~is_stored)),
+        lambda: attempt.append(tables.UNPLACED_TAGS, placed.where(F.col("claims") & is_unplaced())),
     )
-    homes = catalog.tags.join(catalog.equipment, "equipment_id", "left").select(*ID_COLUMNS)
-    by_sensor = tagged.where(has_layout(*layouts.PREFIXED)).join(homes, "tag_id", "left")
-    by_file = with_matching_equipment(tagged.where(~has_layout(*layouts.PREFIXED)), catalog.equipment)
-    by_file = by_file.select(*tagged.columns, "match.equipment_id", "match.asset_id")
-    return materialize(union_all([resolved, by_sensor, by_file]))
+    attempt.finish(results)
+    return Ingestion(readings, results)
 
 
-def _readings(cells: DataFrame, booked: DataFrame) -> DataFrame:
-    """Kept cells with their ids. A batch is one month of a file, or the whole of a logger dump."""
-    bookings = booked.selectExpr(
-        "upload_id", "channel", "job_id", "segment", "arrival AS batch_id", "ids_known", *ID_COLUMNS
-    )
+def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
+    """The kept cells as narrow readings. A batch is a month of a file, or a whole logger dump."""
+    key = ["upload_id", "channel"]
+    sensors = tagged.selectExpr(*key, "channel_id", "arrival AS batch_id", "tag_id", "ids_known")
     kept = cells.where("kept").select(
-        "upload_id",
-        "channel",
-        "line_no",
-        "col_no",
+        *key,
+        F.when(~has_layout(layouts.LOGGER), utc_month_start("ts")).alias("batch_month"),
+        (F.col("col_no") * _LINES_PER_COLUMN + F.col("line_no")).alias("row_seq"),
         "ts",
         "value",
         F.col("junk_text").alias("value_text"),
-        "has_label",
         "signal_label",
-        F.when(~has_layout(layouts.LOGGER), utc_month("ts")).alias("batch_month"),
-        (F.shiftleft(F.col("col_no").cast("long"), 32) + F.col("line_no")).alias("row_seq"),
     )
-    return checkpoint(kept.join(bookings, ["upload_id", "channel"]))
+    return checkpoint(kept.join(sensors, key).drop(*key))
 
 
-def _label(
-    readings: DataFrame, rules: QualityRules, history: DataFrame, unknown_ids_block: bool
+def _validate(
+    readings: DataFrame, attempt: Attempt, rules: QualityRules, unknown_ids_block: bool
 ) -> DataFrame:
-    labelled = label_readings(
-        readings,
-        rules,
-        history,
-        series_keys=(*SERIES, "batch_month"),
-        blocks=None if unknown_ids_block else F.col("ids_known"),
-    )
-    outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED).otherwise(UNKNOWN_ID)
-    return checkpoint(labelled).withColumns(
-        {"outcome": outcome, "source_id": F.col("upload_id"), "source_row": F.col("row_seq")}
+    blocks = F.col("ids_known") | unknown_ids_block
+    history, copies = run_together(
+        readings.sparkSession,
+        lambda: stored_near(attempt.warehouse.read(tables.READINGS), readings),
+        lambda: flagged_copies(readings, rules, series_keys=(*SERIES, "batch_month"), blocks=blocks),
     )
+    if attempt.is_retry:
+        # What the interrupted attempt stored must not turn its own rows into duplicates.
+        history = history.join(attempt.jobs.select("job_id"), "job_id", "left_anti")
+    outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED)
+    return checkpoint(label_copies(copies, history)).withColumn("outcome", outcome.otherwise(UNKNOWN_ID))
 
 
-def _store(attempt: Attempt, labelled: DataFrame) -> None:
-    add = merge_readings if attempt.is_retry else store_readings
-    add(attempt.warehouse, labelled.where(F.col("outcome") == STORED))
-
-
-def _set_aside(attempt: Attempt, labelled: DataFrame, placed: DataFrame) -> None:
-    attempt.append(tables.QUARANTINE, labelled.where(F.col("outcome") != STORED))
-    attempt.append(tables.UNPLACED_TAGS, placed.where(F.col("claims") & is_unplaced()))
-
-
-def _report(attempt: Attempt, jobs: DataFrame, labelled: DataFrame, rules: QualityRules) -> DataFrame:
-    """Write each job's findings and quality event, and return its result."""
-    unknown_ids = findings.counted_finding(
-        _UNKNOWN_ID_RULE, UPLOAD, F.col("outcome") == UNKNOWN_ID, "rows with ids not in the catalog"
-    )
-    batches = labelled.groupBy("job_id", "batch_month").agg(
-        *findings.event_counts(),
-        F.count_if(F.col("outcome") == STORED).alias("records_loaded"),
-        findings.batch_findings(rules, unknown_ids).alias("findings"),
-    )
-    # A file that failed has no batches, so its one row carries the failure instead.
-    parts = checkpoint(
-        jobs.join(batches, "job_id", "left").withColumn(
-            "findings", F.coalesce("findings", failure_findings())
-        )
+def _with_origins(labelled: DataFrame, booked: DataFrame) -> DataFrame:
+    """Add what a reading's channel knows: its file, its ids, and the names it gave or asked for."""
+    origins = booked.selectExpr(
+        "channel_id",
+        "upload_id",
+        "upload_id AS source_id",
+        "job_id",
+        "segment",
+        "asset_id",
+        "equipment_id",
+        "stored_tag_id",
+        "asset_name",
+        "equipment_name",
+        "tag_name",
+        "has_label",
     )
-    results = checkpoint(
-        parts.groupBy(*_JOB, "problem")
-        .agg(
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in (*EVENT_COUNTS, "records_loaded")],
-            F.count_if(F.col("records_loaded") > 0).alias("batches_loaded"),
-            findings.ordered_errors("batch_month").alias("errors"),
-        )
-        .withColumn("status", findings.job_status())
+    return labelled.join(origins, "channel_id", "left").selectExpr(
+        "*",
+        "row_seq AS source_row",
+        f"row_seq % {_LINES_PER_COLUMN} AS line_no",
+        f"int(row_seq div {_LINES_PER_COLUMN}) AS col_no",
     )
-    attempt.append(tables.FINDINGS, parts.select("*", F.inline("findings")))
-    events = quality_messages(results.withColumnRenamed("file_name", "filename"))
-    attempt.append(tables.QUALITY_EVENTS, events)
-    return results

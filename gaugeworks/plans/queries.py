@@ -9,12 +9,12 @@ from gaugeworks.functions.times import utc_month
 from gaugeworks.operators.frames import union_all
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
 from gaugeworks.plans.ingest import Ingestion, ingest
+from gaugeworks.plans.release import release_unknown_ids
 from gaugeworks.plans.staged_load import load_staged
-from gaugeworks.schemas import PARSE
+from gaugeworks.schemas import PARSE, STORED
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources import layouts
 from gaugeworks.store import tables
-from gaugeworks.store.readings import STORED
 from gaugeworks.streaming.replay import cut_in_two
 
 _READING = ("ts", "value", "quality")
@@ -60,20 +60,20 @@ def ingest_resolved_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_single_tag_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the one-sensor CSV exports, and list their labelled readings."""
-    readings = _ingest(Snapshot(spark, data_dir), layouts.SINGLE_TAG).named_readings
+    readings = _ingest(Snapshot(spark, data_dir), layouts.SINGLE_TAG).readings
     return readings.select("upload_id", "line_no", *_SENSOR, *_READING)
 
 
 def ingest_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV exports with one column per sensor, and list their labelled readings."""
-    readings = _ingest(Snapshot(spark, data_dir), layouts.WIDE).named_readings
+    readings = _ingest(Snapshot(spark, data_dir), layouts.WIDE).readings
     return readings.select("upload_id", "line_no", "col_no", *_SENSOR, *_READING)
 
 
 def ingest_prefixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the CSV exports that span many machines, and list their labelled readings."""
     data = Snapshot(spark, data_dir)
-    readings = _ingest(data, *layouts.PREFIXED).named_readings
+    readings = _ingest(data, *layouts.PREFIXED).readings
     homes = data.catalog.hierarchy().selectExpr(
         "tag_id AS stored_tag_id", "equipment_name AS home", "asset_name AS home_asset"
     )
@@ -91,13 +91,13 @@ def ingest_prefixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the one-sensor workbooks, and list their labelled readings."""
-    readings = _ingest(Snapshot(spark, data_dir), layouts.WORKBOOK).named_readings
+    readings = _ingest(Snapshot(spark, data_dir), layouts.WORKBOOK).readings
     return readings.select("upload_id", F.col("line_no").alias("row_no"), *_SENSOR, *_READING)
 
 
 def ingest_logger_txt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the data-logger dumps, and list their labelled readings."""
-    readings = _ingest(Snapshot(spark, data_dir), layouts.LOGGER).named_readings
+    readings = _ingest(Snapshot(spark, data_dir), layouts.LOGGER).readings
     return readings.select("upload_id", "line_no", *_SENSOR, *_READING)
 
 
@@ -121,6 +121,22 @@ def store_healthy_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged readings, then rescue those that were held back only by their booking."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.new_warehouse()
+    load_staged(data.table("staged_readings"), data.table("tenant_profiles"), warehouse, data.rules)
+    return release_unknown_ids(warehouse).selectExpr(
+        "tag_id",
+        "ts",
+        "value",
+        "asset_id",
+        "equipment_id",
+        "source_id AS batch_id",
+        "source_row AS row_seq",
+    )
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the CSV chunks, and list what became of each."""
     data = Snapshot(spark, data_dir)

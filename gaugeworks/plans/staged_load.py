@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import conform
-from gaugeworks.operators.groups import Groups, HotKeys
-from gaugeworks.quality.rules import READING_KEY, QualityRules, is_healthy, parse_staged
-from gaugeworks.quality.validation import label_readings
+from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
+from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
+from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
 from gaugeworks.session import run_together
-from gaugeworks.store import readings as stored
 from gaugeworks.store.history import stored_near
-from gaugeworks.store.tables import QUARANTINE, READINGS
+from gaugeworks.store.readings import merge_readings, store_readings
+from gaugeworks.store.tables import BATCH_LOG, QUARANTINE, READINGS
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import with_segment
 
@@ -24,29 +24,48 @@ def load_staged(
     """Store the healthy staged readings under their tenant's segment, and quarantine the rest.
 
     A quarantined row keeps its raw text and its label, and its ``outcome`` tells why it is there.
+    Batches are logged when they start and when they are finished, so running again skips the
+    finished ones and completes interrupted ones.
     """
-    parsed = parse_staged(staged.drop("file_name", "received_at"))
-    readings = checkpoint(warehouse.catalog.with_id_check(with_segment(parsed, profiles)))
+    log = warehouse.read(BATCH_LOG)
+    pending = staged.join(log.where("finished"), "batch_id", "left_anti")
+    batches = checkpoint(pending.select("batch_id", "job_id").distinct())
+    is_retry = not log.join(batches, "batch_id", "left_semi").isEmpty()
+    warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(False)))
+
+    routed = with_segment(parse_staged(pending), profiles).drop("tenant", "file_name", "received_at")
+    readings = checkpoint(warehouse.catalog.with_id_check(routed))
     history = stored_near(warehouse.read(READINGS), readings)
-    labelled = label_readings(readings, rules, history, "ts_text")
+    if is_retry:
+        own = batches.withColumnRenamed("batch_id", "source_id")
+        history = history.join(own, ["source_id", "job_id"], "left_anti")
+    judged = checkpoint(_with_outcome(readings, history, rules))
 
-    refusal = (
-        F.when(F.col("segment").isNull(), stored.UNKNOWN_TENANT)
-        .when(~is_healthy(), stored.UNHEALTHY)
-        .when(~F.col("ids_known"), stored.UNKNOWN_ID)
+    is_stored = F.col("outcome") == STORED
+    add_readings = merge_readings if is_retry else store_readings
+    append = warehouse.append_missing if is_retry else warehouse.append
+    run_together(
+        warehouse.spark,
+        lambda: add_readings(warehouse, judged.where(is_stored)),
+        lambda: append(QUARANTINE, judged.where(~is_stored)),
     )
+    warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
+
+
+def _with_outcome(readings: DataFrame, history: DataFrame, rules: QualityRules) -> DataFrame:
     # The duplicate rule compares text, so one batch can hold an instant in two healthy spellings.
-    instants = Groups.of(labelled, HotKeys.find(readings, READING_KEY)).with_aggregates(
-        first_seq=F.min(F.when(refusal.isNull(), F.col("row_seq")))
+    place = F.struct("batch_id", "row_seq")
+    is_storable = is_sound() & F.isnotnull("segment") & F.col("ids_known")
+    copies = flagged_copies(readings, rules, "ts_text").with_aggregates(
+        first_storable=F.min(F.when(is_storable, place))
     )
-    outcome = refusal.when(F.col("row_seq") > F.col("first_seq"), stored.REPEAT)
-    judged = instants.rows.withColumn("outcome", outcome.otherwise(stored.STORED))
-    renamed = judged.withColumnsRenamed({"batch_id": "source_id", "row_seq": "source_row"})
-    routed = checkpoint(conform(renamed, QUARANTINE.schema))
-
-    is_stored = F.col("outcome") == stored.STORED
-    run_together(
-        warehouse.spark,
-        lambda: stored.store_readings(warehouse, routed.where(is_stored)),
-        lambda: warehouse.append(QUARANTINE, routed.where(~is_stored)),
+    outcome = (
+        F.when(F.isnull("segment"), UNKNOWN_TENANT)
+        .when(~is_healthy(), UNHEALTHY)
+        .when(~F.col("ids_known"), UNKNOWN_ID)
+        .when(place > F.col("first_storable"), REPEAT)
+        .otherwise(STORED)
     )
+    judged = label_copies(copies, history).withColumn("outcome", outcome)
+    sourced = judged.withColumnsRenamed({"batch_id": "source_id", "row_seq": "source_row"})
+    return conform(sourced, QUARANTINE.schema)

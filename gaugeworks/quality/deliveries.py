@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import SECONDS_PER_DAY, seconds_between, utc_month
 from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.operators.frames import computed_once
 from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import attach
 from gaugeworks.operators.quantiles import histogram, medians
@@ -24,7 +25,9 @@ def lateness(readings: DataFrame, rules: QualityRules) -> DataFrame:
     """
     group = ["tenant", "received_month"]
     timed = checkpoint(
-        readings.where(rules.in_range()).select(
+        computed_once(readings, "ts")
+        .where(rules.in_range())
+        .select(
             *SERIES,
             "ts",
             "tenant",
@@ -36,7 +39,7 @@ def lateness(readings: DataFrame, rules: QualityRules) -> DataFrame:
     newest = materialize(series.agg(F.max("ts").alias("newest")))
     frontiers = Groups.of(newest, ["tag_id"], ["batch_id"]).with_max_before("frontier", "newest")
     counts = (
-        attach(timed, frontiers.rows, SERIES)
+        attach(timed, materialize(frontiers.rows), SERIES)
         .groupBy(*group)
         .agg(
             F.count("*").alias("n_rows"),
@@ -57,7 +60,8 @@ def distinct_volumes(readings: DataFrame) -> DataFrame:
     The totals merge the monthly sketches, so the readings are scanned once and never shuffled.
     """
     months = (
-        readings.where(has_key())
+        computed_once(readings, "ts")
+        .where(has_key())
         .groupBy("tenant", utc_month("received_at").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),

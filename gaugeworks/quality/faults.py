@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numbers import is_finite
-from gaugeworks.operators.frames import union_all
-from gaugeworks.operators.groups import Groups
+from gaugeworks.functions.numbers import finite
+from gaugeworks.operators.frames import computed_once, union_all
+from gaugeworks.operators.groups import Groups, HotKeys, in_one_shuffle
 from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import (
     READING_KEY,
@@ -35,7 +35,7 @@ def duplicates(readings: DataFrame, time_key: str) -> DataFrame:
 def out_of_range(readings: DataFrame, rules: QualityRules) -> DataFrame:
     """Readings from a reset or runaway clock, with the ``fault`` 'too_old' or 'future'."""
     fault = F.when(rules.too_old(), "too_old").when(rules.in_future(), "future")
-    return readings.withColumn("fault", fault).where(F.col("fault").isNotNull())
+    return computed_once(readings, "ts").withColumn("fault", fault).where(F.isnotnull("fault"))
 
 
 def series_statistics(readings: DataFrame, rules: QualityRules) -> DataFrame:
@@ -91,22 +91,23 @@ def conflicts(readings: DataFrame, store: DataFrame) -> DataFrame:
 
     Dropping such a duplicate unseen could hide a correction.
     """
-    delivered = readings.where(F.col("value").isNotNull()).select(
-        *READING_KEY, "value", F.struct("batch_id", "row_seq").alias("arrival")
-    )
-    stored = store.where(is_finite("value")).select(*READING_KEY, "value", "reading_id")
-    versions = (
-        union_all([delivered, stored])
-        .where(has_key())
-        .groupBy(*READING_KEY, "value")
-        .agg(
-            F.count("arrival").alias("n_staged"),
-            F.count("reading_id").alias("n_stored"),
-            F.min("reading_id").alias("reading_id"),
-            F.max("arrival").alias("arrival"),
-        )
+    arrival = F.struct("batch_id", "row_seq").alias("arrival")
+    delivered = readings.select(*READING_KEY, "value", arrival)
+    stored = store.select(*READING_KEY, finite(F.col("value")).alias("value"), "reading_id")
+    pool = union_all([delivered, stored])
+    usable = computed_once(pool, "ts", "value").where(has_key() & F.isnotnull("value"))
+    instants = in_one_shuffle(usable, HotKeys.find(pool, READING_KEY), _summarise_versions)
+    return instants.where((F.col("n_staged") > 0) & (F.col("n_values") > 1))
+
+
+def _summarise_versions(pool: DataFrame) -> DataFrame:
+    versions = pool.groupBy(*READING_KEY, "value").agg(
+        F.count("arrival").alias("n_staged"),
+        F.count("reading_id").alias("n_stored"),
+        F.min("reading_id").alias("reading_id"),
+        F.max("arrival").alias("arrival"),
     )
-    instants = versions.groupBy(*READING_KEY).agg(
+    return versions.groupBy(*READING_KEY).agg(
         F.sum("n_staged").alias("n_staged"),
         F.sum("n_stored").alias("n_stored"),
         F.count("*").alias("n_values"),
@@ -115,4 +116,3 @@ def conflicts(readings: DataFrame, store: DataFrame) -> DataFrame:
         F.min_by("value", "reading_id").alias("stored_value"),
         F.max_by("value", "arrival").alias("latest_value"),
     )
-    return instants.where((F.col("n_staged") > 0) & (F.col("n_values") > 1))

@@ -68,18 +68,25 @@ def batch_findings(rules: QualityRules, *further: Column) -> Column:
     return F.array_compact(F.array(*found, *further))
 
 
+def batch_origins(rows: DataFrame, *columns: str) -> DataFrame:
+    """Per batch, some columns of its first row.
+
+    Taking texts from here spares the validation from carrying them through its shuffles.
+    """
+    variants = rows.groupBy("batch_id", *columns).agg(F.min("row_seq").alias("row_seq"))
+    return variants.groupBy("batch_id").agg(*[F.min_by(c, "row_seq").alias(c) for c in columns])
+
+
 def rule_findings(
-    labelled: DataFrame, rules: QualityRules, absent_columns: Sequence[str] = ()
+    labelled: DataFrame, origins: DataFrame, rules: QualityRules, absent_columns: Sequence[str] = ()
 ) -> DataFrame:
     """One row per batch and finding. A row that breaks several rules counts under each."""
     absent = [
         finding(BEFORE_RULES, VALIDATE, F.count("*"), missing_column_reason(F.lit(name)))
         for name in absent_columns
     ]
-    batches = labelled.groupBy("batch_id").agg(
-        F.min_by("file_name", "row_seq").alias("file_name"),
-        F.concat(F.array(*absent), batch_findings(rules)).alias("findings"),
-    )
+    found = F.concat(F.array(*absent), batch_findings(rules)).alias("findings")
+    batches = labelled.groupBy("batch_id").agg(found).join(origins, "batch_id")
     return batches.select("batch_id", "file_name", F.inline("findings")).select(
         "batch_id", "rule_no", "file_name", "stage", "n_rows", "reason"
     )
@@ -104,18 +111,17 @@ def job_status() -> Column:
     return F.when(F.size("errors") == 0, DONE).otherwise(FAILED)
 
 
-def job_outcomes(labelled: DataFrame, rules: QualityRules) -> DataFrame:
+def job_outcomes(labelled: DataFrame, origins: DataFrame, rules: QualityRules) -> DataFrame:
     """Per job: its rows, its batches with something to load, its errors and its final status.
 
-    A batch belongs to the job and tenant of its first row.
+    ``origins`` gives each batch's ``job_id``, ``tenant`` and ``file_name``.
     """
     batches = labelled.groupBy("batch_id").agg(
-        F.min_by(F.struct("job_id", "tenant", "file_name"), "row_seq").alias("origin"),
         F.count("*").alias("n_rows"),
         F.count_if(is_healthy()).alias("n_healthy"),
         batch_findings(rules).alias("findings"),
     )
-    jobs = batches.select("*", "origin.*").groupBy("job_id", "tenant")
+    jobs = batches.join(origins, "batch_id").groupBy("job_id", "tenant")
     return jobs.agg(
         F.sum("n_rows").alias("records_processed"),
         F.sum("n_healthy").alias("records_healthy"),
@@ -139,7 +145,9 @@ def event_counts() -> list[Column]:
     ]
 
 
-def job_quality(labelled: DataFrame) -> DataFrame:
-    """The fields of one quality event per job and tenant."""
+def job_quality(labelled: DataFrame, staged: DataFrame) -> DataFrame:
+    """The fields of one quality event per job and tenant, named after its first staged row."""
+    job = ["job_id", "tenant"]
+    parts = staged.groupBy(*job, "file_name", "batch_id").agg(F.min("row_seq").alias("row_seq"))
     first_file = F.min_by("file_name", F.struct("batch_id", "row_seq")).alias("filename")
-    return labelled.groupBy("job_id", "tenant").agg(first_file, *event_counts())
+    return parts.groupBy(*job).agg(first_file).join(labelled.groupBy(*job).agg(*event_counts()), job)

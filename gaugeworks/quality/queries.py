@@ -11,7 +11,7 @@ from gaugeworks.jobs.messages import quality_messages
 from gaugeworks.lineage import checkpoint
 from gaugeworks.quality import clipping, deliveries, faults, findings, reports
 from gaugeworks.quality.rules import parse_staged
-from gaugeworks.quality.validation import cross_batch_duplicates, label_readings, validate
+from gaugeworks.quality.validation import flagged_copies, is_redelivered, label_readings, validate
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources.delimited import read_chunks
 from gaugeworks.store import tables
@@ -103,8 +103,8 @@ def flag_historical_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that an earlier batch already delivered without a fault."""
     data = Snapshot(spark, data_dir)
-    repeats = cross_batch_duplicates(_readings(data, "ts_text"), data.rules, "ts_text")
-    return repeats.select(*_ROW, "tag_id", "ts", "first_batch_id")
+    copies = flagged_copies(_readings(data, "ts_text"), data.rules, "ts_text").rows
+    return copies.where(is_redelivered()).select(*_ROW, "tag_id", "ts", "first_batch_id")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,22 +126,25 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One worded finding per batch and rule that hit rows."""
     data = Snapshot(spark, data_dir)
-    return findings.rule_findings(_labelled(data, "file_name"), data.rules)
+    origins = findings.batch_origins(data.table("staged_readings"), "file_name")
+    return findings.rule_findings(_labelled(data), origins, data.rules)
 
 
 def job_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each job's validation outcome to the job table, and list it with its reasons."""
     data = Snapshot(spark, data_dir)
-    labelled = _labelled(data, "job_id", "tenant", "file_name")
+    origins = findings.batch_origins(data.table("staged_readings"), "job_id", "tenant", "file_name")
+    outcomes = findings.job_outcomes(_labelled(data), origins, data.rules)
     warehouse = data.empty_warehouse()
-    warehouse.append(tables.VALIDATION_RESULTS, findings.job_outcomes(labelled, data.rules))
+    warehouse.append(tables.VALIDATION_RESULTS, outcomes)
     return warehouse.read(tables.VALIDATION_RESULTS).withColumn("errors", F.col("errors.reason"))
 
 
 def quality_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each job's rows by kind of fault, and publish the counts as one JSON message."""
     data = Snapshot(spark, data_dir)
-    events = checkpoint(findings.job_quality(_labelled(data, "job_id", "tenant", "file_name")))
+    labelled = _labelled(data, "job_id", "tenant")
+    events = checkpoint(findings.job_quality(labelled, data.table("staged_readings")))
     data.empty_warehouse().append(tables.QUALITY_EVENTS, quality_messages(events))
     return events
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugeworks import schemas
 from gaugeworks.functions.numbers import parse_number
 from gaugeworks.functions.times import as_utc, instant, parse_time
-from gaugeworks.operators.groups import Groups
+from gaugeworks.operators.groups import Groups, HotKeys
 from gaugeworks.operators.quantiles import with_spread
 from gaugeworks.operators.runs import with_runs
 
@@ -106,7 +106,7 @@ def with_series_runs(readings: DataFrame) -> DataFrame:
     return with_runs(Groups.of(readings, SERIES, ["row_seq"]), "value", "row_seq").rows
 
 
-def measure_series(readings: DataFrame, keys: Sequence[str] = SERIES) -> Groups:
+def measure_series(readings: DataFrame, keys: Sequence[str] | HotKeys = SERIES) -> Groups:
     """The series of ``readings`` with both spread and runs, for the price of one shuffle."""
     series = Groups.of(readings, keys, ["row_seq"])
     return with_spread(with_runs(series, "value", "row_seq"), "value")

@@ -13,8 +13,7 @@ from gaugeworks.functions.numbers import finite, parse_number
 from gaugeworks.functions.times import parse_time
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.groups import Groups, HotKeys
-from gaugeworks.operators.joins import attach
-from gaugeworks.quality.findings import REQUIRED_COLUMNS, rule_findings
+from gaugeworks.quality.findings import REQUIRED_COLUMNS, batch_origins, rule_findings
 from gaugeworks.quality.rules import (
     READING_KEY,
     SERIES,
@@ -23,6 +22,7 @@ from gaugeworks.quality.rules import (
     measure_series,
     quality_label,
 )
+from gaugeworks.session import run_together
 from gaugeworks.store.history import stored_near
 
 
@@ -31,13 +31,14 @@ class Validation:
     """The outcome of :func:`validate`."""
 
     rows: DataFrame
+    files: DataFrame
     missing_columns: tuple[str, ...]
     rules: QualityRules
 
     @property
     def findings(self) -> DataFrame:
         """One worded finding per batch and missing column or rule that hit rows."""
-        return rule_findings(self.rows, self.rules, self.missing_columns)
+        return rule_findings(self.rows, self.files, self.rules, self.missing_columns)
 
 
 def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = None) -> Validation:
@@ -65,43 +66,22 @@ def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = No
     history = None if store is None else stored_near(store, readings)
     time_key = "timestamp" if {"timestamp", "tag_id"} <= present else None
     missing = tuple(name for name in REQUIRED_COLUMNS if name not in present)
-    return Validation(label_readings(readings, rules, history, time_key), missing, rules)
+    labelled = label_readings(readings, rules, history, time_key)
+    return Validation(labelled, batch_origins(table, "file_name"), missing, rules)
 
 
 def label_readings(
-    readings: DataFrame,
-    rules: QualityRules,
-    history: DataFrame | None = None,
-    time_key: str | None = "ts",
-    series_keys: Sequence[str] = SERIES,
-    blocks: Column | None = None,
+    readings: DataFrame, rules: QualityRules, history: DataFrame | None, time_key: str | None
 ) -> DataFrame:
-    """Add every rule's flag and the ``quality`` label to parsed readings.
-
-    ``is_known`` marks a sensor and instant that is in ``history``, or that an earlier batch
-    delivered without a fault. That equals validating and storing the batches one after another.
-    If only some of the faultless rows get stored, ``blocks`` says which.
-    """
-    flagged = flag_within_batches(readings, rules, time_key, series_keys)
-    deliveries = _with_first_delivery(readings, flagged, blocks)
-    is_known = F.col("batch_id") > F.col("first_batch_id")
-    if history is not None:
-        keys = list(READING_KEY)
-        stored = history.where(has_key()).groupBy(*keys).agg(F.lit(True).alias("_stored"))
-        # Ordinary keys are joined where they already lie, with no further shuffle.
-        deliveries = deliveries.extend(
-            lambda rows: rows.join(stored, keys, "left"), lambda rows: attach(rows, stored, keys)
-        )
-        is_known = is_known | F.col("_stored")
-    known = deliveries.rows.withColumn("is_known", F.coalesce(is_known, F.lit(False)))
-    return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())
+    """Add every rule's flag and the ``quality`` label to parsed readings."""
+    return label_copies(flagged_copies(readings, rules, time_key), history)
 
 
 def flag_within_batches(
     readings: DataFrame,
     rules: QualityRules,
     time_key: str | None = "ts",
-    series_keys: Sequence[str] = SERIES,
+    series_keys: Sequence[str] | HotKeys = SERIES,
 ) -> DataFrame:
     """Add the flags of the rules that see one batch at a time.
 
@@ -109,14 +89,12 @@ def flag_within_batches(
     ``is_outlier`` sums up all flags but ``is_spike`` and ``is_frozen``.
     """
     series = measure_series(readings, series_keys)
-    is_duplicate = F.lit(False)
     if time_key:
-        series = series.with_aggregates(within=[time_key], first_seq=F.min("row_seq"))
-        is_duplicate = F.col("row_seq") > F.col("first_seq")
+        series = series.with_repeats("repeats", time_key, "row_seq")
     faults = {
         "bad_time": F.col("ts").isNull(),
         "bad_value": F.col("value").isNull(),
-        "is_duplicate": is_duplicate,
+        "is_duplicate": F.col("repeats") if time_key else F.lit(False),
         "too_old": rules.too_old(),
         "in_future": rules.in_future(),
     }
@@ -125,11 +103,50 @@ def flag_within_batches(
     return flagged.withColumn("is_outlier", F.greatest(*faults))
 
 
-def cross_batch_duplicates(readings: DataFrame, rules: QualityRules, time_key: str) -> DataFrame:
-    """Readings that batch ``first_batch_id`` had already delivered without a fault."""
-    flagged = flag_within_batches(readings, rules, time_key)
-    deliveries = _with_first_delivery(readings, flagged).rows
-    return deliveries.where(F.col("batch_id") > F.col("first_batch_id"))
+def flagged_copies(
+    readings: DataFrame,
+    rules: QualityRules,
+    time_key: str | None = "ts",
+    series_keys: Sequence[str] = SERIES,
+    blocks: Column | bool = True,
+) -> Groups:
+    """Flag the readings within their batches, then group them by sensor and instant.
+
+    Adds ``first_batch_id``, the first batch with a sound copy. If only some of the sound rows get
+    stored, ``blocks`` says which.
+    """
+    hot_series, hot_instants = run_together(
+        readings.sparkSession,
+        lambda: HotKeys.find(readings, series_keys),
+        lambda: HotKeys.find(readings, READING_KEY),
+    )
+    flagged = flag_within_batches(readings, rules, time_key, hot_series)
+    copies = Groups.of(checkpoint(flagged) if hot_instants.n_groups else flagged, hot_instants)
+    delivered = F.when(is_sound() & has_key() & blocks, F.col("batch_id"))
+    return copies.with_aggregates(first_batch_id=F.min(delivered))
+
+
+def label_copies(copies: Groups, history: DataFrame | None) -> DataFrame:
+    """Add ``is_known`` and the ``quality`` label to flagged copies.
+
+    A sensor and instant is known if it is in ``history``, or an earlier batch had a sound copy.
+    That equals validating and storing the batches one after another.
+    """
+    is_known = is_redelivered()
+    if history is not None:
+        key = list(READING_KEY)
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return rows.where(has_key()).groupBy(*key).agg(F.lit(True).alias("_stored"))
+
+        # Ordinary keys are joined where their window has put them, with no further shuffle.
+        copies = copies.extend(
+            lambda rows: rows.join(stored(history), key, "left"),
+            lambda rows: copies.hot_keys.attach(rows, stored(copies.hot_keys.split(history)[1])),
+        )
+        is_known = is_known | F.col("_stored")
+    known = copies.rows.withColumn("is_known", F.coalesce(is_known, F.lit(False)))
+    return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())
 
 
 def is_sound() -> Column:
@@ -137,16 +154,9 @@ def is_sound() -> Column:
     return ~F.greatest("is_outlier", "is_spike", "is_frozen")
 
 
-def _with_first_delivery(
-    readings: DataFrame, flagged: DataFrame, blocks: Column | None = None
-) -> Groups:
-    """Group by reading key and add ``first_batch_id``, the first batch with a sound copy."""
-    hot_keys = HotKeys.find(readings, READING_KEY)
-    if hot_keys.n_groups:
-        flagged = checkpoint(flagged)
-    delivers = is_sound() & has_key() if blocks is None else is_sound() & has_key() & blocks
-    first_batch = F.min(F.when(delivers, F.col("batch_id")))
-    return Groups.of(flagged, hot_keys).with_aggregates(first_batch_id=first_batch)
+def is_redelivered() -> Column:
+    """An earlier batch had a sound copy of the row."""
+    return F.col("batch_id") > F.col("first_batch_id")
 
 
 def _as_time(table: DataFrame) -> Column:

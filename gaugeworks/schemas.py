@@ -15,6 +15,13 @@ OUTLIER_SPIKE = "outlier_spike"
 FROZEN_SPIKE = "congelado_spike"
 OUTLIER_FROZEN = "outlier_congelado"
 
+# What becomes of a validated row: it is stored, or quarantined for one of four reasons.
+STORED = "stored"
+UNKNOWN_TENANT = "unknown_tenant"
+UNHEALTHY = "unhealthy"
+UNKNOWN_ID = "unknown_id"
+REPEAT = "repeat"
+
 TENANT_PROFILES = """
     tenant string, segment string, extensions array<string>, decimal_mark string,
     tag_mode string, time_columns array<string>, first_column_time boolean,

@@ -24,6 +24,11 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.gaps(Snapshot(spark, data_dir).table("sensor_readings"))
 
 
+def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its lifetime each sensor was delivering, and how often it dropped out."""
+    return sampling.availability(Snapshot(spark, data_dir).table("sensor_readings"))
+
+
 def approx_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's estimated long-term median, deviation and operating range."""
     return sampling.estimated_ranges(Snapshot(spark, data_dir).table("sensor_readings"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.functions.times import MICROS_PER_SECOND, floor_time, micros_between
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.groups import Groups
+from gaugeworks.operators.groups import Groups, HotKeys, in_one_shuffle
 from gaugeworks.operators.quantiles import histogram, lower_middle, order_statistics
 from gaugeworks.quality.rules import READING_KEY, is_healthy
 
@@ -21,9 +21,12 @@ def measured(store: DataFrame) -> DataFrame:
     return store.where(F.col("tag_id").isNotNull() & is_finite("value"))
 
 
-def distinct_samples(store: DataFrame) -> DataFrame:
-    """The first measured copy of each sensor and instant, so a repeated load changes no result."""
-    copies = measured(store).groupBy(*READING_KEY)
+def distinct_samples(store: DataFrame, *derived: str) -> DataFrame:
+    """The first measured copy of each sensor and instant, so a repeated load changes no result.
+
+    ``derived`` names columns to keep that follow from the sensor and instant.
+    """
+    copies = measured(store).groupBy(*READING_KEY, *derived)
     return copies.agg(
         F.min("reading_id").alias("reading_id"),
         F.min_by("value", "reading_id").alias("value"),
@@ -33,16 +36,22 @@ def distinct_samples(store: DataFrame) -> DataFrame:
 
 def rollup(store: DataFrame, seconds: int = 3600) -> DataFrame:
     """Statistics per sensor and period of the UTC clock, which begins at ``period_start``."""
-    periods = distinct_samples(store).groupBy("tag_id", floor_time("ts", seconds).alias("period_start"))
-    return periods.agg(
-        F.count("*").alias("n_readings"),
-        F.count_if("is_healthy").alias("n_healthy"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.min_by("value", "ts").alias("first_value"),
-        F.max_by("value", "ts").alias("last_value"),
-    )
+    period = ["tag_id", "period_start"]
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        periods = distinct_samples(rows, "period_start").groupBy(*period)
+        return periods.agg(
+            F.count("*").alias("n_readings"),
+            F.count_if("is_healthy").alias("n_healthy"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.min_by("value", "ts").alias("first_value"),
+            F.max_by("value", "ts").alias("last_value"),
+        )
+
+    readings = measured(store).withColumn("period_start", floor_time("ts", seconds))
+    return in_one_shuffle(readings, HotKeys.find(readings, period), summarise)
 
 
 def resample(store: DataFrame, step_seconds: int = 900, carry_steps: int = 4) -> DataFrame:
@@ -88,6 +97,25 @@ def gaps(store: DataFrame, factor: int = 3) -> DataFrame:
     )
 
 
+def availability(store: DataFrame, factor: int = 3) -> DataFrame:
+    """Per sensor, the share of its lifetime not lost in :func:`gaps`, and how long it lasts between.
+
+    An outage loses its length less one usual interval, which would have passed anyway.
+    """
+    is_outage = F.col("micros") > factor * F.col("usual")
+    lost = F.sum(F.when(is_outage, F.col("micros") - F.col("usual")).otherwise(0))
+    working = F.sum("micros") - lost
+    sensors = intervals(store).groupBy("tag_id")
+    return sensors.agg(
+        F.min("since").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_if(is_outage).alias("n_outages"),
+        (lost / MICROS_PER_SECOND).alias("lost_seconds"),
+        (working / F.sum("micros")).alias("availability"),
+        (working / MICROS_PER_SECOND / (F.count_if(is_outage) + 1)).alias("mean_uptime_seconds"),
+    )
+
+
 def estimated_ranges(store: DataFrame) -> DataFrame:
     """Each sensor's 1st, 50th and 99th percentile and its median deviation, from sketches."""
     values = measured(store).select("tag_id", "value")

@@ -58,12 +58,19 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
     def first_filled(name: str) -> Column:
         return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("line_no")))
 
-    summed = cells.groupBy("upload_id", "channel", "layout", "failure", *ID_COLUMNS).agg(
-        first_filled("named_tag").alias("named_tag"),
-        first_filled("named_alias").alias("alias"),
+    channel = ["upload_id", "channel", "layout", "failure", "has_label", *ID_COLUMNS]
+    # Spark has to sort its input to pick a text, so the cells are first reduced to their variants.
+    variants = cells.groupBy(*channel, "named_tag", "named_alias").agg(
+        F.min("line_no").alias("line_no"),
         F.count_if("claims").alias("n_claims"),
         F.count_if("kept").alias("n_kept"),
     )
+    summed = variants.groupBy(*channel).agg(
+        first_filled("named_tag").alias("named_tag"),
+        first_filled("named_alias").alias("alias"),
+        F.sum("n_claims").alias("n_claims"),
+        F.sum("n_kept").alias("n_kept"),
+    )
     tag_name = F.when(has_layout(*layouts.MULTI_SENSOR), F.col("channel")).otherwise(F.col("named_tag"))
     failure = F.coalesce(
         "failure",
@@ -78,6 +85,7 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
         tag_name.alias("tag_name"),
         "alias",
         ((F.col("n_claims") > 0) & tag_name.isNotNull()).alias("claims"),
+        "has_label",
         *ID_COLUMNS,
     )
     return channels.join(files.select("upload_id", "tenant", "segment", *file_columns), "upload_id")

@@ -1,59 +1,115 @@
-"""A landing folder, with one sub-folder per tenant, as a table of uploads.
-
-Spark's listing leaves out empty files and names that start with ``_`` or ``.``. Senders can use
-such a name while a transfer is under way. To have those files judged too, pass the ingestion an
-upload table instead of a folder.
-"""
+"""A landing folder, with one sub-folder per tenant, as a table of uploads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.operators.groups import Groups
 from gaugeworks.paths import qualified_path
 from gaugeworks.sources.admission import MAX_FILE_BYTES
+from gaugeworks.sources.lines import spread
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Names that Spark's file listing passes over.
+_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_$")
 # An upload id is the second of arrival followed by this many bits for its place in that second.
 _PLACE_BITS = 30
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder``, with their bytes."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def list_files(spark: SparkSession, folder: str, unlisted: bool = True) -> DataFrame:
+    """The files below ``folder`` with their bytes. Oversized ones have none and are never opened.
+
+    Spark passes over empty files and names that start with ``_`` or ``.``, yet their senders need
+    an answer too. They are fetched through Arrow's file systems, unless ``unlisted`` is off.
+    """
+    reader = spark.read.format("binaryFile").schema(_LISTING)
+    files = reader.option("recursiveFileLookup", True).load(folder)
+    files = files.where(~_relative_path(spark, folder).rlike(_HIDDEN.pattern))
+    fits = F.col("length") <= MAX_FILE_BYTES
+    parts = [files.where(fits & (F.col("length") > 0)), files.where(~fits).drop("content")]
+    return union_all([*parts, _unlisted_files(spark, folder)] if unlisted else parts)
 
 
 def follow_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as a stream, oldest first."""
+    """The files that Spark lists below ``folder`` as a stream, without oversized ones."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING)
-    return reader.option("recursiveFileLookup", True).load(folder)
+    files = reader.option("recursiveFileLookup", True).load(folder)
+    return files.where(F.col("length") <= MAX_FILE_BYTES)
 
 
-def as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """Turn listed files into uploads that are ordered by modification time, then by path.
+def as_uploads(files: DataFrame, folder: str, finished_jobs: DataFrame) -> DataFrame:
+    """Turn the files of unfinished jobs into uploads, ordered by modification time, then path.
 
     The job id follows from path, size and modification time, so an unchanged file is the same
-    job in every run. Oversized files get no content and are never opened.
+    job in every run. Files older than the oldest unfinished one are not opened.
     """
-    relative = F.substr("path", F.lit(len(qualified_path(files.sparkSession, folder)) + 2))
-    arrivals = files.select("path", F.unix_seconds("modificationTime").alias("second"))
-    places = Groups.of(arrivals, ["second"], ["path"]).with_position("place").rows
-    upload_id = F.shiftleft("second", _PLACE_BITS) + F.col("place")
-    ids = materialize(places.select("path", upload_id.alias("upload_id")))
-
-    fits = F.col("length") <= MAX_FILE_BYTES
-    readable = files.where(fits).unionByName(
-        files.where(~fits).drop("content"), allowMissingColumns=True
-    )
+    relative = _relative_path(files.sparkSession, folder)
     identity = F.concat_ws("\n", relative, "length", F.unix_millis("modificationTime"))
-    return readable.join(ids, "path", "left").select(
-        "upload_id",
+    arrivals = files.select(
+        "path",
+        F.unix_seconds("modificationTime").alias("second"),
         F.col("modificationTime").alias("submitted_at"),
         F.md5(identity).alias("job_id"),
         F.regexp_substr(relative, F.lit(r"\A[^/]+(?=/)")).alias("tenant"),
         F.regexp_replace(relative, r"\A[^/]+/", "").alias("file_name"),
         F.col("length").alias("size_bytes"),
+    )
+    placed = Groups.of(materialize(arrivals), ["second"], ["path"]).with_position("place").rows
+    pending = materialize(placed.join(finished_jobs.select("job_id"), "job_id", "left_anti"))
+    oldest = F.timestamp_seconds(F.lit(pending.agg(F.min("second")).first()[0]).cast("long"))
+    contents = files.where(F.col("modificationTime") >= oldest).select("path", "content")
+    upload_id = (F.shiftleft("second", _PLACE_BITS) + F.col("place")).alias("upload_id")
+    return materialize(
+        contents.join(pending, "path").select(
+            upload_id, "submitted_at", "job_id", "tenant", "file_name", "size_bytes", "content"
+        )
+    )
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(qualified_path(spark, folder)) + 2))
+
+
+def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Search each tenant's folder in a task of its own, then read the finds in parallel."""
+    root = qualified_path(spark, folder)
+    uri = re.sub(r"^s3a:", "s3:", root).removeprefix("file:")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for branch in (name for batch in batches for name in batch["branch"].to_pylist()):
+            found = [
+                {"name": info.path[len(base) :], "nanos": info.mtime_ns, "length": info.size}
+                for info in file_system.get_file_info(fs.FileSelector(branch, recursive=True))
+                if info.is_file and (not info.size or _HIDDEN.search(info.path[len(base) :]))
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with file_system.open_input_file(base + name) as file:
+                yield pa.RecordBatch.from_pylist([{"name": name, "content": file.read()}])
+
+    file_system, base = fs.FileSystem.from_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(base))
+    branches = [{"branch": entry.path} for entry in entries if not entry.is_file]
+    tasks = spread(local_frame(spark, branches, "branch string"), "branch")
+    found = materialize(tasks.mapInArrow(search, "name string, nanos long, length long"))
+    readable = spread(found.where(F.col("length") <= MAX_FILE_BYTES), "name")
+    contents = materialize(readable.mapInArrow(read, "name string, content binary"))
+    return found.join(contents, "name", "left").select(
+        F.concat(F.lit(root), "name").alias("path"),
+        F.expr("timestamp_millis(nanos div 1000000)").alias("modificationTime"),
+        "length",
         "content",
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.jobs.ledger import failure_findings, open_jobs
+from gaugeworks.jobs.ledger import open_jobs
+from gaugeworks.jobs.outcomes import failure_findings
 from gaugeworks.lineage import checkpoint
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources import delimited, layouts, logger, workbook

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import utc_date
+from gaugeworks.functions.times import utc_month_start
 from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 
@@ -17,7 +17,7 @@ def stored_near(store: DataFrame, readings: DataFrame) -> DataFrame:
     If their sensors are few enough to broadcast, other sensors' rows are dropped before any
     shuffle. Only one row per calendar month is collected.
     """
-    series = readings.groupBy("tag_id", F.trunc(utc_date("ts"), "month").alias("month"))
+    series = readings.groupBy("tag_id", utc_month_start("ts").alias("month"))
     spans = checkpoint(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))).dropna()
     months = (
         spans.groupBy(F.substring_index(F.col("month").cast("string"), "-", 2))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import finite
-from gaugeworks.functions.times import utc_date, utc_month
+from gaugeworks.functions.times import utc_month, utc_month_start
 from gaugeworks.lineage import checkpoint
 from gaugeworks.quality.rules import READING_KEY, QualityRules, quality_label
 from gaugeworks.quality.validation import flag_within_batches
@@ -30,7 +30,7 @@ def with_fresh_labels(store: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``new_quality``: the label from validating each month of the store in time order."""
     readings = store.withColumns(
         {
-            "batch_id": F.trunc(utc_date("ts"), "month"),
+            "batch_id": utc_month_start("ts"),
             "row_seq": F.struct("ts", "reading_id"),
             "stored_value": F.col("value"),
             "value": finite(F.col("value")),

@@ -13,16 +13,9 @@ from gaugeworks.store.history import stored_near
 from gaugeworks.store.tables import READING_IDS, READINGS
 from gaugeworks.store.warehouse import Warehouse
 
-# What becomes of a validated row: it is stored, or quarantined for one of four reasons.
-STORED = "stored"
-UNKNOWN_TENANT = "unknown_tenant"
-UNHEALTHY = "unhealthy"
-UNKNOWN_ID = "unknown_id"
-REPEAT = "repeat"
 
-
-def store_readings(warehouse: Warehouse, readings: DataFrame) -> int:
-    """Append readings by segment and month under new serial ids, and return their number.
+def store_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
+    """Append readings by segment and month under new serial ids, and return the appended rows.
 
     One sort does three things. It spreads a busy month over many tasks, keeps each sensor's rows
     together so that later scans can skip row groups, and gives the earlier of two copies the
@@ -30,14 +23,14 @@ def store_readings(warehouse: Warehouse, readings: DataFrame) -> int:
     """
     order = [*READINGS.partition_by, *READINGS.key, "source_id", "source_row"]
     rows = conform(readings.withColumn("month", utc_month("ts")), READINGS.schema)
-    numbered, count = number_rows(rows.drop("reading_id"), order, "serial")
+    added, count = number_rows(rows.drop("reading_id"), order, "reading_id")
     if count:
-        last_id = _reserve_ids(warehouse, count)
-        warehouse.append(READINGS, numbered.withColumn("reading_id", F.col("serial") + last_id))
-    return count
+        added = added.withColumn("reading_id", F.col("reading_id") + _reserve_ids(warehouse, count))
+        warehouse.append(READINGS, added)
+    return added
 
 
-def merge_readings(warehouse: Warehouse, readings: DataFrame) -> int:
+def merge_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Like :func:`store_readings`, but only for sensor instants that the warehouse lacks."""
     new = new_readings(readings, warehouse.read(READINGS), "source_id", "source_row")
     return store_readings(warehouse, checkpoint(new))

@@ -48,7 +48,7 @@ UNPLACED_TAGS = Table(
 FINDINGS = Table(
     "findings",
     """
-    job_id string, file_name string, batch_month string,
+    job_id string, file_name string, batch_month date,
     rule_no int, stage string, n_rows long, reason string
     """,
     key=("job_id", "batch_month", "rule_no"),
@@ -76,6 +76,7 @@ LOAD_RESULTS = Table(
     "request_id long, segment string, status string, n_loaded long, n_dropped long, n_healthy long",
     key=("request_id",),
 )
+BATCH_LOG = Table("batch_log", "batch_id long, finished boolean", ("batch_id", "finished"))
 NOTICES = Table("notices", schemas.QUEUE_MESSAGES, ("message_id",), ("queue_name",))
 QUALITY_EVENTS = Table("quality_events", schemas.QUEUE_MESSAGES, ("message_id",))
 BAD_MESSAGES = Table("bad_messages", schemas.QUEUE_MESSAGES, ("message_id",))

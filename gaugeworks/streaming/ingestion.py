@@ -1,4 +1,8 @@
-"""Ingesting files as they arrive. Each increment is one run of the batch ingestion."""
+"""Ingesting files as they arrive. Each increment is one run of the batch ingestion.
+
+An increment is first written as a table, so that steps which need only the names of its files do
+not fetch their content again.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.plans.ingest import ingest
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.sources import landing
-from gaugeworks.sources.admission import ACCEPTED, MAX_FILE_BYTES, with_verdict
+from gaugeworks.sources.admission import ACCEPTED, with_verdict
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.sinks import for_each_increment
@@ -26,21 +30,28 @@ def ingest_upload_stream(
     uploads: DataFrame, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
 ) -> DataStreamWriter:
     """Ingest a stream of upload rows that arrive in order of their ids."""
-    return for_each_increment(
-        uploads, warehouse, "uploads", lambda arrived, _: ingest(arrived, tenants, warehouse, rules)
-    )
+
+    def ingest_rows(arrived: DataFrame, _: int) -> None:
+        ingest(materialize(arrived), tenants, warehouse, rules)
+
+    return for_each_increment(uploads, warehouse, "uploads", ingest_rows)
 
 
 def watch_folder(
     folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
 ) -> DataStreamWriter:
-    """Ingest the files that appear in a landing folder with one sub-folder per tenant."""
+    """Ingest the files that appear in a landing folder with one sub-folder per tenant.
+
+    A stream does not see empty files or names that start with ``_`` or ``.``, so senders can use
+    such a name during a transfer. A batch run over the same folder picks up any that stay.
+    """
 
     def ingest_files(files: DataFrame, _: int) -> None:
-        ingest(landing.as_uploads(files, folder), tenants, warehouse, rules)
+        uploads = landing.as_uploads(materialize(files), folder, warehouse.read(tables.JOB_RESULTS))
+        ingest(uploads, tenants, warehouse, rules)
 
-    files = landing.follow_files(warehouse.spark, folder).where(F.col("length") <= MAX_FILE_BYTES)
-    return for_each_increment(files, warehouse, "landing", ingest_files)
+    arrivals = landing.follow_files(warehouse.spark, folder)
+    return for_each_increment(arrivals, warehouse, "landing", ingest_files)
 
 
 def serve_notices(

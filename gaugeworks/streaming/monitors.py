@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugeworks.functions.times import seconds_between, utc_date
 from gaugeworks.jobs.messages import EVENT_COUNTS, NOTICE, QUALITY, of_kind
 from gaugeworks.jobs.state import current_jobs
+from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
 from gaugeworks.operators.frames import conform
 from gaugeworks.schemas import ERRORS
@@ -117,8 +118,9 @@ def match_notices(
     """
 
     def match(increment: DataFrame, version: int) -> None:
-        warehouse.append(JOB_MESSAGES, increment)
-        jobs = increment.select("job_id").distinct()
+        arrived = checkpoint(increment)
+        warehouse.append(JOB_MESSAGES, arrived)
+        jobs = arrived.select("job_id").distinct()
         touched = warehouse.read(JOB_MESSAGES).join(jobs, "job_id", "left_semi")
         notices = touched.where(F.col("kind") == NOTICE).distinct()
         events = touched.where(F.col("kind") == QUALITY).drop("kind", "tenant")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.functions.times import utc_month
 from gaugeworks.jobs.messages import quality_messages
-from gaugeworks.lineage import checkpoint
+from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.runs import with_runs
@@ -20,6 +20,7 @@ from gaugeworks.quality.findings import job_quality
 from gaugeworks.quality.rules import READING_KEY, QualityRules, has_key, is_healthy, parse_staged
 from gaugeworks.quality.validation import label_readings
 from gaugeworks.series.sampling import distinct_samples, measured
+from gaugeworks.session import run_together
 from gaugeworks.store.history import stored_near
 from gaugeworks.store.readings import new_readings
 from gaugeworks.store.tables import QUALITY_EVENTS, READINGS, Table
@@ -66,13 +67,18 @@ def publish_quality_events(
     """
 
     def validate(increment: DataFrame, version: int) -> None:
-        readings = checkpoint(parse_staged(increment).drop("value_text"))
+        arrived = checkpoint(parse_staged(increment).drop("value_text"))
+        readings = arrived.drop("file_name")
         earlier = warehouse.read(HEALTHY_KEYS).where(F.col("version") < version)
         history = stored_near(union_all([warehouse.read(READINGS), earlier]), readings)
         labelled = checkpoint(label_readings(readings, rules, history, "ts_text").drop("ts_text"))
         healthy = labelled.where(is_healthy() & has_key()).withColumn("version", F.lit(version))
-        warehouse.append(HEALTHY_KEYS, _by_month(healthy))
-        warehouse.append_missing(QUALITY_EVENTS, quality_messages(job_quality(labelled)))
+        events = quality_messages(job_quality(labelled, arrived))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(HEALTHY_KEYS, _by_month(healthy)),
+            lambda: warehouse.append_missing(QUALITY_EVENTS, events),
+        )
 
     needed = staged.drop("received_at", "asset_id", "equipment_id")
     return for_each_increment(needed, warehouse, QUALITY_EVENTS.name, validate)
@@ -82,7 +88,7 @@ def pass_new_readings(staged: DataFrame, warehouse: Warehouse, rules: QualityRul
     """Append the first valid reading of each sensor instant that neither store nor stream had."""
 
     def deduplicate(increment: DataFrame, _: int) -> None:
-        valid = increment.where(has_key() & F.col("value").isNotNull() & rules.in_range())
+        valid = checkpoint(increment).where(has_key() & F.isnotnull("value") & rules.in_range())
         seen = union_all([warehouse.read(READINGS), warehouse.read(NEW_READINGS)])
         warehouse.append(NEW_READINGS, _by_month(new_readings(valid, seen, "batch_id", "row_seq")))
 
@@ -100,9 +106,9 @@ def track_frozen_sensors(
     """
 
     def track(increment: DataFrame, version: int) -> None:
-        before = SENSOR_RUNS.read_before(warehouse, version, increment)
-        runs = _continue_runs(before, _summarise_runs(increment, rules), rules)
-        SENSOR_RUNS.upsert(warehouse, runs, version)
+        summaries = materialize(_summarise_runs(checkpoint(increment), rules))
+        before = SENSOR_RUNS.read_before(warehouse, version, summaries)
+        SENSOR_RUNS.upsert(warehouse, _continue_runs(before, summaries, rules), version)
 
     readings = parse_staged(staged.where(F.col("tag_id").isNotNull()))
     arrivals = readings.select("tag_id", "value", F.struct("batch_id", "row_seq").alias("arrival"))

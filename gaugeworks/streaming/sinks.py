@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeworks.lineage import materialize, temporary_tables
+from gaugeworks.lineage import checkpoint, temporary_tables
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.joins import attach
 from gaugeworks.store.tables import Table
@@ -24,15 +24,11 @@ def resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamW
 def for_each_increment(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Call ``handle(rows, version)`` for each increment. After a crash, the last call is repeated.
-
-    The rows arrive as a table of the warehouse's session. They can thus be read many times, and
-    with the adaptive execution that a stream's own session may have turned off.
-    """
+    """Call ``handle(rows, version)`` for each increment; after a crash, again for the last."""
 
     def run(increment: DataFrame, version: int) -> None:
         with temporary_tables(warehouse.spark):
-            handle(materialize(increment, warehouse.spark), version)
+            handle(increment, version)
 
     return resumable(stream, warehouse, name).foreachBatch(run)
 
@@ -85,10 +81,11 @@ class LiveTable:
 
     def kept_by(self, aggregates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         """A writer that upserts the changing rows of a streaming aggregation."""
-        writer = for_each_increment(
-            aggregates, warehouse, self.name, lambda rows, version: self.upsert(warehouse, rows, version)
-        )
-        return writer.outputMode("update")
+
+        def apply(changed: DataFrame, version: int) -> None:
+            self.upsert(warehouse, checkpoint(changed), version)
+
+        return for_each_increment(aggregates, warehouse, self.name, apply).outputMode("update")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         row = F.struct(*changes.drop("version", "generation").columns)

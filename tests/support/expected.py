@@ -139,6 +139,21 @@ def unknown_tags(service: Service):
         yield *key, claimants[0][0].id, len(claimants), len(tenants)
 
 
+@returns(
+    "segment tag_name first_upload_id n_uploads n_tenants"
+    " suggested_tag_id suggested_name n_lookalikes"
+)
+def suspected_tag_typos(service: Service):
+    def skeleton(name: str) -> str:
+        return "".join(filter(str.isalnum, name.lower()))
+
+    tags = [tag for _, tag in sorted(service.tags.items())]
+    lookalikes = grouped(tags, lambda tag: (tag["segment"], skeleton(tag["name"])))
+    for row in unknown_tags(service):
+        if found := lookalikes.get((row[0], skeleton(row[1]))):
+            yield *row, found[0]["tag_id"], found[0]["name"], len(found)
+
+
 @returns("segment name upload_id description signal_label tag_type unit equipment_name")
 def register_tags(service: Service):
     registered = {}
