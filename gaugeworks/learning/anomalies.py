@@ -61,7 +61,9 @@ def score_readings(
         F.floor(F.col("micros") / (moment_seconds * 1e6)).alias("moment"),
         F.floor((F.col("place") - 1) / F.col("total") * n_stretches).alias("stretch"),
     )
-    scored = stretches.groupBy("equipment_id", "stretch").applyInPandas(_score_stretch, _SCORED)
+    scored = stretches.groupBy("equipment_id", "stretch").applyInPandas(
+        lambda stretch: _score_stretch(stretch, threshold), _SCORED
+    )
     return scored.select(
         "reading_id",
         "equipment_id",
@@ -75,7 +77,7 @@ def score_readings(
     )
 
 
-def _score_stretch(readings: pd.DataFrame) -> pd.DataFrame:
+def _score_stretch(readings: pd.DataFrame, threshold: float) -> pd.DataFrame:
     readings = readings.sort_values("reading_id", ignore_index=True)
     sensor, moment = (pd.factorize(readings[name])[0] for name in ("tag_id", "moment"))
     values = readings["value"].to_numpy()
@@ -87,20 +89,29 @@ def _score_stretch(readings: pd.DataFrame) -> pd.DataFrame:
     vote = np.where(np.isfinite(scale) & (scale > 0), 1 / np.bincount(visit)[visit], 0.0)
     shared = vote * (_sums(moment, vote) > 1.5)
     vote = shared * (_sums(sensor, shared) > MIN_SHARED_MOMENTS - 0.5)
-    standard = np.divide(values - centre, scale, out=np.zeros_like(values), where=vote > 0)
-    loading, noise = _fit_one_factor(sensor, moment, standard, vote)
-
-    def from_peers(terms: np.ndarray) -> np.ndarray:
-        return _sums(moment, vote * terms) - _sums(visit, vote * terms)
-
-    doubt = 1 / (1 + from_peers(loading**2 / noise))
-    expected = loading * doubt * from_peers(loading / noise * standard)
-    n_peers = np.rint(from_peers(np.ones_like(vote))).astype(np.int32)
-    expected[(n_peers == 0) | (vote == 0)] = np.nan
+    is_scorable = vote > 0
+    standard = np.divide(values - centre, scale, out=np.zeros_like(values), where=is_scorable)
+
+    def judge(vote: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def from_peers(terms: np.ndarray | float) -> np.ndarray:
+            return _sums(moment, vote * terms) - _sums(visit, vote * terms)
+
+        loading, noise = _fit_one_factor(sensor, moment, standard, vote)
+        doubt = 1 / (1 + from_peers(loading**2 / noise))
+        expected = loading * doubt * from_peers(loading / noise * standard)
+        score = np.abs(standard - expected) / np.sqrt(noise + loading**2 * doubt)
+        return np.rint(from_peers(1.0)).astype(np.int32), expected, score
+
+    # A wrong reading makes its peers look wrong too. So the worst offender of each moment loses
+    # its vote, and all are judged again.
+    _, _, score = judge(vote)
+    is_worst = score == pd.Series(score).groupby(moment).transform("max").to_numpy()
+    n_peers, expected, score = judge(vote * ~(is_worst & (score > threshold)))
+    is_scored = is_scorable & (n_peers > 0)
     return readings.drop(columns=["moment", "stretch"]).assign(
         n_peers=n_peers,
-        expected_value=centre + scale * expected,
-        score=np.abs(standard - expected) / np.sqrt(noise + loading**2 * doubt),
+        expected_value=np.where(is_scored, centre + scale * expected, np.nan),
+        score=np.where(is_scored, score, np.nan),
     )
 
 
@@ -112,16 +123,18 @@ def _fit_one_factor(
     After Rubin and Thayer, "EM algorithms for ML factor analysis" (1982). It needs only sums per
     sensor and per moment, so gaps are no obstacle and no pairs of sensors are formed.
     """
-    loading, noise = np.full((2, len(sensor)), 0.5)
-    n_votes = np.maximum(_sums(sensor, vote), 1)
-    energy = _sums(sensor, vote * standard**2)
-    for _ in range(_PASSES):
-        doubt = 1 / (1 + _sums(moment, vote * loading**2 / noise))
-        load = doubt * _sums(moment, vote * loading / noise * standard)
-        agreement = _sums(sensor, vote * standard * load)
-        loading = agreement / np.maximum(_sums(sensor, vote * (load**2 + doubt)), 1e-12)
+    n_votes = np.maximum(np.bincount(sensor, vote), 1)
+    energy = np.bincount(sensor, vote * standard**2)
+    loading, noise = np.full((2, len(n_votes)), 0.5)
+    evidence = vote * standard
+    for _ in range(_PASSES if vote.any() else 0):
+        doubt = 1 / (1 + np.bincount(moment, vote * (loading**2 / noise)[sensor]))
+        load = doubt * np.bincount(moment, evidence * (loading / noise)[sensor])
+        agreement = np.bincount(sensor, evidence * load[moment])
+        exposure = np.bincount(sensor, vote * (load**2 + doubt)[moment])
+        loading = agreement / np.maximum(exposure, 1e-12)
         noise = np.maximum((energy - loading * agreement) / n_votes, _MIN_NOISE)
-    return loading, noise
+    return loading[sensor], noise[sensor]
 
 
 def _sums(group: np.ndarray, terms: np.ndarray) -> np.ndarray:

@@ -21,6 +21,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
+# Unless null has a text of its own, Spark reads a quoted empty field as null too.
+_READ_DIALECT = {**_DIALECT, "multiLine": "true", "nullValue": "\0"}
 _TO_THE_SECOND = "yyyy-MM-dd'T'HH:mm:ss"
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _IDS = "asset_id long, equipment_id long, tag_id long"
@@ -49,7 +51,7 @@ def write_monthly_csv(staged: DataFrame, tags: DataFrame, folder: str) -> None:
 def read_monthly_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a monthly export back. Times stay text."""
     schema = f"timestamp string, value double, {_IDS}, signal_label string, job_id string, month string"
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder)
+    return spark.read.schema(schema).options(**_READ_DIALECT).csv(folder)
 
 
 def write_chunks(
@@ -82,5 +84,5 @@ def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
         f"reading_id long, timestamp timestamp, value double, {_IDS}, quality string,"
         " segment string, chunk_no long"
     )
-    options = {**_DIALECT, "timestampFormat": _TO_THE_MICROSECOND, "multiLine": "true"}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    reader = spark.read.schema(schema).options(**_READ_DIALECT)
+    return reader.csv(folder, timestampFormat=_TO_THE_MICROSECOND)
