@@ -14,7 +14,9 @@ from gaugeworks.operators.joins import attach
 def inventory(catalog: Catalog, store: DataFrame) -> DataFrame:
     """Per asset: its equipment, sensors, sensors without readings, and the span of its readings."""
     activity = store.groupBy("tag_id").agg(
-        F.count("*").alias("n_readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.count("*").alias("n_readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
     span = [
         F.sum("n_readings").alias("n_readings"),
@@ -110,11 +112,11 @@ def identity_groups(catalog: Catalog) -> DataFrame:
     uses = catalog.equipment.select(
         "equipment_id", "segment", F.posexplode(F.array("name", "code")).alias("kind", "text")
     ).where(F.col("text").isNotNull())
-    shared = uses.groupBy(*identifier).agg(F.min("equipment_id").alias("lowest"), F.count("*").alias("n"))
-    links = attach(uses, shared.where(F.col("n") > 1), identifier, "inner")
-    roots = connected_components(links, "equipment_id", "lowest")
+    lowest = F.when(F.count("*") > 1, F.min("equipment_id")).alias("lowest")
+    links = attach(uses, uses.groupBy(*identifier).agg(lowest).dropna(), identifier, "inner")
+    roots = connected_components(links, "equipment_id", "lowest").toDF("equipment_id", "root")
     members = materialize(
-        catalog.equipment.join(roots.withColumnRenamed("node", "equipment_id"), "equipment_id", "left")
+        catalog.equipment.join(roots, "equipment_id", "left")
         .join(catalog.tags.groupBy("equipment_id").count(), "equipment_id", "left")
         .select("equipment_id", F.coalesce("root", "equipment_id").alias("group_id"), "count")
     )

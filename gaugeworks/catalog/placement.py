@@ -44,7 +44,8 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
             F.col("default_code").alias("equipment_code"),
         ).alias("default_rule"),
     )
-    ruled = attach(attach(known, prefix_rules, ["tenant", "tag_name"]), alias_rules, ["tenant", "alias"])
+    ruled = attach(known, prefix_rules, ["tenant", "tag_name"])
+    ruled = attach(ruled, alias_rules, ["tenant", "alias"])
     target = F.when(by_prefix, F.col("prefix_rule")).when(
         has_layout(*BY_FILE_CONTEXT), F.coalesce("alias_rule", "default_rule")
     )
@@ -59,7 +60,8 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
 def with_stored_tag(channels: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the id of exactly this ``tag_name`` in this ``segment``; null for a new sensor."""
     names = catalog.tags.groupBy("segment", F.col("name").alias("tag_name"))
-    return attach(channels, names.agg(F.max("tag_id").alias("stored_tag_id")), ["segment", "tag_name"])
+    ids = names.agg(F.max("tag_id").alias("stored_tag_id"))
+    return attach(channels, ids, ["segment", "tag_name"])
 
 
 def is_unplaced() -> Column:
@@ -95,7 +97,8 @@ def with_matching_equipment(requests: DataFrame, equipment: DataFrame) -> DataFr
             .agg(F.min(entry).alias(f"_by_{identifier}"))
         )
         requests = attach(requests, lowest, ["segment", requested])
-    return requests.withColumn("match", F.least("_by_name", "_by_code")).drop("_by_name", "_by_code")
+    candidates = ("_by_name", "_by_code")
+    return requests.withColumn("match", F.least(*candidates)).drop(*candidates)
 
 
 def _signal_label() -> Column:

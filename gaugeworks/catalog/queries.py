@@ -89,13 +89,14 @@ def upsert_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_own_catalog(data)
     requests = upserts.rule_requests(data.tenants)
     created = upserts.ensure_equipment(warehouse, requests)
+    creators = created.selectExpr("equipment_id", "priority AS creator_rule_id")
     catalog = warehouse.catalog
     creator = F.col("creator_rule_id")
     action = F.when(creator.isNull(), "stored").when(creator == F.col("rule_id"), "created")
     return (
         placement.with_matching_equipment(requests, catalog.equipment)
         .select("rule_id", "match.*")
-        .join(created.selectExpr("equipment_id", "priority AS creator_rule_id"), "equipment_id", "left")
+        .join(creators, "equipment_id", "left")
         .join(catalog.assets.selectExpr("asset_id", "name AS asset_name"), "asset_id", "left")
         .select(
             "rule_id",

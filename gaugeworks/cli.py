@@ -114,7 +114,9 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, tenants, rules, stream, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, tenants, rules, stream, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     store.add_argument("--store", required=True, help="root folder of the warehouse")
     store.add_argument("--environment", choices=ENVIRONMENTS, default="dev")
     tenants.add_argument("--profiles", required=True, help="tenant profiles, Parquet or JSON")

@@ -24,6 +24,7 @@ EVENT_COUNTS = (
 )
 EVENT_FIELDS = ("job_id", "tenant", "filename", *EVENT_COUNTS)
 
+_FIELDS_BY_KIND = {NOTICE: NOTICE_FIELDS, QUALITY: EVENT_FIELDS}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -45,12 +46,14 @@ def decode(messages: DataFrame) -> DataFrame:
 
     is_notice = F.col("queue_name").startswith(UPLOAD_QUEUE_PREFIX) & complete("file_path")
     is_event = (F.col("queue_name") == QUALITY_QUEUE) & complete(*EVENT_COUNTS)
-    kinds = typed.withColumn("kind", F.when(is_notice, NOTICE).when(is_event, QUALITY).otherwise(BAD))
-    fields = []
-    for name in (*NOTICE_FIELDS, *EVENT_COUNTS):
-        carriers = [k for k, has in ((NOTICE, NOTICE_FIELDS), (QUALITY, EVENT_FIELDS)) if name in has]
-        fields.append(F.when(F.col("kind").isin(*carriers), F.col(name)).alias(name))
-    return kinds.select(*messages.columns, "kind", *fields)
+    kind = F.when(is_notice, NOTICE).when(is_event, QUALITY).otherwise(BAD)
+
+    def if_carried(name: str) -> Column:
+        carriers = [carrier for carrier, fields in _FIELDS_BY_KIND.items() if name in fields]
+        return F.when(F.col("kind").isin(carriers), F.col(name)).alias(name)
+
+    fields = map(if_carried, (*NOTICE_FIELDS, *EVENT_COUNTS))
+    return typed.withColumn("kind", kind).select(*messages.columns, "kind", *fields)
 
 
 def of_kind(messages: DataFrame, *kinds: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH measured AS (
     SELECT *, (epoch_us(updated_at) - epoch_us(submitted_at)) / 1e6 AS took,
         status IN ('DONE', 'FAILED') AS finished,
-        records_processed IS NOT NULL AND isfinite(duration_seconds) AND duration_seconds > 0 AS timed
+        records_processed IS NOT NULL AND isfinite(duration_seconds)
+            AND duration_seconds > 0 AS timed
     FROM job_current_state
 ), months AS (
     SELECT tenant, strftime(submitted_at, '%Y-%m') AS month, count(*) AS n_jobs,

@@ -1,4 +1,5 @@
-SELECT upload_id, first(upload_id) OVER copies AS first_upload_id, row_number() OVER copies AS copy_no,
+SELECT upload_id, first(upload_id) OVER copies AS first_upload_id,
+    row_number() OVER copies AS copy_no,
     octet_length(content) AS n_bytes, file_name = first(file_name) OVER copies AS same_name
 FROM uploads
 WHERE tenant IS NOT NULL AND octet_length(content) > 0

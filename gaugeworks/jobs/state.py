@@ -55,7 +55,9 @@ def count_events(events: DataFrame) -> DataFrame:
     return counted.groupBy("job_id").agg(F.count_distinct("event_id").alias("n_events"))
 
 
-def newest_first(jobs: DataFrame, tenant: str | None = None, status: str | None = None) -> DataFrame:
+def newest_first(
+    jobs: DataFrame, tenant: str | None = None, status: str | None = None
+) -> DataFrame:
     """The jobs, optionally of one tenant or current status, numbered by ``place`` from 1."""
     for name, wanted in (("tenant", tenant), ("status", status)):
         if wanted is not None:
@@ -64,7 +66,7 @@ def newest_first(jobs: DataFrame, tenant: str | None = None, status: str | None
 
 
 def look_up(jobs: DataFrame, job_ids: DataFrame | str) -> DataFrame:
-    """Status and error reasons of one job id or a table of them; ``is_found`` tells if it exists."""
+    """For one job id or a table of them: whether it exists, its status and its error reasons."""
     if isinstance(job_ids, str):
         jobs = jobs.where(F.col("job_id") == job_ids)
         job_ids = local_frame(jobs.sparkSession, [{"job_id": job_ids}], "job_id string")

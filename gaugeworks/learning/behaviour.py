@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import finite
 from gaugeworks.learning.training import SEED, fixed_layout
-from gaugeworks.series.sampling import distinct_samples
+from gaugeworks.series.sampling import distinct_samples, per_sensor
 
 MIN_SAMPLES = 10
 # Squares of huge values overflow. Dividing by this power of two first is exact and avoids that.
@@ -23,7 +23,7 @@ def cluster_sensors(store: DataFrame, n_clusters: int = 8) -> DataFrame:
     if count:
         # Rounding hides the last digits, which vary with the order of summation.
         point = array_to_vector(F.array(F.round("log_level", 6), F.round("log_spread", 6)))
-        k_means = KMeans(k=n_clusters, maxIter=500, tol=0.005, seed=SEED)
+        k_means = KMeans(k=n_clusters, maxIter=500, seed=SEED)
         model = k_means.fit(sensors.select(point.alias("features")))
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     candidates = [
@@ -43,13 +43,13 @@ def _levels_and_spreads(store: DataFrame) -> DataFrame:
     shrunk = F.col("value") / _HUGE
     mean = F.coalesce(finite(F.avg("value")), F.avg(shrunk) * _HUGE)
     deviation = F.coalesce(finite(F.stddev_pop("value")), F.stddev_pop(shrunk) * _HUGE)
-    sensors = (
-        distinct_samples(store)
-        .groupBy("tag_id")
-        .agg(
+
+    def describe(readings: DataFrame) -> DataFrame:
+        sensors = distinct_samples(readings).groupBy("tag_id")
+        return sensors.agg(
             F.count("*").alias("n_samples"),
             (F.signum(mean) * F.log1p(F.abs(mean))).alias("log_level"),
             F.log1p(deviation).alias("log_spread"),
         )
-    )
-    return sensors.where(F.col("n_samples") >= MIN_SAMPLES).drop("n_samples")
+
+    return per_sensor(store, describe).where(F.col("n_samples") >= MIN_SAMPLES).drop("n_samples")

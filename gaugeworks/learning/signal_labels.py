@@ -21,6 +21,7 @@ from gaugeworks.session import run_together
 
 MIN_VALUES = 10
 N_FOLDS = 3
+_FOREST = {"numTrees": 12, "maxDepth": 8, "maxBins": 64, "impurity": "entropy"}
 _PERCENTILES = (10, 25, 50, 75, 90)
 
 
@@ -82,7 +83,7 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
         only_label = F.lit(next(iter(indexer.labels), None)).cast("string")
         predicted = held_out.withColumn("predicted_label", only_label)
     else:
-        forest = RandomForestClassifier(numTrees=12, maxDepth=8, maxBins=64, impurity="entropy", seed=SEED)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-        predicted = naming.transform(forest.fit(indexer.transform(training)).transform(held_out))
+        forest = RandomForestClassifier(**_FOREST, seed=SEED).fit(indexer.transform(training))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_label")
+        predicted = naming.setLabels(indexer.labels).transform(forest.transform(held_out))
     return predicted.select("tag_id", "n_values", "known_label", "predicted_label")

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import checkpoint, materialize
@@ -113,7 +113,7 @@ class Groups:
         hot_keys = keys if isinstance(keys, HotKeys) else HotKeys.find(rows, keys)
         ordinary, hot = hot_keys.split(rows)
         if hot is not None and order:
-            hot = _slices(hot, [*hot_keys.keys, *order], hot_keys.n_rows)
+            hot = _cut_into_slices(hot, [*hot_keys.keys, *order], hot_keys.n_rows)
         return cls(hot_keys, tuple(order), ordinary, hot, hot)
 
     @property
@@ -164,6 +164,20 @@ class Groups:
         windowed = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
         return self.extend(lambda rows: rows.withColumns(windowed), join_back)
 
+    def with_aggregates_of(self, other: DataFrame, **aggregates: Column) -> Groups:
+        """Add aggregates over another large table's rows with the same, non-null keys."""
+
+        def summary(rows: DataFrame) -> DataFrame:
+            named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+            return rows.dropna(subset=self.keys).groupBy(*self.keys).agg(*named)
+
+        # A merge join reuses the shuffle and sort of the windows. The hint also keeps Spark from
+        # broadcasting a table that only looks small because it compresses well.
+        return self.extend(
+            lambda rows: rows.join(summary(other).hint("merge"), list(self.keys), "left"),
+            lambda rows: self.hot_keys.attach(rows, summary(self.hot_keys.split(other)[1])),
+        )
+
     def with_repeats(self, name: str, column: str, sequence: str) -> Groups:
         """Mark the rows whose ``column`` equals that of a row with a lower ``sequence``."""
         keys = [*self.keys, column]
@@ -185,10 +199,8 @@ class Groups:
         """Number the rows of each group from 1."""
 
         def number_slices(rows: DataFrame) -> DataFrame:
-            summary = self.hot_input.groupBy(*self.keys, SLICE).agg(
-                F.max(_ROW_ID).alias("last_id"), F.count("*").alias("size")
-            )
-            shift = F.sum("size").over(self.across_slices) - F.col("last_id")
+            summary = self._slices().agg(F.max(_ROW_ID).alias("last"), F.count("*").alias("size"))
+            shift = F.sum("size").over(self.across_slices) - F.col("last")
             shifted = self.attach_to_slices(rows, summary, shift.alias(name))
             return shifted.withColumn(name, F.col(name) + F.col(_ROW_ID))
 
@@ -219,9 +231,7 @@ class Groups:
 
         def look_across(rows: DataFrame) -> DataFrame:
             filled_id = F.when(F.col(column).isNotNull(), F.col(_ROW_ID))
-            summary = self.hot_input.groupBy(*self.keys, SLICE).agg(
-                F.min_by(column, filled_id).alias("_part")
-            )
+            summary = self._slices().agg(F.min_by(column, filled_id).alias("_part"))
             beyond = upcoming("_part", self.across_slices).alias("_beyond")
             local = rows.withColumn(name, upcoming(column, self.in_slice))
             joined = self.attach_to_slices(local, summary, beyond)
@@ -231,6 +241,9 @@ class Groups:
             lambda rows: rows.withColumn(name, upcoming(column, self.in_group)), look_across
         )
 
+    def _slices(self) -> GroupedData:
+        return self.hot_input.groupBy(*self.keys, SLICE)
+
     def _with_running(
         self,
         name: str,
@@ -242,7 +255,7 @@ class Groups:
             return aggregate(source).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
         def carry_across(rows: DataFrame) -> DataFrame:
-            summary = self.hot_input.groupBy(*self.keys, SLICE).agg(aggregate(column).alias("_part"))
+            summary = self._slices().agg(aggregate(column).alias("_part"))
             carried = before("_part", self.across_slices).alias("_carried")
             local = rows.withColumn(name, before(column, self.in_slice))
             joined = self.attach_to_slices(local, summary, carried)
@@ -253,7 +266,7 @@ class Groups:
         )
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:
     """Sort ``rows`` across the cluster and fix each one's slice, so all later steps agree."""
     spark = rows.sparkSession
     wanted = max(math.ceil(n_rows / max_group_rows(spark)), spark.sparkContext.defaultParallelism)

@@ -48,4 +48,5 @@ def first_prefix_match(
         .select(scope, text, F.left(text, "length").alias(prefix))
     )
     matches = attach(cuts, firsts, [scope, prefix], "inner")
-    return matches.groupBy(scope, text).agg(F.min("rule").alias("rule")).select(scope, text, "rule.*")
+    winners = matches.groupBy(scope, text).agg(F.min("rule").alias("rule"))
+    return winners.select(scope, text, "rule.*")

@@ -67,6 +67,21 @@ def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return middles.select(*keys, (F.col("low") / 2 + F.col("high") / 2).alias(name))
 
 
+def medians_of_large_groups(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """Each group's exact median, where groups are few and their values mostly distinct.
+
+    A sketch brackets the middle, with a margin of fifty times its guaranteed error. Clamping the
+    values to that bracket leaves the median as it is, but only a hundredth of them to shuffle.
+    """
+    sketch = F.percentile_approx(column, [0.495, 0.505], accuracy=10_000)
+    brackets = materialize(rows.groupBy(*keys).agg(sketch.alias("_bracket")))
+    clamped = F.least(F.greatest(column, F.col("_bracket")[0]), F.col("_bracket")[1])
+    near_middle = attach(rows.dropna(subset=column), brackets, keys).withColumn(column, clamped)
+    return medians(histogram(near_middle, keys, column), keys, name)
+
+
 def spreads(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From a histogram, each group's ``n_rows``, ``median_value`` and ``mad``."""
     centres = materialize(medians(counts, keys, "median_value"))
@@ -96,3 +111,19 @@ def with_spread(groups: Groups, value: str) -> Groups:
         return groups.hot_keys.attach(rows, spreads(histogram(groups.hot_input, keys, value), keys))
 
     return groups.extend(in_windows, from_histogram)
+
+
+def with_lower_median(groups: Groups, name: str, value: Column) -> Groups:
+    """Add the group's middle value, the lower of two. ``value`` may use earlier steps' columns."""
+    keys = groups.keys
+
+    def in_window(rows: DataFrame) -> DataFrame:
+        middle = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
+        return rows.withColumn(name, value).withColumn(name, middle.over(Window.partitionBy(*keys)))
+
+    def from_histogram(rows: DataFrame) -> DataFrame:
+        rows = checkpoint(rows)
+        counts = histogram(rows.withColumn(name, value.cast("double")), keys, name)
+        return groups.hot_keys.attach(rows, order_statistics(counts, keys, {name: lower_middle}))
+
+    return groups.extend(in_window, from_histogram)

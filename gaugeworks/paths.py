@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, located = locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme, spelled as Spark's file listings spell it."""
     file_system, located = locate(spark, path)

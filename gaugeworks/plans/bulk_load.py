@@ -47,7 +47,9 @@ def merge_chunks(requests: DataFrame, profiles: DataFrame, warehouse: Warehouse)
     return results
 
 
-def _check(requests: DataFrame, profiles: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+def _check(
+    requests: DataFrame, profiles: DataFrame, catalog: Catalog
+) -> tuple[DataFrame, DataFrame]:
     """The result of each request, and the readings of those that can be loaded."""
     lines = checkpoint(_parse(with_segment(requests, profiles)))
     kept = F.col("kept")
@@ -68,7 +70,7 @@ def _check(requests: DataFrame, profiles: DataFrame, catalog: Catalog) -> tuple[
     results = materialize(per_request.agg(status.alias("status"), *counts).drop("refusal"))
     loaded = results.where(F.col("status") == LOADED).select("request_id")
     readings = lines.where(kept).join(loaded, "request_id", "left_semi")
-    return results, readings.withColumnsRenamed({"request_id": "source_id", "line_no": "source_row"})
+    return results, readings.selectExpr("*", "request_id AS source_id", "line_no AS source_row")
 
 
 def _parse(requests: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from gaugeworks.sources.admission import admitted
 from gaugeworks.sources.conversion import channels_of, convert
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.store import tables
-from gaugeworks.store.history import stored_near
+from gaugeworks.store.history import Footprint
 from gaugeworks.store.readings import merge_readings, store_readings
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
@@ -138,17 +138,18 @@ def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
 def _validate(
     readings: DataFrame, attempt: Attempt, rules: QualityRules, unknown_ids_block: bool
 ) -> DataFrame:
-    blocks = F.col("ids_known") | unknown_ids_block
+    series_keys, blocks = (*SERIES, "batch_month"), F.col("ids_known") | unknown_ids_block
     history, copies = run_together(
         readings.sparkSession,
-        lambda: stored_near(attempt.warehouse.read(tables.READINGS), readings),
-        lambda: flagged_copies(readings, rules, series_keys=(*SERIES, "batch_month"), blocks=blocks),
+        lambda: attempt.warehouse.read_near(tables.READINGS, Footprint.of(readings)),
+        lambda: flagged_copies(readings, rules, "ts", series_keys, blocks),
     )
     if attempt.is_retry:
         # What the interrupted attempt stored must not turn its own rows into duplicates.
         history = history.join(attempt.jobs.select("job_id"), "job_id", "left_anti")
+    labelled = checkpoint(label_copies(copies, history))
     outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED)
-    return checkpoint(label_copies(copies, history)).withColumn("outcome", outcome.otherwise(UNKNOWN_ID))
+    return labelled.withColumn("outcome", outcome.otherwise(UNKNOWN_ID))
 
 
 def _with_origins(labelled: DataFrame, booked: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
 from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
 from gaugeworks.session import run_together
-from gaugeworks.store.history import stored_near
+from gaugeworks.store.history import Footprint
 from gaugeworks.store.readings import merge_readings, store_readings
 from gaugeworks.store.tables import BATCH_LOG, QUARANTINE, READINGS
 from gaugeworks.store.warehouse import Warehouse
@@ -33,9 +33,9 @@ def load_staged(
     is_retry = not log.join(batches, "batch_id", "left_semi").isEmpty()
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(False)))
 
-    routed = with_segment(parse_staged(pending), profiles).drop("tenant", "file_name", "received_at")
-    readings = checkpoint(warehouse.catalog.with_id_check(routed))
-    history = stored_near(warehouse.read(READINGS), readings)
+    routed = warehouse.catalog.with_id_check(with_segment(parse_staged(pending), profiles))
+    readings = checkpoint(routed.drop("tenant", "file_name", "received_at"))
+    history = warehouse.read_near(READINGS, Footprint.of(readings))
     if is_retry:
         own = batches.withColumnRenamed("batch_id", "source_id")
         history = history.join(own, ["source_id", "job_id"], "left_anti")

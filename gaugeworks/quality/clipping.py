@@ -27,13 +27,17 @@ def clip_spikes(readings: DataFrame, rules: QualityRules) -> DataFrame:
     Gives the passes that removed rows, the rows removed by the first pass and by all, and the
     count, median and deviation of the values kept.
 
-    Series are reduced to histograms. One with a bounded number of distinct values does all its
-    passes inside a task; any other is clipped by the whole cluster, one pass at a time.
+    An ordinary series does all its passes inside one task. A hot one is first reduced to a
+    histogram, and if even that is too large, it is clipped by the whole cluster pass by pass.
     """
-    counts = histogram(readings.where(F.col("tag_id").isNotNull()), SERIES, "value")
-    ordinary, hot = HotKeys.find(counts, SERIES).split(counts)
-    clipped = _clip_in_tasks(ordinary, rules)
-    return clipped if hot is None else clipped.unionByName(_clip_across_tasks(hot, rules))
+    values = readings.where(F.isnotnull("tag_id")).selectExpr(*SERIES, "value", "1L AS weight")
+    small, large = HotKeys.find(values, SERIES).split(values)
+    if large is not None:
+        counts = histogram(large, SERIES, "value")
+        reduced, large = HotKeys.find(counts, SERIES).split(counts)
+        small = small.unionByName(reduced)
+    clipped = _clip_in_tasks(small, rules)
+    return clipped if large is None else clipped.unionByName(_clip_across_tasks(large, rules))
 
 
 def _clip_in_tasks(counts: DataFrame, rules: QualityRules) -> DataFrame:

@@ -10,7 +10,7 @@ from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.frames import computed_once
 from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import attach
-from gaugeworks.operators.quantiles import histogram, medians
+from gaugeworks.operators.quantiles import medians_of_large_groups
 from gaugeworks.quality.rules import SERIES, QualityRules, has_key
 
 # 2^14 registers per sketch give a standard error of 0.8 percent.
@@ -48,7 +48,7 @@ def lateness(readings: DataFrame, rules: QualityRules) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
-    middles = medians(histogram(timed, group, "delay"), group, "median_delay")
+    middles = medians_of_large_groups(timed, group, "delay", "median_delay")
     return attach(counts, middles, group).select(
         *group, "n_rows", "n_backfill", "n_over_day", "median_delay", "max_delay"
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numbers import finite
 from gaugeworks.operators.frames import computed_once, union_all
 from gaugeworks.operators.groups import Groups, HotKeys, in_one_shuffle
-from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import (
     READING_KEY,
     SERIES,
@@ -81,9 +80,11 @@ def frozen_runs(readings: DataFrame, rules: QualityRules) -> DataFrame:
 
 def already_stored(readings: DataFrame, store: DataFrame) -> DataFrame:
     """Readings whose sensor and instant are in the store, with how often and since when."""
-    copies = store.where(has_key()).groupBy(*READING_KEY)
-    stored = copies.agg(F.count("*").alias("n_stored"), F.min("reading_id").alias("first_reading_id"))
-    return attach(readings, stored, READING_KEY, "inner")
+    instants = Groups.of(computed_once(readings, "ts"), HotKeys.find(readings, READING_KEY))
+    compared = instants.with_aggregates_of(
+        store, n_stored=F.count("*"), first_reading_id=F.min("reading_id")
+    )
+    return compared.rows.where(F.isnotnull("n_stored"))
 
 
 def conflicts(readings: DataFrame, store: DataFrame) -> DataFrame:

@@ -150,4 +150,5 @@ def job_quality(labelled: DataFrame, staged: DataFrame) -> DataFrame:
     job = ["job_id", "tenant"]
     parts = staged.groupBy(*job, "file_name", "batch_id").agg(F.min("row_seq").alias("row_seq"))
     first_file = F.min_by("file_name", F.struct("batch_id", "row_seq")).alias("filename")
-    return parts.groupBy(*job).agg(first_file).join(labelled.groupBy(*job).agg(*event_counts()), job)
+    counts = labelled.groupBy(*job).agg(*event_counts())
+    return parts.groupBy(*job).agg(first_file).join(counts, job)

@@ -23,7 +23,7 @@ from gaugeworks.quality.rules import (
     quality_label,
 )
 from gaugeworks.session import run_together
-from gaugeworks.store.history import stored_near
+from gaugeworks.store.history import Footprint
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = No
     }
     table = table.withColumns({n: column for n, column in stand_ins.items() if n not in present})
     readings = checkpoint(table.withColumns({"ts": _as_time(table), "value": _as_number(table)}))
-    history = None if store is None else stored_near(store, readings)
+    history = None if store is None else Footprint.of(readings).narrow(store)
     time_key = "timestamp" if {"timestamp", "tag_id"} <= present else None
     missing = tuple(name for name in REQUIRED_COLUMNS if name not in present)
     labelled = label_readings(readings, rules, history, time_key)
@@ -134,16 +134,7 @@ def label_copies(copies: Groups, history: DataFrame | None) -> DataFrame:
     """
     is_known = is_redelivered()
     if history is not None:
-        key = list(READING_KEY)
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return rows.where(has_key()).groupBy(*key).agg(F.lit(True).alias("_stored"))
-
-        # Ordinary keys are joined where their window has put them, with no further shuffle.
-        copies = copies.extend(
-            lambda rows: rows.join(stored(history), key, "left"),
-            lambda rows: copies.hot_keys.attach(rows, stored(copies.hot_keys.split(history)[1])),
-        )
+        copies = copies.with_aggregates_of(history, _stored=F.count("*") > 0)
         is_known = is_known | F.col("_stored")
     known = copies.rows.withColumn("is_known", F.coalesce(is_known, F.lit(False)))
     return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import utc_date
+from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
+from gaugeworks.operators.groups import HotKeys, in_one_shuffle
 from gaugeworks.series.sampling import measured
 
 PHASES = ("voltage_a", "voltage_b", "voltage_c")
@@ -29,24 +31,29 @@ def daily_imbalance(store: DataFrame, tags: DataFrame) -> DataFrame:
         F.min_by("value", F.when(F.col("signal_label") == phase, F.col("reading_id"))).alias(phase)
         for phase in PHASES
     ]
-    instants = signals(store, tags, *PHASES).groupBy("equipment_id", "ts").agg(*voltages)
     a, b, c = map(F.col, PHASES)
     spread = (F.greatest(a, b, c) - F.least(a, b, c)) / ((a + b + c) / 3)
-    compared = instants.withColumn("imbalance", F.when((a > 0) & (b > 0) & (c > 0), spread))
-    return compared.groupBy("equipment_id", utc_date("ts").alias("reading_date")).agg(
-        F.count("*").alias("n_instants"),
-        F.count("imbalance").alias("n_complete"),
-        F.avg("imbalance").alias("mean_imbalance"),
-        F.max("imbalance").alias("max_imbalance"),
-    )
+    day = ["equipment_id", "reading_date"]
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        instants = readings.groupBy(*day, "ts").agg(*voltages)
+        compared = instants.withColumn("imbalance", F.when((a > 0) & (b > 0) & (c > 0), spread))
+        return compared.groupBy(*day).agg(
+            F.count("*").alias("n_instants"),
+            F.count("imbalance").alias("n_complete"),
+            F.avg("imbalance").alias("mean_imbalance"),
+            F.max("imbalance").alias("max_imbalance"),
+        )
+
+    readings = checkpoint(signals(store, tags, *PHASES)).withColumn("reading_date", utc_date("ts"))
+    return in_one_shuffle(readings, HotKeys.find(readings, day), summarise)
 
 
 def pressure_drops(store: DataFrame, tags: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Each outlet pressure with the nearest inlet pressure of its machine, and their difference."""
-    outlets = (
-        signals(store, tags, OUTLET)
-        .groupBy("equipment_id", "tag_id", "ts")
-        .agg(F.min("reading_id").alias("reading_id"), F.min_by("value", "reading_id").alias("value"))
+    copies = signals(store, tags, OUTLET).groupBy("equipment_id", "tag_id", "ts")
+    outlets = copies.agg(
+        F.min("reading_id").alias("reading_id"), F.min_by("value", "reading_id").alias("value")
     )
     inlets = signals(store, tags, INLET).select("equipment_id", "ts", "reading_id", "value")
     paired = join_nearest(

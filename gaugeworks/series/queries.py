@@ -41,6 +41,6 @@ def phase_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pressure_drop_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pressure drop over each machine, pairing inlet and outlet although their clocks differ."""
+    """The pressure drop over each machine, from inlet and outlet readings on differing clocks."""
     data = Snapshot(spark, data_dir)
     return machines.pressure_drops(data.table("sensor_readings"), data.table("sensor_tags"))

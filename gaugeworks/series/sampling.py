@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.functions.times import MICROS_PER_SECOND, floor_time, micros_between
-from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.groups import Groups, HotKeys, in_one_shuffle
-from gaugeworks.operators.quantiles import histogram, lower_middle, order_statistics
+from gaugeworks.lineage import materialize
+from gaugeworks.operators.groups import Groups, HotKeys, Step, in_one_shuffle
+from gaugeworks.operators.quantiles import with_lower_median
 from gaugeworks.quality.rules import READING_KEY, is_healthy
 
 # A quantile sketch of this accuracy is off by at most 0.1 percent in rank.
@@ -34,6 +34,12 @@ def distinct_samples(store: DataFrame, *derived: str) -> DataFrame:
     )
 
 
+def per_sensor(store: DataFrame, aggregations: Step) -> DataFrame:
+    """Apply a chain of per-sensor aggregations to the measured readings."""
+    readings = measured(store)
+    return in_one_shuffle(readings, HotKeys.find(readings, ["tag_id"]), aggregations)
+
+
 def rollup(store: DataFrame, seconds: int = 3600) -> DataFrame:
     """Statistics per sensor and period of the UTC clock, which begins at ``period_start``."""
     period = ["tag_id", "period_start"]
@@ -63,26 +69,24 @@ def resample(store: DataFrame, step_seconds: int = 900, carry_steps: int = 4) ->
     step = step_seconds * MICROS_PER_SECOND
     micros = F.unix_micros("ts")
     next_grid_time = (micros + F.pmod(-micros, F.lit(step))).alias("grid")
-    recency = F.struct("ts", F.bitwise_not("reading_id").alias("first_copy"), "value")
-    lasts = measured(store).groupBy("tag_id", next_grid_time).agg(F.max(recency).alias("last"))
     reach = F.sequence("grid", F.col("grid") + (carry_steps - 1) * step, F.lit(step))
-    offers = lasts.select("tag_id", "last.ts", "last.value", F.explode(reach).alias("grid"))
-    return offers.groupBy("tag_id", F.timestamp_micros("grid").alias("grid_ts")).agg(
-        F.max_by("value", "ts").alias("value"), F.max("ts").alias("source_ts")
-    )
+    latest = [F.max_by("value", "ts").alias("value"), F.max("ts").alias("ts")]
+
+    def to_grid(rows: DataFrame) -> DataFrame:
+        lasts = distinct_samples(rows).groupBy("tag_id", next_grid_time).agg(*latest)
+        offers = lasts.withColumn("grid", F.explode(reach))
+        return offers.groupBy("tag_id", F.timestamp_micros("grid").alias("grid_ts")).agg(*latest)
+
+    return per_sensor(store, to_grid).withColumnRenamed("ts", "source_ts")
 
 
 def intervals(store: DataFrame) -> DataFrame:
     """The ``micros`` between a sensor's neighbouring times, beside its ``usual`` (median) one."""
     readings = store.where(F.col("tag_id").isNotNull()).select(*READING_KEY, "reading_id")
     timeline = Groups.of(readings, ["tag_id"], ["ts", "reading_id"]).with_max_before("since", "ts")
-    steps = checkpoint(
-        timeline.rows.where(F.col("since") < F.col("ts")).select(
-            "tag_id", "since", "ts", micros_between("since", "ts").alias("micros")
-        )
-    )
-    usual = order_statistics(histogram(steps, ["tag_id"], "micros"), ["tag_id"], {"usual": lower_middle})
-    return steps.join(materialize(usual), "tag_id", "left")
+    micros = F.nullifzero(micros_between("since", "ts"))
+    steps = with_lower_median(timeline, "usual", micros).rows.withColumn("micros", micros)
+    return steps.where(F.isnotnull("micros")).withColumn("usual", F.col("usual").cast("long"))
 
 
 def gaps(store: DataFrame, factor: int = 3) -> DataFrame:
@@ -98,7 +102,7 @@ def gaps(store: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def availability(store: DataFrame, factor: int = 3) -> DataFrame:
-    """Per sensor, the share of its lifetime not lost in :func:`gaps`, and how long it lasts between.
+    """Per sensor, the share of its lifetime not lost in :func:`gaps`, and its mean uptime.
 
     An outage loses its length less one usual interval, which would have passed anyway.
     """

@@ -6,11 +6,12 @@ WITH phases AS (
     GROUP BY ALL
 ), instants AS (
     SELECT equipment_id, ts,
-        CASE WHEN count_if(volts > 0) = 3 THEN (max(volts) - min(volts)) / avg(volts) END AS imbalance
+        if(count_if(volts > 0) = 3, (max(volts) - min(volts)) / avg(volts), NULL) AS imbalance
     FROM phases
     GROUP BY ALL
 )
-SELECT equipment_id, ts::DATE AS reading_date, count(*) AS n_instants, count(imbalance) AS n_complete,
+SELECT equipment_id, ts::DATE AS reading_date, count(*) AS n_instants,
+    count(imbalance) AS n_complete,
     avg(imbalance) AS mean_imbalance, max(imbalance) AS max_imbalance
 FROM instants
 GROUP BY ALL

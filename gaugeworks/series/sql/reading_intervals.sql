@@ -5,6 +5,8 @@ WITH steps AS (
     FROM (SELECT DISTINCT tag_id, ts FROM stored_readings WHERE tag_id IS NOT NULL)
     QUALIFY since IS NOT NULL
 ), usuals AS (
-    SELECT tag_id, list(micros ORDER BY micros)[(count(*) + 1) // 2] AS usual FROM steps GROUP BY ALL
+    SELECT tag_id, list(micros ORDER BY micros)[(count(*) + 1) // 2] AS usual
+    FROM steps
+    GROUP BY ALL
 )
 SELECT * FROM steps JOIN usuals USING (tag_id)

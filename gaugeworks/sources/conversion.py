@@ -71,7 +71,7 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
         F.sum("n_claims").alias("n_claims"),
         F.sum("n_kept").alias("n_kept"),
     )
-    tag_name = F.when(has_layout(*layouts.MULTI_SENSOR), F.col("channel")).otherwise(F.col("named_tag"))
+    tag_name = F.coalesce(F.when(has_layout(*layouts.MULTI_SENSOR), F.col("channel")), "named_tag")
     failure = F.coalesce(
         "failure",
         F.when(has_layout(*layouts.ONE_SENSOR) & tag_name.isNull(), "No tagName found"),

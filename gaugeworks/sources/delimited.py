@@ -9,18 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import (
-    cell_at,
-    first_line,
-    position_of,
-    split_fields,
-    split_lines,
-    utf8_text,
-)
+from gaugeworks.functions.text import cell_at, first_line, position_of, split_fields, utf8_text
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources import layouts
 from gaugeworks.sources.layouts import has_layout
-from gaugeworks.sources.lines import explode_lines
+from gaugeworks.sources.lines import explode_lines, with_lines
 
 
 def read_csv_files(files: DataFrame) -> DataFrame:
@@ -43,11 +36,9 @@ def csv_lines(texts: DataFrame, file_id: str, *carried: str) -> DataFrame:
     Data lines have ``fields``. The header, empty lines and lines with more fields than the
     header (``too_long``) have none, but stay so that every file is accounted for.
     """
-    listed = with_computed(texts, all_lines=split_lines("text"))
-    located = listed.withColumn("header_no", F.array_position("all_lines", F.col("header_line")))
-    lines = explode_lines(
-        located, file_id, F.col("all_lines"), "header", "header_no", "delimiter", *carried
-    )
+    listed = with_lines(texts, F.col("text"))
+    located = listed.withColumn("header_no", F.array_position("lines", F.col("header_line")))
+    lines = explode_lines(located, file_id, "header", "header_no", "delimiter", *carried)
     is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
     split = with_computed(
         lines, found=F.when(is_data, split_fields(F.col("line"), F.col("delimiter")))
@@ -88,7 +79,7 @@ def measurement_cells(lines: DataFrame) -> DataFrame:
     is_wide = has_layout(layouts.WIDE, layouts.PREFIXED_WIDE)
     is_long = has_layout(layouts.PREFIXED_LONG)
     tag_col = position_of("header", "tag")
-    is_unusable = F.col("fields").isNull() | F.col("time_col").isNull() | (is_long & tag_col.isNull())
+    is_unusable = F.isnull("fields") | F.isnull("time_col") | (is_long & tag_col.isNull())
     columns = (
         F.when(is_unusable, None)
         .when(is_wide, F.array_remove(F.sequence(F.lit(1), F.size("header")), F.col("time_col")))

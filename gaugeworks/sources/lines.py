@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_BLOCK = 5_000
+from gaugeworks.functions.text import split_lines
+from gaugeworks.operators.frames import with_computed
+
+BYTES_PER_BLOCK = 256 * 1024
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -14,24 +17,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def explode_lines(files: DataFrame, file_id: str, lines: Column, *carried: str) -> DataFrame:
-    """One row per element of ``lines``, with its ``line_no`` from 1 and the ``carried`` columns.
+def with_lines(files: DataFrame, text: Column) -> DataFrame:
+    """Add the ``lines`` of each file's text, and the ``n_blocks`` that its size calls for."""
+    sized = with_computed(files, whole_text=F.coalesce(text, F.lit("")))
+    n_blocks = F.floor(F.octet_length("whole_text") / BYTES_PER_BLOCK) + 1
+    return with_computed(sized, lines=split_lines("whole_text"), n_blocks=n_blocks)
+
+
+def explode_lines(files: DataFrame, file_id: str, *carried: str) -> DataFrame:
+    """One row per ``line`` of each file, with its ``line_no`` from 1 and the ``carried`` columns.
 
-    Every file gives at least one row, with a null ``line`` if it has none. Lines travel in
-    blocks, so a long file is parsed by many tasks while its header is shuffled once per block.
+    Every file gives at least one line. Lines travel in blocks, so a long file is parsed by many
+    tasks while its header is shuffled only once per block.
     """
-    listed = files.select(file_id, *carried, F.coalesce(lines, F.array(F.lit(None))).alias("lines"))
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK)),
-        lambda first: F.slice("lines", first, LINES_PER_BLOCK),
-    )
-    # The outer forms keep Spark from adding filters that would split every text once more.
-    dealt = spread(
-        listed.select(file_id, *carried, F.posexplode_outer(blocks).alias("block_no", "block")),
-        file_id,
-        "block_no",
-    )
-    line_no = F.col("block_no").cast("long") * LINES_PER_BLOCK + F.col("offset") + 1
-    return dealt.select("*", F.posexplode_outer("block").alias("offset", "line")).select(
-        file_id, *carried, line_no.alias("line_no"), "line"
-    )
+    block_size = F.ceil(F.size("lines") / F.col("n_blocks")).cast("int")
+
+    def block_from(first: Column) -> Column:
+        return F.struct(first.alias("first"), F.slice("lines", first, block_size).alias("block"))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size("lines"), block_size), block_from)
+    dealt = spread(files.select(file_id, *carried, F.inline(blocks)), file_id, "first")
+    lines = dealt.select("*", F.posexplode_outer("block").alias("offset", "line"))
+    return lines.selectExpr(file_id, *carried, "bigint(first + offset) AS line_no", "line")

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import base_name, position_of, split_lines, trim_blanks
+from gaugeworks.functions.text import base_name, position_of, trim_blanks
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources.layouts import LOGGER_EXTENSION
-from gaugeworks.sources.lines import explode_lines
+from gaugeworks.sources.lines import explode_lines, with_lines
 
 # Header names of the record number, date and clock, and of the measurements by preference.
 RECORD_COLUMN, DATE_COLUMN, CLOCK_COLUMN = "Reg", "Data", "Hora"
@@ -36,14 +36,11 @@ def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
     Only records have ``fields``; the other lines stay so that every file is accounted for.
     """
     dumps = files.where(F.col("extension") == LOGGER_EXTENSION)
-    listed = with_computed(dumps, all_lines=split_lines(F.decode("content", charset)))
-    headed = with_computed(
-        listed.select("upload_id", "file_name", "all_lines"),
-        header_line=F.get(F.filter("all_lines", _is_header), 0),
-    )
-    located = with_computed(headed, header_no=position_of("all_lines", F.col("header_line")))
+    listed = with_lines(dumps, F.decode("content", charset))
+    headed = with_computed(listed, header_line=F.get(F.filter("lines", _is_header), 0))
+    located = with_computed(headed, header_no=position_of("lines", F.col("header_line")))
     follows_header = F.transform(
-        "all_lines", lambda line, index: (index >= F.col("header_no")) & (trim_blanks(line) != "")
+        "lines", lambda line, index: (index >= F.col("header_no")) & (trim_blanks(line) != "")
     )
     described = located.withColumns(
         {
@@ -54,7 +51,7 @@ def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
         }
     )
     carried = ("header", "file_tag", "alias")
-    lines = explode_lines(described, "upload_id", F.col("all_lines"), "units_no", *carried)
+    lines = explode_lines(described, "upload_id", "units_no", *carried)
     is_record = (F.col("line_no") > F.col("units_no")) & F.col("line").rlike(_RECORD)
     split = with_computed(lines, fields=F.when(is_record, _fields(F.col("line"))))
     return split.select("upload_id", *carried, "line_no", "fields")
@@ -101,5 +98,5 @@ def _tag_from_file_name() -> Column:
 
 
 def _equipment_alias() -> Column:
-    naming = F.filter("all_lines", lambda line: F.greatest(*map(line.contains, EQUIPMENT_WORDS)))
+    naming = F.filter("lines", lambda line: F.greatest(*map(line.contains, EQUIPMENT_WORDS)))
     return trim_blanks(F.substring_index(F.get(naming, 0), ":", -1))

@@ -27,7 +27,7 @@ def file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout, time column and width of every admitted file."""
     files = layouts.with_layout(Snapshot(spark, data_dir).admitted_files)
-    return files.select("upload_id", "layout", "time_col", F.array_size("header").alias("n_columns"))
+    return files.selectExpr("upload_id", "layout", "time_col", "array_size(header) AS n_columns")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def file_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor and the equipment alias that each one-sensor file belongs to."""
     files = Snapshot(spark, data_dir).admitted_files
     channels = channels_of(convert(files, layouts.ONE_SENSOR), files)
-    return channels.select("upload_id", "layout", "tag_name", F.col("alias").alias("equipment_alias"))
+    return channels.selectExpr("upload_id", "layout", "tag_name", "alias AS equipment_alias")
 
 
 def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

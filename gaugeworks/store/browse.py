@@ -26,7 +26,8 @@ def page_index(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         .rows
     )
     place = F.col("place")
-    opens, closes = (place - 1) % page_size == 0, (place % page_size == 0) | (place == F.col("total"))
+    opens = (place - 1) % page_size == 0
+    closes = (place % page_size == 0) | (place == F.col("total"))
     return placed.groupBy("tag_id", F.ceil(place / page_size).alias("page_no")).agg(
         F.count("*").alias("n_rows"),
         *[

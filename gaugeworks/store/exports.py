@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.catalog.lookups import ID_COLUMNS
 from gaugeworks.functions.numbers import parse_number
 from gaugeworks.functions.times import parse_time, utc_month
 from gaugeworks.operators.frames import with_computed
@@ -41,7 +42,7 @@ def write_monthly_csv(staged: DataFrame, tags: DataFrame, folder: str) -> None:
     (
         rows.hint("rebalance", *folders)
         .sortWithinPartitions(*folders, "batch_id", "row_seq")
-        .select(*folders, "timestamp", "value", "asset_id", "equipment_id", "tag_id", "signal_label")
+        .select(*folders, "timestamp", "value", *ID_COLUMNS, "signal_label")
         .write.options(**_DIALECT, timestampFormat=_TO_THE_SECOND)
         .partitionBy(*folders)
         .csv(folder)
@@ -50,7 +51,9 @@ def write_monthly_csv(staged: DataFrame, tags: DataFrame, folder: str) -> None:
 
 def read_monthly_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a monthly export back. Times stay text."""
-    schema = f"timestamp string, value double, {_IDS}, signal_label string, job_id string, month string"
+    schema = (
+        f"timestamp string, value double, {_IDS}, signal_label string, job_id string, month string"
+    )
     return spark.read.schema(schema).options(**_READ_DIALECT).csv(folder)
 
 
@@ -63,7 +66,7 @@ def write_chunks(
         store.drop("segment")
         .join(tags.select("tag_id", "segment"), "tag_id", "left")
         .withColumnRenamed("ts", "timestamp")
-        .select(segment, "reading_id", "timestamp", "value", "asset_id", "equipment_id", "tag_id", "quality")
+        .select(segment, "reading_id", "timestamp", "value", *ID_COLUMNS, "quality")
     )
     placed = Groups.of(rows, ["segment"], ["reading_id"]).with_position("place").rows
     chunk = ("segment", "chunk_no")

@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import utc_month_start
+from gaugeworks.functions.times import utc_month, utc_month_start
 from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 
 
-def stored_near(store: DataFrame, readings: DataFrame) -> DataFrame:
-    """A part of ``store`` that holds every row sharing a sensor and instant with ``readings``.
-
-    The months and time span of the readings become filters that prune partitions and row groups.
-    If their sensors are few enough to broadcast, other sensors' rows are dropped before any
-    shuffle. Only one row per calendar month is collected.
-    """
-    series = readings.groupBy("tag_id", utc_month_start("ts").alias("month"))
-    spans = checkpoint(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))).dropna()
-    months = (
-        spans.groupBy(F.substring_index(F.col("month").cast("string"), "-", 2))
-        .agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")), F.count("*"))
-        .collect()
-    )
-    if not months:
-        return store.limit(0)
-    names, firsts, lasts, sizes = zip(*months)
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (min(firsts), max(lasts)))
-    near = store.where(F.col("ts").between(first, last))
-    if "month" in store.columns:
-        # Inherited rows lie in no month partition.
-        near = near.where(F.col("month").isin(*names) | F.col("month").isNull())
-    if sum(sizes) <= MAX_BROADCAST_ROWS:
-        near = near.join(F.broadcast(spans.select("tag_id")), "tag_id", "left_semi")
-    return near
+@dataclass(frozen=True)
+class Footprint:
+    """The months, the time span and, if they are few, the sensors that some readings touch."""
+
+    months: tuple[str, ...] = ()
+    first_micros: int = 0
+    last_micros: int = 0
+    tags: DataFrame | None = None
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> Footprint:
+        """Measure the readings. Only one row per calendar month is collected."""
+        series = readings.groupBy("tag_id", utc_month_start("ts").alias("month"))
+        spans = checkpoint(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+        spans = spans.dropna()
+        months = (
+            spans.groupBy(utc_month("first"))
+            .agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")), F.count("*"))
+            .collect()
+        )
+        if not months:
+            return cls()
+        names, firsts, lasts, sizes = zip(*sorted(months))
+        tags = spans.select("tag_id") if sum(sizes) <= MAX_BROADCAST_ROWS else None
+        return cls(names, min(firsts), max(lasts), tags)
+
+    def narrow(self, store: DataFrame) -> DataFrame:
+        """A part of ``store`` with every row that shares a sensor and instant with the readings.
+
+        The filters prune partitions and row groups, and drop other sensors before any shuffle.
+        """
+        if not self.months:
+            return store.limit(0)
+        span = [F.timestamp_micros(F.lit(end)) for end in (self.first_micros, self.last_micros)]
+        near = store.where(F.col("ts").between(*span))
+        if "month" in store.columns:
+            # Inherited rows lie in no month partition.
+            near = near.where(F.col("month").isin(*self.months) | F.isnull("month"))
+        if self.tags is not None:
+            near = near.join(F.broadcast(self.tags), "tag_id", "left_semi")
+        return near
 
 
 def stored_in_ranges(store: DataFrame, readings: DataFrame) -> DataFrame:
     """The stored rows of each incoming sensor from its first to its last time, both included."""
     series = readings.groupBy(F.col("tag_id").alias("wanted_tag"))
     ranges = materialize(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
-    in_range = (F.col("tag_id") == F.col("wanted_tag")) & F.col("ts").between(
-        F.col("first"), F.col("last")
-    )
-    return store.join(ranges, in_range, "left_semi")
+    overall = ranges.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
+    span = [F.timestamp_micros(F.lit(end).cast("long")) for end in overall]
+    in_range = F.expr("tag_id = wanted_tag AND ts BETWEEN first AND last")
+    return store.where(F.col("ts").between(*span)).join(ranges, in_range, "left_semi")

@@ -45,7 +45,8 @@ def with_fresh_labels(store: DataFrame, rules: QualityRules) -> DataFrame:
 def relabel(store: DataFrame, rules: QualityRules, folder: str) -> DataFrame:
     """Rewrite the store with fresh labels, and return the readings whose label changed."""
     labelled = checkpoint(with_fresh_labels(store, rules))
-    _write_by_month(labelled.withColumn("quality", F.col("new_quality")).drop("new_quality"), folder)
+    corrected = labelled.withColumn("quality", F.col("new_quality")).drop("new_quality")
+    _write_by_month(corrected, folder)
     changed = labelled.where(~F.col("quality").eqNullSafe(F.col("new_quality")))
     return changed.selectExpr("reading_id", *READING_KEY, "quality AS old_quality", "new_quality")
 

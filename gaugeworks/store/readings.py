@@ -9,7 +9,7 @@ from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.numbering import number_rows
-from gaugeworks.store.history import stored_near
+from gaugeworks.store.history import Footprint
 from gaugeworks.store.tables import READING_IDS, READINGS
 from gaugeworks.store.warehouse import Warehouse
 
@@ -32,7 +32,8 @@ def store_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def merge_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Like :func:`store_readings`, but only for sensor instants that the warehouse lacks."""
-    new = new_readings(readings, warehouse.read(READINGS), "source_id", "source_row")
+    stored = warehouse.read_near(READINGS, Footprint.of(readings))
+    new = new_readings(readings, stored, "source_id", "source_row")
     return store_readings(warehouse, checkpoint(new))
 
 
@@ -41,7 +42,7 @@ def new_readings(readings: DataFrame, store: DataFrame, *order: str) -> DataFram
     key = list(READINGS.key)
     others = [name for name in readings.columns if name not in (*key, *order)]
     firsts = readings.groupBy(*key).agg(F.min(F.struct(*order, *others)).alias("first"))
-    stored = stored_near(store, readings).groupBy(*key).agg(F.lit(True).alias("is_stored"))
+    stored = store.groupBy(*key).agg(F.lit(True).alias("is_stored")).hint("merge")
     # An anti join would be moved below the aggregate, where a hot key is still all its copies.
     return firsts.join(stored, key, "left").where(F.isnull("is_stored")).select(*key, "first.*")
 

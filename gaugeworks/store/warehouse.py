@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.operators.frames import conform, empty_frame
 from gaugeworks.operators.joins import attach
-from gaugeworks.paths import path_exists
+from gaugeworks.paths import has_match, path_exists
+from gaugeworks.store.history import Footprint
 from gaugeworks.store.tables import CATALOG, Table
 
 # Deployment stages: development, test, acceptance and production.
@@ -61,10 +62,18 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's inherited and appended rows."""
-        if table not in self.inherited:
-            return self.written(table)
-        inherited = conform(self.inherited[table], table.schema)
-        return inherited.unionByName(self.written(table)) if self.has_written(table) else inherited
+        return self._after_inherited(table, self.written(table))
+
+    def read_near(self, table: Table, footprint: Footprint) -> DataFrame:
+        """What a table partitioned by month holds of a footprint. Other months are not listed."""
+        wanted = {"month": "{" + ",".join(footprint.months) + "}"}
+        folders = [f"{name}={wanted.get(name, '*')}" for name in table.partition_by]
+        pattern = "/".join([self.path(table.name), *folders])
+        rows = empty_frame(self.spark, table.schema)
+        if has_match(self.spark, pattern):
+            reader = self.spark.read.schema(table.schema).option("basePath", self.path(table.name))
+            rows = reader.parquet(pattern)
+        return footprint.narrow(self._after_inherited(table, rows))
 
     def follow(self, table: Table) -> DataFrame:
         """The rows appended to the table, now and in future, as a stream."""
@@ -91,3 +100,8 @@ class Warehouse:
         if table not in self.inherited and not self.has_written(table):
             return rows
         return attach(rows, self.read(table).select(*table.key), table.key, "left_anti")
+
+    def _after_inherited(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table not in self.inherited:
+            return rows
+        return conform(self.inherited[table], table.schema).unionByName(rows)

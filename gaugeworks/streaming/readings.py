@@ -21,7 +21,7 @@ from gaugeworks.quality.rules import READING_KEY, QualityRules, has_key, is_heal
 from gaugeworks.quality.validation import label_readings
 from gaugeworks.series.sampling import distinct_samples, measured
 from gaugeworks.session import run_together
-from gaugeworks.store.history import stored_near
+from gaugeworks.store.history import Footprint
 from gaugeworks.store.readings import new_readings
 from gaugeworks.store.tables import QUALITY_EVENTS, READINGS, Table
 from gaugeworks.store.warehouse import Warehouse
@@ -69,8 +69,9 @@ def publish_quality_events(
     def validate(increment: DataFrame, version: int) -> None:
         arrived = checkpoint(parse_staged(increment).drop("value_text"))
         readings = arrived.drop("file_name")
-        earlier = warehouse.read(HEALTHY_KEYS).where(F.col("version") < version)
-        history = stored_near(union_all([warehouse.read(READINGS), earlier]), readings)
+        footprint = Footprint.of(readings)
+        earlier = warehouse.read_near(HEALTHY_KEYS, footprint).where(F.col("version") < version)
+        history = union_all([warehouse.read_near(READINGS, footprint), earlier])
         labelled = checkpoint(label_readings(readings, rules, history, "ts_text").drop("ts_text"))
         healthy = labelled.where(is_healthy() & has_key()).withColumn("version", F.lit(version))
         events = quality_messages(job_quality(labelled, arrived))
@@ -84,12 +85,15 @@ def publish_quality_events(
     return for_each_increment(needed, warehouse, QUALITY_EVENTS.name, validate)
 
 
-def pass_new_readings(staged: DataFrame, warehouse: Warehouse, rules: QualityRules) -> DataStreamWriter:
+def pass_new_readings(
+    staged: DataFrame, warehouse: Warehouse, rules: QualityRules
+) -> DataStreamWriter:
     """Append the first valid reading of each sensor instant that neither store nor stream had."""
 
     def deduplicate(increment: DataFrame, _: int) -> None:
         valid = checkpoint(increment).where(has_key() & F.isnotnull("value") & rules.in_range())
-        seen = union_all([warehouse.read(READINGS), warehouse.read(NEW_READINGS)])
+        footprint = Footprint.of(valid)
+        seen = union_all(warehouse.read_near(kept, footprint) for kept in (READINGS, NEW_READINGS))
         warehouse.append(NEW_READINGS, _by_month(new_readings(valid, seen, "batch_id", "row_seq")))
 
     readings = parse_staged(staged).select(*READING_KEY, "batch_id", "row_seq", "value")
@@ -153,7 +157,9 @@ def _episodes(length: Column, rules: QualityRules) -> Column:
 def _summarise_runs(arrivals: DataFrame, rules: QualityRules) -> DataFrame:
     in_runs = with_runs(Groups.of(arrivals, ["tag_id"], ["arrival"]), "value", "arrival").rows
     runs = in_runs.groupBy("tag_id", "run_start").agg(
-        F.count("*").alias("n_rows"), F.count("value").alias("length"), F.max("value").alias("value")
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("length"),
+        F.max("value").alias("value"),
     )
     return runs.groupBy("tag_id").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -169,7 +175,7 @@ def _summarise_runs(arrivals: DataFrame, rules: QualityRules) -> DataFrame:
 def _continue_runs(before: DataFrame, summaries: DataFrame, rules: QualityRules) -> DataFrame:
     """Add the summaries to the earlier totals, counting a run that spans both as one."""
     old = before.select("tag_id", F.struct(*before.columns).alias("old"))
-    carried = F.when(F.expr("old.current_value = head.value"), F.col("old.current_run")).otherwise(0)
+    carried = F.expr("if(old.current_value = head.value, old.current_run, 0)")
     head = F.col("head.length")
     merged = carried + head
 

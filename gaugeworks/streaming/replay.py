@@ -28,7 +28,9 @@ def replay(increments: Sequence[DataFrame], job: Callable[[DataFrame], DataStrea
         catch_up(job(spark.readStream.schema(increment.schema).parquet(inbox)))
 
 
-def cut_in_two(rows: DataFrame, order: str, whole: str | None = None) -> tuple[DataFrame, DataFrame]:
+def cut_in_two(
+    rows: DataFrame, order: str, whole: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All rows as an earlier and a later part of similar size, by the column ``order``.
 
     Rows that agree in the column ``whole`` stay together; the later part is empty if no such cut
@@ -44,7 +46,8 @@ def cut_in_two(rows: DataFrame, order: str, whole: str | None = None) -> tuple[D
 
 
 def _cut_between(rows: DataFrame, order: str, whole: str) -> int | None:
-    spans = checkpoint(rows.groupBy(whole).agg(F.min(order).alias("first"), F.max(order).alias("last")))
+    ends = [F.min(order).alias("first"), F.max(order).alias("last")]
+    spans = checkpoint(rows.groupBy(whole).agg(*ends))
     cuts = spans.agg(F.percentile_approx("last", list(_CUT_SHARES))).first()[0]
     if not cuts:
         return None

@@ -60,7 +60,9 @@ class LiveTable:
         # The newest generation may be half written.
         return self._newest(changes.where(F.col("generation") >= newest - 1))
 
-    def read_before(self, warehouse: Warehouse, version: int, keys: DataFrame | None = None) -> DataFrame:
+    def read_before(
+        self, warehouse: Warehouse, version: int, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The rows as they were before ``version``, optionally only those of some keys."""
         generation = (version - 1) // self.versions_per_generation
         changes = warehouse.read(self.changes).where(

@@ -1,12 +1,14 @@
 -- uses: parsed_readings
 WITH islands AS (
-    SELECT tag_id, value, row_number() OVER (PARTITION BY tag_id ORDER BY batch_id, row_seq) AS step,
+    SELECT tag_id, value,
+        row_number() OVER (PARTITION BY tag_id ORDER BY batch_id, row_seq) AS step,
         step - row_number() OVER (PARTITION BY tag_id, value ORDER BY batch_id, row_seq) AS island
     FROM parsed_readings
     WHERE tag_id IS NOT NULL
 ), placed AS (
     SELECT *,
-        if(value IS NULL, 0, row_number() OVER (PARTITION BY tag_id, value, island ORDER BY step)) AS nth
+        if(value IS NULL, 0, row_number() OVER (PARTITION BY tag_id, value, island ORDER BY step))
+            AS nth
     FROM islands
 )
 SELECT tag_id, count(*) AS n_rows, count(*) FILTER (nth = 5) AS n_episodes,

@@ -145,6 +145,7 @@ def _value_texts(rnd: Random, count: int) -> list[str | None]:
 
 def _stored(rnd: Random) -> list[dict]:
     oddities = [float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -3.5, 900.0]
+    wrong_clocks = [datetime(1969, 12, 31, 23, 50), datetime(2030, 1, 1)]
     rows = []
     for number in range(500):
         tag_id = rnd.choice(TAG_IDS)
@@ -153,7 +154,7 @@ def _stored(rnd: Random) -> list[dict]:
         rows.append(
             {
                 "reading_id": number * 10**9 - 5,
-                "ts": rnd.choice([ts] * 40 + [datetime(1969, 12, 31, 23, 50), datetime(2030, 1, 1)]),
+                "ts": rnd.choice([ts] * 40 + wrong_clocks),
                 "value": rnd.choice(oddities) if rnd.random() < 0.12 else usual,
                 "asset_id": rnd.choice([1, 1, 2, None]),
                 "equipment_id": rnd.choice([1, 1, 2, None]),
@@ -209,7 +210,8 @@ def _csv_text(rnd: Random, header: list[str], delimiter: str, clean: bool = Fals
         return _value_texts(rnd, count)
 
     buffer = io.StringIO()
-    ending, quoting = rnd.choice(["\n", "\r\n", "\r"]), rnd.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    ending = rnd.choice(["\n", "\r\n", "\r"])
+    quoting = rnd.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(buffer, delimiter=delimiter, lineterminator=ending, quoting=quoting)
     buffer.write(rnd.choice([""] * 8 + ["\ufeff", ending if delimiter == "," else ""]))
     writer.writerow(header)
@@ -282,7 +284,8 @@ def _uploads(rnd: Random) -> list[dict]:
     for number in range(140):
         extension, make = makers[number % len(makers)]
         content = make(rnd)
-        damaged = [None, b"", b"\n\n", b"\xff\xfea\x00", content[:200] if make is _workbook_file else b"x"]
+        stump = content[:200] if make is _workbook_file else b"x"
+        damaged = [None, b"", b"\n\n", b"\xff\xfea\x00", stump]
         stem = rnd.choice(["a"] * 6 + ["temp/a", "_flow.temp", ".Flow", "", "a.csv/", "a\nb"])
         row = {
             "tenant": rnd.choice(SENDERS),
@@ -314,13 +317,15 @@ def _load_requests(rnd: Random) -> list[dict]:
 
 
 def _job_events(rnd: Random) -> list[dict]:
+    statuses = ["PENDING", "PENDING", "RUNNING", "DONE", "FAILED", "FAILED", "?"]
     reasons = ["12 rows: bad", "0012 rows", "1234567890123 rows", "7", "a: b: c", ": x", "", None]
 
+    def error() -> dict | None:
+        entry = {"stage": rnd.choice(["parse", None]), "reason": rnd.choice(reasons)}
+        return rnd.choice([entry] * 5 + [None])
+
     def outcome() -> dict:
-        errors = [
-            rnd.choice([{"stage": rnd.choice(["parse", None]), "reason": rnd.choice(reasons)}] * 5 + [None])
-            for _ in range(rnd.randrange(4))
-        ]
+        errors = [error() for _ in range(rnd.randrange(4))]
         return {
             "records_processed": rnd.choice([0, 5, 1000, None]),
             "batches_loaded": rnd.choice([0, 1, None]),
@@ -333,7 +338,7 @@ def _job_events(rnd: Random) -> list[dict]:
             "event_id": number,
             "job_id": rnd.choice(["j0", f"j{rnd.randrange(60)}", rnd.choice("ÿ😀Zｚ")]),
             "event_at": _moment(rnd) + timedelta(microseconds=rnd.choice([0, 0, 7])),
-            "status": rnd.choice(["PENDING", "PENDING", "RUNNING", "DONE", "FAILED", "FAILED", "?"]),
+            "status": rnd.choice(statuses),
             "tenant": rnd.choice(["SEA", "SEA", "sea", None]),
             "file_name": rnd.choice(["a.csv", None]),
             "outcome": rnd.choice([outcome(), None]),

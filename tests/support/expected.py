@@ -192,7 +192,8 @@ def upsert_equipment(service: Service):
         elif row := _matching(created, segment, name, code):
             outcome, asset_name = ("reused", None, row["rule_id"]), row["asset_name"]
         else:
-            row = created[rule["rule_id"]] = {**rule, "segment": segment, "name": name, "code": code}
+            row = {**rule, "segment": segment, "name": name, "code": code}
+            created[rule["rule_id"]] = row
             outcome, asset_name = ("created", None, row["rule_id"]), row["asset_name"]
         yield rule["rule_id"], *outcome, row["name"], row["code"], asset_name
 
@@ -205,7 +206,8 @@ def _labelled(service: Service, *layouts: str):
 def _by_context(service: Service, layout: str):
     for file, r in _labelled(service, layout):
         position = (r.line_no, r.col_no) if layout == "wide" else (r.line_no,)
-        names = r.tag_name, service.stored_id(file, r.tag_name), service.placement(file)["equipment_name"]
+        machine = service.placement(file)["equipment_name"]
+        names = r.tag_name, service.stored_id(file, r.tag_name), machine
         yield file.id, *position, *names, r.ts, r.value, r.quality
 
 

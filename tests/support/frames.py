@@ -78,7 +78,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     found = records(actual) if isinstance(actual, DataFrame) else actual
     if found and expected:
         assert list(found[0]) == list(expected[0])
-    left, right = (sorted((tuple(r.values()) for r in rows), key=_sort_key) for rows in (found, expected))
+    left, right = (
+        sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (found, expected)
+    )
     for got, wanted in zip(left, right):
         assert all(map(_same, got, wanted)), f"{list(found[0])}\n got {got}\nwant {wanted}"
     assert len(left) == len(right), f"unmatched: {left[len(right) :][:3]} {right[len(left) :][:3]}"

@@ -49,7 +49,9 @@ FILES = {
         b"2024-01-31T20:30:00-03:00,0,W-2,TEMP_01\n"
         b"2024-01-31T20:40:00-03:00,abc,W-2,TEMP_01\n"
     ),
-    "WELLS/may 2024/_wide.csv": b"ts;A;B\n2024-05-01 00:00;1;2\n2024-05-01 00:01;3\n2024-05-02;1;2;3\n",
+    "WELLS/may 2024/_wide.csv": (
+        b"ts;A;B\n2024-05-01 00:00;1;2\n2024-05-01 00:01;3\n2024-05-02;1;2;3\n"
+    ),
     "WELLS/well temp%20.txt": (
         "Unit: none\n\nReg;Data;Hora;Tp;\n;;;°C;\n1;02/03/2024;08:00;21,5;\n2;2/3/24;8:10;0;\nend\n"
     ).encode("latin-1"),

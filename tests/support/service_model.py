@@ -198,7 +198,8 @@ class Service:
                 file.readings.append(Reading(no, ts, value, ids=ids, sensor=ids[2], loadable=known))
 
     def _from_single_tag(self, file: File, grid: text.Grid, mark: str) -> None:
-        _name_file(file, [(grid.cell(n, "tagName"), grid.cell(n, "equipment_name")) for n in grid.lines])
+        names = [(grid.cell(no, "tagName"), grid.cell(no, "equipment_name")) for no in grid.lines]
+        _name_file(file, names)
         for no in () if file.failed else grid.lines:
             ts = text.to_second(text.parse_time(grid.cell(no, "timestamp")))
             value = text.parse_number(grid.cell(no, "value"), mark)
@@ -238,11 +239,12 @@ class Service:
                 cells.get((row, columns.get(name)))
                 for name in ("timestamp", "value", "tagName", "equipment_name")
             )
-            if isinstance(time, float):
-                in_range = abs(time) < 600_000
-                ts = day_zero + timedelta(milliseconds=round(time * 86_400_000)) if in_range else None
-            else:
+            if not isinstance(time, float):
                 ts = text.parse_time(time)
+            elif abs(time) < 600_000:
+                ts = day_zero + timedelta(milliseconds=round(time * 86_400_000))
+            else:
+                ts = None
             value = value if isinstance(value, float) else text.parse_number(value)
             if ts and value is not None:
                 names.append([name if isinstance(name, str) else None for name in named])

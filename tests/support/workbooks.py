@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import string
 import zipfile
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -37,7 +38,7 @@ def workbook(rows: Sequence[Sequence], date1904: bool = False, shared: bool = Tr
     def sheet(content: Sequence[Sequence]) -> str:
         lines = []
         for number, row in enumerate(content, 1):
-            filled = [(chr(ord("A") + i), value) for i, value in enumerate(row) if value is not None]
+            filled = [pair for pair in zip(string.ascii_uppercase, row) if pair[1] is not None]
             cells = "".join(cell(f"{letter}{number}", value) for letter, value in filled)
             lines.append(f'<row r="{number}">{cells}</row>' if cells else "")
         return f"<worksheet {_MAIN}><sheetData>{''.join(lines)}</sheetData></worksheet>"

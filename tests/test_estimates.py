@@ -74,7 +74,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
 
 def test_clusters_are_tight_consistent_and_repeatable(spark, folder):
     found = tuples(learning.cluster_tag_behaviour(spark, str(folder)))
-    samples = grouped(run_sql(folder, plain_sql.statement("distinct_samples")), lambda r: r["tag_id"])
+    readings = run_sql(folder, plain_sql.statement("distinct_samples"))
+    samples = grouped(readings, lambda row: row["tag_id"])
     assert [row[0] for row in found] == sorted(tag for tag in samples if len(samples[tag]) >= 10)
     centres = {row[4:] for row in found}
     for tag_id, level, spread, _, *centre in found:

@@ -161,7 +161,7 @@ def test_the_command_line_ingests_and_lists_jobs(spark, tmp_path, capsys):
     profiles.write_text(json.dumps([profile.as_record() for profile in plant.PROFILES]))
     landing = plant.land(tmp_path / "landing", "WELLS/single.csv", "WELLS/well temp%20.txt")
     store = ["--store", str(tmp_path / "store")]
-    cli.main(["ingest", landing, *store, "--profiles", str(profiles), "--as-of", "2024-06-01"], spark)
+    cli.main(["ingest", landing, *store, f"--profiles={profiles}", "--as-of=2024-06-01"], spark)
     assert "single.csv" in capsys.readouterr().out
 
     cli.main(["jobs", *store, "--status", "DONE", "--output", str(tmp_path / "done")], spark)

@@ -46,7 +46,7 @@ def run(
     data_root: Path,
     tmp_path_factory: pytest.TempPathFactory,
 ) -> Iterator[Run]:
-    """The selected queries on one snapshot. They run side by side, as each leaves most cores idle."""
+    """The selected queries on one snapshot, run side by side since each leaves most cores idle."""
     session = spark.newSession()
     folder = data_root / "sf0.01"
     if request.param == "awkward":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gaugeworks.snapshot import Snapshot
@@ -50,8 +51,9 @@ def test_monthly_files_have_the_canonical_header_and_every_timed_row(spark, data
 
 def test_an_export_never_replaces_a_folder(data, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
-    with pytest.raises(Exception, match="already exists"):
-        exports.write_chunks(data.table("sensor_readings"), data.table("sensor_tags"), str(tmp_path))
+    store, tags = data.table("sensor_readings"), data.table("sensor_tags")
+    with pytest.raises(AnalysisException, match="already exists"):
+        exports.write_chunks(store, tags, str(tmp_path))
     assert (tmp_path / "keep.txt").exists()
 
 

@@ -45,7 +45,8 @@ def deliver(spark, tmp_path):
             increment.write.mode("append").parquet(inbox)
             stream = spark.readStream.schema(increment.schema).parquet(inbox)
             if fatal and number == 1:
-                with crash_after_append(fatal), pytest.raises(StreamingQueryException, match="Crash"):
+                crashes = pytest.raises(StreamingQueryException, match="Crash")
+                with crash_after_append(fatal), crashes:
                     catch_up(job(stream))
             catch_up(job(stream))
 
@@ -64,7 +65,7 @@ def mid_batch(staged: DataFrame) -> list[DataFrame]:
     place = F.when(F.col("batch_id") == batch, F.col("row_seq") / 1e8).otherwise(
         F.signum(F.col("batch_id") - batch) * 9
     )
-    return [staged.where(place < 1), staged.where(place.between(1, 1.05)), staged.where(place > 1.05)]
+    return [staged.where(part) for part in (place < 1, place.between(1, 1.05), place > 1.05)]
 
 
 def assert_matches(rows: DataFrame, data: Snapshot, name: str) -> None:
