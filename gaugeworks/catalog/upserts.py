@@ -51,7 +51,7 @@ def ensure_assets(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     wanted = requests.selectExpr("segment", "asset_name AS name").dropna().distinct()
     missing = wanted.join(warehouse.read(ASSETS), ["segment", "name"], "left_anti")
     new = missing.withColumns({"industry_id": F.lit(industry_id), "state": F.lit(NEW_ASSET_STATE)})
-    return _append(warehouse, ASSETS, _with_new_ids(warehouse, ASSETS, new, "segment", "name"))
+    return _append(warehouse, ASSETS, _with_new_ids(warehouse, ASSETS, new))
 
 
 def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -74,9 +74,8 @@ def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         lambda: grant_in_order(unmatched, "segment"),
     )
     asset_ids = assets_by_name(warehouse.read(ASSETS)).select("segment", "asset_name", "asset_id")
-    new = attach(creators, asset_ids, ["segment", "asset_name"])
-    order = ("priority", "segment", "name")
-    return _append(warehouse, EQUIPMENT, _with_new_ids(warehouse, EQUIPMENT, new, *order))
+    new = attach(creators, asset_ids, ["segment", "asset_name"]).orderBy("priority")
+    return _append(warehouse, EQUIPMENT, _with_new_ids(warehouse, EQUIPMENT, new))
 
 
 def draft_tags(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def draft_tags(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
         .agg(F.min(claim).alias("first"))
         .selectExpr("segment", "name", "first.*", "name AS description", "'' AS unit")
     )
-    return _with_new_ids(warehouse, TAGS, firsts, "arrival", "segment", "name")
+    return _with_new_ids(warehouse, TAGS, firsts)
 
 
 def register_drafts(warehouse: Warehouse, placed: DataFrame, drafts: DataFrame) -> None:
@@ -111,12 +110,12 @@ def _counting_claims(placed: DataFrame) -> DataFrame:
     return placed.where(F.col("claims") & ~is_unplaced())
 
 
-def _with_new_ids(warehouse: Warehouse, table: Table, new: DataFrame, *order: str) -> DataFrame:
-    """Give rows unused ids that rise in the given order, and fix them by writing the rows down."""
+def _with_new_ids(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:
+    """Give rows unused ids that rise in their order, and fix them by writing the rows down."""
     (id_column,) = table.key
     highest = warehouse.read(table).agg(F.max(id_column)).scalar()
     new_id = F.greatest(highest + 1, F.lit(GENERATED_IDS_FROM)) + F.monotonically_increasing_id()
-    return materialize(new.orderBy(*order).withColumn(id_column, new_id))
+    return materialize(new.withColumn(id_column, new_id))
 
 
 def _append(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gaugeworks import schemas
 from gaugeworks.jobs import state
 from gaugeworks.operators.frames import empty_frame
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
-from gaugeworks.plans.ingest import ingest_folder
+from gaugeworks.plans.folders import ingest_folder
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.registry import all_queries
 from gaugeworks.session import build_session

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.messages import notice_messages
-from gaugeworks.operators.frames import union_all
+from gaugeworks.operators.frames import conform, union_all
 from gaugeworks.schemas import DONE, FAILED, PENDING, RUNNING
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
@@ -32,36 +32,35 @@ class Attempt:
 
     warehouse: Warehouse
     jobs: DataFrame
-    has_jobs: bool
     is_retry: bool
     started: float
 
     @classmethod
     def start(cls, warehouse: Warehouse, jobs: DataFrame) -> Attempt:
         """Log the jobs as running, and as submitted if they were never opened."""
-        has_jobs, is_retry = not jobs.isEmpty(), False
-        if has_jobs:
-            if warehouse.has_written(tables.JOB_EVENTS):
-                running = warehouse.read(tables.JOB_EVENTS).where(F.col("status") == RUNNING)
-                is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
-            updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
-            warehouse.append_missing(tables.JOB_EVENTS, union_all([_submissions(jobs), updates]))
-        return cls(warehouse, jobs, has_jobs, is_retry, time.monotonic())
+        started = time.monotonic()
+        running = warehouse.read(tables.JOB_EVENTS).where(F.col("status") == RUNNING)
+        is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
+        updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
+        warehouse.append_missing(tables.JOB_EVENTS, union_all([_submissions(jobs), updates]))
+        return cls(warehouse, jobs, is_retry, started)
 
     def append(self, table: tables.Table, rows: DataFrame) -> None:
         """Append rows that belong to these jobs, except any that an earlier try appended."""
-        if self.is_retry:
-            self.warehouse.append_missing(table, rows)
-        elif self.has_jobs:
-            self.warehouse.append(table, rows)
+        write = self.warehouse.append_missing if self.is_retry else self.warehouse.append
+        write(table, rows)
 
-    def finish(self, results: DataFrame) -> None:
-        """Log each job's final status and record its result, after which it is never run again."""
+    def finish(self, results: DataFrame) -> DataFrame:
+        """Log each job's final status, then record and return its result. It never runs again.
+
+        The jobs ran together, so each one's duration is that of the whole attempt.
+        """
         elapsed = round(time.monotonic() - self.started, 2)
         timed = results.withColumn("duration_seconds", F.lit(elapsed))
         outcome = F.struct("records_processed", "batches_loaded", "errors", "duration_seconds")
         self.append(tables.JOB_EVENTS, _status_events(timed, outcome.alias("outcome")))
         self.append(tables.JOB_RESULTS, timed)
+        return conform(timed, tables.JOB_RESULTS.schema)
 
 
 def _submissions(jobs: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,50 +15,41 @@ from gaugeworks.functions.times import utc_month_start
 from gaugeworks.jobs.ledger import Attempt
 from gaugeworks.jobs.outcomes import jobs_of, report_outcomes
 from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.operators.frames import conform, empty_frame
 from gaugeworks.quality.rules import SERIES, QualityRules, is_healthy
 from gaugeworks.quality.validation import flagged_copies, label_copies
 from gaugeworks.schemas import STORED, UNHEALTHY, UNKNOWN_ID
 from gaugeworks.session import run_together
-from gaugeworks.sources import landing, layouts
+from gaugeworks.sources import layouts
 from gaugeworks.sources.admission import admitted
 from gaugeworks.sources.conversion import channels_of, convert
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.store import tables
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.readings import merge_readings, store_readings
+from gaugeworks.store.readings import route_readings
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
 # A file's readings go column by column, so ``row_seq`` holds the column above the line number.
 _LINES_PER_COLUMN = 2**32
 
+# A reading's place in its file, its ids and verdict, and the names that its file gave or asked for.
+LABELLED_READINGS = """
+    job_id string, upload_id long, line_no long, col_no int, ts timestamp, value double,
+    asset_id long, equipment_id long, tag_id long, quality string, outcome string,
+    tag_name string, stored_tag_id long, equipment_name string, asset_name string,
+    has_label boolean, signal_label string
+"""
+
 
 @dataclass(frozen=True)
 class Ingestion:
-    """What one run did. Files that an earlier run had finished do not appear."""
+    """The labelled readings and job results of one run, without files finished earlier."""
 
     readings: DataFrame
     results: DataFrame
 
 
-def ingest_folder(
-    folder: str,
-    tenants: Tenants,
-    store: str,
-    environment: str = "dev",
-    as_of: datetime | None = None,
-    unlisted: bool = True,
-) -> Ingestion:
-    """Ingest a landing folder with one sub-folder per tenant into the warehouse at ``store``.
-
-    Turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``.
-    """
-    warehouse = Warehouse(tenants.profiles.sparkSession, store, environment)
-    files = landing.list_files(warehouse.spark, folder, unlisted)
-    uploads = landing.as_uploads(files, folder, warehouse.read(tables.JOB_RESULTS))
-    return ingest(uploads, tenants, warehouse, QualityRules(as_of))
-
-
 def ingest(
     uploads: DataFrame,
     tenants: Tenants,
@@ -88,6 +78,9 @@ def ingest(
     described = channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name")
     channels = materialize(described.withColumn("channel_id", F.monotonically_increasing_id()))
     jobs = jobs_of(channels, rejected)
+    if jobs.isEmpty():
+        no_results = empty_frame(spark, tables.JOB_RESULTS.schema)
+        return Ingestion(empty_frame(spark, LABELLED_READINGS), no_results)
 
     attempt, placed = run_together(
         spark,
@@ -106,17 +99,13 @@ def ingest(
         spark, book, lambda: _validate(_readings(cells, tagged), attempt, rules, unknown_ids_block)
     )
     readings = _with_origins(labelled, booked)
-    is_stored = F.col("outcome") == STORED
-    add_readings = merge_readings if attempt.is_retry else store_readings
     results, *_ = run_together(
         spark,
         lambda: report_outcomes(attempt, labelled, rules),
-        lambda: add_readings(warehouse, readings.where(is_stored)),
-        lambda: attempt.append(tables.QUARANTINE, readings.where(~is_stored)),
+        lambda: route_readings(warehouse, readings, attempt.is_retry),
         lambda: attempt.append(tables.UNPLACED_TAGS, placed.where(F.col("claims") & is_unplaced())),
     )
-    attempt.finish(results)
-    return Ingestion(readings, results)
+    return Ingestion(conform(readings, LABELLED_READINGS), attempt.finish(results))
 
 
 def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -146,7 +135,8 @@ def _validate(
     )
     if attempt.is_retry:
         # What the interrupted attempt stored must not turn its own rows into duplicates.
-        history = history.join(attempt.jobs.select("job_id"), "job_id", "left_anti")
+        own = attempt.jobs.selectExpr("job_id", "upload_id AS source_id")
+        history = history.join(own, own.columns, "left_anti")
     labelled = checkpoint(label_copies(copies, history))
     outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED)
     return labelled.withColumn("outcome", outcome.otherwise(UNKNOWN_ID))

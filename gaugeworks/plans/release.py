@@ -22,4 +22,4 @@ def release_unknown_ids(warehouse: Warehouse) -> DataFrame:
     held = warehouse.read(QUARANTINE).where(F.col("outcome") == UNKNOWN_ID)
     homes = warehouse.catalog.hierarchy().where(F.isnotnull("asset_name")).select(*ID_COLUMNS)
     rebooked = held.drop("asset_id", "equipment_id").join(materialize(homes), "tag_id")
-    return merge_readings(warehouse, checkpoint(rebooked))
+    return merge_readings(warehouse, checkpoint(rebooked)).drop("outcome")

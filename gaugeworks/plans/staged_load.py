@@ -10,9 +10,8 @@ from gaugeworks.operators.frames import conform
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
 from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
-from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.readings import merge_readings, store_readings
+from gaugeworks.store.readings import route_readings
 from gaugeworks.store.tables import BATCH_LOG, QUARANTINE, READINGS
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import with_segment
@@ -39,16 +38,7 @@ def load_staged(
     if is_retry:
         own = batches.withColumnRenamed("batch_id", "source_id")
         history = history.join(own, ["source_id", "job_id"], "left_anti")
-    judged = checkpoint(_with_outcome(readings, history, rules))
-
-    is_stored = F.col("outcome") == STORED
-    add_readings = merge_readings if is_retry else store_readings
-    append = warehouse.append_missing if is_retry else warehouse.append
-    run_together(
-        warehouse.spark,
-        lambda: add_readings(warehouse, judged.where(is_stored)),
-        lambda: append(QUARANTINE, judged.where(~is_stored)),
-    )
+    route_readings(warehouse, checkpoint(_with_outcome(readings, history, rules)), is_retry)
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
 

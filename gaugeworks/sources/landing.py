@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import local_frame, union_all
-from gaugeworks.operators.groups import Groups
 from gaugeworks.paths import qualified_path
 from gaugeworks.sources.admission import MAX_FILE_BYTES
 from gaugeworks.sources.lines import spread
@@ -20,8 +19,6 @@ from gaugeworks.sources.lines import spread
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 # Names that Spark's file listing passes over.
 _HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_$")
-# An upload id is the second of arrival followed by this many bits for its place in that second.
-_PLACE_BITS = 30
 
 
 def list_files(spark: SparkSession, folder: str, unlisted: bool = True) -> DataFrame:
@@ -45,33 +42,29 @@ def follow_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(F.col("length") <= MAX_FILE_BYTES)
 
 
-def as_uploads(files: DataFrame, folder: str, finished_jobs: DataFrame) -> DataFrame:
-    """Turn the files of unfinished jobs into uploads, ordered by modification time, then path.
+def describe(files: DataFrame, folder: str) -> DataFrame:
+    """Each listed file's job, tenant, name, size and time of arrival. No file is opened.
 
     The job id follows from path, size and modification time, so an unchanged file is the same
-    job in every run. Files older than the oldest unfinished one are not opened.
+    job in every run.
     """
     relative = _relative_path(files.sparkSession, folder)
     identity = F.concat_ws("\n", relative, "length", F.unix_millis("modificationTime"))
-    arrivals = files.select(
+    return files.select(
         "path",
-        F.unix_seconds("modificationTime").alias("second"),
         F.col("modificationTime").alias("submitted_at"),
         F.md5(identity).alias("job_id"),
         F.regexp_substr(relative, F.lit(r"\A[^/]+(?=/)")).alias("tenant"),
         F.regexp_replace(relative, r"\A[^/]+/", "").alias("file_name"),
         F.col("length").alias("size_bytes"),
     )
-    placed = Groups.of(materialize(arrivals), ["second"], ["path"]).with_position("place").rows
-    pending = materialize(placed.join(finished_jobs.select("job_id"), "job_id", "left_anti"))
-    oldest = F.timestamp_seconds(F.lit(pending.agg(F.min("second")).first()[0]).cast("long"))
-    contents = files.where(F.col("modificationTime") >= oldest).select("path", "content")
-    upload_id = (F.shiftleft("second", _PLACE_BITS) + F.col("place")).alias("upload_id")
-    return materialize(
-        contents.join(pending, "path").select(
-            upload_id, "submitted_at", "job_id", "tenant", "file_name", "size_bytes", "content"
-        )
-    )
+
+
+def with_content(described: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the bytes of some described files. Files older than all of them are not opened."""
+    oldest = F.lit(described.agg(F.unix_micros(F.min("submitted_at"))).first()[0]).cast("long")
+    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(oldest))
+    return recent.select("path", "content").join(described, "path").drop("path")
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -96,8 +97,8 @@ def _sheet_rows(
     for row in _elements(archive, sheet, "row"):
         row_no = int(row.get("r", row_no + 1))
         cells, col_no = [], 0
-        for cell in row.iterfind("{*}c"):
-            col_no = _column_number(cell.get("r", "")) or col_no + 1
+        for cell in row.findall(_tag(row, "c")):
+            col_no = _column_number(cell.get("r", "").rstrip(string.digits)) or col_no + 1
             text, number = _cell_content(cell, strings)
             if text or number is not None:
                 cells.append((col_no, names.get(col_no), text, number))
@@ -110,9 +111,9 @@ def _sheet_rows(
 
 def _cell_content(cell: Element, strings: list[str]) -> tuple[str | None, float | None]:
     """A cell's text or number. A formula counts by its saved result; errors and booleans don't."""
-    kind, saved = cell.get("t", "n"), cell.findtext("{*}v")
+    kind, saved = cell.get("t", "n"), cell.findtext(_tag(cell, "v"))
     if kind == "inlineStr":
-        return "".join(map(_joined_runs, cell.iterfind("{*}is"))), None
+        return "".join(map(_joined_runs, cell.findall(_tag(cell, "is")))), None
     if not saved or kind in ("e", "b"):
         return None, None
     if kind == "n":
@@ -122,13 +123,18 @@ def _cell_content(cell: Element, strings: list[str]) -> tuple[str | None, float
 
 
 def _joined_runs(item: Element) -> str:
-    parts = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return "".join(part.text or "" for part in parts)
+    parts = [item, *item.findall(_tag(item, "r"))]
+    return "".join([part.findtext(_tag(item, "t"), "") for part in parts])
 
 
-def _column_number(address: str) -> int:
+def _tag(element: Element, name: str) -> str:
+    """A tag name in the element's namespace. Searching by wildcard is several times slower."""
+    return element.tag[: element.tag.find("}") + 1] + name
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

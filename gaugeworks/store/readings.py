@@ -2,39 +2,66 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import conform
-from gaugeworks.operators.numbering import number_rows
+from gaugeworks.schemas import STORED
+from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.tables import READING_IDS, READINGS
+from gaugeworks.store.tables import QUARANTINE, READING_IDS, READINGS
 from gaugeworks.store.warehouse import Warehouse
 
+# A task writes about this many readings, or fewer while the cluster has cores to spare.
+_MAX_TASK_ROWS = 4_000_000
+_MIN_TASK_ROWS = 25_000
+
+
+def route_readings(warehouse: Warehouse, judged: DataFrame, is_retry: bool) -> None:
+    """Store or quarantine each row by its ``outcome``. A retry adds only what is still missing."""
+    is_stored = F.col("outcome") == STORED
+    store = merge_readings if is_retry else store_readings
+    append = warehouse.append_missing if is_retry else warehouse.append
+    run_together(
+        warehouse.spark,
+        lambda: store(warehouse, judged.where(is_stored)),
+        lambda: append(QUARANTINE, judged.where(~is_stored)),
+    )
 
-def store_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Append readings by segment and month under new serial ids, and return the appended rows.
+
+def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Append readings by segment and month under new ids. They are read more than once.
 
     One sort does three things. It spreads a busy month over many tasks, keeps each sensor's rows
     together so that later scans can skip row groups, and gives the earlier of two copies the
-    lower id.
+    lower id. Ids rise from load to load, but have gaps.
     """
+    count = readings.count()
+    if not count:
+        return
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(count / _MAX_TASK_ROWS), min(cores, count // _MIN_TASK_ROWS))
+    # Each task numbers its rows within a range of its own, large enough for all of them.
+    first_id = _reserve_ids(warehouse, n_tasks * count)
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    reading_id = F.spark_partition_id().cast("long") * count + place_in_task + first_id
+
     order = [*READINGS.partition_by, *READINGS.key, "source_id", "source_row"]
     rows = conform(readings.withColumn("month", utc_month("ts")), READINGS.schema)
-    added, count = number_rows(rows.drop("reading_id"), order, "reading_id")
-    if count:
-        added = added.withColumn("reading_id", F.col("reading_id") + _reserve_ids(warehouse, count))
-        warehouse.append(READINGS, added)
-    return added
+    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    warehouse.append(READINGS, ordered.withColumn("reading_id", reading_id))
 
 
 def merge_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Like :func:`store_readings`, but only for sensor instants that the warehouse lacks."""
+    """Store only the sensor instants that the warehouse lacks, and return those readings."""
     stored = warehouse.read_near(READINGS, Footprint.of(readings))
-    new = new_readings(readings, stored, "source_id", "source_row")
-    return store_readings(warehouse, checkpoint(new))
+    new = checkpoint(new_readings(readings, stored, "source_id", "source_row"))
+    store_readings(warehouse, new)
+    return new
 
 
 def new_readings(readings: DataFrame, store: DataFrame, *order: str) -> DataFrame:
@@ -48,7 +75,7 @@ def new_readings(readings: DataFrame, store: DataFrame, *order: str) -> DataFram
 
 
 def _reserve_ids(warehouse: Warehouse, count: int) -> int:
-    """Set ``count`` ids aside before they are used, and return the id just below them.
+    """Set ``count`` ids aside before they are used, and return the first.
 
     The record spares later loads a scan of the store for its highest id.
     """
@@ -59,4 +86,4 @@ def _reserve_ids(warehouse: Warehouse, count: int) -> int:
         last_id = warehouse.read(READINGS).agg(F.max("reading_id")).first()[0] or 0
     reserved = warehouse.spark.range(last_id + count, last_id + count + 1, numPartitions=1)
     warehouse.append(READING_IDS, reserved.toDF("last_id"))
-    return last_id
+    return last_id + 1

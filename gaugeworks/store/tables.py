@@ -53,6 +53,14 @@ FINDINGS = Table(
     """,
     key=("job_id", "batch_month", "rule_no"),
 )
+LANDED_FILES = Table(
+    "landed_files",
+    """
+    job_id string, upload_id long, submitted_at timestamp, tenant string, file_name string,
+    size_bytes long, verdict string
+    """,
+    key=("job_id",),
+)
 JOB_EVENTS = Table("job_events", schemas.JOB_EVENTS, ("job_id", "status"))
 JOB_RESULTS = Table(
     "job_results",
@@ -61,7 +69,7 @@ JOB_RESULTS = Table(
     problem string, records_processed long, records_loaded long, batches_loaded long,
     errors {schemas.ERRORS}, status string, duration_seconds double
     """,
-    key=("job_id",),
+    key=("job_id", "upload_id"),
 )
 VALIDATION_RESULTS = Table(
     "validation_results",

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.jobs import messages
 from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.plans.folders import ingest_files
 from gaugeworks.plans.ingest import ingest
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.sources import landing
@@ -46,12 +47,11 @@ def watch_folder(
     such a name during a transfer. A batch run over the same folder picks up any that stay.
     """
 
-    def ingest_files(files: DataFrame, _: int) -> None:
-        uploads = landing.as_uploads(materialize(files), folder, warehouse.read(tables.JOB_RESULTS))
-        ingest(uploads, tenants, warehouse, rules)
+    def ingest_landed(files: DataFrame, _: int) -> None:
+        ingest_files(materialize(files), folder, tenants, warehouse, rules)
 
     arrivals = landing.follow_files(warehouse.spark, folder)
-    return for_each_increment(arrivals, warehouse, "landing", ingest_files)
+    return for_each_increment(arrivals, warehouse, "landing", ingest_landed)
 
 
 def serve_notices(
@@ -71,8 +71,9 @@ def serve_notices(
     def serve(delivered: DataFrame, _: int) -> None:
         decoded = checkpoint(messages.decode(delivered.distinct()))
         warehouse.append_missing(tables.BAD_MESSAGES, decoded.where(F.col("kind") == messages.BAD))
-        notices = materialize(warehouse.missing_from(tables.JOB_RESULTS, _first_notices(decoded)))
-        files = materialize(read_uploads().join(notices.select("job_id", "arrival"), "job_id"))
+        finished = warehouse.read(tables.JOB_RESULTS).select("job_id")
+        notices = materialize(_first_notices(decoded).join(finished, "job_id", "left_anti"))
+        files = materialize(_announced_files(notices, read_uploads()))
         rejected = materialize(_rejected(notices, with_verdict(files, tenants.profiles)))
         ingest(files, tenants, warehouse, rules, arrival="arrival", rejected=rejected)
 
@@ -85,6 +86,13 @@ def _first_notices(decoded: DataFrame) -> DataFrame:
     return notices.agg(F.min("message_id").alias("arrival"), F.min(notice).alias("notice"))
 
 
+def _announced_files(notices: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The first upload of each announced job, found before any content is touched."""
+    named = uploads.select("job_id", "upload_id").join(notices, "job_id")
+    firsts = materialize(named.groupBy("arrival").agg(F.min("upload_id").alias("upload_id")))
+    return uploads.join(firsts, "upload_id")
+
+
 def _rejected(notices: DataFrame, judged: DataFrame) -> DataFrame:
     """The announced jobs that have no admitted file."""
     jobs = notices.join(judged.drop("arrival"), "job_id", "left")

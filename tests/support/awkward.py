@@ -52,6 +52,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "job_events": _job_events(rnd),
         "queue_messages": _messages(rnd),
     }
+    # Most sensors are on the first machine, so its place in the catalog must be whole.
+    tables["equipment"][0]["asset_id"] = 1
+    for upload in tables["uploads"][-8:]:
+        upload["job_id"] = "j0"
     for rows in tables.values():
         rnd.shuffle(rows)
     return tables
@@ -186,7 +190,19 @@ def _staged(rnd: Random) -> list[dict]:
                     "tag_id": rnd.choice(tags),
                 }
             )
-    return rows
+    return rows + _respelled_batch()
+
+
+def _respelled_batch() -> list[dict]:
+    """Healthy rows that repeat an instant in other spellings, some on an unknown asset."""
+    spellings = ["2025-01-0{}", "1/{}/2025", "2025-01-0{}T00:00Z"]
+    bookings = [(1, 404), (1, 404), (1, 404), (2, 404), (2, 1), (2, 1)]
+    job = {"job_id": "respelled", "tenant": "SEA", "file_name": "a.csv", "received_at": START}
+    return [
+        {"batch_id": BIG, "row_seq": place, **job, "ts_text": spellings[place % 3].format(day)}
+        | {"value_text": str(place), "asset_id": asset_id, "equipment_id": 1, "tag_id": 1}
+        for place, (day, asset_id) in enumerate(bookings)
+    ]
 
 
 def _csv_text(rnd: Random, header: list[str], delimiter: str, clean: bool = False) -> str:

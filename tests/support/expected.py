@@ -296,8 +296,9 @@ def stream_upload_worker(service: Service):
         is_complete = all(isinstance(body.get(n), str) for n in ("job_id", "tenant", "file_path"))
         if is_complete and message["queue_name"].startswith("upload."):
             notices.setdefault(body["job_id"], message["message_id"])
-    uploads = {upload["job_id"]: upload["upload_id"] for upload in service.tables["uploads"]}
-    files = {file.upload["job_id"]: file for file in service.files}
+    by_job = grouped(service.tables["uploads"], lambda upload: upload["job_id"])
+    uploads = {job_id: min(row["upload_id"] for row in rows) for job_id, rows in by_job.items()}
+    files = {f.upload["job_id"]: f for f in service.files if f.id == uploads[f.upload["job_id"]]}
     service.label([files[job_id] for job_id in notices if job_id in files])
     for job_id, message_id in notices.items():
         if job_id in files:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gaugeworks import cli
 from gaugeworks.jobs import messages, state
-from gaugeworks.plans.ingest import ingest_folder
+from gaugeworks.jobs.ledger import open_jobs
+from gaugeworks.plans.folders import ingest_folder
+from gaugeworks.snapshot import Snapshot
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.ingestion import watch_folder
@@ -68,6 +70,14 @@ def test_every_admitted_file_has_a_result(warehouse):
     ]
 
 
+def test_refused_files_are_logged_with_the_reason(warehouse):
+    refused = warehouse.read(tables.LANDED_FILES).where("verdict != 'accepted'")
+    assert tuples(refused, "file_name", "verdict") == [
+        ("data.csv", "unknown_tenant"),
+        ("manual.pdf", "bad_extension"),
+    ]
+
+
 def test_the_catalog_is_built_from_the_files(warehouse):
     columns = ("tag_name", "signal_label", "equipment_name", "asset_name", "industry_name")
     assert tuples(warehouse.catalog.hierarchy(), *columns) == [
@@ -169,3 +179,24 @@ def test_the_command_line_ingests_and_lists_jobs(spark, tmp_path, capsys):
     assert tuples(done, "place", "file_name") == [(1, "well temp%20.txt")]
     cli.main(["jobs", *store, "--job-id", done.select(F.max("job_id")).first()[0]], spark)
     assert "true" in capsys.readouterr().out
+
+
+def test_the_command_line_serves_notices_and_loads_chunks(spark, data_root, tmp_path):
+    sample = data_root / "sf0.001"
+    shared = [f"--store={tmp_path}/store", f"--profiles={sample}/tenant_profiles.parquet"]
+    warehouse = Warehouse(spark, f"{tmp_path}/store")
+    files = Snapshot(spark, str(sample)).admitted_files
+    open_jobs(warehouse, files)
+    queue = warehouse.path(tables.NOTICES.name)
+    cli.main(["work", queue, f"{sample}/uploads.parquet", *shared], spark)
+    jobs = state.current_jobs(warehouse.read(tables.JOB_EVENTS))
+    assert tuples(jobs.where("status IN ('DONE', 'FAILED')"), "job_id") == tuples(files, "job_id")
+
+    requests = f"{sample}/load_requests.parquet"
+    cli.main(["load", requests, *shared, f"--output={tmp_path}/loads"], spark)
+    assert spark.read.parquet(f"{tmp_path}/loads").count() == spark.read.parquet(requests).count()
+
+
+def test_the_command_line_runs_a_query(spark, data_root, capsys):
+    cli.main(["query", "catalog_scan", str(data_root / "sf0.001")], spark)
+    assert "entry_id" in capsys.readouterr().out
