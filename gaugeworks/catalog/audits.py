@@ -70,7 +70,7 @@ def misbooked_tags(catalog: Catalog, store: DataFrame) -> DataFrame:
     wrong_asset = F.col("asset_id") != F.col("catalog_asset_id")
     wrong = wrong_equipment | wrong_asset
     return (
-        bookings.join(homes, "tag_id")
+        attach(bookings, homes, ["tag_id"], "inner")
         .groupBy(*homes.columns)
         .agg(
             F.sum("n").alias("n_readings"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.groups import Groups
+from gaugeworks.operators.joins import attach
 from gaugeworks.operators.quantiles import with_spread
 from gaugeworks.quality.rules import QualityRules
 
@@ -39,7 +40,7 @@ def fit_outlet_models(drops: DataFrame, rules: QualityRules) -> DataFrame:
     )
     error = F.col("outlet_value") - F.col("intercept") - F.col("slope") * F.col("inlet_value")
     return (
-        kept.join(lines, "equipment_id")
+        attach(kept, lines, ["equipment_id"], "inner")
         .groupBy(*lines.columns)
         .agg(F.sqrt(F.avg(error * error)).alias("rmse"), F.max(F.abs(error)).alias("max_error"))
     )

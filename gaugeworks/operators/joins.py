@@ -18,9 +18,9 @@ def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Null keys equal each other.
 
-    Use it to join an aggregate back to its input. Adaptive execution splits a hot partition only
-    if both sides come straight from a shuffle. A plain join would reuse the aggregate's
-    partitioning and so rule that out, whereas null-safe keys give it a shuffle of its own.
+    Use it where a key may be hot. Adaptive execution splits a hot partition only if the join does
+    not share its partitioning with an aggregate before or after it. A plain join on the same keys
+    would, whereas null-safe keys give the join shuffles of its own.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.lineage import checkpoint
+from gaugeworks.catalog.lookups import ID_COLUMNS, Catalog
+from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.frames import conform
+from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
 from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
@@ -27,12 +29,12 @@ def load_staged(
     finished ones and completes interrupted ones.
     """
     log = warehouse.read(BATCH_LOG)
-    pending = staged.join(log.where("finished"), "batch_id", "left_anti")
+    pending = attach(staged, log.where("finished"), ["batch_id"], "left_anti")
     batches = checkpoint(pending.select("batch_id", "job_id").distinct())
     is_retry = not log.join(batches, "batch_id", "left_semi").isEmpty()
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(False)))
 
-    routed = warehouse.catalog.with_id_check(with_segment(parse_staged(pending), profiles))
+    routed = with_segment(parse_staged(_with_id_check(pending, warehouse.catalog)), profiles)
     readings = checkpoint(routed.drop("tenant", "file_name", "received_at"))
     history = warehouse.read_near(READINGS, Footprint.of(readings))
     if is_retry:
@@ -42,6 +44,13 @@ def load_staged(
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
 
+def _with_id_check(staged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Check each combination of ids once. The rows then meet only the few that are wrong."""
+    combinations = catalog.with_id_check(staged.select(*ID_COLUMNS).distinct())
+    wrong = materialize(combinations.where(~F.col("ids_known")))
+    return attach(staged, wrong, ID_COLUMNS).fillna({"ids_known": True})
+
+
 def _with_outcome(readings: DataFrame, history: DataFrame, rules: QualityRules) -> DataFrame:
     # The duplicate rule compares text, so one batch can hold an instant in two healthy spellings.
     place = F.struct("batch_id", "row_seq")

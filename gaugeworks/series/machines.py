@@ -9,6 +9,7 @@ from gaugeworks.functions.times import utc_date
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
 from gaugeworks.operators.groups import HotKeys, in_one_shuffle
+from gaugeworks.operators.joins import attach
 from gaugeworks.series.sampling import measured
 
 PHASES = ("voltage_a", "voltage_b", "voltage_c")
@@ -17,9 +18,10 @@ INLET, OUTLET = "pressure_inlet", "pressure_outlet"
 
 def signals(store: DataFrame, tags: DataFrame, *labels: str) -> DataFrame:
     """Measured readings with one of the signal labels, on the equipment that the catalog names."""
-    sensors = tags.where(F.col("signal_label").isin(*labels) & F.col("equipment_id").isNotNull())
+    labelled = tags.where(F.col("signal_label").isin(*labels))
+    sensors = labelled.select("tag_id", "equipment_id", "signal_label").dropna()
     readings = measured(store).select("reading_id", "tag_id", "ts", "value")
-    return readings.join(sensors.select("tag_id", "equipment_id", "signal_label"), "tag_id")
+    return attach(readings, sensors, ["tag_id"], "inner")
 
 
 def daily_imbalance(store: DataFrame, tags: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from gaugeworks.functions.numbers import is_finite
 from gaugeworks.functions.times import MICROS_PER_SECOND, floor_time, micros_between
 from gaugeworks.lineage import materialize
 from gaugeworks.operators.groups import Groups, HotKeys, Step, in_one_shuffle
+from gaugeworks.operators.joins import attach
 from gaugeworks.operators.quantiles import with_lower_median
 from gaugeworks.quality.rules import READING_KEY, is_healthy
 
@@ -132,7 +133,7 @@ def estimated_ranges(store: DataFrame) -> DataFrame:
     )
     distance = F.abs(F.col("value") - F.col("median_value"))
     deviations = (
-        values.join(ranges.select("tag_id", "median_value"), "tag_id", "left")
+        attach(values, ranges.select("tag_id", "median_value"), ["tag_id"])
         .groupBy("tag_id")
         .agg(F.percentile_approx(distance, 0.5, _SKETCH_ACCURACY).alias("mad"))
     )

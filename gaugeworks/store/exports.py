@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.catalog.lookups import ID_COLUMNS
 from gaugeworks.functions.numbers import parse_number
 from gaugeworks.functions.times import parse_time, utc_month
+from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.operators.groups import Groups
 
@@ -68,7 +69,7 @@ def write_chunks(
         .withColumnRenamed("ts", "timestamp")
         .select(segment, "reading_id", "timestamp", "value", *ID_COLUMNS, "quality")
     )
-    placed = Groups.of(rows, ["segment"], ["reading_id"]).with_position("place").rows
+    placed = Groups.of(checkpoint(rows), ["segment"], ["reading_id"]).with_position("place").rows
     chunk = ("segment", "chunk_no")
     (
         placed.withColumn("chunk_no", F.ceil(F.col("place") / rows_per_chunk))

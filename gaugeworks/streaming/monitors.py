@@ -16,6 +16,7 @@ from gaugeworks.jobs.state import current_jobs
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
 from gaugeworks.operators.frames import conform
+from gaugeworks.operators.joins import attach
 from gaugeworks.schemas import ERRORS
 from gaugeworks.store.tables import Table
 from gaugeworks.store.warehouse import Warehouse
@@ -121,7 +122,7 @@ def match_notices(
         arrived = checkpoint(increment)
         warehouse.append(JOB_MESSAGES, arrived)
         jobs = arrived.select("job_id").distinct()
-        touched = warehouse.read(JOB_MESSAGES).join(jobs, "job_id", "left_semi")
+        touched = attach(warehouse.read(JOB_MESSAGES), jobs, ["job_id"], "left_semi")
         notices = touched.where(F.col("kind") == NOTICE).distinct()
         events = touched.where(F.col("kind") == QUALITY).drop("kind", "tenant")
         answers = join_nearest(
