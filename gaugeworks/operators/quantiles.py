@@ -16,6 +16,19 @@ from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import attach
 
+# Maps a group's number of values to a position among them, from 1 in ascending order.
+Rank = Callable[[Column], Column]
+
+_MIDDLES: Mapping[str, Rank] = {
+    "low": lambda n: F.shiftright(n + 1, 1),
+    "high": lambda n: F.shiftright(n, 1) + 1,
+}
+
+
+def percentile_rank(percent: int) -> Rank:
+    """The nearest-rank position of a percentile, in exact arithmetic."""
+    return lambda n: F.call_function("div", n * percent + 99, F.lit(100))
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct ``value`` of a column, null too, with its ``weight``."""
@@ -24,15 +37,11 @@ def histogram(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 
 def order_statistics(
-    counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Callable[[Column], Column]]
+    counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]
 ) -> DataFrame:
-    """From a histogram, one row per group with the values at the given ascending positions.
-
-    Each rank maps the group's number of non-null values to a position from 1. Groups without
-    values give no row.
-    """
+    """From a histogram, each group's values at the given ranks. Nulls take no part."""
     ranked = (
-        Groups.of(counts.where(F.col("value").isNotNull()), keys, ["value"])
+        Groups.of(counts.where(F.isnotnull("value")), keys, ["value"])
         .with_sum_before("below", "weight")
         .with_aggregates(total=F.sum("weight"))
         .rows
@@ -46,49 +55,33 @@ def order_statistics(
     )
 
 
-def percentile_rank(percent: int) -> Callable[[Column], Column]:
-    """The nearest-rank position of a percentile, in exact arithmetic."""
-    return lambda n: F.call_function("div", n * percent + 99, F.lit(100))
-
-
-def lower_middle(n: Column) -> Column:
-    """The position of the median, or of the lower middle value for an even count."""
-    return F.shiftright(n + 1, 1)
+def middles_of_large_groups(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Each group's two middle values ``low`` and ``high``, which are one for an odd count.
 
-
-def upper_middle(n: Column) -> Column:
-    """The position of the median, or of the upper middle value for an even count."""
-    return F.shiftright(n, 1) + 1
-
-
-def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """From a histogram, each group's median; the mean of the middle two for an even count."""
-    middles = order_statistics(counts, keys, {"low": lower_middle, "high": upper_middle})
-    return middles.select(*keys, (F.col("low") / 2 + F.col("high") / 2).alias(name))
+    A sketch brackets the middle, with a margin of fifty times its guaranteed error. Clamping the
+    values to that bracket leaves the middle as it is, but only a hundredth of them to shuffle.
+    """
+    values = rows.select(*keys, value.alias("value")).where(F.isnotnull("value"))
+    sketch = F.percentile_approx("value", [0.495, 0.505], accuracy=10_000)
+    brackets = materialize(values.groupBy(*keys).agg(sketch.alias("bracket")))
+    clamped = F.expr("least(greatest(value, bracket[0]), bracket[1])")
+    near_middle = attach(values, brackets, keys).withColumn("value", clamped)
+    return order_statistics(histogram(near_middle, keys, "value"), keys, _MIDDLES)
 
 
 def medians_of_large_groups(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Each group's exact median, where groups are few and their values mostly distinct.
+    """Each group's exact median, without sorting its values. Groups without values give no row."""
+    middles = middles_of_large_groups(rows, keys, value)
+    return middles.select(*keys, (F.col("low") / 2 + F.col("high") / 2).alias(name))
 
-    A sketch brackets the middle, with a margin of fifty times its guaranteed error. Clamping the
-    values to that bracket leaves the median as it is, but only a hundredth of them to shuffle.
-    """
-    sketch = F.percentile_approx(column, [0.495, 0.505], accuracy=10_000)
-    brackets = materialize(rows.groupBy(*keys).agg(sketch.alias("_bracket")))
-    clamped = F.least(F.greatest(column, F.col("_bracket")[0]), F.col("_bracket")[1])
-    near_middle = attach(rows.dropna(subset=column), brackets, keys).withColumn(column, clamped)
-    return medians(histogram(near_middle, keys, column), keys, name)
-
-
-def spreads(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a histogram, each group's ``n_rows``, ``median_value`` and ``mad``."""
-    centres = materialize(medians(counts, keys, "median_value"))
-    distance = F.abs(F.col("value") - F.col("median_value")).alias("value")
-    distances = attach(counts, centres, keys).groupBy(*keys, distance)
-    mads = medians(checkpoint(distances.agg(F.sum("weight").alias("weight"))), keys, "mad")
-    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("n_rows"))
+
+def spreads_of_large_groups(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``n_rows``, ``median_value`` and ``mad``, as in :func:`with_spread`."""
+    centres = materialize(medians_of_large_groups(rows, keys, F.col(value), "median_value"))
+    mads = medians_of_large_groups(attach(rows, centres, keys), keys, _distance(value), "mad")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     return materialize(attach(attach(sizes, centres, keys), mads, keys))
 
 
@@ -97,33 +90,36 @@ def with_spread(groups: Groups, value: str) -> Groups:
 
     Null values count as rows but take no part in the two medians.
     """
-    keys = groups.keys
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(*groups.keys)
 
     def in_windows(rows: DataFrame) -> DataFrame:
         centred = rows.withColumns(
             {"n_rows": F.count("*").over(whole), "median_value": F.median(value).over(whole)}
         )
-        distance = F.abs(F.col(value) - F.col("median_value"))
-        return centred.withColumn("mad", F.median(distance).over(whole))
+        return centred.withColumn("mad", F.median(_distance(value)).over(whole))
 
-    def from_histogram(rows: DataFrame) -> DataFrame:
-        return groups.hot_keys.attach(rows, spreads(histogram(groups.hot_input, keys, value), keys))
+    def in_passes(rows: DataFrame) -> DataFrame:
+        values = materialize(groups.hot_input.select(*groups.keys, value))
+        return groups.hot_keys.attach(rows, spreads_of_large_groups(values, groups.keys, value))
 
-    return groups.extend(in_windows, from_histogram)
+    return groups.extend(in_windows, in_passes)
 
 
 def with_lower_median(groups: Groups, name: str, value: Column) -> Groups:
     """Add the group's middle value, the lower of two. ``value`` may use earlier steps' columns."""
-    keys = groups.keys
+    whole = Window.partitionBy(*groups.keys)
 
     def in_window(rows: DataFrame) -> DataFrame:
         middle = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
-        return rows.withColumn(name, value).withColumn(name, middle.over(Window.partitionBy(*keys)))
+        return rows.withColumn(name, value).withColumn(name, middle.over(whole))
 
-    def from_histogram(rows: DataFrame) -> DataFrame:
+    def in_passes(rows: DataFrame) -> DataFrame:
         rows = checkpoint(rows)
-        counts = histogram(rows.withColumn(name, value.cast("double")), keys, name)
-        return groups.hot_keys.attach(rows, order_statistics(counts, keys, {name: lower_middle}))
+        middles = middles_of_large_groups(rows, groups.keys, value.cast("double"))
+        return groups.hot_keys.attach(rows, middles.select(*groups.keys, F.col("low").alias(name)))
+
+    return groups.extend(in_window, in_passes)
+
 
-    return groups.extend(in_window, from_histogram)
+def _distance(value: str) -> Column:
+    return F.abs(F.col(value) - F.col("median_value"))

@@ -13,7 +13,7 @@ from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import HotKeys
 from gaugeworks.operators.joins import attach
-from gaugeworks.operators.quantiles import histogram, spreads
+from gaugeworks.operators.quantiles import histogram, spreads_of_large_groups
 from gaugeworks.quality.rules import SERIES, QualityRules
 
 _OUTCOME = (
@@ -34,8 +34,9 @@ def clip_spikes(readings: DataFrame, rules: QualityRules) -> DataFrame:
     small, large = HotKeys.find(values, SERIES).split(values)
     if large is not None:
         counts = histogram(large, SERIES, "value")
-        reduced, large = HotKeys.find(counts, SERIES).split(counts)
-        small = small.unionByName(reduced)
+        still_hot = HotKeys.find(counts, SERIES)
+        small = small.unionByName(still_hot.split(counts)[0])
+        large = still_hot.split(large)[1]
     clipped = _clip_in_tasks(small, rules)
     return clipped if large is None else clipped.unionByName(_clip_across_tasks(large, rules))
 
@@ -106,23 +107,23 @@ def _weighted_medians(series: np.ndarray, values: np.ndarray, weights: np.ndarra
     return low / 2 + high / 2
 
 
-def _clip_across_tasks(counts: DataFrame, rules: QualityRules) -> DataFrame:
+def _clip_across_tasks(remaining: DataFrame, rules: QualityRules) -> DataFrame:
     passes = []
     for pass_no in count():
-        judged = attach(counts, spreads(counts, SERIES), SERIES).withColumn("out", rules.is_spike())
+        values = materialize(remaining.select(*SERIES, "value"))
+        measured = attach(values, spreads_of_large_groups(values, SERIES, "value"), SERIES)
         summary = materialize(
-            judged.groupBy(*SERIES, "median_value", "mad").agg(
+            measured.groupBy(*SERIES, "median_value", "mad").agg(
                 F.lit(pass_no).alias("pass_no"),
-                F.sum(F.when(F.col("out"), F.col("weight")).otherwise(0)).alias("removed"),
-                F.sum(F.nvl2("value", "weight", F.lit(0))).alias("n_values"),
+                F.count_if(rules.is_spike()).alias("removed"),
+                F.count("value").alias("n_values"),
             )
         )
         passes.append(summary)
         unsettled = summary.where(F.col("removed") > 0).select(*SERIES)
         if unsettled.isEmpty():
             break
-        remaining = attach(judged.where(~F.col("out")), unsettled, SERIES, "left_semi")
-        counts = materialize(remaining.select(*SERIES, "value", "weight"))
+        remaining = attach(measured.where(~rules.is_spike()), unsettled, SERIES, "left_semi")
     return (
         union_all(passes)
         .groupBy(*SERIES)

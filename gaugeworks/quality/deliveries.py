@@ -48,7 +48,7 @@ def lateness(readings: DataFrame, rules: QualityRules) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
-    middles = medians_of_large_groups(timed, group, "delay", "median_delay")
+    middles = medians_of_large_groups(timed, group, F.col("delay"), "median_delay")
     return attach(counts, middles, group).select(
         *group, "n_rows", "n_backfill", "n_over_day", "median_delay", "max_delay"
     )

@@ -14,7 +14,7 @@ from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import first_prefix_match
 from gaugeworks.operators.matching import grant_in_order
 from gaugeworks.operators.numbering import number_rows
-from gaugeworks.operators.quantiles import with_spread
+from gaugeworks.operators.quantiles import medians_of_large_groups, with_spread
 from gaugeworks.operators.runs import with_runs
 from tests.support.frames import frame, tuples
 from tests.support.service_model import grouped, spread
@@ -86,6 +86,12 @@ def test_medians_are_exact(spark, group_limit):
     assert tuples(found) == [(key, len(values), *spread(values)) for key, values in series.items()]
 
 
+def test_a_sketch_that_narrows_a_large_group_does_not_blur_its_median(spark):
+    values = spark.range(0, 300_001, 1, 16).selectExpr("id % 3 AS key", "tan(id) AS value")
+    found = medians_of_large_groups(values, ["key"], F.col("value"), "median")
+    assert tuples(found) == tuples(values.groupBy("key").agg(F.median("value")))
+
+
 def test_numbers_are_consecutive_across_partitions(spark):
     many = spark.range(400_000).withColumn("padding", F.sha2(F.col("id").cast("string"), 256))
     numbered, count = number_rows(many, [F.desc("id")], "place")
