@@ -24,9 +24,12 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
     A file's equipment alias is looked up in the tenant's rules, with the tenant's default as the
     fallback. In prefixed files, each uncatalogued sensor takes the earliest rule that starts its
     name, with no fallback. ``signal_label`` and ``tag_type`` are what a new tag would get.
+
+    A tag that ingestion itself registered still needs a rule of the sending tenant. Otherwise a
+    file's fate would depend on whether it shared a run with the file that brought the tag.
     """
     known = with_stored_tag(channels, catalog)
-    by_prefix = has_layout(*layouts.PREFIXED) & F.col("stored_tag_id").isNull()
+    by_prefix = _needs_prefix_rule()
     prefix_rules = first_prefix_match(
         known.where(by_prefix), tenants.context_rules, "tenant", "tag_name", "pattern", "rule_id"
     ).select("tenant", "tag_name", F.struct(*_TARGET).alias("prefix_rule"))
@@ -60,13 +63,14 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
 def with_stored_tag(channels: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the id of exactly this ``tag_name`` in this ``segment``; null for a new sensor."""
     names = catalog.tags.groupBy("segment", F.col("name").alias("tag_name"))
-    ids = names.agg(F.max("tag_id").alias("stored_tag_id"))
+    is_curated = (F.count_if("auto_registered") < F.count("*")).alias("is_curated")
+    ids = names.agg(F.max("tag_id").alias("stored_tag_id"), is_curated)
     return attach(channels, ids, ["segment", "tag_name"])
 
 
 def is_unplaced() -> Column:
-    """The placed channel is in a prefixed file, and neither the catalog nor a rule knows it."""
-    return has_layout(*layouts.PREFIXED) & F.coalesce("stored_tag_id", "rule_id").isNull()
+    """The placed channel needs a prefix rule, and none matches."""
+    return _needs_prefix_rule() & F.isnull("rule_id")
 
 
 def uncatalogued_names(channels: DataFrame, catalog: Catalog) -> DataFrame:
@@ -101,6 +105,10 @@ def with_matching_equipment(requests: DataFrame, equipment: DataFrame) -> DataFr
     return requests.withColumn("match", F.least(*candidates)).drop(*candidates)
 
 
+def _needs_prefix_rule() -> Column:
+    return has_layout(*layouts.PREFIXED) & ~F.col("is_curated").eqNullSafe(True)
+
+
 def _signal_label() -> Column:
     """The tenant's label for the name, or for its suffix in prefixed files; else the name."""
     suffix = F.upper(F.substring_index("tag_name", ".", -1))

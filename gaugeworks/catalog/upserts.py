@@ -93,6 +93,7 @@ def draft_tags(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
         .groupBy("segment", F.col("tag_name").alias("name"))
         .agg(F.min(claim).alias("first"))
         .selectExpr("segment", "name", "first.*", "name AS description", "'' AS unit")
+        .withColumn("auto_registered", F.lit(True))
     )
     return _with_new_ids(warehouse, TAGS, firsts)
 

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.paths import locate
+from gaugeworks.paths import locate, qualified_path
 
 _scope: ContextVar[str | None] = ContextVar("scope", default=None)
 
@@ -22,11 +22,14 @@ _scope: ContextVar[str | None] = ContextVar("scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not current or not current.startswith(f"{qualified_path(spark, configured)}/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gaugeworks-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeworks-"))
     return context.getCheckpointDir()
 
 

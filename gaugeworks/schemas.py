@@ -36,9 +36,10 @@ CONTEXT_RULES = """
 INDUSTRIES = "industry_id long, name string"
 ASSETS = "asset_id long, segment string, name string, industry_id long, state string"
 EQUIPMENT = "equipment_id long, segment string, name string, code string, asset_id long"
+# auto_registered marks the tags that ingestion created. A hand-made catalog may lack the column.
 SENSOR_TAGS = """
     tag_id long, segment string, name string, description string, signal_label string,
-    tag_type string, unit string, equipment_id long
+    tag_type string, unit string, equipment_id long, auto_registered boolean
 """
 SENSOR_READINGS = """
     reading_id long, ts timestamp, value double,

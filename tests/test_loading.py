@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from gaugeworks.catalog.placement import with_matching_equipment
 from gaugeworks.jobs import messages
 from gaugeworks.jobs.ledger import open_jobs
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
+from gaugeworks.plans.ingest import ingest
 from gaugeworks.plans.onboarding import onboard_tenant
 from gaugeworks.plans.release import release_unknown_ids
 from gaugeworks.plans.staged_load import load_staged
@@ -149,6 +151,20 @@ def test_a_new_tenant_needs_only_a_profile(spark, warehouse):
     assert tuples(warehouse.written(tables.EQUIPMENT), "segment", "code") == [("wind", "Rotor")]
 
 
+def test_a_tag_registered_by_one_tenant_places_no_readings_of_another(spark, warehouse):
+    content = b"ts;Y1.TR1.FREQ\n2024-01-0%d;50\n"
+    files = [
+        (day, plant.AS_OF, f"job {day}", tenant, "a.csv", 9, content % day)
+        for day, tenant in enumerate(["POWER", "GUEST", "GUEST", "POWER"], start=1)
+    ]
+    tenants = plant.tenants(spark).with_profile(replace(plant.PROFILES[1], tenant="GUEST"))
+    for run in (files[:2], files[2:]):
+        ingest(frame(spark, schemas.UPLOADS, run), tenants, warehouse, plant.RULES)
+    assert tuples(warehouse.read(tables.READINGS), "job_id") == [("job 1",), ("job 4",)]
+    assert tuples(warehouse.read(tables.UNPLACED_TAGS), "job_id") == [("job 2",), ("job 3",)]
+    assert warehouse.written(tables.TAGS).count() == 1
+
+
 def test_a_profile_is_checked():
     with pytest.raises(ValueError, match="decimal_mark"):
         TenantProfile("X", "x", decimal_mark="'")
