@@ -28,7 +28,7 @@ def inventory(catalog: Catalog, store: DataFrame) -> DataFrame:
         .groupBy("equipment_id")
         .agg(
             F.count("*").alias("n_tags"),
-            F.count_if(F.col("n_readings").isNull()).alias("n_silent_tags"),
+            F.count_if(F.isnull("n_readings")).alias("n_silent_tags"),
             *span,
         )
     )
@@ -79,7 +79,7 @@ def misbooked_tags(catalog: Catalog, store: DataFrame) -> DataFrame:
             F.min(F.when(wrong, F.col("first_ts"))).alias("first_ts"),
             F.max(F.when(wrong, F.col("last_ts"))).alias("last_ts"),
         )
-        .where(F.col("first_ts").isNotNull())
+        .where(F.isnotnull("first_ts"))
     )
 
 
@@ -111,7 +111,7 @@ def identity_groups(catalog: Catalog) -> DataFrame:
     identifier = ["segment", "kind", "text"]
     uses = catalog.equipment.select(
         "equipment_id", "segment", F.posexplode(F.array("name", "code")).alias("kind", "text")
-    ).where(F.col("text").isNotNull())
+    ).where(F.isnotnull("text"))
     lowest = F.when(F.count("*") > 1, F.min("equipment_id")).alias("lowest")
     links = attach(uses, uses.groupBy(*identifier).agg(lowest).dropna(), identifier, "inner")
     roots = connected_components(links, "equipment_id", "lowest").toDF("equipment_id", "root")

@@ -77,7 +77,7 @@ def uncatalogued_names(channels: DataFrame, catalog: Catalog) -> DataFrame:
     """The sensor names that files claim but their segment's catalog lacks, and who claims them."""
     claims = with_stored_tag(channels.where("claims"), catalog)
     return (
-        claims.where(F.col("stored_tag_id").isNull())
+        claims.where(F.isnull("stored_tag_id"))
         .groupBy("segment", "tag_name")
         .agg(
             F.min("upload_id").alias("first_upload_id"),
@@ -96,7 +96,7 @@ def with_matching_equipment(requests: DataFrame, equipment: DataFrame) -> DataFr
     for identifier in ("name", "code"):
         requested = f"equipment_{identifier}"
         lowest = (
-            equipment.where(F.col(identifier).isNotNull())
+            equipment.where(F.isnotnull(identifier))
             .groupBy("segment", F.col(identifier).alias(requested))
             .agg(F.min(entry).alias(f"_by_{identifier}"))
         )

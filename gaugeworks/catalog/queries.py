@@ -47,7 +47,7 @@ def resolve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncatalogued sensors of prefixed files, placed by name prefix and labelled by suffix."""
     placed = _placed(Snapshot(spark, data_dir), layouts.PREFIXED)
-    new = placed.where(F.col("claims") & F.col("stored_tag_id").isNull())
+    new = placed.where(F.col("claims") & F.isnull("stored_tag_id"))
     return new.select(
         "tenant", "tag_name", "rule_id", "asset_name", "equipment_name", "signal_label"
     ).distinct()
@@ -76,7 +76,7 @@ def upsert_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.join(created, "asset_id", "left").select(
         "segment",
         F.col("asset_name").alias("name"),
-        F.when(F.col("is_new").isNull(), F.col("asset_id")).alias("stored_id"),
+        F.when(F.isnull("is_new"), F.col("asset_id")).alias("stored_id"),
         "asset_id",
         "industry_id",
         "state",

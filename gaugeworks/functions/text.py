@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Cell texts that exporters write for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
+# Lines end at CRLF, CR or LF.
+LINE_END = r"\r\n?|\n"
+
 _BYTE_ORDER_MARK = "\ufeff"
 # Possessive, so that a long cell cannot overflow the stack of the regular expression engine.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -35,14 +38,14 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(unmarked)
 
 
-def split_lines(text: Column | str) -> Column:
-    """All lines of a text, empty ones included. Lines end at LF, CRLF or CR."""
-    return F.split(text, r"\r\n?|\n")
+def count_lines(text: Column | str) -> Column:
+    """The number of the line in which a text ends."""
+    return F.regexp_count(text, F.lit(LINE_END)) + 1
 
 
-def first_line(text: Column | str) -> Column:
-    """The first non-empty line, or null."""
-    return F.regexp_substr(text, F.lit(r"[^\r\n]++"))
+def head_of(text: Column | str) -> Column:
+    """A text up to the end of its first non-empty line."""
+    return F.regexp_extract(text, r"\A[\r\n]*+[^\r\n]*+", 0)
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:

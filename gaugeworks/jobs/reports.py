@@ -23,7 +23,7 @@ def turnaround(jobs: DataFrame) -> DataFrame:
     group = ["tenant", "month"]
     is_finished = F.col("status").isin(DONE, FAILED)
     duration = F.col("duration_seconds")
-    is_timed = F.col("records_processed").isNotNull() & is_finite(duration) & (duration > 0)
+    is_timed = F.isnotnull("records_processed") & is_finite(duration) & (duration > 0)
     measured = checkpoint(
         jobs.select(
             "tenant",
@@ -62,7 +62,7 @@ def error_summary(jobs: DataFrame) -> DataFrame:
 
 def reconcile(uploads: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``state`` of every job that a file, a notice or a quality event mentions."""
-    files = uploads.select("job_id", F.col("content").isNotNull().alias("has_file"))
+    files = uploads.select("job_id", F.isnotnull("content").alias("has_file"))
     mentions = of_kind(messages, NOTICE, QUALITY).select("job_id", "kind", "message_id").distinct()
 
     def n_messages(kind: str) -> Column:
@@ -99,7 +99,7 @@ def resent_files(uploads: DataFrame) -> DataFrame:
         "file_name",
         F.octet_length("content").cast("long").alias("n_bytes"),
         F.unhex(F.sha2("content", 256)).alias("digest"),
-    ).where(F.col("tenant").isNotNull() & (F.col("n_bytes") > 0))
+    ).where(F.isnotnull("tenant") & (F.col("n_bytes") > 0))
     copies = (
         Groups.of(checkpoint(files), ["tenant", "n_bytes", "digest"], ["upload_id"])
         .with_position("copy_no")

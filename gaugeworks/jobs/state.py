@@ -27,11 +27,11 @@ def current_jobs(events: DataFrame) -> DataFrame:
     folded = events.groupBy("job_id").agg(
         F.min(F.when(F.col("status") == PENDING, event("tenant", "file_name"))).alias("submission"),
         F.max(event("status")).alias("latest"),
-        F.max(F.when(F.col("outcome").isNotNull(), event("outcome"))).alias("result"),
+        F.max(F.when(F.isnotnull("outcome"), event("outcome"))).alias("result"),
     )
     outcome = F.when(_place("result.") >= _place("submission."), F.col("result.outcome"))
-    jobs = folded.where(F.col("submission").isNotNull()).withColumn("outcome", outcome)
-    errors = F.when(F.col("outcome").isNotNull(), F.coalesce("outcome.errors", F.array()))
+    jobs = folded.where(F.isnotnull("submission")).withColumn("outcome", outcome)
+    errors = F.when(F.isnotnull("outcome"), F.coalesce("outcome.errors", F.array()))
     return jobs.select(
         "job_id",
         "submission.tenant",
@@ -73,7 +73,7 @@ def look_up(jobs: DataFrame, job_ids: DataFrame | str) -> DataFrame:
     asked = job_ids.select("job_id").distinct()
     return asked.join(jobs, "job_id", "left").select(
         "job_id",
-        F.col("status").isNotNull().alias("is_found"),
+        F.isnotnull("status").alias("is_found"),
         "status",
         "records_processed",
         F.col("errors.reason").alias("reasons"),

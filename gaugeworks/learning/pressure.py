@@ -20,7 +20,7 @@ def fit_outlet_models(drops: DataFrame, rules: QualityRules) -> DataFrame:
     Pairs whose drop is a spike among the machine's drops are left out, since one faulty reading
     would tilt the line. Machines with too few pairs or a constant inlet get no model.
     """
-    pairs = drops.where(F.col("inlet_ts").isNotNull()).select(
+    pairs = drops.where(F.isnotnull("inlet_ts")).select(
         "equipment_id", "inlet_value", "outlet_value", "pressure_drop"
     )
     judged = with_spread(Groups.of(checkpoint(pairs), ["equipment_id"]), "pressure_drop").rows

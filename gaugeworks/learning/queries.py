@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.learning.anomalies import score_readings
 from gaugeworks.learning.behaviour import cluster_sensors
 from gaugeworks.learning.pressure import fit_outlet_models
-from gaugeworks.learning.signal_labels import suggest_labels
+from gaugeworks.learning.signal_labels import LABEL_ACCURACY, suggest_labels
 from gaugeworks.series.machines import pressure_drops
 from gaugeworks.snapshot import Snapshot
 
@@ -17,10 +17,11 @@ log = logging.getLogger(__name__)
 
 
 def learn_signal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a signal label for every sensor, and log the accuracy on held-out sensors."""
+    """Suggest a signal label for every sensor, and report the accuracy on held-out sensors."""
     data = Snapshot(spark, data_dir)
     suggestions = suggest_labels(data.table("sensor_readings"), data.table("sensor_tags"))
     log.info("Accuracy of signal labels on held-out sensors: %s", suggestions.accuracy())
+    data.empty_warehouse().append(LABEL_ACCURACY, suggestions.accuracy_by_label())
     return suggestions.tags
 
 

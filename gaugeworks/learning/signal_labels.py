@@ -18,6 +18,11 @@ from gaugeworks.operators.numbering import number_rows
 from gaugeworks.operators.quantiles import histogram, order_statistics, percentile_rank
 from gaugeworks.series.sampling import measured
 from gaugeworks.session import run_together
+from gaugeworks.store.tables import Table
+
+LABEL_ACCURACY = Table(
+    "label_accuracy", "known_label string, n_tags long, accuracy double", ("known_label",)
+)
 
 MIN_VALUES = 10
 N_FOLDS = 3
@@ -33,8 +38,12 @@ class LabelSuggestions:
 
     def accuracy(self) -> float | None:
         """The share of labelled sensors predicted rightly, each by a model that never saw it."""
-        is_right = F.col("predicted_label") == F.col("known_label")
-        return self.tags.agg(F.avg(is_right.cast("double"))).first()[0]
+        return self.tags.agg(_accuracy()).first()[0]
+
+    def accuracy_by_label(self) -> DataFrame:
+        """The same for each known label, which shows whose suggestions can be trusted."""
+        labels = self.tags.where(F.isnotnull("known_label")).groupBy("known_label")
+        return labels.agg(F.count("*").alias("n_tags"), _accuracy().alias("accuracy"))
 
 
 def suggest_labels(store: DataFrame, tags: DataFrame) -> LabelSuggestions:
@@ -52,6 +61,10 @@ def suggest_labels(store: DataFrame, tags: DataFrame) -> LabelSuggestions:
     return LabelSuggestions(checkpoint(union_all(run_together(store.sparkSession, *folds))))
 
 
+def _accuracy() -> Column:
+    return F.avg((F.col("predicted_label") == F.col("known_label")).cast("double"))
+
+
 def _features(store: DataFrame) -> DataFrame:
     """Level, spread and granularity of each sensor. Exact percentiles shrug off its spikes."""
     counts = histogram(measured(store), ["tag_id"], "value")
@@ -77,7 +90,7 @@ def _features(store: DataFrame) -> DataFrame:
 
 def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     held_out = examples.where(F.col("fold") == fold)
-    training = examples.where((F.col("fold") != fold) & F.col("known_label").isNotNull())
+    training = examples.where((F.col("fold") != fold) & F.isnotnull("known_label"))
     indexer = StringIndexer(inputCol="known_label", outputCol="label").fit(training)
     if len(indexer.labels) < 2:
         only_label = F.lit(next(iter(indexer.labels), None)).cast("string")

@@ -39,7 +39,7 @@ def join_nearest(
         Groups.of(checkpoint(union_all([rows, offers])), keys, [time, row_id])
         .with_max_before("_before", "_offer")
         .with_next_filled("_after", "_offer")
-        .rows.where(F.col("_offer").isNull())
+        .rows.where(F.isnull("_offer"))
     )
     behind = micros_between(f"_before.{time}", time)
     ahead = micros_between(time, f"_after.{time}")

@@ -230,7 +230,7 @@ class Groups:
             return F.expr(f"lead({source}) IGNORE NULLS").over(window)
 
         def look_across(rows: DataFrame) -> DataFrame:
-            filled_id = F.when(F.col(column).isNotNull(), F.col(_ROW_ID))
+            filled_id = F.when(F.isnotnull(column), F.col(_ROW_ID))
             summary = self._slices().agg(F.min_by(column, filled_id).alias("_part"))
             beyond = upcoming("_part", self.across_slices).alias("_beyond")
             local = rows.withColumn(name, upcoming(column, self.in_slice))

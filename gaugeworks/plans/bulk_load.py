@@ -58,7 +58,7 @@ def _check(
         F.count_if(kept).alias("n_loaded"),
         F.count_if(~kept).alias("n_dropped"),
         F.count_if(kept & is_healthy()).alias("n_healthy"),
-        F.count_if(kept & F.col("value").isNull()).alias("n_junk"),
+        F.count_if(kept & F.isnull("value")).alias("n_junk"),
     )
     spoils = (F.col("n_junk") > 0) | ((F.col("n_loaded") > 0) & ~F.col("ids_known"))
     status = F.coalesce("refusal", F.when(F.bool_or(spoils), "failed").otherwise(LOADED))
@@ -77,8 +77,8 @@ def _parse(requests: DataFrame) -> DataFrame:
     """One row per line. ``kept`` is null for lines without data, false for incomplete ones."""
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     refusal = (
-        F.when(F.col("segment").isNull(), "unknown_tenant")
-        .when(F.col("header").isNull(), "invalid")
+        F.when(F.isnull("segment"), "unknown_tenant")
+        .when(F.isnull("header"), "invalid")
         .when(F.size(absent) > 0, "missing_columns")
     )
     chunks = read_chunks(requests).withColumn("refusal", refusal)
@@ -98,7 +98,7 @@ def _parse(requests: DataFrame) -> DataFrame:
         "segment",
         "refusal",
         "line_no",
-        F.when(F.col("fields").isNotNull(), is_complete).alias("kept"),
+        F.when(F.isnotnull("fields"), is_complete).alias("kept"),
         "ts",
         parse_number(F.col("value_text")).alias("value"),
         *[parse_id(F.col(f"{name}_text")).alias(name) for name in ID_COLUMNS],

@@ -77,14 +77,13 @@ def ingest(
     cells = checkpoint(convert(files, only))
     described = channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name")
     channels = materialize(described.withColumn("channel_id", F.monotonically_increasing_id()))
-    jobs = jobs_of(channels, rejected)
-    if jobs.isEmpty():
+    if channels.isEmpty() and (rejected is None or rejected.isEmpty()):
         no_results = empty_frame(spark, tables.JOB_RESULTS.schema)
         return Ingestion(empty_frame(spark, LABELLED_READINGS), no_results)
 
     attempt, placed = run_together(
         spark,
-        lambda: Attempt.start(warehouse, jobs),
+        lambda: Attempt.start(warehouse, jobs_of(channels, rejected)),
         lambda: materialize(place_channels(channels, tenants, warehouse.catalog)),
     )
     drafts = draft_tags(warehouse, placed)

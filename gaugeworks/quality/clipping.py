@@ -52,7 +52,7 @@ def _clip_in_tasks(counts: DataFrame, rules: QualityRules) -> DataFrame:
         columns = [pa.array(column, from_pandas=True) for column in outcome.values()]
         return pa.StructArray.from_arrays(columns, list(outcome))
 
-    is_blank = F.col("value").isNull()
+    is_blank = F.isnull("value")
     gathered = counts.groupBy(*SERIES).agg(
         F.collect_list(F.when(~is_blank, F.struct("value", "weight"))).alias("histogram"),
         F.sum(F.when(is_blank, F.col("weight")).otherwise(0)).alias("n_blank"),

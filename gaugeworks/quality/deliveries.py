@@ -35,7 +35,7 @@ def lateness(readings: DataFrame, rules: QualityRules) -> DataFrame:
             seconds_between("ts", "received_at").alias("delay"),
         )
     )
-    series = timed.where(F.col("tag_id").isNotNull()).groupBy(*SERIES)
+    series = timed.where(F.isnotnull("tag_id")).groupBy(*SERIES)
     newest = materialize(series.agg(F.max("ts").alias("newest")))
     frontiers = Groups.of(newest, ["tag_id"], ["batch_id"]).with_max_before("frontier", "newest")
     counts = (

@@ -20,7 +20,7 @@ from gaugeworks.quality.rules import (
 
 def unparsed(readings: DataFrame) -> DataFrame:
     """Readings whose time (``bad_time``) or value (``bad_value``) could not be parsed."""
-    flags = {"bad_time": F.col("ts").isNull(), "bad_value": F.col("value").isNull()}
+    flags = {"bad_time": F.isnull("ts"), "bad_value": F.isnull("value")}
     return readings.withColumns(flags).where(F.col("bad_time") | F.col("bad_value"))
 
 
@@ -39,7 +39,7 @@ def out_of_range(readings: DataFrame, rules: QualityRules) -> DataFrame:
 
 def series_statistics(readings: DataFrame, rules: QualityRules) -> DataFrame:
     """Per series: its size, exact median and deviation, and the bounds of the spike test."""
-    measured = with_series_spread(readings.where(F.col("tag_id").isNotNull()))
+    measured = with_series_spread(readings.where(F.isnotnull("tag_id")))
     series = measured.groupBy(*SERIES).agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n_values"),
@@ -67,7 +67,7 @@ def frozen(readings: DataFrame, rules: QualityRules) -> DataFrame:
 def frozen_runs(readings: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per run long enough to be frozen, its still healthy first rows included."""
     usable_time = F.when(rules.in_range(), F.col("ts"))
-    in_runs = with_series_runs(readings.where(F.col("tag_id").isNotNull()))
+    in_runs = with_series_runs(readings.where(F.isnotnull("tag_id")))
     runs = in_runs.groupBy("batch_id", F.col("run_start").alias("start_seq"), "tag_id").agg(
         F.max("row_seq").alias("end_seq"),
         F.count("value").alias("n_rows"),

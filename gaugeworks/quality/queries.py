@@ -13,7 +13,7 @@ from gaugeworks.quality import clipping, deliveries, faults, findings, reports
 from gaugeworks.quality.rules import parse_staged
 from gaugeworks.quality.validation import flagged_copies, is_redelivered, label_readings, validate
 from gaugeworks.snapshot import Snapshot
-from gaugeworks.sources.delimited import read_chunks
+from gaugeworks.sources.delimited import chunk_headers
 from gaugeworks.store import tables
 
 _ROW = ("batch_id", "row_seq")
@@ -43,7 +43,7 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns needed for validation that each load request lacks."""
-    chunks = read_chunks(Snapshot(spark, data_dir).table("load_requests"))
+    chunks = chunk_headers(Snapshot(spark, data_dir).table("load_requests"))
     return findings.missing_columns(chunks).select(
         "request_id", "column_name", "file_name", "stage", "reason"
     )
@@ -114,13 +114,14 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged reading with the verdict of all rules and its quality label."""
+    """Every staged reading with its flags and label. The findings are written to a table."""
     data = Snapshot(spark, data_dir)
-    table = data.table("staged_readings").select(
-        *_ROW, "tag_id", F.col("ts_text").alias("timestamp"), F.col("value_text").alias("value")
+    table = data.table("staged_readings").selectExpr(
+        *_ROW, "file_name", "tag_id", "ts_text AS timestamp", "value_text AS value"
     )
-    labelled = validate(table, data.rules, data.table("sensor_readings")).rows
-    return labelled.select(*_ROW, "is_outlier", "is_spike", "is_frozen", "is_known", "quality")
+    checked = validate(table, data.rules, data.table("sensor_readings"))
+    data.empty_warehouse().append(tables.BATCH_FINDINGS, checked.findings)
+    return checked.rows.select(*_ROW, "is_outlier", "is_spike", "is_frozen", "is_known", "quality")
 
 
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from gaugeworks.quality.rules import QualityRules, is_healthy, measure_series
 def labels_by_asset(labelled: DataFrame, catalog: Catalog) -> DataFrame:
     """Rows per asset and label. Sensors that the catalog puts on no asset are counted together."""
     per_tag = labelled.groupBy("tag_id", "quality").count()
-    owners = catalog.hierarchy().where(F.col("asset_name").isNotNull())
+    owners = catalog.hierarchy().where(F.isnotnull("asset_name"))
     placed = per_tag.join(owners.select("tag_id", "asset_id", "asset_name"), "tag_id", "left")
     return placed.groupBy("asset_id", "quality", "asset_name").agg(F.sum("count").alias("n_rows"))
 
@@ -82,9 +82,9 @@ def most_faulty_tags(
     readings: DataFrame, tags: DataFrame, rules: QualityRules, top: int = 10
 ) -> DataFrame:
     """Each tenant's sensors with the most spikes, frozen rows and junk values."""
-    is_faulty = rules.is_spike() | rules.is_frozen() | F.col("value").isNull()
+    is_faulty = rules.is_spike() | rules.is_frozen() | F.isnull("value")
     per_batch = (
-        measure_series(readings.where(F.col("tag_id").isNotNull()))
+        measure_series(readings.where(F.isnotnull("tag_id")))
         .rows.groupBy("tenant", "tag_id", "batch_id")
         .agg(F.count("*").alias("n_rows"), F.count_if(is_faulty).alias("n_faulty"))
     )

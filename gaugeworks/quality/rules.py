@@ -76,11 +76,11 @@ class QualityRules:
         """The value lies strictly outside its series' bounds. Needs the series' spread."""
         lower, upper = self.bounds()
         outside = (F.col("value") < lower) | (F.col("value") > upper)
-        return F.col("tag_id").isNotNull() & self.testable() & _holds(outside)
+        return F.isnotnull("tag_id") & self.testable() & _holds(outside)
 
     def is_frozen(self) -> Column:
         """The value has been repeated too often in a row. Needs the series' runs."""
-        has_reading = F.col("tag_id").isNotNull() & F.col("value").isNotNull()
+        has_reading = F.isnotnull("tag_id") & F.isnotnull("value")
         return has_reading & _holds(F.col("run_position") >= self.frozen_run)
 
 
@@ -93,7 +93,7 @@ def parse_staged(staged: DataFrame) -> DataFrame:
 
 def has_key() -> Column:
     """The reading names a sensor and an instant."""
-    return F.col("tag_id").isNotNull() & F.col("ts").isNotNull()
+    return F.isnotnull("tag_id") & F.isnotnull("ts")
 
 
 def with_series_spread(readings: DataFrame) -> DataFrame:

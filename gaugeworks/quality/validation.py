@@ -28,17 +28,11 @@ from gaugeworks.store.history import Footprint
 
 @dataclass(frozen=True)
 class Validation:
-    """The outcome of :func:`validate`."""
+    """The labelled rows, and one worded finding per batch and missing column or broken rule."""
 
     rows: DataFrame
-    files: DataFrame
+    findings: DataFrame
     missing_columns: tuple[str, ...]
-    rules: QualityRules
-
-    @property
-    def findings(self) -> DataFrame:
-        """One worded finding per batch and missing column or rule that hit rows."""
-        return rule_findings(self.rows, self.files, self.rules, self.missing_columns)
 
 
 def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = None) -> Validation:
@@ -66,8 +60,9 @@ def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = No
     history = None if store is None else Footprint.of(readings).narrow(store)
     time_key = "timestamp" if {"timestamp", "tag_id"} <= present else None
     missing = tuple(name for name in REQUIRED_COLUMNS if name not in present)
-    labelled = label_readings(readings, rules, history, time_key)
-    return Validation(labelled, batch_origins(table, "file_name"), missing, rules)
+    labelled = checkpoint(label_readings(readings, rules, history, time_key))
+    findings = rule_findings(labelled, batch_origins(table, "file_name"), rules, missing)
+    return Validation(labelled, findings, missing)
 
 
 def label_readings(
@@ -92,8 +87,8 @@ def flag_within_batches(
     if time_key:
         series = series.with_repeats("repeats", time_key, "row_seq")
     faults = {
-        "bad_time": F.col("ts").isNull(),
-        "bad_value": F.col("value").isNull(),
+        "bad_time": F.isnull("ts"),
+        "bad_value": F.isnull("value"),
         "is_duplicate": F.col("repeats") if time_key else F.lit(False),
         "too_old": rules.too_old(),
         "in_future": rules.in_future(),

@@ -19,7 +19,7 @@ _SKETCH_ACCURACY = 1000
 
 def measured(store: DataFrame) -> DataFrame:
     """The stored readings that have a sensor and a finite value."""
-    return store.where(F.col("tag_id").isNotNull() & is_finite("value"))
+    return store.where(F.isnotnull("tag_id") & is_finite("value"))
 
 
 def distinct_samples(store: DataFrame, *derived: str) -> DataFrame:
@@ -83,7 +83,7 @@ def resample(store: DataFrame, step_seconds: int = 900, carry_steps: int = 4) ->
 
 def intervals(store: DataFrame) -> DataFrame:
     """The ``micros`` between a sensor's neighbouring times, beside its ``usual`` (median) one."""
-    readings = store.where(F.col("tag_id").isNotNull()).select(*READING_KEY, "reading_id")
+    readings = store.where(F.isnotnull("tag_id")).select(*READING_KEY, "reading_id")
     timeline = Groups.of(readings, ["tag_id"], ["ts", "reading_id"]).with_max_before("since", "ts")
     micros = F.nullifzero(micros_between("since", "ts"))
     steps = with_lower_median(timeline, "usual", micros).rows.withColumn("micros", micros)

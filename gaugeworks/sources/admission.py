@@ -16,7 +16,7 @@ def with_verdict(
 ) -> DataFrame:
     """Add each upload's ``extension``, its tenant's profile and the ``verdict`` on it."""
     verdict = (
-        F.when(F.col("segment").isNull(), "unknown_tenant")
+        F.when(F.isnull("segment"), "unknown_tenant")
         .when(F.array_position("extensions", F.col("extension")) == 0, "bad_extension")
         .when(F.col("size_bytes") > max_bytes, "too_large")
         .otherwise(ACCEPTED)

@@ -56,7 +56,7 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
     """
 
     def first_filled(name: str) -> Column:
-        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("line_no")))
+        return F.min_by(name, F.when(F.isnotnull(name), F.col("line_no")))
 
     channel = ["upload_id", "channel", "layout", "failure", "has_label", *ID_COLUMNS]
     # Spark has to sort its input to pick a text, so the cells are first reduced to their variants.
@@ -91,15 +91,15 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
     return channels.join(files.select("upload_id", "tenant", "segment", *file_columns), "upload_id")
 
 
-def _csv_cells(texts: DataFrame) -> DataFrame:
+def _csv_cells(blocks: DataFrame) -> DataFrame:
     lacks_tags = has_layout(layouts.PREFIXED_LONG) & ~F.array_contains("header", "tag")
     failure = (
         F.when(has_layout(layouts.UNREADABLE), "File is empty or not UTF-8 text")
-        .when(F.col("time_col").isNull(), "No time column found")
+        .when(F.isnull("time_col"), "No time column found")
         .when(lacks_tags, "No tag column found")
     )
     lines = delimited.csv_lines(
-        texts.withColumn("failure", failure),
+        blocks.withColumn("failure", failure),
         "upload_id",
         "layout",
         "failure",
@@ -122,8 +122,8 @@ def _csv_cells(texts: DataFrame) -> DataFrame:
         delimited.measurement_cells(timed),
         value=parse_number(F.col("value_text"), F.col("decimal_mark")),
     )
-    has_time = F.col("col_no").isNotNull() & F.col("ts").isNotNull()
-    is_complete = has_time & F.col("value_text").isNotNull()
+    has_time = F.isnotnull("col_no") & F.isnotnull("ts")
+    is_complete = has_time & F.isnotnull("value_text")
     channel = (
         F.when(is_resolved, F.array(*ID_COLUMNS).cast("string"))
         .when(is_single, "")
@@ -134,7 +134,7 @@ def _csv_cells(texts: DataFrame) -> DataFrame:
             "channel": channel,
             "claims": is_complete | ~has_layout(layouts.WIDE),
             "kept": F.when(is_resolved, has_time).otherwise(is_complete & _is_not_zero()),
-            "junk_text": F.when(F.col("value").isNull(), F.col("value_text")),
+            "junk_text": F.when(F.isnull("value"), F.col("value_text")),
             "named_tag": cell_of(is_single, "tagName"),
             "named_alias": cell_of(is_single, "equipment_name"),
             "has_label": is_resolved & F.array_contains("header", "signal_label"),
@@ -195,7 +195,7 @@ def _logger_cells(lines: DataFrame) -> DataFrame:
 
 
 def _is_valid() -> Column:
-    return F.col("ts").isNotNull() & F.col("value").isNotNull()
+    return F.isnotnull("ts") & F.isnotnull("value")
 
 
 def _is_not_zero() -> Column:

@@ -9,36 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import cell_at, first_line, position_of, split_fields, utf8_text
+from gaugeworks.functions.text import cell_at, position_of, split_fields
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources import layouts
 from gaugeworks.sources.layouts import has_layout
-from gaugeworks.sources.lines import explode_lines, with_lines
+from gaugeworks.sources.lines import explode_lines, in_blocks
 
 
 def read_csv_files(files: DataFrame) -> DataFrame:
-    """The CSV files among the admitted ones, with their text, header and layout."""
-    return layouts.with_layout(files.where(layouts.is_delimited()))
+    """The blocks of the admitted CSV files, each with its file's header and layout."""
+    texts = layouts.with_text(files.where(layouts.is_delimited()), F.col("content"))
+    return layouts.with_layout(in_blocks(texts.drop("content")))
 
 
 def read_chunks(requests: DataFrame) -> DataFrame:
-    """Load requests with the ``text`` and ``header`` of their comma-separated ``body``."""
-    texts = with_computed(requests, text=utf8_text(F.col("body"))).drop("body")
-    sniffed = with_computed(texts, header_line=first_line("text"))
-    return with_computed(sniffed, header=split_fields(F.col("header_line"), F.lit(","))).withColumn(
-        "delimiter", F.lit(",")
-    )
+    """The blocks of each load request's comma-separated ``body``, with its header."""
+    texts = layouts.with_text(requests, F.col("body"))
+    return layouts.with_header(in_blocks(texts.drop("body")), F.lit(","))
+
+
+def chunk_headers(requests: DataFrame) -> DataFrame:
+    """Each load request with the ``header`` of its body."""
+    return layouts.with_header(layouts.with_text(requests, F.col("body")), F.lit(","))
 
 
-def csv_lines(texts: DataFrame, file_id: str, *carried: str) -> DataFrame:
-    """Every line of every text, with its ``line_no`` and its file's ``header``.
+def csv_lines(blocks: DataFrame, file_id: str, *carried: str) -> DataFrame:
+    """Every line of every block, with its ``line_no`` and its file's ``header``.
 
     Data lines have ``fields``. The header, empty lines and lines with more fields than the
     header (``too_long``) have none, but stay so that every file is accounted for.
     """
-    listed = with_lines(texts, F.col("text"))
-    located = listed.withColumn("header_no", F.array_position("lines", F.col("header_line")))
-    lines = explode_lines(located, file_id, "header", "header_no", "delimiter", *carried)
+    lines = explode_lines(blocks, file_id, "header", "header_no", "delimiter", *carried)
     is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
     split = with_computed(
         lines, found=F.when(is_data, split_fields(F.col("line"), F.col("delimiter")))
@@ -57,7 +58,7 @@ def csv_lines(texts: DataFrame, file_id: str, *carried: str) -> DataFrame:
 def csv_cells(files: DataFrame) -> DataFrame:
     """One row per data line and header position of every admitted CSV file."""
     lines = csv_lines(read_csv_files(files), "upload_id")
-    names = F.when(F.col("fields").isNotNull(), F.col("header"))
+    names = F.when(F.isnotnull("fields"), F.col("header"))
     cells = lines.select("*", F.posexplode(names).alias("offset", "column_name"))
     col_no = F.col("offset") + 1
     return cells.select(
@@ -95,9 +96,9 @@ def measurement_cells(lines: DataFrame) -> DataFrame:
 
 def unpivot(files: DataFrame) -> DataFrame:
     """The unparsed sensor, time and value of every cell of the admitted multi-sensor files."""
-    texts = read_csv_files(files).where(has_layout(*layouts.MULTI_SENSOR))
-    cells = measurement_cells(csv_lines(texts, "upload_id", "layout", "time_col"))
-    return cells.where(F.col("col_no").isNotNull()).select(
+    blocks = read_csv_files(files).where(has_layout(*layouts.MULTI_SENSOR))
+    cells = measurement_cells(csv_lines(blocks, "upload_id", "layout", "time_col"))
+    return cells.where(F.isnotnull("col_no")).select(
         "upload_id",
         "line_no",
         "col_no",

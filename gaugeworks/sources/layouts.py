@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import first_line, position_of, split_fields, utf8_text
+from gaugeworks.functions.text import count_lines, head_of, position_of, split_fields, utf8_text
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.tenants import PREFIX_MODE
 
@@ -40,16 +40,32 @@ def is_delimited() -> Column:
     return ~F.col("extension").isin(WORKBOOK_EXTENSION, LOGGER_EXTENSION)
 
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """Add ``layout``, and for CSV its ``text``, ``delimiter``, ``header`` and ``time_col``."""
-    decoded = with_computed(files, text=F.when(is_delimited(), utf8_text(F.col("content"))))
-    sniffed = with_computed(
-        decoded.drop("content"),
-        header_line=first_line("text"),
-        delimiter=F.when(F.col("text").rlike(r"\A[^;\r\n]*+;"), ";").otherwise(","),
+def with_text(files: DataFrame, content: Column) -> DataFrame:
+    """Add the UTF-8 ``text`` of some CSV content, and its ``head``, which ends with the header."""
+    return with_computed(with_computed(files, text=utf8_text(content)), head=head_of("text"))
+
+
+def with_header(rows: DataFrame, delimiter: Column) -> DataFrame:
+    """Add the ``delimiter``, and the ``header`` in the ``head`` with its line ``header_no``."""
+    located = with_computed(
+        rows,
+        delimiter=delimiter,
+        header_no=count_lines("head"),
+        header_line=F.nullif(F.btrim("head", F.lit("\r\n")), F.lit("")),
     )
-    headed = with_computed(sniffed, header=split_fields(F.col("header_line"), F.col("delimiter")))
-    return with_computed(with_computed(headed, layout=_layout()), time_col=_time_column())
+    return with_computed(located, header=split_fields(F.col("header_line"), F.col("delimiter")))
+
+
+def with_layout(rows: DataFrame) -> DataFrame:
+    """Add ``layout`` to rows with a file's ``head``; for CSV also the header and ``time_col``."""
+    delimiter = F.when(F.col("head").rlike(r"\A[^;\r\n]*+;"), ";").otherwise(",")
+    classified = with_computed(with_header(rows, delimiter), layout=_layout())
+    return with_computed(classified, time_col=_time_column())
+
+
+def detect_layouts(files: DataFrame) -> DataFrame:
+    """The admitted files with their layout."""
+    return with_layout(with_text(files, F.when(is_delimited(), F.col("content"))))
 
 
 def _layout() -> Column:
@@ -57,7 +73,7 @@ def _layout() -> Column:
     return (
         F.when(F.col("extension") == WORKBOOK_EXTENSION, WORKBOOK)
         .when(F.col("extension") == LOGGER_EXTENSION, LOGGER)
-        .when(F.col("header").isNull(), UNREADABLE)
+        .when(F.isnull("header"), UNREADABLE)
         .when(has_value & F.array_contains("header", "tag_id"), RESOLVED)
         .when(has_value & (F.col("tag_mode") == PREFIX_MODE), PREFIXED_LONG)
         .when(F.col("tag_mode") == PREFIX_MODE, PREFIXED_WIDE)

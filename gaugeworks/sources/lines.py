@@ -1,14 +1,21 @@
-"""Turning many text files into one table of numbered lines."""
+"""Turning many text files into one table of numbered lines.
+
+A text is first cut into blocks of whole lines, so that a long file is parsed by many tasks. Until
+then, use only plain column functions on it: every step with a lambda copies its whole row, and a
+few copies of a 200 MiB file exhaust an executor.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import split_lines
+from gaugeworks.functions.text import LINE_END, count_lines
 from gaugeworks.operators.frames import with_computed
 
-BYTES_PER_BLOCK = 256 * 1024
+CHARS_PER_BLOCK = 256 * 1024
+
+_BLOCK = rf"(?s).{{1,{CHARS_PER_BLOCK}}}+[^\r\n]*+(?:{LINE_END})?|\A\z"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -17,25 +24,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def with_lines(files: DataFrame, text: Column) -> DataFrame:
-    """Add the ``lines`` of each file's text, and the ``n_blocks`` that its size calls for."""
-    sized = with_computed(files, whole_text=F.coalesce(text, F.lit("")))
-    n_blocks = F.floor(F.octet_length("whole_text") / BYTES_PER_BLOCK) + 1
-    return with_computed(sized, lines=split_lines("whole_text"), n_blocks=n_blocks)
+def in_blocks(files: DataFrame) -> DataFrame:
+    """Replace each file's ``text`` by one row per ``block``, which begins at ``first_line_no``.
 
+    A file without text gives one empty block, so that every file is accounted for.
+    """
 
-def explode_lines(files: DataFrame, file_id: str, *carried: str) -> DataFrame:
-    """One row per ``line`` of each file, with its ``line_no`` from 1 and the ``carried`` columns.
+    def add_next_start(starts: Column, block: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + count_lines(block) - 1)
 
-    Every file gives at least one line. Lines travel in blocks, so a long file is parsed by many
-    tasks while its header is shuffled only once per block.
-    """
-    block_size = F.ceil(F.size("lines") / F.col("n_blocks")).cast("int")
+    blocks = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_BLOCK), 0)
+    all_but_last = F.slice("blocks", 1, F.size("blocks") - 1)
+    starts = F.aggregate(all_but_last, F.array(F.lit(1)), add_next_start)
+    numbered = F.inline(F.arrays_zip(starts, "blocks")).alias("first_line_no", "block")
+    return with_computed(files, blocks=blocks).select(*files.drop("text").columns, numbered)
 
-    def block_from(first: Column) -> Column:
-        return F.struct(first.alias("first"), F.slice("lines", first, block_size).alias("block"))
 
-    blocks = F.transform(F.sequence(F.lit(1), F.size("lines"), block_size), block_from)
-    dealt = spread(files.select(file_id, *carried, F.inline(blocks)), file_id, "first")
-    lines = dealt.select("*", F.posexplode_outer("block").alias("offset", "line"))
-    return lines.selectExpr(file_id, *carried, "bigint(first + offset) AS line_no", "line")
+def explode_lines(blocks: DataFrame, file_id: str, *carried: str) -> DataFrame:
+    """One row per ``line`` of each block, with its ``line_no`` and the ``carried`` columns."""
+    place = (file_id, "first_line_no")
+    dealt = spread(blocks.select(*place, *carried, "block"), *place)
+    lines = F.split(F.regexp_replace("block", rf"(?:{LINE_END})\z", ""), LINE_END)
+    return dealt.select("*", F.posexplode(lines).alias("offset", "line")).selectExpr(
+        file_id, *carried, "bigint(first_line_no + offset) AS line_no", "line"
+    )

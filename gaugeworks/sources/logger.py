@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import base_name, position_of, trim_blanks
+from gaugeworks.functions.text import base_name, count_lines, position_of, trim_blanks
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources.layouts import LOGGER_EXTENSION
-from gaugeworks.sources.lines import explode_lines, with_lines
+from gaugeworks.sources.lines import explode_lines, in_blocks
 
 # Header names of the record number, date and clock, and of the measurements by preference.
 RECORD_COLUMN, DATE_COLUMN, CLOCK_COLUMN = "Reg", "Data", "Hora"
@@ -27,6 +27,19 @@ EQUIPMENT_WORDS = ("Equipment", "Unit")
 TAG_BY_NAME_WORD = {"TEMP": "TEMP_01", "FLOW": "FLOW_01"}
 DEFAULT_TAG = "PRESS_01"
 
+_LINE_START = r"(?<![^\r\n])"
+_IN_LINE = r"[^\r\n]"
+# A line that contains 'Reg;', and has each of the three names as a whole field.
+_HEADER = (
+    f"{_LINE_START}(?={_IN_LINE}*{RECORD_COLUMN};)"
+    + "".join(
+        rf"(?=(?:{_IN_LINE}*;)?[ \t]*+{name}[ \t]*+(?![^;\r\n]))"
+        for name in (RECORD_COLUMN, DATE_COLUMN, CLOCK_COLUMN)
+    )
+    + f"{_IN_LINE}*+"
+)
+_UP_TO_UNITS = rf"(?s)\A.*?{_HEADER}[ \t\r\n]*+{_IN_LINE}*+"
+_EQUIPMENT_LINE = f"{_LINE_START}{_IN_LINE}*?(?:{'|'.join(EQUIPMENT_WORDS)}){_IN_LINE}*+"
 _RECORD = r"\A[ \t]*+[0-9A-Z-]++;"
 
 
@@ -36,18 +49,22 @@ def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
     Only records have ``fields``; the other lines stay so that every file is accounted for.
     """
     dumps = files.where(F.col("extension") == LOGGER_EXTENSION)
-    listed = with_lines(dumps, F.decode("content", charset))
-    headed = with_computed(listed, header_line=F.get(F.filter("lines", _is_header), 0))
-    located = with_computed(headed, header_no=position_of("lines", F.col("header_line")))
-    follows_header = F.transform(
-        "lines", lambda line, index: (index >= F.col("header_no")) & (trim_blanks(line) != "")
+    searched = with_computed(
+        with_computed(dumps, text=F.decode("content", charset)).drop("content"),
+        lead=F.regexp_extract("text", _UP_TO_UNITS, 0),
+        equipment_line=F.regexp_extract("text", _EQUIPMENT_LINE, 0),
+    )
+    located = with_computed(
+        searched,
+        header_line=F.regexp_substr("lead", F.lit(_HEADER)),
+        units_no=F.when(F.col("lead") != "", count_lines("lead")),
     )
-    described = located.withColumns(
+    alias = F.substring_index(F.nullif("equipment_line", F.lit("")), ":", -1)
+    described = in_blocks(located.drop("lead")).withColumns(
         {
             "header": F.array_remove(_fields(F.col("header_line")), ""),
-            "units_no": position_of(follows_header, F.lit(True)),
             "file_tag": _tag_from_file_name(),
-            "alias": _equipment_alias(),
+            "alias": trim_blanks(alias),
         }
     )
     carried = ("header", "file_tag", "alias")
@@ -59,7 +76,7 @@ def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
 
 def logger_cells(files: DataFrame) -> DataFrame:
     """One row per record and header name; ``cell`` is null where the record is too short."""
-    names = F.when(F.col("fields").isNotNull(), F.col("header"))
+    names = F.when(F.isnotnull("fields"), F.col("header"))
     cells = logger_lines(files).select("*", F.posexplode(names).alias("offset", "column_name"))
     return cells.select(
         "upload_id",
@@ -86,17 +103,7 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ";"), trim_blanks)
 
 
-def _is_header(line: Column) -> Column:
-    lacking = F.array_except(F.lit([RECORD_COLUMN, DATE_COLUMN, CLOCK_COLUMN]), _fields(line))
-    return line.contains(f"{RECORD_COLUMN};") & (F.size(lacking) == 0)
-
-
 def _tag_from_file_name() -> Column:
     name = F.upper(base_name("file_name"))
     hinted = [F.when(name.contains(word), tag) for word, tag in TAG_BY_NAME_WORD.items()]
     return F.coalesce(*hinted, F.lit(DEFAULT_TAG))
-
-
-def _equipment_alias() -> Column:
-    naming = F.filter("lines", lambda line: F.greatest(*map(line.contains, EQUIPMENT_WORDS)))
-    return trim_blanks(F.substring_index(F.get(naming, 0), ":", -1))

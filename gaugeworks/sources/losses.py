@@ -19,8 +19,8 @@ def count_losses(files: DataFrame, tenants: Tenants, catalog: Catalog) -> DataFr
     """Per multi-sensor file: its cells by the first reason to drop them, and its skipped lines."""
     fate = (
         F.when(F.col("too_long"), "long_line")
-        .when(F.col("col_no").isNull(), None)
-        .when(F.col("ts").isNull(), "bad_time")
+        .when(F.isnull("col_no"), None)
+        .when(F.isnull("ts"), "bad_time")
         .when(F.col("kept"), "kept")
         .when(F.col("value") == 0, "zero")
         .otherwise("missing")

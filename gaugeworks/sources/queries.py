@@ -26,7 +26,7 @@ def file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout, time column and width of every admitted file."""
-    files = layouts.with_layout(Snapshot(spark, data_dir).admitted_files)
+    files = layouts.detect_layouts(Snapshot(spark, data_dir).admitted_files)
     return files.selectExpr("upload_id", "layout", "time_col", "array_size(header) AS n_columns")
 
 
@@ -45,7 +45,7 @@ def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     files = data.admitted_files
     rows = checkpoint(workbook.sheet_rows(files))
-    unreadable = rows.where(F.col("failure").isNotNull()).join(files, "upload_id")
+    unreadable = rows.where(F.isnotnull("failure")).join(files, "upload_id")
     found = unreadable.select("job_id", "file_name", F.inline(failure_findings()))
     data.empty_warehouse().append(tables.FINDINGS, found)
     return workbook.sheet_cells(rows)

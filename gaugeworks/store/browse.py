@@ -18,7 +18,7 @@ def page_index(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     A page's last time and id are the cursor from which :func:`read_page` gets the next one.
     """
-    readings = store.where(F.col("tag_id").isNotNull()).select("tag_id", "ts", "reading_id")
+    readings = store.where(F.isnotnull("tag_id")).select("tag_id", "ts", "reading_id")
     placed = (
         Groups.of(readings, ["tag_id"], _newest_first())
         .with_position("place")
@@ -59,7 +59,7 @@ def newest_per_equipment(store: DataFrame, tags: DataFrame, top: int = 20) -> Da
     # Spark keeps only each task's newest rows per equipment before it shuffles for this window.
     ranking = Window.partitionBy("equipment_id").orderBy(*_newest_first())
     newest = (
-        store.where(F.col("equipment_id").isNotNull())
+        store.where(F.isnotnull("equipment_id"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )

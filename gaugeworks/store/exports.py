@@ -34,7 +34,7 @@ def write_monthly_csv(staged: DataFrame, tags: DataFrame, folder: str) -> None:
     """Write the staged rows that have a valid time, in one folder per job and month."""
     timed = with_computed(staged, timestamp=parse_time(F.col("ts_text"), apply_offset=False))
     rows = (
-        timed.where(F.col("timestamp").isNotNull())
+        timed.where(F.isnotnull("timestamp"))
         .withColumns({"value": parse_number(F.col("value_text")), "month": utc_month("timestamp")})
         .join(tags.select("tag_id", "signal_label"), "tag_id", "left")
     )

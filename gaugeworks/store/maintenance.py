@@ -18,7 +18,7 @@ def compact(store: DataFrame, folder: str) -> DataFrame:
     Readings without a sensor have no key, so all of them stay. Returns the rewritten store.
     """
     others = [name for name in store.columns if name not in (*READING_KEY, "reading_id")]
-    keyless = F.when(F.col("tag_id").isNull(), F.col("reading_id"))
+    keyless = F.when(F.isnull("tag_id"), F.col("reading_id"))
     survivors = store.groupBy(*READING_KEY, keyless).agg(
         F.min(F.struct("reading_id", *others)).alias("first"), F.count("*").alias("n_copies")
     )

@@ -53,6 +53,11 @@ FINDINGS = Table(
     """,
     key=("job_id", "batch_month", "rule_no"),
 )
+BATCH_FINDINGS = Table(
+    "batch_findings",
+    "batch_id long, rule_no int, file_name string, stage string, n_rows long, reason string",
+    key=("batch_id", "reason"),
+)
 LANDED_FILES = Table(
     "landed_files",
     """

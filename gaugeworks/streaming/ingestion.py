@@ -104,6 +104,6 @@ def _rejected(notices: DataFrame, judged: DataFrame) -> DataFrame:
         F.coalesce("submitted_at", "notice.published_at").alias("submitted_at"),
         F.coalesce("tenant", "notice.tenant").alias("tenant"),
         F.coalesce("file_name", "notice.filename").alias("file_name"),
-        F.when(F.col("verdict").isNull(), MISSING).otherwise(REFUSED).alias("problem"),
+        F.when(F.isnull("verdict"), MISSING).otherwise(REFUSED).alias("problem"),
         failure.alias("failure"),
     )

@@ -114,7 +114,7 @@ def track_frozen_sensors(
         before = SENSOR_RUNS.read_before(warehouse, version, summaries)
         SENSOR_RUNS.upsert(warehouse, _continue_runs(before, summaries, rules), version)
 
-    readings = parse_staged(staged.where(F.col("tag_id").isNotNull()))
+    readings = parse_staged(staged.where(F.isnotnull("tag_id")))
     arrivals = readings.select("tag_id", "value", F.struct("batch_id", "row_seq").alias("arrival"))
     return for_each_increment(arrivals, warehouse, SENSOR_RUNS.name, track)
 
