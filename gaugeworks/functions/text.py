@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Cell texts that exporters write for a missing value.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
-# Lines end at CRLF, CR or LF.
-LINE_END = r"\r\n?|\n"
-
 _BYTE_ORDER_MARK = "\ufeff"
 # Possessive, so that a long cell cannot overflow the stack of the regular expression engine.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -38,9 +35,16 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(unmarked)
 
 
+def split_lines(text: Column | str) -> Column:
+    """All lines of a text, which end at CRLF, CR or LF. A pattern would be several times slower."""
+    for ending in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(ending), F.lit("\n"))
+    return F.split(text, "\n")
+
+
 def count_lines(text: Column | str) -> Column:
     """The number of the line in which a text ends."""
-    return F.regexp_count(text, F.lit(LINE_END)) + 1
+    return F.size(split_lines(text))
 
 
 def head_of(text: Column | str) -> Column:

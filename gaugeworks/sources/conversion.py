@@ -111,12 +111,16 @@ def _csv_cells(blocks: DataFrame) -> DataFrame:
     def cell_of(layout_matches: Column, name: str) -> Column:
         return F.when(layout_matches, cell_at("fields", position_of("header", name)))
 
+    picked = with_computed(
+        lines,
+        time_text=cell_at("fields", "time_col"),
+        **{f"{name}_text": cell_of(is_resolved, name) for name in ID_COLUMNS},
+    )
     # Only one-sensor exports are converted to UTC; the others keep their written clock.
-    time = parse_time(F.col("time_text"), apply_offset=is_single)
     timed = with_computed(
-        lines.withColumn("time_text", cell_at("fields", "time_col")),
-        ts=floor_time(time),
-        **{name: parse_id(cell_of(is_resolved, name)) for name in ID_COLUMNS},
+        picked,
+        ts=floor_time(parse_time(F.col("time_text"), apply_offset=is_single)),
+        **{name: parse_id(F.col(f"{name}_text")) for name in ID_COLUMNS},
     )
     cells = with_computed(
         delimited.measurement_cells(timed),

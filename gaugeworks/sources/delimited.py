@@ -34,10 +34,10 @@ def chunk_headers(requests: DataFrame) -> DataFrame:
 
 
 def csv_lines(blocks: DataFrame, file_id: str, *carried: str) -> DataFrame:
-    """Every line of every block, with its ``line_no`` and its file's ``header``.
+    """The lines of every block, each with its ``line_no`` and its file's ``header``.
 
-    Data lines have ``fields``. The header, empty lines and lines with more fields than the
-    header (``too_long``) have none, but stay so that every file is accounted for.
+    Only data lines have ``fields``. The header and lines with more fields than it (``too_long``)
+    have none, but stay so that every file is accounted for.
     """
     lines = explode_lines(blocks, file_id, "header", "header_no", "delimiter", *carried)
     is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")

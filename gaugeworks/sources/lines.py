@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import LINE_END, count_lines
+from gaugeworks.functions.text import count_lines, split_lines
 from gaugeworks.operators.frames import with_computed
 
 CHARS_PER_BLOCK = 256 * 1024
 
-_BLOCK = rf"(?s).{{1,{CHARS_PER_BLOCK}}}+[^\r\n]*+(?:{LINE_END})?|\A\z"
+_BLOCK = rf"(?s).{{1,{CHARS_PER_BLOCK}}}+[^\r\n]*+\r?\n?|\A\z"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -41,10 +41,13 @@ def in_blocks(files: DataFrame) -> DataFrame:
 
 
 def explode_lines(blocks: DataFrame, file_id: str, *carried: str) -> DataFrame:
-    """One row per ``line`` of each block, with its ``line_no`` and the ``carried`` columns."""
+    """One row per ``line`` of each block, with its ``line_no`` and the ``carried`` columns.
+
+    Empty lines are left out, except that every block gives at least its first line.
+    """
     place = (file_id, "first_line_no")
     dealt = spread(blocks.select(*place, *carried, "block"), *place)
-    lines = F.split(F.regexp_replace("block", rf"(?:{LINE_END})\z", ""), LINE_END)
-    return dealt.select("*", F.posexplode(lines).alias("offset", "line")).selectExpr(
+    lines = dealt.select("*", F.posexplode(split_lines("block")).alias("offset", "line"))
+    return lines.where("line != '' OR offset = 0").selectExpr(
         file_id, *carried, "bigint(first_line_no + offset) AS line_no", "line"
     )

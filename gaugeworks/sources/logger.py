@@ -44,7 +44,7 @@ _RECORD = r"\A[ \t]*+[0-9A-Z-]++;"
 
 
 def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
-    """Every line of the admitted dumps, with its file's ``header``, ``file_tag`` and ``alias``.
+    """The lines of the admitted dumps, with their file's ``header``, ``file_tag`` and ``alias``.
 
     Only records have ``fields``; the other lines stay so that every file is accounted for.
     """
