@@ -41,8 +41,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest a landing folder with one sub-folder per tenant."""
-    tenants = _tenants(spark, options)
-    run = ingest_folder(options.landing, tenants, options.store, options.environment, options.as_of)
+    run = ingest_folder(
+        options.landing,
+        _tenants(spark, options),
+        options.store,
+        options.environment,
+        options.as_of,
+        unlisted=not options.listed_only,
+    )
     return run.results.select(
         "job_id", "tenant", "file_name", "status", "records_processed", "records_loaded"
     )
@@ -134,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_ingest, store, tenants, rules, output).add_argument("landing")
+    ingest = command(_ingest, store, tenants, rules, output)
+    ingest.add_argument("landing")
+    ingest.add_argument("--listed-only", action="store_true", help="skip empty, _* and .* files")
     command(_watch, store, tenants, rules, stream).add_argument("landing")
     work = command(_work, store, tenants, rules, stream)
     work.add_argument("queue")

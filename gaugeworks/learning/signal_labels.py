@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ LABEL_ACCURACY = Table(
 
 MIN_VALUES = 10
 N_FOLDS = 3
+# Labels are free text, and a forest grows with their number. It learns only the commonest.
+MAX_LABELS = 500
 _FOREST = {"numTrees": 12, "maxDepth": 8, "maxBins": 64, "impurity": "entropy"}
 _PERCENTILES = (10, 25, 50, 75, 90)
 
@@ -91,12 +93,14 @@ def _features(store: DataFrame) -> DataFrame:
 def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     held_out = examples.where(F.col("fold") == fold)
     training = examples.where((F.col("fold") != fold) & F.isnotnull("known_label"))
-    indexer = StringIndexer(inputCol="known_label", outputCol="label").fit(training)
-    if len(indexer.labels) < 2:
-        only_label = F.lit(next(iter(indexer.labels), None)).cast("string")
+    by_frequency = training.groupBy("known_label").count().orderBy(F.desc("count"), "known_label")
+    labels = [label for label, _ in by_frequency.take(MAX_LABELS)]
+    if len(labels) < 2:
+        only_label = F.lit(next(iter(labels), None)).cast("string")
         predicted = held_out.withColumn("predicted_label", only_label)
     else:
+        indexer = StringIndexerModel.from_labels(labels, "known_label", "label", "skip")
         forest = RandomForestClassifier(**_FOREST, seed=SEED).fit(indexer.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_label")
-        predicted = naming.setLabels(indexer.labels).transform(forest.transform(held_out))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
+        predicted = naming.transform(forest.transform(held_out))
     return predicted.select("tag_id", "n_values", "known_label", "predicted_label")

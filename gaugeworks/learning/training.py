@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gaugeworks.lineage import checkpoint
 
 SEED = 7
+_MIN_PARTITIONS = 4
 _ROWS_PER_PARTITION = 200_000
 
 
@@ -20,5 +21,5 @@ def fixed_layout(examples: DataFrame, key: str) -> tuple[DataFrame, int]:
     """
     computed = checkpoint(examples)
     count = computed.count()
-    n_partitions = max(1, math.ceil(count / _ROWS_PER_PARTITION))
+    n_partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     return checkpoint(computed.repartition(n_partitions, key).sortWithinPartitions(key)), count

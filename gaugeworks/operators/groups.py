@@ -25,7 +25,8 @@ SLICE = "_slice"
 _ROW_ID = "_row_id"
 _MAX_SLICES = 100_000
 # Group sizes are estimated from a sample in which a group at the limit has this many rows.
-# That tells it from one twice as large beyond doubt. The estimate never changes a result.
+# That tells it from one twice as large beyond doubt. The estimate only picks the method for a
+# group; every row is processed either way.
 _SAMPLED_AT_LIMIT = 400
 
 Step = Callable[[DataFrame], DataFrame]

@@ -1,7 +1,8 @@
 """Streams of messages and status changes. They may arrive in any order, and any number of times.
 
-For that reason none of these jobs sets a watermark. On a cluster, give them a state store that
-spills to disk, such as the RocksDB one.
+For that reason none of these jobs sets a watermark. Messages are remembered in tables, of which an
+increment reads only its own time span. Job states live in Spark's state store; on a cluster, choose
+one that spills to disk, such as the RocksDB one.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeworks.functions.times import seconds_between, utc_date
+from gaugeworks.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_month
 from gaugeworks.jobs.messages import EVENT_COUNTS, NOTICE, QUALITY, of_kind
 from gaugeworks.jobs.state import current_jobs
 from gaugeworks.lineage import checkpoint
@@ -20,14 +21,19 @@ from gaugeworks.operators.joins import attach
 from gaugeworks.schemas import ERRORS
 from gaugeworks.store.tables import Table
 from gaugeworks.store.warehouse import Warehouse
-from gaugeworks.streaming.sinks import LiveTable, for_each_increment, resumable
+from gaugeworks.streaming.sinks import LiveTable, for_each_increment
 
+_COUNTS = ", ".join(f"{name} long" for name in EVENT_COUNTS)
+
+COUNTED_EVENTS = Table(
+    "counted_events",
+    f"message_id long, tenant string, published_at timestamp, {_COUNTS}, month string",
+    key=("message_id",),
+    partition_by=("month",),
+)
 DAILY_QUALITY = LiveTable(
     "daily_quality",
-    f"""
-    tenant string, report_date date, n_events long,
-    {", ".join(f"{name} long" for name in EVENT_COUNTS)}, healthy_share double
-    """,
+    f"tenant string, report_date date, n_events long, {_COUNTS}, healthy_share double",
     key=("tenant", "report_date"),
 )
 ALERTS = Table(
@@ -49,8 +55,11 @@ JOBS = LiveTable(
 )
 JOB_MESSAGES = Table(
     "job_messages",
-    "message_id long, kind string, job_id string, tenant string, published_at timestamp",
+    """
+    message_id long, kind string, job_id string, tenant string, published_at timestamp, month string
+    """,
     key=("message_id",),
+    partition_by=("month",),
 )
 NOTICE_ANSWERS = LiveTable(
     "notice_answers",
@@ -60,15 +69,25 @@ NOTICE_ANSWERS = LiveTable(
 
 
 def report_daily_quality(queue: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the sums of the quality events per tenant and UTC day."""
-    events = of_kind(queue, QUALITY).select("message_id", "tenant", "published_at", *EVENT_COUNTS)
-    days = (
-        events.dropDuplicates(["message_id"])
-        .groupBy("tenant", utc_date("published_at").alias("report_date"))
-        .agg(F.count("*").alias("n_events"), *[F.sum(name).alias(name) for name in EVENT_COUNTS])
-        .withColumn("healthy_share", F.try_divide("records_healthy", "records_processed"))
-    )
-    return DAILY_QUALITY.kept_by(days, warehouse)
+    """Keep the sums of the quality events per tenant and UTC day.
+
+    The days that an increment touches are summed anew from their distinct messages, so neither a
+    redelivery nor a repeated increment can count twice.
+    """
+    day = list(DAILY_QUALITY.key)
+    report_date = utc_date("published_at").alias("report_date")
+
+    def refresh(increment: DataFrame, version: int) -> None:
+        arrived, nearby = _remember(warehouse, COUNTED_EVENTS, increment, SECONDS_PER_DAY)
+        touched = arrived.select("tenant", report_date).distinct()
+        events = attach(nearby.select("*", report_date), touched, day, "left_semi").distinct()
+        sums = events.groupBy(*day).agg(
+            F.count("*").alias("n_events"), *[F.sum(name).alias(name) for name in EVENT_COUNTS]
+        )
+        share = F.try_divide("records_healthy", "records_processed")
+        DAILY_QUALITY.upsert(warehouse, sums.withColumn("healthy_share", share), version)
+
+    return for_each_increment(of_kind(queue, QUALITY), warehouse, DAILY_QUALITY.name, refresh)
 
 
 def raise_alerts(queue: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -89,9 +108,11 @@ def raise_alerts(queue: DataFrame, profiles: DataFrame, warehouse: Warehouse) ->
         .select("*", F.inline(F.array(*checks)))
         .where((processed > 0) & (flagged * 100 > processed * F.col("threshold_pct")))
     )
-    alerts = conform(fired, ALERTS.schema).dropDuplicates(list(ALERTS.key))
-    writer = resumable(alerts, warehouse, ALERTS.name).format("parquet")
-    return writer.option("path", warehouse.path(ALERTS.name))
+
+    def record(alerts: DataFrame, _: int) -> None:
+        warehouse.append_missing(ALERTS, checkpoint(alerts.distinct()))
+
+    return for_each_increment(conform(fired, ALERTS.schema), warehouse, ALERTS.name, record)
 
 
 def track_jobs(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -119,12 +140,13 @@ def match_notices(
     """
 
     def match(increment: DataFrame, version: int) -> None:
-        arrived = checkpoint(increment)
-        warehouse.append(JOB_MESSAGES, arrived)
-        jobs = arrived.select("job_id").distinct()
-        touched = attach(warehouse.read(JOB_MESSAGES), jobs, ["job_id"], "left_semi")
-        notices = touched.where(F.col("kind") == NOTICE).distinct()
-        events = touched.where(F.col("kind") == QUALITY).drop("kind", "tenant")
+        arrived, nearby = _remember(warehouse, JOB_MESSAGES, increment, deadline_seconds)
+        jobs = arrived.groupBy("job_id").agg(F.max("published_at").alias("newest"))
+        touched = attach(nearby.drop("month"), jobs, ["job_id"], "inner")
+        # No new message can answer a later notice, whose own answer may lie beyond what was read.
+        is_affected = (F.col("kind") == NOTICE) & (F.col("published_at") <= F.col("newest"))
+        notices = touched.where(is_affected).distinct()
+        events = touched.where(F.col("kind") == QUALITY).drop("kind", "tenant", "newest")
         answers = join_nearest(
             notices, events, ["job_id"], "published_at", "message_id", 0, deadline_seconds
         ).withColumns(
@@ -135,5 +157,21 @@ def match_notices(
         )
         NOTICE_ANSWERS.upsert(warehouse, answers, version)
 
-    decoded = conform(of_kind(queue, NOTICE, QUALITY), JOB_MESSAGES.schema)
+    decoded = of_kind(queue, NOTICE, QUALITY)
     return for_each_increment(decoded, warehouse, NOTICE_ANSWERS.name, match)
+
+
+def _remember(
+    warehouse: Warehouse, table: Table, messages: DataFrame, margin_seconds: int
+) -> tuple[DataFrame, DataFrame]:
+    """Log new messages. Returns them, and all logged ones within a margin of their time span."""
+    dated = conform(messages.withColumn("month", utc_month("published_at")), table.schema)
+    arrived = checkpoint(dated.distinct())
+    warehouse.append(table, arrived.hint("rebalance", "month"))
+    first, last = arrived.agg(
+        F.unix_seconds(F.min("published_at")) - margin_seconds,
+        F.unix_seconds(F.max("published_at")) + margin_seconds + 1,
+    ).first()
+    span = [F.timestamp_seconds(F.lit(end).cast("long")) for end in (first, last)]
+    in_span = F.col("published_at").between(*span) & F.col("month").between(*map(utc_month, span))
+    return arrived, warehouse.read(table).where(in_span)

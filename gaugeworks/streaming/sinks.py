@@ -16,21 +16,20 @@ from gaugeworks.store.tables import Table
 from gaugeworks.store.warehouse import Warehouse
 
 
-def resumable(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse, beside the tables that it fills."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"progress/{name}"))
-
-
 def for_each_increment(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Call ``handle(rows, version)`` for each increment; after a crash, again for the last."""
+    """Call ``handle(rows, version)`` for each increment; after a crash, again for the last.
+
+    The stream's progress is kept under ``name`` in the warehouse, beside the tables that it fills.
+    """
 
     def run(increment: DataFrame, version: int) -> None:
         with temporary_tables(warehouse.spark):
             handle(increment, version)
 
-    return resumable(stream, warehouse, name).foreachBatch(run)
+    progress = warehouse.path(f"progress/{name}")
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(run)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks import plain_sql
+from gaugeworks import plain_sql, schemas
 from gaugeworks.jobs import messages
 from gaugeworks.lineage import materialize, temporary_tables
 from gaugeworks.snapshot import Snapshot
@@ -39,12 +41,12 @@ def warehouse(data) -> Warehouse:
 def deliver(spark, tmp_path):
     """Feed increments to a job. The second one crashes after writing ``fatal``, and is repeated."""
 
-    def feed(increments: list[DataFrame], job, fatal: tables.Table | None) -> None:
+    def feed(increments: list[DataFrame], job, fatal: tables.Table) -> None:
         inbox = str(tmp_path / "inbox")
         for number, increment in enumerate(increments):
             increment.write.mode("append").parquet(inbox)
             stream = spark.readStream.schema(increment.schema).parquet(inbox)
-            if fatal and number == 1:
+            if number == 1:
                 crashes = pytest.raises(StreamingQueryException, match="Crash")
                 with crash_after_append(fatal), crashes:
                     catch_up(job(stream))
@@ -141,11 +143,32 @@ def test_an_answer_may_arrive_before_its_notice(data, warehouse, deliver):
     assert_matches(monitors.NOTICE_ANSWERS.read(warehouse), data, "stream_notice_latency")
 
 
+def test_a_late_message_leaves_the_answers_of_later_notices_alone(spark, warehouse, deliver):
+    counts, start = dict.fromkeys(messages.EVENT_COUNTS, 0), datetime(2024, 1, 31, 23)
+    body = json.dumps({"job_id": "j", "tenant": "t", "file_path": "f", **counts})
+
+    def sent(*minutes_and_queues: tuple[int, str]) -> DataFrame:
+        rows = [
+            (minute, start + timedelta(minutes=minute), queue, body)
+            for minute, queue in minutes_and_queues
+        ]
+        return frame(spark, schemas.QUEUE_MESSAGES, rows)
+
+    notice, event = "upload.t", messages.QUALITY_QUEUE
+    deliver(
+        [sent((50, notice), (110, event), (200, notice)), sent((0, notice)), sent((260, event))],
+        lambda queue: monitors.match_notices(queue, warehouse),
+        monitors.NOTICE_ANSWERS.changes,
+    )
+    answers = monitors.NOTICE_ANSWERS.read(warehouse)
+    assert tuples(answers, "message_id", "event_message_id") == [(0, None), (50, 110), (200, 260)]
+
+
 def test_no_alert_is_raised_twice(data, warehouse, deliver):
     deliver(
         shuffled(data.table("queue_messages"), "message_id"),
         lambda queue: monitors.raise_alerts(queue, data.table("tenant_profiles"), warehouse),
-        None,
+        monitors.ALERTS,
     )
     assert_matches(warehouse.read(monitors.ALERTS), data, "stream_quality_alerts")
 
