@@ -29,7 +29,7 @@ def finite(value: Column) -> Column:
 def parse_number(text: Column, decimal_mark: Column | str = ".") -> Column:
     """Parse a finite decimal number. With the mark ``,`` both a comma and a point are accepted."""
     pointed = F.replace(text, F.lit(","), F.lit("."))
-    text = F.when(F.lit(decimal_mark) == ",", pointed).otherwise(text)
+    text = F.when(F.lit(decimal_mark).isin(","), pointed).otherwise(text)
     return F.when(text.rlike(_NUMBER), finite(text.cast("double")))
 
 
