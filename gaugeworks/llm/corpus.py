@@ -8,5 +8,5 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``benchmark`` or ``labels`` from ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``: documents, pages, benchmark or labels."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

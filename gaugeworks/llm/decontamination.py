@@ -1,7 +1,7 @@
 """Finding passages of benchmark items in a corpus, by a prefix-filtered set join.
 
 An item is cut into windows, and a window is a set of shingles. A document can hold a window only if
-it holds all of these, so of the set ordered by rarity, a prefix of one shingle is enough to join on.
+it holds all of these, so with the set ordered by rarity, the join needs a prefix of one shingle.
 Bounds on length and position discard most of what the join finds, and the rest is compared word for
 word. After Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 
@@ -110,7 +110,7 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     def scan(block: Block) -> list:
         words = Words.find(block.data.lower(), block.bounds, WORD)
         stretches: list[list] = [[] for _ in range(len(block))]
-        remaining, owners = words.remaining(), owners_of(words.bounds)
+        remaining = words.remaining()
         for length in lengths:
             size, slots = min(length, _SHINGLE_WORDS), _slots(words, length)
             marked = (bitmap.value[slots >> 6] >> (slots & 63) & 1 > 0) & (remaining >= size)
@@ -121,8 +121,8 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
             starts -= np.searchsorted(words.bounds[:-1] + np.arange(len(block)), starts)
             for start, n in zip(starts[n_words >= length], n_words[n_words >= length]):
                 passage = words.data[words.starts[start] : words.stops[start + n - 1]]
-                position = start - words.bounds[owners[start]]
-                stretches[owners[start]].append((length, position, passage.decode(errors="replace")))
+                text, position = words.places(start)
+                stretches[text].append((length, position, passage.decode(errors="replace")))
         return [np.diff(words.bounds), stretches]
 
     schema = "n_words long, stretches array<struct<length: int, start: int, passage: string>>"

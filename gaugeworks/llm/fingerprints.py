@@ -65,7 +65,8 @@ class OrderMinHash:
         def hash_kmer(start: Column) -> Column:
             return F.xxhash64(*[F.get(symbols, start + i) for i in range(self.k)])
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(symbols) - 1, F.lit(0))), hash_kmer)
+        last = F.greatest(F.size(symbols) - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), hash_kmer)
 
     def _tuples(self, circle: Column, kmers: Column) -> Column:
         def hash_tuple(least: Column) -> Column:

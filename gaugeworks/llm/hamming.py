@@ -43,7 +43,7 @@ def hamming_links(
     how the work is shared out.
     """
     if not 0 <= budget <= 62 or max_pair_fingerprints < 2:
-        raise ValueError("The budget must be 0 to 62 bits, and a node pair must hold 2 fingerprints.")
+        raise ValueError("The budget must be 0 to 62 bits, and the limit at least 2 fingerprints.")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_node_pairs(batches):

@@ -2,9 +2,9 @@
 
 Every language gets a codeword of +1 and -1. For each bit, a naive Bayes classifier over hashed
 character n-grams tells the languages with +1 from those with -1. A text goes to the codeword
-nearest to the classifiers' margins, so a few wrong bits do no harm. Nearness is loss-weighted, after
-Escalera et al., "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010): a bit
-counts for a language as far as its classifier got that language right in training.
+nearest to the classifiers' margins, so a few wrong bits do no harm. Nearness is loss-weighted,
+after Escalera et al., "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010): a
+bit counts for a language as far as its classifier got that language right in training.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class LanguageModel:
     def identify(
         self, docs: DataFrame, min_score: float = 0.05, carry: Sequence[str] = ("doc_id",)
     ) -> DataFrame:
-        """The ``carry`` columns with ``lang_pred``, ``score`` and ``ambiguous``, from the text alone.
+        """The ``carry`` columns with ``lang_pred``, ``score`` and ``ambiguous``, by text alone.
 
         ``score`` is the share by which the nearest codeword's loss is below the runner-up's, from
         0 to 1, and a text is ambiguous if it is under ``min_score``. Ties go to the language that
@@ -137,7 +137,7 @@ def design_code(n_languages: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int) -> DataFrame:
-    pairs = [F.lit(part) for lang, size in sizes.items() for part in (lang, docs_per_language / size)]
+    pairs = [F.lit(part) for lang, n in sizes.items() for part in (lang, docs_per_language / n)]
     fractions = F.create_map(*pairs).cast("map<string, double>")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
     chosen = labelled.where((draw < fractions[F.col("lang")]) & (F.col("text") != ""))

@@ -35,11 +35,11 @@ _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"),
 # Elements, and words in classes, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus"
+    " footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup promo related replies reply share sharing sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget".split()
 )
 _LEVELS = {"main": IN_MAIN, "article": IN_ARTICLE}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

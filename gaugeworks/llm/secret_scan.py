@@ -141,8 +141,11 @@ class SecretScanner:
 
     def looks_random(self, token: str) -> bool:
         """Whether the model of random strings wins by the required margin."""
+        steps = _transitions(token.encode())
+        # A transition that repeats is no new evidence, which spares fillers such as "xxxxxxxx".
+        distinct_evidence = self.log_ratios[np.unique(steps)].sum() / self.min_length
         has_letter = token.lower() != token.upper()
-        margin = self.log_ratios[_transitions(token.encode())].mean()
+        margin = min(self.log_ratios[steps].mean(), distinct_evidence)
         return has_letter and margin > self.min_log_ratio
 
 
@@ -170,7 +173,7 @@ def bootstrap_samples(docs: DataFrame, n_docs: int = 5000, per_doc: int = 40) ->
 
 
 def _identifier(words: list[str], chance: random.Random) -> str:
-    # Arbitrary letters stand in for abbreviations and for words of languages that the corpus lacks.
+    # Arbitrary letters stand in for abbreviations and for words of other languages.
     if chance.random() < 0.3:
         words[0] = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 10)))
     if chance.random() < 0.2:

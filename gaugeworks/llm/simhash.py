@@ -48,7 +48,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and a group is all that links
     can reach. ``group_key`` is its least fingerprint and ``component_id`` its least ``doc_id``.
     Rows with a null or repeated id link like any other; ``component_id`` is null only if no member
-    has an id. Copies share a fingerprint, so they are one entry in the search however many they are.
+    has an id. Copies share a fingerprint, so any number of them is one entry in the search.
     """
     prints = materialize(simhashes(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -73,7 +73,9 @@ def drop_near_duplicates(
         F.min("text_hash").alias("text_hash"), F.min_by("count", "text_hash").alias("count")
     )
     keepers = materialize(keepers)
-    unique, repeated = (keepers.where(test).select(*IDENTITY) for test in ("count = 1", "count > 1"))
+    # Only rows that stand in the table more than once need a shuffle to become one.
+    unique = keepers.where(F.col("count") == 1).select(*IDENTITY)
+    repeated = keepers.where(F.col("count") > 1).select(*IDENTITY)
     others = materialize(attach(members.select(*IDENTITY), unique, IDENTITY, "left_anti"))
     kept = rows_except(docs, broadcast_if_small(others, others.count()))
     return kept if repeated.isEmpty() else kept.union(one_row_each(docs, repeated))

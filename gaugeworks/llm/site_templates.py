@@ -1,7 +1,7 @@
 """Main-text extraction by removing each site's template.
 
-Every block element of every page is hashed together with its subtree, and the hashes are counted per
-host. What recurs on many of a host's pages is its template, whatever the markup calls it, and is
+Every block element of every page is hashed together with its subtree, and the hashes are counted
+per host. What recurs on many of a host's pages is its template, whatever its markup says, and is
 deleted. Adverts and reader comments differ from page to page, so of the remaining lines, those go
 that the page itself marks as such or leaves outside its article.
 """

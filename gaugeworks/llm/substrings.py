@@ -2,8 +2,8 @@
 
 1. Winnowing (Schleimer et al., 2003) gives every window of ``min_words`` words an anchor: its
    shingle with the least hash. Equal windows have equal anchors, and neighbours mostly share one.
-2. Documents are joined on anchors. Each occurrence is paired only with the first, so there are never
-   more seeds than anchors.
+2. Documents are joined on anchors. Each occurrence is paired only with the first, so there are
+   never more seeds than anchors.
 3. Seeds are extended both ways by comparing the words themselves, and matches of ``min_words`` or
    more are repeats.
 4. A window that the extension did not reach may still be in a third document with that anchor.
@@ -161,8 +161,9 @@ class SubstringDeduplicator:
         sources = with_computed(sources, words=words_of(F.col("text")))
         length = F.col("last_window") + self.min_words - F.col("start")
         words = F.array_join(F.slice("words", F.col("start") - F.col("shift") + 1, length), " ")
-        passage = F.when(F.col("source_id") < F.col("doc_id"), words).otherwise("").cast("binary")
-        match = F.struct("first_window", "last_window", "contested", "start", passage.alias("words"))
+        passage = F.when(F.col("source_id") < F.col("doc_id"), words).otherwise("")
+        passage = passage.cast("binary").alias("words")
+        match = F.struct("first_window", "last_window", "contested", "start", passage)
         answers = sources.select("source_id", "words", F.inline("chains"))
         answers = answers.select("doc_id", match.alias("match"))
         return answers.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))

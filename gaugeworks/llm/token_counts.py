@@ -1,9 +1,9 @@
 """Greedy word-piece lengths in linear time, without building the pieces.
 
 After Song et al., "Fast WordPiece Tokenization" (2021). A word is read once along the trie of the
-vocabulary. Where a node has no edge for the next byte, greedy matching would give off some pieces and
-go on with what is left. Both are known in advance: the node's failure link leads to what is left,
-and of the pieces only their number is kept.
+vocabulary. Where a node has no edge for the next byte, greedy matching would give off some pieces
+and go on with what is left. Both are known in advance: the node's failure link leads to what is
+left, and of the pieces only their number is kept.
 """
 
 from __future__ import annotations

@@ -23,13 +23,15 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write
         24: f"{prose(91, 50)} {item}",
         25: f"{prose(92, 50)} password: not-a-real-one",
     }
-    rows = [(i, t, "aa" if i % 2 or i > 19 else "bb", None, 0) for i, t in (clean | planted).items()]
+    texts = clean | planted
+    rows = [(i, text, "aa" if i % 2 or i > 19 else "bb", None, 0) for i, text in texts.items()]
     rows += [rows[0], (None, speak(5, 99), None, "web", None)]
     folder = write_corpus(documents=rows, benchmark=[(1, item), (2, None)])
 
     docs, left = read_table(spark, folder, "documents"), {*clean, *planted, None}
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{20, 21}, {22, 23}, {24}, set()]):
-        docs = materialize(stage(spark, docs.withColumns(dict.fromkeys(CLASHING, F.lit(0))), folder))
+        cluttered = docs.withColumns(dict.fromkeys(CLASHING, F.lit(0)))
+        docs = materialize(stage(spark, cluttered, folder))
         left -= dropped
         assert tuple(docs.columns) == DOCUMENT_COLUMNS
         assert {row["doc_id"] for row in records(docs)} == left

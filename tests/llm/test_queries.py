@@ -77,7 +77,7 @@ def test_secret_findings_list_their_spans(spark, sample, docs):
 
 def test_bpe_digests_equal_the_library(spark, sample, docs):
     library = Tokenizer.from_file(str(tokenizer_file(BPE_FILE)))
-    encoded = {id: library.encode(d["text"], add_special_tokens=False).ids for id, d in docs.items()}
+    encoded = {i: library.encode(d["text"], add_special_tokens=False).ids for i, d in docs.items()}
     expected = [
         {
             "doc_id": id,

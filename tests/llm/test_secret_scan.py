@@ -49,7 +49,7 @@ def test_unseen_keys_look_random_and_unseen_identifiers_do_not(scanner):
     encoders = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
     keys = [encode(chance.randbytes(15)).decode() for encode in encoders for _ in range(200)]
     assert sum(map(scanner.looks_random, keys)) >= 0.95 * len(keys)
-    names = [prose(seed, 3).title().replace(" ", joint) for seed in range(900, 999) for joint in "_-"]
+    names = [prose(i, 3).title().replace(" ", joint) for i in range(900, 999) for joint in "_-"]
     assert [name for name in (*names, *IDENTIFIERS) if scanner.looks_random(name)] == []
 
 

@@ -22,7 +22,8 @@ def simhash(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 3, min(len(words), 1)))
     hashes = [xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in starts]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def groups_by_all_pairs(prints: set[int], budget: int) -> dict[int, int]:
@@ -83,7 +84,8 @@ def test_groups_equal_brute_force(spark, rows):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 200) for seed in range(4))
-    rows = [(5, a), (2, a.upper()), (3, b), (3, b), (3, c), (None, d), (None, d), (7, None), (8, "")]
+    rows = [(5, a), (2, a.upper()), (3, b), (3, b), (3, c), (None, d), (None, d)]
+    rows += [(7, None), (8, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -48,9 +48,11 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<nav>Menu</nav><script>if (a < b) write('</p>x')</script><style>p{}</style>": "",
         "plain &lt;b&gt; &amp;amp; &#233;&#x1F642; &am": "plain <b> &amp; é🙂 &am",
         "<title>T</title><p> a\n\t<b>b</b>c&nbsp; d <!-- e --><br>f<p><b>g<p>h": "a bc d\nf\ng\nh",
-        "<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f</table>": "a\nb\nc\nd\ne\nf",
+        "<ul><li>a<ul><li>b</ul><li>c</ul>": "a\nb\nc",
+        "<table><tr><td>d<td>e<tr><td>f</table>": "d\ne\nf",
         """<header><h1>Site</h1></header><div>Stray</div><main><div>Crumbs</div><article>
-        <header><h1>Title</h1></header><p>Text with a <a href=x>link</a>.<div class=inline-ad>Buy</div>
+        <header><h1>Title</h1></header><p>Text with a <a href=x>link</a>.
+        <div class=inline-ad>Buy</div>
         <p hidden>Gone</p><form><label>Mail</label></form><p>More</p><footer>Tags</footer></article>
         <section id=readerComments><article><p>First!</article></section></main>
         <aside><article>Teaser</article></aside>""": "Title\nText with a link.\nMore",

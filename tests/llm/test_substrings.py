@@ -39,7 +39,7 @@ def brute_force(rows: list[tuple], size: int) -> list[dict]:
 
 
 def patchwork(seed: int) -> list[str]:
-    """Texts of overlapping cuts from common sources, and texts of two words that match by chance."""
+    """Overlapping cuts from common sources, and texts of two words that match by chance."""
     chance = random.Random(seed)
     sources = [prose(i, 400).split() for i in range(4)]
 
