@@ -7,7 +7,8 @@ Near the root nothing could be abandoned yet, so those levels are skipped. Cut i
 segments, two close fingerprints agree in at least two. There is one trie for each choice of two
 segments, with these leading, and only the nodes below them are paired with themselves. From there
 Spark descends for as long as a pair holds too many fingerprints for one task, and tasks walk the
-rest. A task reports only enough links to connect what it found, never all pairs of a dense cluster.
+rest. They also abandon pairs that are connected already, so a dense cluster costs neither all its
+pairs in time nor in links.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.joins import attach
 
-MAX_PAIR_FINGERPRINTS = 8192
+MAX_PAIR_FINGERPRINTS = 50_000
 
 # A node is the path that leads to it, padded with zeros; ``height`` is the number of these zeros.
 _NODE_PAIR = ("trie", "height", "low", "high")
 _LEVELS_PER_PASS = 4
-_PAIRS_PER_STEP = 1 << 17
+_PAIRS_PER_STEP = 1 << 16
 
 
 def hamming_links(
@@ -117,6 +118,7 @@ class _Forest:
     path: np.ndarray
     height: np.ndarray
     children: np.ndarray
+    end_leaves: np.ndarray
 
     @classmethod
     def of(cls, paths: np.ndarray, same_trie: np.ndarray) -> _Forest:
@@ -125,19 +127,21 @@ class _Forest:
         powers = np.uint64(1) << np.arange(64, dtype=np.uint64)
         heights = np.searchsorted(powers, paths[:-1] ^ paths[1:], "right") * same_trie
         children = np.zeros((2, 2 * n - 1), np.int64)
+        end_leaves = np.tile(np.arange(2 * n - 1) % n, (2, 1))
         top, far_end = np.arange(n), np.arange(n)
         for height in np.unique(heights[same_trie]):
             gaps = np.flatnonzero(heights == height)
             children[:, n + gaps] = top[gaps], top[gaps + 1]
-            first, last = far_end[gaps], far_end[gaps + 1]
+            end_leaves[:, n + gaps] = first, last = far_end[gaps], far_end[gaps + 1]
             top[first] = top[last] = n + gaps
             far_end[first], far_end[last] = last, first
         height = np.concatenate([np.zeros(n), heights]).astype(np.uint64)
-        return cls(np.concatenate([paths, paths[:-1]]), height, children)
+        return cls(np.concatenate([paths, paths[:-1]]), height, children, end_leaves)
 
-    def close_leaves(self, forks: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-        """The pairs of leaves within the budget that part at the forks, in bounded portions."""
-        pending = [self.children[:, forks]]
+    def connect(self, forks: np.ndarray, budget: int) -> np.ndarray:
+        """Link the leaves within the budget that part at the forks; return each one's leader."""
+        leader = np.arange((len(self.path) + 1) // 2)
+        groups, pending = self._groups(leader), [self.children[:, forks]]
         while pending:
             pairs = pending.pop()
             if pairs.shape[1] > _PAIRS_PER_STEP:
@@ -145,11 +149,21 @@ class _Forest:
                 continue
             higher, lower = np.where(np.less(*self.height[pairs]), pairs[::-1], pairs)
             height = self.height[higher]
-            close = np.bitwise_count((self.path[higher] ^ self.path[lower]) >> height) <= budget
-            yield pairs[:, close & (height == 0)]
-            if (open_pairs := close & (height > 0)).any():
-                below = self.children[:, higher[open_pairs]].ravel()
-                pending.append(np.stack([below, np.tile(lower[open_pairs], 2)]))
+            n_differing = np.bitwise_count((self.path[higher] ^ self.path[lower]) >> height)
+            alive = (n_differing <= budget) & (groups[higher] != groups[lower])
+            if (leaves := alive & (height == 0)).any():
+                leader = _unite(leader, pairs[:, leaves])
+                groups = self._groups(leader)
+            if (inner := alive & (height > 0)).any():
+                below = self.children[:, higher[inner]].ravel()
+                pending.append(np.stack([below, np.tile(lower[inner], 2)]))
+        return leader
+
+    def _groups(self, leader: np.ndarray) -> np.ndarray:
+        """For each node, the leader that all its leaves share, or else a number of its own."""
+        first, last = self.end_leaves
+        changes = np.cumsum(np.diff(leader, prepend=0) != 0)
+        return np.where(changes[first] == changes[last], leader[first], ~np.arange(len(first)))
 
 
 def _spanning_links(table: pa.Table, budget: int) -> pa.RecordBatch:
@@ -160,9 +174,7 @@ def _spanning_links(table: pa.Table, budget: int) -> pa.RecordBatch:
     forest = _Forest.of(paths.view(np.uint64), together)
     # Of two different nodes only the fork between them counts: each also has a pair of its own.
     wanted = (low == high)[1:] | (forest.height[n:] > heights[1:])
-    leader = np.arange(n)
-    for pairs in forest.close_leaves(n + np.flatnonzero(together & wanted), budget):
-        leader = _unite(leader, pairs)
+    leader = forest.connect(n + np.flatnonzero(together & wanted), budget)
     led = leader != np.arange(n)
     return pa.record_batch({"fingerprint": fingerprints[led], "linked": fingerprints[leader[led]]})
 

@@ -54,7 +54,7 @@ def test_the_trie_join_connects_what_all_pairs_connect(spark, budget, limit):
 
 def test_a_dense_cluster_is_split_and_gives_far_fewer_links_than_pairs(spark):
     cube = spark.range(2**14).withColumnRenamed("id", "fingerprint")
-    links = tuples(hamming_links(cube, 1))
+    links = tuples(hamming_links(cube, 1, 8192))
     assert set(components(range(2**14), links).values()) == {0}
     links = hamming_links(cube.limit(2**10), 4).count()
     assert 2**10 - 1 <= links <= 15 * 2**10
