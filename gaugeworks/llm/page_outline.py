@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
-# How close to the article a page's own markup puts a line.
-FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = range(4)
+# How close to the article a page's own markup puts a line. Lines of the headline's story get 1 more.
+FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = 0, 2, 4, 6
 
 # Groups of HTML elements: without content, never shown as text, running text, layout boxes.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,19 +35,21 @@ _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"),
 
 # Elements, and words in classes, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus"
-    " footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related replies reply share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo related replies reply share sharing sidebar signup social"
+    " sponsor subscribe toolbar topbar widget".split()
 )
+_STORY_WORDS = {"article", "entry", "post", "story"}
 _LEVELS = {"main": IN_MAIN, "article": IN_ARTICLE}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _MAX_LINK_SHARE = 0.7
+_MIN_STORY_SHARE = 0.6
 
 
 def outline(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, bool, int, int]]]:
@@ -58,22 +61,37 @@ def outline(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, bool, int
     reader = _Reader()
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    depth_changes = [0] * (len(reader.lines) + 1)
-    ends = [0, *accumulate(len(text) for text, _ in reader.lines)]
-    for block in reader.blocks:
-        # Some pages wrap everything into a form, or into an element named after its sidebar.
-        is_most = 2 * (ends[block.stop] - ends[block.start]) > ends[-1]
-        if block.is_furniture and not (is_most and block.has_headline and block.tag != "header"):
+    texts, blocks = [text for text, _ in reader.lines], reader.blocks
+    # Some pages wrap everything into a form, or into an element named after its sidebar.
+    wrappers = _around_headline(blocks, [*map(len, texts)])
+    depth_changes = [0] * (len(texts) + 1)
+    for block in blocks:
+        if block.is_furniture and (block not in wrappers or block.tag == "header"):
             depth_changes[block.start] += 1
             depth_changes[block.stop] -= 1
-    lines = zip(reader.lines, accumulate(depth_changes))
-    return (
-        [(text, FURNITURE if depth else level) for (text, level), depth in lines],
-        [(block.digest, block.is_box, block.start, block.stop) for block in reader.blocks],
+    depths = accumulate(depth_changes)
+    levels = [FURNITURE if depth else level for (_, level), depth in zip(reader.lines, depths)]
+
+    sizes = [len(text) * (level != FURNITURE) for text, level in zip(texts, levels)]
+    articles = [block for block in blocks if block.tag == "article" and block.has_headline]
+    stories = articles or [*_around_headline(blocks, sizes)][:1]
+    for line in {line for story in stories for line in range(story.start, story.stop)}:
+        levels[line] += 1
+    return [*zip(texts, levels)], [(b.digest, b.is_box, b.start, b.stop) for b in blocks]
+
+
+def _around_headline(blocks: list[_Element], sizes: list[int]) -> Collection[_Element]:
+    """The boxes that hold a headline, further lines and most of the text, innermost first."""
+    ends = [0, *accumulate(sizes)]
+    return dict.fromkeys(
+        block
+        for block in blocks
+        if block.has_headline and block.tag in _BOXES and block.stop - block.start > 1
+        if ends[block.stop] - ends[block.start] > _MIN_STORY_SHARE * ends[-1]
     )
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     level: int = UNMARKED
@@ -134,13 +152,18 @@ class _Reader(HTMLParser):
         parent = self._open[-1]
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         element = _Element(tag, parent.level, parent.is_muted or is_hidden or tag in _UNSEEN)
-        if tag in _BLOCKS:
-            names = " ".join([attrs[name] for name in ("class", "id", "role") if name in attrs])
-            words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+        names = " ".join([attrs[name] for name in ("class", "id", "role") if name in attrs])
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+        if tag not in _BLOCKS:
+            element.is_muted |= not words.isdisjoint(_ADVERT_WORDS)
+        else:
             own_level = _LEVELS.get(tag) or _LEVELS.get(attrs.get("role"), 0)
-            is_site_header = "header" in (tag, *words) and parent.level < IN_ARTICLE
+            is_outside = parent.level == UNMARKED and words.isdisjoint(_STORY_WORDS)
+            is_site_header = "header" in (tag, *words) and is_outside
             is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-            element.is_furniture = is_site_header or is_marked
+            is_reply = own_level == parent.level == IN_ARTICLE
+            is_part = tag not in ("html", "body")
+            element.is_furniture = is_part and (is_site_header or is_marked or is_reply)
             element.is_box = tag in _BOXES and not own_level
             element.has_headline = tag in ("h1", "main")
             element.level, element.start = max(parent.level, own_level), len(self.lines)

@@ -59,6 +59,9 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<form><div class='has-sidebar'><h1>Title</h1><p>Text</div></form>": "Title\nText",
         "<div><a>Home</a> | <a>Archive</a></div><div class=cookie-bar>OK?</div><p>Text": "Text",
         "</div></b><![if x]><p>a<![bad[ ]]></span><p class='": "a",
+        "<div><h1>Title</h1><p>The whole story</div><div><p>Me too": "Title\nThe whole story",
+        "<article><h1>A</h1>b <i class=ad>c</i><article>d</article></article><article>e": "A\nb",
+        "<body class=sidebar-left><div class=post-header>Title</div>Text": "Title\nText",
         "<div>" * 20_000 + "deep": "deep",
         f"<article><p>{long}<p>{long}": f"{long}\n{long}",
     }
