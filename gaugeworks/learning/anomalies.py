@@ -3,29 +3,34 @@
 The sensors of a machine mostly follow one hidden quantity, its load. A one-factor model learns
 how strongly each sensor does. The other sensors at the same moment then tell what a reading
 should have been, and its score is the miss in standard deviations.
+
+The model is fitted by expectation maximisation, after Rubin and Thayer, "EM algorithms for ML
+factor analysis" (1982). That needs only sums per sensor and per moment, so no pairs of sensors are
+formed and no task needs a whole machine.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.lineage import checkpoint
-from gaugeworks.operators.groups import Groups
+from gaugeworks.functions.numbers import is_finite
+from gaugeworks.functions.times import MICROS_PER_SECOND, utc_month_start
+from gaugeworks.lineage import materialize
+from gaugeworks.operators.groups import Groups, HotKeys
+from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.schemas import HEALTHY
 from gaugeworks.store.maintenance import with_fresh_labels
 
 MIN_SHARED_MOMENTS = 20
-_PASSES = 40
+
+# A machine has one model per calendar month, which follows slow drift.
+_SENSOR = ("tag_id", "month")
+_MOMENT = ("equipment_id", "month", "moment")
+_PASSES, _PASSES_WITHOUT_OFFENDERS = 6, 2
 # No sensor is taken to follow the load perfectly, which would make its scores explode.
 _MIN_NOISE = 0.01
-_SCORED = """
-    reading_id long, equipment_id long, tag_id long, micros long, value double,
-    n_peers int, expected_value double, score double
-"""
 
 
 def score_readings(
@@ -34,113 +39,122 @@ def score_readings(
     rules: QualityRules,
     moment_seconds: int = 10,
     threshold: float = 4.0,
-    readings_per_model: int = 100_000,
 ) -> DataFrame:
     """Score every reading of a machine that passes the single-sensor rules.
 
-    Readings within the same ``moment_seconds`` of the clock count as simultaneous. The score is
-    null where no other sensor spoke at that moment, or too few such moments exist to learn from.
-
-    A long history is cut into equal consecutive stretches with a model each. That follows slow
-    drift, and keeps the busiest machine from ending up in one task.
+    A moment lasts ``moment_seconds`` from the reading that breaks a machine's silence, so clocks
+    may lie a few seconds apart. The score is null where no other sensor spoke at that moment, or
+    the month has too few such moments to learn from.
     """
     machines = tags.select("tag_id", "equipment_id").dropna()
     labelled = with_fresh_labels(store.select("reading_id", "tag_id", "ts", "value"), rules)
     healthy = labelled.where(F.col("new_quality") == HEALTHY).join(machines, "tag_id")
-    readings = healthy.select(
-        "reading_id", "equipment_id", "tag_id", F.unix_micros("ts").alias("micros"), "value"
-    )
-    histories = (
-        Groups.of(checkpoint(readings), ["equipment_id"], ["micros", "reading_id"])
-        .with_position("place")
-        .with_aggregates(total=F.count("*"))
-    )
-    n_stretches = F.ceil(F.col("total") / readings_per_model)
-    stretches = histories.rows.select(
-        *readings.columns,
-        F.floor(F.col("micros") / (moment_seconds * 1e6)).alias("moment"),
-        F.floor((F.col("place") - 1) / F.col("total") * n_stretches).alias("stretch"),
-    )
-    scored = stretches.groupBy("equipment_id", "stretch").applyInPandas(
-        lambda stretch: _score_stretch(stretch, threshold), _SCORED
-    )
+    readings = _with_moments(healthy.drop("new_quality"), moment_seconds * MICROS_PER_SECOND)
+    visits = materialize(_shared_visits(readings))
+
+    # Unequal first loadings keep two opposed sensors from cancelling each other for ever.
+    first_loading = 0.3 + F.pmod(F.xxhash64("tag_id"), 1000) / 2000
+    model = visits.select(*_SENSOR).distinct()
+    model = model.withColumns({"loading": first_loading, "noise": F.lit(0.5)})
+    model = _fit(visits, model, _PASSES)
+
+    # A wrong reading makes its peers look wrong too. So the worst offender of each moment loses
+    # its vote, and all are judged again.
+    judged = _with_expectation(visits, model).withColumn("miss", _miss(F.col("standard")))
+    is_worst = F.col("miss") == F.max("miss").over(Window.partitionBy(*_MOMENT))
+    is_offender = is_worst & (F.col("miss") > threshold)
+    visits = materialize(judged.withColumn("votes", ~is_offender).select(*visits.columns))
+    model = _fit(visits.where("votes"), model, _PASSES_WITHOUT_OFFENDERS)
+
+    scored = attach(readings, _with_expectation(visits, model), [*_MOMENT, "tag_id"])
+    score = _miss((F.col("value") - F.col("centre")) / F.col("scale"))
     return scored.select(
         "reading_id",
         "equipment_id",
         "tag_id",
-        F.timestamp_micros("micros").alias("ts"),
+        "ts",
         "value",
-        "n_peers",
-        "expected_value",
-        "score",
-        F.coalesce(F.col("score") > threshold, F.lit(False)).alias("is_anomaly"),
+        F.zeroifnull("n_peers").cast("int").alias("n_peers"),
+        (F.col("centre") + F.col("scale") * F.col("expected")).alias("expected_value"),
+        score.alias("score"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def _score_stretch(readings: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    readings = readings.sort_values("reading_id", ignore_index=True)
-    sensor, moment = (pd.factorize(readings[name])[0] for name in ("tag_id", "moment"))
-    values = readings["value"].to_numpy()
-    centre = _means(sensor, values)
-    scale = np.sqrt(_means(sensor, (values - centre) ** 2))
-
-    # A sensor that speaks several times in one moment still has only one vote.
-    visit = pd.factorize(sensor * (moment.max() + 1) + moment)[0]
-    vote = np.where(np.isfinite(scale) & (scale > 0), 1 / np.bincount(visit)[visit], 0.0)
-    shared = vote * (_sums(moment, vote) > 1.5)
-    vote = shared * (_sums(sensor, shared) > MIN_SHARED_MOMENTS - 0.5)
-    is_scorable = vote > 0
-    standard = np.divide(values - centre, scale, out=np.zeros_like(values), where=is_scorable)
+def _with_moments(readings: DataFrame, width: int) -> DataFrame:
+    """Add ``month`` and ``moment``. Moments are counted off from the end of the last silence."""
+    order = ["micros", "reading_id"]
+    times = {"month": utc_month_start("ts"), "micros": F.unix_micros("ts")}
+    timed = materialize(readings.withColumns(times))
+    machines = HotKeys.find(timed, ["equipment_id", "month"])
+    spaced = Groups.of(timed, machines, order).with_max_before("previous", "micros").rows
+    continues = F.coalesce(F.col("micros") - F.col("previous") < width, F.lit(False))
+    spaced = spaced.withColumn("opens", F.when(~continues, F.col("micros")))
+    started = Groups.of(spaced, machines, order).with_max_before("opened", "opens").rows
+    moment = F.col("micros") - (F.col("micros") - F.coalesce("opens", "opened")) % width
+    return materialize(started.select(*readings.columns, "month", moment.alias("moment")))
+
+
+def _shared_visits(readings: DataFrame) -> DataFrame:
+    """Each varying sensor's mean ``standard`` value at each moment that it shares with another."""
+    spreads = readings.groupBy(*_SENSOR).agg(
+        F.avg("value").alias("centre"), F.stddev_pop("value").alias("scale")
+    )
+    varying = spreads.where(is_finite("scale") & (F.col("scale") > 0))
+    means = readings.groupBy(*_MOMENT, "tag_id").agg(F.avg("value").alias("mean"))
+    visits = attach(means, varying, _SENSOR, "inner")
+    visits = visits.withColumn("company", F.count("*").over(Window.partitionBy(*_MOMENT)))
+    shared = visits.where(F.col("company") > 1)
+    regulars = shared.groupBy(*_SENSOR).count().where(F.col("count") >= MIN_SHARED_MOMENTS)
+    standard = (F.col("mean") - F.col("centre")) / F.col("scale")
+    known = attach(shared, regulars, _SENSOR, "left_semi")
+    return known.withColumns({"standard": standard, "votes": F.lit(True)}).drop("mean", "company")
+
+
+def _fit(visits: DataFrame, model: DataFrame, n_passes: int) -> DataFrame:
+    """Improve each sensor's ``loading`` and ``noise``. All passes share one shuffle by moment."""
+    moment = Window.partitionBy(*_MOMENT)
+    doubt = 1 / (1 + F.sum(_precision()).over(moment))
+    load = doubt * F.sum(_evidence()).over(moment)
+    # Scaling the load to unit variance in every pass makes a few passes enough.
+    spread = F.sqrt(F.avg(F.col("load") ** 2 + F.col("doubt")))
+    loading = F.avg(F.col("standard") * F.col("load")) / spread
+    noise = F.greatest(F.avg(F.col("standard") ** 2) - loading**2, F.lit(_MIN_NOISE))
+    by_moment = visits.select(*_MOMENT, "tag_id", "standard").repartition(*_MOMENT).persist()
+    try:
+        for _ in range(n_passes):
+            loads = attach(by_moment, model, _SENSOR).withColumns({"doubt": doubt, "load": load})
+            sensors = loads.groupBy(*_SENSOR)
+            model = materialize(sensors.agg(loading.alias("loading"), noise.alias("noise")))
+    finally:
+        by_moment.unpersist()
+    return model
+
+
+def _with_expectation(visits: DataFrame, model: DataFrame) -> DataFrame:
+    """Add what the ``n_peers`` with a vote lead one to expect of a visit, and its ``variance``."""
+
+    def from_peers(term: Column) -> Column:
+        own = F.when(F.col("votes"), term).otherwise(0)
+        return F.sum(own).over(Window.partitionBy(*_MOMENT)) - own
+
+    sums = {"n_peers": F.lit(1), "precision": _precision(), "evidence": _evidence()}
+    summed = attach(visits, model, _SENSOR).withColumns({n: from_peers(t) for n, t in sums.items()})
+    return summed.selectExpr(
+        *visits.columns,
+        "n_peers",
+        "if(n_peers > 0, loading * evidence / (1 + precision), NULL) AS expected",
+        "noise + loading * loading / (1 + precision) AS variance",
+    )
 
-    def judge(vote: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        def from_peers(terms: np.ndarray | float) -> np.ndarray:
-            return _sums(moment, vote * terms) - _sums(visit, vote * terms)
 
-        loading, noise = _fit_one_factor(sensor, moment, standard, vote)
-        doubt = 1 / (1 + from_peers(loading**2 / noise))
-        expected = loading * doubt * from_peers(loading / noise * standard)
-        score = np.abs(standard - expected) / np.sqrt(noise + loading**2 * doubt)
-        return np.rint(from_peers(1.0)).astype(np.int32), expected, score
+def _precision() -> Column:
+    return F.col("loading") ** 2 / F.col("noise")
 
-    # A wrong reading makes its peers look wrong too. So the worst offender of each moment loses
-    # its vote, and all are judged again.
-    _, _, score = judge(vote)
-    is_worst = score == pd.Series(score).groupby(moment).transform("max").to_numpy()
-    n_peers, expected, score = judge(vote * ~(is_worst & (score > threshold)))
-    is_scored = is_scorable & (n_peers > 0)
-    return readings.drop(columns=["moment", "stretch"]).assign(
-        n_peers=n_peers,
-        expected_value=np.where(is_scored, centre + scale * expected, np.nan),
-        score=np.where(is_scored, score, np.nan),
-    )
 
+def _evidence() -> Column:
+    return F.col("loading") / F.col("noise") * F.col("standard")
 
-def _fit_one_factor(
-    sensor: np.ndarray, moment: np.ndarray, standard: np.ndarray, vote: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each reading's sensor's loading and noise variance, by expectation maximisation.
 
-    After Rubin and Thayer, "EM algorithms for ML factor analysis" (1982). It needs only sums per
-    sensor and per moment, so gaps are no obstacle and no pairs of sensors are formed.
-    """
-    n_votes = np.maximum(np.bincount(sensor, vote), 1)
-    energy = np.bincount(sensor, vote * standard**2)
-    loading, noise = np.full((2, len(n_votes)), 0.5)
-    evidence = vote * standard
-    for _ in range(_PASSES if vote.any() else 0):
-        doubt = 1 / (1 + np.bincount(moment, vote * (loading**2 / noise)[sensor]))
-        load = doubt * np.bincount(moment, evidence * (loading / noise)[sensor])
-        agreement = np.bincount(sensor, evidence * load[moment])
-        exposure = np.bincount(sensor, vote * (load**2 + doubt)[moment])
-        loading = agreement / np.maximum(exposure, 1e-12)
-        noise = np.maximum((energy - loading * agreement) / n_votes, _MIN_NOISE)
-    return loading[sensor], noise[sensor]
-
-
-def _sums(group: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """For each row, the sum of ``terms`` over its group."""
-    return np.bincount(group, terms)[group]
-
-
-def _means(group: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return _sums(group, terms) / np.bincount(group)[group]
+def _miss(standard: Column) -> Column:
+    return F.abs(standard - F.col("expected")) / F.sqrt("variance")

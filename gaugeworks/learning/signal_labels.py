@@ -1,23 +1,25 @@
-"""Recognising what a sensor measures from its values alone."""
+"""Recognising what a sensor measures from its values alone.
+
+Sensors that measure the same lie close together in level and spread. Many randomly shifted grids,
+from coarse to fine, are laid over these features, after the random binning of Rahimi and Recht
+(2007). Each cell votes for its commonest label, the louder the purer it is. Training is counting,
+so the number of labels does not matter.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from random import Random
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.learning.training import SEED, fixed_layout
+from gaugeworks.learning.training import SEED
 from gaugeworks.lineage import checkpoint
-from gaugeworks.operators.frames import union_all
+from gaugeworks.operators.joins import attach
 from gaugeworks.operators.numbering import number_rows
 from gaugeworks.operators.quantiles import histogram, order_statistics, percentile_rank
 from gaugeworks.series.sampling import measured
-from gaugeworks.session import run_together
 from gaugeworks.store.tables import Table
 
 LABEL_ACCURACY = Table(
@@ -26,9 +28,8 @@ LABEL_ACCURACY = Table(
 
 MIN_VALUES = 10
 N_FOLDS = 3
-# Labels are free text, and a forest grows with their number. It learns only the commonest.
-MAX_LABELS = 500
-_FOREST = {"numTrees": 12, "maxDepth": 8, "maxBins": 64, "impurity": "entropy"}
+# Features are logarithms, so the finest cells tell values apart that differ by about 2 percent.
+_CELL_WIDTHS = [4 * 0.9**step for step in range(52)]
 _PERCENTILES = (10, 25, 50, 75, 90)
 
 
@@ -51,16 +52,22 @@ class LabelSuggestions:
 def suggest_labels(store: DataFrame, tags: DataFrame) -> LabelSuggestions:
     """Predict a signal label for every sensor with enough values.
 
-    Sensors are dealt into folds, and each fold is predicted by a random forest trained on the
-    others. So a prediction that differs from the known label is evidence of a wrong label.
+    Sensors are dealt into folds, and each fold is predicted by the votes of the others.
+    So a prediction that differs from the known label is evidence of a wrong label.
     """
     known = tags.select("tag_id", F.nullif("signal_label", "name").alias("known_label"))
     described = checkpoint(_features(store).join(known, "tag_id"))
     # Dealing in label order puts sensors of every label into every fold.
     dealt, _ = number_rows(described, ["known_label", F.xxhash64("tag_id"), "tag_id"], "turn")
-    examples, _ = fixed_layout(dealt.withColumn("fold", F.col("turn") % N_FOLDS), "tag_id")
-    folds = [partial(_predict_fold, examples, fold) for fold in range(N_FOLDS)]
-    return LabelSuggestions(checkpoint(union_all(run_together(store.sparkSession, *folds))))
+    fold = (F.col("turn") % N_FOLDS).alias("fold")
+    members = dealt.select("tag_id", "known_label", fold, F.explode(_cells()).alias("cell"))
+    heard = attach(members, _votes(members), ["cell", "fold"], "inner")
+    tallies = heard.groupBy("tag_id", "label").agg(F.sum("weight").alias("weight"))
+    winners = tallies.groupBy("tag_id").agg(F.max(F.struct("weight", "label")).alias("winner"))
+    predicted = dealt.join(winners, "tag_id", "left").selectExpr(
+        "tag_id", "n_values", "known_label", "winner.label AS predicted_label"
+    )
+    return LabelSuggestions(checkpoint(predicted))
 
 
 def _accuracy() -> Column:
@@ -79,28 +86,34 @@ def _features(store: DataFrame) -> DataFrame:
     def level(percent: int) -> Column:
         return F.signum(f"p{percent}") * F.log1p(F.abs(f"p{percent}"))
 
-    features = F.array(
-        *map(level, _PERCENTILES),
-        level(75) - level(25),
-        level(90) - level(10),
-        F.col("n_distinct") / F.col("n_values"),
-    )
+    def spread(low: int, high: int) -> Column:
+        return F.log(level(high) - level(low) + 1e-4) / 4
+
     return sensors.where(F.col("n_values") >= MIN_VALUES).select(
-        "tag_id", "n_values", array_to_vector(features).alias("features")
+        "tag_id",
+        "n_values",
+        F.array(*map(level, _PERCENTILES)).alias("levels"),
+        F.array(spread(25, 75), spread(10, 90), F.expr("n_distinct / n_values")).alias("shapes"),
     )
 
 
-def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
-    held_out = examples.where(F.col("fold") == fold)
-    training = examples.where((F.col("fold") != fold) & F.isnotnull("known_label"))
-    by_frequency = training.groupBy("known_label").count().orderBy(F.desc("count"), "known_label")
-    labels = [label for label, _ in by_frequency.take(MAX_LABELS)]
-    if len(labels) < 2:
-        only_label = F.lit(next(iter(labels), None)).cast("string")
-        predicted = held_out.withColumn("predicted_label", only_label)
-    else:
-        indexer = StringIndexerModel.from_labels(labels, "known_label", "label", "skip")
-        forest = RandomForestClassifier(**_FOREST, seed=SEED).fit(indexer.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-        predicted = naming.transform(forest.transform(held_out))
-    return predicted.select("tag_id", "n_values", "known_label", "predicted_label")
+def _cells() -> Column:
+    """A sensor's cell in each grid over one level and one shape, and one cell that holds all."""
+    chance, cells = Random(SEED), ["0L"]
+    for grid, width in enumerate(_CELL_WIDTHS):
+        axes = f"levels[{grid} % size(levels)]", f"shapes[{grid} % size(shapes)]"
+        places = [f"floor({axis} / {width}D + {chance.random()}D)" for axis in axes]
+        cells.append(f"xxhash64({grid}, {', '.join(places)})")
+    return F.expr(f"array({', '.join(cells)})")
+
+
+def _votes(members: DataFrame) -> DataFrame:
+    """Per cell and fold, the commonest ``label`` of the other folds and its whole ``weight``."""
+    other_folds = F.array_remove(F.lit(list(range(N_FOLDS))).cast("array<long>"), F.col("fold"))
+    teachers = members.where(F.isnotnull("known_label")).withColumn("fold", F.explode(other_folds))
+    counts = teachers.groupBy("cell", "fold", "known_label").count()
+    purity = F.max("count") / (F.sum("count") + 1)
+    return counts.groupBy("cell", "fold").agg(
+        F.max(F.struct("count", "known_label"))["known_label"].alias("label"),
+        F.ceil(purity**2 * 1e6).alias("weight"),
+    )

@@ -16,6 +16,7 @@ from gaugeworks import plain_sql
 from gaugeworks.learning import queries as learning
 from gaugeworks.learning.anomalies import score_readings
 from gaugeworks.learning.signal_labels import suggest_labels
+from gaugeworks.operators.groups import MAX_GROUP_ROWS_SETTING
 from gaugeworks.quality.queries import approx_distinct_readings
 from gaugeworks.series.queries import approx_robust_stats
 from gaugeworks.snapshot import Snapshot
@@ -122,8 +123,16 @@ def test_no_sensor_is_predicted_from_its_own_label(spark):
     assert predictions("flow", "name") == [(None, "flow"), ("flow", None)]
 
 
-@pytest.mark.parametrize("readings_per_model", [100_000, 500])
-def test_readings_that_break_the_pattern_stand_out(spark, readings_per_model):
+def test_every_one_of_hundreds_of_labels_can_be_predicted(spark):
+    readings = spark.range(600 * 3 * 10).selectExpr("id AS reading_id", "id div 10 AS tag_id")
+    value = F.expr("pow(1.2D, tag_id div 3 + 20) * (1 + reading_id % 10 / 1e4 + tag_id % 3 / 1e3)")
+    store = readings.withColumns({"ts": F.timestamp_seconds("reading_id"), "value": value})
+    tags = spark.range(600 * 3).selectExpr("id tag_id", "'' name", "hex(id div 3) signal_label")
+    assert suggest_labels(store, tags).accuracy() == 1
+
+
+@pytest.mark.parametrize("first_second", [0, 8], ids=["within ten seconds", "across the ten"])
+def test_readings_that_break_the_pattern_stand_out(spark, first_second):
     """Four sensors follow one load. Now and then one shows a value from the opposite load."""
     rnd, rows, planted = Random(1), [], set()
     for step in range(400):
@@ -131,18 +140,34 @@ def test_readings_that_break_the_pattern_stand_out(spark, readings_per_model):
         for tag_id, gain in enumerate([5, -2, 40, 1]):
             is_planted = abs(load) > 0.8 and step % 12 == tag_id * 3 and rnd.random() < 0.25
             value = 100 + gain * ((-load if is_planted else load) + rnd.gauss(0, 0.08))
-            ts = datetime(2024, 1, 1) + timedelta(minutes=step, seconds=tag_id)
+            ts = datetime(2024, 1, 1) + timedelta(minutes=step, seconds=first_second + tag_id)
             planted |= {len(rows)} if is_planted else set()
             rows.append((len(rows), tag_id, ts, value))
     tags = frame(spark, "tag_id long, equipment_id long", [(tag_id, 7) for tag_id in range(4)])
     store = frame(spark, STORE, rows)
-    scored = score_readings(store, tags, plant.RULES, readings_per_model=readings_per_model)
-    assert scored.count() == len(rows), "every reading passes the single-sensor rules"
+    scored = score_readings(store, tags, plant.RULES)
+    assert scored.where("n_peers > 0").count() == len(rows), "every reading is healthy and scored"
     flagged = {reading_id for (reading_id,) in tuples(scored.where("is_anomaly"), "reading_id")}
     assert len(planted) >= 8 and planted <= flagged
     assert len(flagged - planted) <= len(planted) / 4
 
 
+def test_scores_do_not_depend_on_how_a_huge_machine_is_shared_out(spark):
+    store = spark.range(6000 * 30).selectExpr(
+        "id AS reading_id",
+        "id % 6000 AS tag_id",
+        "timestamp_seconds(1704067209 + id div 6000 * 60 + id % 3) AS ts",
+        "100 + sin(id div 6000) + hash(id) / 5e10 AS value",
+    )
+    tags = spark.range(6000).selectExpr("id AS tag_id", "7L AS equipment_id")
+    totals = []
+    for limit in ("1000000", "20000"):
+        with settings(spark, {MAX_GROUP_ROWS_SETTING: limit}):
+            scored = score_readings(store, tags, plant.RULES)
+            totals += tuples(scored.agg(F.count("score"), F.sum("score")))
+    assert totals[0][0] == 6000 * 30 and totals[0] == pytest.approx(totals[1])
+
+
 def test_scores_are_finite_or_absent(spark, folder):
     scored = learning.learn_equipment_anomalies(spark, str(folder))
     rows = records(scored)
