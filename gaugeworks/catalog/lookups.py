@@ -74,6 +74,13 @@ class Catalog:
         flat = materialize(self.hierarchy())
         return rows.join(flat, "tag_id", "left").select(*rows.columns, *flat.drop("tag_id").columns)
 
+    def ids(self) -> DataFrame:
+        """Every asset, equipment and tag ``id``, under the ``column_name`` that readings use."""
+        return union_all(
+            table.select(F.lit(name).alias("column_name"), F.col(name).alias("id"))
+            for name, table in zip(ID_COLUMNS, (self.assets, self.equipment, self.tags))
+        )
+
     def with_id_check(self, rows: DataFrame) -> DataFrame:
         """Add ``ids_known``: whether the row's asset, equipment and tag id are all catalogued."""
         for name, table in zip(ID_COLUMNS, (self.assets, self.equipment, self.tags)):

@@ -15,12 +15,13 @@ from gaugeworks.jobs import state
 from gaugeworks.operators.frames import empty_frame
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
 from gaugeworks.plans.folders import ingest_folder
+from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.registry import all_queries
 from gaugeworks.session import build_session
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import ENVIRONMENTS, Warehouse
-from gaugeworks.streaming.ingestion import serve_notices, watch_folder
+from gaugeworks.streaming.ingestion import serve_notices, serve_spool, watch_folder
 from gaugeworks.streaming.replay import catch_up
 from gaugeworks.tenants import Tenants
 
@@ -56,8 +57,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the files of a landing folder as they appear."""
-    rules, warehouse = QualityRules(options.as_of), _warehouse(spark, options)
-    _run_stream(watch_folder(options.landing, _tenants(spark, options), warehouse, rules), options)
+    writer = watch_folder(
+        options.landing,
+        _tenants(spark, options),
+        _warehouse(spark, options),
+        QualityRules(options.as_of),
+        unlisted=not options.listed_only,
+    )
+    _run_stream(writer, options)
 
 
 def _work(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,6 +79,23 @@ def _work(spark: SparkSession, options: argparse.Namespace) -> None:
     _run_stream(writer, options)
 
 
+def _spool(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest the spooled files that the notices in a message table point to."""
+    writer = serve_spool(
+        spark.readStream.schema(schemas.QUEUE_MESSAGES).parquet(options.queue),
+        options.root,
+        _tenants(spark, options),
+        _warehouse(spark, options),
+        QualityRules(options.as_of),
+    )
+    _run_stream(writer, options)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder of exported CSV chunks into a warehouse that has their catalog."""
+    return load_chunk_files(options.chunks, _warehouse(spark, options))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bulk-load a table of CSV chunks that carry catalog ids."""
     requests = _read(spark, options.requests, schemas.LOAD_REQUESTS)
@@ -140,13 +164,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    ingest = command(_ingest, store, tenants, rules, output)
-    ingest.add_argument("landing")
-    ingest.add_argument("--listed-only", action="store_true", help="skip empty, _* and .* files")
-    command(_watch, store, tenants, rules, stream).add_argument("landing")
-    work = command(_work, store, tenants, rules, stream)
-    work.add_argument("queue")
-    work.add_argument("uploads")
+    for run, last in ((_ingest, output), (_watch, stream)):
+        land = command(run, store, tenants, rules, last)
+        land.add_argument("landing")
+        land.add_argument("--listed-only", action="store_true", help="skip empty, _* and .* files")
+    for run, files in ((_work, "uploads"), (_spool, "root")):
+        work = command(run, store, tenants, rules, stream)
+        work.add_argument("queue")
+        work.add_argument(files)
+    command(_restore, store, output).add_argument("chunks")
     load = command(_load, store, tenants, output)
     load.add_argument("requests")
     load.add_argument("--keep-repeats", action="store_true", help="also store known readings")

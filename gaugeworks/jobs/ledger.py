@@ -36,9 +36,11 @@ class Attempt:
     started: float
 
     @classmethod
-    def start(cls, warehouse: Warehouse, jobs: DataFrame) -> Attempt:
-        """Log the jobs as running, and as submitted if they were never opened."""
-        started = time.monotonic()
+    def start(cls, warehouse: Warehouse, jobs: DataFrame, started: float) -> Attempt:
+        """Log the jobs as running, and as submitted if they were never opened.
+
+        ``started`` is the monotonic time at which work on their files began.
+        """
         running = warehouse.read(tables.JOB_EVENTS).where(F.col("status") == RUNNING)
         is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
         updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
@@ -53,10 +55,12 @@ class Attempt:
     def finish(self, results: DataFrame) -> DataFrame:
         """Log each job's final status, then record and return its result. It never runs again.
 
-        The jobs ran together, so each one's duration is that of the whole attempt.
+        The jobs ran together, so they share the attempt's time by their numbers of records.
         """
-        elapsed = round(time.monotonic() - self.started, 2)
-        timed = results.withColumn("duration_seconds", F.lit(elapsed))
+        n_jobs, n_records = results.agg(F.count("*"), F.sum("records_processed")).first()
+        share = F.col("records_processed") / n_records if n_records else F.lit(1 / n_jobs)
+        elapsed = time.monotonic() - self.started
+        timed = results.withColumn("duration_seconds", F.round(share * elapsed, 2))
         outcome = F.struct("records_processed", "batches_loaded", "errors", "duration_seconds")
         self.append(tables.JOB_EVENTS, _status_events(timed, outcome.alias("outcome")))
         self.append(tables.JOB_RESULTS, timed)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import base_name
 from gaugeworks.operators.frames import with_computed
+from gaugeworks.sources.spool import spool_path
 
 NOTICE, QUALITY, BAD = "notice", "quality", "bad"
 UPLOAD_QUEUE_PREFIX = "upload."
@@ -66,7 +67,7 @@ def notice_messages(files: DataFrame) -> DataFrame:
     body = F.struct(
         "job_id",
         "tenant",
-        F.concat_ws("/", "tenant", "file_name").alias("file_path"),
+        spool_path("job_id", "file_name").alias("file_path"),
         base_name("file_name").alias("filename"),
     )
     return files.select(
@@ -91,7 +92,8 @@ def _parse_object(body: Column) -> Column:
     """The known fields of a JSON object as variants, which keep their JSON type.
 
     Spark's parser stops after the first value and keeps what it read of a truncated one. The
-    body is therefore put in an envelope, whose closing field is reached only if it is whole.
+    body is therefore put in an envelope, whose closing field is reached only if it is whole. A body
+    that adds members of its own to the envelope does not also pass as the one element of an array.
     """
     fields = ", ".join(f"{name}: variant" for name in (*NOTICE_FIELDS, *EVENT_COUNTS))
     size = F.octet_length(body)
@@ -100,7 +102,9 @@ def _parse_object(body: Column) -> Column:
         f"body struct<{fields}>, size int",
         _STRICT_JSON,
     )
-    return F.get(F.filter(F.array(envelope), lambda read: read["size"] == size), 0)["body"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    whole = F.filter(F.array(envelope), lambda read: (read["size"] == size) & is_one_value)
+    return F.get(whole, 0)["body"]
 
 
 def _field(name: str, sql_type: str) -> Column:

@@ -12,6 +12,7 @@ from gaugeworks.operators.frames import union_all
 from gaugeworks.quality import findings
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.schemas import PARSE, STORED, UNKNOWN_ID, UPLOAD
+from gaugeworks.session import run_together
 from gaugeworks.store import tables
 
 _JOB = ("job_id", "upload_id", "arrival", "submitted_at", "tenant", "file_name", "layout")
@@ -20,9 +21,13 @@ _UNKNOWN_ID_RULE = 9
 
 
 def jobs_of(channels: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """One job per file, with its ``problem`` and ``failure`` if it could not be converted."""
+    """One job per file, with its ``problem`` and ``failure`` if it could not be converted.
+
+    A rejected job that is marked ``is_silent`` gets no quality event.
+    """
     files = channels.groupBy(*_JOB).agg(F.max("failure").alias("failure"))
     jobs = files.withColumn("problem", F.when(F.isnotnull("failure"), PARSE))
+    jobs = jobs.withColumn("is_silent", F.lit(False))
     return jobs if rejected is None else union_all([jobs, rejected])
 
 
@@ -46,13 +51,17 @@ def report_outcomes(attempt: Attempt, labelled: DataFrame, rules: QualityRules)
     # A file that failed has no batches, so its one row carries the failure instead.
     joined = attempt.jobs.join(batches, "arrival", "left")
     parts = checkpoint(joined.withColumn("findings", F.coalesce("findings", failure_findings())))
-    totals = parts.groupBy(*_JOB, "problem").agg(
+    totals = parts.groupBy(*_JOB, "problem", "is_silent").agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in (*EVENT_COUNTS, "records_loaded")],
         F.count_if(F.col("records_loaded") > 0).alias("batches_loaded"),
         findings.ordered_errors("batch_month").alias("errors"),
     )
-    results = checkpoint(totals.withColumn("status", findings.job_status()))
-    attempt.append(tables.FINDINGS, parts.select("*", F.inline("findings")))
-    events = quality_messages(results.withColumnRenamed("file_name", "filename"))
+    results, _ = run_together(
+        labelled.sparkSession,
+        lambda: checkpoint(totals.withColumn("status", findings.job_status())),
+        lambda: attempt.append(tables.FINDINGS, parts.select("*", F.inline("findings"))),
+    )
+    announced = results.where(~F.col("is_silent").eqNullSafe(True))
+    events = quality_messages(announced.withColumnRenamed("file_name", "filename"))
     attempt.append(tables.QUALITY_EVENTS, events)
     return results

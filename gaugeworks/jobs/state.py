@@ -17,18 +17,34 @@ def current_jobs(events: DataFrame) -> DataFrame:
     """One row per submitted job, with its latest status and its latest outcome.
 
     A job begins at its first ``PENDING`` event, and earlier events are ignored. An update without
-    an outcome keeps the old one. The fold uses only minima and maxima, so it is not affected by
-    redelivered or late events and works on a stream just the same.
+    an outcome keeps the old one.
+    """
+    return jobs_at(milestones(events))
+
+
+def milestones(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per job, the three events that decide its state, also counting ``earlier`` milestones.
+
+    The fold uses only minima and maxima, so it is not affected by redelivered or late events.
     """
 
     def event(*fields: str) -> Column:
         return F.struct(*_EVENT_ORDER, *fields)
 
-    folded = events.groupBy("job_id").agg(
-        F.min(F.when(F.col("status") == PENDING, event("tenant", "file_name"))).alias("submission"),
-        F.max(event("status")).alias("latest"),
-        F.max(F.when(F.isnotnull("outcome"), event("outcome"))).alias("result"),
+    candidates = events.select(
+        "job_id",
+        F.when(F.col("status") == PENDING, event("tenant", "file_name")).alias("submission"),
+        event("status").alias("latest"),
+        F.when(F.isnotnull("outcome"), event("outcome")).alias("result"),
     )
+    if earlier is not None:
+        candidates = candidates.unionByName(earlier)
+    folds = {"submission": F.min, "latest": F.max, "result": F.max}
+    return candidates.groupBy("job_id").agg(*[fold(n).alias(n) for n, fold in folds.items()])
+
+
+def jobs_at(folded: DataFrame) -> DataFrame:
+    """The state of each submitted job, from its milestones."""
     outcome = F.when(_place("result.") >= _place("submission."), F.col("result.outcome"))
     jobs = folded.where(F.isnotnull("submission")).withColumn("outcome", outcome)
     errors = F.when(F.isnotnull("outcome"), F.coalesce("outcome.errors", F.array()))

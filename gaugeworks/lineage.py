@@ -39,12 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a large result that several later steps read in full."""
+    """Compute ``rows`` once, for a large result that several later steps read in full.
+
+    Within :func:`temporary_tables` it becomes such a table, since a checkpoint would outlive them.
+    """
+    if _scope.get():
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, for lookup tables and the steps of a loop.
 
     Unlike a checkpoint, the table has an exact size on disk, so Spark broadcasts it only if it
@@ -52,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -52,9 +52,9 @@ class HotKeys:
         limit = max_group_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        hot = checkpoint(sizes.where(F.col("count") > limit * fraction))
-        if hot.isEmpty():
-            return cls(tuple(keys), hot.drop("count"), 0, 0)
+        hot = sizes.where(F.col("count") > limit * fraction)
+        if hot.isEmpty() or (hot := checkpoint(hot)).isEmpty():
+            return cls(tuple(keys), hot.drop("count").limit(0), 0, 0)
         n_groups, n_sampled = hot.agg(F.count("*"), F.sum("count")).first()
         table = broadcast_if_small(hot.drop("count"), n_groups)
         return cls(tuple(keys), table, n_groups, int(n_sampled / fraction))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import Groups, max_group_rows
+from gaugeworks.operators.joins import attach
 
 
 def grant_in_order(claims: DataFrame, scope: str) -> DataFrame:
@@ -20,19 +20,30 @@ def grant_in_order(claims: DataFrame, scope: str) -> DataFrame:
 
     Two exact steps take turns until nothing is open. The first grants, everywhere at once, each
     claim that is the earliest for both of its identifiers; this usually settles everything. It
-    would crawl along a long chain of overlapping claims, so the second serves a bounded number
-    of each scope's earliest open claims one by one.
+    would crawl along a long chain of overlapping claims, so the second serves each chain's claims
+    one by one, different chains side by side. Only a giant chain takes more than one turn.
     """
     still_open = materialize(claims)
     granted = [still_open.limit(0)]
-    steps = cycle([_uncontested, _served_one_by_one])
     while not still_open.isEmpty():
-        winners = materialize(next(steps)(still_open, scope))
-        granted.append(winners)
+        if len(granted) == 2:
+            still_open = materialize(with_lanes(still_open, scope))
+        step = _uncontested if len(granted) % 2 else _served_one_by_one
+        granted.append(materialize(step(still_open, scope)))
         for held in ([scope, "name"], [scope, "code"]):
-            still_open = still_open.join(winners.select(*held), held, "left_anti")
+            still_open = still_open.join(granted[-1].select(*held), held, "left_anti")
         still_open = materialize(still_open)
-    return union_all(granted)
+    return union_all(granted).drop("_lane")
+
+
+def with_lanes(claims: DataFrame, scope: str) -> DataFrame:
+    """Deal whole chains of overlapping claims over one ``_lane`` per shuffle partition."""
+    ends = {f"_{end}": F.xxhash64(scope, F.lit(end), end) for end in ("name", "code")}
+    linked = claims.withColumns(ends)
+    roots = connected_components(linked, *ends).toDF("_name", "_root")
+    n_lanes = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.pmod(F.coalesce("_root", "_name"), n_lanes)
+    return attach(linked, roots, ["_name"]).select(*claims.columns, lane.alias("_lane"))
 
 
 def _uncontested(claims: DataFrame, scope: str) -> DataFrame:
@@ -48,14 +59,14 @@ def _served_one_by_one(claims: DataFrame, scope: str) -> DataFrame:
 
     def serve(queue: pd.DataFrame) -> pd.DataFrame:
         names, codes, served = set(), set(), []
-        for claim in queue.sort_values("place").itertuples():
-            if claim.name not in names and claim.code not in codes:
-                names.add(claim.name)
-                codes.add(claim.code)
-                served.append(claim.Index)
+        for row, within, name, code in queue.sort_values("place")[pair].itertuples():
+            if (within, name) not in names and (within, code) not in codes:
+                names.add((within, name))
+                codes.add((within, code))
+                served.append(row)
         return queue.loc[served, pair]
 
-    queues = Groups.of(claims, [scope], ["priority", "name", "code"]).with_position("place").rows
+    queues = Groups.of(claims, ["_lane"], ["priority", "name", "code"]).with_position("place").rows
     fronts = queues.where(F.col("place") <= max_group_rows(claims.sparkSession))
-    served = fronts.select(*pair, "place").groupBy(scope).applyInPandas(serve, claims[pair].schema)
-    return claims.join(served, pair, "left_semi")
+    lanes = fronts.select(*pair, "place", "_lane").groupBy("_lane")
+    return claims.join(lanes.applyInPandas(serve, claims[pair].schema), pair, "left_semi")

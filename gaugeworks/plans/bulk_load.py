@@ -5,6 +5,8 @@ Chunks are trusted: their readings are stored without quality checks, under thei
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +15,24 @@ from gaugeworks.functions.numbers import parse_id, parse_number
 from gaugeworks.functions.text import cell_at, position_of
 from gaugeworks.functions.times import parse_time
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.frames import with_computed
+from gaugeworks.operators.frames import union_all, with_computed
+from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import is_healthy
 from gaugeworks.schemas import HEALTHY
+from gaugeworks.session import run_together
 from gaugeworks.sources.delimited import csv_lines, read_chunks
 from gaugeworks.store.readings import merge_readings, store_readings
-from gaugeworks.store.tables import LOAD_RESULTS
+from gaugeworks.store.tables import LOAD_REJECTIONS, LOAD_RESULTS
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import with_segment
 
-LOADED = "loaded"
+LOADED, FAILED_CHUNK = "loaded", "failed"
 REQUIRED_COLUMNS = ("timestamp", "value", *ID_COLUMNS)
 
 
 def load_chunks(requests: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append every line of the acceptable requests, repeats included; return each one's result."""
-    results, readings = _check(requests, profiles, warehouse.catalog)
-    store_readings(warehouse, readings)
-    warehouse.append(LOAD_RESULTS, results)
-    return results
+    return _load(requests, profiles, warehouse, store_readings)
 
 
 def merge_chunks(requests: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -41,17 +42,32 @@ def merge_chunks(requests: DataFrame, profiles: DataFrame, warehouse: Warehouse)
     offers the same readings again, which are then no longer new.
     """
     unfinished = warehouse.missing_from(LOAD_RESULTS, requests)
-    results, readings = _check(unfinished, profiles, warehouse.catalog)
-    merge_readings(warehouse, readings)
+    return _load(unfinished, profiles, warehouse, merge_readings)
+
+
+def _load(
+    requests: DataFrame,
+    profiles: DataFrame,
+    warehouse: Warehouse,
+    store: Callable[[Warehouse, DataFrame], object],
+) -> DataFrame:
+    """Store the acceptable requests and record why the others are not, then record all results."""
+    lines, catalog = checkpoint(_parse(with_segment(requests, profiles))), warehouse.catalog
+    results = materialize(_results(lines, catalog))
+    is_loaded = F.col("status") == LOADED
+    readings = lines.where("kept").join(results.where(is_loaded), "request_id", "left_semi")
+    readings = readings.selectExpr("*", "request_id AS source_id", "line_no AS source_row")
+    refused = lines.join(results.where(~is_loaded).select("request_id", "status"), "request_id")
+    run_together(
+        warehouse.spark,
+        lambda: store(warehouse, readings),
+        lambda: warehouse.append_missing(LOAD_REJECTIONS, _faults(refused, catalog)),
+    )
     warehouse.append(LOAD_RESULTS, results)
     return results
 
 
-def _check(
-    requests: DataFrame, profiles: DataFrame, catalog: Catalog
-) -> tuple[DataFrame, DataFrame]:
-    """The result of each request, and the readings of those that can be loaded."""
-    lines = checkpoint(_parse(with_segment(requests, profiles)))
+def _results(lines: DataFrame, catalog: Catalog) -> DataFrame:
     kept = F.col("kept")
     # Ids are checked once per request and sensor, not once per line.
     tallies = lines.groupBy("request_id", "segment", "refusal", *ID_COLUMNS).agg(
@@ -61,16 +77,42 @@ def _check(
         F.count_if(kept & F.isnull("value")).alias("n_junk"),
     )
     spoils = (F.col("n_junk") > 0) | ((F.col("n_loaded") > 0) & ~F.col("ids_known"))
-    status = F.coalesce("refusal", F.when(F.bool_or(spoils), "failed").otherwise(LOADED))
+    status = F.coalesce("refusal", F.when(F.bool_or(spoils), FAILED_CHUNK).otherwise(LOADED))
     counts = [
         F.when(status == LOADED, F.sum(name)).otherwise(0).alias(name)
         for name in ("n_loaded", "n_dropped", "n_healthy")
     ]
     per_request = catalog.with_id_check(tallies).groupBy("request_id", "segment", "refusal")
-    results = materialize(per_request.agg(status.alias("status"), *counts).drop("refusal"))
-    loaded = results.where(F.col("status") == LOADED).select("request_id")
-    readings = lines.where(kept).join(loaded, "request_id", "left_semi")
-    return results, readings.selectExpr("*", "request_id AS source_id", "line_no AS source_row")
+    return per_request.agg(status.alias("status"), *counts).drop("refusal")
+
+
+def _faults(refused: DataFrame, catalog: Catalog) -> DataFrame:
+    """From the lines of refused requests, one row per absent column, faulty cell or other cause."""
+    whole = refused.where(F.isnotnull("refusal")).select("request_id", "status", "absent")
+    of_request = whole.distinct().withColumn("column_name", F.explode_outer("absent")).withColumn(
+        "cause",
+        F.when(F.isnotnull("column_name"), "missing_column")
+        .when(F.col("status") == "invalid", "no_header")
+        .otherwise(F.col("status")),
+    )
+
+    def cell(name: str) -> Column:
+        text = F.coalesce(f"{name}_text", F.col(name).cast("string"))
+        id = F.col(name) if name in ID_COLUMNS else F.lit(None).cast("long")
+        return F.struct(F.lit(name).alias("column_name"), text.alias("cell"), id.alias("id"))
+
+    lines = refused.where(F.isnull("refusal") & F.col("kept"))
+    cells = lines.select("*", F.inline(F.array(*map(cell, ("value", *ID_COLUMNS)))))
+    is_value = F.col("column_name") == "value"
+    suspects = cells.where(~is_value | F.isnull("value"))
+    of_cell = attach(suspects, catalog.ids(), ["column_name", "id"], "left_anti").withColumn(
+        "cause",
+        F.when(is_value, "bad_value")
+        .when(F.isnull("cell"), "null_id")
+        .when(F.isnull("id"), "malformed_id")
+        .otherwise("unknown_id"),
+    )
+    return union_all([of_request, of_cell])
 
 
 def _parse(requests: DataFrame) -> DataFrame:
@@ -90,17 +132,26 @@ def _parse(requests: DataFrame) -> DataFrame:
         csv_lines(chunks, "request_id", "segment", "refusal"),
         **{f"{name}_text": cell(name) for name in REQUIRED_COLUMNS},
     )
-    parsed = with_computed(texts, ts=parse_time(F.col("timestamp_text")))
+    parsed = with_computed(
+        texts,
+        ts=parse_time(F.col("timestamp_text")),
+        value=parse_number(F.col("value_text")),
+        **{name: parse_id(F.col(f"{name}_text")) for name in ID_COLUMNS},
+    )
     is_complete = F.expr("ts IS NOT NULL AND value_text IS NOT NULL AND tag_id_text IS NOT NULL")
     quality = F.when(F.array_contains("header", "quality"), cell("quality")).otherwise(HEALTHY)
     return parsed.select(
         "request_id",
         "segment",
         "refusal",
+        F.when(F.col("refusal") == "missing_columns", absent).alias("absent"),
         "line_no",
         F.when(F.isnotnull("fields"), is_complete).alias("kept"),
         "ts",
-        parse_number(F.col("value_text")).alias("value"),
-        *[parse_id(F.col(f"{name}_text")).alias(name) for name in ID_COLUMNS],
+        "value",
+        *ID_COLUMNS,
         quality.alias("quality"),
+        # A cell's text is kept only where it could not be told again from what was parsed.
+        F.when(F.isnull("value"), F.col("value_text")).alias("value_text"),
+        *[F.expr(f"nullif({name}_text, string({name})) AS {name}_text") for name in ID_COLUMNS],
     )

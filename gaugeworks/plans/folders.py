@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -30,21 +31,22 @@ def ingest_folder(
 
     Turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``.
     """
+    started = time.monotonic()
     warehouse = Warehouse(tenants.profiles.sparkSession, store, environment)
     files = landing.list_files(warehouse.spark, folder, unlisted)
-    return ingest_files(files, folder, tenants, warehouse, QualityRules(as_of))
+    fetched = landing.with_content(pending_files(files, folder, tenants, warehouse), files)
+    return ingest(materialize(fetched), tenants, warehouse, QualityRules(as_of), started=started)
 
 
-def ingest_files(
-    files: DataFrame, folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
-) -> Ingestion:
-    """Ingest files listed from ``folder``. Refused ones are judged anew in every run."""
+def pending_files(
+    files: DataFrame, folder: str, tenants: Tenants, warehouse: Warehouse
+) -> DataFrame:
+    """The listed files that are admitted and unfinished. Refused ones are judged anew each time."""
     listed = materialize(landing.describe(files, folder))
     _log_newcomers(warehouse, listed, tenants.profiles)
     uploads = listed.join(warehouse.read(LANDED_FILES).select("job_id", "upload_id"), "job_id")
     pending = warehouse.missing_from(JOB_RESULTS, admitted(uploads, tenants.profiles))
-    fetched = landing.with_content(materialize(pending.select(*uploads.columns)), files)
-    return ingest(materialize(fetched), tenants, warehouse, rules)
+    return materialize(pending.select(*uploads.columns))
 
 
 def _log_newcomers(warehouse: Warehouse, listed: DataFrame, profiles: DataFrame) -> None:

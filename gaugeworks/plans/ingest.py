@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import time
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from gaugeworks.catalog.upserts import draft_tags, register_drafts
 from gaugeworks.functions.times import utc_month_start
 from gaugeworks.jobs.ledger import Attempt
 from gaugeworks.jobs.outcomes import jobs_of, report_outcomes
-from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.frames import conform, empty_frame
+from gaugeworks.lineage import materialize, temporary_tables
+from gaugeworks.operators.frames import conform, empty_frame, union_all
+from gaugeworks.operators.ranges import portions
 from gaugeworks.quality.rules import SERIES, QualityRules, is_healthy
 from gaugeworks.quality.validation import flagged_copies, label_copies
 from gaugeworks.schemas import STORED, UNHEALTHY, UNKNOWN_ID
@@ -30,6 +32,9 @@ from gaugeworks.store.readings import route_readings
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
+MAX_RUN_BYTES_SETTING = "spark.gaugeworks.maxRunBytes"
+DEFAULT_MAX_RUN_BYTES = 256 * 2**30
+
 # A file's readings go column by column, so ``row_seq`` holds the column above the line number.
 _LINES_PER_COLUMN = 2**32
 
@@ -58,8 +63,8 @@ def ingest(
     *,
     arrival: str = "upload_id",
     only: Collection[str] = layouts.ALL,
-    unknown_ids_block: bool = False,
     rejected: DataFrame | None = None,
+    started: float | None = None,
 ) -> Ingestion:
     """Ingest uploads of any tenants and layouts, as if one by one in order of ``arrival``.
 
@@ -67,14 +72,14 @@ def ingest(
     event and a result; a file that fails leaves the others alone. Finished files are skipped, so
     running again, also after a crash, stores nothing twice.
 
-    ``only`` limits the run to some layouts. With ``unknown_ids_block``, a healthy row makes later
-    copies duplicates even if its own ids keep it out of the store. ``rejected`` lists further
-    jobs to close as failed, each with its ``problem`` and the ``failure`` in words.
+    ``only`` limits the run to some layouts. ``rejected`` lists further jobs to close as failed,
+    each with its ``problem`` and the ``failure`` in words. ``started`` is the monotonic time at
+    which the caller began to fetch the files.
     """
-    spark = warehouse.spark
+    spark, started = warehouse.spark, started or time.monotonic()
     arrived = admitted(uploads.withColumn("arrival", F.col(arrival)), tenants.profiles)
     files = warehouse.missing_from(tables.JOB_RESULTS, arrived)
-    cells = checkpoint(convert(files, only))
+    cells = materialize(convert(files, only))
     described = channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name")
     channels = materialize(described.withColumn("channel_id", F.monotonically_increasing_id()))
     if channels.isEmpty() and (rejected is None or rejected.isEmpty()):
@@ -83,7 +88,7 @@ def ingest(
 
     attempt, placed = run_together(
         spark,
-        lambda: Attempt.start(warehouse, jobs_of(channels, rejected)),
+        lambda: Attempt.start(warehouse, jobs_of(channels, rejected), started),
         lambda: materialize(place_channels(channels, tenants, warehouse.catalog)),
     )
     drafts = draft_tags(warehouse, placed)
@@ -95,7 +100,7 @@ def ingest(
 
     # Validation needs only the tag ids, so the rest of the catalog is extended meanwhile.
     booked, labelled = run_together(
-        spark, book, lambda: _validate(_readings(cells, tagged), attempt, rules, unknown_ids_block)
+        spark, book, lambda: _validate(_readings(cells, tagged), attempt, rules)
     )
     readings = _with_origins(labelled, booked)
     results, *_ = run_together(
@@ -107,6 +112,31 @@ def ingest(
     return Ingestion(conform(readings, LABELLED_READINGS), attempt.finish(results))
 
 
+def ingest_in_portions(
+    files: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    tenants: Tenants,
+    warehouse: Warehouse,
+    rules: QualityRules,
+    rejected: DataFrame | None = None,
+) -> None:
+    """Work off a backlog in runs of bounded size, in order of the column ``arrival``.
+
+    ``fetch`` adds the content to a run's admitted files. No file is split, every run records its
+    results, and its intermediate tables are gone before the next one starts.
+    """
+    spark = warehouse.spark
+    files = admitted(files, tenants.profiles).select(*files.columns)
+    jobs = files if rejected is None else union_all([files, rejected])
+    limit = int(spark.conf.get(MAX_RUN_BYTES_SETTING, str(DEFAULT_MAX_RUN_BYTES)))
+    for portion in portions(jobs, "arrival", "size_bytes", limit):
+        started, is_due = time.monotonic(), F.col("arrival").between(*portion)
+        due = None if rejected is None else rejected.where(is_due)
+        with temporary_tables(spark):
+            run = fetch(files.where(is_due))
+            ingest(run, tenants, warehouse, rules, arrival="arrival", rejected=due, started=started)
+
+
 def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
     """The kept cells as narrow readings. A batch is a month of a file, or a whole logger dump."""
     key = ["upload_id", "channel"]
@@ -120,13 +150,11 @@ def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
         F.col("junk_text").alias("value_text"),
         "signal_label",
     )
-    return checkpoint(kept.join(sensors, key).drop(*key))
+    return kept.join(sensors, key).drop(*key)
 
 
-def _validate(
-    readings: DataFrame, attempt: Attempt, rules: QualityRules, unknown_ids_block: bool
-) -> DataFrame:
-    series_keys, blocks = (*SERIES, "batch_month"), F.col("ids_known") | unknown_ids_block
+def _validate(readings: DataFrame, attempt: Attempt, rules: QualityRules) -> DataFrame:
+    series_keys, blocks = (*SERIES, "batch_month"), F.col("ids_known")
     history, copies = run_together(
         readings.sparkSession,
         lambda: attempt.warehouse.read_near(tables.READINGS, Footprint.of(readings)),
@@ -136,7 +164,7 @@ def _validate(
         # What the interrupted attempt stored must not turn its own rows into duplicates.
         own = attempt.jobs.selectExpr("job_id", "upload_id AS source_id")
         history = history.join(own, own.columns, "left_anti")
-    labelled = checkpoint(label_copies(copies, history))
+    labelled = materialize(label_copies(copies, history))
     outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED)
     return labelled.withColumn("outcome", outcome.otherwise(UNKNOWN_ID))
 

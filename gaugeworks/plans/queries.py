@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.catalog.lookups import ID_COLUMNS
 from gaugeworks.functions.times import utc_month
+from gaugeworks.lineage import new_folder
 from gaugeworks.operators.frames import union_all
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
 from gaugeworks.plans.ingest import Ingestion, ingest
 from gaugeworks.plans.release import release_unknown_ids
+from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.plans.staged_load import load_staged
 from gaugeworks.schemas import PARSE, STORED
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources import layouts
 from gaugeworks.store import tables
+from gaugeworks.store.exports import write_chunks
 from gaugeworks.streaming.replay import cut_in_two
 
 _READING = ("ts", "value", "quality")
@@ -144,6 +148,24 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_chunks(requests, profiles, data.new_warehouse())
 
 
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the CSV chunks, and list every fault for which one was refused."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.new_warehouse()
+    load_chunks(data.table("load_requests"), data.table("tenant_profiles"), warehouse)
+    return warehouse.read(tables.LOAD_REJECTIONS)
+
+
+def load_chunk_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the store through a folder of CSV chunks into an empty one, and list what arrived."""
+    data, folder = Snapshot(spark, data_dir), new_folder(spark, "chunks")
+    write_chunks(data.table("sensor_readings"), data.table("sensor_tags"), folder)
+    target = data.empty_warehouse().inheriting({t: data.table(t.name) for t in tables.CATALOG})
+    load_chunk_files(folder, target)
+    moved = target.read(tables.READINGS)
+    return moved.select("reading_id", "segment", "month", "ts", "value", *ID_COLUMNS, "quality")
+
+
 def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV chunks in a run that stops halfway and restarts; list the added readings."""
     data = Snapshot(spark, data_dir)
@@ -158,6 +180,4 @@ def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(data: Snapshot, *only: str) -> Ingestion:
-    """Ingest one kind of file, with labels that depend on the quality rules alone."""
-    uploads, warehouse = data.table("uploads"), data.new_warehouse()
-    return ingest(uploads, data.tenants, warehouse, data.rules, only=only, unknown_ids_block=True)
+    return ingest(data.table("uploads"), data.tenants, data.new_warehouse(), data.rules, only=only)

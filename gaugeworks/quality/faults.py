@@ -16,6 +16,8 @@ from gaugeworks.quality.rules import (
     with_series_runs,
     with_series_spread,
 )
+from gaugeworks.session import run_together
+from gaugeworks.store.history import Footprint
 
 
 def unparsed(readings: DataFrame) -> DataFrame:
@@ -80,9 +82,13 @@ def frozen_runs(readings: DataFrame, rules: QualityRules) -> DataFrame:
 
 def already_stored(readings: DataFrame, store: DataFrame) -> DataFrame:
     """Readings whose sensor and instant are in the store, with how often and since when."""
-    instants = Groups.of(computed_once(readings, "ts"), HotKeys.find(readings, READING_KEY))
-    compared = instants.with_aggregates_of(
-        store, n_stored=F.count("*"), first_reading_id=F.min("reading_id")
+    hot_instants, history = run_together(
+        readings.sparkSession,
+        lambda: HotKeys.find(readings, READING_KEY),
+        lambda: Footprint.of(readings).narrow(store),
+    )
+    compared = Groups.of(computed_once(readings, "ts"), hot_instants).with_aggregates_of(
+        history, n_stored=F.count("*"), first_reading_id=F.min("reading_id")
     )
     return compared.rows.where(F.isnotnull("n_stored"))
 
@@ -94,7 +100,8 @@ def conflicts(readings: DataFrame, store: DataFrame) -> DataFrame:
     """
     arrival = F.struct("batch_id", "row_seq").alias("arrival")
     delivered = readings.select(*READING_KEY, "value", arrival)
-    stored = store.select(*READING_KEY, finite(F.col("value")).alias("value"), "reading_id")
+    history = Footprint.of(readings).narrow(store)
+    stored = history.select(*READING_KEY, finite(F.col("value")).alias("value"), "reading_id")
     pool = union_all([delivered, stored])
     usable = computed_once(pool, "ts", "value").where(has_key() & F.isnotnull("value"))
     instants = in_one_shuffle(usable, HotKeys.find(pool, READING_KEY), _summarise_versions)

@@ -205,6 +205,5 @@ def _readings(data: Snapshot, *carried: str) -> DataFrame:
 
 
 def _labelled(data: Snapshot, *carried: str) -> DataFrame:
-    """Staging spans the sensors and months of the whole store, so all of it is history."""
     readings = _readings(data, "ts_text", *carried)
     return label_readings(readings, data.rules, data.table("sensor_readings"), "ts_text")

@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, TimestampType
 
 from gaugeworks.functions.numbers import finite, parse_number
 from gaugeworks.functions.times import parse_time
-from gaugeworks.lineage import checkpoint
+from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.groups import Groups, HotKeys
 from gaugeworks.quality.findings import REQUIRED_COLUMNS, batch_origins, rule_findings
 from gaugeworks.quality.rules import (
@@ -44,6 +44,8 @@ def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = No
     A missing ``timestamp`` or ``value`` is reported and treated as null. A missing ``tag_id`` is
     reported and turns off the rules that compare a sensor's rows. Rows are checked against
     earlier readings only if a ``store`` is given.
+
+    In the result, ``timestamp`` and ``value`` are parsed, and ``file_name`` is that of the batch.
     """
     present = set(table.columns)
     if "row_seq" not in present:
@@ -56,20 +58,36 @@ def validate(table: DataFrame, rules: QualityRules, store: DataFrame | None = No
         "batch_id": F.lit(0).cast("long"),
     }
     table = table.withColumns({n: column for n, column in stand_ins.items() if n not in present})
-    readings = checkpoint(table.withColumns({"ts": _as_time(table), "value": _as_number(table)}))
-    history = None if store is None else Footprint.of(readings).narrow(store)
+    parsed = table.withColumns({"ts": _as_time(table), "value": _as_number(table)})
     time_key = "timestamp" if {"timestamp", "tag_id"} <= present else None
     missing = tuple(name for name in REQUIRED_COLUMNS if name not in present)
-    labelled = checkpoint(label_readings(readings, rules, history, time_key))
-    findings = rule_findings(labelled, batch_origins(table, "file_name"), rules, missing)
-    return Validation(labelled, findings, missing)
+
+    def label() -> DataFrame:
+        labelled = label_readings(parsed.drop("file_name"), rules, store, time_key)
+        return materialize(labelled.drop("timestamp"))
+
+    labelled, origins = run_together(
+        table.sparkSession, label, lambda: materialize(batch_origins(table, "file_name"))
+    )
+    # Seen to be unique per batch, the names are joined only if someone selects them.
+    names = origins.groupBy("batch_id").agg(F.max("file_name").alias("file_name"))
+    rows = labelled.withColumn("timestamp", F.col("ts")).join(names, "batch_id", "left")
+    return Validation(rows, rule_findings(labelled, origins, rules, missing), missing)
 
 
 def label_readings(
-    readings: DataFrame, rules: QualityRules, history: DataFrame | None, time_key: str | None
+    readings: DataFrame, rules: QualityRules, store: DataFrame | None, time_key: str | None
 ) -> DataFrame:
-    """Add every rule's flag and the ``quality`` label to parsed readings."""
-    return label_copies(flagged_copies(readings, rules, time_key), history)
+    """Add every rule's flag and the ``quality`` label to parsed readings.
+
+    Of the ``store``, only the times and sensors that the readings touch are read.
+    """
+    copies, history = run_together(
+        readings.sparkSession,
+        lambda: flagged_copies(readings, rules, time_key),
+        lambda: None if store is None else Footprint.of(readings).narrow(store),
+    )
+    return label_copies(copies, history)
 
 
 def flag_within_batches(

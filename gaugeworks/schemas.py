@@ -58,11 +58,13 @@ LOAD_REQUESTS = """
     request_id long, received_at timestamp, tenant string, file_name string, body string
 """
 ERRORS = "array<struct<file: string, stage: string, reason: string>>"
-JOB_EVENTS = f"""
-    event_id long, job_id string, event_at timestamp, status string, tenant string,
-    file_name string,
-    outcome struct<
+JOB_OUTCOME = f"""
+    struct<
         records_processed: long, batches_loaded: long, errors: {ERRORS}, duration_seconds: double
     >
 """
+JOB_EVENTS = f"""
+    event_id long, job_id string, event_at timestamp, status string, tenant string,
+    file_name string, outcome {JOB_OUTCOME}
+"""
 QUEUE_MESSAGES = "message_id long, published_at timestamp, queue_name string, body string"

@@ -87,7 +87,7 @@ def measurement_cells(lines: DataFrame) -> DataFrame:
         .otherwise(F.array(position_of("header", "value")))
     )
     tag_name = F.when(is_wide, F.try_element_at("header", "col_no")).when(
-        is_long, cell_at("fields", tag_col)
+        is_long & F.isnotnull("col_no"), cell_at("fields", tag_col)
     )
     return lines.select("*", F.explode_outer(columns).alias("col_no")).withColumns(
         {"tag_name": tag_name, "value_text": cell_at("fields", "col_no")}

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
-from gaugeworks.operators.frames import local_frame, union_all
+from gaugeworks.operators.frames import union_all
 from gaugeworks.paths import qualified_path
+from gaugeworks.sources import tree
 from gaugeworks.sources.admission import MAX_FILE_BYTES
-from gaugeworks.sources.lines import spread
 
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
+LISTING = "path string, modificationTime timestamp, length long, content binary"
 # Names that Spark's file listing passes over.
-_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_$")
+_HIDDEN = r"(^|/)[_.]|\._COPYING_$"
 
 
 def list_files(spark: SparkSession, folder: str, unlisted: bool = True) -> DataFrame:
@@ -27,21 +22,14 @@ def list_files(spark: SparkSession, folder: str, unlisted: bool = True) -> DataF
     Spark passes over empty files and names that start with ``_`` or ``.``, yet their senders need
     an answer too. They are fetched through Arrow's file systems, unless ``unlisted`` is off.
     """
-    reader = spark.read.format("binaryFile").schema(_LISTING)
+    reader = spark.read.format("binaryFile").schema(LISTING)
     files = reader.option("recursiveFileLookup", True).load(folder)
-    files = files.where(~_relative_path(spark, folder).rlike(_HIDDEN.pattern))
+    files = files.where(~_relative_path(spark, folder).rlike(_HIDDEN))
     fits = F.col("length") <= MAX_FILE_BYTES
     parts = [files.where(fits & (F.col("length") > 0)), files.where(~fits).drop("content")]
     return union_all([*parts, _unlisted_files(spark, folder)] if unlisted else parts)
 
 
-def follow_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark lists below ``folder`` as a stream, without oversized ones."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING)
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    return files.where(F.col("length") <= MAX_FILE_BYTES)
-
-
 def describe(files: DataFrame, folder: str) -> DataFrame:
     """Each listed file's job, tenant, name, size and time of arrival. No file is opened.
 
@@ -72,37 +60,10 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
 
 
 def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Search each tenant's folder in a task of its own, then read the finds in parallel."""
-    root = qualified_path(spark, folder)
-    uri = re.sub(r"^s3a:", "s3:", root).removeprefix("file:")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        for branch in (name for batch in batches for name in batch["branch"].to_pylist()):
-            found = [
-                {"name": info.path[len(base) :], "nanos": info.mtime_ns, "length": info.size}
-                for info in file_system.get_file_info(fs.FileSelector(branch, recursive=True))
-                if info.is_file and (not info.size or _HIDDEN.search(info.path[len(base) :]))
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            with file_system.open_input_file(base + name) as file:
-                yield pa.RecordBatch.from_pylist([{"name": name, "content": file.read()}])
-
-    file_system, base = fs.FileSystem.from_uri(uri)
-    entries = file_system.get_file_info(fs.FileSelector(base))
-    branches = [{"branch": entry.path} for entry in entries if not entry.is_file]
-    tasks = spread(local_frame(spark, branches, "branch string"), "branch")
-    found = materialize(tasks.mapInArrow(search, "name string, nanos long, length long"))
-    readable = spread(found.where(F.col("length") <= MAX_FILE_BYTES), "name")
-    contents = materialize(readable.mapInArrow(read, "name string, content binary"))
-    return found.join(contents, "name", "left").select(
-        F.concat(F.lit(root), "name").alias("path"),
-        F.expr("timestamp_millis(nanos div 1000000)").alias("modificationTime"),
-        "length",
-        "content",
-    )
+    """The files in the tenants' folders that Spark passes over."""
+    is_unlisted = (F.col("length") == 0) | F.col("name").rlike(_HIDDEN)
+    found = tree.list_tree(spark, folder).where(is_unlisted & F.col("name").like("/%/%"))
+    fits = F.col("length") <= MAX_FILE_BYTES
+    files = union_all([materialize(tree.with_bytes(found.where(fits), folder)), found.where(~fits)])
+    path = F.concat(F.lit(qualified_path(spark, folder)), "name")
+    return files.withColumn("path", path).drop("name")

@@ -19,9 +19,8 @@ _BLOCK = rf"(?s).{{1,{CHARS_PER_BLOCK}}}+[^\r\n]*+\r?\n?|\A\z"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all tasks. Parsing costs far more than the bytes of a file suggest."""
-    spark = rows.sparkSession
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Deal rows out over tasks that are sized by their bytes, however the input was split."""
+    return rows.hint("rebalance", *keys)
 
 
 def in_blocks(files: DataFrame) -> DataFrame:

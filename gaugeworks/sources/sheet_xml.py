@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import posixpath
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain, islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -27,18 +30,8 @@ SHEET_ROW = pa.struct(
     }
 )
 _ROWS_PER_BATCH = 10_000
-# What the archive, the XML and the cell conversions raise on damaged content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_STRINGS_PER_BLOCK = 256
+_OPEN_BLOCKS = 256
 
 
 def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,32 +49,55 @@ def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_struct_array(pa.concat_arrays(ready))
 
 
-def _unpack(upload_id: int, content: bytes) -> list[pa.Array]:
-    """All rows of a workbook or, if any part of it is damaged, one row that says so."""
+class _SharedStrings:
+    """A workbook's strings. They stay compressed, and so take about as much room as in the file."""
+
+    def __init__(self, strings: Iterable[str]) -> None:
+        blocks = [zlib.compress(json.dumps(b).encode()) for b in _cut(strings, _STRINGS_PER_BLOCK)]
+        self._block = lru_cache(_OPEN_BLOCKS)(lambda no: json.loads(zlib.decompress(blocks[no])))
+
+    def __getitem__(self, index: int) -> str:
+        return self._block(index // _STRINGS_PER_BLOCK)[index % _STRINGS_PER_BLOCK]
+
+
+def _unpack(upload_id: int, content: bytes) -> Iterable[pa.Array]:
+    """All rows of a workbook or, if any part of it is damaged, one row that says so.
+
+    Rather than being held until it proves whole, a long sheet is read a second time.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        sheet, strings, date1904 = _open_first_sheet(archive)
-        chunks, rows = [], [(upload_id, None, date1904, None, [])]
-        for row_no, cells in _sheet_rows(archive, sheet, strings):
-            rows.append((upload_id, None, date1904, row_no, cells))
-            if len(rows) == _ROWS_PER_BATCH:
-                chunks.append(pa.array(rows, SHEET_ROW))
-                rows = []
-        return [*chunks, pa.array(rows, SHEET_ROW)]
-    except _DAMAGE as error:
+        chunks = _row_chunks(upload_id, content)
+        first, n_more = next(chunks), sum(1 for _ in chunks)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Each decompressor has its own error type, and none may reach the other tenants' files.
         return [pa.array([(upload_id, f"Unreadable workbook: {error}", None, None, [])], SHEET_ROW)]
+    return _row_chunks(upload_id, content) if n_more else [first]
+
+
+def _row_chunks(upload_id: int, content: bytes) -> Iterator[pa.Array]:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    sheet, strings, date1904 = _open_first_sheet(archive)
+    for rows in _cut(chain([(None, [])], _sheet_rows(archive, sheet, strings)), _ROWS_PER_BATCH):
+        yield pa.array([(upload_id, None, date1904, *row) for row in rows], SHEET_ROW)
+
+
+def _cut(items: Iterable, size: int) -> Iterator[list]:
+    rest = iter(items)
+    return iter(lambda: list(islice(rest, size)), [])
 
 
-def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], bool]:
+def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, _SharedStrings, bool]:
     """The first sheet's path, the shared strings, and whether days count from 1904."""
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    paths, strings = {}, []
+    paths, strings = {}, _SharedStrings([])
     for link in links:
         path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         paths[link.attrib["Id"]] = path
         if link.attrib["Type"].endswith("/sharedStrings") and path in archive.namelist():
-            strings = [_joined_runs(item) for item in _elements(archive, path, "si")]
+            strings = _SharedStrings(map(_joined_runs, _elements(archive, path, "si")))
     first = book.findall("{*}sheets/{*}sheet")[0]
     link_id = [value for name, value in first.items() if name.endswith("}id")][0]
     date1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
@@ -89,7 +105,7 @@ def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], bool]:
 
 
 def _sheet_rows(
-    archive: zipfile.ZipFile, sheet: str, strings: list[str]
+    archive: zipfile.ZipFile, sheet: str, strings: _SharedStrings
 ) -> Iterator[tuple[int, list[tuple]]]:
     """Each row's filled cells. Below row 1, a cell under the leftmost use of a name gets it."""
     names: dict[int, str] = {}
@@ -109,7 +125,7 @@ def _sheet_rows(
             yield row_no, cells
 
 
-def _cell_content(cell: Element, strings: list[str]) -> tuple[str | None, float | None]:
+def _cell_content(cell: Element, strings: _SharedStrings) -> tuple[str | None, float | None]:
     """A cell's text or number. A formula counts by its saved result; errors and booleans don't."""
     kind, saved = cell.get("t", "n"), cell.findtext(_tag(cell, "v"))
     if kind == "inlineStr":

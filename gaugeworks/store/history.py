@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import utc_month, utc_month_start
 from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
+from gaugeworks.operators.ranges import Range, in_ranges
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """The months, the time span and, if they are few, the sensors that some readings touch."""
+    """The months that some readings touch, their span in each, and their sensors.
+
+    Each month has its own span, so one reset clock does not bring in all the years between.
+    """
 
     months: tuple[str, ...] = ()
-    first_micros: int = 0
-    last_micros: int = 0
+    spans: tuple[Range, ...] = ()
+    tag_range: Range = (0, 0)
     tags: DataFrame | None = None
 
     @classmethod
@@ -27,26 +31,25 @@ class Footprint:
         series = readings.groupBy("tag_id", utc_month_start("ts").alias("month"))
         spans = checkpoint(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
         spans = spans.dropna()
-        months = (
-            spans.groupBy(utc_month("first"))
-            .agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")), F.count("*"))
-            .collect()
-        )
+        span = F.struct(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")))
+        months = spans.groupBy(utc_month("first"))
+        months = months.agg(span, F.min("tag_id"), F.max("tag_id"), F.count("*")).collect()
         if not months:
             return cls()
-        names, firsts, lasts, sizes = zip(*sorted(months))
+        names, times, least_tags, greatest_tags, sizes = zip(*months)
         tags = spans.select("tag_id") if sum(sizes) <= MAX_BROADCAST_ROWS else None
-        return cls(names, min(firsts), max(lasts), tags)
+        return cls(names, tuple(sorted(times)), (min(least_tags), max(greatest_tags)), tags)
 
     def narrow(self, store: DataFrame) -> DataFrame:
         """A part of ``store`` with every row that shares a sensor and instant with the readings.
 
-        The filters prune partitions and row groups, and drop other sensors before any shuffle.
+        The filters prune partitions and row groups. Other sensors are dropped before any shuffle,
+        unless the readings have too many sensors to broadcast.
         """
         if not self.months:
             return store.limit(0)
-        span = [F.timestamp_micros(F.lit(end)) for end in (self.first_micros, self.last_micros)]
-        near = store.where(F.col("ts").between(*span))
+        in_time = in_ranges("ts", self.spans, lambda end: F.expr(f"timestamp_micros({end}L)"))
+        near = store.where(F.col("tag_id").between(*self.tag_range) & in_time)
         if "month" in store.columns:
             # Inherited rows lie in no month partition.
             near = near.where(F.col("month").isin(*self.months) | F.isnull("month"))

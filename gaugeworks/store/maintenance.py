@@ -23,7 +23,7 @@ def compact(store: DataFrame, folder: str) -> DataFrame:
         F.min(F.struct("reading_id", *others)).alias("first"), F.count("*").alias("n_copies")
     )
     rows = survivors.select(*READING_KEY, "first.*", "n_copies")
-    return _write_by_month(rows.select("reading_id", *READING_KEY, *others, "n_copies"), folder)
+    return write_by_month(rows.select("reading_id", *READING_KEY, *others, "n_copies"), folder)
 
 
 def with_fresh_labels(store: DataFrame, rules: QualityRules) -> DataFrame:
@@ -46,12 +46,12 @@ def relabel(store: DataFrame, rules: QualityRules, folder: str) -> DataFrame:
     """Rewrite the store with fresh labels, and return the readings whose label changed."""
     labelled = checkpoint(with_fresh_labels(store, rules))
     corrected = labelled.withColumn("quality", F.col("new_quality")).drop("new_quality")
-    _write_by_month(corrected, folder)
+    write_by_month(corrected, folder)
     changed = labelled.where(~F.col("quality").eqNullSafe(F.col("new_quality")))
     return changed.selectExpr("reading_id", *READING_KEY, "quality AS old_quality", "new_quality")
 
 
-def _write_by_month(rows: DataFrame, folder: str) -> DataFrame:
+def write_by_month(rows: DataFrame, folder: str) -> DataFrame:
     """Write readings in the warehouse's layout, and read them back."""
     dated = rows.withColumn("month", utc_month("ts"))
     partitions = [name for name in ("segment", "month") if name in dated.columns]

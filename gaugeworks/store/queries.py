@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.catalog.merging import EquipmentMerge
 from gaugeworks.lineage import new_folder
 from gaugeworks.quality.rules import parse_staged
 from gaugeworks.snapshot import Snapshot
-from gaugeworks.store import browse, exports, history, maintenance
+from gaugeworks.store import browse, corrections, exports, history, maintenance, tables
 
 
 def readings_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,35 @@ def revalidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.relabel(data.table("sensor_readings"), data.rules, folder)
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the store with the values that tenants sent later, and list the changed readings."""
+    data, folder = Snapshot(spark, data_dir), new_folder(spark, "corrected")
+    staged, profiles = data.table("staged_readings"), data.table("tenant_profiles")
+    offers, audit = corrections.latest_offers(staged, profiles, data.rules), data.empty_warehouse()
+    corrected = corrections.correct(data.table("sensor_readings"), offers, folder, audit)
+    return corrected.join(audit.read(tables.CORRECTIONS), "reading_id").selectExpr(
+        "reading_id",
+        "tag_id",
+        "ts",
+        "old_value",
+        "value AS new_value",
+        "old_quality",
+        "batch_id",
+        "row_seq",
+    )
+
+
+def merge_and_rebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge duplicate equipment, rebook the store by the catalog, and list the moved readings."""
+    data = Snapshot(spark, data_dir)
+    store = data.table("sensor_readings")
+    rebooked = EquipmentMerge.plan(data.catalog).write(store, new_folder(spark, "merged"))
+    pairs = rebooked.alias("new").join(store.alias("old"), "reading_id")
+    stayed = F.expr("new.equipment_id <=> old.equipment_id AND new.asset_id <=> old.asset_id")
+    ids = [f"{s}.{id} AS {s}_{id}" for id in ("equipment_id", "asset_id") for s in ("old", "new")]
+    return pairs.where(~stayed).selectExpr("reading_id", "new.tag_id", *ids)
+
+
 def export_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged readings by job and month, and sum up each folder from its files."""
     data, folder = Snapshot(spark, data_dir), new_folder(spark, "monthly-csv")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import conform
+from gaugeworks.operators.numbering import number_rows
 from gaugeworks.schemas import STORED
 from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
@@ -19,6 +20,8 @@ from gaugeworks.store.warehouse import Warehouse
 # A task writes about this many readings, or fewer while the cluster has cores to spare.
 _MAX_TASK_ROWS = 4_000_000
 _MIN_TASK_ROWS = 25_000
+# However large a load is, it uses up no more ids per reading than this.
+_MAX_IDS_PER_ROW = 8
 
 
 def route_readings(warehouse: Warehouse, judged: DataFrame, is_retry: bool) -> None:
@@ -38,22 +41,40 @@ def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
 
     One sort does three things. It spreads a busy month over many tasks, keeps each sensor's rows
     together so that later scans can skip row groups, and gives the earlier of two copies the
-    lower id. Ids rise from load to load, but have gaps.
+    lower id. Ids rise from load to load, but may have gaps.
     """
     count = readings.count()
     if not count:
         return
     cores = warehouse.spark.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(count / _MAX_TASK_ROWS), min(cores, count // _MIN_TASK_ROWS))
-    # Each task numbers its rows within a range of its own, large enough for all of them.
-    first_id = _reserve_ids(warehouse, n_tasks * count)
-    place_in_task = F.monotonically_increasing_id() % 2**33
-    reading_id = F.spark_partition_id().cast("long") * count + place_in_task + first_id
-
     order = [*READINGS.partition_by, *READINGS.key, "source_id", "source_row"]
     rows = conform(readings.withColumn("month", utc_month("ts")), READINGS.schema)
-    ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    warehouse.append(READINGS, ordered.withColumn("reading_id", reading_id))
+    if n_tasks > _MAX_IDS_PER_ROW:
+        numbered, n_ids = number_rows(rows, order, "place")
+        numbered = numbered.sortWithinPartitions(*order)
+    else:
+        # A few tasks can each have a range large enough for all rows, which spares counting theirs.
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        place = F.spark_partition_id().cast("long") * count + place_in_task
+        ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        numbered, n_ids = ordered.withColumn("place", place + 1), n_tasks * count
+    last_id = _last_id(warehouse)
+    _reserve_ids(warehouse, last_id + n_ids)
+    warehouse.append(READINGS, numbered.withColumn("reading_id", F.col("place") + last_id))
+
+
+def restore_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Append readings under the ids that they bring, except those that are there already."""
+    if warehouse.has_written(READINGS):
+        stored = warehouse.read_near(READINGS, Footprint.of(readings))
+        readings = readings.join(stored, ["reading_id", *READINGS.key], "left_anti")
+    highest = readings.agg(F.max("reading_id")).first()[0]
+    if highest is None:
+        return
+    _reserve_ids(warehouse, max(highest, _last_id(warehouse)))
+    dated = readings.withColumn("month", utc_month("ts")).hint("rebalance", *READINGS.partition_by)
+    warehouse.append(READINGS, dated.sortWithinPartitions(*READINGS.partition_by, *READINGS.key))
 
 
 def merge_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
@@ -74,16 +95,16 @@ def new_readings(readings: DataFrame, store: DataFrame, *order: str) -> DataFram
     return firsts.join(stored, key, "left").where(F.isnull("is_stored")).select(*key, "first.*")
 
 
-def _reserve_ids(warehouse: Warehouse, count: int) -> int:
-    """Set ``count`` ids aside before they are used, and return the first.
-
-    The record spares later loads a scan of the store for its highest id.
-    """
+def _last_id(warehouse: Warehouse) -> int:
     last_id = None
     if warehouse.has_written(READING_IDS):
         last_id = warehouse.read(READING_IDS).agg(F.max("last_id")).first()[0]
     if last_id is None:
         last_id = warehouse.read(READINGS).agg(F.max("reading_id")).first()[0] or 0
-    reserved = warehouse.spark.range(last_id + count, last_id + count + 1, numPartitions=1)
-    warehouse.append(READING_IDS, reserved.toDF("last_id"))
-    return last_id + 1
+    return last_id
+
+
+def _reserve_ids(warehouse: Warehouse, last_id: int) -> None:
+    """Set ids aside before they are used. This spares later loads a scan for the highest one."""
+    reserved = warehouse.spark.range(1, numPartitions=1).select(F.lit(last_id).alias("last_id"))
+    warehouse.append(READING_IDS, reserved)

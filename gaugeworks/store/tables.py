@@ -89,6 +89,27 @@ LOAD_RESULTS = Table(
     "request_id long, segment string, status string, n_loaded long, n_dropped long, n_healthy long",
     key=("request_id",),
 )
+LOAD_REJECTIONS = Table(
+    "load_rejections",
+    "request_id long, line_no long, column_name string, status string, cause string, cell string",
+    key=("request_id", "line_no", "column_name"),
+)
+CHUNK_FILES = Table(
+    "chunk_files",
+    """
+    file string, digest long, segment string, status string, n_loaded long, n_dropped long,
+    cause string
+    """,
+    key=("file", "digest", "status"),
+)
+CORRECTIONS = Table(
+    "corrections",
+    """
+    reading_id long, old_value double, new_value double, old_quality string,
+    batch_id long, row_seq long
+    """,
+    key=("reading_id", "batch_id", "row_seq"),
+)
 BATCH_LOG = Table("batch_log", "batch_id long, finished boolean", ("batch_id", "finished"))
 NOTICES = Table("notices", schemas.QUEUE_MESSAGES, ("message_id",), ("queue_name",))
 QUALITY_EVENTS = Table("quality_events", schemas.QUEUE_MESSAGES, ("message_id",))

@@ -75,9 +75,13 @@ class Warehouse:
             rows = reader.parquet(pattern)
         return footprint.narrow(self._after_inherited(table, rows))
 
-    def follow(self, table: Table) -> DataFrame:
-        """The rows appended to the table, now and in future, as a stream."""
-        return self.spark.readStream.schema(table.schema).parquet(self.path(table.name))
+    def follow(self, table: Table, bytes_per_trigger: int = 2**33) -> DataFrame:
+        """The rows appended to the table, now and in future, as a stream of bounded increments.
+
+        An increment may hold only part of an append, so use it for jobs that accept any order.
+        """
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
+        return reader.schema(table.schema).parquet(self.path(table.name))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows. Columns that the table lacks are dropped, and absent ones are null."""

@@ -1,8 +1,4 @@
-"""Ingesting files as they arrive. Each increment is one run of the batch ingestion.
-
-An increment is first written as a table, so that steps which need only the names of its files do
-not fetch their content again.
-"""
+"""Ingesting files as they arrive. Each increment is worked off in bounded batch runs."""
 
 from __future__ import annotations
 
@@ -12,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugeworks.functions.text import base_name
 from gaugeworks.jobs import messages
-from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.plans.folders import ingest_files
-from gaugeworks.plans.ingest import ingest
+from gaugeworks.lineage import materialize
+from gaugeworks.operators.ranges import in_ranges, ranges_of
+from gaugeworks.plans.folders import pending_files
+from gaugeworks.plans.ingest import ingest_in_portions
 from gaugeworks.quality.rules import QualityRules
-from gaugeworks.sources import landing
+from gaugeworks.sources import landing, spool, tree
 from gaugeworks.sources.admission import ACCEPTED, with_verdict
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
@@ -32,26 +30,36 @@ def ingest_upload_stream(
 ) -> DataStreamWriter:
     """Ingest a stream of upload rows that arrive in order of their ids."""
 
-    def ingest_rows(arrived: DataFrame, _: int) -> None:
-        ingest(materialize(arrived), tenants, warehouse, rules)
+    def ingest_rows(increment: DataFrame, _: int) -> None:
+        # As a table, so that steps which need only the files' names do not read their content.
+        arrived = materialize(increment.withColumn("arrival", F.col("upload_id")))
+        ingest_in_portions(arrived, lambda portion: portion, tenants, warehouse, rules)
 
     return for_each_increment(uploads, warehouse, "uploads", ingest_rows)
 
 
 def watch_folder(
-    folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
+    folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules, unlisted: bool = True
 ) -> DataStreamWriter:
     """Ingest the files that appear in a landing folder with one sub-folder per tenant.
 
-    A stream does not see empty files or names that start with ``_`` or ``.``, so senders can use
-    such a name during a transfer. A batch run over the same folder picks up any that stay.
+    Spark's file stream would hide some files, so each trigger lists the folder as a batch run does,
+    and every file gets the same verdict. Turn ``unlisted`` off to ignore empty files and names that
+    start with ``_`` or ``.``, which senders can then use during a transfer.
     """
 
-    def ingest_landed(files: DataFrame, _: int) -> None:
-        ingest_files(materialize(files), folder, tenants, warehouse, rules)
+    def look(*_: object) -> None:
+        files = landing.list_files(warehouse.spark, folder, unlisted)
+        pending = pending_files(files, folder, tenants, warehouse)
+
+        def fetch(portion: DataFrame) -> DataFrame:
+            return materialize(landing.with_content(portion, files))
+
+        arrived = pending.withColumn("arrival", F.col("upload_id"))
+        ingest_in_portions(arrived, fetch, tenants, warehouse, rules)
 
-    arrivals = landing.follow_files(warehouse.spark, folder)
-    return for_each_increment(arrivals, warehouse, "landing", ingest_landed)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_increment(ticks, warehouse, "landing_ticks", look)
 
 
 def serve_notices(
@@ -61,7 +69,7 @@ def serve_notices(
     warehouse: Warehouse,
     rules: QualityRules,
 ) -> DataStreamWriter:
-    """Ingest the file of each upload notice in a message stream, in order of the notices.
+    """Ingest the upload row of each notice in a message stream, in order of the notices.
 
     ``read_uploads`` is called for each increment, so it sees files that landed since the last.
     Only a job's first notice counts. A job whose file is missing or refused is closed as failed,
@@ -69,35 +77,77 @@ def serve_notices(
     """
 
     def serve(delivered: DataFrame, _: int) -> None:
-        decoded = checkpoint(messages.decode(delivered.distinct()))
-        warehouse.append_missing(tables.BAD_MESSAGES, decoded.where(F.col("kind") == messages.BAD))
-        finished = warehouse.read(tables.JOB_RESULTS).select("job_id")
-        notices = materialize(_first_notices(decoded).join(finished, "job_id", "left_anti"))
-        files = materialize(_announced_files(notices, read_uploads()))
-        rejected = materialize(_rejected(notices, with_verdict(files, tenants.profiles)))
-        ingest(files, tenants, warehouse, rules, arrival="arrival", rejected=rejected)
+        notices, uploads = _open_notices(delivered, warehouse), read_uploads()
+        upload = F.struct("upload_id", "submitted_at", "tenant", "file_name", "size_bytes")
+        named = uploads.select("job_id", upload.alias("upload")).join(notices, "job_id")
+        firsts = named.groupBy("job_id", "arrival").agg(F.min("upload").alias("upload"))
+        files = materialize(firsts.select("job_id", "arrival", "upload.*"))
+
+        def fetch(portion: DataFrame) -> DataFrame:
+            return materialize(with_uploaded_content(portion, uploads))
+
+        rejected = _rejected(notices, files, tenants)
+        ingest_in_portions(files, fetch, tenants, warehouse, rules, rejected)
 
     return for_each_increment(queue, warehouse, "notices", serve)
 
 
-def _first_notices(decoded: DataFrame) -> DataFrame:
-    notice = F.struct("message_id", "published_at", "tenant", "filename")
-    notices = decoded.where(F.col("kind") == messages.NOTICE).groupBy("job_id")
-    return notices.agg(F.min("message_id").alias("arrival"), F.min(notice).alias("notice"))
+def serve_spool(
+    queue: DataFrame, root: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
+) -> DataStreamWriter:
+    """Like :func:`serve_notices`, but open each notice's ``file_path`` below ``root``.
 
+    The file counts as sent by the notice's tenant. A path that is not in its job's own spool folder
+    is missing, so a notice cannot reach other files. Only opened files get a quality event.
+    """
 
-def _announced_files(notices: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The first upload of each announced job, found before any content is touched."""
-    named = uploads.select("job_id", "upload_id").join(notices, "job_id")
-    firsts = materialize(named.groupBy("arrival").agg(F.min("upload_id").alias("upload_id")))
-    return uploads.join(firsts, "upload_id")
+    def serve(delivered: DataFrame, _: int) -> None:
+        notices, path = _open_notices(delivered, warehouse), F.col("notice.file_path")
+        is_own = (path == spool.spool_path("job_id", "notice.file_path")) & spool.is_possible(path)
+        named = notices.where(is_own).withColumn("name", path)
+        found = named.join(tree.lengths_of(named, root), "name").select(
+            "job_id",
+            "arrival",
+            "name",
+            "notice.tenant",
+            F.col("arrival").alias("upload_id"),
+            F.col("notice.published_at").alias("submitted_at"),
+            base_name("name").alias("file_name"),
+            F.col("length").alias("size_bytes"),
+        )
+        files = materialize(found)
+
+        def fetch(portion: DataFrame) -> DataFrame:
+            return materialize(tree.with_bytes(portion, root).drop("name"))
+
+        rejected = _rejected(notices, files, tenants).withColumn("is_silent", F.lit(True))
+        ingest_in_portions(files, fetch, tenants, warehouse, rules, rejected)
+
+    return for_each_increment(queue, warehouse, "spool", serve)
+
+
+def with_uploaded_content(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add the ``content`` of some uploads. Row groups without any of their ids are not read."""
+    nearby = uploads.where(in_ranges("upload_id", ranges_of(files, "upload_id")))
+    return nearby.select("upload_id", "content").join(files, "upload_id")
+
+
+def _open_notices(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The first ``notice`` of each unfinished job and its ``arrival``. Bad messages are logged."""
+    decoded = materialize(messages.decode(delivered.distinct()))
+    warehouse.append_missing(tables.BAD_MESSAGES, decoded.where(F.col("kind") == messages.BAD))
+    notice = F.struct("message_id", "published_at", "tenant", "filename", "file_path")
+    notices = decoded.where(F.col("kind") == messages.NOTICE).groupBy("job_id")
+    firsts = notices.agg(F.min("message_id").alias("arrival"), F.min(notice).alias("notice"))
+    finished = warehouse.read(tables.JOB_RESULTS).select("job_id")
+    return materialize(firsts.join(finished, "job_id", "left_anti"))
 
 
-def _rejected(notices: DataFrame, judged: DataFrame) -> DataFrame:
+def _rejected(notices: DataFrame, files: DataFrame, tenants: Tenants) -> DataFrame:
     """The announced jobs that have no admitted file."""
-    jobs = notices.join(judged.drop("arrival"), "job_id", "left")
+    jobs = notices.join(with_verdict(files, tenants.profiles).drop("arrival"), "job_id", "left")
     failure = F.coalesce(F.concat(F.lit("File refused: "), "verdict"), F.lit("File not found"))
-    return jobs.where(~F.col("verdict").eqNullSafe(ACCEPTED)).select(
+    rejected = jobs.where(~F.col("verdict").eqNullSafe(ACCEPTED)).select(
         "job_id",
         "upload_id",
         "arrival",
@@ -107,3 +157,4 @@ def _rejected(notices: DataFrame, judged: DataFrame) -> DataFrame:
         F.when(F.isnull("verdict"), MISSING).otherwise(REFUSED).alias("problem"),
         failure.alias("failure"),
     )
+    return materialize(rejected)

@@ -1,8 +1,7 @@
 """Streams of messages and status changes. They may arrive in any order, and any number of times.
 
 For that reason none of these jobs sets a watermark. Messages are remembered in tables, of which an
-increment reads only its own time span. Job states live in Spark's state store; on a cluster, choose
-one that spills to disk, such as the RocksDB one.
+increment reads only its own time span. Job states lie in tables too, so none is held in memory.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_month
 from gaugeworks.jobs.messages import EVENT_COUNTS, NOTICE, QUALITY, of_kind
-from gaugeworks.jobs.state import current_jobs
+from gaugeworks.jobs.state import jobs_at, milestones
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.joins import attach
-from gaugeworks.schemas import ERRORS
+from gaugeworks.schemas import ERRORS, JOB_OUTCOME
 from gaugeworks.store.tables import Table
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.sinks import LiveTable, for_each_increment
@@ -53,6 +52,16 @@ JOBS = LiveTable(
     """,
     key=("job_id",),
 )
+JOB_MILESTONES = LiveTable(
+    "job_milestones",
+    f"""
+    job_id string,
+    submission struct<event_at: timestamp, event_id: long, tenant: string, file_name: string>,
+    latest struct<event_at: timestamp, event_id: long, status: string>,
+    result struct<event_at: timestamp, event_id: long, outcome: {JOB_OUTCOME}>
+    """,
+    key=("job_id",),
+)
 JOB_MESSAGES = Table(
     "job_messages",
     """
@@ -117,7 +126,14 @@ def raise_alerts(queue: DataFrame, profiles: DataFrame, warehouse: Warehouse) ->
 
 def track_jobs(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the current state of every submitted job."""
-    return JOBS.kept_by(current_jobs(events), warehouse)
+
+    def fold(increment: DataFrame, version: int) -> None:
+        earlier = JOB_MILESTONES.read_before(warehouse, version, increment)
+        folded = checkpoint(milestones(increment, earlier))
+        JOB_MILESTONES.upsert(warehouse, folded, version)
+        JOBS.upsert(warehouse, jobs_at(folded), version)
+
+    return for_each_increment(events, warehouse, JOB_MILESTONES.name, fold)
 
 
 def job_board(jobs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.runs import with_runs
 from gaugeworks.quality.findings import job_quality
 from gaugeworks.quality.rules import READING_KEY, QualityRules, has_key, is_healthy, parse_staged
-from gaugeworks.quality.validation import label_readings
+from gaugeworks.quality.validation import flagged_copies, label_copies
 from gaugeworks.series.sampling import distinct_samples, measured
 from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
@@ -72,7 +72,8 @@ def publish_quality_events(
         footprint = Footprint.of(readings)
         earlier = warehouse.read_near(HEALTHY_KEYS, footprint).where(F.col("version") < version)
         history = union_all([warehouse.read_near(READINGS, footprint), earlier])
-        labelled = checkpoint(label_readings(readings, rules, history, "ts_text").drop("ts_text"))
+        copies = flagged_copies(readings, rules, "ts_text")
+        labelled = checkpoint(label_copies(copies, history).drop("ts_text"))
         healthy = labelled.where(is_healthy() & has_key()).withColumn("version", F.lit(version))
         events = quality_messages(job_quality(labelled, arrived))
         run_together(

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.lineage import checkpoint, new_folder
-
-# Where a cut is tried, as shares of the input, by preference.
-_CUT_SHARES = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8, 0.1, 0.9, 1.0)
+from gaugeworks.operators.groups import Groups
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -33,8 +31,8 @@ def cut_in_two(
 ) -> tuple[DataFrame, DataFrame]:
     """All rows as an earlier and a later part of similar size, by the column ``order``.
 
-    Rows that agree in the column ``whole`` stay together; the later part is empty if no such cut
-    is found.
+    Rows that agree in the column ``whole`` stay together; the later part is empty only if no such
+    cut exists.
     """
     if whole is None:
         cut = rows.agg(F.percentile_approx(order, 0.5)).first()[0]
@@ -46,10 +44,11 @@ def cut_in_two(
 
 
 def _cut_between(rows: DataFrame, order: str, whole: str) -> int | None:
+    """A cut is possible wherever a group starts after all earlier ones have ended."""
     ends = [F.min(order).alias("first"), F.max(order).alias("last")]
-    spans = checkpoint(rows.groupBy(whole).agg(*ends))
-    cuts = spans.agg(F.percentile_approx("last", list(_CUT_SHARES))).first()[0]
-    if not cuts:
-        return None
-    straddling = [F.count_if((F.col("first") <= cut) & (F.col("last") > cut)) for cut in cuts]
-    return next((cut for cut, n in zip(cuts, spans.agg(*straddling).first()) if not n), None)
+    spans = checkpoint(rows.groupBy(whole).agg(*ends).withColumn("_line", F.lit(0)))
+    middle = spans.agg(F.percentile_approx("last", 0.5)).first()[0]
+    reached = Groups.of(spans, ["_line"], ["first", whole]).with_max_before("cut", "last").rows
+    off_centre = F.abs(F.col("cut").cast("double") - F.lit(middle).cast("double"))
+    cuts = reached.where(F.col("cut") < F.col("first"))
+    return cuts.agg(F.min_by("cut", F.struct(off_centre, "cut"))).first()[0]

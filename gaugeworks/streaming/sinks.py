@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeworks.lineage import checkpoint, temporary_tables
+from gaugeworks.lineage import temporary_tables
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.joins import attach
 from gaugeworks.store.tables import Table
@@ -80,14 +80,6 @@ class LiveTable:
         stamps = {"version": F.lit(version), "generation": F.lit(generation)}
         warehouse.append(self.changes, rows.withColumns(stamps))
 
-    def kept_by(self, aggregates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-        """A writer that upserts the changing rows of a streaming aggregation."""
-
-        def apply(changed: DataFrame, version: int) -> None:
-            self.upsert(warehouse, checkpoint(changed), version)
-
-        return for_each_increment(aggregates, warehouse, self.name, apply).outputMode("update")
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         row = F.struct(*changes.drop("version", "generation").columns)
         return changes.groupBy(*self.key).agg(F.max_by(row, "version").alias("row")).select("row.*")

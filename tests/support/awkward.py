@@ -37,6 +37,15 @@ ODD_VALUES = [
     *(None, "", "NA", "NaN", "inf", "-Infinity", "1d", "0x1F", "1e999", "1.2.3", "1.204,5", "٣"),
     *(".", "e5", "7 bar", "0", "-0.0", "0e5", "1e-999", "7.", ".5", "+7.00", " 7\t", "7,0", "1E3"),
 ]
+# A long file that names a sensor but has no time column, and a rule that would place the sensor.
+_CLOCKLESS_FILE = {
+    **{"upload_id": 7, "job_id": "clockless", "submitted_at": START, "tenant": "YARD"},
+    **{"file_name": "a.csv", "size_bytes": 9, "content": b"when,tag,value\n2024-03-01,Y.V,1\n"},
+}
+_CLOCKLESS_RULE = {
+    **{"rule_id": 1000, "tenant": "YARD", "pattern": "Y."},
+    **{"asset_name": "Yard", "equipment_name": "Crane"},
+}
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -58,9 +67,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         upload["job_id"] = "j0"
     for rows in tables.values():
         rnd.shuffle(rows)
+    tables["context_rules"].append(_CLOCKLESS_RULE)
+    tables["uploads"].append(_CLOCKLESS_FILE)
+    tables["queue_messages"] += _smuggled_notices()
     return tables
 
 
+def _smuggled_notices() -> list[dict]:
+    """A notice, and bodies that would pass for it if they were pasted into other JSON."""
+    notice = json.dumps({"job_id": "clockless", "tenant": "YARD", "file_path": "/in/a.csv"})
+    bodies = [f'{notice},"x":1', f'null,"body":{notice}', f'{notice}],"x":[1', notice]
+    return [
+        {"message_id": 1000 + n, "published_at": START, "queue_name": "upload.yard", "body": body}
+        for n, body in enumerate(bodies)
+    ]
+
+
 def _profiles() -> list[TenantProfile]:
     every = [".csv", ".txt", ".xlsx"]
     return [
@@ -76,6 +98,7 @@ def _profiles() -> list[TenantProfile]:
             *("GRID", SEGMENTS[1], every, ",", "prefix", ["timestamp"], True),
             *(None, None, None, "MEASURE", {"FREQ": "frequency"}, 10, None),
         ),
+        TenantProfile("YARD", SEGMENTS[1], tag_mode="prefix", first_column_time=False),
     ]
 
 

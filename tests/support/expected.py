@@ -199,7 +199,7 @@ def upsert_equipment(service: Service):
 
 
 def _labelled(service: Service, *layouts: str):
-    files = service.label(service.of_layout(*layouts), unknown_ids_block=True)
+    files = service.label(service.of_layout(*layouts))
     return ((file, reading) for file in files for reading in file.readings)
 
 
@@ -350,6 +350,30 @@ def load_readings(service: Service):
         yield *request, len(lines), n_dropped, sum(line[3] == "saudavel" for line in lines)
 
 
+@returns("request_id line_no column_name status cause cell")
+def load_rejections(service: Service):
+    catalog = dict(zip(ID_NAMES, (service.assets, service.equipment, service.tags)))
+
+    def cause(name: str, cell: str | None) -> str | None:
+        if name == "value":
+            return "bad_value" if text.parse_number(cell) is None else None
+        if text.parse_id(cell) is None:
+            return "null_id" if cell is None else "malformed_id"
+        return None if text.parse_id(cell) in catalog[name] else "unknown_id"
+
+    for (_, grid), (id, _, status, *_) in zip(_chunks(service), _loads(service)):
+        if status in ("unknown_tenant", "invalid"):
+            yield id, None, None, status, status.replace("invalid", "no_header"), None
+        elif status == "missing_columns":
+            for name in {"timestamp", "value", *ID_NAMES} - set(grid.header):
+                yield id, None, name, status, "missing_column", None
+        for no in grid.lines if status == "failed" else ():
+            cells = {name: grid.cell(no, name) for name in ("value", *ID_NAMES)}
+            if text.parse_time(grid.cell(no, "timestamp")) and cells["value"] and cells["tag_id"]:
+                faults = [(name, status, cause(name, cell), cell) for name, cell in cells.items()]
+                yield from ((id, no, *fault) for fault in faults if fault[2])
+
+
 @returns("tag_id ts value asset_id equipment_id quality request_id")
 def resume_load(service: Service):
     store = {(row["tag_id"], row["ts"]) for row in service.tables["sensor_readings"]}

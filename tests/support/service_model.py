@@ -139,16 +139,14 @@ class Service:
         labels = [entry["label"] for entry in file.profile["signal_labels"] if entry["tag"] == key]
         return labels[0] if labels and labels[0] is not None else name
 
-    def label(self, files: list[File], unknown_ids_block: bool = False) -> list[File]:
+    def label(self, files: list[File]) -> list[File]:
         """Validate the files in the given order, storing each batch before the next."""
         store = {(row["tag_id"], row["ts"]) for row in self.tables["sensor_readings"]}
         for file in files:
             for batch in file.batches():
                 for sensor, series in grouped(batch, lambda r: r.sensor).items():
                     _label_series(series, sensor is not None, store)
-                for r in batch:
-                    if r.loaded or (unknown_ids_block and r.quality == "saudavel"):
-                        store.add((r.sensor, r.ts))
+                store |= {(r.sensor, r.ts) for r in batch if r.loaded}
         return files
 
     def _extension(self, upload: dict) -> str | None:

@@ -21,7 +21,12 @@ class RawCell:
     xml: str
 
 
-def workbook(rows: Sequence[Sequence], date1904: bool = False, shared: bool = True) -> bytes:
+def workbook(
+    rows: Sequence[Sequence],
+    date1904: bool = False,
+    shared: bool = True,
+    compression: int = zipfile.ZIP_DEFLATED,
+) -> bytes:
     """A workbook whose first sheet holds ``rows``. That sheet is the archive's second."""
     strings: list[str] = []
 
@@ -61,7 +66,13 @@ def workbook(rows: Sequence[Sequence], date1904: bool = False, shared: bool = Tr
         ),
     }
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, xml in parts.items():
             archive.writestr(f"xl/{name}", xml)
     return buffer.getvalue()
+
+
+def corrupt_lzma_workbook() -> bytes:
+    """A made-up workbook that fails inside its decompressor, whose settings are invalid."""
+    whole = workbook([["value"], [1]], compression=zipfile.ZIP_LZMA)
+    return whole.replace(b"\x05\x00\x5d", b"\x05\x00\xff")

@@ -14,6 +14,7 @@ from gaugeworks.jobs import messages, state
 from gaugeworks.jobs.ledger import open_jobs
 from gaugeworks.plans.folders import ingest_folder
 from gaugeworks.snapshot import Snapshot
+from gaugeworks.sources.admission import MAX_FILE_BYTES
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.ingestion import watch_folder
@@ -161,9 +162,14 @@ def test_watching_a_folder_gives_the_same_as_one_run(spark, warehouse, tmp_path)
     for arrivals in (["WELLS/single.csv"], list(plant.FILES)[1:]):
         landing = plant.land(tmp_path / "landing", *arrivals)
         catch_up(watch_folder(landing, plant.tenants(spark), watched, plant.RULES))
-    assert watched.read(tables.JOB_RESULTS).count() == 6
-    # The empty file and the one with a leading underscore are left to a batch run.
-    assert contents(ingest_all(spark, tmp_path)) == contents(warehouse)
+    assert contents(watched) == contents(warehouse)
+
+    with open(tmp_path / "landing/WELLS/huge.csv", "wb") as sparse:
+        sparse.truncate(MAX_FILE_BYTES + 1)
+    catch_up(watch_folder(landing, plant.tenants(spark), watched, plant.RULES))
+    logs = (place.read(tables.LANDED_FILES) for place in (watched, warehouse))
+    seen, expected = (tuples(log, "file_name", "verdict") for log in logs)
+    assert seen == sorted([*expected, ("huge.csv", "too_large")])
 
 
 def test_the_command_line_ingests_and_lists_jobs(spark, tmp_path, capsys):

@@ -12,7 +12,7 @@ from tests.support import plant
 from tests.support.expected import EXPECTED
 from tests.support.frames import assert_same_rows, frame, read_snapshot, tuples, write_snapshot
 from tests.support.service_model import Service
-from tests.support.workbooks import RawCell, workbook
+from tests.support.workbooks import RawCell, corrupt_lzma_workbook, workbook
 
 ENDINGS = [b"\n", b"\n", b"\r\n", b"\r"]
 # Fragments that are strung together at random, by extension.
@@ -83,12 +83,19 @@ def test_the_kinds_of_workbook_cell(spark):
 def test_a_damaged_workbook_gives_all_its_cells_or_a_failure(spark):
     rnd, whole = Random(2), workbook([["value"], [1], [2]])
     broken_late = workbook([["value"], [1], [RawCell("s", "<v>404</v>")]])
-    contents = [whole, broken_late, None, whole[:-30]]
+    contents = [whole, broken_late, None, whole[:-30], corrupt_lzma_workbook()]
     for _ in range(300):
         place = rnd.randrange(len(whole))
         contents.append(whole[:place] + rnd.randbytes(1) + whole[place + 1 :])
     rows = unpacked(spark, contents)
     failed = {number for (number,) in tuples(rows.where("failure IS NOT NULL"), "upload_id")}
     read = dict(tuples(sheet_cells(rows).groupBy("upload_id").count()))
-    assert 0 in read and {1, 2, 3} <= failed
+    assert 0 in read and {1, 2, 3, 4} <= failed
     assert read == dict.fromkeys(set(range(len(contents))) - failed, 3)
+
+
+def test_a_sheet_too_long_to_hold_still_gives_all_its_cells_or_none(spark):
+    rows = [[f"text {number}"] for number in range(1, 25_001)]
+    found = unpacked(spark, [workbook(rows), workbook([*rows, [RawCell("n", "<v>junk</v>")]])])
+    expected = [(0, number, text) for number, (text,) in enumerate(rows, 1)]
+    assert tuples(sheet_cells(found), "upload_id", "row_no", "text_value") == expected

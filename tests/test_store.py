@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from gaugeworks.catalog.merging import EquipmentMerge
+from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.snapshot import Snapshot
-from gaugeworks.store import browse, exports, maintenance
+from gaugeworks.store import browse, corrections, exports, maintenance, tables
 from tests.support import text_model
 from tests.support.awkward import awkward_tables
+from tests.support.crashes import Crash, crash_after_append
 from tests.support.frames import assert_same_rows, records, tuples, write_snapshot
 
 TABLES = awkward_tables(seed=3)
@@ -82,3 +87,50 @@ def test_cursors_walk_through_every_reading_once(data):
         seen += [(row["ts"], row["reading_id"]) for row in rows]
         cursor = (page["last_ts"], page["last_reading_id"])
     assert seen[::-1] == tuples(store.where("tag_id = 1"), "ts", "reading_id")
+
+
+def test_exported_chunks_load_back_once_and_faulty_files_are_explained(data, tmp_path):
+    store, folder = data.table("sensor_readings"), tmp_path / "chunks"
+    exports.write_chunks(store, data.table("sensor_tags"), str(folder), rows_per_chunk=100)
+    header = "tag_id,value,timestamp,reading_id,asset_id,equipment_id\n"
+    faulty = {"a": "reading_id,value\n1,2", "b": f"{header}1,2,2024-01-01,8,,\n1,x,2024-01-01,9,,"}
+    for name, text in faulty.items():
+        (folder / f"segment=sea/chunk_no=1/{name}.csv").write_text(text)
+    target = data.empty_warehouse().inheriting({t: data.table(t.name) for t in tables.CATALOG})
+    with crash_after_append(tables.READINGS), pytest.raises(Crash):
+        load_chunk_files(str(folder), target)
+    for _ in range(2):
+        load_chunk_files(str(folder), target)
+
+    expected = store.where("tag_id != 999").withColumn("quality", F.expr("nullif(quality, '')"))
+    assert repr(tuples(target.read(tables.READINGS), *store.columns)) == repr(tuples(expected))
+    files = target.read(tables.CHUNK_FILES)
+    assert tuples(files.agg(F.sum("n_loaded"))) == [(expected.count(),)]
+    assert tuples(files.where("status = 'failed'"), "cause") == [
+        ("malformed: value",),
+        ("missing_column: timestamp",),
+        ("unknown_id: tag_id 999",),
+    ]
+
+
+def test_corrections_touch_only_audited_readings_and_only_once(data, tmp_path):
+    staged, profiles = data.table("staged_readings"), data.table("tenant_profiles")
+    offers, audit = corrections.latest_offers(staged, profiles, data.rules), data.empty_warehouse()
+    store = data.table("sensor_readings")
+    once = corrections.correct(store, offers, str(tmp_path / "once"), audit)
+    twice = corrections.correct(once, offers, str(tmp_path / "twice"), audit)
+    assert once.count() == store.count() and twice.exceptAll(once).isEmpty()
+    changed = tuples(once.exceptAll(store), "reading_id", "value")
+    assert changed and changed == tuples(audit.read(tables.CORRECTIONS), "reading_id", "new_value")
+
+
+def test_a_merge_writes_consistent_tables_and_a_second_changes_nothing(spark, data, tmp_path):
+    store, before = data.table("sensor_readings"), data.catalog
+    rebooked = EquipmentMerge.plan(before).write(store, str(tmp_path))
+    names = ("equipment", "sensor_tags", "merged_equipment")
+    equipment, tags, merged = (spark.read.parquet(str(tmp_path / name)) for name in names)
+    assert rebooked.count() == store.count() and tags.count() == before.tags.count()
+    assert 0 < merged.count() == before.equipment.count() - equipment.count()
+    assert all(rows.join(merged, "equipment_id").isEmpty() for rows in (tags, rebooked))
+    again = EquipmentMerge.plan(replace(before, equipment=equipment, tags=tags))
+    assert again.merged_records.isEmpty() and again.rebook(rebooked).exceptAll(rebooked).isEmpty()

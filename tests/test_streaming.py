@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks import plain_sql, schemas
 from gaugeworks.jobs import messages
-from gaugeworks.lineage import materialize, temporary_tables
+from gaugeworks.lineage import checkpoint, materialize, temporary_tables
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
@@ -190,9 +190,16 @@ def test_a_cut_never_splits_interleaved_jobs(spark):
     assert earlier and later and not set(earlier) & set(later)
 
 
-def test_only_the_tables_of_an_increment_are_cleared_away(spark):
+def test_the_only_possible_cut_is_found(spark):
+    rows = [(0, "alone"), (1, "long"), *[(n, f"job {n}") for n in range(2, 99)], (99, "long")]
+    earlier, later = cut_in_two(frame(spark, "place long, job string", rows), "place", whole="job")
+    assert tuples(earlier) == rows[:1] and tuples(later) == rows[1:]
+
+
+@pytest.mark.parametrize("keep", [materialize, checkpoint])
+def test_only_the_tables_of_an_increment_are_cleared_away(spark, keep):
     lasting = materialize(spark.range(3))
     with temporary_tables(spark):
-        passing = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        passing = Path(urlparse(keep(spark.range(3)).inputFiles()[0]).path)
         assert passing.exists()
     assert not passing.exists() and lasting.count() == 3
