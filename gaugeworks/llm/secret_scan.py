@@ -61,6 +61,7 @@ _CODE_WORDS = """
     stream string system table test thread timeout type update url user util value version view
     window worker write xml
 """.split()
+_SHORT_WORDS = "and as by db for from in io is of on or py sql tmp to ui v2 with".split()
 
 Span = tuple[str, int, int]
 
@@ -70,12 +71,14 @@ class SecretScanner:
     """``log_ratios`` says how much likelier each transition is in a random string, in nats.
 
     A token is judged if it has ``min_length`` characters, one of them a letter. It is a secret if
-    its mean log ratio exceeds ``min_log_ratio``.
+    its mean log ratio exceeds ``min_log_ratio``. So is a token with a stretch that exceeds this by
+    ``min_surplus`` in all, such as a key at the end of an ordinary path.
     """
 
     log_ratios: np.ndarray
     min_length: int = 16
     min_log_ratio: float = 0.5
+    min_surplus: float = 20.0
 
     @classmethod
     def fit(cls, samples: DataFrame) -> SecretScanner:
@@ -140,13 +143,16 @@ class SecretScanner:
         return sorted(spans, key=lambda span: span[1])
 
     def looks_random(self, token: str) -> bool:
-        """Whether the model of random strings wins by the required margin."""
+        """Whether the model of random strings wins, on the whole token or on a stretch of it."""
         steps = _transitions(token.encode())
         # A transition that repeats is no new evidence, which spares fillers such as "xxxxxxxx".
-        distinct_evidence = self.log_ratios[np.unique(steps)].sum() / self.min_length
+        firsts = np.sort(np.unique(steps, return_index=True)[1])
+        evidence = np.cumsum([0, *self.log_ratios[steps[firsts]]])
+        wins_whole = evidence[-1] > self.min_log_ratio * len(token)
+        surplus = evidence - self.min_log_ratio * np.arange(len(evidence))
+        wins_stretch = (surplus - np.minimum.accumulate(surplus)).max() > self.min_surplus
         has_letter = token.lower() != token.upper()
-        margin = min(self.log_ratios[steps].mean(), distinct_evidence)
-        return has_letter and margin > self.min_log_ratio
+        return has_letter and (wins_whole or wins_stretch)
 
 
 def bootstrap_samples(docs: DataFrame, n_docs: int = 5000, per_doc: int = 40) -> DataFrame:
@@ -178,9 +184,13 @@ def _identifier(words: list[str], chance: random.Random) -> str:
         words[0] = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 10)))
     if chance.random() < 0.2:
         words.append(str(chance.randrange(10 ** chance.randint(1, 8))))
-    case = chance.choice([str.lower, str.lower, str.upper, str.capitalize])
+    if chance.random() < 0.3:
+        words.insert(1, chance.choice(_SHORT_WORDS))
+    case = chance.choice([str.lower, str.lower, str.upper, str.capitalize, str.capitalize])
     name = chance.choice(["", "", "_", "_", "-", "/"]).join(map(case, words))
-    return name[0].lower() + name[1:] if case is str.capitalize and chance.random() < 0.5 else name
+    if case is str.capitalize and chance.random() < 0.5:
+        name = name[0].lower() + name[1:]
+    return chance.choice(["{}"] * 12 + ["_{}", "/{}", "--{}", "__{}__"]).format(name)
 
 
 def _transitions(token: bytes) -> np.ndarray:

@@ -34,7 +34,7 @@ def scanner(spark):
         ('é🙂 PassWord" :  \'hunter2x', [("assign", 17, 25)]),
         ("apikey=short api_key=longer", [("assign", 21, 27)]),
         ("token=token : abcdefgh", []),
-        ("toKen=abcdefgh token\t=abcdefgh", []),
+        ("to\N{KELVIN SIGN}en=abcdefgh token\t=abcdefgh", []),
         (f"secret={HEX}", [("assign", 7, 31), ("hex", 7, 31)]),
         (f"{HEX[1:]} x{HEX}", [("hex", 25, 49)]),
         (f"{ACCESS[:-1]} passwd:{ACCESS}", [("assign", 27, 47), ("access", 27, 47)]),
@@ -57,6 +57,11 @@ def test_the_model_adds_only_what_the_patterns_miss(scanner):
     assert scanner.find(f"key {RANDOM} token={RANDOM}") == [("random", 4, 36), ("assign", 43, 75)]
 
 
+def test_a_key_at_the_end_of_an_ordinary_path_is_found(scanner):
+    path = "services/notifications/incoming/messages/channel/general/"
+    assert scanner.looks_random(path + RANDOM) and not scanner.looks_random(path * 2)
+
+
 def test_the_labels_decide_what_is_random(spark):
     rows = [("ab" * 200, True), ("cd" * 200, False), (None, True), ("cd" * 999, None)]
     samples = frame(spark, "sample string, is_secret boolean", rows)
