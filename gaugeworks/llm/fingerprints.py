@@ -21,8 +21,9 @@ from gaugeworks.llm.blocks import text_or_empty
 from gaugeworks.llm.words import words_of
 
 # What a k-mer is made of. In scripts that are written without spaces, a character is a word.
+# A very long word counts as several, so that one edit does not change all of it.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+WORDS = rf"[^\s{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
 # A 32-bit hash and a position share one long, which Spark sorts far faster than a struct.

@@ -11,7 +11,7 @@ from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
-# How close to the article a page's own markup puts a line. Lines of the headline's story get 1 more.
+# How close to the article a page's own markup puts a line. The headline's story gets 1 more.
 FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = 0, 2, 4, 6
 
 # Groups of HTML elements: without content, never shown as text, running text, layout boxes.

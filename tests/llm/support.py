@@ -19,8 +19,9 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "12 345 !!! ...",
-    "İSTANBUL STRAẞE ΟΔΟΣ é ǅ ﬁ nbsp\u0085nel\x1cfs em​zw﻿ KK",
-    "日本語のテキスト 🙂👩‍👩‍👧 𝔘nicode \x00nul \x7f",
+    "İSTANBUL STRAẞE ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} ǅ ﬁ K\N{KELVIN SIGN}",
+    "a\N{NO-BREAK SPACE}b\x85c\x1cd\N{EM SPACE}e\N{ZERO WIDTH SPACE}f\N{BYTE ORDER MARK}",
+    "日本語のテキスト 🙂👩\N{ZERO WIDTH JOINER}👧 𝔘nicode \x00nul \x7f",
     "it's <|endoftext|>They'LL<|startoftext|><|ENDOFTEXT|> </w> a</w>",
     "x" * 3000,
     "la " * 3000,
