@@ -37,8 +37,8 @@ def load_chunk_files(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load each file below ``<folder>/segment=<name>/`` wholly or not at all; return its result.
 
     A file is read by its own header. Lines without a ``tag_id`` are dropped. A file fails if it
-    lacks a required column, or if another line has a malformed cell or an uncatalogued id. Files
-    that were loaded before are skipped, and failed ones are tried again.
+    lacks a segment or a required column, or if another line has a malformed cell or an uncatalogued
+    id. Files that were loaded before are skipped, and failed ones are tried again.
     """
     lines = materialize(_parse(_files_to_load(folder, warehouse)))
     results = materialize(_judge(lines, warehouse.catalog))
@@ -49,13 +49,16 @@ def load_chunk_files(folder: str, warehouse: Warehouse) -> DataFrame:
 
 
 def _files_to_load(folder: str, warehouse: Warehouse) -> DataFrame:
-    reader = warehouse.spark.read.format("binaryFile")
-    files = reader.schema(f"{LISTING}, segment string").load(folder)
+    reader = warehouse.spark.read.format("binaryFile").schema(LISTING)
+    files = reader.option("recursiveFileLookup", True).load(folder)
+    # Spark escapes a folder's name by percent signs, and has a name of its own for the empty one.
+    escaped = F.regexp_substr("path", F.lit(r"(?<=/segment=)[^/]*(?=/)"))
+    unescaped = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     named = files.select(
         F.substr("path", F.lit(len(qualified_path(warehouse.spark, folder)) + 2)).alias("file"),
         F.xxhash64("content").alias("digest"),
         F.lit(LOADED).alias("status"),
-        F.coalesce("segment", F.lit("")).alias("segment"),
+        F.replace(unescaped, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("segment"),
         "content",
     )
     return warehouse.missing_from(CHUNK_FILES, named)
@@ -68,7 +71,9 @@ def _parse(files: DataFrame) -> DataFrame:
     texts = with_computed(texts, records=F.regexp_extract_all("text", F.lit(_RECORD), 0))
     texts = with_computed(texts, header=split_fields(F.get("records", 0), comma))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.coalesce("header", F.array()))
-    texts = with_computed(texts, refusal=F.concat(F.lit("missing_column: "), F.get(absent, 0)))
+    missing_column = F.concat(F.lit("missing_column: "), F.get(absent, 0))
+    refusal = F.when(F.isnull("segment"), "no_segment").otherwise(missing_column)
+    texts = with_computed(texts, refusal=refusal)
     records = texts.select(*_FILE, "header", "refusal", F.posexplode_outer("records"))
     records = with_computed(records, fields=split_fields(F.col("col"), comma))
 
@@ -103,7 +108,7 @@ def _judge(lines: DataFrame, catalog: Catalog) -> DataFrame:
     used = tallies.where("kept").unpivot("file", list(ID_COLUMNS), "column_name", "id").dropna()
     unknown = used.distinct().join(catalog.ids(), ["column_name", "id"], "left_anti")
     unknown_id = F.min(F.format_string("unknown_id: %s %d", "column_name", "id"))
-    totals = tallies.groupBy(*file).agg(
+    totals = tallies.groupBy(*_FILE).agg(
         F.min("fault").alias("fault"),
         F.sum(F.when(F.col("kept"), F.col("count"))).alias("n_loaded"),
         F.sum(F.when(~F.col("kept"), F.col("count"))).alias("n_dropped"),

@@ -35,8 +35,8 @@ def correct(store: DataFrame, offers: DataFrame, folder: str, audit: Warehouse)
     """
     offers = materialize(offers)
     held = Footprint.of(offers).narrow(store)
-    old = ("value AS old_value", "quality AS old_quality")
-    offered = attach(held.selectExpr("reading_id", *READING_KEY, *old), offers, READING_KEY, "inner")
+    old = ("reading_id", *READING_KEY, "value AS old_value", "quality AS old_quality")
+    offered = attach(held.selectExpr(*old), offers, READING_KEY, "inner")
     changes = materialize(offered.where(F.col("old_value") != F.col("new_value")))
     audit.append_missing(CORRECTIONS, changes)
     marked = store.join(changes.select("reading_id", "new_value"), "reading_id", "left")

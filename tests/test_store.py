@@ -96,6 +96,7 @@ def test_exported_chunks_load_back_once_and_faulty_files_are_explained(data, tmp
     faulty = {"a": "reading_id,value\n1,2", "b": f"{header}1,2,2024-01-01,8,,\n1,x,2024-01-01,9,,"}
     for name, text in faulty.items():
         (folder / f"segment=sea/chunk_no=1/{name}.csv").write_text(text)
+    (folder / "stray.csv").write_text(header)
     target = data.empty_warehouse().inheriting({t: data.table(t.name) for t in tables.CATALOG})
     with crash_after_append(tables.READINGS), pytest.raises(Crash):
         load_chunk_files(str(folder), target)
@@ -109,6 +110,7 @@ def test_exported_chunks_load_back_once_and_faulty_files_are_explained(data, tmp
     assert tuples(files.where("status = 'failed'"), "cause") == [
         ("malformed: value",),
         ("missing_column: timestamp",),
+        ("no_segment",),
         ("unknown_id: tag_id 999",),
     ]
 
