@@ -7,30 +7,34 @@
 3. Seeds are extended both ways by comparing the words themselves, and matches of ``min_words`` or
    more are repeats.
 4. A window that the extension did not reach may still be in a third document with that anchor.
-   These few are compared with each other by digest, which makes the result exact.
+   These few are grouped by digest, and stay only in their first document. So the result is exact.
 5. Repeats that overlap or touch are merged into maximal spans.
+
+The texts take part in three joins, which share one shuffle of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, groupby
+from itertools import chain, compress, groupby
 from operator import eq
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from gaugeworks.lineage import materialize
-from gaugeworks.llm.blocks import Block, map_blocks, map_texts, text_or_empty
-from gaugeworks.llm.identity import IDENTITY, identified
+from gaugeworks.llm.blocks import Block, map_blocks, text_or_empty
 from gaugeworks.llm.words import Words, runs_of, words_of
-from gaugeworks.operators.frames import with_computed
+from gaugeworks.operators.frames import union_all, with_computed
 from gaugeworks.operators.joins import attach, broadcast_if_small
 
 _SPANS = "array<struct<start: int, stop: int>>"
+# A document's windows that an extension matched and those that it left open, as runs of starts.
+_VERDICT = f"struct<doc_id: long, text_digest: binary, matched: {_SPANS}, unsettled: {_SPANS}>"
 # Anchors are counted in a sample in which one at the limit occurs this often. The estimate only
 # decides into how many groups an anchor is split; every occurrence is processed either way.
 _SAMPLED_AT_LIMIT = 20
@@ -61,37 +65,36 @@ class SubstringDeduplicator:
         within a document stay, and so do those between rows with the same id. A row without an id
         neither loses words nor costs others any. A null text has no words.
         """
-        repeats = materialize(self._repeats(docs.where(F.isnotnull("doc_id"))))
-        spans = repeats.groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans"))
-        marked = attach(identified(docs), broadcast_if_small(spans, repeats.count()), IDENTITY)
+        size = self.min_words
 
-        def cut(text: bytes, found: list[dict] | None) -> tuple:
-            words = text.split()
+        def cut(text: bytes, verdicts: list[dict] | None, firsts: list[bytes] | None) -> tuple:
+            words, own, first_here = text.split(), xxh3_64_digest(text), set(firsts or ())
             removed = np.zeros(len(words), bool)
-            for span in found or ():
-                removed[span["start"] : span["stop"]] = True
+            for verdict in (v for v in verdicts or () if v["text_digest"] == own):
+                for run in verdict["matched"]:
+                    removed[run["start"] : run["stop"] + size - 1] = True
+                for run in verdict["unsettled"]:
+                    for at in range(run["start"], run["stop"]):
+                        if _digest(words[at : at + size]) not in first_here:
+                            removed[at : at + size] = True
             kept = b" ".join(compress(words, (~removed).tolist())).decode(errors="replace")
-            return len(words), removed.sum(), [*zip(*runs_of(removed))] if found else [], kept
+            return len(words), removed.sum(), _runs(removed), kept
 
         def cut_all(block: Block) -> list:
-            return [*zip(*map(cut, block.texts(), block.rows["spans"].to_pylist()))]
-
-        schema = f"n_words long, n_removed long, spans {_SPANS}, text string"
-        return map_texts(marked, cut_all, schema, ["doc_id", "spans"])
-
-    def _repeats(self, docs: DataFrame) -> DataFrame:
-        """Every ``span`` that an earlier document has, possibly overlapping."""
-        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        extended = materialize(self._extend(texts, self._with_passages(texts, self._seeds(texts))))
-        unsettled = extended.select(*IDENTITY, F.inline("unsettled"))
-        firsts = unsettled.groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+            found = (block.rows[name].to_pylist() for name in ("verdicts", "firsts"))
+            return [block.rows["doc_id"], *zip(*map(cut, block.texts(), *found))]
+
+        rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        texts, without_id = rows.where(F.isnotnull("doc_id")), rows.where(F.isnull("doc_id"))
+        extended = self._extend(texts, self._with_passages(texts, self._seeds(texts)))
+        # Verdicts pass through as groups of their own, so that the extension has one reader.
+        earliest = extended.groupBy("verdict", "digest").agg(F.min("doc_id").alias("doc_id"))
+        per_doc = earliest.groupBy("doc_id").agg(
+            F.collect_list("verdict").alias("verdicts"), F.collect_list("digest").alias("firsts")
         )
-        shared = firsts.where(F.col("first_id") < F.col("last_id"))
-        later = attach(unsettled, shared, ["digest"], "inner").where("first_id < doc_id")
-        window = F.struct("start", (F.col("start") + self.min_words).alias("stop"))
-        matched = extended.select(*IDENTITY, F.explode("matches").alias("span"))
-        return matched.union(later.select(*IDENTITY, window))
+        marked = union_all([texts.join(per_doc, "doc_id", "left"), without_id])
+        schema = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string"
+        return map_blocks(marked, cut_all, schema, ["doc_id", "verdicts", "firsts"])
 
     def _anchors(self, texts: DataFrame) -> DataFrame:
         min_words, anchor_words = self.min_words, self.anchor_words
@@ -145,6 +148,7 @@ class SubstringDeduplicator:
         """
         reach = self.min_words - self.anchor_words
         start = F.greatest(F.min("position") - reach, "shift", F.lit(0))
+        seeds = seeds.repartition("source_id")
         chains = seeds.groupBy("source_id", "doc_id", "shift", F.shiftright("position", 7)).agg(
             F.struct(
                 "doc_id",
@@ -156,7 +160,6 @@ class SubstringDeduplicator:
             ).alias("chain")
         )
         asked = chains.groupBy("source_id").agg(F.collect_list("chain").alias("chains"))
-        # The texts are joined just as in the next step, so that both share one shuffle of them.
         sources = texts.join(asked, F.col("doc_id") == F.col("source_id"))
         sources = with_computed(sources, words=words_of(F.col("text")))
         length = F.col("last_window") + self.min_words - F.col("start")
@@ -169,30 +172,38 @@ class SubstringDeduplicator:
         return answers.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
 
     def _extend(self, texts: DataFrame, passages: DataFrame) -> DataFrame:
-        """Per document the ``matches`` of enough words, and the windows that are ``unsettled``."""
+        """One row with each document's ``verdict``, and one per ``digest`` that it left open."""
         size = self.min_words
 
-        def extend(text: bytes, candidates: list[dict]) -> tuple:
+        def extend(doc_id: int, text: bytes, matches: list[dict]) -> Iterator[tuple]:
             words = text.split()
-            repeated, contested = np.zeros((2, max(len(words) - size + 1, 0)), bool)
-            for candidate in candidates:
-                if candidate["contested"]:
-                    contested[candidate["first_window"] : candidate["last_window"] + 1] = True
-                at, theirs = candidate["start"], candidate["words"].split()
+            matched, contested = np.zeros((2, max(len(words) - size + 1, 0)), bool)
+            for match in matches:
+                if match["contested"]:
+                    contested[match["first_window"] : match["last_window"] + 1] = True
+                at, theirs = match["start"], match["words"].split()
                 for agrees, run in groupby(map(eq, words[at : at + len(theirs)], theirs)):
                     length = len([*run])
                     if agrees and length >= size:
-                        repeated[at : at + length - size + 1] = True
+                        matched[at : at + length - size + 1] = True
                     at += length
-            unsettled = np.flatnonzero(contested & ~repeated).tolist()
-            return (
-                [(first, stop + size - 1) for first, stop in zip(*runs_of(repeated))],
-                [(at, xxh3_128_digest(b" ".join(words[at : at + size]))) for at in unsettled],
-            )
+            unsettled = contested & ~matched
+            if matched.any() or unsettled.any():
+                yield doc_id, (doc_id, xxh3_64_digest(text), _runs(matched), _runs(unsettled)), None
+            for digest in {_digest(words[at : at + size]) for at in np.flatnonzero(unsettled)}:
+                yield doc_id, None, digest
 
         def extend_all(block: Block) -> list:
-            return [*zip(*map(extend, block.texts(), block.rows["matches"].to_pylist()))]
+            ids, matches = (column.to_pylist() for column in block.rows.columns)
+            return [*zip(*chain(*map(extend, ids, block.texts(), matches)))] or [[], [], []]
+
+        schema = f"doc_id long, verdict {_VERDICT}, digest binary"
+        return map_blocks(texts.join(passages, "doc_id"), extend_all, schema, ["doc_id", "matches"])
+
+
+def _digest(window: list[bytes]) -> bytes:
+    return xxh3_128_digest(b" ".join(window))
+
 
-        joined = identified(texts.join(passages, "doc_id"), "matches")
-        schema = f"matches {_SPANS}, unsettled array<struct<start: int, digest: binary>>"
-        return map_texts(joined, extend_all, schema, [*IDENTITY, "matches"])
+def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
+    return [*zip(*runs_of(marks))] if marks.any() else []
