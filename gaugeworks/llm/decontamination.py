@@ -6,8 +6,8 @@ Bounds on length and position discard most of what the join finds, and the rest
 word. After Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 
 The corpus is read once and never shuffled. A bitmap of fixed size marks the benchmark's shingles,
-and only stretches of marked shingles that are long enough for a window enter the join. A larger
-benchmark lets more stretches through, but no window is ever missed.
+and only stretches of marked shingles that are long enough for a window enter the join, equal ones
+once. A larger benchmark lets more stretches through, but no window is ever missed.
 """
 
 from __future__ import annotations
@@ -46,13 +46,24 @@ def contamination(
     windows = item_windows.select("window").distinct()
     scanned = materialize(_scan(docs, windows))
     stretches = scanned.select(*IDENTITY, F.inline("stretches"))
-    found = materialize(_occurrences(stretches, windows))
-
-    covered = found.select(*IDENTITY, F.explode(F.sequence("first", "last")).alias("word"))
-    hits = covered.groupBy(*IDENTITY).agg(F.size(F.collect_set("word")).alias("n_hit"))
-    items = found.select(*IDENTITY, "window").distinct().join(item_windows, "window")
-    items = items.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return attach(attach(scanned, hits, IDENTITY), items, IDENTITY).select(
+    stretches = stretches.withColumn("digest", F.sha2(F.concat_ws(" ", "length", "passage"), 256))
+    passages = materialize(stretches.select("digest", "length", "passage").distinct())
+    found = materialize(_occurrences(passages, windows))
+
+    covered = found.select("digest", F.explode(F.sequence("first", "last")).alias("word"))
+    hits = covered.groupBy("digest").agg(F.collect_set("word").alias("hits"))
+    items = found.select("digest", "window").distinct().join(item_windows, "window")
+    items = items.groupBy("digest").agg(F.collect_set("item_id").alias("item_ids"))
+
+    def union_of(sets: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(sets)))
+
+    verified = attach(stretches, hits.join(items, "digest"), ["digest"], "inner")
+    per_doc = verified.groupBy(*IDENTITY).agg(
+        F.size(union_of(F.transform("hits", lambda word: word + F.col("start")))).alias("n_hit"),
+        F.sort_array(union_of(F.col("item_ids"))).alias("item_ids"),
+    )
+    return attach(scanned, per_doc, IDENTITY).select(
         *IDENTITY,
         "n_words",
         F.zeroifnull("n_hit").cast("long").alias("n_hit"),
@@ -129,17 +140,17 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     return map_texts(identified(docs), scan, schema, IDENTITY)
 
 
-def _occurrences(stretches: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence of a ``window``, from the document's word ``first`` to its word ``last``."""
-    stretches = with_computed(stretches, words=words_of(F.col("passage"), WORD))
+def _occurrences(passages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every occurrence of a ``window``, from the passage's word ``first`` to its word ``last``."""
+    passages = with_computed(passages, words=words_of(F.col("passage"), WORD))
     # A shingle takes along only the words that a window around it can reach.
     reach = F.col("length") - _shingle_size()
     before = F.least("offset", reach)
     nearby = F.slice("words", F.col("offset") - before + 1, before + F.col("length"))
-    tokens = _shingled(stretches, "words").select(
-        *IDENTITY,
+    tokens = _shingled(passages, "words").select(
+        "digest",
         "shingle",
-        (F.col("start") + F.col("offset")).alias("position"),
+        F.col("offset").alias("position"),
         before.alias("before"),
         nearby.alias("nearby"),
     )
@@ -149,7 +160,7 @@ def _occurrences(stretches: DataFrame, windows: DataFrame) -> DataFrame:
     is_equal = F.slice("nearby", skipped + 1, F.size("window")) == F.col("window")
     first = F.col("position") - F.col("offset")
     return candidates.where(F.when(fits, is_equal)).select(
-        *IDENTITY, "window", first.alias("first"), (first + F.size("window") - 1).alias("last")
+        "digest", "window", first.alias("first"), (first + F.size("window") - 1).alias("last")
     )
 
 
