@@ -41,10 +41,17 @@ class Attempt:
 
         ``started`` is the monotonic time at which work on their files began.
         """
-        running = warehouse.read(tables.JOB_EVENTS).where(F.col("status") == RUNNING)
-        is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
         updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
-        warehouse.append_missing(tables.JOB_EVENTS, union_all([_submissions(jobs), updates]))
+        events, is_retry = union_all([_submissions(jobs), updates]), False
+        if warehouse.has_written(tables.JOB_EVENTS):
+            # No event is stamped before its job's submission, so the older log is not read.
+            oldest = F.lit(jobs.agg(F.unix_micros(F.min("submitted_at"))).first()[0]).cast("long")
+            is_recent = (F.col("event_at") >= F.timestamp_micros(oldest)) | oldest.isNull()
+            log = warehouse.read(tables.JOB_EVENTS).where(is_recent)
+            running = log.where(F.col("status") == RUNNING)
+            is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
+            events = events.join(log, list(tables.JOB_EVENTS.key), "left_anti")
+        warehouse.append(tables.JOB_EVENTS, events)
         return cls(warehouse, jobs, is_retry, started)
 
     def append(self, table: tables.Table, rows: DataFrame) -> None:

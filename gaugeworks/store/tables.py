@@ -9,12 +9,16 @@ from gaugeworks import schemas
 
 @dataclass(frozen=True)
 class Table:
-    """An append-only Parquet table. ``key`` tells whether a row has been written before."""
+    """An append-only Parquet table. ``key`` tells whether a row has been written before.
+
+    ``serial`` is a part of the key that rises over time, so that a search can skip the old files.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    serial: str | None = None
 
 
 INDUSTRIES = Table("industries", schemas.INDUSTRIES, ("industry_id",))
@@ -75,6 +79,7 @@ JOB_RESULTS = Table(
     errors {schemas.ERRORS}, status string, duration_seconds double
     """,
     key=("job_id", "upload_id"),
+    serial="upload_id",
 )
 VALIDATION_RESULTS = Table(
     "validation_results",
@@ -88,6 +93,7 @@ LOAD_RESULTS = Table(
     "load_results",
     "request_id long, segment string, status string, n_loaded long, n_dropped long, n_healthy long",
     key=("request_id",),
+    serial="request_id",
 )
 LOAD_REJECTIONS = Table(
     "load_rejections",
@@ -113,4 +119,4 @@ CORRECTIONS = Table(
 BATCH_LOG = Table("batch_log", "batch_id long, finished boolean", ("batch_id", "finished"))
 NOTICES = Table("notices", schemas.QUEUE_MESSAGES, ("message_id",), ("queue_name",))
 QUALITY_EVENTS = Table("quality_events", schemas.QUEUE_MESSAGES, ("message_id",))
-BAD_MESSAGES = Table("bad_messages", schemas.QUEUE_MESSAGES, ("message_id",))
+BAD_MESSAGES = Table("bad_messages", schemas.QUEUE_MESSAGES, ("message_id",), serial="message_id")

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.operators.frames import conform, empty_frame
@@ -103,7 +104,11 @@ class Warehouse:
         """The rows whose key the table does not hold yet."""
         if table not in self.inherited and not self.has_written(table):
             return rows
-        return attach(rows, self.read(table).select(*table.key), table.key, "left_anti")
+        keys = self.read(table).select(*table.key)
+        if table.serial:
+            least = rows.agg(F.min(table.serial)).first()[0]
+            keys = keys.where((F.col(table.serial) >= F.lit(least)) | F.isnull(table.serial))
+        return attach(rows, keys, table.key, "left_anti")
 
     def _after_inherited(self, table: Table, rows: DataFrame) -> DataFrame:
         if table not in self.inherited:

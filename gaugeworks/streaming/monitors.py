@@ -42,6 +42,7 @@ ALERTS = Table(
     records_processed long, n_flagged long, threshold_pct int
     """,
     key=("message_id", "rule"),
+    serial="message_id",
 )
 JOBS = LiveTable(
     "jobs",
