@@ -47,6 +47,7 @@ _LEVELS = {"main": IN_MAIN, "article": IN_ARTICLE}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_DECIMAL_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _MAX_LINK_SHARE = 0.7
 _MIN_STORY_SHARE = 0.6
@@ -59,7 +60,8 @@ def outline(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, bool, int
     holds the lines from ``start`` to before ``stop``. Broken markup is repaired and never raises.
     """
     reader = _Reader()
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser would raise on an unknown marked section, and on a number of thousands of digits.
+    reader.feed(_DECIMAL_CHARACTER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     texts, blocks = [text for text, _ in reader.lines], reader.blocks
     # Some pages wrap everything into a form, or into an element named after its sidebar.

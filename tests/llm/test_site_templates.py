@@ -62,6 +62,7 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<div><h1>Title</h1><p>The whole story</div><div><p>Me too": "Title\nThe whole story",
         "<article><h1>A</h1>b <i class=ad>c</i><article>d</article></article><article>e": "A\nb",
         "<body class=sidebar-left><div class=post-header>Title</div>Text": "Title\nText",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
         "<div>" * 20_000 + "deep": "deep",
         f"<article><p>{long}<p>{long}": f"{long}\n{long}",
     }
