@@ -84,7 +84,7 @@ class SubstringDeduplicator:
             found = (block.rows[name].to_pylist() for name in ("verdicts", "firsts"))
             return [block.rows["doc_id"], *zip(*map(cut, block.texts(), *found))]
 
-        rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        rows = docs.select("doc_id", text_or_empty().alias("text"))
         texts, without_id = rows.where(F.isnotnull("doc_id")), rows.where(F.isnull("doc_id"))
         extended = self._extend(texts, self._with_passages(texts, self._seeds(texts)))
         # Verdicts pass through as groups of their own, so that the extension has one reader.
@@ -148,7 +148,8 @@ class SubstringDeduplicator:
         """
         reach = self.min_words - self.anchor_words
         start = F.greatest(F.min("position") - reach, "shift", F.lit(0))
-        seeds = seeds.repartition("source_id")
+        # A chain's seeds lie in different tasks, so combining them first would only widen the rows.
+        seeds = seeds.repartition("source_id", "doc_id")
         chains = seeds.groupBy("source_id", "doc_id", "shift", F.shiftright("position", 7)).agg(
             F.struct(
                 "doc_id",

@@ -7,10 +7,11 @@ from itertools import groupby
 
 import pytest
 
+from gaugeworks.lineage import materialize
 from gaugeworks.llm.substrings import SubstringDeduplicator
 from gaugeworks.operators import joins
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support.frames import assert_same_rows, settings, tuples
+from tests.support.frames import assert_same_rows, frame, settings, tuples
 
 
 def brute_force(rows: list[tuple], size: int) -> list[dict]:
@@ -78,3 +79,13 @@ def test_words_that_only_hash_alike_are_not_repeats(spark):
     rows = [(id, f"beginning{middle}endings! " * 20) for id, middle in enumerate("abb")]
     found = SubstringDeduplicator().remove_repeats(documents(spark, rows))
     assert tuples(found, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 20)]
+
+
+@pytest.mark.parametrize("id_type", ["long", "int"])
+def test_the_texts_are_shuffled_once(spark, capsys, id_type):
+    docs = materialize(frame(spark, f"doc_id {id_type}, text string", enumerate(["la " * 20] * 2)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = SubstringDeduplicator().remove_repeats(docs)
+        assert sorted(found.toArrow()["n_removed"].to_pylist()) == [0, 20]
+        found.explain()
+    assert capsys.readouterr().out.count("ReusedExchange") == 2
