@@ -47,11 +47,18 @@ class HotKeys:
     n_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Measure the groups of ``rows``, reading only the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], add_keys: Step | None = None) -> HotKeys:
+        """Measure the groups of ``rows``, reading only the key columns.
+
+        If the keys come from a costly step such as a join, pass it as ``add_keys``.
+        """
         limit = max_group_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        if add_keys:
+            sample = add_keys(rows.sample(fraction, seed=0))
+        else:
+            sample = rows.select(*keys).sample(fraction, seed=0)
+        sizes = sample.groupBy(*keys).count()
         hot = sizes.where(F.col("count") > limit * fraction)
         if hot.isEmpty() or (hot := checkpoint(hot)).isEmpty():
             return cls(tuple(keys), hot.drop("count").limit(0), 0, 0)

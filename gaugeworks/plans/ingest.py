@@ -35,6 +35,7 @@ from gaugeworks.tenants import Tenants
 MAX_RUN_BYTES_SETTING = "spark.gaugeworks.maxRunBytes"
 DEFAULT_MAX_RUN_BYTES = 256 * 2**30
 
+_CHANNEL = ("upload_id", "channel")
 # A file's readings go column by column, so ``row_seq`` holds the column above the line number.
 _LINES_PER_COLUMN = 2**32
 
@@ -100,7 +101,7 @@ def ingest(
 
     # Validation needs only the tag ids, so the rest of the catalog is extended meanwhile.
     booked, labelled = run_together(
-        spark, book, lambda: _validate(_readings(cells, tagged), attempt, rules)
+        spark, book, lambda: _validate(_readings(cells), tagged, attempt, rules)
     )
     readings = _with_origins(labelled, booked)
     results, *_ = run_together(
@@ -137,12 +138,10 @@ def ingest_in_portions(
             ingest(run, tenants, warehouse, rules, arrival="arrival", rejected=due, started=started)
 
 
-def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
+def _readings(cells: DataFrame) -> DataFrame:
     """The kept cells as narrow readings. A batch is a month of a file, or a whole logger dump."""
-    key = ["upload_id", "channel"]
-    sensors = tagged.selectExpr(*key, "channel_id", "arrival AS batch_id", "tag_id", "ids_known")
-    kept = cells.where("kept").select(
-        *key,
+    return cells.where("kept").select(
+        *_CHANNEL,
         F.when(~has_layout(layouts.LOGGER), utc_month_start("ts")).alias("batch_month"),
         (F.col("col_no") * _LINES_PER_COLUMN + F.col("line_no")).alias("row_seq"),
         "ts",
@@ -150,15 +149,24 @@ def _readings(cells: DataFrame, tagged: DataFrame) -> DataFrame:
         F.col("junk_text").alias("value_text"),
         "signal_label",
     )
-    return kept.join(sensors, key).drop(*key)
 
 
-def _validate(readings: DataFrame, attempt: Attempt, rules: QualityRules) -> DataFrame:
+def _validate(
+    readings: DataFrame, tagged: DataFrame, attempt: Attempt, rules: QualityRules
+) -> DataFrame:
+    """Label the readings. To measure them, only samples and summaries are joined with sensors."""
+
+    def with_sensor(rows: DataFrame) -> DataFrame:
+        sensor = ("channel_id", "arrival AS batch_id", "tag_id", "ids_known")
+        return rows.join(tagged.selectExpr(*_CHANNEL, *sensor), list(_CHANNEL)).drop(*_CHANNEL)
+
+    months = readings.groupBy(*_CHANNEL, utc_month_start("ts").alias("month"))
+    ends = months.agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
     series_keys, blocks = (*SERIES, "batch_month"), F.col("ids_known")
     history, copies = run_together(
         readings.sparkSession,
-        lambda: attempt.warehouse.read_near(tables.READINGS, Footprint.of(readings)),
-        lambda: flagged_copies(readings, rules, "ts", series_keys, blocks),
+        lambda: attempt.warehouse.read_near(tables.READINGS, Footprint.of(with_sensor(ends))),
+        lambda: flagged_copies(readings, rules, "ts", series_keys, blocks, with_sensor),
     )
     if attempt.is_retry:
         # What the interrupted attempt stored must not turn its own rows into duplicates.

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, TimestampType
 from gaugeworks.functions.numbers import finite, parse_number
 from gaugeworks.functions.times import parse_time
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.groups import Groups, HotKeys
+from gaugeworks.operators.groups import Groups, HotKeys, Step
 from gaugeworks.quality.findings import REQUIRED_COLUMNS, batch_origins, rule_findings
 from gaugeworks.quality.rules import (
     READING_KEY,
@@ -122,18 +122,20 @@ def flagged_copies(
     time_key: str | None = "ts",
     series_keys: Sequence[str] = SERIES,
     blocks: Column | bool = True,
+    add_keys: Step | None = None,
 ) -> Groups:
     """Flag the readings within their batches, then group them by sensor and instant.
 
     Adds ``first_batch_id``, the first batch with a sound copy. If only some of the sound rows get
-    stored, ``blocks`` says which.
+    stored, ``blocks`` says which. ``add_keys`` gives readings their sensor and batch, if need be.
     """
     hot_series, hot_instants = run_together(
         readings.sparkSession,
-        lambda: HotKeys.find(readings, series_keys),
-        lambda: HotKeys.find(readings, READING_KEY),
+        lambda: HotKeys.find(readings, series_keys, add_keys),
+        lambda: HotKeys.find(readings, READING_KEY, add_keys),
     )
-    flagged = flag_within_batches(readings, rules, time_key, hot_series)
+    keyed = add_keys(readings) if add_keys else readings
+    flagged = flag_within_batches(keyed, rules, time_key, hot_series)
     copies = Groups.of(checkpoint(flagged) if hot_instants.n_groups else flagged, hot_instants)
     delivered = F.when(is_sound() & has_key() & blocks, F.col("batch_id"))
     return copies.with_aggregates(first_batch_id=F.min(delivered))
