@@ -1,4 +1,8 @@
-"""Handing texts to NumPy in blocks of bounded size, whatever the size of a partition."""
+"""Handing texts to NumPy in blocks of bounded size, whatever the size of a partition.
+
+Spark sends up to 64 MB at a time, which the executor and its Python worker each hold several times
+over outside the heap. A session that has not chosen this size itself is therefore given 2 MiB.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,9 @@ def slices_of(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 def _map_blocks(
     rows: DataFrame, compute: Compute, output: StructType, carry: Sequence[str], text: str
 ) -> DataFrame:
-    arrow_schema = to_arrow_schema(output)
+    arrow_schema, settings = to_arrow_schema(output), rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(4 * BLOCK_BYTES))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

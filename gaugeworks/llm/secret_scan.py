@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.lineage import materialize
 from gaugeworks.llm.blocks import Block, map_blocks, map_texts
 
 RANDOM_KIND = "random"
@@ -175,7 +176,8 @@ def bootstrap_samples(docs: DataFrame, n_docs: int = 5000, per_doc: int = 40) ->
         return [found, np.arange(len(found)) % 2 == 1]
 
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
-    return map_blocks(docs.where(draw < n_docs), samples, "sample string, is_secret boolean")
+    drawn = docs.where(draw < n_docs)
+    return materialize(map_blocks(drawn, samples, "sample string, is_secret boolean"))
 
 
 def _identifier(words: list[str], chance: random.Random) -> str:
