@@ -55,7 +55,8 @@ def extract_main_text(
         return [*zip(*map(outline, block.strings()))]
 
     hosted = pages.select(F.struct(*carry).alias("row"), _host(), "html")
-    outlines = materialize(map_texts(hosted, outline_all, _OUTLINE, ["row", "host"], "html"))
+    outlines = map_texts(hosted, outline_all, _OUTLINE, ["row", "host"], "html")
+    outlines = materialize(outlines, compression="zstd")
     recurring = materialize(_recurring_subtrees(outlines, recurrence))
     templates = recurring.groupBy("host").agg(F.collect_list("digest").alias("template"))
     rows = attach(outlines, broadcast_if_small(templates, recurring.count()), ["host"])
