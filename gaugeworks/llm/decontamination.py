@@ -23,7 +23,7 @@ from gaugeworks.llm.blocks import Block, map_blocks, map_texts, owners_of, text_
 from gaugeworks.llm.identity import IDENTITY, identified, rows_except
 from gaugeworks.llm.words import Words, runs_of, words_of
 from gaugeworks.operators.frames import with_computed
-from gaugeworks.operators.joins import attach, broadcast_if_small
+from gaugeworks.operators.joins import attach
 
 WINDOW_WORDS = 10
 # Once A-Z are lower-cased: ASCII letters and digits, and everything beyond ASCII.
@@ -76,8 +76,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
     hit = contamination(docs, benchmark, window_words).where(F.col("n_hit") > 0)
-    hit = materialize(hit.select(*IDENTITY))
-    return rows_except(docs, broadcast_if_small(hit, hit.count()))
+    return rows_except(docs, materialize(hit.select(*IDENTITY)))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.blocks import text_or_empty
-from gaugeworks.operators.joins import attach
+from gaugeworks.llm.sieve import sift
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -18,18 +18,15 @@ def identified(docs: DataFrame, *others: str) -> DataFrame:
 
 def one_row_each(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """For each of the identities, one whole row of ``docs`` that has it."""
-    found = attach(_wrapped(docs), identities, IDENTITY, "left_semi")
-    return found.dropDuplicates(list(IDENTITY)).select("row.*")
+    found = sift(docs, ["doc_id", _text_hash()], identities, keep_listed=True)
+    wrapped = found.select("doc_id", _text_hash(), F.struct("*").alias("row"))
+    return wrapped.dropDuplicates(list(IDENTITY)).select("row.*")
 
 
 def rows_except(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """The whole rows of ``docs`` that have none of the identities."""
-    return attach(_wrapped(docs), identities, IDENTITY, "left_anti").select("row.*")
+    return sift(docs, ["doc_id", _text_hash()], identities, keep_listed=False)
 
 
 def _text_hash() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_hash")
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
 from gaugeworks.llm.kneser_ney import KneserNey
-from gaugeworks.operators.joins import attach, broadcast_if_small
+from gaugeworks.llm.sieve import sift
+from gaugeworks.operators.joins import attach
 
 # Perplexities are ranked in steps of a thousandth. A language then has a few thousand different
 # values however many documents it has, and its exact quantile is an aggregate of bounded size.
@@ -16,8 +17,8 @@ _STEPS_PER_NAT = 1000
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``labels`` gives ``quality`` 1 and does not call ``toxic``."""
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return sift(docs, ["doc_id"], good.where(F.isnotnull("doc_id")), keep_listed=True)
 
 
 def classify_quality(docs: DataFrame, model: KneserNey, quantile: float = 0.9) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugeworks.llm.blocks import Block, map_texts
 from gaugeworks.llm.hamming import hamming_links
 from gaugeworks.llm.identity import IDENTITY, identified, one_row_each, rows_except
 from gaugeworks.operators.components import connected_components
-from gaugeworks.operators.joins import attach, broadcast_if_small
+from gaugeworks.operators.joins import attach
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -77,5 +77,5 @@ def drop_near_duplicates(
     unique = keepers.where(F.col("count") == 1).select(*IDENTITY)
     repeated = keepers.where(F.col("count") > 1).select(*IDENTITY)
     others = materialize(attach(members.select(*IDENTITY), unique, IDENTITY, "left_anti"))
-    kept = rows_except(docs, broadcast_if_small(others, others.count()))
+    kept = rows_except(docs, others)
     return kept if repeated.isEmpty() else kept.union(one_row_each(docs, repeated))
