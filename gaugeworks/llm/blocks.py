@@ -56,7 +56,8 @@ class Block:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         coded = chunks.dictionary_encode()
         bounds = np.searchsorted(edges, self.bounds)
-        return coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return distinct, coded.indices.to_numpy(), bounds
 
 
 Compute = Callable[[Block], Sequence]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -36,7 +37,10 @@ _WORD_END = 0x400
 
 
 class _Table(dict):
-    """A lookup table that is filled on demand, and starts afresh rather than outgrow its bound."""
+    """A lookup table that is filled on demand, and drops its newer half when it is full.
+
+    Frequent keys tend to come first, so they are the ones that stay.
+    """
 
     MAX_ENTRIES = 500_000
 
@@ -46,7 +50,8 @@ class _Table(dict):
 
     def __missing__(self, key: Sequence) -> object:
         if len(self) >= self.MAX_ENTRIES:
-            self.clear()
+            for _ in range(self.MAX_ENTRIES // 2):
+                self.popitem()
         value = self.compute(key)
         if len(key) <= 64:
             self[key] = value
@@ -128,7 +133,14 @@ class BytePairCodec:
     def __init__(self, path: str | Path) -> None:
         self._vocabulary = file = BytePairVocabulary(path)
         encoder = BacktrackingEncoder(file.ids, file.merges, file.word_end)
-        self._word_ids = _Table(lambda word: _packed(encoder.encode(file.in_alphabet(word))))
+
+        def encode_chunk(chunk: bytes) -> bytes:
+            ids: list[int] = []
+            for word in file.words(chunk.decode()):
+                ids += encoder.encode(file.in_alphabet(word))
+            return array("i", ids).tobytes()
+
+        self._chunk_ids = _Table(encode_chunk)
         # An Arrow array is one buffer of bytes and a table of offsets into it.
         self._spellings = pa.array(file.spellings(), pa.binary())
 
@@ -157,16 +169,22 @@ class BytePairCodec:
         return map_texts(docs, both, "ids array<int>, decoded string", carry)
 
     def _encode(self, block: Block) -> pa.ListArray:
-        encoded = [self._encode_text(text) for text in block.strings()]
+        texts = [[*self._vocabulary.stretches(text)] for text in block.strings()]
+        stretches, specials = zip(*chain.from_iterable(texts))
+        ids, bounds = self._encode_plain([*map(str.encode, stretches)])
+        n_specials = [*map(len, specials)]
+        ids = np.insert(ids, np.repeat(bounds[1:], n_specials), [*chain.from_iterable(specials)])
+        bounds = bounds + offsets_of(n_specials)
+        return lists_between(ids, bounds[offsets_of([*map(len, texts)])])
+
+    def _encode_plain(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalized stretches and their bounds. Equal chunks are encoded once."""
+        block = Block(b"".join(stretches), offsets_of([*map(len, stretches)]), pa.record_batch({}))
+        chunks, places, bounds = block.distinct_chunks(self._vocabulary.safe_cuts(block.data))
+        encoded = [*map(self._chunk_ids.__getitem__, chunks)]
         flat = np.frombuffer(b"".join(encoded), np.int32)
-        return lists_between(flat, offsets_of([*map(len, encoded)]) // flat.itemsize)
-
-    def _encode_text(self, text: str) -> bytes:
-        encoded: list[bytes] = []
-        for words, special_ids in self._vocabulary.split(text):
-            encoded += map(self._word_ids.__getitem__, words)
-            encoded.append(_packed(special_ids))
-        return b"".join(encoded)
+        ids = lists_between(flat, offsets_of([*map(len, encoded)]) // flat.itemsize).take(places)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     def _decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -176,7 +194,3 @@ class BytePairCodec:
         joined = pc.if_else(ids.is_valid(), pc.binary_join(spelled, self._vocabulary.joint), None)
         texts = [text and text.decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string())
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()

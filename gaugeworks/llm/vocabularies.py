@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import zip_longest
 from pathlib import Path
 
+import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
 
@@ -21,6 +23,12 @@ CONTINUATION = "##"
 
 # The words of a byte-level file that names no pattern.
 _DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The words of a file that drops white space, and the normalizer that this makes pointless.
+_BARE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# The kinds of characters that these two patterns tell apart. All others are of kind 0.
+_LETTER, _NUMBER, _SPACE = 1, 2, 3
+_KINDS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}
 # In a byte-level file, a visible byte stands for itself and the others follow from U+0100.
 _INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _SYMBOL_OF = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
@@ -74,16 +82,39 @@ class BytePairVocabulary:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._normalizers = [*map(_normalizer, _steps(spec["normalizer"], "normalizers"))]
-        self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-
-    def split(self, text: str) -> Iterator[tuple[list[str], list[int]]]:
-        """Each stretch of normalized words, with the id of the special token after it if any."""
+        pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
+        steps = _steps(spec["normalizer"], "normalizers")
+        if pattern == _BARE_WORD and [s for s in steps if s["type"] == "Replace"] == [_ONE_SPACE]:
+            steps.remove(_ONE_SPACE)
+        self._normalizers, self._word = [*map(_normalizer, steps)], regex.compile(pattern)
+        self._kinds = _character_kinds() if pattern in (_DEFAULT_WORD, _BARE_WORD) else None
+
+    def stretches(self, text: str) -> Iterator[tuple[str, list[int]]]:
+        """Each stretch of normalized text, with the id of the special token after it if any."""
         parts = self._around_special.split(text)
         for plain, special in zip_longest(parts[::2], parts[1::2]):
             for normalize in self._normalizers:
                 plain = normalize(plain)
-            yield self._word.findall(plain), [self._special[special]] if special else []
+            yield plain, [self._special[special]] if special else []
+
+    def safe_cuts(self, normalized: bytes) -> np.ndarray:
+        """Marks bytes of UTF-8 before which a stretch can be cut without changing its words.
+
+        A word goes on into another kind of character only after white space or an apostrophe.
+        A file with a word pattern of its own gets no cuts.
+        """
+        cuts = np.zeros(len(normalized), bool)
+        if self._kinds is not None:
+            points = np.frombuffer(normalized.decode().encode("utf-32-le"), "<u4")
+            kinds, changes = self._kinds[points], np.zeros(len(points), bool)
+            ends_words = (kinds != _SPACE) & (points != ord("'"))
+            changes[1:] = (kinds[1:] != kinds[:-1]) & ends_words[:-1]
+            cuts[np.frombuffer(normalized, np.uint8) >> 6 != 0b10] = changes
+        return cuts
+
+    def words(self, normalized: str) -> list[str]:
+        """The words of a stretch, or of a chunk between safe cuts."""
+        return self._word.findall(normalized)
 
     @staticmethod
     def in_alphabet(word: str) -> str:
@@ -101,6 +132,16 @@ class BytePairVocabulary:
         return [found.get(id) for id in range(max(found) + 1)]
 
 
+def _character_kinds() -> np.ndarray:
+    """By code point, the kind of each character."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.zeros(len(characters), np.uint8)
+    for kind, pattern in _KINDS.items():
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
