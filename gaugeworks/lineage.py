@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,7 +49,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into Parquet, for lookup tables and the steps of a loop.
 
     Unlike a checkpoint, the table has an exact size on disk, so Spark broadcasts it only if it
@@ -57,7 +59,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder, compression=compression)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task set a few rows aside in a second folder without first sorting all of them.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An ingestion run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
