@@ -1,51 +1,86 @@
-"""Giving each channel of a file the catalog ids that its readings are stored under."""
+"""Giving each channel of a file the catalog ids that its readings are stored under.
+
+Channels come placed, each with its file's ``arrival`` and a unique ``channel_id`` from 0 upwards.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.catalog.placement import is_unplaced, with_matching_equipment
+from gaugeworks.catalog.upserts import FreeIds, ensure_equipment
+from gaugeworks.lineage import materialize
+from gaugeworks.metrics import observed
 from gaugeworks.operators.joins import attach
 from gaugeworks.sources import layouts
 from gaugeworks.sources.layouts import has_layout
+from gaugeworks.store.tables import EQUIPMENT, TAGS
+from gaugeworks.store.warehouse import Warehouse
+
+_REQUEST = ("equipment_name", "equipment_code")
 
 
-def with_tag_ids(placed: DataFrame, drafts: DataFrame, catalog: Catalog) -> DataFrame:
-    """The channels that give readings, with their ``tag_id`` and whether their ids are known.
+def with_tag_ids(placed: DataFrame, free: FreeIds) -> DataFrame:
+    """Fill in ``tag_id``, drafting a tag for each new name. The catalog is not yet changed.
 
-    Resolved files bring their own ids, which may be wrong. All others name a stored or drafted tag.
+    Files are served in order of ``arrival``. The first channel to claim a name defines its tag,
+    and the new id follows from that channel's. Resolved files keep their own ids, right or wrong.
     """
-    usable = placed.where(F.isnull("failure") & F.isnotnull("channel") & ~is_unplaced())
-    drafted = drafts.selectExpr("segment", "name AS tag_name", "tag_id AS drafted_id")
-    is_resolved = has_layout(layouts.RESOLVED)
-    return (
-        attach(catalog.with_id_check(usable), drafted, ["segment", "tag_name"])
-        .withColumns(
-            {
-                "tag_id": F.coalesce("tag_id", "stored_tag_id", "drafted_id"),
-                "ids_known": F.col("ids_known") | ~is_resolved,
-            }
-        )
-        .drop("drafted_id")
-    )
+    claim = F.struct("arrival", "channel_id", F.struct(*_REQUEST).alias("request"))
+    new = placed.where(_counts() & F.isnull("stored_tag_id")).groupBy("segment", "tag_name")
+    drafted = attach(placed, new.agg(F.min(claim).alias("draft")), ["segment", "tag_name"])
+    drafted_id = F.col("draft.channel_id") + free.tag_id
+    return drafted.withColumn("tag_id", F.coalesce("tag_id", "stored_tag_id", drafted_id))
 
 
-def with_equipment_ids(tagged: DataFrame, catalog: Catalog) -> DataFrame:
-    """Fill in ``equipment_id`` and ``asset_id`` from a catalog that holds all that was asked for.
+def book(warehouse: Warehouse, tagged: DataFrame, free: FreeIds) -> DataFrame:
+    """Create the assets, equipment and tags that channels ask for, and fill in all their ids.
 
     Sensors of prefixed files stay on the equipment that the catalog has them on. All other named
     sensors go on the equipment of their file.
     """
-    homes = catalog.tags.join(catalog.equipment, "equipment_id", "left").select(
-        "tag_id", F.struct("equipment_id", "asset_id").alias("home")
+    requests = tagged.where(_counts() & F.isnotnull("equipment_name"))
+    in_order = requests.withColumn("priority", F.struct("arrival", "rule_id"))
+    ensure_equipment(warehouse, in_order, free)
+    located = _with_equipment_ids(tagged, warehouse.read(EQUIPMENT))
+    booked, seen = observed(located, materialize, n_new_tags=F.count_if(defines_tag()))
+    if seen.n_new_tags:
+        name = F.col("tag_name")
+        tag = {"name": name, "description": name, "unit": F.lit(""), "auto_registered": F.lit(True)}
+        warehouse.append(TAGS, booked.where(defines_tag()).withColumns(tag))
+    return booked
+
+
+def defines_tag() -> Column:
+    """The channel was the first to claim a new sensor."""
+    return F.col("channel_id") == F.col("draft.channel_id")
+
+
+def gives_readings() -> Column:
+    """The channel is a sensor that has a place, in a file that could be converted."""
+    return F.isnull("failure") & F.isnotnull("channel") & ~is_unplaced()
+
+
+def _counts() -> Column:
+    return F.col("claims") & ~is_unplaced()
+
+
+def _with_equipment_ids(tagged: DataFrame, equipment: DataFrame) -> DataFrame:
+    is_prefixed = has_layout(*layouts.PREFIXED)
+    own = tagged.withColumn("_own", F.struct(*_REQUEST))
+    request = F.when(is_prefixed, F.col("draft.request")).otherwise(F.col("_own"))
+    asking = own.withColumns({name: request[name] for name in _REQUEST})
+    homes = equipment.select(
+        F.col("equipment_id").alias("stored_home_id"),
+        F.struct("equipment_id", "asset_id").alias("home"),
     )
-    located = with_matching_equipment(tagged, catalog.equipment).join(homes, "tag_id", "left")
+    located = attach(with_matching_equipment(asking, equipment), homes, ["stored_home_id"])
     ids = {
         name: F.when(has_layout(layouts.RESOLVED), F.col(name))
-        .when(has_layout(*layouts.PREFIXED), F.col(f"home.{name}"))
+        .when(is_prefixed & F.isnotnull("stored_tag_id"), F.col(stored))
         .otherwise(F.col(f"match.{name}"))
-        for name in ("equipment_id", "asset_id")
+        for name, stored in (("equipment_id", "stored_home_id"), ("asset_id", "home.asset_id"))
     }
-    return located.withColumns(ids).drop("home", "match")
+    asked = {name: F.col(f"_own.{name}") for name in _REQUEST}
+    return located.withColumns(ids | asked).select(*tagged.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.functions.text import position_of
-from gaugeworks.operators.joins import attach, first_prefix_match
+from gaugeworks.operators.joins import attach, with_first_rule
 from gaugeworks.sources import layouts
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.tenants import Tenants
@@ -29,13 +29,10 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
     file's fate would depend on whether it shared a run with the file that brought the tag.
     """
     known = with_stored_tag(channels, catalog)
-    by_prefix = _needs_prefix_rule()
-    prefix_rules = first_prefix_match(
-        known.where(by_prefix), tenants.context_rules, "tenant", "tag_name", "pattern", "rule_id"
-    ).select("tenant", "tag_name", F.struct(*_TARGET).alias("prefix_rule"))
-    alias_rules = tenants.context_rules.groupBy("tenant", F.col("pattern").alias("alias")).agg(
-        F.min(F.struct(*_TARGET)).alias("alias_rule")
-    )
+    by_prefix, by_alias = _needs_prefix_rule(), has_layout(*BY_FILE_CONTEXT)
+    asked = F.when(by_prefix, F.col("tag_name")).when(by_alias, F.col("alias"))
+    rules = tenants.context_rules.select("tenant", "pattern", F.struct(*_TARGET).alias("rule"))
+    ruled = with_first_rule(known, rules, "tenant", asked, by_prefix)
     profiles = tenants.profiles.select(
         "tenant",
         "signal_labels",
@@ -47,11 +44,7 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
             F.col("default_code").alias("equipment_code"),
         ).alias("default_rule"),
     )
-    ruled = attach(known, prefix_rules, ["tenant", "tag_name"])
-    ruled = attach(ruled, alias_rules, ["tenant", "alias"])
-    target = F.when(by_prefix, F.col("prefix_rule")).when(
-        has_layout(*BY_FILE_CONTEXT), F.coalesce("alias_rule", "default_rule")
-    )
+    target = F.coalesce("rule", F.when(by_alias, F.col("default_rule")))
     return (
         ruled.join(profiles, "tenant", "left")
         .withColumn("target", target)
@@ -61,10 +54,11 @@ def place_channels(channels: DataFrame, tenants: Tenants, catalog: Catalog) -> D
 
 
 def with_stored_tag(channels: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the id of exactly this ``tag_name`` in this ``segment``; null for a new sensor."""
+    """Add the id and equipment of exactly this ``tag_name`` in this ``segment``; null if new."""
     names = catalog.tags.groupBy("segment", F.col("name").alias("tag_name"))
     is_curated = (F.count_if("auto_registered") < F.count("*")).alias("is_curated")
-    ids = names.agg(F.max("tag_id").alias("stored_tag_id"), is_curated)
+    home = F.max_by("equipment_id", "tag_id").alias("stored_home_id")
+    ids = names.agg(F.max("tag_id").alias("stored_tag_id"), home, is_curated)
     return attach(channels, ids, ["segment", "tag_name"])
 
 
@@ -92,15 +86,22 @@ def with_matching_equipment(requests: DataFrame, equipment: DataFrame) -> DataFr
 
     The lowest id wins. A match keeps its own name, code and asset, whatever was asked for.
     """
-    entry = F.struct("equipment_id", "name", "code", "asset_id")
-    for identifier in ("name", "code"):
-        requested = f"equipment_{identifier}"
-        lowest = (
-            equipment.where(F.isnotnull(identifier))
-            .groupBy("segment", F.col(identifier).alias(requested))
-            .agg(F.min(entry).alias(f"_by_{identifier}"))
-        )
-        requests = attach(requests, lowest, ["segment", requested])
+
+    def marked(kind: str, column: str) -> Column:
+        return F.concat(F.lit(f"{kind}:"), column)
+
+    # Names and codes share one index, which Spark computes once for both joins.
+    identifiers = F.explode(F.array(marked("name", "name"), marked("code", "code")))
+    index = (
+        equipment.withColumn("_identifier", identifiers)
+        .dropna(subset="_identifier")
+        .groupBy("segment", "_identifier")
+        .agg(F.min(F.struct("equipment_id", "name", "code", "asset_id")).alias("entry"))
+    )
+    for kind in ("name", "code"):
+        asking = requests.withColumn("_identifier", marked(kind, f"equipment_{kind}"))
+        entries = index.withColumnRenamed("entry", f"_by_{kind}")
+        requests = attach(asking, entries, ["segment", "_identifier"]).drop("_identifier")
     candidates = ("_by_name", "_by_code")
     return requests.withColumn("match", F.least(*candidates)).drop(*candidates)
 

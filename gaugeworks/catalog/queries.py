@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.catalog import audits, placement, upserts
+from gaugeworks.catalog import audits, booking, placement, upserts
 from gaugeworks.lineage import materialize
 from gaugeworks.session import run_together
 from gaugeworks.snapshot import Snapshot
@@ -118,10 +118,10 @@ def register_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: _placed(data, _NAMING_SENSORS), lambda: _with_own_catalog(data)
     )
     new = placed.where(F.isnull("stored_tag_id"))
-    claims = materialize(new.withColumn("arrival", F.col("upload_id")))
-    drafts = upserts.draft_tags(warehouse, claims)
-    upserts.register_drafts(warehouse, claims, drafts)
-    origins = drafts.select("tag_id", "upload_id", "equipment_name")
+    order = {"arrival": F.col("upload_id"), "channel_id": F.monotonically_increasing_id()}
+    claims, free = materialize(new.withColumns(order)), upserts.FreeIds.of(warehouse)
+    booked = booking.book(warehouse, booking.with_tag_ids(claims, free), free)
+    origins = booked.where(booking.defines_tag()).select("tag_id", "upload_id", "equipment_name")
     return origins.join(warehouse.read(tables.TAGS), "tag_id").select(
         "segment",
         "name",
@@ -158,7 +158,7 @@ def _channels(data: Snapshot, only: Collection[str]) -> DataFrame:
 
 
 def _placed(data: Snapshot, only: Collection[str]) -> DataFrame:
-    return placement.place_channels(materialize(_channels(data, only)), data.tenants, data.catalog)
+    return placement.place_channels(_channels(data, only), data.tenants, data.catalog)
 
 
 def _with_own_catalog(data: Snapshot) -> Warehouse:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.catalog.placement import is_unplaced, with_matching_equipment
-from gaugeworks.lineage import materialize
-from gaugeworks.operators.frames import local_frame
+from gaugeworks.catalog.lookups import ID_COLUMNS
+from gaugeworks.catalog.placement import with_matching_equipment
+from gaugeworks.metrics import materialize_counted, measure
+from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.operators.joins import attach
-from gaugeworks.operators.matching import grant_in_order
+from gaugeworks.operators.matching import grant_counted
 from gaugeworks.session import run_together
-from gaugeworks.store.tables import ASSETS, EQUIPMENT, INDUSTRIES, TAGS, Table
+from gaugeworks.store.tables import ASSETS, CATALOG, EQUIPMENT, INDUSTRIES
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
@@ -24,6 +27,24 @@ NEW_ASSET_STATE = "ACTIVE"
 GENERATED_IDS_FROM = 2**50
 
 
+@dataclass(frozen=True)
+class FreeIds:
+    """From where each kind of id is unused. They serve one append to each table of the catalog."""
+
+    asset_id: int
+    equipment_id: int
+    tag_id: int
+    has_default_industry: bool
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> FreeIds:
+        """Read off the whole catalog in one job."""
+        ids = union_all(warehouse.read(table).select(*table.key) for table in CATALOG)
+        free = {name: F.greatest(F.max(name) + 1, F.lit(GENERATED_IDS_FROM)) for name in ID_COLUMNS}
+        has_default = F.count_if(F.col("industry_id") == DEFAULT_INDUSTRY["industry_id"]) > 0
+        return cls(**vars(measure(ids, **free, has_default_industry=has_default)))
+
+
 def rule_requests(tenants: Tenants) -> DataFrame:
     """What each context rule asks for, in its tenant's segment and with its id as ``priority``."""
     rules = tenants.context_rules.join(tenants.profiles.select("tenant", "segment"), "tenant")
@@ -42,25 +63,38 @@ def assets_by_name(assets: DataFrame) -> DataFrame:
     return lowest.select("segment", "asset_name", "lowest.*")
 
 
-def ensure_assets(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def ensure_assets(
+    warehouse: Warehouse, requests: DataFrame, free: FreeIds | None = None
+) -> DataFrame:
     """Create each requested ``(segment, asset_name)`` that is missing, and return the new rows."""
-    industry_id = DEFAULT_INDUSTRY["industry_id"]
-    if warehouse.read(INDUSTRIES).where(F.col("industry_id") == industry_id).isEmpty():
+    free = free or FreeIds.of(warehouse)
+    if not free.has_default_industry:
         industry = local_frame(warehouse.spark, [DEFAULT_INDUSTRY], INDUSTRIES.schema)
         warehouse.append(INDUSTRIES, industry)
     wanted = requests.selectExpr("segment", "asset_name AS name").dropna().distinct()
     missing = wanted.join(warehouse.read(ASSETS), ["segment", "name"], "left_anti")
-    new = missing.withColumns({"industry_id": F.lit(industry_id), "state": F.lit(NEW_ASSET_STATE)})
-    return _append(warehouse, ASSETS, _with_new_ids(warehouse, ASSETS, new))
+    details = {
+        "asset_id": F.monotonically_increasing_id() + free.asset_id,
+        "industry_id": F.lit(DEFAULT_INDUSTRY["industry_id"]),
+        "state": F.lit(NEW_ASSET_STATE),
+    }
+    new, n_new = materialize_counted(missing.withColumns(details))
+    # Most runs create nothing, and should not leave an empty file for that.
+    if n_new:
+        warehouse.append(ASSETS, new)
+    return new
 
 
-def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def ensure_equipment(
+    warehouse: Warehouse, requests: DataFrame, free: FreeIds | None = None
+) -> DataFrame:
     """Serve equipment requests as if one by one in ``priority`` order, and return the new rows.
 
     A request creates equipment, and first its asset, unless stored or already created equipment
     has its name or its code. New ids rise with the creating request's priority, which the new
     rows carry. So afterwards, a request's lowest matching id is the one it would have been given.
     """
+    free = free or FreeIds.of(warehouse)
     wanted = requests.groupBy("segment", "equipment_name", "equipment_code").agg(
         F.min("priority").alias("priority"), F.min_by("asset_name", "priority").alias("asset_name")
     )
@@ -68,59 +102,14 @@ def ensure_equipment(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     unmatched = matched.where(F.isnull("match")).selectExpr(
         "segment", "equipment_name AS name", "equipment_code AS code", "priority", "asset_name"
     )
-    _, creators = run_together(
+    _, (creators, n_new) = run_together(
         warehouse.spark,
-        lambda: ensure_assets(warehouse, requests),
-        lambda: grant_in_order(unmatched, "segment"),
-    )
-    asset_ids = assets_by_name(warehouse.read(ASSETS)).select("segment", "asset_name", "asset_id")
-    new = attach(creators, asset_ids, ["segment", "asset_name"]).orderBy("priority")
-    return _append(warehouse, EQUIPMENT, _with_new_ids(warehouse, EQUIPMENT, new))
-
-
-def draft_tags(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
-    """The tags that placed channels lack, with ids but not yet written.
-
-    Files are served in order of ``arrival``, and the first to claim a name defines its tag. The
-    drafts also tell that file's ``upload_id`` and the ``equipment_name`` that it asked for.
-    """
-    claim = F.struct(
-        "arrival", "upload_id", "signal_label", "tag_type", "equipment_name", "equipment_code"
+        lambda: ensure_assets(warehouse, requests, free),
+        lambda: grant_counted(unmatched, "segment"),
     )
-    firsts = (
-        _counting_claims(placed)
-        .where(F.isnull("stored_tag_id"))
-        .groupBy("segment", F.col("tag_name").alias("name"))
-        .agg(F.min(claim).alias("first"))
-        .selectExpr("segment", "name", "first.*", "name AS description", "'' AS unit")
-        .withColumn("auto_registered", F.lit(True))
-    )
-    return _with_new_ids(warehouse, TAGS, firsts)
-
-
-def register_drafts(warehouse: Warehouse, placed: DataFrame, drafts: DataFrame) -> None:
-    """Create the assets and equipment that placed channels ask for, then their drafted tags."""
-    requests = _counting_claims(placed).where(F.isnotnull("equipment_name"))
-    ensure_equipment(warehouse, requests.withColumn("priority", F.struct("arrival", "rule_id")))
-    linked = with_matching_equipment(drafts, warehouse.read(EQUIPMENT))
-    if not drafts.isEmpty():
-        warehouse.append(TAGS, linked.select("*", "match.equipment_id"))
-
-
-def _counting_claims(placed: DataFrame) -> DataFrame:
-    return placed.where(F.col("claims") & ~is_unplaced())
-
-
-def _with_new_ids(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:
-    """Give rows unused ids that rise in their order, and fix them by writing the rows down."""
-    (id_column,) = table.key
-    highest = warehouse.read(table).agg(F.max(id_column)).scalar()
-    new_id = F.greatest(highest + 1, F.lit(GENERATED_IDS_FROM)) + F.monotonically_increasing_id()
-    return materialize(new.withColumn(id_column, new_id))
-
-
-def _append(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:
-    """Most runs create nothing, and should not leave an empty file for that."""
-    if not new.isEmpty():
-        warehouse.append(table, new)
-    return new
+    if n_new:
+        owned = attach(creators, assets_by_name(warehouse.read(ASSETS)), ["segment", "asset_name"])
+        new_id = F.monotonically_increasing_id() + free.equipment_id
+        warehouse.append(EQUIPMENT, owned.orderBy("priority").withColumn("equipment_id", new_id))
+    priorities = creators.select("segment", "name", "priority")
+    return warehouse.written(EQUIPMENT).join(priorities, ["segment", "name"])

@@ -69,6 +69,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(date: Column | str) -> Column:
+    """The time at which a UTC calendar date begins."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
+
+
 def utc_month_start(ts: Column | str) -> Column:
     """The first day of a time's UTC month."""
     return F.trunc(utc_date(ts), "month")

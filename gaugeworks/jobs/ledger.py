@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.messages import notice_messages
+from gaugeworks.metrics import measure, observed
 from gaugeworks.operators.frames import conform, union_all
 from gaugeworks.schemas import DONE, FAILED, PENDING, RUNNING
 from gaugeworks.store import tables
@@ -42,29 +44,30 @@ class Attempt:
         ``started`` is the monotonic time at which work on their files began.
         """
         updates = _status_events(jobs.withColumn("status", F.lit(RUNNING)))
-        events, is_retry = union_all([_submissions(jobs), updates]), False
-        if warehouse.has_written(tables.JOB_EVENTS):
-            # No event is stamped before its job's submission, so the older log is not read.
-            oldest = F.lit(jobs.agg(F.unix_micros(F.min("submitted_at"))).first()[0]).cast("long")
-            is_recent = (F.col("event_at") >= F.timestamp_micros(oldest)) | oldest.isNull()
-            log = warehouse.read(tables.JOB_EVENTS).where(is_recent)
-            running = log.where(F.col("status") == RUNNING)
-            is_retry = not running.join(jobs, "job_id", "left_semi").isEmpty()
-            events = events.join(log, list(tables.JOB_EVENTS.key), "left_anti")
-        warehouse.append(tables.JOB_EVENTS, events)
-        return cls(warehouse, jobs, is_retry, started)
+        events = union_all([_submissions(jobs), updates])
+        record = partial(warehouse.append, tables.JOB_EVENTS)
+        if not warehouse.has_written(tables.JOB_EVENTS):
+            record(events)
+            return cls(warehouse, jobs, False, started)
+        due = measure(jobs, oldest=F.unix_micros(F.min("submitted_at")), n_jobs=F.count("*"))
+        # No event is stamped before its job's submission, so the older log is not read.
+        oldest = F.timestamp_micros(F.lit(due.oldest).cast("long"))
+        is_recent = (F.col("event_at") >= oldest) | oldest.isNull()
+        log = warehouse.read(tables.JOB_EVENTS).where(is_recent)
+        unlogged = events.join(log, list(tables.JOB_EVENTS.key), "left_anti")
+        _, logged = observed(unlogged, record, n_jobs=F.count_if(F.col("status") == RUNNING))
+        return cls(warehouse, jobs, logged.n_jobs < due.n_jobs, started)
 
     def append(self, table: tables.Table, rows: DataFrame) -> None:
         """Append rows that belong to these jobs, except any that an earlier try appended."""
         write = self.warehouse.append_missing if self.is_retry else self.warehouse.append
         write(table, rows)
 
-    def finish(self, results: DataFrame) -> DataFrame:
+    def finish(self, results: DataFrame, n_jobs: int, n_records: int) -> DataFrame:
         """Log each job's final status, then record and return its result. It never runs again.
 
         The jobs ran together, so they share the attempt's time by their numbers of records.
         """
-        n_jobs, n_records = results.agg(F.count("*"), F.sum("records_processed")).first()
         share = F.col("records_processed") / n_records if n_records else F.lit(1 / n_jobs)
         elapsed = time.monotonic() - self.started
         timed = results.withColumn("duration_seconds", F.round(share * elapsed, 2))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.jobs.ledger import Attempt
 from gaugeworks.jobs.messages import EVENT_COUNTS, quality_messages
 from gaugeworks.lineage import checkpoint
+from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import union_all
 from gaugeworks.quality import findings
 from gaugeworks.quality.rules import QualityRules
@@ -25,7 +26,7 @@ def jobs_of(channels: DataFrame, rejected: DataFrame | None = None) -> DataFrame
 
     A rejected job that is marked ``is_silent`` gets no quality event.
     """
-    files = channels.groupBy(*_JOB).agg(F.max("failure").alias("failure"))
+    files = channels.where("is_lead").select(*_JOB, "failure")
     jobs = files.withColumn("problem", F.when(F.isnotnull("failure"), PARSE))
     jobs = jobs.withColumn("is_silent", F.lit(False))
     return jobs if rejected is None else union_all([jobs, rejected])
@@ -37,31 +38,58 @@ def failure_findings() -> Column:
     return F.when(F.isnull("failure"), F.array()).otherwise(F.array(found))
 
 
-def report_outcomes(attempt: Attempt, labelled: DataFrame, rules: QualityRules) -> DataFrame:
-    """Write the findings and the quality event of each job, and return its result."""
-    outcome = F.col("outcome")
+def report_outcomes(
+    attempt: Attempt, labelled: DataFrame, rules: QualityRules
+) -> tuple[DataFrame, int, int]:
+    """Write the findings and the quality event of each job.
+
+    Returns the jobs' results, their number and the number of their records.
+    """
+    results, seen = observed(
+        _results(attempt.jobs, labelled, rules),
+        checkpoint,
+        n_jobs=F.count("*"),
+        n_records=F.sum("records_processed"),
+        n_findings=F.sum(F.size("errors")),
+    )
+
+    def write_findings() -> None:
+        batches = results.select("job_id", "file_name", F.inline("batches"))
+        if seen.n_findings:
+            attempt.append(tables.FINDINGS, batches.select("*", F.inline("findings")))
+
+    def announce() -> None:
+        announced = results.where(~F.col("is_silent").eqNullSafe(True))
+        events = quality_messages(announced.withColumnRenamed("file_name", "filename"))
+        attempt.append(tables.QUALITY_EVENTS, events)
+
+    run_together(labelled.sparkSession, write_findings, announce)
+    return results, seen.n_jobs, seen.n_records
+
+
+def _results(jobs: DataFrame, labelled: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each job with its counts, its ``errors`` and those of its ``batches`` that have findings."""
+    outcome, counts = F.col("outcome"), (*EVENT_COUNTS, "records_loaded", "batches_loaded")
     unknown_ids = findings.counted_finding(
         _UNKNOWN_ID_RULE, UPLOAD, outcome == UNKNOWN_ID, "rows with ids not in the catalog"
     )
     batches = labelled.groupBy(F.col("batch_id").alias("arrival"), "batch_month").agg(
         *findings.event_counts(),
         F.count_if(outcome == STORED).alias("records_loaded"),
+        F.bool_or(outcome == STORED).cast("long").alias("batches_loaded"),
         findings.batch_findings(rules, unknown_ids).alias("findings"),
     )
-    # A file that failed has no batches, so its one row carries the failure instead.
-    joined = attempt.jobs.join(batches, "arrival", "left")
-    parts = checkpoint(joined.withColumn("findings", F.coalesce("findings", failure_findings())))
-    totals = parts.groupBy(*_JOB, "problem", "is_silent").agg(
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in (*EVENT_COUNTS, "records_loaded")],
-        F.count_if(F.col("records_loaded") > 0).alias("batches_loaded"),
-        findings.ordered_errors("batch_month").alias("errors"),
+    faulty = F.when(F.size("findings") > 0, F.struct("batch_month", "findings"))
+    files = batches.groupBy("arrival").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.sort_array(F.collect_list(faulty)).alias("batches"),
     )
-    results, _ = run_together(
-        labelled.sparkSession,
-        lambda: checkpoint(totals.withColumn("status", findings.job_status())),
-        lambda: attempt.append(tables.FINDINGS, parts.select("*", F.inline("findings"))),
+    # A file that failed has no batches, so one without a month carries the failure instead.
+    no_month = F.lit(None).cast("date").alias("batch_month")
+    failure = F.array(F.struct(no_month, failure_findings().alias("findings")))
+    filled = {name: F.zeroifnull(name) for name in counts}
+    results = jobs.join(files, "arrival", "left").withColumns(
+        {**filled, "batches": F.coalesce("batches", failure)}
     )
-    announced = results.where(~F.col("is_silent").eqNullSafe(True))
-    events = quality_messages(announced.withColumnRenamed("file_name", "filename"))
-    attempt.append(tables.QUALITY_EVENTS, events)
-    return results
+    errors = findings.as_errors(F.flatten("batches.findings"))
+    return results.withColumn("errors", errors).withColumn("status", findings.job_status())

@@ -47,12 +47,21 @@ class HotKeys:
     n_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], add_keys: Step | None = None) -> HotKeys:
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        add_keys: Step | None = None,
+        at_most: float = math.inf,
+    ) -> HotKeys:
         """Measure the groups of ``rows``, reading only the key columns.
 
-        If the keys come from a costly step such as a join, pass it as ``add_keys``.
+        If the keys come from a costly step such as a join, pass it as ``add_keys``. If groups are
+        known to have ``at_most`` so many rows and that is within the limit, nothing is read.
         """
         limit = max_group_rows(rows.sparkSession)
+        if at_most <= limit:
+            return cls(tuple(keys), (add_keys(rows) if add_keys else rows)[keys].limit(0), 0, 0)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
         if add_keys:
             sample = add_keys(rows.sample(fraction, seed=0))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.metrics import measure
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -27,26 +29,20 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def first_prefix_match(
-    texts: DataFrame, rules: DataFrame, scope: str, text: str, prefix: str, priority: str
+def with_first_rule(
+    rows: DataFrame, rules: DataFrame, scope: str, text: Column, by_prefix: Column
 ) -> DataFrame:
-    """For each distinct ``(scope, text)``, the matching rule with the lowest ``priority``.
+    """Add to distinct rows the least ``rule`` of their scope whose ``pattern`` fits their text.
 
-    A rule of the same scope matches if its ``prefix`` starts the text. Each text is cut at the
-    lengths that its scope's prefixes have, which turns the test into an equality join instead
-    of trying every rule on every text. Texts without a match give no row.
+    Where ``by_prefix`` holds, a pattern must start the text, and elsewhere equal it. Each text is
+    cut at the lengths that patterns have, which turns the test into an equality join instead of
+    trying every rule on every text. ``rule`` is null for a row without a match.
     """
-    details = [priority, *[c for c in rules.columns if c not in (scope, prefix, priority)]]
-    lengths = rules.groupBy(scope).agg(F.collect_set(F.length(prefix)).alias("lengths"))
-    firsts = rules.groupBy(scope, prefix).agg(F.min(F.struct(*details)).alias("rule"))
-    cuts = (
-        texts.select(scope, text)
-        .distinct()
-        .join(lengths, scope)
-        .select(scope, text, F.explode("lengths").alias("length"))
-        .where(F.col("length") <= F.length(text))
-        .select(scope, text, F.left(text, "length").alias(prefix))
-    )
-    matches = attach(cuts, firsts, [scope, prefix], "inner")
-    winners = matches.groupBy(scope, text).agg(F.min("rule").alias("rule"))
-    return winners.select(scope, text, "rule.*")
+    lengths = measure(rules, found=F.collect_set(F.length("pattern"))).found
+    listed = F.expr(f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)")
+    cuts = F.transform(F.filter(listed, lambda n: n <= F.length(text)), lambda n: F.left(text, n))
+    patterns = F.explode_outer(F.when(by_prefix, cuts).otherwise(F.array(text)))
+    firsts = rules.dropna(subset="pattern").groupBy(scope, F.col("pattern").alias("_pattern"))
+    firsts = firsts.agg(F.min("rule").alias("rule"))
+    matches = attach(rows.withColumn("_pattern", patterns), firsts, [scope, "_pattern"])
+    return matches.groupBy(*rows.columns).agg(F.min("rule").alias("rule"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import materialize_counted
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import Groups, max_group_rows
@@ -23,17 +24,26 @@ def grant_in_order(claims: DataFrame, scope: str) -> DataFrame:
     would crawl along a long chain of overlapping claims, so the second serves each chain's claims
     one by one, different chains side by side. Only a giant chain takes more than one turn.
     """
-    still_open = materialize(claims)
-    granted = [still_open.limit(0)]
-    while not still_open.isEmpty():
+    return grant_counted(claims, scope)[0]
+
+
+def grant_counted(claims: DataFrame, scope: str) -> tuple[DataFrame, int]:
+    """The claims that :func:`grant_in_order` grants, and their number."""
+    still_open, n_open = materialize_counted(claims)
+    granted, n_granted = [still_open.limit(0)], 0
+    while n_open:
         if len(granted) == 2:
             still_open = materialize(with_lanes(still_open, scope))
         step = _uncontested if len(granted) % 2 else _served_one_by_one
-        granted.append(materialize(step(still_open, scope)))
+        winners, n_winners = materialize_counted(step(still_open, scope))
+        granted.append(winners)
+        n_granted += n_winners
+        if n_winners == n_open:
+            break
         for held in ([scope, "name"], [scope, "code"]):
-            still_open = still_open.join(granted[-1].select(*held), held, "left_anti")
-        still_open = materialize(still_open)
-    return union_all(granted).drop("_lane")
+            still_open = still_open.join(winners.select(*held), held, "left_anti")
+        still_open, n_open = materialize_counted(still_open)
+    return union_all(granted).drop("_lane"), n_granted
 
 
 def with_lanes(claims: DataFrame, scope: str) -> DataFrame:

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.catalog.booking import with_equipment_ids, with_tag_ids
+from gaugeworks.catalog.booking import book, gives_readings, with_tag_ids
 from gaugeworks.catalog.placement import is_unplaced, place_channels
-from gaugeworks.catalog.upserts import draft_tags, register_drafts
-from gaugeworks.functions.times import utc_month_start
+from gaugeworks.catalog.upserts import FreeIds
+from gaugeworks.functions.times import utc_midnight, utc_month_start
 from gaugeworks.jobs.ledger import Attempt
 from gaugeworks.jobs.outcomes import jobs_of, report_outcomes
 from gaugeworks.lineage import materialize, temporary_tables
+from gaugeworks.metrics import Metrics, materialize_counted, observed
 from gaugeworks.operators.frames import conform, empty_frame, union_all
 from gaugeworks.operators.ranges import portions
 from gaugeworks.quality.rules import SERIES, QualityRules, is_healthy
@@ -28,7 +29,7 @@ from gaugeworks.sources.conversion import channels_of, convert
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.store import tables
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.readings import route_readings
+from gaugeworks.store.readings import outcome_counts, route_readings
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
@@ -80,37 +81,41 @@ def ingest(
     spark, started = warehouse.spark, started or time.monotonic()
     arrived = admitted(uploads.withColumn("arrival", F.col(arrival)), tenants.profiles)
     files = warehouse.missing_from(tables.JOB_RESULTS, arrived)
-    cells = materialize(convert(files, only))
-    described = channels_of(cells, files, "job_id", "arrival", "submitted_at", "file_name")
-    channels = materialize(described.withColumn("channel_id", F.monotonically_increasing_id()))
-    if channels.isEmpty() and (rejected is None or rejected.isEmpty()):
+    (cells, n_cells), free = run_together(
+        spark, lambda: materialize_counted(convert(files, only)), lambda: FreeIds.of(warehouse)
+    )
+    if not n_cells and (rejected is None or rejected.isEmpty()):
         no_results = empty_frame(spark, tables.JOB_RESULTS.schema)
         return Ingestion(empty_frame(spark, LABELLED_READINGS), no_results)
 
-    attempt, placed = run_together(
+    catalog, lacks_rule = warehouse.catalog, F.col("claims") & is_unplaced()
+    channels = channels_of(cells, arrived, "job_id", "arrival", "submitted_at", "file_name")
+    checked = catalog.with_id_check(place_channels(channels, tenants, catalog))
+    numbered = checked.withColumn("channel_id", F.monotonically_increasing_id())
+    placed, placing = observed(numbered, materialize, n_unplaced=F.count_if(lacks_rule))
+    attempt, tagged = run_together(
         spark,
-        lambda: Attempt.start(warehouse, jobs_of(channels, rejected), started),
-        lambda: materialize(place_channels(channels, tenants, warehouse.catalog)),
+        lambda: Attempt.start(warehouse, jobs_of(placed, rejected), started),
+        lambda: materialize(with_tag_ids(placed, free)),
     )
-    drafts = draft_tags(warehouse, placed)
-    tagged = materialize(with_tag_ids(placed, drafts, warehouse.catalog))
 
-    def book() -> DataFrame:
-        register_drafts(warehouse, placed, drafts)
-        return materialize(with_equipment_ids(tagged, warehouse.catalog))
+    def register() -> DataFrame:
+        if placing.n_unplaced:
+            attempt.append(tables.UNPLACED_TAGS, placed.where(lacks_rule))
+        return book(warehouse, tagged, free)
 
     # Validation needs only the tag ids, so the rest of the catalog is extended meanwhile.
-    booked, labelled = run_together(
-        spark, book, lambda: _validate(_readings(cells), tagged, attempt, rules)
+    sensors = tagged.where(gives_readings())
+    booked, (labelled, outcomes) = run_together(
+        spark, register, lambda: _validate(_readings(cells), sensors, attempt, rules)
     )
     readings = _with_origins(labelled, booked)
-    results, *_ = run_together(
+    reported, _ = run_together(
         spark,
         lambda: report_outcomes(attempt, labelled, rules),
-        lambda: route_readings(warehouse, readings, attempt.is_retry),
-        lambda: attempt.append(tables.UNPLACED_TAGS, placed.where(F.col("claims") & is_unplaced())),
+        lambda: route_readings(warehouse, readings, outcomes, attempt.is_retry),
     )
-    return Ingestion(conform(readings, LABELLED_READINGS), attempt.finish(results))
+    return Ingestion(conform(readings, LABELLED_READINGS), attempt.finish(*reported))
 
 
 def ingest_in_portions(
@@ -151,30 +156,38 @@ def _readings(cells: DataFrame) -> DataFrame:
     )
 
 
+def _spans(sensors: DataFrame) -> DataFrame:
+    """Where in each of its months a channel may have readings, and at most how many."""
+    next_month = utc_midnight(F.add_months("month", 1))
+    return sensors.withColumn("month", F.explode("months")).select(
+        "tag_id",
+        F.greatest("first_ts", utc_midnight("month")).alias("first"),
+        F.least("last_ts", F.timestamp_micros(F.unix_micros(next_month) - 1)).alias("last"),
+        F.col("n_kept").alias("n_rows"),
+    )
+
+
 def _validate(
-    readings: DataFrame, tagged: DataFrame, attempt: Attempt, rules: QualityRules
-) -> DataFrame:
-    """Label the readings. To measure them, only samples and summaries are joined with sensors."""
+    readings: DataFrame, sensors: DataFrame, attempt: Attempt, rules: QualityRules
+) -> tuple[DataFrame, Metrics]:
+    """Label the readings and count their outcomes. They are measured by their channels' sums."""
 
     def with_sensor(rows: DataFrame) -> DataFrame:
-        sensor = ("channel_id", "arrival AS batch_id", "tag_id", "ids_known")
-        return rows.join(tagged.selectExpr(*_CHANNEL, *sensor), list(_CHANNEL)).drop(*_CHANNEL)
-
-    months = readings.groupBy(*_CHANNEL, utc_month_start("ts").alias("month"))
-    ends = months.agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
-    series_keys, blocks = (*SERIES, "batch_month"), F.col("ids_known")
-    history, copies = run_together(
-        readings.sparkSession,
-        lambda: attempt.warehouse.read_near(tables.READINGS, Footprint.of(with_sensor(ends))),
-        lambda: flagged_copies(readings, rules, "ts", series_keys, blocks, with_sensor),
-    )
+        ids_known = (F.col("ids_known") | ~has_layout(layouts.RESOLVED)).alias("ids_known")
+        sensor = ("channel_id", F.col("arrival").alias("batch_id"), "tag_id", ids_known)
+        return rows.join(sensors.select(*_CHANNEL, *sensor), list(_CHANNEL)).drop(*_CHANNEL)
+
+    footprint = Footprint.of_spans(_spans(sensors))
+    history = attempt.warehouse.read_near(tables.READINGS, footprint)
     if attempt.is_retry:
         # What the interrupted attempt stored must not turn its own rows into duplicates.
         own = attempt.jobs.selectExpr("job_id", "upload_id AS source_id")
         history = history.join(own, own.columns, "left_anti")
-    labelled = materialize(label_copies(copies, history))
-    outcome = F.when(~is_healthy(), UNHEALTHY).when(F.col("ids_known"), STORED)
-    return labelled.withColumn("outcome", outcome.otherwise(UNKNOWN_ID))
+    series, blocks = (*SERIES, "batch_month"), F.col("ids_known")
+    copies = flagged_copies(readings, rules, "ts", series, blocks, with_sensor, footprint.most_rows)
+    outcome = F.when(~is_healthy(), UNHEALTHY).when(blocks, STORED).otherwise(UNKNOWN_ID)
+    judged = label_copies(copies, history).withColumn("outcome", outcome)
+    return observed(judged, materialize, **outcome_counts())
 
 
 def _with_origins(labelled: DataFrame, booked: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import ID_COLUMNS, Catalog
 from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
 from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.readings import route_readings
+from gaugeworks.store.readings import outcome_counts, route_readings
 from gaugeworks.store.tables import BATCH_LOG, QUARANTINE, READINGS
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import with_segment
@@ -40,7 +41,8 @@ def load_staged(
     if is_retry:
         own = batches.withColumnRenamed("batch_id", "source_id")
         history = history.join(own, ["source_id", "job_id"], "left_anti")
-    route_readings(warehouse, checkpoint(_with_outcome(readings, history, rules)), is_retry)
+    judged, seen = observed(_with_outcome(readings, history, rules), checkpoint, **outcome_counts())
+    route_readings(warehouse, judged, seen, is_retry)
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
 

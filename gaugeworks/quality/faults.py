@@ -16,7 +16,6 @@ from gaugeworks.quality.rules import (
     with_series_runs,
     with_series_spread,
 )
-from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
 
 
@@ -81,14 +80,14 @@ def frozen_runs(readings: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def already_stored(readings: DataFrame, store: DataFrame) -> DataFrame:
-    """Readings whose sensor and instant are in the store, with how often and since when."""
-    hot_instants, history = run_together(
-        readings.sparkSession,
-        lambda: HotKeys.find(readings, READING_KEY),
-        lambda: Footprint.of(readings).narrow(store),
-    )
+    """Readings whose sensor and instant are in the store, with how often and since when.
+
+    One measurement tells both what to read of the store and whether any instant can be hot.
+    """
+    footprint = Footprint.of(readings)
+    hot_instants = HotKeys.find(readings, READING_KEY, at_most=footprint.most_rows)
     compared = Groups.of(computed_once(readings, "ts"), hot_instants).with_aggregates_of(
-        history, n_stored=F.count("*"), first_reading_id=F.min("reading_id")
+        footprint.narrow(store), n_stored=F.count("*"), first_reading_id=F.min("reading_id")
     )
     return compared.rows.where(F.isnotnull("n_stored"))
 

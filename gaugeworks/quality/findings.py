@@ -92,17 +92,21 @@ def rule_findings(
     )
 
 
-def ordered_errors(order: str) -> Column:
-    """Aggregate over rows with ``findings`` and ``file_name``: one list of all, by ``order``."""
-    errors = F.transform(
-        "findings",
+def as_errors(findings: Column | str) -> Column:
+    """A list of findings as the errors of the row's ``file_name``."""
+    return F.transform(
+        findings,
         lambda found: F.struct(
             F.col("file_name").alias("file"),
             found["stage"].alias("stage"),
             found["reason"].alias("reason"),
         ),
     )
-    entry = F.when(F.size("findings") > 0, F.struct(order, errors.alias("errors")))
+
+
+def ordered_errors(order: str) -> Column:
+    """Aggregate over rows with ``findings`` and ``file_name``: one list of all, by ``order``."""
+    entry = F.when(F.size("findings") > 0, F.struct(order, as_errors("findings").alias("errors")))
     return F.flatten(F.sort_array(F.collect_list(entry))["errors"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -82,12 +83,15 @@ def label_readings(
 
     Of the ``store``, only the times and sensors that the readings touch are read.
     """
-    copies, history = run_together(
+    if store is None:
+        return label_copies(flagged_copies(readings, rules, time_key), None)
+    hot_series, footprint = run_together(
         readings.sparkSession,
-        lambda: flagged_copies(readings, rules, time_key),
-        lambda: None if store is None else Footprint.of(readings).narrow(store),
+        lambda: HotKeys.find(readings, SERIES),
+        lambda: Footprint.of(readings),
     )
-    return label_copies(copies, history)
+    copies = flagged_copies(readings, rules, time_key, hot_series, at_most=footprint.most_rows)
+    return label_copies(copies, footprint.narrow(store))
 
 
 def flag_within_batches(
@@ -120,19 +124,24 @@ def flagged_copies(
     readings: DataFrame,
     rules: QualityRules,
     time_key: str | None = "ts",
-    series_keys: Sequence[str] = SERIES,
+    series_keys: Sequence[str] | HotKeys = SERIES,
     blocks: Column | bool = True,
     add_keys: Step | None = None,
+    at_most: float = math.inf,
 ) -> Groups:
     """Flag the readings within their batches, then group them by sensor and instant.
 
     Adds ``first_batch_id``, the first batch with a sound copy. If only some of the sound rows get
     stored, ``blocks`` says which. ``add_keys`` gives readings their sensor and batch, if need be.
+    ``at_most`` is a known bound on the rows of the groups that are still to be measured.
     """
+
+    def hot(keys: Sequence[str] | HotKeys) -> HotKeys:
+        is_measured = isinstance(keys, HotKeys)
+        return keys if is_measured else HotKeys.find(readings, keys, add_keys, at_most)
+
     hot_series, hot_instants = run_together(
-        readings.sparkSession,
-        lambda: HotKeys.find(readings, series_keys, add_keys),
-        lambda: HotKeys.find(readings, READING_KEY, add_keys),
+        readings.sparkSession, lambda: hot(series_keys), lambda: hot(READING_KEY)
     )
     keyed = add_keys(readings) if add_keys else readings
     flagged = flag_within_batches(keyed, rules, time_key, hot_series)

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from gaugeworks.catalog.lookups import ID_COLUMNS
 from gaugeworks.functions.numbers import parse_id, parse_number
 from gaugeworks.functions.text import cell_at, position_of
-from gaugeworks.functions.times import floor_time, from_serial_date, parse_day_first, parse_time
+from gaugeworks.functions.times import (
+    floor_time,
+    from_serial_date,
+    parse_day_first,
+    parse_time,
+    utc_month_start,
+)
 from gaugeworks.operators.frames import conform, union_all, with_computed
 from gaugeworks.sources import delimited, layouts, logger, workbook
 from gaugeworks.sources.layouts import has_layout
@@ -53,6 +59,8 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
     """One row per file and channel, with its ``tag_name``, ``alias``, ``tenant`` and ``segment``.
 
     A one-sensor file belongs wholly to the first sensor and the first equipment that it names.
+    The ``n_kept`` readings of a channel lie in its ``months``, from ``first_ts`` to ``last_ts``.
+    Exactly one channel of each file ``is_lead``, and can stand for the file.
     """
 
     def first_filled(name: str) -> Column:
@@ -60,16 +68,24 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
 
     channel = ["upload_id", "channel", "layout", "failure", "has_label", *ID_COLUMNS]
     # Spark has to sort its input to pick a text, so the cells are first reduced to their variants.
-    variants = cells.groupBy(*channel, "named_tag", "named_alias").agg(
+    kept_ts = F.when(F.col("kept"), F.col("ts"))
+    month = utc_month_start(kept_ts).alias("month")
+    variants = cells.groupBy(*channel, "named_tag", "named_alias", month).agg(
         F.min("line_no").alias("line_no"),
         F.count_if("claims").alias("n_claims"),
         F.count_if("kept").alias("n_kept"),
+        F.min(kept_ts).alias("first_ts"),
+        F.max(kept_ts).alias("last_ts"),
     )
     summed = variants.groupBy(*channel).agg(
         first_filled("named_tag").alias("named_tag"),
         first_filled("named_alias").alias("alias"),
         F.sum("n_claims").alias("n_claims"),
         F.sum("n_kept").alias("n_kept"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sort_array(F.collect_set("month")).alias("months"),
+        F.min("line_no").alias("first_line_no"),
     )
     tag_name = F.coalesce(F.when(has_layout(*layouts.MULTI_SENSOR), F.col("channel")), "named_tag")
     failure = F.coalesce(
@@ -85,8 +101,11 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
         tag_name.alias("tag_name"),
         "alias",
         ((F.col("n_claims") > 0) & tag_name.isNotNull()).alias("claims"),
+        # One-sensor files have one channel, and line 1 of any other holds no measurement.
+        (has_layout(*layouts.ONE_SENSOR) | (F.col("first_line_no") == 1)).alias("is_lead"),
         "has_label",
         *ID_COLUMNS,
+        *("n_kept", "months", "first_ts", "last_ts"),
     )
     return channels.join(files.select("upload_id", "tenant", "segment", *file_columns), "upload_id")
 

@@ -1,68 +1,177 @@
-"""Reading only the part of a large store that incoming readings can collide with."""
+"""Reading only the part of a large store that some sensors and times ask for.
+
+Three sieves work one after another, and none of them shuffles the store. Folders are pruned by
+month and shard, row groups by filters on sensor and time, and the remaining rows by the wanted
+ranges themselves or, if those are too many to broadcast, by a Bloom filter of their months.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import utc_month, utc_month_start
-from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    utc_date,
+    utc_month,
+    utc_month_start,
+)
+from gaugeworks.lineage import checkpoint
+from gaugeworks.metrics import Metrics, observed
+from gaugeworks.operators.bloom import BloomFilter
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 from gaugeworks.operators.ranges import Range, in_ranges
+from gaugeworks.session import run_together
+from gaugeworks.store import shards
+
+MAX_RANGES_SETTING = "spark.gaugeworks.maxBroadcastRanges"
+
+_MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+# So many sensors that reach furthest in time are named in the scan's filter, step by step.
+_STRAY_STEPS = (0, 1, 4, 16, 64, 256, 1024)
+
+
+@dataclass(frozen=True)
+class SensorRanges:
+    """A table of wanted readings: those of a ``tag_id`` from ``first`` to ``last``, inclusive."""
+
+    table: DataFrame
+    n_ranges: int
+    n_slots: int
+    tag_range: Range
+
+    @classmethod
+    def write(cls, ranges: DataFrame, **metrics: Column) -> tuple[SensorRanges, Metrics]:
+        """Write ranges down, taking further metrics on the way. One with a null asks nothing."""
+        table, seen = observed(
+            ranges,
+            checkpoint,
+            n_ranges=F.count_if(_asks()),
+            n_slots=F.sum(F.when(_asks(), shards.count_slots("first", "last"))),
+            least_tag=F.min(F.when(_asks(), F.col("tag_id"))),
+            greatest_tag=F.max(F.when(_asks(), F.col("tag_id"))),
+            **metrics,
+        )
+        tag_range = seen.least_tag, seen.greatest_tag
+        return cls(table.where(_asks()), seen.n_ranges, seen.n_slots, tag_range), seen
+
+    @property
+    def fit_broadcast(self) -> bool:
+        """Whether the ranges are few enough to send to every task."""
+        limit = self.table.sparkSession.conf.get(MAX_RANGES_SETTING, str(MAX_BROADCAST_ROWS))
+        return self.n_ranges <= int(limit)
+
+    def screen(self, store: DataFrame) -> DataFrame:
+        """All wanted rows of ``store`` and few others, found without shuffling it."""
+        if not self.n_ranges:
+            return store.limit(0)
+        wanted = shards.sensor_slots(self.table)
+        near = shards.in_shards_of(store.where(F.col("tag_id").between(*self.tag_range)), wanted)
+        if self.fit_broadcast:
+            return _within(near, F.broadcast(self.table)).select(*store.columns)
+        tag_id = F.col("tag_id").try_cast(store.schema["tag_id"].dataType)
+        sieve = BloomFilter.of(wanted, [tag_id, "slot"], self.n_slots)
+        return sieve.screen(near, ["tag_id", shards.slot_of("ts")]).select(*store.columns)
+
+    def select(self, store: DataFrame) -> DataFrame:
+        """Exactly the wanted rows of ``store``. Only screened ones are ever shuffled."""
+        near = self.screen(store)
+        return near if self.fit_broadcast else _within(near, self.table.hint("merge"))
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """The months that some readings touch, their span in each, and their sensors.
+    """The months that some readings touch, their days in each, and each sensor's span in each.
 
-    Each month has its own span, so one reset clock does not bring in all the years between.
+    Each month has its own spans, so one reset clock does not bring in all the years between.
+    ``most_rows`` is the most readings that any sensor has in one month.
     """
 
-    months: tuple[str, ...] = ()
-    spans: tuple[Range, ...] = ()
-    tag_range: Range = (0, 0)
-    tags: DataFrame | None = None
+    months: tuple[str, ...]
+    spans: tuple[Range, ...]
+    ranges: SensorRanges
+    most_rows: int
 
     @classmethod
     def of(cls, readings: DataFrame) -> Footprint:
-        """Measure the readings. Only one row per calendar month is collected."""
-        series = readings.groupBy("tag_id", utc_month_start("ts").alias("month"))
-        spans = checkpoint(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
-        spans = spans.dropna()
-        span = F.struct(F.unix_micros(F.min("first")), F.unix_micros(F.max("last")))
-        months = spans.groupBy(utc_month("first"))
-        months = months.agg(span, F.min("tag_id"), F.max("tag_id"), F.count("*")).collect()
-        if not months:
-            return cls()
-        names, times, least_tags, greatest_tags, sizes = zip(*months)
-        tags = spans.select("tag_id") if sum(sizes) <= MAX_BROADCAST_ROWS else None
-        return cls(names, tuple(sorted(times)), (min(least_tags), max(greatest_tags)), tags)
+        """Measure the readings in one pass. The driver gets only the days on which spans end."""
+        return cls.of_spans(readings.selectExpr("tag_id", "ts first", "ts last", "1 n_rows"))
 
-    def narrow(self, store: DataFrame) -> DataFrame:
-        """A part of ``store`` with every row that shares a sensor and instant with the readings.
+    @classmethod
+    def of_spans(cls, spans: DataFrame) -> Footprint:
+        """The same from stretches of ``n_rows`` readings from ``first`` to ``last`` in a month."""
 
-        The filters prune partitions and row groups. Other sensors are dropped before any shuffle,
-        unless the readings have too many sensors to broadcast.
-        """
-        if not self.months:
-            return store.limit(0)
-        in_time = in_ranges("ts", self.spans, lambda end: F.expr(f"timestamp_micros({end}L)"))
-        near = store.where(F.col("tag_id").between(*self.tag_range) & in_time)
+        def days(end: str) -> Column:
+            day = F.struct(utc_month(end).alias("month"), F.unix_date(utc_date(end)).alias("day"))
+            return F.collect_set(F.when(_asks(), day))
+
+        monthly = spans.groupBy("tag_id", utc_month_start("first").alias("month")).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n")
+        )
+        ranges, seen = SensorRanges.write(
+            monthly,
+            days=F.array_union(days("first"), days("last")),
+            earliest=F.unix_micros(F.min("first")),
+            latest=F.unix_micros(F.max("last")),
+            most_rows=F.zeroifnull(F.max("n")),
+        )
+        by_month: dict[str, Range] = {}
+        for month, day in sorted(seen.days, key=lambda row: row.day):
+            start = max(day * _MICROS_PER_DAY, seen.earliest)
+            stop = min((day + 1) * _MICROS_PER_DAY - 1, seen.latest)
+            by_month[month] = (by_month[month][0] if month in by_month else start, stop)
+        return cls(tuple(by_month), tuple(by_month.values()), ranges, seen.most_rows)
+
+    def narrow(self, store: DataFrame) -> DataFrame:
+        """A part of ``store`` with every row that shares a sensor and instant with the readings."""
+        near = store.where(in_ranges("ts", self.spans, _instant))
         if "month" in store.columns:
             # Inherited rows lie in no month partition.
             near = near.where(F.col("month").isin(*self.months) | F.isnull("month"))
-        if self.tags is not None:
-            near = near.join(F.broadcast(self.tags), "tag_id", "left_semi")
-        return near
+        return self.ranges.screen(near)
 
 
 def stored_in_ranges(store: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored rows of each incoming sensor from its first to its last time, both included."""
-    series = readings.groupBy(F.col("tag_id").alias("wanted_tag"))
-    ranges = materialize(series.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
-    overall = ranges.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
-    span = [F.timestamp_micros(F.lit(end).cast("long")) for end in overall]
-    in_range = F.expr("tag_id = wanted_tag AND ts BETWEEN first AND last")
-    return store.where(F.col("ts").between(*span)).join(ranges, in_range, "left_semi")
+    """The stored rows of each incoming sensor from its first to its last time, both included.
+
+    A sensor with a reset or runaway clock brings in its own history, but not that of the others.
+    """
+    ends = F.min("ts").alias("first"), F.max("ts").alias("last")
+    ranges, _ = SensorRanges.write(readings.groupBy("tag_id").agg(*ends))
+    late_enough, early_enough = run_together(
+        store.sparkSession,
+        lambda: _time_limit(ranges, "first", ">="),
+        lambda: _time_limit(ranges, "last", "<="),
+    )
+    return ranges.select(store.where(late_enough & early_enough))
+
+
+def _time_limit(ranges: SensorRanges, end: str, comparison: str) -> Column:
+    """A filter for the scan: beyond the n-th furthest ``end``, only n sensors ask for anything."""
+    furthest = ranges.table.orderBy(end, ascending=end == "first").limit(_STRAY_STEPS[-1] + 1)
+    strays = furthest.select(F.col("tag_id").cast("long"), F.unix_micros(end)).collect()
+    limits: dict[int, Column] = {}
+    for step in _STRAY_STEPS if strays else ():
+        *beyond, (_, micros) = strays[: step + 1]
+        named = f" OR tag_id IN ({', '.join(f'{tag}L' for tag, _ in beyond)})" if beyond else ""
+        limits.setdefault(micros, F.expr(f"ts {comparison} timestamp_micros({micros}L){named}"))
+    return reduce(and_, limits.values(), F.lit(True))
+
+
+def _asks() -> Column:
+    return F.isnotnull("tag_id") & F.isnotnull("first")
+
+
+def _within(store: DataFrame, ranges: DataFrame) -> DataFrame:
+    wanted = ranges.selectExpr("tag_id AS _tag_id", "first AS _first", "last AS _last")
+    is_wanted = F.expr("tag_id = _tag_id AND ts BETWEEN _first AND _last")
+    return store.join(wanted, is_wanted, "left_semi")
+
+
+def _instant(micros: int) -> Column:
+    return F.expr(f"timestamp_micros({micros}L)")

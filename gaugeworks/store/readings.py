@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import checkpoint
+from gaugeworks.metrics import Metrics, measure, observed
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.numbering import number_rows
 from gaugeworks.schemas import STORED
 from gaugeworks.session import run_together
 from gaugeworks.store.history import Footprint
+from gaugeworks.store.shards import fan_out_for, with_folders
 from gaugeworks.store.tables import QUARANTINE, READING_IDS, READINGS
 from gaugeworks.store.warehouse import Warehouse
 
@@ -24,32 +25,44 @@ _MIN_TASK_ROWS = 25_000
 _MAX_IDS_PER_ROW = 8
 
 
-def route_readings(warehouse: Warehouse, judged: DataFrame, is_retry: bool) -> None:
+def outcome_counts() -> dict[str, Column]:
+    """The metrics to take while judged rows are written, for :func:`route_readings`."""
+    is_stored = F.col("outcome") == STORED
+    return {"n_stored": F.count_if(is_stored), "n_held": F.count_if(~is_stored)}
+
+
+def route_readings(warehouse: Warehouse, judged: DataFrame, seen: Metrics, is_retry: bool) -> None:
     """Store or quarantine each row by its ``outcome``. A retry adds only what is still missing."""
     is_stored = F.col("outcome") == STORED
-    store = merge_readings if is_retry else store_readings
-    append = warehouse.append_missing if is_retry else warehouse.append
-    run_together(
-        warehouse.spark,
-        lambda: store(warehouse, judged.where(is_stored)),
-        lambda: append(QUARANTINE, judged.where(~is_stored)),
-    )
 
+    def store() -> None:
+        if is_retry:
+            merge_readings(warehouse, judged.where(is_stored))
+        else:
+            store_readings(warehouse, judged.where(is_stored), seen.n_stored)
+
+    def hold() -> None:
+        append = warehouse.append_missing if is_retry else warehouse.append
+        if seen.n_held:
+            append(QUARANTINE, judged.where(~is_stored))
 
-def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Append readings by segment and month under new ids. They are read more than once.
+    run_together(warehouse.spark, store, hold)
+
+
+def store_readings(warehouse: Warehouse, readings: DataFrame, count: int | None = None) -> None:
+    """Append readings by segment, month and shard under new ids. They are read more than once.
 
     One sort does three things. It spreads a busy month over many tasks, keeps each sensor's rows
     together so that later scans can skip row groups, and gives the earlier of two copies the
-    lower id. Ids rise from load to load, but may have gaps.
+    lower id. Ids rise from load to load, but may have gaps. A known ``count`` spares one pass.
     """
-    count = readings.count()
+    count = readings.count() if count is None else count
     if not count:
         return
     cores = warehouse.spark.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(count / _MAX_TASK_ROWS), min(cores, count // _MIN_TASK_ROWS))
     order = [*READINGS.partition_by, *READINGS.key, "source_id", "source_row"]
-    rows = conform(readings.withColumn("month", utc_month("ts")), READINGS.schema)
+    rows = conform(with_folders(readings, fan_out_for(warehouse.spark, count)), READINGS.schema)
     if n_tasks > _MAX_IDS_PER_ROW:
         numbered, n_ids = number_rows(rows, order, "place")
         numbered = numbered.sortWithinPartitions(*order)
@@ -64,24 +77,29 @@ def store_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     warehouse.append(READINGS, numbered.withColumn("reading_id", F.col("place") + last_id))
 
 
-def restore_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Append readings under the ids that they bring, except those that are there already."""
+def restore_readings(warehouse: Warehouse, readings: DataFrame, fan_out: int | None = None) -> None:
+    """Append readings under the ids that they bring, except those that are there already.
+
+    ``fan_out`` is the number of shards a month; by default it follows from the number of readings.
+    """
     if warehouse.has_written(READINGS):
         stored = warehouse.read_near(READINGS, Footprint.of(readings))
         readings = readings.join(stored, ["reading_id", *READINGS.key], "left_anti")
-    highest = readings.agg(F.max("reading_id")).first()[0]
-    if highest is None:
+    seen = measure(readings, highest=F.max("reading_id"), n_rows=F.count("*"))
+    if seen.highest is None:
         return
-    _reserve_ids(warehouse, max(highest, _last_id(warehouse)))
-    dated = readings.withColumn("month", utc_month("ts")).hint("rebalance", *READINGS.partition_by)
-    warehouse.append(READINGS, dated.sortWithinPartitions(*READINGS.partition_by, *READINGS.key))
+    _reserve_ids(warehouse, max(seen.highest, _last_id(warehouse)))
+    filed = with_folders(readings, fan_out or fan_out_for(warehouse.spark, seen.n_rows))
+    filed = filed.hint("rebalance", *READINGS.partition_by)
+    warehouse.append(READINGS, filed.sortWithinPartitions(*READINGS.partition_by, *READINGS.key))
 
 
 def merge_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Store only the sensor instants that the warehouse lacks, and return those readings."""
     stored = warehouse.read_near(READINGS, Footprint.of(readings))
-    new = checkpoint(new_readings(readings, stored, "source_id", "source_row"))
-    store_readings(warehouse, new)
+    lacking = new_readings(readings, stored, "source_id", "source_row")
+    new, seen = observed(lacking, checkpoint, n_rows=F.count("*"))
+    store_readings(warehouse, new, seen.n_rows)
     return new
 
 
@@ -98,9 +116,9 @@ def new_readings(readings: DataFrame, store: DataFrame, *order: str) -> DataFram
 def _last_id(warehouse: Warehouse) -> int:
     last_id = None
     if warehouse.has_written(READING_IDS):
-        last_id = warehouse.read(READING_IDS).agg(F.max("last_id")).first()[0]
+        last_id = measure(warehouse.read(READING_IDS), highest=F.max("last_id")).highest
     if last_id is None:
-        last_id = warehouse.read(READINGS).agg(F.max("reading_id")).first()[0] or 0
+        last_id = measure(warehouse.read(READINGS), highest=F.max("reading_id")).highest or 0
     return last_id
 
 

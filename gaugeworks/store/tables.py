@@ -32,9 +32,9 @@ _ORIGIN = "job_id string, source_id long, source_row long"
 
 READINGS = Table(
     "sensor_readings",
-    f"{schemas.SENSOR_READINGS}, {_ORIGIN}, segment string, month string",
+    f"{schemas.SENSOR_READINGS}, {_ORIGIN}, segment string, month string, shard int",
     key=("tag_id", "ts"),
-    partition_by=("segment", "month"),
+    partition_by=("segment", "month", "shard"),
 )
 READING_IDS = Table("reading_ids", "last_id long", ("last_id",))
 QUARANTINE = Table(

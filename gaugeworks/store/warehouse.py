@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
+from gaugeworks.metrics import measure
 from gaugeworks.operators.frames import conform, empty_frame
 from gaugeworks.operators.joins import attach
 from gaugeworks.paths import has_match, path_exists
@@ -106,7 +107,7 @@ class Warehouse:
             return rows
         keys = self.read(table).select(*table.key)
         if table.serial:
-            least = rows.agg(F.min(table.serial)).first()[0]
+            least = measure(rows, least=F.min(table.serial)).least
             keys = keys.where((F.col(table.serial) >= F.lit(least)) | F.isnull(table.serial))
         return attach(rows, keys, table.key, "left_anti")
 

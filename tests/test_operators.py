@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.asof import join_nearest
+from gaugeworks.operators.bloom import BloomFilter
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.groups import Groups
-from gaugeworks.operators.joins import first_prefix_match
+from gaugeworks.operators.joins import with_first_rule
 from gaugeworks.operators.matching import grant_in_order
 from gaugeworks.operators.numbering import number_rows
 from gaugeworks.operators.quantiles import medians_of_large_groups, with_spread
@@ -129,12 +130,29 @@ def test_nearest_partner(spark, group_limit, before, after):
 def test_the_earliest_prefix_wins_not_the_longest(spark):
     rules = [("t", "A.TR12", 5), ("t", "A.TR1", 3), ("t", "A.TR1", 4), ("t", "%", 1), ("u", "", 9)]
     texts = [("t", "A.TR12.FREQ"), ("t", "A.TR"), ("t", "a.tr1"), ("u", "x"), ("v", "A.TR1")]
-    found = first_prefix_match(
-        frame(spark, "scope string, text string", texts),
-        frame(spark, "scope string, prefix string, rank int", rules),
-        *("scope", "text", "prefix", "rank"),
+    whole = [("t", "A.TR12"), ("t", "A.TR12.FREQ"), ("u", "x"), ("u", None)]
+    asked = [(*text, True) for text in texts] + [(*text, False) for text in whole]
+    found = with_first_rule(
+        frame(spark, "scope string, text string, by_prefix boolean", asked),
+        frame(spark, "scope string, pattern string, rule int", [*rules, ("u", None, 0)]),
+        *("scope", F.col("text"), F.col("by_prefix")),
     )
-    assert tuples(found) == [("t", "A.TR12.FREQ", 3), ("u", "x", 9)]
+    assert found.count() == len(asked)
+    assert tuples(found.dropna(subset="rule")) == [
+        ("t", "A.TR12", False, 5),
+        ("t", "A.TR12.FREQ", True, 3),
+        ("u", "x", True, 9),
+    ]
+
+
+@pytest.mark.parametrize(("max_blocks", "most_mistaken"), [(10_000, 100), (20, 30_000)])
+def test_a_bloom_filter_passes_all_its_keys_however_full(spark, max_blocks, most_mistaken):
+    rows = spark.range(40_000).selectExpr("nullif(id, 0) AS id", "string(id % 4) AS kind")
+    sieve = BloomFilter.of(rows.where("kind = '0'"), ["id", "kind"], 10_000, max_blocks)
+    passed = sieve.screen(rows, ["id", "kind"])
+    assert passed.where("kind = '0'").count() == 10_000
+    assert passed.where("kind != '0'").count() <= most_mistaken
+    assert sieve.blocks.count() <= max_blocks
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from gaugeworks import plain_sql
 from gaugeworks.operators.groups import MAX_GROUP_ROWS_SETTING
 from gaugeworks.registry import all_queries
+from gaugeworks.store.history import MAX_RANGES_SETTING
+from gaugeworks.store.shards import SHARD_ROWS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.expected import EXPECTED, GENERATED_ID
 from tests.support.frames import assert_same_rows, read_snapshot, records, run_sql, write_snapshot
@@ -29,7 +31,12 @@ ESTIMATED = {
     "learn_signal_labels",
 }
 # As if the data were huge: most groups count as hot, and no table is small enough to broadcast.
-AS_IF_HUGE = {MAX_GROUP_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS_SETTING: "12",
+    MAX_RANGES_SETTING: "0",
+    SHARD_ROWS_SETTING: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @dataclass
