@@ -1,11 +1,15 @@
 """Loading CSV chunks that already carry catalog ids, each chunk wholly or not at all.
 
 Chunks are trusted: their readings are stored without quality checks, under their own label.
+
+Parsing writes faulty lines to a partition of their own. Explaining a refusal therefore reads those
+few lines alone, the sound ones only if an id is not in the catalog, and nothing in a clean load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +18,8 @@ from gaugeworks.catalog.lookups import ID_COLUMNS, Catalog
 from gaugeworks.functions.numbers import parse_id, parse_number
 from gaugeworks.functions.text import cell_at, position_of
 from gaugeworks.functions.times import parse_time
-from gaugeworks.lineage import checkpoint, materialize
+from gaugeworks.lineage import materialize
+from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import union_all, with_computed
 from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import is_healthy
@@ -42,54 +47,76 @@ def merge_chunks(requests: DataFrame, profiles: DataFrame, warehouse: Warehouse)
     offers the same readings again, which are then no longer new.
     """
     unfinished = warehouse.missing_from(LOAD_RESULTS, requests)
-    return _load(unfinished, profiles, warehouse, merge_readings)
+    return _load(unfinished, profiles, warehouse, lambda into, rows, _: merge_readings(into, rows))
 
 
 def _load(
     requests: DataFrame,
     profiles: DataFrame,
     warehouse: Warehouse,
-    store: Callable[[Warehouse, DataFrame], object],
+    store: Callable[[Warehouse, DataFrame, int], object],
 ) -> DataFrame:
     """Store the acceptable requests and record why the others are not, then record all results."""
-    lines, catalog = checkpoint(_parse(with_segment(requests, profiles))), warehouse.catalog
-    results = materialize(_results(lines, catalog))
-    is_loaded = F.col("status") == LOADED
-    readings = lines.where("kept").join(results.where(is_loaded), "request_id", "left_semi")
-    readings = readings.selectExpr("*", "request_id AS source_id", "line_no AS source_row")
-    refused = lines.join(results.where(~is_loaded).select("request_id", "status"), "request_id")
-    run_together(
-        warehouse.spark,
-        lambda: store(warehouse, readings),
-        lambda: warehouse.append_missing(LOAD_REJECTIONS, _faults(refused, catalog)),
+    catalog, is_faulty, is_loaded = warehouse.catalog, F.col("is_faulty"), F.col("status") == LOADED
+    lines, parsing = observed(
+        _parse(with_segment(requests, profiles)),
+        partial(materialize, partition_by=["is_faulty"]),
+        n_faulty=F.count_if(is_faulty),
     )
-    warehouse.append(LOAD_RESULTS, results)
-    return results
+    stranger = F.when(F.col("has_unknown_id"), F.col("request_id"))
+    judged, judging = observed(
+        _results(lines, catalog),
+        materialize,
+        n_readings=F.zeroifnull(F.sum("n_loaded")),
+        n_failed=F.count_if(F.col("status") == FAILED_CHUNK),
+        first_stranger=F.min(stranger),
+        last_stranger=F.max(stranger),
+    )
+    sound = readings = lines.where(~is_faulty & F.col("kept"))
+    if judging.n_failed:
+        readings = sound.join(judged.where(~is_loaded), "request_id", "left_anti")
+    readings = readings.selectExpr("*", "request_id AS source_id", "line_no AS source_row")
+    suspects = [lines.where(is_faulty)] if parsing.n_faulty else []
+    if judging.first_stranger is not None:
+        nearby = F.col("request_id").between(judging.first_stranger, judging.last_stranger)
+        strangers = judged.where("has_unknown_id")
+        suspects.append(sound.where(nearby).join(strangers, "request_id", "left_semi"))
+
+    def explain() -> None:
+        if suspects:
+            warehouse.append_missing(LOAD_REJECTIONS, _faults(union_all(suspects), catalog))
+
+    run_together(warehouse.spark, lambda: store(warehouse, readings, judging.n_readings), explain)
+    warehouse.append(LOAD_RESULTS, judged)
+    return judged.drop("has_unknown_id")
 
 
 def _results(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    kept = F.col("kept")
+    """Each request's status and counts, and whether a sound line of it ``has_unknown_id``."""
+    kept, is_faulty = F.col("kept"), F.col("is_faulty")
     # Ids are checked once per request and sensor, not once per line.
-    tallies = lines.groupBy("request_id", "segment", "refusal", *ID_COLUMNS).agg(
+    tallies = lines.groupBy("request_id", "segment", "refusal", "is_faulty", *ID_COLUMNS).agg(
         F.count_if(kept).alias("n_loaded"),
         F.count_if(~kept).alias("n_dropped"),
         F.count_if(kept & is_healthy()).alias("n_healthy"),
-        F.count_if(kept & F.isnull("value")).alias("n_junk"),
     )
-    spoils = (F.col("n_junk") > 0) | ((F.col("n_loaded") > 0) & ~F.col("ids_known"))
-    status = F.coalesce("refusal", F.when(F.bool_or(spoils), FAILED_CHUNK).otherwise(LOADED))
+    has_unknown_id = F.bool_or(~is_faulty & (F.col("n_loaded") > 0) & ~F.col("ids_known"))
+    fails = F.bool_or(is_faulty) | has_unknown_id
+    status = F.coalesce("refusal", F.when(fails, FAILED_CHUNK).otherwise(LOADED))
     counts = [
         F.when(status == LOADED, F.sum(name)).otherwise(0).alias(name)
         for name in ("n_loaded", "n_dropped", "n_healthy")
     ]
     per_request = catalog.with_id_check(tallies).groupBy("request_id", "segment", "refusal")
-    return per_request.agg(status.alias("status"), *counts).drop("refusal")
+    verdict = status.alias("status"), *counts, has_unknown_id.alias("has_unknown_id")
+    return per_request.agg(*verdict).drop("refusal")
 
 
-def _faults(refused: DataFrame, catalog: Catalog) -> DataFrame:
-    """From the lines of refused requests, one row per absent column, faulty cell or other cause."""
+def _faults(suspect_lines: DataFrame, catalog: Catalog) -> DataFrame:
+    """From lines of refused requests, one row per absent column, faulty cell or other cause."""
+    refused = suspect_lines.withColumn("status", F.coalesce("refusal", F.lit(FAILED_CHUNK)))
     whole = refused.where(F.isnotnull("refusal")).select("request_id", "status", "absent")
-    of_request = whole.distinct().withColumn("column_name", F.explode_outer("absent")).withColumn(
+    of_request = whole.withColumn("column_name", F.explode_outer("absent")).withColumn(
         "cause",
         F.when(F.isnotnull("column_name"), "missing_column")
         .when(F.col("status") == "invalid", "no_header")
@@ -101,7 +128,7 @@ def _faults(refused: DataFrame, catalog: Catalog) -> DataFrame:
         id = F.col(name) if name in ID_COLUMNS else F.lit(None).cast("long")
         return F.struct(F.lit(name).alias("column_name"), text.alias("cell"), id.alias("id"))
 
-    lines = refused.where(F.isnull("refusal") & F.col("kept"))
+    lines = refused.where(F.isnull("refusal"))
     cells = lines.select("*", F.inline(F.array(*map(cell, ("value", *ID_COLUMNS)))))
     is_value = F.col("column_name") == "value"
     suspects = cells.where(~is_value | F.isnull("value"))
@@ -116,7 +143,10 @@ def _faults(refused: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _parse(requests: DataFrame) -> DataFrame:
-    """One row per line. ``kept`` is null for lines without data, false for incomplete ones."""
+    """One row per line, but only one for a request that is refused as a whole.
+
+    ``kept`` is null for lines without data, and false for incomplete ones.
+    """
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     refusal = (
         F.when(F.isnull("segment"), "unknown_tenant")
@@ -128,8 +158,9 @@ def _parse(requests: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         return cell_at("fields", position_of("header", name))
 
+    lines = csv_lines(chunks, "request_id", "segment", "refusal")
     texts = with_computed(
-        csv_lines(chunks, "request_id", "segment", "refusal"),
+        lines.where(F.isnull("refusal") | (F.col("line_no") == 1)),
         **{f"{name}_text": cell(name) for name in REQUIRED_COLUMNS},
     )
     parsed = with_computed(
@@ -139,6 +170,8 @@ def _parse(requests: DataFrame) -> DataFrame:
         **{name: parse_id(F.col(f"{name}_text")) for name in ID_COLUMNS},
     )
     is_complete = F.expr("ts IS NOT NULL AND value_text IS NOT NULL AND tag_id_text IS NOT NULL")
+    kept = F.when(F.isnotnull("fields"), is_complete)
+    has_gap = F.greatest(*[F.isnull(name) for name in ("value", *ID_COLUMNS)])
     quality = F.when(F.array_contains("header", "quality"), cell("quality")).otherwise(HEALTHY)
     return parsed.select(
         "request_id",
@@ -146,7 +179,7 @@ def _parse(requests: DataFrame) -> DataFrame:
         "refusal",
         F.when(F.col("refusal") == "missing_columns", absent).alias("absent"),
         "line_no",
-        F.when(F.isnotnull("fields"), is_complete).alias("kept"),
+        kept.alias("kept"),
         "ts",
         "value",
         *ID_COLUMNS,
@@ -154,4 +187,5 @@ def _parse(requests: DataFrame) -> DataFrame:
         # A cell's text is kept only where it could not be told again from what was parsed.
         F.when(F.isnull("value"), F.col("value_text")).alias("value_text"),
         *[F.expr(f"nullif({name}_text, string({name})) AS {name}_text") for name in ID_COLUMNS],
+        (F.isnotnull("refusal") | (kept & has_gap).eqNullSafe(True)).alias("is_faulty"),
     )
