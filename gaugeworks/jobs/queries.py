@@ -63,6 +63,14 @@ def job_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.error_summary(_jobs(spark, data_dir))
 
 
+def finding_count_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each logged job's quality event again, counting findings by their wording."""
+    events = checkpoint(reports.events_by_findings(_jobs(spark, data_dir)))
+    warehouse = Snapshot(spark, data_dir).empty_warehouse()
+    warehouse.append(tables.QUALITY_EVENTS, messages.quality_messages(events))
+    return events
+
+
 def reconcile_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which jobs are finished, waiting, unannounced or without their file."""
     data = Snapshot(spark, data_dir)

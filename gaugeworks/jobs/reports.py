@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import is_finite
+from gaugeworks.functions.text import base_name
 from gaugeworks.functions.times import seconds_between, utc_month
 from gaugeworks.jobs.messages import NOTICE, QUALITY, of_kind
 from gaugeworks.lineage import checkpoint
@@ -111,3 +112,28 @@ def resent_files(uploads: DataFrame) -> DataFrame:
     return copies.rows.where(F.col("copy_no") > 1).select(
         "upload_id", "first_upload_id", "copy_no", "n_bytes", same_name
     )
+
+
+def events_by_findings(jobs: DataFrame) -> DataFrame:
+    """The quality event of each job with an outcome, counting its findings instead of its rows.
+
+    This is the form that older consumers expect. A finding counts once under each of the words
+    'spike', 'frozen' and 'duplicate' that its reason has. Outliers and healthy records are what
+    remains of the findings and of the records, so the five add up, and both can be negative.
+    """
+
+    def worded(word: str) -> Column:
+        has_word = F.filter("errors.reason", lambda reason: F.lower(reason).contains(word))
+        return F.size(has_word).cast("long")
+
+    named = {word: worded(word) for word in ("spike", "frozen", "duplicate")}
+    processed, n_findings = F.zeroifnull("records_processed"), F.col("n_errors").cast("long")
+    return jobs.where(F.isnotnull("errors")).select(
+        "job_id",
+        "tenant",
+        base_name("file_name").alias("filename"),
+        processed.alias("records_processed"),
+        (processed - n_findings).alias("records_healthy"),
+        (n_findings - sum(named.values())).alias("records_outlier"),
+        *[count.alias(f"records_{word}") for word, count in named.items()],
+    )

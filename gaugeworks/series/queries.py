@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.series import machines, sampling
+from gaugeworks.series import machines, metering, sampling
 from gaugeworks.snapshot import Snapshot
 
 
@@ -29,6 +29,12 @@ def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.availability(Snapshot(spark, data_dir).table("sensor_readings"))
 
 
+def metered_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flow and power sensor's daily volume or energy, and how much of the day it measured."""
+    data = Snapshot(spark, data_dir)
+    return metering.daily_totals(data.table("sensor_readings"), data.table("sensor_tags"))
+
+
 def approx_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's estimated long-term median, deviation and operating range."""
     return sampling.estimated_ranges(Snapshot(spark, data_dir).table("sensor_readings"))

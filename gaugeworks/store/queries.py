@@ -10,6 +10,7 @@ from gaugeworks.lineage import new_folder
 from gaugeworks.quality.rules import parse_staged
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.store import browse, corrections, exports, history, maintenance, tables
+from gaugeworks.store.readings import restore_readings
 
 
 def readings_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,16 @@ def readings_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("reading_id", "tag_id", "ts", "value", "quality")
 
 
+def sharded_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the store into a warehouse of four shards a month, and scan the staged spans there."""
+    data = Snapshot(spark, data_dir)
+    warehouse, segments = data.empty_warehouse(), data.table("sensor_tags")["tag_id", "segment"]
+    restore_readings(warehouse, data.table("sensor_readings").join(segments, "tag_id", "left"), 4)
+    incoming = parse_staged(data.table("staged_readings"))
+    found = history.stored_in_ranges(warehouse.read(tables.READINGS), incoming)
+    return found.select("reading_id", "segment", "month", "tag_id", "ts", "value", "quality")
+
+
 def paged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's newest-first pages, with the cursors that delimit them."""
     return browse.page_index(Snapshot(spark, data_dir).table("sensor_readings"))

@@ -46,6 +46,12 @@ _CLOCKLESS_RULE = {
     **{"rule_id": 1000, "tenant": "YARD", "pattern": "Y."},
     **{"asset_name": "Yard", "equipment_name": "Crane"},
 }
+_FLOW_METER = {"tag_id": 7, "segment": SEGMENTS[0], "name": "Meter", "signal_label": "flow"}
+_WORDY_JOB = {
+    **{"event_id": 1000, "job_id": "wordy", "event_at": START, "status": "PENDING"},
+    "file_name": "in/may/b.csv",
+    "outcome": {"errors": [{"reason": r} for r in ("9 SPIKES, frozen", "Duplicate", "Duplicate")]},
+}
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -70,6 +76,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables["context_rules"].append(_CLOCKLESS_RULE)
     tables["uploads"].append(_CLOCKLESS_FILE)
     tables["queue_messages"] += _smuggled_notices()
+    tables["job_events"].append(_WORDY_JOB)
+    tables["sensor_tags"].append(_FLOW_METER)
+    tables["sensor_readings"] += [
+        {**row, "reading_id": row["reading_id"] + 1, "tag_id": _FLOW_METER["tag_id"]}
+        for row in _stored(rnd)[:80]
+    ]
     return tables
 
 
