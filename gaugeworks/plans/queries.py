@@ -14,7 +14,11 @@ from gaugeworks.plans.ingest import Ingestion, ingest
 from gaugeworks.plans.release import release_unknown_ids
 from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.plans.staged_load import load_staged
+from gaugeworks.plans.withdrawal import REMOVED, RESTORED, withdraw
+from gaugeworks.quality.findings import alerts_of
+from gaugeworks.quality.queries import quality_events
 from gaugeworks.schemas import PARSE, STORED
+from gaugeworks.session import run_together
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources import layouts
 from gaugeworks.store import tables
@@ -141,6 +145,25 @@ def release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdraw_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged readings, withdraw every job that raises an alert, and list what moved."""
+    data = Snapshot(spark, data_dir)
+    warehouse, profiles = data.new_warehouse(), data.table("tenant_profiles")
+    _, events = run_together(
+        spark,
+        lambda: load_staged(data.table("staged_readings"), profiles, warehouse, data.rules),
+        lambda: quality_events(spark, data_dir),
+    )
+    audit, row = withdraw(warehouse, alerts_of(events, profiles)), list(tables.QUARANTINE.key)
+    returned = audit.where(F.col("change") == RESTORED).select(*row, "change")
+    restored = warehouse.written(tables.READINGS).join(returned, row)
+    return union_all([audit.where(F.col("change") == REMOVED), restored]).selectExpr(
+        "source_id AS batch_id",
+        "source_row AS row_seq",
+        *("job_id", "change", "segment", "tag_id", "ts", "value"),
+    )
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the CSV chunks, and list what became of each."""
     data = Snapshot(spark, data_dir)

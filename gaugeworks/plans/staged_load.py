@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import ID_COLUMNS, Catalog
@@ -11,7 +11,7 @@ from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
-from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies
+from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies, with_own_verdict
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
 from gaugeworks.store.history import Footprint
 from gaugeworks.store.readings import outcome_counts, route_readings
@@ -46,6 +46,17 @@ def load_staged(
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
 
+def outcome_of(is_repeat: Column) -> Column:
+    """What becomes of a labelled row: the first reason to hold it back, else it is stored."""
+    return (
+        F.when(F.isnull("segment"), UNKNOWN_TENANT)
+        .when(~is_healthy(), UNHEALTHY)
+        .when(~F.col("ids_known"), UNKNOWN_ID)
+        .when(is_repeat, REPEAT)
+        .otherwise(STORED)
+    )
+
+
 def _with_id_check(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Check each combination of ids once. The rows then meet only the few that are wrong."""
     combinations = catalog.with_id_check(staged.select(*ID_COLUMNS).distinct())
@@ -60,13 +71,7 @@ def _with_outcome(readings: DataFrame, history: DataFrame, rules: QualityRules)
     copies = flagged_copies(readings, rules, "ts_text").with_aggregates(
         first_storable=F.min(F.when(is_storable, place))
     )
-    outcome = (
-        F.when(F.isnull("segment"), UNKNOWN_TENANT)
-        .when(~is_healthy(), UNHEALTHY)
-        .when(~F.col("ids_known"), UNKNOWN_ID)
-        .when(place > F.col("first_storable"), REPEAT)
-        .otherwise(STORED)
-    )
-    judged = label_copies(copies, history).withColumn("outcome", outcome)
-    sourced = judged.withColumnsRenamed({"batch_id": "source_id", "row_seq": "source_row"})
+    labelled = with_own_verdict(label_copies(copies, history))
+    judged = labelled.withColumn("outcome", outcome_of(place > F.col("first_storable")))
+    sourced = judged.selectExpr("*", "batch_id AS source_id", "row_seq AS source_row")
     return conform(sourced, QUARANTINE.schema)

@@ -156,3 +156,22 @@ def job_quality(labelled: DataFrame, staged: DataFrame) -> DataFrame:
     first_file = F.min_by("file_name", F.struct("batch_id", "row_seq")).alias("filename")
     counts = labelled.groupBy(*job).agg(*event_counts())
     return parts.groupBy(*job).agg(first_file).join(counts, job)
+
+
+def alerts_of(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per quality event and ``rule`` whose share exceeds its tenant's threshold."""
+    checks = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.col(f"records_{rule}").alias("n_flagged"),
+            F.col(f"{rule}_alert_pct").alias("threshold_pct"),
+        )
+        for rule in ("spike", "frozen")
+    ]
+    # Decimals keep the comparison exact and safe from overflow.
+    flagged, processed = (F.col(n).cast("decimal(20)") for n in ("n_flagged", "records_processed"))
+    return (
+        events.join(profiles, "tenant")
+        .select("*", F.inline(F.array(*checks)))
+        .where((processed > 0) & (flagged * 100 > processed * F.col("threshold_pct")))
+    )

@@ -112,14 +112,14 @@ def measure_series(readings: DataFrame, keys: Sequence[str] | HotKeys = SERIES)
     return with_spread(with_runs(series, "value", "row_seq"), "value")
 
 
-def quality_label() -> Column:
+def quality_label(is_known: Column | None = None) -> Column:
     """One of the seven labels, from ``is_outlier``, ``is_spike``, ``is_frozen`` and ``is_known``.
 
     There is no label for all three faults at once; such a row counts as plainly frozen.
     """
     outlier, spike, frozen = F.col("is_outlier"), F.col("is_spike"), F.col("is_frozen")
     return (
-        F.when(F.col("is_known"), schemas.OUTLIER)
+        F.when(F.col("is_known") if is_known is None else is_known, schemas.OUTLIER)
         .when(frozen & (outlier == spike), schemas.FROZEN)
         .when(frozen & spike, schemas.FROZEN_SPIKE)
         .when(frozen, schemas.OUTLIER_FROZEN)

@@ -164,6 +164,15 @@ def label_copies(copies: Groups, history: DataFrame | None) -> DataFrame:
     return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())
 
 
+def with_own_verdict(labelled: DataFrame, blocks: Column | bool = True) -> DataFrame:
+    """Add what a row needs to be judged again, should the copy that made it known be withdrawn.
+
+    ``own_quality`` is its label within its batch, and ``blocks`` whether it makes later ones known.
+    """
+    verdict = {"own_quality": quality_label(is_known=F.lit(False)), "blocks": is_sound() & blocks}
+    return labelled.withColumns(verdict)
+
+
 def is_sound() -> Column:
     """None of the rules within the batch hit the row."""
     return ~F.greatest("is_outlier", "is_spike", "is_frozen")

@@ -12,6 +12,7 @@ class Table:
     """An append-only Parquet table. ``key`` tells whether a row has been written before.
 
     ``serial`` is a part of the key that rises over time, so that a search can skip the old files.
+    A table with a ``version_key`` can lose rows: those that ``WITHDRAWALS`` holds under that key.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     serial: str | None = None
+    version_key: tuple[str, ...] = ()
 
 
 INDUSTRIES = Table("industries", schemas.INDUSTRIES, ("industry_id",))
@@ -35,17 +37,32 @@ READINGS = Table(
     f"{schemas.SENSOR_READINGS}, {_ORIGIN}, segment string, month string, shard int",
     key=("tag_id", "ts"),
     partition_by=("segment", "month", "shard"),
+    version_key=("reading_id",),
 )
 READING_IDS = Table("reading_ids", "last_id long", ("last_id",))
 QUARANTINE = Table(
     "quarantine",
     f"""
     {_ORIGIN}, ts_text string, value_text string, ts timestamp, value double,
-    asset_id long, equipment_id long, tag_id long, quality string, outcome string, segment string
+    asset_id long, equipment_id long, tag_id long, quality string, outcome string,
+    batch_id long, is_known boolean, own_quality string, ids_known boolean, blocks boolean,
+    segment string
     """,
     key=("job_id", "source_id", "source_row"),
     partition_by=("segment",),
+    version_key=("job_id", "source_id", "source_row", "is_known"),
 )
+# Each row that a withdrawal took out of a table, as it was there, and what became of it.
+WITHDRAWALS = Table(
+    "withdrawals",
+    f"""
+    reading_id long, {QUARANTINE.schema}, change string, new_quality string, new_outcome string,
+    withdrawal_no long, withdrawn_at timestamp, taken_from string
+    """,
+    key=("taken_from", *QUARANTINE.version_key),
+    partition_by=("taken_from",),
+)
+FINISHED_WITHDRAWALS = Table("finished_withdrawals", "withdrawal_no long", ("withdrawal_no",))
 UNPLACED_TAGS = Table(
     "unplaced_tags", "job_id string, tenant string, tag_name string", ("job_id", "tag_name")
 )
@@ -70,6 +87,12 @@ LANDED_FILES = Table(
     """,
     key=("job_id",),
 )
+FOLDER_MARKS = Table(
+    "folder_marks",
+    "name string, stamp long, marked_at timestamp, period string",
+    key=("period", "name", "marked_at"),
+    partition_by=("period",),
+)
 JOB_EVENTS = Table("job_events", schemas.JOB_EVENTS, ("job_id", "status"))
 JOB_RESULTS = Table(
     "job_results",
@@ -116,7 +139,9 @@ CORRECTIONS = Table(
     """,
     key=("reading_id", "batch_id", "row_seq"),
 )
-BATCH_LOG = Table("batch_log", "batch_id long, finished boolean", ("batch_id", "finished"))
+BATCH_LOG = Table(
+    "batch_log", "batch_id long, job_id string, finished boolean", key=("batch_id", "finished")
+)
 NOTICES = Table("notices", schemas.QUEUE_MESSAGES, ("message_id",), ("queue_name",))
 QUALITY_EVENTS = Table("quality_events", schemas.QUEUE_MESSAGES, ("message_id",))
 BAD_MESSAGES = Table("bad_messages", schemas.QUEUE_MESSAGES, ("message_id",), serial="message_id")

@@ -2,7 +2,8 @@
 
 Tables are only ever appended to, and by one job at a time. Parquet has no transactions, so jobs
 are made safe to repeat instead: they record their result last, and a repeated job appends only
-the rows that its interrupted attempt did not.
+the rows that its interrupted attempt did not. A withdrawn row stays in its file, and is left out
+when its table is read.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from gaugeworks.operators.frames import conform, empty_frame
 from gaugeworks.operators.joins import attach
 from gaugeworks.paths import has_match, path_exists
 from gaugeworks.store.history import Footprint
-from gaugeworks.store.tables import CATALOG, Table
+from gaugeworks.store.tables import CATALOG, WITHDRAWALS, Table
 
 # Deployment stages: development, test, acceptance and production.
 ENVIRONMENTS = ("dev", "test", "hom", "prod")
@@ -60,7 +61,8 @@ class Warehouse:
         """The rows appended so far. Later appends do not show in the returned DataFrame."""
         if not self.has_written(table):
             return empty_frame(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table.name))
+        return self._without_withdrawn(table, rows)
 
     def read(self, table: Table) -> DataFrame:
         """The table's inherited and appended rows."""
@@ -75,7 +77,7 @@ class Warehouse:
         if has_match(self.spark, pattern):
             reader = self.spark.read.schema(table.schema).option("basePath", self.path(table.name))
             rows = reader.parquet(pattern)
-        return footprint.narrow(self._after_inherited(table, rows))
+        return self._without_withdrawn(table, footprint.narrow(self._after_inherited(table, rows)))
 
     def follow(self, table: Table, bytes_per_trigger: int = 2**33) -> DataFrame:
         """The rows appended to the table, now and in future, as a stream of bounded increments.
@@ -111,6 +113,12 @@ class Warehouse:
             keys = keys.where((F.col(table.serial) >= F.lit(least)) | F.isnull(table.serial))
         return attach(rows, keys, table.key, "left_anti")
 
+    def _without_withdrawn(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.version_key or not self.has_written(WITHDRAWALS):
+            return rows
+        gone = self.written(WITHDRAWALS).where(F.col("taken_from") == table.name)
+        return attach(rows, gone.select(*table.version_key), table.version_key, "left_anti")
+
     def _after_inherited(self, table: Table, rows: DataFrame) -> DataFrame:
         if table not in self.inherited:
             return rows

@@ -17,6 +17,7 @@ from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.asof import join_nearest
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.joins import attach
+from gaugeworks.quality.findings import alerts_of
 from gaugeworks.schemas import ERRORS, JOB_OUTCOME
 from gaugeworks.store.tables import Table
 from gaugeworks.store.warehouse import Warehouse
@@ -102,22 +103,7 @@ def report_daily_quality(queue: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 def raise_alerts(queue: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append an alert for each event whose spike or frozen share exceeds its tenant's threshold."""
-    checks = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.col(f"records_{rule}").alias("n_flagged"),
-            F.col(f"{rule}_alert_pct").alias("threshold_pct"),
-        )
-        for rule in ("spike", "frozen")
-    ]
-    # Decimals keep the comparison exact and safe from overflow.
-    flagged, processed = (F.col(n).cast("decimal(20)") for n in ("n_flagged", "records_processed"))
-    fired = (
-        of_kind(queue, QUALITY)
-        .join(profiles, "tenant")
-        .select("*", F.inline(F.array(*checks)))
-        .where((processed > 0) & (flagged * 100 > processed * F.col("threshold_pct")))
-    )
+    fired = alerts_of(of_kind(queue, QUALITY), profiles)
 
     def record(alerts: DataFrame, _: int) -> None:
         warehouse.append_missing(ALERTS, checkpoint(alerts.distinct()))
