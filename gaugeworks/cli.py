@@ -12,16 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks import schemas
 from gaugeworks.jobs import state
-from gaugeworks.operators.frames import empty_frame
+from gaugeworks.operators.frames import empty_frame, local_frame
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
-from gaugeworks.plans.folders import ingest_folder
+from gaugeworks.plans.folders import Discovery, ingest_folder
 from gaugeworks.plans.restore import load_chunk_files
+from gaugeworks.plans.withdrawal import withdraw
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.registry import all_queries
 from gaugeworks.session import build_session
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import ENVIRONMENTS, Warehouse
-from gaugeworks.streaming.ingestion import serve_notices, serve_spool, watch_folder
+from gaugeworks.streaming.ingestion import serve_notices, serve_spool, watch_folder, watch_manifest
 from gaugeworks.streaming.replay import catch_up
 from gaugeworks.tenants import Tenants
 
@@ -49,6 +50,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.environment,
         options.as_of,
         unlisted=not options.listed_only,
+        manifest=_read(spark, options.manifest, schemas.MANIFEST) if options.manifest else None,
     )
     return run.results.select(
         "job_id", "tenant", "file_name", "status", "records_processed", "records_loaded"
@@ -57,13 +59,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the files of a landing folder as they appear."""
-    writer = watch_folder(
-        options.landing,
-        _tenants(spark, options),
-        _warehouse(spark, options),
-        QualityRules(options.as_of),
-        unlisted=not options.listed_only,
-    )
+    target = _tenants(spark, options), _warehouse(spark, options), QualityRules(options.as_of)
+    if options.manifest:
+        manifest = spark.readStream.schema(schemas.MANIFEST).parquet(options.manifest)
+        writer = watch_manifest(manifest, options.landing, *target)
+    else:
+        writer = watch_folder(options.landing, *target, Discovery(unlisted=not options.listed_only))
     _run_stream(writer, options)
 
 
@@ -103,6 +104,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load(requests, _tenants(spark, options).profiles, _warehouse(spark, options))
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take jobs back out of a warehouse, and restore the readings that they had blocked."""
+    jobs = local_frame(spark, [{"job_id": job_id} for job_id in options.job_ids], "job_id string")
+    return withdraw(_warehouse(spark, options), jobs).groupBy("job_id", "change").count()
+
+
 def _jobs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a warehouse's jobs, newest first, or look one up."""
     jobs = state.current_jobs(_warehouse(spark, options).read(tables.JOB_EVENTS))
@@ -168,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         land = command(run, store, tenants, rules, last)
         land.add_argument("landing")
         land.add_argument("--listed-only", action="store_true", help="skip empty, _* and .* files")
+        land.add_argument("--manifest", help="a table of paths to take, instead of listing")
     for run, files in ((_work, "uploads"), (_spool, "root")):
         work = command(run, store, tenants, rules, stream)
         work.add_argument("queue")
@@ -176,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, store, tenants, output)
     load.add_argument("requests")
     load.add_argument("--keep-repeats", action="store_true", help="also store known readings")
+    command(_withdraw, store, output).add_argument("job_ids", nargs="+", metavar="job_id")
     jobs = command(_jobs, store, output)
     for name in ("--job-id", "--tenant", "--status"):
         jobs.add_argument(name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -14,10 +16,18 @@ _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d?:\d\d(?::\d\d(?:\.\d++)?)?"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 _PLAIN_ISO = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?\z"
-_TIME_TEXT = (
-    rf"\A[ \t]*+(?:({_YEAR})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/({_YEAR}))"
-    rf"(?:[T ]({_CLOCK})(?:Z|{_OFFSET})?)?[ \t]*+\z"
-)
+_AFTER_DATE = rf"(?:[T ](?<clock>{_CLOCK})(?:Z|{_OFFSET})?)?[ \t]*+\z"
+_TIME_TEXT = rf"\A[ \t]*+(?:({_YEAR})-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/({_YEAR})){_AFTER_DATE}"
+# The fields and separators that a date format may have, and the text that each stands for.
+_DATE_PARTS = {
+    "yyyy": f"(?<year>{_YEAR})",
+    "yy": r"(?<year>\d\d)",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    **{separator: f"[{separator}]" for separator in "-/. "},
+}
 _DAY_FIRST = rf"\A(\d\d?)/(\d\d?)/(?:\d\d|{_YEAR})\z"
 
 # Day zero of the two spreadsheet date systems, in days since 1970-01-01.
@@ -36,10 +46,32 @@ def parse_time(text: Column, apply_offset: Column | bool = True) -> Column:
     today, and reads zone-less text in the session's zone.
     """
     clock = _read_as_utc(F.regexp_replace(text, _TIME_TEXT, "$1$6-$2$4-$3$5 $7"))
-    offset = F.when(F.lit(apply_offset), F.regexp_substr(text, F.lit(_OFFSET)))
-    shift = F.coalesce(offset, F.lit("+00:00")).cast("interval hour to minute")
     plain = F.when(text.rlike(_PLAIN_ISO), _read_as_utc(text))
-    return plain.when(text.rlike(_TIME_TEXT), clock - shift)
+    return plain.when(text.rlike(_TIME_TEXT), clock - _shift(text, apply_offset))
+
+
+def parse_time_as(
+    text: Column, date_formats: Sequence[str], apply_offset: Column | bool = True
+) -> Column:
+    """Like :func:`parse_time`, by the first of the formats under which the text is a real date."""
+
+    def clock(date_format: str) -> Column:
+        pattern = rf"\A[ \t]*+{date_pattern(date_format)}{_AFTER_DATE}"
+        century = "" if "yyyy" in date_format else "20"
+        iso = F.regexp_replace(text, pattern, century + "${year}-${month}-${day} ${clock}")
+        return F.when(text.rlike(pattern), _read_as_utc(iso))
+
+    return F.coalesce(*map(clock, date_formats)) - _shift(text, apply_offset)
+
+
+def date_pattern(date_format: str) -> str:
+    """The pattern for a format such as ``d/M/yyyy``, ``dd.MM.yy`` (20yy) or ``yyyyMMdd``."""
+    parts = re.findall(r"(?s)y+|M+|d+|.", date_format or "")
+    fields = sorted(part[0] for part in parts if part.isalpha())
+    if fields != ["M", "d", "y"] or not set(parts) <= set(_DATE_PARTS):
+        allowed = ", ".join(map(repr, _DATE_PARTS))
+        raise ValueError(f"{date_format!r} is no date format of year, month and day from {allowed}")
+    return "".join(map(_DATE_PARTS.get, parts))
 
 
 def parse_day_first(date: Column, clock: Column) -> Column:
@@ -105,6 +137,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(since_epoch // timedelta(microseconds=1)))
 
 
+def _shift(text: Column, apply_offset: Column | bool) -> Column:
+    offset = F.when(F.lit(apply_offset), F.regexp_substr(text, F.lit(_OFFSET)))
+    return F.coalesce(offset, F.lit("+00:00")).cast("interval hour to minute")
+
+
 def _read_as_utc(iso: Column) -> Column:
     """Zone-less ISO text as a UTC time, or null if no such date and clock exist."""
     since_epoch = iso.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -63,17 +63,35 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it made on the way."""
+    folder = new_folder(spark, "table")
+    with temporary_tables(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Gather the tables materialized in the block in a new folder, and remove it afterwards.
 
     Without this, a stream that runs for months would fill the shared folder.
     """
+    with temporary_folder(spark) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. What the block puts there is removed afterwards."""
     folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _scope.reset(token)
         file_system, made_here = locate(spark, folder)
         file_system.delete(made_here, True)

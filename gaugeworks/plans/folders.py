@@ -3,21 +3,43 @@
 from __future__ import annotations
 
 import time
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import measure, observed
 from gaugeworks.operators.numbering import number_rows
-from gaugeworks.plans.ingest import Ingestion, ingest
+from gaugeworks.paths import path_exists, qualified_path
+from gaugeworks.plans.ingest import Ingestion, ingest, ingest_in_portions
 from gaugeworks.quality.rules import QualityRules
-from gaugeworks.sources import landing
+from gaugeworks.sources import landing, tree
 from gaugeworks.sources.admission import admitted, with_verdict
-from gaugeworks.store.tables import JOB_RESULTS, LANDED_FILES
+from gaugeworks.store.tables import FOLDER_MARKS, JOB_RESULTS, LANDED_FILES
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import Tenants
 
+# The verdict on a file that a manifest names but the folder lacks.
+MISSING = "missing"
+
+
+@dataclass(frozen=True)
+class Discovery:
+    """How a watched folder is searched for new files.
+
+    A folder is no longer listed once it has been unchanged for ``quiet_time``. A file that is later
+    overwritten in place does not change its folder, so once per ``full_listing`` all are listed.
+    Turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``, which
+    senders can then use during a transfer.
+    """
+
+    unlisted: bool = True
+    quiet_time: timedelta = timedelta(minutes=1)
+    full_listing: timedelta = timedelta(days=1)
+
 
 def ingest_folder(
     folder: str,
@@ -26,33 +48,88 @@ def ingest_folder(
     environment: str = "dev",
     as_of: datetime | None = None,
     unlisted: bool = True,
+    manifest: DataFrame | None = None,
 ) -> Ingestion:
     """Ingest the files of a landing folder into the warehouse at ``store``.
 
-    Turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``.
+    With a ``manifest``, exactly the files at its ``path`` values count and nothing is listed.
+    Otherwise turn ``unlisted`` off to ignore empty files and names that start with ``_`` or ``.``.
     """
     started = time.monotonic()
     warehouse = Warehouse(tenants.profiles.sparkSession, store, environment)
-    files = landing.list_files(warehouse.spark, folder, unlisted)
-    fetched = landing.with_content(pending_files(files, folder, tenants, warehouse), files)
-    return ingest(materialize(fetched), tenants, warehouse, QualityRules(as_of), started=started)
-
-
-def pending_files(
-    files: DataFrame, folder: str, tenants: Tenants, warehouse: Warehouse
-) -> DataFrame:
-    """The listed files that are admitted and unfinished. Refused ones are judged anew each time."""
-    listed = materialize(landing.describe(files, folder))
-    _log_newcomers(warehouse, listed, tenants.profiles)
-    uploads = listed.join(warehouse.read(LANDED_FILES).select("job_id", "upload_id"), "job_id")
+    if manifest is None:
+        files = tree.list_tree(warehouse.spark, folder).files
+        files = files if unlisted else landing.visible(files)
+    else:
+        files = landing.announced(manifest, folder)
+    delivery = landing.fetch(pending_files(files, tenants, warehouse), folder)
+    return ingest(delivery, tenants, warehouse, QualityRules(as_of), started=started)
+
+
+def ingest_found(
+    files: DataFrame, folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
+) -> None:
+    """Work off listed or announced files in bounded runs, each of which opens only its own."""
+    pending = pending_files(files, tenants, warehouse).withColumn("arrival", F.col("upload_id"))
+    ingest_in_portions(pending, partial(landing.fetch, folder=folder), tenants, warehouse, rules)
+
+
+def ingest_changes(
+    folder: str,
+    tenants: Tenants,
+    warehouse: Warehouse,
+    rules: QualityRules,
+    discovery: Discovery = Discovery(),
+) -> None:
+    """Ingest what is new in a landing folder, listing only the sub-folders that have changed.
+
+    Folders are marked after their files are finished, so a crash only makes them be listed again.
+    """
+    period, marks = _period(folder, tenants, discovery), None
+    if path_exists(warehouse.spark, warehouse.path(f"{FOLDER_MARKS.name}/period={period}")):
+        made = warehouse.read(FOLDER_MARKS).where(F.col("period") == period).groupBy("name")
+        marks = made.agg(F.max_by("stamp", "marked_at").alias("stamp"))
+    listing = tree.list_tree(warehouse.spark, folder, marks, discovery.quiet_time)
+    if listing.n_files:
+        files = listing.files if discovery.unlisted else landing.visible(listing.files)
+        ingest_found(files, folder, tenants, warehouse, rules)
+    if listing.n_marks:
+        when = {"marked_at": F.current_timestamp(), "period": F.lit(period)}
+        warehouse.append(FOLDER_MARKS, listing.marks.withColumns(when).hint("rebalance"))
+
+
+def pending_files(files: DataFrame, tenants: Tenants, warehouse: Warehouse) -> DataFrame:
+    """Log a verdict on each new file, and return those that are admitted and unfinished.
+
+    Refused files are judged anew each time that they are found.
+    """
+    oldest = F.unix_micros(F.min("submitted_at"))
+    found, seen = observed(landing.describe(files), materialize, oldest=oldest)
+    since = F.timestamp_micros(F.lit(seen.oldest).cast("long"))
+
+    def logged() -> DataFrame:
+        is_recent = (F.col("submitted_at") >= since) | F.isnull("submitted_at")
+        return warehouse.read(LANDED_FILES).where(is_recent).select("job_id", "upload_id")
+
+    _log(warehouse, found.join(logged(), "job_id", "left_anti"), tenants.profiles)
+    uploads = found.where(F.isnotnull("size_bytes")).join(logged(), "job_id")
     pending = warehouse.missing_from(JOB_RESULTS, admitted(uploads, tenants.profiles))
     return materialize(pending.select(*uploads.columns))
 
 
-def _log_newcomers(warehouse: Warehouse, listed: DataFrame, profiles: DataFrame) -> None:
+def _log(warehouse: Warehouse, newcomers: DataFrame, profiles: DataFrame) -> None:
     """Record files seen for the first time, with the verdict on them and a lasting upload id."""
-    unseen = with_verdict(warehouse.missing_from(LANDED_FILES, listed), profiles)
-    numbered, count = number_rows(unseen, ["submitted_at", "path"], "place")
+    verdict = F.when(F.isnull("size_bytes"), MISSING).otherwise(F.col("verdict"))
+    judged = with_verdict(newcomers, profiles).withColumn("verdict", verdict)
+    numbered, count = number_rows(judged, ["submitted_at", "name"], "place")
     if count:
-        last_id = warehouse.read(LANDED_FILES).agg(F.max("upload_id")).first()[0] or 0
+        last_id = measure(warehouse.read(LANDED_FILES), highest=F.max("upload_id")).highest or 0
         warehouse.append(LANDED_FILES, numbered.withColumn("upload_id", F.col("place") + last_id))
+
+
+def _period(folder: str, tenants: Tenants, discovery: Discovery) -> str:
+    """Marks hold for one folder, one way of admitting files and the time between full listings."""
+    place = F.lit(qualified_path(tenants.profiles.sparkSession, folder))
+    admission = F.bit_xor(F.xxhash64("tenant", "extensions")), F.lit(discovery.unlisted)
+    terms = measure(tenants.profiles, digest=F.xxhash64(place, *admission))
+    return f"{time.time() // discovery.full_listing.total_seconds():.0f}-{terms.digest % 2**64:x}"

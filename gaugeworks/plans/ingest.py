@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.booking import book, gives_readings, with_tag_ids
+from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.catalog.placement import is_unplaced, place_channels
 from gaugeworks.catalog.upserts import FreeIds
 from gaugeworks.functions.times import utc_midnight, utc_month_start
@@ -19,13 +20,14 @@ from gaugeworks.lineage import materialize, temporary_tables
 from gaugeworks.metrics import Metrics, materialize_counted, observed
 from gaugeworks.operators.frames import conform, empty_frame, union_all
 from gaugeworks.operators.ranges import portions
+from gaugeworks.plans.steps import CHANNEL, run_steps
 from gaugeworks.quality.rules import SERIES, QualityRules, is_healthy
-from gaugeworks.quality.validation import flagged_copies, label_copies
+from gaugeworks.quality.validation import flagged_copies, label_copies, with_own_verdict
 from gaugeworks.schemas import STORED, UNHEALTHY, UNKNOWN_ID
 from gaugeworks.session import run_together
 from gaugeworks.sources import layouts
 from gaugeworks.sources.admission import admitted
-from gaugeworks.sources.conversion import channels_of, convert
+from gaugeworks.sources.conversion import Delivery, channels_of, convert
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.store import tables
 from gaugeworks.store.history import Footprint
@@ -36,7 +38,6 @@ from gaugeworks.tenants import Tenants
 MAX_RUN_BYTES_SETTING = "spark.gaugeworks.maxRunBytes"
 DEFAULT_MAX_RUN_BYTES = 256 * 2**30
 
-_CHANNEL = ("upload_id", "channel")
 # A file's readings go column by column, so ``row_seq`` holds the column above the line number.
 _LINES_PER_COLUMN = 2**32
 
@@ -45,7 +46,7 @@ LABELLED_READINGS = """
     job_id string, upload_id long, line_no long, col_no int, ts timestamp, value double,
     asset_id long, equipment_id long, tag_id long, quality string, outcome string,
     tag_name string, stored_tag_id long, equipment_name string, asset_name string,
-    has_label boolean, signal_label string
+    has_label boolean, signal_label string, tenant string
 """
 
 
@@ -58,7 +59,7 @@ class Ingestion:
 
 
 def ingest(
-    uploads: DataFrame,
+    uploads: DataFrame | Delivery,
     tenants: Tenants,
     warehouse: Warehouse,
     rules: QualityRules,
@@ -79,10 +80,12 @@ def ingest(
     which the caller began to fetch the files.
     """
     spark, started = warehouse.spark, started or time.monotonic()
-    arrived = admitted(uploads.withColumn("arrival", F.col(arrival)), tenants.profiles)
+    delivery = uploads if isinstance(uploads, Delivery) else Delivery(uploads)
+    arrived = admitted(delivery.uploads.withColumn("arrival", F.col(arrival)), tenants.profiles)
     files = warehouse.missing_from(tables.JOB_RESULTS, arrived)
+    converted = convert(files, only, delivery.split, tenants.date_formats)
     (cells, n_cells), free = run_together(
-        spark, lambda: materialize_counted(convert(files, only)), lambda: FreeIds.of(warehouse)
+        spark, lambda: materialize_counted(converted), lambda: FreeIds.of(warehouse)
     )
     if not n_cells and (rejected is None or rejected.isEmpty()):
         no_results = empty_frame(spark, tables.JOB_RESULTS.schema)
@@ -104,11 +107,13 @@ def ingest(
             attempt.append(tables.UNPLACED_TAGS, placed.where(lacks_rule))
         return book(warehouse, tagged, free)
 
+    def validate() -> tuple[DataFrame, Metrics]:
+        sensors = tagged.where(gives_readings())
+        kept, spans = _after_steps(cells.where("kept"), sensors, tenants, catalog)
+        return _validate(_readings(kept), Footprint.of_spans(spans), sensors, attempt, rules)
+
     # Validation needs only the tag ids, so the rest of the catalog is extended meanwhile.
-    sensors = tagged.where(gives_readings())
-    booked, (labelled, outcomes) = run_together(
-        spark, register, lambda: _validate(_readings(cells), sensors, attempt, rules)
-    )
+    booked, (labelled, outcomes) = run_together(spark, register, validate)
     readings = _with_origins(labelled, booked)
     reported, _ = run_together(
         spark,
@@ -120,7 +125,7 @@ def ingest(
 
 def ingest_in_portions(
     files: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
+    fetch: Callable[[DataFrame], DataFrame | Delivery],
     tenants: Tenants,
     warehouse: Warehouse,
     rules: QualityRules,
@@ -143,10 +148,29 @@ def ingest_in_portions(
             ingest(run, tenants, warehouse, rules, arrival="arrival", rejected=due, started=started)
 
 
-def _readings(cells: DataFrame) -> DataFrame:
+def _after_steps(
+    kept: DataFrame, sensors: DataFrame, tenants: Tenants, catalog: Catalog
+) -> tuple[DataFrame, DataFrame]:
+    """The kept cells as their tenants' steps leave them, and the spans of time that they lie in."""
+    if not tenants.steps:
+        return kept, _spans(sensors)
+    stepped = run_steps(tenants.steps, kept, sensors, catalog)
+    remeasured = stepped.groupBy(*CHANNEL, "tag_id").agg(
+        F.count("*").alias("n_kept"),
+        F.collect_set(utc_month_start("ts")).alias("months"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    has_step = F.col("tenant").isin(*tenants.steps)
+    untouched = kept.join(sensors.where(has_step), list(CHANNEL), "left_anti")
+    spans = _spans(union_all([sensors.where(~has_step), remeasured]))
+    return union_all([untouched, stepped]), spans
+
+
+def _readings(kept: DataFrame) -> DataFrame:
     """The kept cells as narrow readings. A batch is a month of a file, or a whole logger dump."""
-    return cells.where("kept").select(
-        *_CHANNEL,
+    return kept.select(
+        *CHANNEL,
         F.when(~has_layout(layouts.LOGGER), utc_month_start("ts")).alias("batch_month"),
         (F.col("col_no") * _LINES_PER_COLUMN + F.col("line_no")).alias("row_seq"),
         "ts",
@@ -159,7 +183,7 @@ def _readings(cells: DataFrame) -> DataFrame:
 def _spans(sensors: DataFrame) -> DataFrame:
     """Where in each of its months a channel may have readings, and at most how many."""
     next_month = utc_midnight(F.add_months("month", 1))
-    return sensors.withColumn("month", F.explode("months")).select(
+    return sensors.withColumn("month", F.explode_outer("months")).select(
         "tag_id",
         F.greatest("first_ts", utc_midnight("month")).alias("first"),
         F.least("last_ts", F.timestamp_micros(F.unix_micros(next_month) - 1)).alias("last"),
@@ -168,16 +192,19 @@ def _spans(sensors: DataFrame) -> DataFrame:
 
 
 def _validate(
-    readings: DataFrame, sensors: DataFrame, attempt: Attempt, rules: QualityRules
+    readings: DataFrame,
+    footprint: Footprint,
+    sensors: DataFrame,
+    attempt: Attempt,
+    rules: QualityRules,
 ) -> tuple[DataFrame, Metrics]:
-    """Label the readings and count their outcomes. They are measured by their channels' sums."""
+    """Label the readings, and count their outcomes."""
 
     def with_sensor(rows: DataFrame) -> DataFrame:
         ids_known = (F.col("ids_known") | ~has_layout(layouts.RESOLVED)).alias("ids_known")
         sensor = ("channel_id", F.col("arrival").alias("batch_id"), "tag_id", ids_known)
-        return rows.join(sensors.select(*_CHANNEL, *sensor), list(_CHANNEL)).drop(*_CHANNEL)
+        return rows.join(sensors.select(*CHANNEL, *sensor), list(CHANNEL)).drop(*CHANNEL)
 
-    footprint = Footprint.of_spans(_spans(sensors))
     history = attempt.warehouse.read_near(tables.READINGS, footprint)
     if attempt.is_retry:
         # What the interrupted attempt stored must not turn its own rows into duplicates.
@@ -187,7 +214,7 @@ def _validate(
     copies = flagged_copies(readings, rules, "ts", series, blocks, with_sensor, footprint.most_rows)
     outcome = F.when(~is_healthy(), UNHEALTHY).when(blocks, STORED).otherwise(UNKNOWN_ID)
     judged = label_copies(copies, history).withColumn("outcome", outcome)
-    return observed(judged, materialize, **outcome_counts())
+    return observed(with_own_verdict(judged, blocks), materialize, **outcome_counts())
 
 
 def _with_origins(labelled: DataFrame, booked: DataFrame) -> DataFrame:
@@ -197,6 +224,7 @@ def _with_origins(labelled: DataFrame, booked: DataFrame) -> DataFrame:
         "upload_id",
         "upload_id AS source_id",
         "job_id",
+        "tenant",
         "segment",
         "asset_id",
         "equipment_id",

@@ -1,12 +1,13 @@
-"""Taking on a new tenant, whose files have been refused for lack of a profile."""
+"""Taking on a new tenant or changing a profile, with a summary that shows how files were read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.plans.ingest import ingest
 from gaugeworks.quality.rules import QualityRules
+from gaugeworks.schemas import STORED
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.tenants import TenantProfile, Tenants
 
@@ -25,10 +26,32 @@ def onboard_tenant(
     backlog = uploads.where(F.col("tenant") == profile.tenant)
     readings = ingest(backlog, tenants.with_profile(profile), warehouse, rules).readings
     return readings.groupBy("upload_id", "quality").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("tag_id").alias("n_tags"), *_extremes()
+    )
+
+
+def ingest_by_sensor(
+    uploads: DataFrame, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
+) -> DataFrame:
+    """Ingest all tenants' files, and sum them up by file, sensor name and quality label.
+
+    The ranges show what date formats and steps did to each sensor. Rows that bring ids go under
+    the name that their ``tag_id`` had in the catalog before the run, or under none.
+    """
+    names = warehouse.catalog.tags.selectExpr("tag_id", "name AS catalog_name")
+    readings = ingest(uploads, tenants, warehouse, rules).readings.join(names, "tag_id", "left")
+    tag_name = F.coalesce("tag_name", "catalog_name").alias("tag_name")
+    return readings.groupBy("upload_id", tag_name, "quality", "tenant").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("tag_id").alias("n_tags"),
+        F.count_if(F.col("outcome") == STORED).alias("n_loaded"),
+        *_extremes(),
+    )
+
+
+def _extremes() -> list[Column]:
+    return [
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    )
+    ]

@@ -16,13 +16,13 @@ from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.paths import qualified_path
 from gaugeworks.plans.bulk_load import FAILED_CHUNK, LOADED
-from gaugeworks.sources.landing import LISTING
 from gaugeworks.store.readings import restore_readings
 from gaugeworks.store.tables import CHUNK_FILES
 from gaugeworks.store.warehouse import Warehouse
 
 REQUIRED_COLUMNS = ("reading_id", "timestamp", "value", *ID_COLUMNS)
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _FILE = ("file", "digest", "segment")
 _COUNTS = ("n_loaded", "n_dropped")
 # A record ends at a line break outside quotes.
@@ -49,7 +49,7 @@ def load_chunk_files(folder: str, warehouse: Warehouse) -> DataFrame:
 
 
 def _files_to_load(folder: str, warehouse: Warehouse) -> DataFrame:
-    reader = warehouse.spark.read.format("binaryFile").schema(LISTING)
+    reader = warehouse.spark.read.format("binaryFile").schema(_LISTING)
     files = reader.option("recursiveFileLookup", True).load(folder)
     # Spark escapes a folder's name by percent signs, and has a name of its own for the empty one.
     escaped = F.regexp_substr("path", F.lit(r"(?<=/segment=)[^/]*(?=/)"))

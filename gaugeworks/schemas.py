@@ -27,7 +27,7 @@ TENANT_PROFILES = """
     tag_mode string, time_columns array<string>, first_column_time boolean,
     default_asset string, default_equipment string, default_code string, new_tag_type string,
     signal_labels array<struct<tag: string, label: string>>,
-    spike_alert_pct int, frozen_alert_pct int
+    spike_alert_pct int, frozen_alert_pct int, date_formats array<string>
 """
 CONTEXT_RULES = """
     rule_id long, tenant string, pattern string,
@@ -54,6 +54,8 @@ UPLOADS = """
     upload_id long, submitted_at timestamp, job_id string, tenant string, file_name string,
     size_bytes long, content binary
 """
+# The path of a file below a landing folder, which starts with its tenant.
+MANIFEST = "path string"
 LOAD_REQUESTS = """
     request_id long, received_at timestamp, tenant string, file_name string, body string
 """

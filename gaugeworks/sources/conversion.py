@@ -15,7 +15,8 @@ A cell has ``upload_id``, ``line_no`` and ``col_no``, its parsed ``ts`` and ``va
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ from gaugeworks.functions.times import (
     from_serial_date,
     parse_day_first,
     parse_time,
+    parse_time_as,
     utc_month_start,
 )
 from gaugeworks.operators.frames import conform, union_all, with_computed
 from gaugeworks.sources import delimited, layouts, logger, workbook
 from gaugeworks.sources.layouts import has_layout
+from gaugeworks.sources.splits import SplitTexts
 
 CELLS = """
     upload_id long, layout string, failure string, line_no long, col_no int, too_long boolean,
@@ -42,16 +45,31 @@ CELLS = """
 """
 
 
-def convert(files: DataFrame, only: Collection[str] = layouts.ALL) -> DataFrame:
-    """The cells of the admitted files that have one of the given layouts."""
+@dataclass(frozen=True)
+class Delivery:
+    """Uploads with their ``content``, except for the long texts that were read as ``split``."""
+
+    uploads: DataFrame
+    split: SplitTexts | None = None
+
+
+def convert(
+    files: DataFrame,
+    only: Collection[str] = layouts.ALL,
+    split: SplitTexts | None = None,
+    date_formats: Mapping[str, tuple[str, ...]] | None = None,
+) -> DataFrame:
+    """The cells of the admitted files of the given layouts. ``date_formats`` go by tenant."""
     parts = []
     csv_layouts = [layout for layout in only if layout in layouts.DELIMITED]
     if csv_layouts:
-        parts.append(_csv_cells(delimited.read_csv_files(files).where(has_layout(*csv_layouts))))
+        carried = ("layout", "time_col", "decimal_mark", "tenant")
+        lines = delimited.file_lines(files, split, csv_layouts, *carried)
+        parts.append(_csv_cells(lines, date_formats or {}))
     if layouts.WORKBOOK in only:
         parts.append(_workbook_cells(workbook.sheet_rows(files)))
     if layouts.LOGGER in only:
-        parts.append(_logger_cells(logger.logger_lines(files)))
+        parts.append(_logger_cells(logger.logger_lines(files, split)))
     return union_all(conform(part, CELLS) for part in parts)
 
 
@@ -110,21 +128,13 @@ def channels_of(cells: DataFrame, files: DataFrame, *file_columns: str) -> DataF
     return channels.join(files.select("upload_id", "tenant", "segment", *file_columns), "upload_id")
 
 
-def _csv_cells(blocks: DataFrame) -> DataFrame:
+def _csv_cells(lines: DataFrame, date_formats: Mapping[str, tuple[str, ...]]) -> DataFrame:
     lacks_tags = has_layout(layouts.PREFIXED_LONG) & ~F.array_contains("header", "tag")
     failure = (
         F.when(has_layout(layouts.UNREADABLE), "File is empty or not UTF-8 text")
         .when(F.isnull("time_col"), "No time column found")
         .when(lacks_tags, "No tag column found")
     )
-    lines = delimited.csv_lines(
-        blocks.withColumn("failure", failure),
-        "upload_id",
-        "layout",
-        "failure",
-        "time_col",
-        "decimal_mark",
-    )
     is_resolved, is_single = has_layout(layouts.RESOLVED), has_layout(layouts.SINGLE_TAG)
 
     def cell_of(layout_matches: Column, name: str) -> Column:
@@ -132,13 +142,14 @@ def _csv_cells(blocks: DataFrame) -> DataFrame:
 
     picked = with_computed(
         lines,
+        failure=failure,
         time_text=cell_at("fields", "time_col"),
         **{f"{name}_text": cell_of(is_resolved, name) for name in ID_COLUMNS},
     )
     # Only one-sensor exports are converted to UTC; the others keep their written clock.
     timed = with_computed(
         picked,
-        ts=floor_time(parse_time(F.col("time_text"), apply_offset=is_single)),
+        ts=floor_time(_csv_time(F.col("time_text"), date_formats, apply_offset=is_single)),
         **{name: parse_id(F.col(f"{name}_text")) for name in ID_COLUMNS},
     )
     cells = with_computed(
@@ -166,6 +177,17 @@ def _csv_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _csv_time(
+    text: Column, date_formats: Mapping[str, tuple[str, ...]], apply_offset: Column
+) -> Column:
+    """Tenants with the same formats share one parser, however many they are."""
+    time = parse_time(text, apply_offset)
+    for formats in sorted(set(date_formats.values())):
+        uses = F.col("tenant").isin([name for name, own in date_formats.items() if own == formats])
+        time = F.when(uses, parse_time_as(text, formats, apply_offset)).otherwise(time)
+    return time
+
+
 def _workbook_cells(rows: DataFrame) -> DataFrame:
     picked = with_computed(
         rows, when=workbook.cell_named("timestamp"), reading=workbook.cell_named("value")

@@ -6,6 +6,8 @@ quality rules need. So texts are split with column expressions, and every line k
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources import layouts
 from gaugeworks.sources.layouts import has_layout
 from gaugeworks.sources.lines import explode_lines, in_blocks
+from gaugeworks.sources.splits import SplitTexts, first_line
+
+_HEADER = ("header", "header_no", "delimiter")
 
 
 def read_csv_files(files: DataFrame) -> DataFrame:
@@ -39,25 +44,25 @@ def csv_lines(blocks: DataFrame, file_id: str, *carried: str) -> DataFrame:
     Only data lines have ``fields``. The header and lines with more fields than it (``too_long``)
     have none, but stay so that every file is accounted for.
     """
-    lines = explode_lines(blocks, file_id, "header", "header_no", "delimiter", *carried)
-    is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
-    split = with_computed(
-        lines, found=F.when(is_data, split_fields(F.col("line"), F.col("delimiter")))
-    )
-    too_long = F.coalesce(F.array_size("found") > F.array_size("header"), F.lit(False))
-    return split.select(
-        file_id,
-        *carried,
-        "header",
-        "line_no",
-        too_long.alias("too_long"),
-        F.when(~too_long, F.col("found")).alias("fields"),
-    )
+    return _with_fields(explode_lines(blocks, file_id, *_HEADER, *carried), file_id, *carried)
+
 
+def file_lines(
+    files: DataFrame, split: SplitTexts | None, only: Collection[str], *carried: str
+) -> DataFrame:
+    """The :func:`csv_lines` of the admitted files of some layouts, whether whole or ``split``."""
+    columns = ("upload_id", *_HEADER, *carried)
+    whole = files if split is None else split.others(files)
+    lines = explode_lines(read_csv_files(whole).where(has_layout(*only)), *columns)
+    if split is not None:
+        described = _with_split_layout(files, split).where(has_layout(*only)).select(*columns)
+        lines = lines.unionByName(split.lines_of(described, F.col("bytes").cast("string")))
+    return _with_fields(lines, "upload_id", *carried)
 
-def csv_cells(files: DataFrame) -> DataFrame:
+
+def csv_cells(files: DataFrame, split: SplitTexts | None = None) -> DataFrame:
     """One row per data line and header position of every admitted CSV file."""
-    lines = csv_lines(read_csv_files(files), "upload_id")
+    lines = file_lines(files, split, layouts.DELIMITED)
     names = F.when(F.isnotnull("fields"), F.col("header"))
     cells = lines.select("*", F.posexplode(names).alias("offset", "column_name"))
     col_no = F.col("offset") + 1
@@ -106,3 +111,33 @@ def unpivot(files: DataFrame) -> DataFrame:
         cell_at("fields", "time_col").alias("time_text"),
         "value_text",
     )
+
+
+def _with_split_layout(files: DataFrame, split: SplitTexts) -> DataFrame:
+    """The CSV files that were split. One bad byte anywhere makes a file unreadable."""
+    text = F.col("bytes").cast("string")
+    is_utf8 = F.bool_and(F.is_valid_utf8(text))
+    starts = split.lines.groupBy("upload_id").agg(
+        is_utf8.alias("is_utf8"), F.coalesce(first_line(text != ""), F.lit(1)).alias("start")
+    )
+    head = F.concat(F.repeat(F.lit("\n"), (F.col("start") - 1).cast("int")), "line")
+    firsts = split.lines_of(starts, text).where(F.col("line_no") == F.col("start"))
+    heads = firsts.select("upload_id", F.when(F.col("is_utf8"), head).alias("head"))
+    described = files.where(layouts.is_delimited()).drop("content").join(heads, "upload_id")
+    return layouts.with_layout(described)
+
+
+def _with_fields(lines: DataFrame, file_id: str, *carried: str) -> DataFrame:
+    is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
+    split = with_computed(
+        lines, found=F.when(is_data, split_fields(F.col("line"), F.col("delimiter")))
+    )
+    too_long = F.coalesce(F.array_size("found") > F.array_size("header"), F.lit(False))
+    return split.select(
+        file_id,
+        *carried,
+        "header",
+        "line_no",
+        too_long.alias("too_long"),
+        F.when(~too_long, F.col("found")).alias("fields"),
+    )

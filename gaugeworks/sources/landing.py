@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import materialize_counted
 from gaugeworks.operators.frames import union_all
-from gaugeworks.paths import qualified_path
-from gaugeworks.sources import tree
-from gaugeworks.sources.admission import MAX_FILE_BYTES
+from gaugeworks.sources import spool, tree
+from gaugeworks.sources.conversion import Delivery
+from gaugeworks.sources.splits import SplitTexts, is_splittable
 
-LISTING = "path string, modificationTime timestamp, length long, content binary"
-# Names that Spark's file listing passes over.
-_HIDDEN = r"(^|/)[_.]|\._COPYING_$"
+LONG_TEXT_SETTING = "spark.gaugeworks.longTextBytes"
+DEFAULT_LONG_TEXT_BYTES = 2**24
 
+# So many of a run's longest texts are read by splits. Any others are read whole, a file per task.
+_MAX_SPLIT_FILES = 20_000
+# Names that senders use while a file is in transfer.
+_HIDDEN = r"/[_.]|\._COPYING_\z"
 
-def list_files(spark: SparkSession, folder: str, unlisted: bool = True) -> DataFrame:
-    """The files below ``folder`` with their bytes. Oversized ones have none and are never opened.
 
-    Spark passes over empty files and names that start with ``_`` or ``.``, yet their senders need
-    an answer too. They are fetched through Arrow's file systems, unless ``unlisted`` is off.
+def visible(files: DataFrame) -> DataFrame:
+    """The listed files but for empty ones and those with a name that starts with ``_`` or ``.``."""
+    return files.where((F.col("length") > 0) & ~F.col("name").rlike(_HIDDEN))
+
+
+def announced(manifest: DataFrame, folder: str) -> DataFrame:
+    """The files that a manifest names by their ``path`` below the folder. Nothing is listed.
+
+    A file that is not there, or would lie outside the folder, has no ``length``.
     """
-    reader = spark.read.format("binaryFile").schema(LISTING)
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    files = files.where(~_relative_path(spark, folder).rlike(_HIDDEN))
-    fits = F.col("length") <= MAX_FILE_BYTES
-    parts = [files.where(fits & (F.col("length") > 0)), files.where(~fits).drop("content")]
-    return union_all([*parts, _unlisted_files(spark, folder)] if unlisted else parts)
+    name = F.concat(F.lit("/"), F.regexp_replace("path", r"\A/", "")).alias("name")
+    named = manifest.select(name).dropna().distinct()
+    found = tree.look_up(named.where(spool.is_possible(F.col("name"))), folder)
+    return named.join(found, "name", "left")
 
 
-def describe(files: DataFrame, folder: str) -> DataFrame:
-    """Each listed file's job, tenant, name, size and time of arrival. No file is opened.
+def describe(files: DataFrame) -> DataFrame:
+    """Each file's job, tenant, name, size and time of arrival. No file is opened.
 
     The job id follows from path, size and modification time, so an unchanged file is the same
-    job in every run.
+    job in every run, however it was found.
     """
-    relative = _relative_path(files.sparkSession, folder)
-    identity = F.concat_ws("\n", relative, "length", F.unix_millis("modificationTime"))
+    relative = F.substr("name", F.lit(2))
+    identity = F.concat_ws("\n", relative, "length", F.unix_millis("modified_at"))
     return files.select(
-        "path",
-        F.col("modificationTime").alias("submitted_at"),
+        "name",
+        F.col("modified_at").alias("submitted_at"),
         F.md5(identity).alias("job_id"),
         F.regexp_substr(relative, F.lit(r"\A[^/]+(?=/)")).alias("tenant"),
         F.regexp_replace(relative, r"\A[^/]+/", "").alias("file_name"),
@@ -48,22 +55,16 @@ def describe(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def with_content(described: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the bytes of some described files. Files older than all of them are not opened."""
-    oldest = F.lit(described.agg(F.unix_micros(F.min("submitted_at"))).first()[0]).cast("long")
-    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(oldest))
-    return recent.select("path", "content").join(described, "path").drop("path")
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(qualified_path(spark, folder)) + 2))
-
-
-def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in the tenants' folders that Spark passes over."""
-    is_unlisted = (F.col("length") == 0) | F.col("name").rlike(_HIDDEN)
-    found = tree.list_tree(spark, folder).where(is_unlisted & F.col("name").like("/%/%"))
-    fits = F.col("length") <= MAX_FILE_BYTES
-    files = union_all([materialize(tree.with_bytes(found.where(fits), folder)), found.where(~fits)])
-    path = F.concat(F.lit(qualified_path(spark, folder)), "name")
-    return files.withColumn("path", path).drop("name")
+def fetch(described: DataFrame, folder: str, long_bytes: int | None = None) -> Delivery:
+    """Read exactly these files, each once: texts over ``long_bytes`` by splits, the rest whole."""
+    setting = described.sparkSession.conf.get(LONG_TEXT_SETTING, str(DEFAULT_LONG_TEXT_BYTES))
+    is_long = F.col("size_bytes") > (long_bytes or int(setting))
+    long = described.where(is_long & is_splittable(F.col("name")))
+    longest = long.orderBy(F.desc("size_bytes"), "name").limit(_MAX_SPLIT_FILES)
+    still_there = longest.join(tree.look_up(longest, folder), "name", "left_semi")
+    split, n_split = materialize_counted(still_there)
+    if not n_split:
+        return Delivery(materialize(tree.with_bytes(described, folder).drop("name")))
+    whole = tree.with_bytes(described.join(split, "name", "left_anti"), folder)
+    uploads = materialize(union_all([whole, split]).drop("name"))
+    return Delivery(uploads, SplitTexts.read(split, folder))

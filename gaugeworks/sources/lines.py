@@ -1,6 +1,6 @@
 """Turning many text files into one table of numbered lines.
 
-A text is first cut into blocks of whole lines, so that a long file is parsed by many tasks. Until
+A text is first cut into blocks of whole lines, so that idle cores can share a long file. Until
 then, use only plain column functions on it: every step with a lambda copies its whole row, and a
 few copies of a 200 MiB file exhaust an executor.
 """
@@ -19,8 +19,14 @@ _BLOCK = rf"(?s).{{1,{CHARS_PER_BLOCK}}}+[^\r\n]*+\r?\n?|\A\z"
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over tasks that are sized by their bytes, however the input was split."""
-    return rows.hint("rebalance", *keys)
+    """Deal rows out over tasks, if they come from too few files to occupy half of the cores.
+
+    The rows of a large table therefore stay in the tasks that read them.
+    """
+    # The JVM's array is only measured; fetching its entries would take one call each.
+    n_files = len(rows._jdf.inputFiles())
+    fills_cluster = 2 * n_files >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if fills_cluster and n_files > 1 else rows.hint("rebalance", *keys)
 
 
 def in_blocks(files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from gaugeworks.functions.text import base_name, count_lines, position_of, trim_
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.sources.layouts import LOGGER_EXTENSION
 from gaugeworks.sources.lines import explode_lines, in_blocks
+from gaugeworks.sources.splits import SplitTexts, first_line
 
 # Header names of the record number, date and clock, and of the measurements by preference.
 RECORD_COLUMN, DATE_COLUMN, CLOCK_COLUMN = "Reg", "Data", "Hora"
@@ -41,43 +42,30 @@ _HEADER = (
 _UP_TO_UNITS = rf"(?s)\A.*?{_HEADER}[ \t\r\n]*+{_IN_LINE}*+"
 _EQUIPMENT_LINE = f"{_LINE_START}{_IN_LINE}*?(?:{'|'.join(EQUIPMENT_WORDS)}){_IN_LINE}*+"
 _RECORD = r"\A[ \t]*+[0-9A-Z-]++;"
+_OF_FILE = ("header", "file_tag", "alias")
 
 
-def logger_lines(files: DataFrame, charset: str = "ISO-8859-1") -> DataFrame:
+def logger_lines(
+    files: DataFrame, split: SplitTexts | None = None, charset: str = "ISO-8859-1"
+) -> DataFrame:
     """The lines of the admitted dumps, with their file's ``header``, ``file_tag`` and ``alias``.
 
     Only records have ``fields``; the other lines stay so that every file is accounted for.
     """
     dumps = files.where(F.col("extension") == LOGGER_EXTENSION)
-    searched = with_computed(
-        with_computed(dumps, text=F.decode("content", charset)).drop("content"),
-        lead=F.regexp_extract("text", _UP_TO_UNITS, 0),
-        equipment_line=F.regexp_extract("text", _EQUIPMENT_LINE, 0),
-    )
-    located = with_computed(
-        searched,
-        header_line=F.regexp_substr("lead", F.lit(_HEADER)),
-        units_no=F.when(F.col("lead") != "", count_lines("lead")),
-    )
-    alias = F.substring_index(F.nullif("equipment_line", F.lit("")), ":", -1)
-    described = in_blocks(located.drop("lead")).withColumns(
-        {
-            "header": F.array_remove(_fields(F.col("header_line")), ""),
-            "file_tag": _tag_from_file_name(),
-            "alias": trim_blanks(alias),
-        }
-    )
-    carried = ("header", "file_tag", "alias")
-    lines = explode_lines(described, "upload_id", "units_no", *carried)
+    lines = _lines_of_whole(dumps if split is None else split.others(dumps), charset)
+    if split is not None:
+        lines = lines.unionByName(_lines_of_split(dumps, split, charset))
     is_record = (F.col("line_no") > F.col("units_no")) & F.col("line").rlike(_RECORD)
-    split = with_computed(lines, fields=F.when(is_record, _fields(F.col("line"))))
-    return split.select("upload_id", *carried, "line_no", "fields")
+    records = with_computed(lines, fields=F.when(is_record, _fields(F.col("line"))))
+    return records.select("upload_id", *_OF_FILE, "line_no", "fields")
 
 
-def logger_cells(files: DataFrame) -> DataFrame:
+def logger_cells(files: DataFrame, split: SplitTexts | None = None) -> DataFrame:
     """One row per record and header name; ``cell`` is null where the record is too short."""
     names = F.when(F.isnotnull("fields"), F.col("header"))
-    cells = logger_lines(files).select("*", F.posexplode(names).alias("offset", "column_name"))
+    lines = logger_lines(files, split)
+    cells = lines.select("*", F.posexplode(names).alias("offset", "column_name"))
     return cells.select(
         "upload_id",
         "line_no",
@@ -99,6 +87,53 @@ def measurement() -> Column:
     return F.try_element_at("fields", column)
 
 
+def _lines_of_whole(dumps: DataFrame, charset: str) -> DataFrame:
+    searched = with_computed(
+        with_computed(dumps, text=F.decode("content", charset)).drop("content"),
+        lead=F.regexp_extract("text", _UP_TO_UNITS, 0),
+        equipment_line=F.regexp_extract("text", _EQUIPMENT_LINE, 0),
+    )
+    located = with_computed(
+        searched,
+        header_line=F.regexp_substr("lead", F.lit(_HEADER)),
+        units_no=F.when(F.col("lead") != "", count_lines("lead")),
+    )
+    described = _with_description(in_blocks(located.drop("lead")))
+    return explode_lines(described, "upload_id", "units_no", *_OF_FILE)
+
+
+def _lines_of_split(dumps: DataFrame, split: SplitTexts, charset: str) -> DataFrame:
+    """One pass finds where the header and the equipment are, and a second what they say."""
+    decoded, line, line_no = F.decode("bytes", charset), F.col("line"), F.col("line_no")
+    dump = ["upload_id", "file_name"]
+    places = split.lines_of(dumps.select(*dump), decoded).groupBy(*dump).agg(
+        first_line(line.rlike(_HEADER)).alias("header_no"),
+        first_line(line.rlike(_EQUIPMENT_LINE)).alias("equipment_no"),
+    )
+
+    def line_at(place: str) -> Column:
+        return F.get(F.collect_list(F.when(line_no == F.col(place), line)), 0)
+
+    located = split.lines_of(places, decoded).groupBy(*dump).agg(
+        line_at("header_no").alias("header_line"),
+        line_at("equipment_no").alias("equipment_line"),
+        first_line((line_no > F.col("header_no")) & (trim_blanks(line) != "")).alias("units_no"),
+    )
+    described = _with_description(located).select("upload_id", "units_no", *_OF_FILE)
+    return split.lines_of(described, decoded)
+
+
+def _with_description(located: DataFrame) -> DataFrame:
+    alias = F.substring_index(F.nullif("equipment_line", F.lit("")), ":", -1)
+    return located.withColumns(
+        {
+            "header": F.array_remove(_fields(F.col("header_line")), ""),
+            "file_tag": _tag_from_file_name(),
+            "alias": trim_blanks(alias),
+        }
+    )
+
+
 def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ";"), trim_blanks)
 

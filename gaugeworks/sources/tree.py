@@ -1,87 +1,178 @@
 """Files below a folder, listed and opened by tasks through Arrow's file systems.
 
-Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and cannot open
-paths that are held in a table. Here a file's ``name`` is its path below the folder, with a leading
-slash.
+Spark's own readers pass over empty files and names that start with ``_`` or ``.``, hold the whole
+listing on the driver, and cannot open paths that are held in a table. Here a file's ``name`` is its
+path below the folder, with a leading slash, and the folder's own name is empty.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import timedelta
+from stat import S_ISDIR, S_ISREG
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import local_frame, union_all
-from gaugeworks.paths import qualified_path
+from gaugeworks.paths import path_exists, qualified_path
 
+# A task hands its findings over in pages of at most so many rows, and about so many bytes.
+PAGE_ROWS, PAGE_BYTES = 10_000, 2**23
 
-def list_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file's ``name``, ``length`` and ``modificationTime``; a task lists no sub-folders."""
+_FILE, _FOLDER, _MARK = "file", "folder", "mark"
+_ENTRY = "name string, kind string, nanos long, length long"
 
-    def entries(file_system: fs.FileSystem, base: str, row: dict) -> list[dict]:
-        return [
-            {
-                "name": info.path[len(base) :],
-                "is_folder": info.type == fs.FileType.Directory,
-                "nanos": info.mtime_ns,
-                "length": info.size,
-            }
-            for info in file_system.get_file_info(fs.FileSelector(base + row["name"]))
-        ]
+Visit = Callable[[fs.FileSystem, str, dict], Iterable[dict]]
 
-    schema = StructType.fromDDL("name string, is_folder boolean, nanos long, length long")
-    levels, folders = [], local_frame(spark, [{"name": ""}], "name string")
-    while not folders.isEmpty():
-        levels.append(materialize(for_each_name(folders, folder, entries, schema)))
-        folders = levels[-1].where("is_folder").select("name")
-    modified = F.expr("timestamp_millis(nanos div 1000000) AS modificationTime")
-    return union_all(levels).where(F.isnotnull("length")).select("name", "length", modified)
 
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` of the folders that were listed, and those folders' changed ``marks``.
 
-def lengths_of(named: DataFrame, folder: str) -> DataFrame:
-    """The ``length`` of each ``name`` that is a file. Nothing is listed or opened."""
+    A file has ``name``, ``length`` and ``modified_at``, and a mark has ``name`` and ``stamp``.
+    """
 
-    def measure(file_system: fs.FileSystem, base: str, row: dict) -> list[dict]:
+    files: DataFrame
+    marks: DataFrame
+    n_files: int
+    n_marks: int
+
+
+def list_tree(
+    spark: SparkSession,
+    folder: str,
+    marks: DataFrame | None = None,
+    quiet_time: timedelta = timedelta(0),
+) -> Listing:
+    """List a tree level by level, or with ``marks`` of all its known folders, only changed ones.
+
+    A folder's stamp is its modification time, which moves when a file is added, renamed or removed.
+    It gets none until it and its files have been unchanged for ``quiet_time``. So neither a file
+    that is still being written nor one that lands in the same tick of the clock is missed. Object
+    stores have no such time, and their folders are always listed.
+    """
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(folder)
+    quiet_nanos = quiet_time // timedelta(microseconds=1) * 1000
+
+    def list_if_changed(file_system: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+        now, info = time.time_ns(), file_system.get_file_info(base + row["name"])
+        stamp = info.mtime_ns
+        if info.type != fs.FileType.Directory or (stamp is not None and stamp == row["stamp"]):
+            return
+        is_quiet = stamp is not None and stamp <= now - quiet_nanos
+        for entry in _entries(file_system, base, row["name"]):
+            is_quiet &= entry["kind"] == _FOLDER or entry["nanos"] <= now - quiet_nanos
+            yield entry
+        stamp = stamp if is_quiet else None
+        if row["is_new"] or stamp != row["stamp"]:
+            yield {"name": row["name"], "kind": _MARK, "nanos": stamp}
+
+    unmarked = {"stamp": F.lit(None).cast("long"), "is_new": F.lit(True)}
+    if marks is None:
+        due = local_frame(spark, [{"name": ""}], "name string").withColumns(unmarked)
+    else:
+        due = marks.select("name", "stamp", F.lit(False).alias("is_new"))
+    counts = {kind: F.count_if(F.col("kind") == kind) for kind in (_FILE, _FOLDER, _MARK)}
+    levels, n_files, n_marks = [], 0, 0
+    while True:
+        entries = for_each_name(due, folder, list_if_changed, StructType.fromDDL(_ENTRY))
+        level, seen = observed(entries, materialize, **counts)
+        levels.append(level)
+        n_files, n_marks = n_files + seen.file, n_marks + seen.mark
+        if not seen.folder:
+            break
+        due = level.where(F.col("kind") == _FOLDER).select("name").withColumns(unmarked)
+        due = due if marks is None else due.join(marks, "name", "left_anti")
+    found = union_all(levels)
+    files = found.where(F.col("kind") == _FILE).select("name", "length", _modified_at())
+    new_marks = found.where(F.col("kind") == _MARK).selectExpr("name", "nanos AS stamp")
+    return Listing(files, new_marks, n_files, n_marks)
+
+
+def look_up(named: DataFrame, folder: str) -> DataFrame:
+    """The ``length`` and ``modified_at`` of each ``name`` that is a file, without any listing."""
+
+    def describe(file_system: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
         info = file_system.get_file_info(base + row["name"])
-        return [{**row, "length": info.size}] if info.is_file else []
+        if info.is_file:
+            yield {**row, "nanos": info.mtime_ns, "length": info.size}
 
-    schema = StructType.fromDDL("name string, length long")
-    return for_each_name(named.select("name"), folder, measure, schema)
+    found = for_each_name(named.select("name"), folder, describe, StructType.fromDDL(_ENTRY))
+    return found.select("name", "length", _modified_at())
 
 
 def with_bytes(named: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of each row's ``name``, which is never shuffled."""
+    """Add the ``content`` of each row's ``name``, which is never shuffled; null if it is gone."""
 
-    def read(file_system: fs.FileSystem, base: str, row: dict) -> list[dict]:
-        with file_system.open_input_file(base + row["name"]) as file:
-            return [{**row, "content": file.read()}]
+    def read(file_system: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+        content = None
+        with suppress(FileNotFoundError), file_system.open_input_file(base + row["name"]) as file:
+            content = file.read()
+        yield {**row, "content": content}
 
     return for_each_name(named, folder, read, StructType([*named.schema]).add("content", "binary"))
 
 
-def for_each_name(
-    rows: DataFrame,
-    folder: str,
-    visit: Callable[[fs.FileSystem, str, dict], list[dict]],
-    schema: StructType,
-) -> DataFrame:
+def for_each_name(rows: DataFrame, folder: str, visit: Visit, schema: StructType) -> DataFrame:
     """Deal rows out by ``name``; each becomes ``visit(file_system, folder_path, row)``."""
     spark, arrow_schema = rows.sparkSession, to_arrow_schema(schema)
     uri = re.sub(r"^s3a:", "s3:", qualified_path(spark, folder)).removeprefix("file:")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(uri)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if found := visit(file_system, base, row):
-                yield pa.RecordBatch.from_pylist(found, arrow_schema)
+        asked = (row for batch in batches for row in batch.to_pylist())
+        for page in pages(found for row in asked for found in visit(file_system, base, row)):
+            yield pa.RecordBatch.from_pylist(page, arrow_schema)
 
     # A name is tiny whatever work it stands for, so Spark must not size these tasks by bytes.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_tasks, "name").mapInArrow(work, schema)
+
+
+def pages(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in bounded pages. No row is asked for before the pages ahead of it were taken."""
+    page, size = [], 0
+    for row in rows:
+        page.append(row)
+        size += len(row.get("content") or b"")
+        if len(page) == PAGE_ROWS or size >= PAGE_BYTES:
+            yield page
+            page, size = [], 0
+    if page:
+        yield page
+
+
+def _entries(file_system: fs.FileSystem, base: str, name: str) -> Iterator[dict]:
+    """One folder's files and folders. Only a mounted file system gives them one at a time."""
+
+    def entry(child: str, is_folder: bool, nanos: int | None, length: int | None) -> dict:
+        kind = _FOLDER if is_folder else _FILE
+        return {"name": f"{name}/{child}", "kind": kind, "nanos": nanos, "length": length}
+
+    if not isinstance(file_system, fs.LocalFileSystem):
+        for info in file_system.get_file_info(fs.FileSelector(base + name, allow_not_found=True)):
+            yield entry(info.base_name, not info.is_file, info.mtime_ns, info.size)
+        return
+    with suppress(FileNotFoundError), os.scandir(os.fsencode(base + name)) as children:
+        for child in children:
+            with suppress(FileNotFoundError):
+                facts, title = child.stat(), child.name.decode(errors="replace")
+                if S_ISDIR(facts.st_mode) or S_ISREG(facts.st_mode):
+                    yield entry(title, S_ISDIR(facts.st_mode), facts.st_mtime_ns, facts.st_size)
+
+
+def _modified_at() -> Column:
+    return F.expr("timestamp_millis(nanos div 1000000) AS modified_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gaugeworks.functions.text import base_name
 from gaugeworks.jobs import messages
 from gaugeworks.lineage import materialize
 from gaugeworks.operators.ranges import in_ranges, ranges_of
-from gaugeworks.plans.folders import pending_files
+from gaugeworks.plans.folders import MISSING, Discovery, ingest_changes, ingest_found
 from gaugeworks.plans.ingest import ingest_in_portions
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.sources import landing, spool, tree
@@ -22,7 +23,7 @@ from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.sinks import for_each_increment
 from gaugeworks.tenants import Tenants
 
-MISSING, REFUSED = "missing", "refused"
+REFUSED = "refused"
 
 
 def ingest_upload_stream(
@@ -39,29 +40,40 @@ def ingest_upload_stream(
 
 
 def watch_folder(
-    folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules, unlisted: bool = True
+    folder: str,
+    tenants: Tenants,
+    warehouse: Warehouse,
+    rules: QualityRules,
+    discovery: Discovery = Discovery(),
 ) -> DataStreamWriter:
     """Ingest the files that appear in a landing folder with one sub-folder per tenant.
 
-    Spark's file stream would hide some files, so each trigger lists the folder as a batch run does,
-    and every file gets the same verdict. Turn ``unlisted`` off to ignore empty files and names that
-    start with ``_`` or ``.``, which senders can then use during a transfer.
+    Spark's file stream would list everything on every trigger, and hide some files. Here a trigger
+    lists only the folders that have changed, and every file gets the verdict of a batch run.
     """
 
     def look(*_: object) -> None:
-        files = landing.list_files(warehouse.spark, folder, unlisted)
-        pending = pending_files(files, folder, tenants, warehouse)
-
-        def fetch(portion: DataFrame) -> DataFrame:
-            return materialize(landing.with_content(portion, files))
-
-        arrived = pending.withColumn("arrival", F.col("upload_id"))
-        ingest_in_portions(arrived, fetch, tenants, warehouse, rules)
+        ingest_changes(folder, tenants, warehouse, rules, discovery)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return for_each_increment(ticks, warehouse, "landing_ticks", look)
 
 
+def watch_manifest(
+    manifest: DataFrame, folder: str, tenants: Tenants, warehouse: Warehouse, rules: QualityRules
+) -> DataStreamWriter:
+    """Ingest each file that a stream names by its ``path`` in a landing folder, listing nothing.
+
+    This suits an object store, whose notifications can fill the manifest. A file may be named any
+    number of times; one that is not there is logged as missing, and counts when it is named again.
+    """
+
+    def serve(named: DataFrame, _: int) -> None:
+        ingest_found(landing.announced(named, folder), folder, tenants, warehouse, rules)
+
+    return for_each_increment(manifest, warehouse, "manifest", serve)
+
+
 def serve_notices(
     queue: DataFrame,
     read_uploads: Callable[[], DataFrame],
@@ -105,7 +117,7 @@ def serve_spool(
         notices, path = _open_notices(delivered, warehouse), F.col("notice.file_path")
         is_own = (path == spool.spool_path("job_id", "notice.file_path")) & spool.is_possible(path)
         named = notices.where(is_own).withColumn("name", path)
-        found = named.join(tree.lengths_of(named, root), "name").select(
+        found = named.join(tree.look_up(named, root), "name").select(
             "job_id",
             "arrival",
             "name",
@@ -115,11 +127,7 @@ def serve_spool(
             base_name("name").alias("file_name"),
             F.col("length").alias("size_bytes"),
         )
-        files = materialize(found)
-
-        def fetch(portion: DataFrame) -> DataFrame:
-            return materialize(tree.with_bytes(portion, root).drop("name"))
-
+        files, fetch = materialize(found), partial(landing.fetch, folder=root)
         rejected = _rejected(notices, files, tenants).withColumn("is_silent", F.lit(True))
         ingest_in_portions(files, fetch, tenants, warehouse, rules, rejected)
 

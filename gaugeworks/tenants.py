@@ -1,23 +1,31 @@
-"""Tenant conventions. A tenant is described by data alone, so adding one needs no code."""
+"""Tenant conventions. A tenant is described by data, and needs code only for a step of its own."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.frames import local_frame
+from gaugeworks.functions.times import date_pattern
+from gaugeworks.operators.frames import conform, local_frame, union_all
 from gaugeworks.schemas import TENANT_PROFILES
 
 # A file names its equipment ('context'), or each sensor name starts with it ('prefix').
 CONTEXT_MODE, PREFIX_MODE = "context", "prefix"
 
+TenantStep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TenantProfile:
-    """How one tenant's files are written, and where their readings belong."""
+    """How one tenant's files are written, and where their readings belong.
+
+    ``date_formats`` are tried in order on each date of a CSV file; without any, dates are ISO or
+    month-first. ``step`` changes the converted readings before validation, as ``plans.steps`` says.
+    """
 
     tenant: str
     segment: str
@@ -33,31 +41,56 @@ class TenantProfile:
     signal_labels: Mapping[str, str] = field(default_factory=dict)
     spike_alert_pct: int | None = None
     frozen_alert_pct: int | None = None
+    date_formats: Sequence[str] = ()
+    step: TenantStep | None = None
 
     def __post_init__(self) -> None:
         if self.decimal_mark not in (".", ","):
             raise ValueError(f"decimal_mark must be '.' or ',', not {self.decimal_mark!r}")
         if self.tag_mode not in (CONTEXT_MODE, PREFIX_MODE):
             raise ValueError(f"tag_mode must be 'context' or 'prefix', not {self.tag_mode!r}")
+        for date_format in self.date_formats:
+            date_pattern(date_format)
 
     def as_record(self) -> dict:
-        """The profile as a row of the profile table."""
+        """The profile as a row of the profile table, which cannot hold its step."""
         labels = [{"tag": tag, "label": label} for tag, label in self.signal_labels.items()]
-        return {**asdict(self), "signal_labels": labels}
+        data = {name: value for name, value in vars(self).items() if name != "step"}
+        return {**data, "signal_labels": labels}
 
 
 @dataclass(frozen=True)
 class Tenants:
-    """All tenants' profiles, and their rules that map an alias or name prefix to equipment."""
+    """All tenants' profiles, their rules that map an alias or prefix to equipment, their steps."""
 
     profiles: DataFrame
     context_rules: DataFrame
+    steps: Mapping[str, TenantStep] = field(default_factory=dict)
+
+    @cached_property
+    def date_formats(self) -> dict[str, tuple[str, ...]]:
+        """The formats of each tenant that has its own."""
+        own = conform(self.profiles, TENANT_PROFILES).where(F.size("date_formats") > 0)
+        return {tenant: tuple(listed) for tenant, listed in own["tenant", "date_formats"].collect()}
 
     def with_profile(self, profile: TenantProfile) -> Tenants:
         """Add a tenant, or replace its stored profile."""
         added = local_frame(self.profiles.sparkSession, [profile.as_record()], TENANT_PROFILES)
         others = self.profiles.where(F.col("tenant") != profile.tenant)
-        return replace(self, profiles=others.unionByName(added))
+        steps = {**self.steps, profile.tenant: profile.step}
+        steps = {tenant: step for tenant, step in steps.items() if step}
+        return replace(self, profiles=union_all([others, added]), steps=steps)
+
+    def extended(
+        self, tenant: str, date_formats: Sequence[str] = (), step: TenantStep | None = None
+    ) -> Tenants:
+        """Give a stored profile date formats or a step, and leave the rest of it as it is."""
+        profiles = conform(self.profiles, TENANT_PROFILES)
+        if date_formats:
+            own = F.when(F.col("tenant") == tenant, F.lit(list(date_formats)))
+            profiles = profiles.withColumn("date_formats", F.coalesce(own, "date_formats"))
+        steps = {**self.steps, tenant: step} if step else self.steps
+        return replace(self, profiles=profiles, steps=steps)
 
 
 def with_segment(rows: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 from tests.support import text_model as text
-from tests.support.service_model import ID_NAMES, File, Service, grouped, spike_flags, spread
+from tests.support.service_model import (
+    ID_NAMES,
+    File,
+    Reading,
+    Service,
+    grouped,
+    spike_flags,
+    spread,
+)
 
 EXPECTED: dict[str, Callable[[Service], list[dict]]] = {}
 # Columns with newly generated ids, whose values are open.
@@ -276,6 +284,23 @@ def extremes(readings: list) -> tuple:
     return min(times), max(times), min(values, default=None), max(values, default=None)
 
 
+def by_sensor(service: Service, tenant: str, step: Callable) -> list[dict]:
+    """The summary of an ingestion in which ``step(tag_name, value)`` changes a tenant's values."""
+
+    def name_of(r: Reading) -> str | None:
+        return service.tags.get(r.sensor, {}).get("name") if r.tag_name is None else r.tag_name
+
+    for r in (r for f in service.files if f.upload["tenant"] == tenant for r in f.readings):
+        r.value = None if r.value is None else step(name_of(r) or "", r.value)
+    columns = "upload_id tag_name quality tenant n_rows n_loaded first_ts last_ts"
+    rows = (
+        (f.id, *key, f.upload["tenant"], len(rows), sum(r.loaded for r in rows), *extremes(rows))
+        for f in service.label(service.files)
+        for key, rows in grouped(f.readings, lambda r: (name_of(r), r.quality)).items()
+    )
+    return [dict(zip([*columns.split(), "min_value", "max_value"], row)) for row in rows]
+
+
 @returns("segment tag_name month n_readings n_uploads first_ts last_ts min_value max_value")
 def stream_ingest(service: Service):
     def key(pair: tuple) -> tuple:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
@@ -87,6 +88,14 @@ class File:
     def is_prefixed(self) -> bool:
         return self.layout.startswith("prefixed")
 
+    def time_of(self, cell: str | None, apply_offset: bool = False) -> datetime | None:
+        """A CSV cell's second. Of the date formats, only trying the day first is modelled."""
+        spellings = [cell]
+        if cell and "d/M/yyyy" in (self.profile.get("date_formats") or ()):
+            spellings.insert(0, re.sub(r"(\d+)/(\d+)/", r"\2/\1/", cell, count=1))
+        times = (text.parse_time(spelling, apply_offset) for spelling in spellings)
+        return text.to_second(next(filter(None, times), None))
+
     def batches(self) -> list[list[Reading]]:
         ordered = sorted(self.readings, key=lambda r: (r.col_no, r.line_no))
         return list(grouped(ordered, lambda r: self.layout == "logger" or f"{r.ts:%Y-%m}").values())
@@ -189,7 +198,7 @@ class Service:
 
     def _from_resolved(self, file: File, grid: text.Grid, mark: str) -> None:
         for no in grid.lines:
-            if ts := text.to_second(text.parse_time(grid.cell(no, "timestamp"), False)):
+            if ts := file.time_of(grid.cell(no, "timestamp")):
                 ids = tuple(text.parse_id(grid.cell(no, name)) for name in ID_NAMES)
                 value = text.parse_number(grid.cell(no, "value"), mark)
                 known = self.ids_known(ids)
@@ -199,7 +208,7 @@ class Service:
         names = [(grid.cell(no, "tagName"), grid.cell(no, "equipment_name")) for no in grid.lines]
         _name_file(file, names)
         for no in () if file.failed else grid.lines:
-            ts = text.to_second(text.parse_time(grid.cell(no, "timestamp")))
+            ts = file.time_of(grid.cell(no, "timestamp"), apply_offset=True)
             value = text.parse_number(grid.cell(no, "value"), mark)
             if ts and grid.cell(no, "value") is not None and value != 0:
                 file.readings.append(Reading(no, ts, value))
@@ -215,7 +224,7 @@ class Service:
             for col_no, name in sensors:
                 file.cells.append((no, col_no, name, line[file.time_col - 1], line[col_no - 1]))
         for no, col_no, name, time_text, value_text in file.cells:
-            ts = text.to_second(text.parse_time(time_text, False))
+            ts = file.time_of(time_text)
             value = text.parse_number(value_text, mark)
             is_complete = ts is not None and value_text is not None
             if name is not None and (file.is_prefixed or is_complete):

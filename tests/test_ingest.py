@@ -15,13 +15,14 @@ from gaugeworks.jobs.ledger import open_jobs
 from gaugeworks.plans.folders import ingest_folder
 from gaugeworks.snapshot import Snapshot
 from gaugeworks.sources.admission import MAX_FILE_BYTES
+from gaugeworks.sources.landing import LONG_TEXT_SETTING
 from gaugeworks.store import tables
 from gaugeworks.store.warehouse import Warehouse
 from gaugeworks.streaming.ingestion import watch_folder
 from gaugeworks.streaming.replay import catch_up
 from tests.support import plant
 from tests.support.crashes import Crash, crash_after_append
-from tests.support.frames import tuples
+from tests.support.frames import frame, settings, tuples
 
 
 def ingest_all(spark, folder: Path) -> Warehouse:
@@ -172,6 +173,14 @@ def test_watching_a_folder_gives_the_same_as_one_run(spark, warehouse, tmp_path)
     assert seen == sorted([*expected, ("huge.csv", "too_large")])
 
 
+def test_reading_by_splits_from_a_manifest_gives_the_same(spark, warehouse, tmp_path):
+    landing, store = plant.land(tmp_path / "landing"), str(tmp_path / "store")
+    manifest = frame(spark, "path string", [(name,) for name in plant.FILES])
+    with settings(spark, {LONG_TEXT_SETTING: "1"}):
+        ingest_folder(landing, plant.tenants(spark), store, as_of=plant.AS_OF, manifest=manifest)
+    assert contents(Warehouse(spark, store)) == contents(warehouse)
+
+
 def test_the_command_line_ingests_and_lists_jobs(spark, tmp_path, capsys):
     profiles = tmp_path / "profiles.json"
     profiles.write_text(json.dumps([profile.as_record() for profile in plant.PROFILES]))

@@ -6,6 +6,7 @@ import csv
 import io
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import numbers, text, times
 from tests.support import text_model
+from tests.support.awkward import ODD_TIMES
 from tests.support.frames import frame, tuples
 
 
@@ -52,6 +54,29 @@ def test_invalid_times_are_null(spark):
     check(spark, times.parse_time(F.col("x")), dict.fromkeys(invalid))
 
 
+def test_the_first_date_format_that_gives_a_real_date_wins(spark):
+    cases = {
+        "2/3/2024": datetime(2024, 3, 2),
+        "2/13/2024 8:05": datetime(2024, 2, 13, 8, 5),
+        " 02.03.24T23:30:00.5-01:00\t": datetime(2024, 3, 3, 0, 30, 0, 500_000),
+        "20240229": datetime(2024, 2, 29),
+        **dict.fromkeys([None, "", "13/13/2024", "2.3.24", "02x03x24", "2024-03-02", "20230229"]),
+    }
+    formats = ["d/M/yyyy", "M/d/yyyy", "dd.MM.yy", "yyyyMMdd"]
+    check(spark, times.parse_time_as(F.col("x"), formats), cases)
+
+
+def test_the_usual_date_formats_read_like_the_default_parser(spark):
+    usual = times.parse_time_as(F.col("x"), ["yyyy-MM-dd", "M/d/yyyy"])
+    check(spark, usual, {time: text_model.parse_time(time) for time in ODD_TIMES})
+
+
+@pytest.mark.parametrize("date_format", [None, "", "d/M", "d/d/yyyy", "d/MMM/yyyy", "d(M)yyyy"])
+def test_a_date_format_is_checked(date_format):
+    with pytest.raises(ValueError, match="no date format"):
+        times.date_pattern(date_format)
+
+
 def test_day_first_dates(spark):
     cases = {
         "02/03/2024": datetime(2024, 3, 2, 8, 10),
