@@ -30,15 +30,8 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[Column | str],
-        n_keys: int,
-        max_blocks: int = MAX_BROADCAST_ROWS,
-    ) -> BloomFilter:
-        """A filter for about ``n_keys`` keys. More than its blocks hold only make it pass more."""
-        n_blocks = min(max(math.ceil(n_keys / KEYS_PER_BLOCK), 1), max_blocks)
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str], n_blocks: int) -> BloomFilter:
+        """A filter of the rows' keys. More keys than its blocks hold only make it pass more."""
         lanes = [F.bit_or(_bit(number)).alias(lane) for number, lane in enumerate(_LANES)]
         blocks = _hashed(rows, keys, n_blocks).groupBy("_block").agg(*lanes)
         return cls(materialize(blocks), n_blocks)
@@ -54,6 +47,11 @@ class BloomFilter:
         return self.mark(rows, keys, "_passes").where("_passes").drop("_passes")
 
 
+def blocks_for(n_keys: int) -> int:
+    """The size of a filter for so many keys, but never more than can be broadcast."""
+    return min(math.ceil(n_keys / KEYS_PER_BLOCK), MAX_BROADCAST_ROWS)
+
+
 def _hashed(rows: DataFrame, keys: Sequence[Column | str], n_blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64(*keys), F.lit(n_blocks))
     return rows.withColumns({"_block": block, "_draws": F.xxhash64(*keys, F.lit(1))})

@@ -23,7 +23,7 @@ from gaugeworks.functions.times import (
 )
 from gaugeworks.lineage import checkpoint
 from gaugeworks.metrics import Metrics, observed
-from gaugeworks.operators.bloom import BloomFilter
+from gaugeworks.operators.bloom import BloomFilter, blocks_for
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 from gaugeworks.operators.ranges import Range, in_ranges
 from gaugeworks.session import run_together
@@ -75,7 +75,7 @@ class SensorRanges:
         if self.fit_broadcast:
             return _within(near, F.broadcast(self.table)).select(*store.columns)
         tag_id = F.col("tag_id").try_cast(store.schema["tag_id"].dataType)
-        sieve = BloomFilter.of(wanted, [tag_id, "slot"], self.n_slots)
+        sieve = BloomFilter.of(wanted, [tag_id, "slot"], blocks_for(self.n_slots))
         return sieve.screen(near, ["tag_id", shards.slot_of("ts")]).select(*store.columns)
 
     def select(self, store: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.asof import join_nearest
-from gaugeworks.operators.bloom import BloomFilter
+from gaugeworks.operators.bloom import BloomFilter, blocks_for
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import with_first_rule
@@ -145,14 +145,14 @@ def test_the_earliest_prefix_wins_not_the_longest(spark):
     ]
 
 
-@pytest.mark.parametrize(("max_blocks", "most_mistaken"), [(10_000, 100), (20, 30_000)])
-def test_a_bloom_filter_passes_all_its_keys_however_full(spark, max_blocks, most_mistaken):
+@pytest.mark.parametrize(("n_blocks", "most_mistaken"), [(blocks_for(10_000), 100), (20, 30_000)])
+def test_a_bloom_filter_passes_all_its_keys_however_full(spark, n_blocks, most_mistaken):
     rows = spark.range(40_000).selectExpr("nullif(id, 0) AS id", "string(id % 4) AS kind")
-    sieve = BloomFilter.of(rows.where("kind = '0'"), ["id", "kind"], 10_000, max_blocks)
+    sieve = BloomFilter.of(rows.where("kind = '0'"), ["id", "kind"], n_blocks)
     passed = sieve.screen(rows, ["id", "kind"])
     assert passed.where("kind = '0'").count() == 10_000
     assert passed.where("kind != '0'").count() <= most_mistaken
-    assert sieve.blocks.count() <= max_blocks
+    assert sieve.blocks.count() <= n_blocks
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
