@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
 
-# How close to the article a page's own markup puts a line. The headline's story gets 1 more.
-FURNITURE, UNMARKED, IN_MAIN, IN_ARTICLE = 0, 2, 4, 6
+# The roles of a subtree: layout, running text or a box of the main part, a part of an article.
+BOX, PROSE, IN_ARTICLE = 0, 1, 2
 
 # Groups of HTML elements: without content, never shown as text, running text, layout boxes.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -28,6 +28,7 @@ _BOXES = set(
     "address article aside body center details dialog div fieldset footer form header hgroup html"
     " main menu nav section summary".split()
 )
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _PROSE | _BOXES | {"hr"}
 # By start tag, the open elements that it ends beside a paragraph.
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
@@ -42,80 +43,134 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     " pager pagination popup promo related replies reply share sharing sidebar signup social"
     " sponsor subscribe toolbar topbar widget".split()
 )
+_HEADER_WORDS = {"banner", "header", "masthead"}
 _STORY_WORDS = {"article", "entry", "post", "story"}
-_LEVELS = {"main": IN_MAIN, "article": IN_ARTICLE}
+# Words that say only where or how furniture is laid out. A name with any other word, such as
+# "related-work" or "comments-open", may well mean something else and marks nothing.
+_LAYOUT_WORDS = _STORY_WORDS | set(
+    "area articles bar block bottom box buttons column container content form global header icons"
+    " inline inner item items left link links list main media mobile outer page panel posts primary"
+    " rail reader right secondary section side site slot sticky stories thread top unit user wrap"
+    " wrapper zone".split()
+)
+_KNOWN_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DECIMAL_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
-_MAX_LINK_SHARE = 0.7
-_MIN_STORY_SHARE = 0.6
 
 
-def outline(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, bool, int, int]]]:
-    """A page's lines as ``(text, level)``, and its subtrees as ``(digest, is_box, start, stop)``.
+def outline(html: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int, int]]]:
+    """A page's lines as ``(text, is_content)``, and subtrees as ``(digest, role, start, stop)``.
 
-    A digest covers the tags and text of a block element's subtree, but no attributes; the subtree
+    A line is content unless the page's own markup says otherwise; no length or share decides it. A
+    digest covers the tags and text of a block element's subtree, but no attributes; the subtree
     holds the lines from ``start`` to before ``stop``. Broken markup is repaired and never raises.
     """
     reader = _Reader()
     # The parser would raise on an unknown marked section, and on a number of thousands of digits.
     reader.feed(_DECIMAL_CHARACTER.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
-    texts, blocks = [text for text, _ in reader.lines], reader.blocks
-    # Some pages wrap everything into a form, or into an element named after its sidebar.
-    wrappers = _around_headline(blocks, [*map(len, texts)])
-    depth_changes = [0] * (len(texts) + 1)
+    lines, blocks = reader.lines, reader.blocks
+    is_content = _within_story(lines, blocks, _outside_furniture(lines, blocks))
+    parts = [(block.digest, block.role, block.start, block.stop) for block in blocks]
+    return [(line.text, stays) for line, stays in zip(lines, is_content)], parts
+
+
+def _outside_furniture(lines: list[_Line], blocks: list[_Element]) -> list[bool]:
+    """Some pages wrap everything into a form, or into an element that is named after a sidebar."""
+    marked = [block for block in blocks if block.is_furniture]
+    covered = _covered(marked, len(lines))
+    has_title = any(line.block.tag in _HEADINGS and not gone for line, gone in zip(lines, covered))
+
+    def wraps_story(block: _Element) -> bool:
+        if block.is_site_header or block.tag in _FURNITURE_TAGS - {"form"}:
+            return False
+        is_sure = "main" in block.holds or block.tag == "form" and "article" in block.holds
+        titles = _HEADINGS if block.tag in ("form", "article") else {"h1"}
+        is_titled = not titles.isdisjoint(block.holds) and block.stop - block.start > 1
+        return is_sure or (is_titled and not has_title)
+
+    covered = _covered([block for block in marked if not wraps_story(block)], len(lines))
+    return [not (gone or line.is_menu) for line, gone in zip(lines, covered)]
+
+
+def _within_story(lines: list[_Line], blocks: list[_Element], stays: list[bool]) -> list[bool]:
+    """Narrow the lines to the articles that hold all headlines, or else to the main part if any."""
+    headlines = {at for at, line in enumerate(lines) if stays[at] and line.block.tag == "h1"}
+    n_before = [0, *accumulate(at in headlines for at in range(len(lines)))]
+    articles = [b for b in blocks if b.tag == "article" and b.stop - b.start > 1]
+    titled = [b for b in articles if n_before[b.start] < n_before[b.stop]]
+    inside = _covered(titled, len(lines))
+    if not titled or not all(inside[at] for at in headlines):
+        inside = _covered([*titled, *(b for b in blocks if b.is_main)], len(lines))
+        if not any(line.block.in_main and kept for line, kept in zip(lines, stays)):
+            inside = [True] * len(lines)
+        # On a page with a headline of its own, an article whose title is a link is a teaser.
+        teasers = {b for b in articles if headlines and lines[b.start].is_linked_heading}
+        teasers -= {*titled}
+        inside = [a and not b for a, b in zip(inside, _covered(teasers, len(lines)))]
+    return [stays[at] and (inside[at] or at in headlines) for at in range(len(lines))]
+
+
+def _covered(blocks: Iterable[_Element], n_lines: int) -> list[bool]:
+    changes = [0] * (n_lines + 1)
     for block in blocks:
-        if block.is_furniture and (block not in wrappers or block.tag == "header"):
-            depth_changes[block.start] += 1
-            depth_changes[block.stop] -= 1
-    depths = accumulate(depth_changes)
-    levels = [FURNITURE if depth else level for (_, level), depth in zip(reader.lines, depths)]
-
-    sizes = [len(text) * (level != FURNITURE) for text, level in zip(texts, levels)]
-    articles = [block for block in blocks if block.tag == "article" and block.has_headline]
-    stories = articles or [*_around_headline(blocks, sizes)][:1]
-    for line in {line for story in stories for line in range(story.start, story.stop)}:
-        levels[line] += 1
-    return [*zip(texts, levels)], [(b.digest, b.is_box, b.start, b.stop) for b in blocks]
-
-
-def _around_headline(blocks: list[_Element], sizes: list[int]) -> Collection[_Element]:
-    """The boxes that hold a headline, further lines and most of the text, innermost first."""
-    ends = [0, *accumulate(sizes)]
-    return dict.fromkeys(
-        block
-        for block in blocks
-        if block.has_headline and block.tag in _BOXES and block.stop - block.start > 1
-        if ends[block.stop] - ends[block.start] > _MIN_STORY_SHARE * ends[-1]
-    )
+        changes[block.start] += 1
+        changes[block.stop] -= 1
+    return [depth > 0 for depth in accumulate(changes[:-1])]
+
+
+@dataclass
+class _Line:
+    text: str
+    block: _Element
+    is_link: bool
+
+    @property
+    def is_linked_heading(self) -> bool:
+        return self.is_link and self.block.tag in _HEADINGS
+
+    @property
+    def is_menu(self) -> bool:
+        """Nothing but links, in neither a paragraph, a heading, an article nor the main part."""
+        is_running_text = self.block.tag == "p" or self.block.tag in _HEADINGS
+        is_placed = self.block.in_main or self.block.role == IN_ARTICLE
+        return self.is_link and not (is_running_text or is_placed)
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
-    level: int = UNMARKED
+    in_main: bool = False
+    article_start: int | None = None
     is_muted: bool = False
+    in_link: bool = False
+    is_main: bool = False
+    is_site_header: bool = False
     is_furniture: bool = False
-    is_box: bool = False
-    has_headline: bool = False
     start: int = 0
     stop: int = 0
     digest: int = 0
     content: list[str] = field(default_factory=list)
+    holds: set[str] = field(default_factory=set)
+
+    @property
+    def role(self) -> int:
+        if self.article_start is not None:
+            return IN_ARTICLE
+        return BOX if self.tag in _BOXES and not self.in_main else PROSE
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[tuple[str, int]] = []
+        self.lines: list[_Line] = []
         self.blocks: list[_Element] = []
         root = _Element("")
         self._open, self._open_blocks, self._n_open = [root], [root], Counter()
         self._pieces: list[str] = []
-        self._n_link_chars = 0
+        self._has_link = self._has_own_words = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -140,7 +195,8 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_muted:
             self._pieces.append(data)
-            self._n_link_chars += len(data.strip()) if self._n_open["a"] else 0
+            self._has_link |= self._open[-1].in_link
+            self._has_own_words |= not self._open[-1].in_link and any(map(str.isalnum, data))
 
     def close(self) -> None:
         # A tag or comment that the page breaks off in is markup, not text.
@@ -153,22 +209,30 @@ class _Reader(HTMLParser):
     def _describe(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent = self._open[-1]
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-        element = _Element(tag, parent.level, parent.is_muted or is_hidden or tag in _UNSEEN)
-        names = " ".join([attrs[name] for name in ("class", "id", "role") if name in attrs])
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+        is_muted = parent.is_muted or is_hidden or tag in _UNSEEN
+        element = _Element(tag, parent.in_main, parent.article_start, is_muted)
+        is_anchor = "name" in attrs or attrs.get("href", "").startswith("#")
+        element.in_link = parent.in_link or (tag == "a" and not is_anchor)
+        # A heading's id is mostly its own text.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        names = " ".join([attrs[name] for name in naming if name in attrs]).split()
+        spelled = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+        words = {word for name in spelled if name <= _KNOWN_WORDS for word in name}
         if tag not in _BLOCKS:
             element.is_muted |= not words.isdisjoint(_ADVERT_WORDS)
-        else:
-            own_level = _LEVELS.get(tag) or _LEVELS.get(attrs.get("role"), 0)
-            is_outside = parent.level == UNMARKED and words.isdisjoint(_STORY_WORDS)
-            is_site_header = "header" in (tag, *words) and is_outside
-            is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-            is_reply = own_level == parent.level == IN_ARTICLE
-            is_part = tag not in ("html", "body")
-            element.is_furniture = is_part and (is_site_header or is_marked or is_reply)
-            element.is_box = tag in _BOXES and not own_level
-            element.has_headline = tag in ("h1", "main")
-            element.level, element.start = max(parent.level, own_level), len(self.lines)
+            return element
+        element.start, element.is_main = len(self.lines), "main" in (tag, attrs.get("role"))
+        element.in_main |= element.is_main
+        element.holds.add("main" if element.is_main else tag)
+        in_article = parent.article_start is not None
+        if tag == "article" and not in_article:
+            element.article_start = element.start
+        is_outside = not (parent.in_main or in_article) and words.isdisjoint(_STORY_WORDS)
+        element.is_site_header = is_outside and not _HEADER_WORDS.isdisjoint({tag, *words})
+        is_marked = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        is_reply = tag == "article" and in_article and parent.article_start < element.start
+        is_part = tag not in ("html", "body")
+        element.is_furniture = is_part and (element.is_site_header or is_marked or is_reply)
         return element
 
     def _end_element(self) -> str:
@@ -182,13 +246,12 @@ class _Reader(HTMLParser):
             element.stop = len(self.lines)
             self.blocks.append(element)
             self._open_blocks[-1].content.append(f"<{element.digest}>")
-            self._open_blocks[-1].has_headline |= element.has_headline
+            self._open_blocks[-1].holds |= element.holds
         return element.tag
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             block = self._open_blocks[-1]
-            is_menu = block.level < IN_ARTICLE and self._n_link_chars > _MAX_LINK_SHARE * len(text)
             block.content.append(text)
-            self.lines.append((text, FURNITURE if is_menu else block.level))
-        self._pieces, self._n_link_chars = [], 0
+            self.lines.append(_Line(text, block, self._has_link and not self._has_own_words))
+        self._pieces, self._has_link, self._has_own_words = [], False, False

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
 from gaugeworks.llm.blocks import Block, map_texts
-from gaugeworks.llm.page_outline import UNMARKED, outline
+from gaugeworks.llm.page_outline import BOX, IN_ARTICLE, outline
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.operators.joins import attach, broadcast_if_small
 
 _OUTLINE = """
-    lines array<struct<text: string, level: int>>,
-    parts array<struct<digest: long, is_box: boolean, start: int, stop: int>>
+    lines array<struct<text: string, is_content: boolean>>,
+    parts array<struct<digest: long, role: int, start: int, stop: int>>
 """
 
 
@@ -31,12 +31,14 @@ class Recurrence:
     """A subtree is template if it is on ``min_pages`` pages of a host and on a share of them all.
 
     Layout boxes need only ``box_share``, since sites rotate their menus and teasers. Running text
-    needs ``prose_share``, since articles may well quote each other.
+    and all in a page's main part need ``prose_share``, since articles may well quote each other.
+    What the page marks as its article must also be on ``min_article_pages``.
     """
 
     min_pages: int = 3
-    box_share: float = 0.05
+    box_share: float = 0.2
     prose_share: float = 0.8
+    min_article_pages: int = 10
 
 
 def extract_main_text(
@@ -48,7 +50,7 @@ def extract_main_text(
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds; ``<br>`` ends a block. Null or empty ``html`` gives an empty text. A page
-    whose ``url`` is null or names no host has no template. A page that is all template keeps it.
+    whose ``url`` is null or names no host has no template. A page that is all template has no text.
     """
 
     def outline_all(block: Block) -> list:
@@ -58,42 +60,43 @@ def extract_main_text(
     outlines = map_texts(hosted, outline_all, _OUTLINE, ["row", "host"], "html")
     outlines = materialize(outlines, compression="zstd")
     recurring = materialize(_recurring_subtrees(outlines, recurrence))
-    templates = recurring.groupBy("host").agg(F.collect_list("digest").alias("template"))
+    subtree = F.xxhash64("digest", "role")
+    templates = recurring.groupBy("host").agg(F.collect_list(subtree).alias("template"))
     rows = attach(outlines, broadcast_if_small(templates, recurring.count()), ["host"])
 
-    deleted = F.filter("parts", lambda part: F.array_contains("template", part["digest"]))
+    def is_template(part: Column) -> Column:
+        return F.array_contains("template", F.xxhash64(part["digest"], part["role"]))
+
+    deleted = F.filter("parts", is_template)
     gone = F.flatten(F.transform(deleted, lambda part: F.sequence(part["start"], part["stop"] - 1)))
     places = F.array_except(F.transform("lines", lambda line, place: place), gone)
     rows = with_computed(rows, rest=F.transform(places, lambda place: F.col("lines")[place]))
-    rows = _with_article(_with_article(rows, "rest", "text"), "lines", "whole")
-    text = F.when(F.col("text") != "", F.col("text")).otherwise(F.col("whole"))
-    result = F.col("row").withField("text", text)
+    result = F.col("row").withField("text", _content("rest"))
     result = result.withField("n_template_lines", F.size("lines") - F.size("rest"))
     return rows.select(result.alias("row")).select("row.*")
 
 
 def _recurring_subtrees(outlines: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """One row per ``host`` and ``digest`` of a subtree of its template.
+    """One row per ``host``, ``digest`` and ``role`` of a subtree of its template.
 
     Pages with the same article count as one, so that copies do not turn it into template. A host
     has at most ``1 / box_share`` times as many rows as its average page has subtrees.
     """
-    pages = _with_article(outlines.where(F.isnotnull("host")), "lines", "article")
-    subtrees = F.array_distinct(F.arrays_zip("parts.digest", "parts.is_box"))
+    pages = with_computed(outlines.where(F.isnotnull("host")), article=_content("lines"))
+    subtrees = F.array_distinct(F.arrays_zip("parts.digest", "parts.role"))
     distinct = pages.where(F.col("article") != "").groupBy("host", F.xxhash64("article"))
     distinct = materialize(distinct.agg(F.min(subtrees).alias("parts")).select("host", "parts"))
     sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("n_pages")))
-    counts = distinct.select("host", F.inline("parts")).groupBy("host", "digest", "is_box").count()
-    recurring = attach(counts.where(F.col("count") >= recurrence.min_pages), sizes, ["host"])
-    share = F.when(F.col("is_box"), recurrence.box_share).otherwise(recurrence.prose_share)
-    return recurring.where(F.col("count") >= share * F.col("n_pages")).select("host", "digest")
+    counts = distinct.select("host", F.inline("parts")).groupBy("host", "digest", "role").count()
+    in_article = F.when(F.col("role") == IN_ARTICLE, recurrence.min_article_pages)
+    often = counts.where(F.col("count") >= in_article.otherwise(recurrence.min_pages))
+    recurring = attach(often, sizes, ["host"])
+    share = F.when(F.col("role") == BOX, recurrence.box_share).otherwise(recurrence.prose_share)
+    return recurring.where(F.col("count") >= share * F.col("n_pages")).drop("count", "n_pages")
 
 
-def _with_article(rows: DataFrame, lines: str, name: str) -> DataFrame:
-    """Join the lines that the markup puts closest to the article, unless they are furniture."""
-    rows = with_computed(rows, closest=F.greatest(F.array_max(f"{lines}.level"), F.lit(UNMARKED)))
-    chosen = F.filter(lines, lambda line: line["level"] == F.col("closest"))
-    return rows.withColumn(name, F.array_join(chosen["text"], "\n")).drop("closest")
+def _content(lines: str) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line["is_content"])["text"], "\n")
 
 
 def _host() -> Column:

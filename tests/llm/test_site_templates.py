@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.site_templates import extract_main_text
+from gaugeworks.llm.site_templates import Recurrence, extract_main_text
 from tests.llm.support import CLASHING, prose
 from tests.support.frames import frame, tuples
 
@@ -59,7 +62,7 @@ def test_single_pages_are_read_by_their_markup(spark):
         "<form><div class='has-sidebar'><h1>Title</h1><p>Text</div></form>": "Title\nText",
         "<div><a>Home</a> | <a>Archive</a></div><div class=cookie-bar>OK?</div><p>Text": "Text",
         "</div></b><![if x]><p>a<![bad[ ]]></span><p class='": "a",
-        "<div><h1>Title</h1><p>The whole story</div><div><p>Me too": "Title\nThe whole story",
+        "<div><h1>Title</h1><p>The story</div><div><p>Its end": "Title\nThe story\nIts end",
         "<article><h1>A</h1>b <i class=ad>c</i><article>d</article></article><article>e": "A\nb",
         "<body class=sidebar-left><div class=post-header>Title</div>Text": "Title\nText",
         f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
@@ -70,6 +73,70 @@ def test_single_pages_are_read_by_their_markup(spark):
     assert extracted(spark, pages) == list(cases.values())
 
 
+def test_no_part_of_an_article_is_lost_to_its_size_its_names_or_its_links(spark):
+    whole = "Title\nA first part that is much the longer one\nEnd"
+    title, first, end = "<h1>Title</h1>", f"<p>{whole.splitlines()[1]}</p>", "<p>End</p>"
+    subtitled = f"<h2>Title</h2>{first}{end}"
+    layouts = [
+        f"<main><section>{title}{first}</section><section>{end}</section></main>",
+        f"<article>{title}<section id=related-work>{first}</section><div id=social-history>{end}",
+        f"<article class='post comments-open'>{subtitled}</article><div class=comment-list>Me too",
+        f"<article class='post sponsored'>{subtitled}</article>",
+        f"<article><article>{subtitled}</article></article>",
+        f"<form><div class=header><h1>Site</h1>Motto</div>{subtitled}<form><p>Mail</form></form>",
+        f"<div class=content-sidebar-wrap>{title}{first}{end}<div class=sidebar><h2>More</h2>Links",
+        f"<div>{title}{first}{end}</div><article><h2><a href=x>Teaser</a></h2><p>Read on</article>",
+        f"{title}<article>{first}{end}</article>",
+        f"{title}<main>{first}<h2 id=navigation>End</h2></main><div>Stray</div>",
+        f"{title}<div><a href=x>A first part that is much the longer</a> one</div><p><a href=y>End",
+    ]
+    pages = [(f"https://site{i}.example/", html) for i, html in enumerate(layouts)]
+    assert dict(zip(layouts, extracted(spark, pages))) == dict.fromkeys(layouts, whole)
+
+
+def test_a_shared_body_stays_and_a_page_without_an_article_is_empty(spark):
+    articles = [f"Title {i}\n{prose(max(i, 2), 30)}" for i in range(53)]
+    for box in ("article", "div"):
+        bodies = ["<h1>{}</h1><div><p>{}</div>".format(*text.split("\n")) for text in articles]
+        site = f"<div>Gazette</div><{box}>{{}}</{box}><div>Copyright Gazette</div>"
+        pages = [("//a.example", site.format(body)) for body in (*bodies, "")]
+        assert extracted(spark, pages) == [*articles, ""]
+
+
+def test_unmarked_templates_equal_counting_the_subtrees_by_hand(spark):
+    chance, rule = random.Random(6), Recurrence()
+
+    def tree(depth: int, pool: list) -> tuple:
+        if pool and chance.random() < 0.5:
+            return pool[int(chance.random() ** 3 * len(pool))]
+        if depth == 0 or chance.random() < 0.3:
+            return chance.choice(["p", "div"]), prose(chance.random(), 3)
+        return "div", *(tree(depth - 1, pool) for _ in range(chance.randint(1, 3)))
+
+    def subtrees(node: tuple) -> set:
+        return {node}.union(*(subtrees(child) for child in node[1:] if isinstance(child, tuple)))
+
+    def markup(node: tuple | str) -> str:
+        inner = "" if isinstance(node, str) else "".join(map(markup, node[1:]))
+        return f"<{node[0]} id=n{chance.randrange(99)}>{inner}</{node[0]}>" if inner else node
+
+    def lines(node: tuple | str, template: set) -> list[str]:
+        if isinstance(node, str) or node in template:
+            return [node] * isinstance(node, str)
+        return [line for child in node[1:] for line in lines(child, template)]
+
+    pages, expected, pool = [], [], [tree(2, []) for _ in range(30)]
+    for n_pages in (2, 3, 10, 40):
+        chance.shuffle(pool)
+        site = [("body", f"Page {i}", *(tree(2, pool) for _ in range(5))) for i in range(n_pages)]
+        counts = Counter(node for page in site for node in subtrees(page))
+        least = {"p": rule.prose_share * n_pages, "div": rule.box_share * n_pages, "body": 0}
+        template = {node for node, n in counts.items() if n >= max(rule.min_pages, least[node[0]])}
+        pages += [(f"//site{n_pages}.example", markup(page)) for page in site]
+        expected += ["\n".join(lines(page, template)) for page in site]
+    assert len(template) > 5 and extracted(spark, pages) == expected
+
+
 def test_repeated_rows_and_rows_without_an_id_each_give_a_row(spark):
     rows = [(None, "https://a.example/", "<p>Same")] * 4
     pages = frame(spark, "page_id long, url string, html string", rows)
