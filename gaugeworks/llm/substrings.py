@@ -2,8 +2,9 @@
 
 1. Winnowing (Schleimer et al., 2003) gives every window of ``min_words`` words an anchor: its
    shingle with the least hash. Equal windows have equal anchors, and neighbours mostly share one.
-2. Documents are joined on anchors. Each occurrence is paired only with the first, so there are
-   never more seeds than anchors.
+   Where a document repeats all the words around an anchor, the first place stands for the others.
+2. Documents are joined on anchors. Each occurrence is paired only with the one before it, so a
+   document neither has nor serves more seeds than it has anchors.
 3. Seeds are extended both ways by comparing the words themselves, and matches of ``min_words`` or
    more are repeats.
 4. A window that the extension did not reach may still be in a third document with that anchor.
@@ -15,16 +16,16 @@ The texts take part in three joins, which share one shuffle of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, groupby
+from itertools import compress, groupby, pairwise
 from operator import eq
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from gaugeworks.lineage import materialize
 from gaugeworks.llm.blocks import Block, map_blocks, text_or_empty
@@ -34,7 +35,7 @@ from gaugeworks.operators.joins import attach, broadcast_if_small
 
 _SPANS = "array<struct<start: int, stop: int>>"
 # A document's windows that an extension matched and those that it left open, as runs of starts.
-_VERDICT = f"struct<doc_id: long, text_digest: binary, matched: {_SPANS}, unsettled: {_SPANS}>"
+_VERDICT = f"struct<matched: {_SPANS}, unsettled: {_SPANS}>"
 # Anchors are counted in a sample in which one at the limit occurs this often. The estimate only
 # decides into how many groups an anchor is split; every occurrence is processed either way.
 _SAMPLED_AT_LIMIT = 20
@@ -50,7 +51,7 @@ class SubstringDeduplicator:
 
     min_words: int = 13
     anchor_words: int = 6
-    anchor_group_rows: int = 1000
+    anchor_group_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.min_words:
@@ -65,94 +66,91 @@ class SubstringDeduplicator:
         within a document stay, and so do those between rows with the same id. A row without an id
         neither loses words nor costs others any. A null text has no words.
         """
-        size = self.min_words
-
-        def cut(text: bytes, verdicts: list[dict] | None, firsts: list[bytes] | None) -> tuple:
-            words, own, first_here = text.split(), xxh3_64_digest(text), set(firsts or ())
-            removed = np.zeros(len(words), bool)
-            for verdict in (v for v in verdicts or () if v["text_digest"] == own):
-                for run in verdict["matched"]:
-                    removed[run["start"] : run["stop"] + size - 1] = True
-                for run in verdict["unsettled"]:
-                    for at in range(run["start"], run["stop"]):
-                        if _digest(words[at : at + size]) not in first_here:
-                            removed[at : at + size] = True
-            kept = b" ".join(compress(words, (~removed).tolist())).decode(errors="replace")
-            return len(words), removed.sum(), _runs(removed), kept
+        size, anchor_words = self.min_words, self.anchor_words
 
         def cut_all(block: Block) -> list:
+            anchors = _Anchors.of(block, size, anchor_words)
+            split = [text.split() for text in block.texts()]
+            extents = [slice(*ends) for ends in pairwise(anchors.words.bounds)]
+            is_repeat = np.zeros(len(anchors.words.starts), bool)
             found = (block.rows[name].to_pylist() for name in ("verdicts", "firsts"))
-            return [block.rows["doc_id"], *zip(*map(cut, block.texts(), *found))]
+            for words, extent, verdicts, firsts in zip(split, extents, *found):
+                for verdict in verdicts or ():
+                    _mark_windows(is_repeat[extent], words, verdict, set(firsts), size)
+            for back in range(size - anchor_words + 1):
+                is_repeat[anchors.echoes - back] |= is_repeat[anchors.originals - back]
+            n_started = np.cumsum(np.pad(is_repeat, (size, 0)))
+            removed = n_started[size:] > n_started[:-size]
+            cuts = (_cut(words, removed[extent]) for words, extent in zip(split, extents))
+            return [block.rows["doc_id"], *zip(*cuts)]
 
         rows = docs.select("doc_id", text_or_empty().alias("text"))
-        texts, without_id = rows.where(F.isnotnull("doc_id")), rows.where(F.isnull("doc_id"))
-        extended = self._extend(texts, self._with_passages(texts, self._seeds(texts)))
-        # Verdicts pass through as groups of their own, so that the extension has one reader.
-        earliest = extended.groupBy("verdict", "digest").agg(F.min("doc_id").alias("doc_id"))
-        per_doc = earliest.groupBy("doc_id").agg(
-            F.collect_list("verdict").alias("verdicts"), F.collect_list("digest").alias("firsts")
-        )
-        marked = union_all([texts.join(per_doc, "doc_id", "left"), without_id])
+        texts = with_id = rows.where(F.isnotnull("doc_id"))
+        key = ["doc_id"]
+        # Unique ids spare the largest shuffle a hash of the text, and the texts a shuffle.
+        if not with_id.groupBy("doc_id").count().where("count > 1").isEmpty():
+            with_id, key = with_id.withColumn("variant", F.xxhash64("text")), ["doc_id", "variant"]
+            texts = materialize(with_id.distinct())
+        passages = self._with_passages(texts, self._seeds(texts, key), key)
+        verdicts = _settle(self._extend(texts, passages, key), key)
+        marked = union_all([with_id.join(verdicts, key, "left"), rows.where(F.isnull("doc_id"))])
         schema = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string"
         return map_blocks(marked, cut_all, schema, ["doc_id", "verdicts", "firsts"])
 
-    def _anchors(self, texts: DataFrame) -> DataFrame:
+    def _anchors(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         min_words, anchor_words = self.min_words, self.anchor_words
-        choices = min_words - anchor_words + 1
 
         def winnow(block: Block) -> list:
-            words = Words.find(block.data, block.bounds)
-            hashes = words.shingle_hashes(anchor_words).view(np.int64)
-            least = sliding_window_view(np.pad(hashes, (0, choices)), choices).argmin(axis=1)
-            windows = np.flatnonzero(words.remaining() >= min_words)
-            chosen = windows + least[windows]
-            chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-            owners, positions = words.places(chosen)
-            return [hashes[chosen], block.rows["doc_id"].take(owners), positions]
-
-        return map_blocks(texts, winnow, "anchor long, doc_id long, position int", ["doc_id"])
-
-    def _seeds(self, texts: DataFrame) -> DataFrame:
-        """Pair each occurrence of a shared anchor with the first one of its group.
-
-        A seed is ``contested`` if its anchor also occurs elsewhere than at these two places. That
-        may hold for every salted anchor, whose first occurrences are therefore seeds too.
+            anchors = _Anchors.of(block, min_words, anchor_words)
+            owners, positions = anchors.words.places(anchors.places)
+            return [anchors.hashes, *block.rows.take(owners).columns, positions]
+
+        return map_blocks(texts, winnow, f"anchor long, {_longs(key)}, position int", key)
+
+    def _seeds(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Pair each occurrence of a shared anchor with the one before, or a first one with itself.
+
+        A seed is ``contested`` if its anchor also occurs elsewhere than at these two places, which
+        may hold for every salted anchor.
         """
+        anchors = self._anchors(texts, key)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / self.anchor_group_rows)
-        sampled = self._anchors(texts.sample(fraction, seed=0)).groupBy("anchor")
         n_groups = F.ceil(F.count("*") / fraction / self.anchor_group_rows).alias("n_groups")
-        hot = materialize(sampled.agg(n_groups).where(F.col("n_groups") > 1))
-        anchors = attach(self._anchors(texts), broadcast_if_small(hot, hot.count()), ["anchor"])
-        # The salt is folded into the key to keep the largest shuffle narrow; salted keys are odd.
-        salted = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "n_groups")).bitwiseOR(1)
-        key = F.when(F.isnull("n_groups"), F.col("anchor").bitwiseAND(-2)).otherwise(salted)
-        group = Window.partitionBy("key").orderBy("doc_id", "position")
-        group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_salted = F.col("key").bitwiseAND(1) == 1
-        paired = anchors.select(key.alias("key"), "doc_id", "position").withColumns(
+        sizes = anchors.sample(fraction, seed=0).groupBy("anchor").agg(n_groups)
+        hot = materialize(sizes.where(F.col("n_groups") > 1))
+        anchors = attach(anchors, broadcast_if_small(hot, hot.count()), ["anchor"])
+        # The salt is folded into the group to keep the largest shuffle narrow; salted ones are odd.
+        salt = F.pmod(F.xxhash64("doc_id", _stretch()), "n_groups")
+        salted, plain = F.xxhash64("anchor", salt).bitwiseOR(1), F.col("anchor").bitwiseAND(-2)
+        group = F.when(F.isnull("n_groups"), plain).otherwise(salted).alias("group")
+        in_order = Window.partitionBy("group").orderBy(*key, "position")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = {name: F.coalesce(F.lag(name).over(in_order), name) for name in (*key, "position")}
+        is_salted = F.col("group").bitwiseAND(1) == 1
+        paired = anchors.select(group, *key, "position").withColumns(
             {
-                "source_id": F.first("doc_id").over(group),
-                "shift": F.col("position") - F.first("position").over(group),
-                "last_id": F.last("doc_id").over(group),
-                "contested": is_salted | (F.count("*").over(group) > 2),
+                **{f"source_{name}": before[name] for name in key},
+                "shift": F.col("position") - before["position"],
+                "is_shared": F.first("doc_id").over(whole) < F.last("doc_id").over(whole),
+                "contested": is_salted | (F.count("*").over(whole) > 2),
             }
         )
-        is_first = (F.col("source_id") == F.col("doc_id")) & (F.col("shift") == 0)
-        return paired.where(is_salted | (~is_first & (F.col("source_id") < F.col("last_id"))))
+        matters = F.col("contested") | (F.col("source_doc_id") < F.col("doc_id"))
+        return paired.where(is_salted | (F.col("is_shared") & matters))
 
-    def _with_passages(self, texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    def _with_passages(self, texts: DataFrame, seeds: DataFrame, key: Sequence[str]) -> DataFrame:
         """Per document, its ``matches``: the source's words as far as each seed's windows reach.
 
-        Nearby seeds with the same source and alignment share one passage. Since anchors are
-        salted, what is asked of one source is bounded by its length and ``anchor_group_rows``.
+        Nearby seeds with the same source and alignment share one passage. Every anchor is the
+        source of at most two seeds, so what is asked of a document is bounded by its own length.
         """
-        reach = self.min_words - self.anchor_words
+        reach, source = self.min_words - self.anchor_words, [f"source_{name}" for name in key]
         start = F.greatest(F.min("position") - reach, "shift", F.lit(0))
         # A chain's seeds lie in different tasks, so combining them first would only widen the rows.
-        seeds = seeds.repartition("source_id", "doc_id")
-        chains = seeds.groupBy("source_id", "doc_id", "shift", F.shiftright("position", 7)).agg(
+        seeds = seeds.repartition(*source, *key)
+        chains = seeds.groupBy(*source, *key, "shift", _stretch()).agg(
             F.struct(
-                "doc_id",
+                *key,
                 "shift",
                 F.greatest(F.min("position") - reach, F.lit(0)).alias("first_window"),
                 F.max("position").alias("last_window"),
@@ -160,23 +158,23 @@ class SubstringDeduplicator:
                 F.bool_or("contested").alias("contested"),
             ).alias("chain")
         )
-        asked = chains.groupBy("source_id").agg(F.collect_list("chain").alias("chains"))
-        sources = texts.join(asked, F.col("doc_id") == F.col("source_id"))
+        asked = chains.groupBy(*source).agg(F.collect_list("chain").alias("chains"))
+        sources = texts.join(asked, [F.col(own) == F.col(name) for own, name in zip(key, source)])
         sources = with_computed(sources, words=words_of(F.col("text")))
         length = F.col("last_window") + self.min_words - F.col("start")
         words = F.array_join(F.slice("words", F.col("start") - F.col("shift") + 1, length), " ")
-        passage = F.when(F.col("source_id") < F.col("doc_id"), words).otherwise("")
+        passage = F.when(F.col("source_doc_id") < F.col("doc_id"), words).otherwise("")
         passage = passage.cast("binary").alias("words")
         match = F.struct("first_window", "last_window", "contested", "start", passage)
-        answers = sources.select("source_id", "words", F.inline("chains"))
-        answers = answers.select("doc_id", match.alias("match"))
-        return answers.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+        answers = sources.select("source_doc_id", "words", F.inline("chains"))
+        answers = answers.select(*key, match.alias("match"))
+        return answers.groupBy(*key).agg(F.collect_list("match").alias("matches"))
 
-    def _extend(self, texts: DataFrame, passages: DataFrame) -> DataFrame:
+    def _extend(self, texts: DataFrame, passages: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row with each document's ``verdict``, and one per ``digest`` that it left open."""
         size = self.min_words
 
-        def extend(doc_id: int, text: bytes, matches: list[dict]) -> Iterator[tuple]:
+        def extend(text: bytes, matches: list[dict]) -> Iterator[tuple]:
             words = text.split()
             matched, contested = np.zeros((2, max(len(words) - size + 1, 0)), bool)
             for match in matches:
@@ -190,16 +188,93 @@ class SubstringDeduplicator:
                     at += length
             unsettled = contested & ~matched
             if matched.any() or unsettled.any():
-                yield doc_id, (doc_id, xxh3_64_digest(text), _runs(matched), _runs(unsettled)), None
+                yield (_runs(matched), _runs(unsettled)), None
             for digest in {_digest(words[at : at + size]) for at in np.flatnonzero(unsettled)}:
-                yield doc_id, None, digest
+                yield None, digest
 
         def extend_all(block: Block) -> list:
-            ids, matches = (column.to_pylist() for column in block.rows.columns)
-            return [*zip(*chain(*map(extend, ids, block.texts(), matches)))] or [[], [], []]
+            found = map(extend, block.texts(), block.rows["matches"].to_pylist())
+            rows = [(owner, *row) for owner, own in enumerate(found) for row in own]
+            owners, *columns = zip(*rows) if rows else ([], [], [])
+            return [*block.rows.select(key).take(np.array(owners, int)).columns, *columns]
+
+        schema = f"{_longs(key)}, verdict {_VERDICT}, digest binary"
+        return map_blocks(texts.join(passages, key), extend_all, schema, [*key, "matches"])
+
+
+@dataclass(frozen=True)
+class _Anchors:
+    """The anchors of a block, as ``places`` among its words with their ``hashes``.
+
+    ``echoes`` are further anchors, each with the same words around it as one of the ``originals``
+    earlier in its text. They are left out of the search and share the original's fate.
+    """
+
+    words: Words
+    places: np.ndarray
+    hashes: np.ndarray
+    echoes: np.ndarray
+    originals: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, min_words: int, anchor_words: int) -> _Anchors:
+        words, reach = Words.find(block.data, block.bounds), min_words - anchor_words
+        hashes, remaining = words.shingle_hashes(anchor_words).view(np.int64), words.remaining()
+        least = sliding_window_view(np.pad(hashes, (0, reach + 1)), reach + 1).argmin(axis=1)
+        windows = np.flatnonzero(remaining >= min_words)
+        chosen = windows + least[windows]
+        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+
+        owners, positions = words.places(chosen)
+        groups = np.unique(hashes[chosen] ^ owners, return_inverse=True)[1]
+        is_inside = (positions >= reach) & (remaining[chosen] >= min_words)
+        recurs = is_inside & (np.bincount(groups)[groups] > 1)
+        suspects, firsts, first_place = chosen[recurs], chosen.copy(), {}
+        ends = words.starts[suspects - reach], words.stops[suspects + min_words - 1]
+        firsts[recurs] = [
+            first_place.setdefault((owner, block.data[start:stop]), place)
+            for place, owner, start, stop in zip(suspects, owners[recurs], *ends)
+        ]
+        own, is_echo = chosen[firsts == chosen], firsts != chosen
+        return cls(words, own, hashes[own], chosen[is_echo], firsts[is_echo])
+
+
+def _settle(extended: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per document its ``verdicts``, and as ``firsts`` the open windows that no earlier one has."""
+    if len(key) == 1:
+        # Verdicts pass through as groups of their own, so that the extension has one reader.
+        owner = F.when(F.isnull("digest"), F.col("doc_id"))
+        kept = extended.groupBy("verdict", "digest", owner).agg(F.min("doc_id").alias("doc_id"))
+    else:
+        extended = materialize(extended)
+        earliest = extended.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        kept = attach(extended, earliest, ["digest"]).where("digest IS NULL OR doc_id = first_id")
+    lists = F.collect_list("verdict").alias("verdicts"), F.collect_list("digest").alias("firsts")
+    return kept.groupBy(*key).agg(*lists)
+
+
+def _mark_windows(
+    is_repeat: np.ndarray, words: list[bytes], verdict: dict, firsts: set[bytes], size: int
+) -> None:
+    for run in verdict["matched"]:
+        is_repeat[run["start"] : run["stop"]] = True
+    for run in verdict["unsettled"]:
+        for at in range(run["start"], run["stop"]):
+            is_repeat[at] = _digest(words[at : at + size]) not in firsts
+
+
+def _cut(words: list[bytes], removed: np.ndarray) -> tuple:
+    kept = b" ".join(compress(words, (~removed).tolist())).decode(errors="replace")
+    return len(words), removed.sum(), _runs(removed), kept
+
+
+def _stretch() -> Column:
+    """Seeds within one stretch of 128 words may share a passage."""
+    return F.shiftright("position", 7)
+
 
-        schema = f"doc_id long, verdict {_VERDICT}, digest binary"
-        return map_blocks(texts.join(passages, "doc_id"), extend_all, schema, ["doc_id", "matches"])
+def _longs(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _digest(window: list[bytes]) -> bytes:

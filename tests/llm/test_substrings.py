@@ -75,6 +75,41 @@ def test_very_long_texts_without_any_broadcast(spark, monkeypatch):
         assert_same_rows(found, brute_force(rows, 13))
 
 
+def test_removal_with_unique_ids_equals_brute_force(spark):
+    rows = list(enumerate([*patchwork(7), *(f"{prose(i % 3, 25)} " * 4 for i in range(9))]))
+    found = SubstringDeduplicator().remove_repeats(documents(spark, rows))
+    assert_same_rows(found, brute_force(rows, 13))
+
+
+@pytest.fixture
+def seeds(monkeypatch) -> list:
+    """The tables of seeds that reach the extension."""
+    found, with_passages = [], SubstringDeduplicator._with_passages
+
+    def watched(deduplicator, texts, seeds, key):
+        found.append(materialize(seeds))
+        return with_passages(deduplicator, texts, found[-1], key)
+
+    monkeypatch.setattr(SubstringDeduplicator, "_with_passages", watched)
+    return found
+
+
+def test_megabytes_of_one_repeated_line_give_few_seeds(spark, seeds):
+    text = "if(id % 2 = 0, repeat('0 ', 1000000), repeat('a short line\\n', 150000)) AS text"
+    found = SubstringDeduplicator().remove_repeats(spark.range(8).selectExpr("id doc_id", text))
+    assert tuples(found, "doc_id", "n_removed") == list(enumerate([0, 0, *[10**6, 450_000] * 3]))
+    assert seeds[0].count() < 100
+
+
+def test_repeated_rows_add_no_seeds_and_no_source_serves_all_copies(spark, seeds):
+    rows = [(id, prose(1, 100)) for id in range(30)]
+    for copies in (1, 200):
+        found = SubstringDeduplicator().remove_repeats(documents(spark, rows * copies))
+        assert tuples(found.groupBy("n_removed").count()) == [(0, copies), (100, 29 * copies)]
+    assert seeds[0].count() == seeds[1].count()
+    assert max(n for _, n in tuples(seeds[0].groupBy("source_doc_id").count())) < 100
+
+
 def test_words_that_only_hash_alike_are_not_repeats(spark):
     rows = [(id, f"beginning{middle}endings! " * 20) for id, middle in enumerate("abb")]
     found = SubstringDeduplicator().remove_repeats(documents(spark, rows))
