@@ -24,6 +24,15 @@ _BYTE_KINDS = bytes(
     _BLANK if c in string.whitespace else _PUNCTUATION if c in string.punctuation else _LETTER
     for c in map(chr, range(256))
 )
+# Scripts that are written without spaces: Thai and Lao, Chinese and Japanese with their
+# compatibility and full-width forms, and pictographs with the rarer ideographs.
+_UNSPACED = [
+    (0x0E00, 0x0EFF),
+    (0x3000, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF00, 0xFFFF),
+    (0x1F000, 0x3FFFF),
+]
 
 
 class WordPieceCounter:
@@ -49,14 +58,18 @@ class WordPieceCounter:
     def count(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``carry`` columns with ``n_words``, ``n_tokens`` and ``n_unknown`` of each text.
 
-        Words are split at ASCII white space, and each ASCII punctuation mark is a word. A word of
-        any length is matched whole; if that fails, it is one unknown token. Null has no words.
+        Words are split at ASCII white space. Each ASCII punctuation mark is a word, and so is each
+        character of a script without spaces. A word of any length is matched whole; if that fails,
+        it is one unknown token. Null has no words.
         """
 
         def measure(block: Block) -> list:
             kinds = np.frombuffer(block.data.translate(_BYTE_KINDS), np.uint8)
             opens = kinds != _BLANK
             opens[1:] &= (kinds[1:] != _LETTER) | (kinds[:-1] != _LETTER)
+            starts, stops = _unspaced_characters(block.data)
+            stops = stops[stops < len(opens)]
+            opens[starts], opens[stops] = True, kinds[stops] != _BLANK
             chunks, places, bounds = block.distinct_chunks(opens)
             words = [chunk.rstrip() for chunk in chunks]
             is_word = np.array([*map(bool, words)], np.int64)
@@ -88,3 +101,14 @@ class WordPieceCounter:
             if node == len(self._edges):
                 self._edges.append({})
         return node
+
+
+def _unspaced_characters(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where such characters start and stop. Two bytes of UTF-8 tell them from all others."""
+    codes = np.frombuffer(data, np.uint8)
+    leads = np.flatnonzero(codes[:-1] >= 0xE0)
+    pairs, found = codes[leads].astype(int) << 8 | codes[leads + 1], np.zeros(len(leads), bool)
+    for ends in _UNSPACED:
+        low, high = (int.from_bytes(chr(end).encode()[:2]) for end in ends)
+        found |= (low <= pairs) & (pairs <= high)
+    return leads[found], leads[found] + 3 + (codes[leads[found]] >= 0xF0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 BPE_FILE = "word_bpe_49k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
@@ -27,7 +29,7 @@ _DEFAULT_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BARE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # The kinds of characters that these two patterns tell apart. All others are of kind 0.
-_LETTER, _NUMBER, _SPACE = 1, 2, 3
+_LETTER, _NUMBER, _SPACE, _RECENT = 1, 2, 3, 4
 _KINDS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}
 # In a byte-level file, a visible byte stands for itself and the others follow from U+0100.
 _INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -63,8 +65,9 @@ def sentencepiece_word_pieces(path: str | Path) -> list[str]:
 class BytePairVocabulary:
     """A byte-level BPE file of the ``tokenizers`` library: its merges, and how it finds words.
 
-    A file that asks for a step not known here is refused. Only characters that Unicode added
-    lately may be treated otherwise than by that library, which has its own tables.
+    A file that asks for a step not known here is refused. That library has Unicode tables of its
+    own, which agree with Python's only on older characters. So it is asked to normalize and split
+    whatever has a character from after Unicode 3.2 or beyond the first plane.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -87,14 +90,21 @@ class BytePairVocabulary:
         if pattern == _BARE_WORD and [s for s in steps if s["type"] == "Replace"] == [_ONE_SPACE]:
             steps.remove(_ONE_SPACE)
         self._normalizers, self._word = [*map(_normalizer, steps)], regex.compile(pattern)
-        self._kinds = _character_kinds() if pattern in (_DEFAULT_WORD, _BARE_WORD) else None
+        self._recent = _recent_characters()
+        self._own_normalizer = Tokenizer.from_file(str(path)).normalizer if steps else None
+        self._own_splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        is_known = pattern in (_DEFAULT_WORD, _BARE_WORD)
+        self._kinds = _character_kinds(self._recent) if is_known else None
 
     def stretches(self, text: str) -> Iterator[tuple[str, list[int]]]:
         """Each stretch of normalized text, with the id of the special token after it if any."""
         parts = self._around_special.split(text)
         for plain, special in zip_longest(parts[::2], parts[1::2]):
-            for normalize in self._normalizers:
-                plain = normalize(plain)
+            if self._normalizers and self._has_recent(plain):
+                plain = self._own_normalizer.normalize_str(plain)
+            else:
+                for normalize in self._normalizers:
+                    plain = normalize(plain)
             yield plain, [self._special[special]] if special else []
 
     def safe_cuts(self, normalized: bytes) -> np.ndarray:
@@ -107,13 +117,15 @@ class BytePairVocabulary:
         if self._kinds is not None:
             points = np.frombuffer(normalized.decode().encode("utf-32-le"), "<u4")
             kinds, changes = self._kinds[points], np.zeros(len(points), bool)
-            ends_words = (kinds != _SPACE) & (points != ord("'"))
-            changes[1:] = (kinds[1:] != kinds[:-1]) & ends_words[:-1]
+            ends_words = (kinds != _SPACE) & (kinds != _RECENT) & (points != ord("'"))
+            changes[1:] = (kinds[1:] != kinds[:-1]) & ends_words[:-1] & (kinds[1:] != _RECENT)
             cuts[np.frombuffer(normalized, np.uint8) >> 6 != 0b10] = changes
         return cuts
 
     def words(self, normalized: str) -> list[str]:
         """The words of a stretch, or of a chunk between safe cuts."""
+        if self._has_recent(normalized):
+            return [word for word, _ in self._own_splitter.pre_tokenize_str(normalized)]
         return self._word.findall(normalized)
 
     @staticmethod
@@ -131,13 +143,23 @@ class BytePairVocabulary:
         found |= {id: token.encode() for token, id in self._special.items()}
         return [found.get(id) for id in range(max(found) + 1)]
 
+    def _has_recent(self, text: str) -> bool:
+        return not text.isascii() and bool(self._recent.search(text))
 
-def _character_kinds() -> np.ndarray:
+
+def _recent_characters() -> re.Pattern:
+    first_plane = map(chr, range(0x10000))
+    added = "".join(c for c in first_plane if unicodedata.ucd_3_2_0.category(c) == "Cn")
+    return re.compile(f"[{added}\U00010000-\U0010FFFF]+")
+
+
+def _character_kinds(recent: re.Pattern) -> np.ndarray:
     """By code point, the kind of each character."""
     characters = "".join(map(chr, range(sys.maxunicode + 1)))
     kinds = np.zeros(len(characters), np.uint8)
-    for kind, pattern in _KINDS.items():
-        for run in regex.finditer(pattern, characters):
+    patterns = {kind: regex.compile(pattern) for kind, pattern in _KINDS.items()}
+    for kind, pattern in {**patterns, _RECENT: recent}.items():
+        for run in pattern.finditer(characters):
             kinds[run.start() : run.end()] = kind
     return kinds
 
