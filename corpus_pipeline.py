@@ -1,31 +1,42 @@
 """From raw documents to training tokens, with the operators of ``gaugeworks.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+that the stage before it kept. All but the last return the columns of ``documents``. Every stage
+reads whole texts of any length, ignores other columns and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+import warnings
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.lineage import materialize
+from gaugeworks.lineage import new_folder, temporary_folder, temporary_tables
 from gaugeworks.llm.bpe import BytePairCodec
 from gaugeworks.llm.corpus import DOCUMENT_COLUMNS, read_table
 from gaugeworks.llm.decontamination import drop_contaminated
-from gaugeworks.llm.language import fit_language_model
+from gaugeworks.llm.language import LanguageModel, fit_language_model
 from gaugeworks.llm.secret_scan import SecretScanner, bootstrap_samples
 from gaugeworks.llm.simhash import drop_near_duplicates
 from gaugeworks.llm.vocabularies import BPE_FILE, tokenizer_file
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop documents that are null, have no letter or are of no clear language.
 
-    The languages are learned from the documents that have a ``lang``, so without any, none is
-    kept. Where ``lang`` is null, it is filled in.
+    Without a ``model``, the languages are learned from the documents that have a ``lang``. If none
+    has, no language can be rejected: all texts with a letter stay, and a warning says so. Otherwise
+    a null ``lang`` is filled in. Repeated rows stay or go together.
     """
-    judged = fit_language_model(docs).identify(docs, carry=DOCUMENT_COLUMNS)
+    model = model or fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("No document has a lang, so none is dropped for its language.", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    judged = model.identify(docs, carry=DOCUMENT_COLUMNS)
     kept = judged.where(~F.col("ambiguous")).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return kept.select(*DOCUMENT_COLUMNS)
 
@@ -36,18 +47,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a passage of the corpus's ``benchmark``; null texts stay."""
+    """Drop documents with a passage of the corpus's ``benchmark``; null texts and repeats stay."""
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount ``n_chars``; a null text becomes empty."""
+    """Replace secrets by a placeholder and recount ``n_chars``.
+
+    Every row gives a row, also a repeated one, and a null text becomes empty.
+    """
     redacted = SecretScanner.fit(bootstrap_samples(docs)).redact(docs, carry=DOCUMENT_COLUMNS)
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number and the text they decode to; none for null."""
+    """Each row's token ``ids``, repeated or not, their number and their text; none for null."""
     codec = BytePairCodec(tokenizer_file(BPE_FILE))
     encoded = codec.round_trip(docs, carry=("doc_id", "lang", "source"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
@@ -62,9 +76,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and write the result to the new folder ``output``.
+
+    By default that lies in the shared folder. Each earlier stage's table is written there too,
+    reread, and removed as soon as the next one is complete.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "tokens")
+    with ExitStack() as scratch:
+        for name, stage in STAGES:
+            with scratch.pop_all():
+                is_last = name == STAGES[-1][0]
+                folder = output if is_last else scratch.enter_context(temporary_folder(spark))
+                with temporary_tables(spark):
+                    result = stage(spark, docs, sf_dir)
+                    result.write.parquet(folder)
+            docs = spark.read.schema(result.schema).parquet(folder)
     return docs
