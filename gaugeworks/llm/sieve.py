@@ -1,6 +1,6 @@
 """Keeping or dropping wide rows by a table of keys, while the rows stay where they are.
 
-A short list of keys is broadcast. A longer one is broadcast as a split-block Bloom filter of fixed
+A short list of keys is broadcast. A longer one is broadcast as a Bloom filter of bounded
 size, together with the keys that this filter mistakes for listed ones, which makes it exact.
 Finding those takes a second scan and a shuffle of keys alone. Only if the filter is too full for
 that are the rows themselves shuffled, once. All three ways give the same rows.
@@ -14,13 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.operators.bloom import CROWDED_KEYS_PER_BLOCK, BloomFilter
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS, attach
 
-# A block of the filter is a row of eight longs, and a key sets one bit in each.
-_LANES = [f"lane_{lane}" for lane in range(8)]
-# With so many keys a block, the filter mistakes about 3% of the other keys.
-_MAX_KEYS_PER_BLOCK = 64
-
 
 def sift(
     rows: DataFrame,
@@ -41,8 +37,11 @@ def sift(
     n_listed = listed.count()
     if n_listed <= max_broadcast_rows:
         return attach(wrapped, F.broadcast(listed), names, how).select("row.*")
-    if n_listed <= max_broadcast_rows * _MAX_KEYS_PER_BLOCK:
-        screened = _screened(wrapped, listed, max_broadcast_rows)
+    if n_listed <= max_broadcast_rows * CROWDED_KEYS_PER_BLOCK:
+        # Equal numbers of different types would hash differently.
+        typed = [F.col(name).try_cast(wrapped.schema[name].dataType) for name in names]
+        bloom = BloomFilter.of(listed, typed, max_broadcast_rows)
+        screened = bloom.mark(wrapped, names, "is_suspect")
         suspects = screened.where("is_suspect").select(*names).distinct()
         mistaken = materialize(attach(suspects, listed, names, "left_anti"))
         if mistaken.count() <= max_broadcast_rows:
@@ -50,18 +49,3 @@ def sift(
             is_listed = F.col("is_suspect") & F.isnull("is_cleared")
             return attach(screened, cleared, names).where(is_listed == keep_listed).select("row.*")
     return attach(wrapped, listed, names, how).select("row.*")
-
-
-def _screened(rows: DataFrame, listed: DataFrame, n_blocks: int) -> DataFrame:
-    """Add ``is_suspect``, which holds for every listed key and by chance for a few others."""
-    # Equal numbers of different types would hash differently.
-    keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in listed.columns]
-    block, draws = F.pmod(F.xxhash64(*keys), F.lit(n_blocks)), F.xxhash64(*keys, F.lit(1))
-    distances = (F.shiftright(draws, 6 * lane).bitwiseAND(63) for lane in range(len(_LANES)))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), d.cast("int")) for d in distances]
-
-    lanes = [F.bit_or(bit).alias(lane) for lane, bit in zip(_LANES, bits)]
-    blocks = materialize(listed.groupBy(block.alias("block")).agg(*lanes))
-    all_set = F.least(*[F.zeroifnull(lane).bitwiseAND(bit) != 0 for lane, bit in zip(_LANES, bits)])
-    probed = rows.withColumn("block", block).join(F.broadcast(blocks), "block", "left")
-    return probed.select(*rows.columns, all_set.alias("is_suspect"))

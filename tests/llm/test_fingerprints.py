@@ -48,6 +48,19 @@ def test_signatures_hash_the_least_numbered_kmers_in_text_order(spark, hasher, s
         assert row["signature"] == row["expected"]
 
 
+def likeness_by_hand(first: str, second: str) -> float:
+    pairs = zip(*(selected_kmers(text.split(), OrderMinHash()) for text in (first, second)))
+    return sum(ours == theirs for ours, theirs in pairs) / OrderMinHash().n_tuples
+
+
+def test_likeness_is_the_share_of_equal_selections(spark):
+    rows = [(prose(1, 80), f"{prose(1, kept)} {prose(2, 80 - kept)}") for kept in range(0, 81, 10)]
+    hasher, pairs = OrderMinHash(), frame(spark, "a string, b string", rows)
+    signed = hasher.sign(hasher.sign(pairs, "a", "ours"), "b", "theirs")
+    found = tuples(signed.select("a", "b", likeness("ours", "theirs")))
+    assert found == sorted((*pair, likeness_by_hand(*pair)) for pair in rows)
+
+
 def test_likeness_falls_with_edits_reordering_and_repetition(spark):
     words, others = prose(1, 600).split(), prose(2, 600).split()
     paragraphs = [words[i : i + 100] for i in range(0, 600, 100)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -54,6 +56,48 @@ def test_only_texts_without_letters_are_undetermined_and_neighbours_do_not_matte
         assert 0 <= score <= 1 and (ambiguous or language != "und")
 
 
+def grams_of(text: str) -> Counter:
+    """How often each hashed n-gram of two to four letters occurs; anything else reads as 0."""
+    letters = [0] * 3 + [ord(c.lower()[0]) if c.isalpha() else 0 for c in text] + [0] * 3
+    found = Counter()
+    for last in range(3, len(letters)):
+        hashed = 0
+        for back in range(4):
+            hashed = (hashed ^ letters[last - back]) * 0x9E3779B1 % 2**32
+            found[hashed >> 15] += back > 0 and hashed >> 15 > 0
+    return +found
+
+
+def test_training_and_decoding_equal_a_plain_restatement(spark):
+    lessons = [(i % 4, speak(i % 4, i, 5 + i % 3)) for i in range(16)] + [(0, speak(1, 0, 2))]
+    rows = [(i, text, f"l{language}") for i, (language, text) in enumerate(lessons)]
+    model = fit_language_model(documents(spark, rows, "lang string"))
+    code, languages = model.codewords.tolist(), range(4)
+    texts = [[text for other, text in lessons if other == language] for language in languages]
+    counts = [sum(map(grams_of, own), Counter()) for own in texts]
+
+    def frequency(gram: int, bit: int, sign: int) -> float:
+        side = [n for n in languages if code[n][bit] == sign]
+        shares = (counts[n][gram] / sum(map(len, texts[n])) for n in side)
+        return sum(shares) / len(side) / 3 + 0.1 / 2**17
+
+    def margin(text: str, bit: int) -> float:
+        grams = grams_of(text).items()
+        total = sum(n * math.log(frequency(g, bit, 1) / frequency(g, bit, -1)) for g, n in grams)
+        return total / (3 * sum(map(str.isalpha, text)) + 10)
+
+    def loss(text: str, n: int) -> float:
+        right = [1 + sum(margin(t, b) * s > 0 for t in texts[n]) for b, s in enumerate(code[n])]
+        losses = (math.exp(-sign * margin(text, bit)) for bit, sign in enumerate(code[n]))
+        return sum(weight * each for weight, each in zip(right, losses)) / sum(right)
+
+    unseen = [f"{speak(i % 4, 100 + i, 3)}, 7 {speak(i % 3, i, 1).upper()}" for i in range(8)]
+    found = tuples(model.identify(documents(spark, enumerate(unseen))))
+    for (_, language, score, _), text in zip(found, unseen, strict=True):
+        (least, nearest), (second, _), *_ = sorted((loss(text, n), n) for n in languages)
+        assert (language, score) == (f"l{nearest}", pytest.approx(1 - least / second, abs=1e-4))
+
+
 def test_with_one_language_or_none(spark):
     docs = documents(spark, [(1, "hello", "en"), (2, "42", None)], "lang string")
     alone = [(1, "en", 1.0, False), (2, "und", 0.0, True)]

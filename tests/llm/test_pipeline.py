@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gaugeworks.lineage import materialize
+from gaugeworks.lineage import materialize, shared_folder
 from gaugeworks.llm.corpus import DOCUMENT_COLUMNS, read_table
+from gaugeworks.llm.language import fit_language_model
 from tests.llm.support import CLASHING, prose
 from tests.llm.test_language import speak
-from tests.support.frames import records
+from tests.support.frames import records, tuples
 
 
-def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write_corpus):
+def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write_corpus, tmp_path):
     item = prose(90, 15)
     clean = {i: prose(i, 1500) if i % 2 else speak(5, i) for i in range(20)}
+    clean[19] = prose(19, 150_000)
     planted = {
         20: None,
         21: "12 345 !!!",
@@ -40,11 +46,28 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
     assert kept[25]["text"].endswith("password: [SECRET]") and kept[None]["lang"] == "bb"
 
-    encoded = records(corpus_pipeline.run(spark, folder))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    encoded = records(corpus_pipeline.run(spark, folder, str(tmp_path / "tokens")))
+    assert set(scratch.iterdir()) <= before
     assert len(encoded) == len(left) and {row["doc_id"] for row in encoded} == left
     assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in encoded)
     assert [row["doc_id"] for row in encoded if "secret</w>" in row["decoded"]] == [25]
 
 
+def test_an_unlabelled_corpus_does_not_vanish(spark, write_corpus):
+    texts = [prose(1, 30), speak(5, 1), None, "12 345"]
+    folder = write_corpus(documents=[(id, text, None, None, 0) for id, text in enumerate(texts)])
+    docs = read_table(spark, folder, "documents")
+    with pytest.warns(UserWarning, match="No document has a lang"):
+        kept = corpus_pipeline.keep_identified_languages(spark, docs, folder)
+    assert tuples(kept, "doc_id", "lang") == [(0, None), (1, None)]
+
+    model = fit_language_model(kept.withColumn("lang", F.col("doc_id").cast("string")))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, folder, model)
+    assert tuples(kept, "doc_id", "lang") == [(0, "0"), (1, "1")]
+
+
+@pytest.mark.filterwarnings("ignore:No document has a lang")
 def test_an_empty_corpus_gives_no_rows(spark, write_corpus):
     assert records(corpus_pipeline.run(spark, write_corpus())) == []

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
+import re
+from hashlib import sha256
 
 import pytest
 
-from gaugeworks.llm.secret_scan import SecretScanner, bootstrap_samples
+from gaugeworks.llm.queries import secret_findings
+from gaugeworks.llm.secret_scan import SecretScanner, _transitions, bootstrap_samples
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support.frames import frame, records, tuples
 
@@ -70,6 +74,46 @@ def test_the_labels_decide_what_is_random(spark):
     assert SecretScanner.fit(samples.where("is_secret")).find(text) == [("hex", 34, 58)]
 
 
+def test_log_ratios_equal_counting_the_transitions_by_hand(spark):
+    samples = {True: ["a7Z7", "7a7aZ", "Z"], False: ["abab", "baba_b", "aab", "aab"]}
+    rows = [(sample, is_secret) for is_secret, own in samples.items() for sample in own]
+    scanner = SecretScanner.fit(frame(spark, "sample string, is_secret boolean", rows))
+
+    def chance(gram: str, is_secret: bool) -> float:
+        if not gram:
+            return 1 / 67
+        seen = [f"  {s}"[: i + 3][-len(gram) :] for s in samples[is_secret] for i in range(len(s))]
+        n_state = sum(other[:-1] == gram[:-1] for other in seen)
+        return (seen.count(gram) + 20 * chance(gram[1:], is_secret)) / (n_state + 20)
+
+    for token in ("a7Z7ab", "b_baQ/"):
+        grams = [f"  {token}"[i : i + 3] for i in range(len(token))]
+        expected = [math.log(chance(gram, True) / chance(gram, False)) for gram in grams]
+        assert scanner.log_ratios[_transitions(token.encode())] == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_query_lists_the_patterns_spans_and_a_key_that_none_finds(spark, write_corpus):
+    def by_patterns(text: str) -> list[tuple]:
+        names = "password|passwd|secret|token|api_key|apikey"
+        assigned = re.finditer(f"(?:{names})['\"]? *[:=] *['\"]?([a-z0-9+/_.=-]+)", text.lower())
+        matches = (assigned, re.finditer("(AKIA[A-Z0-9]+)", text), re.finditer("([0-9a-f]+)", text))
+        spans = [(m.start(1), kind, m.end(1)) for kind, own in enumerate(matches) for m in own]
+        return sorted(span for span in spans if span[2] - span[0] >= (6, 20, 24)[span[1]])
+
+    chance, kinds = random.Random(3), ("assign", "access", "hex")
+    parts = [HEX, HEX[:12], ACCESS, ACCESS[:12], "Token=", "API_key", "passwd' :", *" =\"é🙂\n"]
+    texts = [prose(i, 60) + "".join(chance.choices(parts, k=12)) for i in range(300)]
+    texts.append(f"the key is {RANDOM}")
+    folder = write_corpus(documents=[(id, text, None, None, 0) for id, text in enumerate(texts)])
+    found = tuples(secret_findings(spark, folder))
+    for (_, *counts, digest, spans), text in zip(found, texts, strict=True):
+        listed = [f"{kinds[kind]}:{start}:{end}" for start, kind, end in by_patterns(text)]
+        assert counts == [sum(span.startswith(kind) for span in listed) for kind in kinds]
+        assert digest == sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in spans.split(",") if span.startswith(kinds)] == listed
+    assert found[-1][-1] == "random:11:43"
+
+
 def test_whole_texts_are_scanned_and_clean_ones_left_alone(spark, scanner):
     long = prose(1, 100_000)
     leaky = f'{long} token = "{HEX}Z" and {RANDOM}'
