@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.bpe import BytePairCodec
 from gaugeworks.llm.corpus import read_table
 from gaugeworks.llm.decontamination import contamination
+from gaugeworks.llm.hard_negatives import HardNegativeMiner, is_hundredth
 from gaugeworks.llm.kneser_ney import KneserNey
 from gaugeworks.llm.language import fit_language_model
+from gaugeworks.llm.phrases import PhraseMiner
 from gaugeworks.llm.quality import classify_quality, trusted_documents
 from gaugeworks.llm.secret_scan import PATTERNS, SecretScanner, bootstrap_samples
 from gaugeworks.llm.simhash import near_duplicate_groups
 from gaugeworks.llm.site_templates import extract_main_text
 from gaugeworks.llm.substrings import SubstringDeduplicator
 from gaugeworks.llm.token_counts import WordPieceCounter
+from gaugeworks.llm.toxicity import ToxicityTrainer, labelled_sample
 from gaugeworks.llm.vocabularies import (
     BPE_FILE,
     WORD_PIECE_FILE,
@@ -111,3 +114,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the others."""
     kept = SubstringDeduplicator().remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times."""
+    return PhraseMiner().collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang", "rank", "phrase", "count a", "left_count l", "right_count r", "n_words n", "score"
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the fifth marked ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = ToxicityTrainer().fit(labelled_sample(docs, labels.where(~held_out)))
+    return model.score(docs.withColumn("held_out", held_out), carry=("doc_id", "held_out"))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, five positives with five hard negatives each."""
+    return HardNegativeMiner().mine(read_table(spark, data_dir, "embeddings"), is_hundredth)

@@ -69,9 +69,9 @@ def components(nodes: Iterable, links: Iterable[Sequence]) -> dict:
 
 
 def run_corpus_sql(folder: Path, sql: str) -> list[dict]:
-    """Run DuckDB SQL on the documents and the benchmark of a corpus folder."""
+    """Run DuckDB SQL on the tables of a corpus folder."""
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in folder.glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -32,7 +32,7 @@ def docs(sample):
     return {row["doc_id"]: row for row in pq.read_table(sample / "documents.parquet").to_pylist()}
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.repeated_passages])
+@pytest.mark.parametrize("query", [q for q in QUERIES if plain_sql.has_statement(q.__name__)])
 def test_a_query_matches_its_sql(spark, sample, query):
     expected = run_corpus_sql(sample, plain_sql.statement(query.__name__))
     assert_same_rows(query(spark, str(sample)), expected)
@@ -64,6 +64,17 @@ def test_held_out_documents_get_their_language(spark, sample, docs):
     assert mean(lang == docs[id]["lang"] for id, lang in held_out.items()) >= 0.97
 
 
+def test_held_out_documents_get_their_toxicity(spark, data_root):
+    labels = pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()
+    found = records(queries.document_toxicity(spark, str(data_root / "sf0.1")))
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
+    assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in found)
+    predicted = {row["doc_id"]: row["predicted"] for row in found if row["held_out"]}
+    held_out = [(r["toxic"], predicted[r["doc_id"]]) for r in labels if r["doc_id"] in predicted]
+    assert mean(guess for toxic, guess in held_out if toxic) >= 0.9
+    assert mean(guess for toxic, guess in held_out if not toxic) <= 0.04
+
+
 def test_secret_findings_list_their_spans(spark, sample, docs):
     found = records(queries.secret_findings(spark, str(sample)))
     assert len(found) == len(docs) and all(any(r[n] for r in found) for n in ("n_hex", "n_assign"))
