@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An ingestion run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An executor and its Python worker each hold a batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
