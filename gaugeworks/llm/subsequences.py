@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ import numpy as np
 from gaugeworks.llm.blocks import offsets_of, owners_of, slices_of
 from gaugeworks.llm.words import scramble
 
-_LETTERS_PER_SLICE = 8192
+_LETTERS_PER_SLICE = 2048
 # A subsequence is known by so many bits of its hash; the others of 64 number a slice's words.
 _HASH_BITS = 48
 
@@ -63,26 +64,26 @@ class Landmarks:
         self.kernel, self.words = kernel, list(words)
         numbers, subsequences, weights = kernel.spectra(self.words)
         order = np.argsort(subsequences)
-        self._subsequences, sizes = np.unique(subsequences, return_counts=True)
-        self._bounds, self._numbers = offsets_of(sizes), numbers[order]
-        self._weights = weights[order]
+        # A last entry that is above every hash ends all searches.
+        entries = np.append(subsequences, np.uint64(2**_HASH_BITS))
+        self._subsequences, self._sizes = np.unique(entries, return_counts=True)
+        self._firsts = offsets_of(self._sizes)
+        self._numbers, self._weights = numbers[order], weights[order]
 
     def likeness(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel of the words with each landmark, as bounded slices of the matrix's rows."""
         sizes, width = np.array([len(word) + 2 for word in words], np.int64), len(self.words)
         for part in slices_of(sizes, _LETTERS_PER_SLICE):
             numbers, subsequences, weights = self.kernel.spectra(words[part])
-            first, stop = (
-                self._bounds[np.searchsorted(self._subsequences, subsequences, side)]
-                for side in ("left", "right")
-            )
-            counts = stop - first
-            shared = np.repeat(stop - np.cumsum(counts), counts) + np.arange(counts.sum())
+            places = np.searchsorted(self._subsequences, subsequences)
+            counts = self._sizes[places] * (self._subsequences[places] == subsequences)
+            shifts = self._firsts[places] - offsets_of(counts)[:-1]
+            shared = np.repeat(shifts, counts) + np.arange(counts.sum())
             cells = np.repeat(numbers * width, counts) + self._numbers[shared]
             products = np.repeat(weights, counts) * self._weights[shared]
             height = part.stop - part.start
             cosines = np.bincount(cells, products, height * width).astype(np.float32)
-            yield np.prod([cosines] * self.kernel.power, axis=0).reshape(height, width)
+            yield reduce(np.multiply, [cosines] * self.kernel.power).reshape(height, width)
 
     def weigh(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """For each word, the sum of its kernel with each landmark times that one's coefficient."""

@@ -31,7 +31,7 @@ _GAPPED = re.compile(
     rf"(?<!{_LETTER}){_LETTER}(?:(?: {_LETTER}\b){{2,}}|{_LETTER}*+(?:(?:[^\w\s]|_){_LETTER}++)+)"
 )
 _MAX_SENTENCE_WORDS = 40
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_NEWTON_STEPS = 50
 
 Sentence = Sequence[str]
@@ -76,9 +76,11 @@ class ToxicityModel:
         boundary, from which ``predicted`` is 1 and ``evidence`` is that sentence's heaviest word.
         A text that is null or has no words scores like an empty sentence. Every row gives a row.
         """
-        weight: dict[str, float] = {}
+        # A worker keeps its copy of a broadcast from task to task, and with it the words' weights.
+        remembered = docs.sparkSession.sparkContext.broadcast({})
 
         def judge(sentences: list[Sentence]) -> tuple[float, int, str | None]:
+            weight = remembered.value
             sums = [sum(map(weight.get, sentence)) for sentence in sentences]
             score = float(1 + np.tanh(self.bias + max(sums, default=0))) / 2
             worst = sentences[np.argmax(sums)] if sums and score >= 0.5 else ()
@@ -86,6 +88,7 @@ class ToxicityModel:
 
         def judge_all(block: Block) -> list:
             texts = [[*sentences_of(text)] for text in block.strings()]
+            weight = remembered.value
             if len(weight) > _MAX_REMEMBERED_WORDS:
                 weight.clear()
             new = [*set(chain.from_iterable(chain.from_iterable(texts))).difference(weight)]
