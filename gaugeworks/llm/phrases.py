@@ -15,6 +15,7 @@ part two neighbours, so the merge join needs neither a shuffle nor a sort.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.lineage import materialize, materialize_alone
+from gaugeworks.lineage import materialize, materialize_alone, temporary_folder
 from gaugeworks.llm.blocks import Block, lists_between, map_texts, owners_of
 from gaugeworks.llm.words import Words
 from gaugeworks.metrics import Metrics, observed
 from gaugeworks.operators.frames import union_all
-from gaugeworks.operators.groups import Groups
 from gaugeworks.operators.joins import attach
+from gaugeworks.operators.numbering import number_rows
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -76,32 +77,40 @@ class PhraseMiner:
         cuts = F.transform("left_counts", lambda left, i: _cut(i, left, F.get("right_counts", i)))
         scored = own.select("lang", "phrase", "count", "n_words", F.array_min(cuts).alias("cut"))
         scored = scored.select("*", "cut.*").drop("cut", "at")
-        order = [F.desc("score"), F.desc("count"), "phrase"]
-        ranked = Groups.of(scored, ["lang"], order).with_position("rank").rows
-        return ranked.where(F.col("rank") <= top)
+        # One sort across the cluster, since a window would put a whole language into one task.
+        order = ["lang", F.desc("score"), F.desc("count"), "phrase"]
+        ranked, _ = number_rows(scored, order, "rank")
+        before = ranked.groupBy("lang").agg((F.min("rank") - 1).alias("before"))
+        ranked = attach(ranked, before, ["lang"]).withColumn("rank", F.expr("rank - before"))
+        return ranked.where(F.col("rank") <= top).drop("before")
 
     def frequent_phrases(self, docs: DataFrame) -> DataFrame:
         """Every frequent ``phrase`` with its ``lang``, ``length``, ``count`` and ``n_words``.
 
         ``left_counts`` and ``right_counts`` are those of its two parts when it is cut after one
         word, two words and so on. ``longer_count`` is the highest count of a frequent phrase around
-        it, or 0. The occurrence relations are removed before this returns.
+        it, or 0. Each occurrence relation is removed as soon as the next is written.
         """
         return materialize_alone(docs.sparkSession, lambda: self._mine(docs))
 
     def _mine(self, docs: DataFrame) -> DataFrame:
-        words = relation = _persist(_word_occurrences(docs))
-        levels, keys = [], ["lang", "word"]
-        while True:
-            occurrences = relation.select("*", F.inline("occurrences")).drop("occurrences")
-            frequent, seen = self._frequent_groups(occurrences, keys)
-            levels.append(frequent)
-            if len(levels) == self.max_words or not seen.n_occurrences:
-                break
-            survivors = self._semi_join(occurrences, keys, frequent, seen)
-            relation, keys = _persist(survivors.mapInArrow(_merge_join, _PAIRS)), ["head", "tail"]
-        totals = words.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
-        return attach(_spelled_out(levels), totals, ["lang"])
+        spark, keys, levels = docs.sparkSession, ["lang", "word"], []
+        candidates = _word_occurrences(docs)
+        with ExitStack() as scratch:
+            while True:
+                with scratch.pop_all():
+                    folder = scratch.enter_context(temporary_folder(spark))
+                    candidates.write.parquet(folder, compression="zstd")
+                relation = spark.read.schema(candidates.schema).parquet(folder)
+                if not levels:
+                    totals = materialize(relation.groupBy("lang").agg(F.sum("n").alias("n_words")))
+                occurrences = relation.select("*", F.inline("occurrences")).drop("occurrences")
+                frequent, seen = self._frequent_groups(occurrences, keys)
+                levels.append(frequent)
+                if len(levels) == self.max_words or not seen.n_occurrences:
+                    return attach(_spelled_out(levels), totals, ["lang"])
+                survivors = self._semi_join(occurrences, keys, frequent, seen)
+                candidates, keys = survivors.mapInArrow(_merge_join, _PAIRS), ["head", "tail"]
 
     def _frequent_groups(
         self, occurrences: DataFrame, keys: Sequence[str]
@@ -110,8 +119,10 @@ class PhraseMiner:
         if "word" in keys:
             size += F.octet_length("lang") + F.octet_length("word")
         groups = occurrences.groupBy(*keys).count().where(F.col("count") >= self.min_count)
-        named = groups.withColumns({"id": F.monotonically_increasing_id(), "n_bytes": size})
-        return observed(named, materialize, n_occurrences=F.sum("count"), n_bytes=F.sum("n_bytes"))
+        totals = {"n_occurrences": F.sum("count"), "n_bytes": F.sum("n_bytes")}
+        frequent, seen = observed(groups.withColumn("n_bytes", size), materialize, **totals)
+        # The commonest groups get the smallest ids, which shrinks the next length's shuffle.
+        return materialize(number_rows(frequent, [F.desc("count"), *keys], "id")[0]), seen
 
     def _semi_join(
         self, occurrences: DataFrame, keys: Sequence[str], frequent: DataFrame, seen: Metrics
@@ -129,10 +140,6 @@ class PhraseMiner:
         return survivors.repartition("doc").sortWithinPartitions(*_PLACE)
 
 
-def _persist(relation: DataFrame) -> DataFrame:
-    return materialize(relation, compression="zstd")
-
-
 def _word_occurrences(docs: DataFrame) -> DataFrame:
     def locate(block: Block) -> list:
         data = block.data.lower()
@@ -150,7 +157,7 @@ def _word_occurrences(docs: DataFrame) -> DataFrame:
         return [np.diff(words.bounds), lists_between(found, words.bounds)]
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    located = map_texts(docs.select("text", lang), locate, f"n_words long, {_WORDS}", ["lang"])
+    located = map_texts(docs.select("text", lang), locate, f"n long, {_WORDS}", ["lang"])
     return located.withColumn("doc", F.monotonically_increasing_id())
 
 
