@@ -2,14 +2,14 @@
 
 After Houtsma and Swami, "Set-Oriented Mining for Association Rules" (1995). For each length:
 
-1. The occurrences of its candidates are persisted, sorted by document, piece and position.
-2. They are grouped and counted, and the frequent groups get an id.
-3. The occurrences are semi-joined with those groups.
-4. The survivors are merge-joined with themselves on the same piece and the adjacent position.
-   Each pair of ids, a ``head`` and a ``tail``, is a candidate that is one word longer.
-
-A relation stores each document's sorted occurrences in one row. No split of its files can then
-part two neighbours, so the merge join needs neither a shuffle nor a sort.
+1. The occurrences of its candidates are grouped and counted, and the frequent groups get an id.
+2. The occurrences are semi-joined with those groups.
+3. The survivors, sorted by document, piece and position, are merge-joined with themselves on the
+   same piece and the adjacent position, and persisted. Each joined pair of ids, a ``head`` and a
+   ``tail``, is a candidate that is one word longer.
+
+A relation stores each document's sorted pairs in one row, and pairs that overlap as one run of ids.
+No split of its files can then part two neighbours, so the merge join needs no shuffle and no sort.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize, materialize_alone, temporary_folder
-from gaugeworks.llm.blocks import Block, lists_between, map_texts, owners_of
-from gaugeworks.llm.words import Words
+from gaugeworks.llm.blocks import Block, lists_between, map_blocks, offsets_of, owners_of
+from gaugeworks.llm.words import Words, runs_of
 from gaugeworks.metrics import Metrics, observed
 from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.joins import attach
@@ -34,11 +34,11 @@ from gaugeworks.operators.numbering import number_rows
 UNKNOWN_LANGUAGE = "und"
 
 # What ends a piece of text, and a word within a piece.
-_PIECE_ENDS = b".,;:!?\n\v\f\r"
+_ENDS_PIECE = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
 _WORD = r"[^.,;:!?\x0A-\x0D\x20\x09]+"
 
-_WORDS = "occurrences array<struct<piece: int, position: int, word: binary>>"
-_PAIRS = "doc long, occurrences array<struct<piece: int, position: int, head: long, tail: long>>"
+_WORDS = "doc long, lang string, piece int, position int, word binary"
+_RUNS = "doc long, runs array<struct<piece: int, start: int, ids: array<long>>>"
 _PLACE = ("doc", "piece", "position")
 _BYTES_PER_GROUP = 48
 
@@ -95,22 +95,22 @@ class PhraseMiner:
 
     def _mine(self, docs: DataFrame) -> DataFrame:
         spark, keys, levels = docs.sparkSession, ["lang", "word"], []
-        candidates = _word_occurrences(docs)
+        lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+        texts = docs.select("text", lang, F.monotonically_increasing_id().alias("doc"))
+        occurrences = map_blocks(texts, _locate_words, _WORDS, ["doc", "lang"])
         with ExitStack() as scratch:
             while True:
-                with scratch.pop_all():
-                    folder = scratch.enter_context(temporary_folder(spark))
-                    candidates.write.parquet(folder, compression="zstd")
-                relation = spark.read.schema(candidates.schema).parquet(folder)
-                if not levels:
-                    totals = materialize(relation.groupBy("lang").agg(F.sum("n").alias("n_words")))
-                occurrences = relation.select("*", F.inline("occurrences")).drop("occurrences")
                 frequent, seen = self._frequent_groups(occurrences, keys)
                 levels.append(frequent)
                 if len(levels) == self.max_words or not seen.n_occurrences:
-                    return attach(_spelled_out(levels), totals, ["lang"])
+                    return attach(_spelled_out(levels), _words_per_language(texts), ["lang"])
                 survivors = self._semi_join(occurrences, keys, frequent, seen)
-                candidates, keys = survivors.mapInArrow(_merge_join, _PAIRS), ["head", "tail"]
+                relation = survivors.mapInArrow(_merge_join, _RUNS)
+                with scratch.pop_all():
+                    folder = scratch.enter_context(temporary_folder(spark))
+                    relation.write.parquet(folder, compression="zstd")
+                occurrences = _pairs(spark.read.schema(_RUNS).parquet(folder))
+                keys = ["head", "tail"]
 
     def _frequent_groups(
         self, occurrences: DataFrame, keys: Sequence[str]
@@ -131,6 +131,9 @@ class PhraseMiner:
         ids = frequent.select(*keys, "id")
         if seen.n_bytes <= self.max_broadcast_bytes:
             return occurrences.join(F.broadcast(ids), keys).select(*_PLACE, "id")
+        if "word" in keys:
+            # The documents' numbers must be the same in both joins.
+            occurrences = materialize(occurrences, compression="zstd")
         # A group is hot if its share of the occurrences exceeds its share of the broadcast, so the
         # hot ones fit. No other group has enough occurrences to skew the shuffle.
         is_hot = F.col("count") / seen.n_occurrences * self.max_broadcast_bytes >= F.col("n_bytes")
@@ -140,38 +143,48 @@ class PhraseMiner:
         return survivors.repartition("doc").sortWithinPartitions(*_PLACE)
 
 
-def _word_occurrences(docs: DataFrame) -> DataFrame:
-    def locate(block: Block) -> list:
-        data = block.data.lower()
-        words = Words.find(data, block.bounds, _WORD)
-        owners, numbers = owners_of(words.bounds), np.arange(len(words.starts))
-        ends = np.flatnonzero(np.isin(np.frombuffer(data, np.uint8), list(_PIECE_ENDS)))
-        piece = np.searchsorted(ends, words.starts) - np.searchsorted(ends, block.bounds)[owners]
-        is_first = (np.diff(piece, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
-        position = numbers - np.maximum.accumulate(numbers * is_first)
-        edges = np.append(np.column_stack([words.starts, words.stops]), len(data))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        word = words_and_gaps.take(2 * numbers).cast(pa.binary())
-        found = _structs(piece=np.int32(piece), position=np.int32(position), word=word)
-        return [np.diff(words.bounds), lists_between(found, words.bounds)]
+def _locate_words(block: Block) -> list:
+    data = block.data.lower()
+    words = Words.find(data, block.bounds, _WORD)
+    owners, numbers = owners_of(words.bounds), np.arange(len(words.starts))
+    ends = np.flatnonzero(np.frombuffer(data.translate(_ENDS_PIECE), bool))
+    piece = np.searchsorted(ends, words.starts) - np.searchsorted(ends, block.bounds)[owners]
+    is_first = (np.diff(piece, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    position = numbers - np.maximum.accumulate(numbers * is_first)
+    edges = np.append(np.column_stack([words.starts, words.stops]), len(data))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    word = words_and_gaps.take(2 * numbers).cast(pa.binary())
+    return [*block.rows.take(owners).columns, piece, position, word]
+
+
+def _words_per_language(texts: DataFrame) -> DataFrame:
+    def count(block: Block) -> list:
+        return [block.rows["lang"], np.diff(Words.find(block.data, block.bounds, _WORD).bounds)]
 
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    located = map_texts(docs.select("text", lang), locate, f"n long, {_WORDS}", ["lang"])
-    return located.withColumn("doc", F.monotonically_increasing_id())
+    counts = map_blocks(texts, count, "lang string, n long", ["lang"])
+    return counts.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
 
 def _merge_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places are sorted and unique, so an occurrence's partner can only be the very next one."""
     for rows in _whole_documents(batches):
         doc, piece, position, ids = (column.to_numpy() for column in rows.columns)
-        same_piece = (np.diff(doc) == 0) & (np.diff(piece) == 0)
-        left = np.flatnonzero(same_piece & (np.diff(position) == 1))
-        head, tail = ids[left], ids[left + 1]
-        pairs = _structs(piece=piece[left], position=position[left], head=head, tail=tail)
-        firsts = np.flatnonzero(np.diff(doc[left], prepend=-1))
-        occurrences = lists_between(pairs, np.append(firsts, len(left)))
-        yield pa.record_batch({"doc": doc[left][firsts], "occurrences": occurrences})
+        has_partner = (np.diff(doc) == 0) & (np.diff(piece) == 0) & (np.diff(position) == 1)
+        firsts, lasts = runs_of(has_partner)
+        joined = ids[np.append(has_partner, False) | np.append(False, has_partner)]
+        chained = lists_between(joined, offsets_of(lasts - firsts + 1))
+        runs = _structs(piece=piece[firsts], start=position[firsts], ids=chained)
+        opens = np.flatnonzero(np.diff(doc[firsts], prepend=-1))
+        by_doc = lists_between(runs, np.append(opens, len(firsts)))
+        yield pa.record_batch({"doc": doc[firsts][opens], "runs": by_doc})
+
+
+def _pairs(relation: DataFrame) -> DataFrame:
+    runs = relation.select("doc", F.inline("runs"))
+    sides = (F.slice("ids", n, F.size("ids") - 1).alias(s) for n, s in ((1, "head"), (2, "tail")))
+    pairs = runs.select("doc", "piece", "start", F.posexplode(F.arrays_zip(*sides)))
+    return pairs.selectExpr("doc", "piece", "start + pos AS position", "col.*")
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
