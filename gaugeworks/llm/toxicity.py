@@ -24,8 +24,9 @@ from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.operators.joins import attach, broadcast_if_small
 
 _LETTER = r"[^\W_]"
-_SENTENCE_END = re.compile(r"[.!?]\s|[\r\n]")
-_WORD = re.compile(_LETTER + "{1,64}")
+_SENTENCE_END = re.compile(r"[.!?\r\n](?:(?<=[\r\n])|\s)")
+_MAX_WORD_LETTERS = 64
+_WORD = re.compile(f"{_LETTER}{{1,{_MAX_WORD_LETTERS}}}")
 # A word that is spelled out with blanks, or broken up by marks.
 _GAPPED = re.compile(
     rf"(?<!{_LETTER}){_LETTER}(?:(?: {_LETTER}\b){{2,}}|{_LETTER}*+(?:(?:[^\w\s]|_){_LETTER}++)+)"
@@ -43,9 +44,7 @@ def sentences_of(text: str) -> Iterator[list[str]]:
     Overlong words and sentences are cut into several, so that nothing in them is drowned out.
     """
     for sentence in _SENTENCE_END.split(text.lower()):
-        words = _WORD.findall(sentence)
-        for gapped in _GAPPED.findall(sentence):
-            words += _WORD.findall("".join(_WORD.findall(gapped)))
+        words = _plain_words(sentence) or _words(sentence)
         for start in range(0, len(words), _MAX_SENTENCE_WORDS):
             yield list(dict.fromkeys(words[start : start + _MAX_SENTENCE_WORDS]))
 
@@ -206,6 +205,19 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
     return model[1:], float(model[0] - 1)
 
 
+def _words(sentence: str) -> list[str]:
+    closed_up = ("".join(_WORD.findall(gapped)) for gapped in _GAPPED.findall(sentence))
+    return _WORD.findall(" ".join([sentence, *closed_up]))
+
+
+def _plain_words(sentence: str) -> list[str] | None:
+    """The same several times faster, for a sentence that is sure to have no gapped or long word."""
+    words = sentence.replace(", ", " ").split()
+    sizes = [*map(len, words)]
+    is_plain = "".join(words).isalnum() and sizes.count(1) < 3 and max(sizes) <= _MAX_WORD_LETTERS
+    return words if is_plain else None
+
+
 def _features(sentences: list[Sentence], landmarks: Landmarks, mapping: np.ndarray) -> np.ndarray:
     sizes = np.array([*map(len, sentences)])
     features = np.empty((len(sentences), mapping.shape[1]), np.float32)

@@ -9,11 +9,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gaugeworks.llm.subsequences import Landmarks, SubsequenceKernel
 from gaugeworks.llm.toxicity import (
     ToxicityModel,
     ToxicityTrainer,
+    _plain_words,
+    _words,
     fit_svm,
     labelled_sample,
     sentences_of,
@@ -72,6 +76,12 @@ def test_the_kernel_equals_enumerating_subsequences(kernel):
     assert np.allclose(features @ features[:12].T, expected, atol=1e-4)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from([*"aé7²_-,\t   ", ", ", "word", "x" * 40]), max_size=9))
+def test_the_quick_way_to_find_words_agrees_with_the_patterns(parts):
+    assert _plain_words("".join(parts)) in (None, _words("".join(parts)))
+
+
 def test_the_machine_is_solved_to_its_optimum():
     chance = np.random.default_rng(2)
     features, costs = chance.normal(size=(300, 6)), chance.uniform(0.1, 3, 300)
