@@ -9,7 +9,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster or tidier.
+# No job needs these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # An executor and its Python worker each hold a batch several times over, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    # With ICU, each executor's first `lower` or `upper` stalls its tasks for seconds. The JVM's own
+    # case tables serve as well, except for letters newer than its version of Unicode.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
