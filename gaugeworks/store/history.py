@@ -2,7 +2,8 @@
 
 Three sieves work one after another, and none of them shuffles the store. Folders are pruned by
 month and shard, row groups by filters on sensor and time, and the remaining rows by the wanted
-ranges themselves or, if those are too many to broadcast, by a Bloom filter of their months.
+ranges themselves or, if those are too many to broadcast, by a Bloom filter of their months. More
+months than one filter holds are screened in several passes, each over some of the shards.
 """
 
 from __future__ import annotations
@@ -21,16 +22,21 @@ from gaugeworks.functions.times import (
     utc_month,
     utc_month_start,
 )
-from gaugeworks.lineage import checkpoint
+from gaugeworks.lineage import checkpoint, materialize
 from gaugeworks.metrics import Metrics, observed
-from gaugeworks.operators.bloom import BloomFilter, blocks_for
+from gaugeworks.operators.bloom import KEYS_PER_BLOCK, BloomFilter, blocks_for
+from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 from gaugeworks.operators.ranges import Range, in_ranges
 from gaugeworks.session import run_together
 from gaugeworks.store import shards
 
 MAX_RANGES_SETTING = "spark.gaugeworks.maxBroadcastRanges"
+MAX_FILTER_KEYS_SETTING = "spark.gaugeworks.maxFilterKeys"
 
+# Powers of two, so that a shard of a wider fan-out belongs to one pass. Narrower shards are read by
+# several, which beyond the last number would cost more than the shuffle that it spares.
+_PASSES = (1, 2, 4, 8, 16)
 _MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 # So many sensors that reach furthest in time are named in the scan's filter, step by step.
 _STRAY_STEPS = (0, 1, 4, 16, 64, 256, 1024)
@@ -66,17 +72,29 @@ class SensorRanges:
         limit = self.table.sparkSession.conf.get(MAX_RANGES_SETTING, str(MAX_BROADCAST_ROWS))
         return self.n_ranges <= int(limit)
 
+    @property
+    def n_passes(self) -> int:
+        """Among how many Bloom filters the sensors are dealt out, so that none is overfull."""
+        default = str(MAX_BROADCAST_ROWS * KEYS_PER_BLOCK)
+        limit = int(self.table.sparkSession.conf.get(MAX_FILTER_KEYS_SETTING, default))
+        return next((n for n in _PASSES if self.n_slots <= n * limit), _PASSES[-1])
+
     def screen(self, store: DataFrame) -> DataFrame:
         """All wanted rows of ``store`` and few others, found without shuffling it."""
         if not self.n_ranges:
             return store.limit(0)
         wanted = shards.sensor_slots(self.table)
-        near = shards.in_shards_of(store.where(F.col("tag_id").between(*self.tag_range)), wanted)
+        store = store.where(F.col("tag_id").between(*self.tag_range))
         if self.fit_broadcast:
+            near = shards.in_shards_of(store, wanted)
             return _within(near, F.broadcast(self.table)).select(*store.columns)
-        tag_id = F.col("tag_id").try_cast(store.schema["tag_id"].dataType)
-        sieve = BloomFilter.of(wanted, [tag_id, "slot"], blocks_for(self.n_slots))
-        return sieve.screen(near, ["tag_id", shards.slot_of("ts")]).select(*store.columns)
+        if (n_passes := self.n_passes) == 1:
+            return _sieved(store, wanted, self.n_slots)
+        # Each pass is written down before the next starts, so no task needs two filters.
+        return union_all(
+            materialize(_sieved(store.where(own), wanted.where(own), self.n_slots // n_passes + 1))
+            for own in (shards.bucket_of(F.lit(n_passes)) == number for number in range(n_passes))
+        )
 
     def select(self, store: DataFrame) -> DataFrame:
         """Exactly the wanted rows of ``store``. Only screened ones are ever shuffled."""
@@ -167,6 +185,14 @@ def _asks() -> Column:
     return F.isnotnull("tag_id") & F.isnotnull("first")
 
 
+def _sieved(store: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows of the wanted sensors' shards that pass a filter of their wanted months."""
+    tag_id = F.col("tag_id").try_cast(store.schema["tag_id"].dataType)
+    sieve = BloomFilter.of(wanted, [tag_id, "slot"], blocks_for(n_wanted))
+    near = shards.in_shards_of(store, wanted)
+    return sieve.screen(near, ["tag_id", shards.slot_of("ts")]).select(*store.columns)
+
+
 def _within(store: DataFrame, ranges: DataFrame) -> DataFrame:
     wanted = ranges.selectExpr("tag_id AS _tag_id", "first AS _first", "last AS _last")
     is_wanted = F.expr("tag_id = _tag_id AND ts BETWEEN _first AND _last")

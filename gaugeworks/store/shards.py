@@ -38,6 +38,11 @@ def fan_out_for(spark: SparkSession, n_readings: int) -> int:
     return max((fan_out for fan_out in FAN_OUTS if fan_out * least <= n_readings), default=1)
 
 
+def bucket_of(fan_out: Column) -> Column:
+    """Which of ``fan_out`` buckets a row's sensor falls into, from 0."""
+    return F.pmod(F.xxhash64(F.col("tag_id").cast("long")), fan_out)
+
+
 def slot_of(ts: str) -> Column:
     """The place of a time's month on the ring."""
     return F.pmod(_month_number(ts), F.lit(N_SLOTS))
@@ -73,8 +78,7 @@ def in_shards_of(store: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _shard(slot: Column, fan_out: Column) -> Column:
     """The buckets of a fan-out are numbered from it upwards, so no two fan-outs share a number."""
-    bucket = fan_out + F.pmod(F.xxhash64(F.col("tag_id").cast("long")), fan_out)
-    return (slot * _SHARDS_PER_SLOT + bucket).cast("int")
+    return (slot * _SHARDS_PER_SLOT + fan_out + bucket_of(fan_out)).cast("int")
 
 
 def _month_number(ts: str) -> Column:

@@ -9,8 +9,10 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame
 
+from gaugeworks.lineage import materialize
+from gaugeworks.operators import bloom
 from gaugeworks.quality.faults import already_stored
-from gaugeworks.store import tables
+from gaugeworks.store import history, tables
 from gaugeworks.store.history import MAX_RANGES_SETTING, Footprint, stored_in_ranges
 from gaugeworks.store.readings import store_readings
 from gaugeworks.store.shards import SHARD_ROWS_SETTING
@@ -30,11 +32,18 @@ STORED = [
 RESENT = [(tag, datetime(2024, N_MONTHS, 20)) for tag in range(N_TAGS)]
 RESENT.append((7, datetime(1970, 1, 1)))
 
+NO_BROADCAST = {MAX_RANGES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SIEVES = {
+    "broadcast ranges": {},
+    "bloom filter": NO_BROADCAST,
+    "several filters": {**NO_BROADCAST, history.MAX_FILTER_KEYS_SETTING: "1"},
+}
+
 
 @pytest.fixture(params=["broadcast ranges", "bloom filter"])
-def either_sieve(request, spark) -> Iterator[None]:
-    beyond = {MAX_RANGES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, beyond if request.param == "bloom filter" else {}):
+def either_sieve(request, spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(history, "_PASSES", (1, 2))
+    with settings(spark, SIEVES[request.param]):
         yield
 
 
@@ -73,6 +82,27 @@ def test_the_history_of_other_sensors_and_months_is_not_shuffled(spark, sharded,
     assert len(sent) <= metric_total(found, "shuffleRecordsWritten", "min") < 1.1 * len(sent)
 
 
+def test_more_months_than_a_filter_holds_are_screened_in_passes(spark, sharded, monkeypatch):
+    wanted = [(tag, ts) for tag, ts in STORED if (tag + ts.month) % 3 == 0]
+    footprint, store = Footprint.of(frame(spark, KEY, wanted)), sharded.read(tables.READINGS)
+    files_by_pass = []
+
+    def write_pass(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        files_by_pass.append(metric_total(rows, "numFiles", "value"))
+        return materialize(rows)
+
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_ROWS", 7)
+    monkeypatch.setattr(history, "materialize", write_pass)
+    with settings(spark, {MAX_RANGES_SETTING: "0"}):
+        assert footprint.narrow(store).count() > 1.3 * len(wanted)
+        with settings(spark, {history.MAX_FILTER_KEYS_SETTING: str(7 * bloom.KEYS_PER_BLOCK)}):
+            near = tuples(footprint.narrow(store), "tag_id", "ts")
+    assert set(wanted) <= set(near) and len(near) < 1.02 * len(wanted)
+    assert files_by_pass == [len(store.inputFiles()) // 4] * 4
+
+
+@pytest.mark.parametrize("either_sieve", SIEVES, indirect=True)
 def test_ranges_over_mixed_fan_outs_equal_brute_force(spark, tmp_path, either_sieve):
     rnd = Random(3)
     starts = [datetime(year, 1, 31, 23, 59) for year in (1600, 1969, 2014, 2024, 2024, 2024, 9999)]
