@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import measure
 from gaugeworks.operators.joins import MAX_BROADCAST_ROWS
 
 # A filter passes 0.06% of the other keys at the first load, and 3% at the second.
@@ -47,6 +48,19 @@ class BloomFilter:
         return self.mark(rows, keys, "_passes").where("_passes").drop("_passes")
 
 
+def likely_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share their keys with one of ``others``, nulls included, and a few more.
+
+    ``rows`` are not shuffled. ``others`` are read twice, and must have the same keys both times.
+    """
+    n_others = measure(others, n_rows=F.count("*")).n_rows
+    if not n_others:
+        return rows.limit(0)
+    # Equal numbers of different types would hash differently.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return BloomFilter.of(others, typed, blocks_for(n_others)).screen(rows, keys)
+
+
 def blocks_for(n_keys: int) -> int:
     """The size of a filter for so many keys, but never more than can be broadcast."""
     return min(math.ceil(n_keys / KEYS_PER_BLOCK), MAX_BROADCAST_ROWS)

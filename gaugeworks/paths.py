@@ -29,3 +29,9 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     """A path with its scheme, spelled as Spark's file listings spell it."""
     file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
+
+
+def size_on_disk(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path; 0 if there is none."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0

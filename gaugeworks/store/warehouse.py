@@ -9,7 +9,7 @@ when its table is read.
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import Catalog
 from gaugeworks.metrics import measure
+from gaugeworks.operators.bloom import likely_partners
 from gaugeworks.operators.frames import conform, empty_frame
 from gaugeworks.operators.joins import attach
-from gaugeworks.paths import has_match, path_exists
+from gaugeworks.paths import has_match, path_exists, size_on_disk
 from gaugeworks.store.history import Footprint
 from gaugeworks.store.tables import CATALOG, WITHDRAWALS, Table
 
 # Deployment stages: development, test, acceptance and production.
 ENVIRONMENTS = ("dev", "test", "hom", "prod")
 
+LONG_LEDGER_SETTING = "spark.gaugeworks.longLedgerBytes"
+DEFAULT_LONG_LEDGER_BYTES = 2**26
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -103,15 +107,26 @@ class Warehouse:
         """Append the rows whose key the table does not hold yet."""
         self.append(table, self.missing_from(table, rows))
 
-    def missing_from(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
+    def missing_from(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The rows whose ``key``, by default the table's own, the table does not hold yet.
+
+        What is shuffled grows with the rows and not with the table's past: a serial key skips the
+        old files, and a long table without one is screened by a Bloom filter of the rows' keys.
+        """
         if table not in self.inherited and not self.has_written(table):
             return rows
-        keys = self.read(table).select(*table.key)
-        if table.serial:
+        key = key or table.key
+        keys = self.read(table).select(*key)
+        if table.serial in key:
             least = measure(rows, least=F.min(table.serial)).least
             keys = keys.where((F.col(table.serial) >= F.lit(least)) | F.isnull(table.serial))
-        return attach(rows, keys, table.key, "left_anti")
+        elif self._is_long(table):
+            keys = likely_partners(keys, rows, key)
+        return attach(rows, keys, key, "left_anti")
+
+    def _is_long(self, table: Table) -> bool:
+        limit = self.spark.conf.get(LONG_LEDGER_SETTING, str(DEFAULT_LONG_LEDGER_BYTES))
+        return size_on_disk(self.spark, self.path(table.name)) > int(limit)
 
     def _without_withdrawn(self, table: Table, rows: DataFrame) -> DataFrame:
         if not table.version_key or not self.has_written(WITHDRAWALS):

@@ -147,8 +147,7 @@ def _open_notices(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     notice = F.struct("message_id", "published_at", "tenant", "filename", "file_path")
     notices = decoded.where(F.col("kind") == messages.NOTICE).groupBy("job_id")
     firsts = notices.agg(F.min("message_id").alias("arrival"), F.min(notice).alias("notice"))
-    finished = warehouse.read(tables.JOB_RESULTS).select("job_id")
-    return materialize(firsts.join(finished, "job_id", "left_anti"))
+    return materialize(warehouse.missing_from(tables.JOB_RESULTS, firsts, ["job_id"]))
 
 
 def _rejected(notices: DataFrame, files: DataFrame, tenants: Tenants) -> DataFrame:
