@@ -16,14 +16,15 @@ from gaugeworks.lineage import materialize
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.paths import qualified_path
 from gaugeworks.plans.bulk_load import FAILED_CHUNK, LOADED
+from gaugeworks.sources import landing, tree
 from gaugeworks.store.readings import restore_readings
 from gaugeworks.store.tables import CHUNK_FILES
 from gaugeworks.store.warehouse import Warehouse
 
 REQUIRED_COLUMNS = ("reading_id", "timestamp", "value", *ID_COLUMNS)
 
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
-_FILE = ("file", "digest", "segment")
+_VERSION = ("file", "size_bytes", "modified_at")
+_FILE = (*_VERSION, "digest", "segment")
 _COUNTS = ("n_loaded", "n_dropped")
 # A record ends at a line break outside quotes.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
@@ -38,30 +39,37 @@ def load_chunk_files(folder: str, warehouse: Warehouse) -> DataFrame:
 
     A file is read by its own header. Lines without a ``tag_id`` are dropped. A file fails if it
     lacks a segment or a required column, or if another line has a malformed cell or an uncatalogued
-    id. Files that were loaded before are skipped, and failed ones are tried again.
+    id. Failed files are tried again. Loaded ones are not even opened while they keep their size and
+    modification time, and are otherwise skipped if their bytes are the same.
     """
-    lines = materialize(_parse(_files_to_load(folder, warehouse)))
-    results = materialize(_judge(lines, warehouse.catalog))
-    loaded = results.where(F.col("status") == LOADED).select("file")
+    files = _changed_files(folder, warehouse).withColumn("digest", F.xxhash64("content"))
+    lines = materialize(_parse(files))
+    judged = materialize(_judge(lines, warehouse.catalog))
+    is_sound = F.col("status") == LOADED
+    loaded = materialize(warehouse.missing_from(CHUNK_FILES, judged.where(is_sound)))
+    results = loaded.unionByName(judged.where(~is_sound))
     restore_readings(warehouse, lines.where("kept").join(loaded, "file", "left_semi"))
     warehouse.append_missing(CHUNK_FILES, results)
     return results
 
 
-def _files_to_load(folder: str, warehouse: Warehouse) -> DataFrame:
-    reader = warehouse.spark.read.format("binaryFile").schema(_LISTING)
-    files = reader.option("recursiveFileLookup", True).load(folder)
+def _changed_files(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Tasks list the files, since a large store has more chunks than one process can name."""
+    listed = landing.visible(tree.list_tree(warehouse.spark, folder).files)
+    path = F.concat(F.lit(qualified_path(warehouse.spark, folder)), "name")
     # Spark escapes a folder's name by percent signs, and has a name of its own for the empty one.
-    escaped = F.regexp_substr("path", F.lit(r"(?<=/segment=)[^/]*(?=/)"))
+    escaped = F.regexp_substr(path, F.lit(r"(?<=/segment=)[^/]*(?=/)"))
     unescaped = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    named = files.select(
-        F.substr("path", F.lit(len(qualified_path(warehouse.spark, folder)) + 2)).alias("file"),
-        F.xxhash64("content").alias("digest"),
+    named = listed.select(
+        "name",
+        "modified_at",
+        F.substr("name", F.lit(2)).alias("file"),
+        F.col("length").alias("size_bytes"),
         F.lit(LOADED).alias("status"),
         F.replace(unescaped, F.lit("__HIVE_DEFAULT_PARTITION__")).alias("segment"),
-        "content",
     )
-    return warehouse.missing_from(CHUNK_FILES, named)
+    changed = warehouse.missing_from(CHUNK_FILES, named, [*_VERSION, "status"])
+    return tree.with_bytes(changed, folder).dropna(subset="content")
 
 
 def _parse(files: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ CHUNK_FILES = Table(
     "chunk_files",
     """
     file string, digest long, segment string, status string, n_loaded long, n_dropped long,
-    cause string
+    cause string, size_bytes long, modified_at timestamp
     """,
     key=("file", "digest", "status"),
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeworks.catalog.merging import EquipmentMerge
 from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.snapshot import Snapshot
+from gaugeworks.sources import tree
 from gaugeworks.store import browse, corrections, exports, maintenance, tables
 from tests.support import text_model
 from tests.support.awkward import awkward_tables
@@ -115,6 +117,35 @@ def test_exported_chunks_load_back_once_and_faulty_files_are_explained(data, tmp
     ]
 
 
+def test_a_second_restore_opens_only_changed_and_failed_files(data, tmp_path, monkeypatch):
+    target = data.empty_warehouse().inheriting({t: data.table(t.name) for t in tables.CATALOG})
+    segment, opened, with_bytes = tmp_path / "segment=sea", [], tree.with_bytes
+    segment.mkdir()
+
+    def write(name: str, *lines: str) -> None:
+        header = "reading_id,timestamp,value,tag_id,asset_id,equipment_id"
+        (segment / name).write_text("\n".join([header, *lines]))
+
+    def opening(named, folder):
+        opened[:] = [name[-1] for (name,) in tuples(named, "name")]
+        return with_bytes(named, folder)
+
+    def restore() -> list[tuple]:
+        results = tuples(load_chunk_files(str(tmp_path), target), "file", "status")
+        return [(file[-1], status) for file, status in results]
+
+    monkeypatch.setattr(tree, "with_bytes", opening)
+    for number, name in enumerate("abc"):
+        write(name, f"{number},2024-01-01,2,1,,")
+    write("d", "3,2024-01-01,junk,1,,")
+    assert restore() == [("a", "loaded"), ("b", "loaded"), ("c", "loaded"), ("d", "failed")]
+
+    os.utime(segment / "b", (1, 1))
+    write("c", "2,2024-01-01,2,1,,", "4,2024-01-02,2,1,,")
+    assert restore() == [("c", "loaded"), ("d", "failed")] and opened == ["b", "c", "d"]
+    assert tuples(target.read(tables.READINGS), "reading_id") == [(0,), (1,), (2,), (4,)]
+
+
 def test_corrections_touch_only_audited_readings_and_only_once(data, tmp_path):
     staged, profiles = data.table("staged_readings"), data.table("tenant_profiles")
     offers, audit = corrections.latest_offers(staged, profiles, data.rules), data.empty_warehouse()
