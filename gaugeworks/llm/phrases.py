@@ -38,6 +38,7 @@ _ENDS_PIECE = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
 _WORD = r"[^.,;:!?\x0A-\x0D\x20\x09]+"
 
 _WORDS = "doc long, lang string, piece int, position int, word binary"
+_WORD_COUNTS = "lang string, word binary, count long"
 _RUNS = "doc long, runs array<struct<piece: int, start: int, ids: array<long>>>"
 _PLACE = ("doc", "piece", "position")
 _BYTES_PER_GROUP = 48
@@ -98,29 +99,31 @@ class PhraseMiner:
         lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
         texts = docs.select("text", lang, F.monotonically_increasing_id().alias("doc"))
         occurrences = map_blocks(texts, _locate_words, _WORDS, ["doc", "lang"])
+        tallies = map_blocks(texts, _count_words, _WORD_COUNTS, ["lang"]).groupBy(*keys)
+        groups = materialize(tallies.agg(F.sum("count").alias("count")))
+        n_words = groups.groupBy("lang").agg(F.sum("count").alias("n_words"))
         with ExitStack() as scratch:
             while True:
-                frequent, seen = self._frequent_groups(occurrences, keys)
+                frequent, seen = self._frequent_groups(groups, keys)
                 levels.append(frequent)
                 if len(levels) == self.max_words or not seen.n_occurrences:
-                    return attach(_spelled_out(levels), _words_per_language(texts), ["lang"])
+                    return attach(_spelled_out(levels), n_words, ["lang"])
                 survivors = self._semi_join(occurrences, keys, frequent, seen)
                 relation = survivors.mapInArrow(_merge_join, _RUNS)
                 with scratch.pop_all():
                     folder = scratch.enter_context(temporary_folder(spark))
                     relation.write.parquet(folder, compression="zstd")
-                occurrences = _pairs(spark.read.schema(_RUNS).parquet(folder))
+                occurrences = _pairs(spark.read.schema(_RUNS).parquet(folder), seen.n_groups)
                 keys = ["head", "tail"]
+                groups = occurrences.groupBy(*keys).count()
 
-    def _frequent_groups(
-        self, occurrences: DataFrame, keys: Sequence[str]
-    ) -> tuple[DataFrame, Metrics]:
+    def _frequent_groups(self, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Metrics]:
         size = F.lit(_BYTES_PER_GROUP)
         if "word" in keys:
             size += F.octet_length("lang") + F.octet_length("word")
-        groups = occurrences.groupBy(*keys).count().where(F.col("count") >= self.min_count)
+        sized = groups.where(F.col("count") >= self.min_count).withColumn("n_bytes", size)
         totals = {"n_occurrences": F.sum("count"), "n_bytes": F.sum("n_bytes")}
-        frequent, seen = observed(groups.withColumn("n_bytes", size), materialize, **totals)
+        frequent, seen = observed(sized, materialize, n_groups=F.count("*"), **totals)
         # The commonest groups get the smallest ids, which shrinks the next length's shuffle.
         return materialize(number_rows(frequent, [F.desc("count"), *keys], "id")[0]), seen
 
@@ -143,27 +146,33 @@ class PhraseMiner:
         return survivors.repartition("doc").sortWithinPartitions(*_PLACE)
 
 
-def _locate_words(block: Block) -> list:
+def _words_of(block: Block) -> tuple[Words, pa.Array]:
+    """Where the words of the lower-cased block lie, and their bytes."""
     data = block.data.lower()
     words = Words.find(data, block.bounds, _WORD)
-    owners, numbers = owners_of(words.bounds), np.arange(len(words.starts))
-    ends = np.flatnonzero(np.frombuffer(data.translate(_ENDS_PIECE), bool))
-    piece = np.searchsorted(ends, words.starts) - np.searchsorted(ends, block.bounds)[owners]
-    is_first = (np.diff(piece, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
-    position = numbers - np.maximum.accumulate(numbers * is_first)
     edges = np.append(np.column_stack([words.starts, words.stops]), len(data))
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
     words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-    word = words_and_gaps.take(2 * numbers).cast(pa.binary())
-    return [*block.rows.take(owners).columns, piece, position, word]
+    return words, words_and_gaps.take(2 * np.arange(len(words.starts))).cast(pa.binary())
+
 
+def _locate_words(block: Block) -> list:
+    words, spelled = _words_of(block)
+    owners, numbers = owners_of(words.bounds), np.arange(len(words.starts))
+    ends = np.flatnonzero(np.frombuffer(words.data.translate(_ENDS_PIECE), bool))
+    piece = np.searchsorted(ends, words.starts) - np.searchsorted(ends, block.bounds)[owners]
+    is_first = (np.diff(piece, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    position = numbers - np.maximum.accumulate(numbers * is_first)
+    return [*block.rows.take(owners).columns, piece, position, spelled]
 
-def _words_per_language(texts: DataFrame) -> DataFrame:
-    def count(block: Block) -> list:
-        return [block.rows["lang"], np.diff(Words.find(block.data, block.bounds, _WORD).bounds)]
 
-    counts = map_blocks(texts, count, "lang string, n long", ["lang"])
-    return counts.groupBy("lang").agg(F.sum("n").alias("n_words"))
+def _count_words(block: Block) -> list:
+    """The block's part of the first grouping, which is far fewer rows than its occurrences."""
+    words, spelled = _words_of(block)
+    langs, coded = block.rows["lang"].dictionary_encode(), spelled.dictionary_encode()
+    lang_codes = langs.indices.to_numpy().astype(np.int64)[owners_of(words.bounds)]
+    keys, counts = np.unique(lang_codes << 32 | coded.indices.to_numpy(), return_counts=True)
+    return [langs.dictionary.take(keys >> 32), coded.dictionary.take(keys % 2**32), counts]
 
 
 def _merge_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +189,14 @@ def _merge_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc": doc[firsts][opens], "runs": by_doc})
 
 
-def _pairs(relation: DataFrame) -> DataFrame:
+def _pairs(relation: DataFrame, n_ids: int) -> DataFrame:
+    """A relation's pairs as rows. Spark joins faster on two ints, which it packs into one long."""
     runs = relation.select("doc", F.inline("runs"))
     sides = (F.slice("ids", n, F.size("ids") - 1).alias(s) for n, s in ((1, "head"), (2, "tail")))
     pairs = runs.select("doc", "piece", "start", F.posexplode(F.arrays_zip(*sides)))
-    return pairs.selectExpr("doc", "piece", "start + pos AS position", "col.*")
+    id_type = "int" if n_ids < 2**31 else "bigint"
+    ids = (f"{id_type}(col.{side}) AS {side}" for side in ("head", "tail"))
+    return pairs.selectExpr("doc", "piece", "start + pos AS position", *ids)
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
