@@ -105,7 +105,8 @@ class ToxicityTrainer:
     ``n_suspects`` clean words that the model so far weighs highest, and makes ``n_decoys`` of them
     landmarks too. The machine is solved on at most ``sentences_per_word`` sentences for each cue
     and suspect, 39,840 by default. ``cost`` is the price of a violated margin. Each cue is also
-    shown with a character inserted, at a share ``disguise_weight`` of that price.
+    shown alone with a character inserted, at ``disguise_weight`` times that price. Each suspect is
+    shown alone as well, or else the machine would learn that short sentences are toxic.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -115,20 +116,19 @@ class ToxicityTrainer:
     n_decoys: int = 64
     sentences_per_word: int = 12
     cost: float = 3.0
-    disguise_weight: float = 0.5
+    disguise_weight: float = 1.0
 
     def fit(self, labelled: DataFrame) -> ToxicityModel:
         """Learn from rows of ``text`` and ``toxic``, 0 or 1. A text is one sentence or many.
 
         All sentences of a clean text are clean. Of a toxic text, those with a cue count as toxic.
-        Repeated rows count once, and rows with a null label not at all. Without any toxic word to
-        learn from, the model calls everything clean.
+        Repeated rows count once, near copies of a toxic text hardly more, and rows with a null
+        label not at all. Without any toxic word to learn from, the model calls everything clean.
         """
         with temporary_tables(labelled.sparkSession):
             sentences = materialize(_labelled_sentences(labelled), compression="zstd")
-            uses = sentences.select("text_id", "toxic", F.explode("words").alias("word")).distinct()
-            tallies = F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_texts")
-            vocabulary = materialize(uses.groupBy("word").agg(*tallies))
+            uses = materialize(_toxic_uses(sentences))
+            vocabulary = materialize(_vocabulary(sentences, uses))
             cues = self._cues(uses, vocabulary)
             model = ToxicityModel(Landmarks(self.kernel, cues), np.ones(len(cues)), -1.0)
             if not cues:
@@ -137,6 +137,7 @@ class ToxicityTrainer:
             for _ in range(self.n_passes):
                 suspects = self._suspects(vocabulary, model)
                 clean |= self._examples(sentences.where("NOT toxic"), suspects)
+                clean |= {(word,) for word in suspects}
                 decoys = [word for word in suspects if word not in model.landmarks.words]
                 words = [*model.landmarks.words, *decoys[: self.n_decoys]]
                 model = self._solve(Landmarks(self.kernel, words), toxic, clean, cues)
@@ -146,7 +147,7 @@ class ToxicityTrainer:
         """Words that are mostly toxic beyond doubt, or are the best explanation of some text."""
         rated = vocabulary.where("n_toxic > 0").select("word", _least_toxic_share().alias("share"))
         best = F.max(F.struct("share", "word")).alias("best")
-        explained = attach(uses.where("toxic"), rated, ["word"]).groupBy("text_id").agg(best)
+        explained = attach(uses, rated, ["word"]).groupBy("text_id").agg(best)
         cues = union_all([explained.select("best.*"), rated.where("share > 0.5")]).distinct()
         return [row.word for row in cues.orderBy(F.desc("share"), "word").take(self.max_cues)]
 
@@ -154,7 +155,7 @@ class ToxicityTrainer:
         def weigh(block: Block) -> list:
             return [model.landmarks.weigh(block.strings(), model.coefficients).round(4)]
 
-        clean = vocabulary.where("n_toxic < n_texts")
+        clean = vocabulary.where("n_clean > 0")
         weighed = map_texts(clean, weigh, "weight double", ["word"], text="word")
         return [row.word for row in weighed.orderBy(F.desc("weight"), "word").take(self.n_suspects)]
 
@@ -238,8 +239,32 @@ def _labelled_sentences(labelled: DataFrame) -> DataFrame:
     return rows.select("text_id", "toxic", F.explode("sentences").alias("words"))
 
 
+def _toxic_uses(sentences: DataFrame) -> DataFrame:
+    """Each ``word`` of each toxic text once. Among n near copies, its ``n_toxic`` is 1/n.
+
+    In full, near copies would make every rare word of their text look toxic. Their number is taken
+    to be the median, over a text's word triples, of the number of texts that have the triple.
+    """
+    placed = sentences.where("toxic").select("*", F.posexplode("words").alias("at", "word"))
+    triple = F.xxhash64(*(F.get("words", F.col("at") + step) for step in (-1, 0, 1)))
+    uses = placed.groupBy("text_id", "word").agg(F.min(triple).alias("triple"))
+    shared = attach(uses, uses.groupBy("triple").count(), ["triple"])
+    weights = shared.groupBy("text_id").agg((1 / F.median("count")).alias("n_toxic"))
+    return attach(uses.drop("triple"), weights, ["text_id"])
+
+
+def _vocabulary(sentences: DataFrame, toxic_uses: DataFrame) -> DataFrame:
+    """Each ``word`` with the numbers of its toxic and its clean texts."""
+    clean = sentences.where("NOT toxic").select("text_id", F.explode("words").alias("word"))
+    words = union_all([toxic_uses, clean.distinct()]).groupBy("word")
+    return words.agg(
+        F.zeroifnull(F.round(F.sum("n_toxic"), 6)).alias("n_toxic"),
+        F.count_if(F.isnull("n_toxic")).alias("n_clean"),
+    )
+
+
 def _least_toxic_share() -> Column:
     """Wilson's lower bound, at two standard errors, on the toxic share of a word's texts."""
-    n_toxic, n_texts = F.col("n_toxic"), F.col("n_texts")
+    n_toxic, n_texts = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
     spread = 2 * F.sqrt(n_toxic / n_texts * (n_texts - n_toxic) + 1)
     return (n_toxic + 2 - spread) / (n_texts + 4)

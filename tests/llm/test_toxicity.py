@@ -106,6 +106,24 @@ def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     assert [predicted for predicted, _ in verdicts(spark, model, texts)] == [0, 1, 0, 0, 0]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    chance = random.Random(3)
+    rare = ["".join(chance.choices("abcdefghiklmnoprstu", k=8)) for _ in range(60)]
+    rows = [(n, sentence(n, INSULTS[n % 4]), 1) for n in range(40)]
+    rows += [(n, prose(n, 40), 0) for n in range(100)]
+    for n in range(300):
+        edited = [*rare[: n % 60], f"edit{n}", *rare[n % 60 + 1 :]]
+        rows.append((n, f"{sentence(0, INSULTS[0])} {' '.join(edited)}", 1))
+    fitted = ToxicityTrainer().fit(documents(spark, rows, "toxic int"))
+    found = verdicts(spark, fitted, [sentence(999, word) for word in (*INSULTS, *rare)])
+    assert [predicted for predicted, _ in found] == [1] * len(INSULTS) + [0] * len(rare)
+
+
+def test_short_clean_sentences_are_far_from_the_boundary(spark, model):
+    texts = ["", *LOOKALIKES, *prose(5, 50).split()]
+    assert max(tuples(model.score(documents(spark, enumerate(texts))), "score"))[0] < 0.25
+
+
 def test_scores_equal_the_kernel_sums_of_the_worst_sentence(spark, model):
     def weight(word: str) -> float:
         marks, kernel = model.landmarks.words, model.landmarks.kernel
