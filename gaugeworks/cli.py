@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks import schemas
 from gaugeworks.jobs import state
 from gaugeworks.operators.frames import empty_frame, local_frame
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
+from gaugeworks.plans.consolidation import consolidate, store_layout
 from gaugeworks.plans.folders import Discovery, ingest_folder
 from gaugeworks.plans.restore import load_chunk_files
 from gaugeworks.plans.withdrawal import withdraw
@@ -110,6 +112,18 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return withdraw(_warehouse(spark, options), jobs).groupBy("job_id", "change").count()
 
 
+def _layout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show over how many files and shards each month of readings is spread."""
+    return store_layout(_warehouse(spark, options)).orderBy(F.desc("n_files"), "segment", "month")
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a warehouse into a new one with few, sorted and sharded files."""
+    target = Warehouse(spark, options.target, options.environment)
+    consolidate(_warehouse(spark, options), target)
+    return store_layout(target).orderBy("segment", "month")
+
+
 def _jobs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a warehouse's jobs, newest first, or look one up."""
     jobs = state.current_jobs(_warehouse(spark, options).read(tables.JOB_EVENTS))
@@ -185,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("requests")
     load.add_argument("--keep-repeats", action="store_true", help="also store known readings")
     command(_withdraw, store, output).add_argument("job_ids", nargs="+", metavar="job_id")
+    command(_layout, store, output)
+    command(_consolidate, store, output).add_argument("target", help="root of the new warehouse")
     jobs = command(_jobs, store, output)
     for name in ("--job-id", "--tenant", "--status"):
         jobs.add_argument(name)

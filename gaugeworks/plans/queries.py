@@ -10,6 +10,7 @@ from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import new_folder
 from gaugeworks.operators.frames import union_all
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
+from gaugeworks.plans.consolidation import consolidate
 from gaugeworks.plans.ingest import Ingestion, ingest
 from gaugeworks.plans.release import release_unknown_ids
 from gaugeworks.plans.restore import load_chunk_files
@@ -164,6 +165,21 @@ def withdraw_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move catalog and store into a sorted, sharded warehouse, and sum up each month there."""
+    data = Snapshot(spark, data_dir)
+    target = data.empty_warehouse()
+    consolidate(data.new_warehouse(), target)
+    months = target.read(tables.READINGS).groupBy("segment", "month")
+    return months.agg(
+        F.count("*").alias("n_readings"),
+        F.count_distinct("tag_id").alias("n_tags"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.bit_xor("reading_id").alias("id_checksum"),
+    )
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the CSV chunks, and list what became of each."""
     data = Snapshot(spark, data_dir)

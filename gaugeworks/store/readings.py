@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.lineage import checkpoint
@@ -59,8 +59,7 @@ def store_readings(warehouse: Warehouse, readings: DataFrame, count: int | None
     count = readings.count() if count is None else count
     if not count:
         return
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(count / _MAX_TASK_ROWS), min(cores, count // _MIN_TASK_ROWS))
+    n_tasks = count_writers(warehouse.spark, count)
     order = [*READINGS.partition_by, *READINGS.key, "source_id", "source_row"]
     rows = conform(with_folders(readings, fan_out_for(warehouse.spark, count)), READINGS.schema)
     if n_tasks > _MAX_IDS_PER_ROW:
@@ -77,6 +76,12 @@ def store_readings(warehouse: Warehouse, readings: DataFrame, count: int | None
     warehouse.append(READINGS, numbered.withColumn("reading_id", F.col("place") + last_id))
 
 
+def count_writers(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks to share out the writing of so many rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / _MAX_TASK_ROWS), min(cores, n_rows // _MIN_TASK_ROWS), 1)
+
+
 def restore_readings(warehouse: Warehouse, readings: DataFrame, fan_out: int | None = None) -> None:
     """Append readings under the ids that they bring, except those that are there already.
 

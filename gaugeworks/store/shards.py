@@ -24,9 +24,9 @@ N_SLOTS = 120
 _SHARDS_PER_SLOT = 1000
 
 
-def with_folders(readings: DataFrame, fan_out: int) -> DataFrame:
+def with_folders(readings: DataFrame, fan_out: int | Column) -> DataFrame:
     """Add the ``month`` and ``shard`` that each reading is stored under."""
-    if fan_out not in FAN_OUTS:
+    if not isinstance(fan_out, Column) and fan_out not in FAN_OUTS:
         raise ValueError(f"fan_out must be one of {FAN_OUTS}, not {fan_out!r}")
     shard = _shard(slot_of("ts"), F.lit(fan_out))
     return readings.withColumns({"month": utc_month("ts"), "shard": shard})
@@ -34,10 +34,16 @@ def with_folders(readings: DataFrame, fan_out: int) -> DataFrame:
 
 def fan_out_for(spark: SparkSession, n_readings: int) -> int:
     """The widest fan-out at which each bucket of a load still has the configured rows."""
-    least = int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+    least = _shard_rows(spark)
     return max((fan_out for fan_out in FAN_OUTS if fan_out * least <= n_readings), default=1)
 
 
+def fan_out_of(spark: SparkSession, n_readings: Column) -> Column:
+    """The same for a column of sizes."""
+    least = _shard_rows(spark)
+    return F.greatest(F.lit(1), *(F.when(n_readings >= n * least, n) for n in FAN_OUTS))
+
+
 def bucket_of(fan_out: Column) -> Column:
     """Which of ``fan_out`` buckets a row's sensor falls into, from 0."""
     return F.pmod(F.xxhash64(F.col("tag_id").cast("long")), fan_out)
@@ -76,6 +82,10 @@ def in_shards_of(store: DataFrame, wanted: DataFrame) -> DataFrame:
     return store.where(F.isnull("shard")).unionByName(sharded)
 
 
+def _shard_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+
+
 def _shard(slot: Column, fan_out: Column) -> Column:
     """The buckets of a fan-out are numbered from it upwards, so no two fan-outs share a number."""
     return (slot * _SHARDS_PER_SLOT + fan_out + bucket_of(fan_out)).cast("int")

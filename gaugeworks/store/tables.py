@@ -145,3 +145,18 @@ BATCH_LOG = Table(
 NOTICES = Table("notices", schemas.QUEUE_MESSAGES, ("message_id",), ("queue_name",))
 QUALITY_EVENTS = Table("quality_events", schemas.QUEUE_MESSAGES, ("message_id",))
 BAD_MESSAGES = Table("bad_messages", schemas.QUEUE_MESSAGES, ("message_id",), serial="message_id")
+
+# All that a warehouse knows beside its readings, and that moves with it.
+SIDE_TABLES = (
+    *CATALOG,
+    *(READING_IDS, QUARANTINE, WITHDRAWALS, FINISHED_WITHDRAWALS, CORRECTIONS),
+    *(LANDED_FILES, FOLDER_MARKS, JOB_EVENTS, JOB_RESULTS, FINDINGS, UNPLACED_TAGS),
+    *(BATCH_LOG, BATCH_FINDINGS, VALIDATION_RESULTS, LOAD_RESULTS, LOAD_REJECTIONS, CHUNK_FILES),
+    *(NOTICES, QUALITY_EVENTS, BAD_MESSAGES),
+)
+# How far a warehouse has been filled from the one at ``origin``, which then had so many bytes.
+CONSOLIDATION_LOG = Table(
+    "consolidation_log",
+    "origin string, origin_bytes long, step string, finished boolean",
+    key=("step", "finished"),
+)
