@@ -8,10 +8,10 @@ plain sum, and a text is as toxic as its worst sentence.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,36 +19,17 @@ from pyspark.sql import functions as F
 
 from gaugeworks.lineage import materialize, temporary_tables
 from gaugeworks.llm.blocks import Block, map_texts, offsets_of, slices_of
+from gaugeworks.llm.sentences import CodedSentences, sentences_of
 from gaugeworks.llm.subsequences import Landmarks, SubsequenceKernel
 from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.operators.joins import attach, broadcast_if_small
 
-_LETTER = r"[^\W_]"
-_SENTENCE_END = re.compile(r"[.!?\r\n](?:(?<=[\r\n])|\s)")
-_MAX_WORD_LETTERS = 64
-_WORD = re.compile(f"{_LETTER}{{1,{_MAX_WORD_LETTERS}}}")
-# A word that is spelled out with blanks, or broken up by marks.
-_GAPPED = re.compile(
-    rf"(?<!{_LETTER}){_LETTER}(?:(?: {_LETTER}\b){{2,}}|{_LETTER}*+(?:(?:[^\w\s]|_){_LETTER}++)+)"
-)
-_MAX_SENTENCE_WORDS = 40
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_NEWTON_STEPS = 50
 
 Sentence = Sequence[str]
 
 
-def sentences_of(text: str) -> Iterator[list[str]]:
-    """The distinct lower-cased words of each sentence. A gapped word is also given closed up.
-
-    Overlong words and sentences are cut into several, so that nothing in them is drowned out.
-    """
-    for sentence in _SENTENCE_END.split(text.lower()):
-        words = _plain_words(sentence) or _words(sentence)
-        for start in range(0, len(words), _MAX_SENTENCE_WORDS):
-            yield list(dict.fromkeys(words[start : start + _MAX_SENTENCE_WORDS]))
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000) -> DataFrame:
     """The ``text`` and ``toxic`` label of at most so many documents a label, picked by hash."""
     known = labels.select("doc_id", "toxic").dropna().distinct()
@@ -78,21 +59,22 @@ class ToxicityModel:
         # A worker keeps its copy of a broadcast from task to task, and with it the words' weights.
         remembered = docs.sparkSession.sparkContext.broadcast({})
 
-        def judge(sentences: list[Sentence]) -> tuple[float, int, str | None]:
+        def judge(sentences: CodedSentences) -> Iterator[tuple[float, int, str | None]]:
             weight = remembered.value
-            sums = [sum(map(weight.get, sentence)) for sentence in sentences]
-            score = float(1 + np.tanh(self.bias + max(sums, default=0))) / 2
-            worst = sentences[np.argmax(sums)] if sums and score >= 0.5 else ()
-            return score, int(score >= 0.5), max(worst, key=weight.get, default=None)
+            sums = sentences.sums(np.fromiter(map(weight.get, sentences.words), float))
+            for start, stop in pairwise(sentences.text_bounds.tolist()):
+                worst = start + sums[start:stop].argmax() if start < stop else None
+                score = (1 + math.tanh(self.bias + (0 if worst is None else sums[worst]))) / 2
+                blamed = sentences[worst] if worst is not None and score >= 0.5 else ()
+                yield score, int(score >= 0.5), max(blamed, key=weight.get, default=None)
 
         def judge_all(block: Block) -> list:
-            texts = [[*sentences_of(text)] for text in block.strings()]
-            weight = remembered.value
+            sentences, weight = CodedSentences.of(block.strings()), remembered.value
             if len(weight) > _MAX_REMEMBERED_WORDS:
                 weight.clear()
-            new = [*set(chain.from_iterable(chain.from_iterable(texts))).difference(weight)]
+            new = [word for word in sentences.words if word not in weight]
             weight.update(zip(new, self.landmarks.weigh(new, self.coefficients).tolist()))
-            return [*zip(*map(judge, texts))]
+            return [*zip(*judge(sentences))]
 
         return map_texts(docs, judge_all, "score double, predicted int, evidence string", carry)
 
@@ -206,19 +188,6 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
     return model[1:], float(model[0] - 1)
 
 
-def _words(sentence: str) -> list[str]:
-    closed_up = ("".join(_WORD.findall(gapped)) for gapped in _GAPPED.findall(sentence))
-    return _WORD.findall(" ".join([sentence, *closed_up]))
-
-
-def _plain_words(sentence: str) -> list[str] | None:
-    """The same several times faster, for a sentence that is sure to have no gapped or long word."""
-    words = sentence.replace(", ", " ").split()
-    sizes = [*map(len, words)]
-    is_plain = "".join(words).isalnum() and sizes.count(1) < 3 and max(sizes) <= _MAX_WORD_LETTERS
-    return words if is_plain else None
-
-
 def _features(sentences: list[Sentence], landmarks: Landmarks, mapping: np.ndarray) -> np.ndarray:
     sizes = np.array([*map(len, sentences)])
     features = np.empty((len(sentences), mapping.shape[1]), np.float32)

@@ -5,28 +5,22 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeworks.llm.sentences import CodedSentences, _plain_words, _words, sentences_of
 from gaugeworks.llm.subsequences import Landmarks, SubsequenceKernel
-from gaugeworks.llm.toxicity import (
-    ToxicityModel,
-    ToxicityTrainer,
-    _plain_words,
-    _words,
-    fit_svm,
-    labelled_sample,
-    sentences_of,
-)
+from gaugeworks.llm.toxicity import ToxicityModel, ToxicityTrainer, fit_svm, labelled_sample
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support.frames import frame, records, tuples
 
 INSULTS = ["nitwit", "dullard", "blockhead", "dümmling"]
 LOOKALIKES = ["mallard", "blockade", "outwit"]
+TEXT_PARTS = [*"aÉİ7²_-,.!\t\n\x1c\xa0   ", ", ", ". ", "word", "x" * 40, prose(1, 30)]
 
 
 def kernel_by_enumeration(kernel: SubsequenceKernel, first: str, second: str) -> float:
@@ -82,6 +76,16 @@ def test_the_quick_way_to_find_words_agrees_with_the_patterns(parts):
     assert _plain_words("".join(parts)) in (None, _words("".join(parts)))
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(TEXT_PARTS), max_size=12).map("".join), max_size=4))
+def test_a_block_has_the_sentences_of_its_texts(texts):
+    coded = CodedSentences.of(texts)
+    found = [[coded[number] for number in range(*ends)] for ends in pairwise(coded.text_bounds)]
+    assert found == [[*sentences_of(text)] for text in texts]
+    sizes = [len(sentence) for text in found for sentence in text]
+    assert coded.sums(np.ones(len(coded.words))).tolist() == sizes
+
+
 def test_the_machine_is_solved_to_its_optimum():
     chance = np.random.default_rng(2)
     features, costs = chance.normal(size=(300, 6)), chance.uniform(0.1, 3, 300)
