@@ -21,6 +21,7 @@ from gaugeworks.lineage import materialize, temporary_tables
 from gaugeworks.llm.blocks import Block, map_texts, offsets_of, slices_of
 from gaugeworks.llm.sentences import CodedSentences, sentences_of
 from gaugeworks.llm.subsequences import Landmarks, SubsequenceKernel
+from gaugeworks.metrics import measure
 from gaugeworks.operators.frames import local_frame, union_all
 from gaugeworks.operators.joins import attach, broadcast_if_small
 
@@ -127,10 +128,11 @@ class ToxicityTrainer:
 
     def _cues(self, uses: DataFrame, vocabulary: DataFrame) -> list[str]:
         """Words that are mostly toxic beyond doubt, or are the best explanation of some text."""
-        rated = vocabulary.where("n_toxic > 0").select("word", _least_toxic_share().alias("share"))
+        rated = vocabulary.where("n_toxic > 0").withColumn("share", _least_toxic_share())
         best = F.max(F.struct("share", "word")).alias("best")
         explained = attach(uses, rated, ["word"]).groupBy("text_id").agg(best)
-        cues = union_all([explained.select("best.*"), rated.where("share > 0.5")]).distinct()
+        certain = rated.where(_is_beyond_chance(vocabulary)).select("share", "word")
+        cues = union_all([explained.select("best.*"), certain]).distinct()
         return [row.word for row in cues.orderBy(F.desc("share"), "word").take(self.max_cues)]
 
     def _suspects(self, vocabulary: DataFrame, model: ToxicityModel) -> list[str]:
@@ -232,6 +234,18 @@ def _vocabulary(sentences: DataFrame, toxic_uses: DataFrame) -> DataFrame:
     )
 
 
+def _is_beyond_chance(vocabulary: DataFrame) -> Column:
+    """Whether a word's ``share`` is nearer to 1 than to the usual one, and not by luck.
+
+    Where half the texts are toxic, one in 32 of all words with five texts has only toxic ones. So a
+    word needs so many that in the whole vocabulary less than one such word is to be expected.
+    """
+    usual = F.zeroifnull(F.sum("n_toxic") / F.sum(F.col("n_toxic") + F.col("n_clean")))
+    seen = measure(vocabulary, usual=usual, n_words=F.count("*"))
+    by_luck = seen.n_words * F.pow(seen.usual, "n_toxic")
+    return (F.col("share") > (1 + seen.usual) / 2) & (by_luck < 1)
+
+
 def _least_toxic_share() -> Column:
     """Wilson's lower bound, at two standard errors, on the toxic share of a word's texts."""
     n_toxic, n_texts = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")

@@ -123,6 +123,19 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert [predicted for predicted, _ in found] == [1] * len(INSULTS) + [0] * len(rare)
 
 
+def test_balanced_labels_do_not_make_rare_words_toxic_by_luck(spark):
+    chance = random.Random(4)
+    rare = ["".join(chance.choices("abcdefghiklmnoprstu", k=8)) for _ in range(3000)]
+    rows = [
+        (n, " ".join([*chance.sample(rare, 35), INSULTS[n % 4] * toxic]), toxic)
+        for n in range(200)
+        for toxic in (0, 1)
+    ]
+    fitted = ToxicityTrainer().fit(documents(spark, rows, "toxic int"))
+    found = verdicts(spark, fitted, [*INSULTS, *rare])
+    assert [word for predicted, word in found if predicted] == INSULTS
+
+
 def test_short_clean_sentences_are_far_from_the_boundary(spark, model):
     texts = ["", *LOOKALIKES, *prose(5, 50).split()]
     assert max(tuples(model.score(documents(spark, enumerate(texts))), "score"))[0] < 0.25
