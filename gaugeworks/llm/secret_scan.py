@@ -12,6 +12,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -102,10 +103,13 @@ class SecretScanner:
         ordinary, secret = counts if counts[0].any() and counts[1].any() else np.zeros_like(counts)
         return cls(np.log(_chain(secret) / _chain(ordinary)).astype(np.float32).ravel())
 
-    def scan(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, carry: Sequence[str] = ("doc_id",), whole_matches: bool = False
+    ) -> DataFrame:
         """The ``carry`` columns with the ``spans`` of :meth:`find`; a null text has none."""
         schema = "spans array<struct<kind: string, start: int, end: int>>"
-        return map_texts(docs, lambda block: [[*map(self.find, block.strings())]], schema, carry)
+        find = partial(self.find, whole_matches=whole_matches)
+        return map_texts(docs, lambda block: [[*map(find, block.strings())]], schema, carry)
 
     def redact(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``carry`` columns and the ``text``, with a placeholder for each stretch of secrets.
@@ -125,17 +129,18 @@ class SecretScanner:
             docs, lambda block: [[*map(without_secrets, block.strings())]], "text string", carry
         )
 
-    def find(self, text: str) -> list[Span]:
+    def find(self, text: str, whole_matches: bool = False) -> list[Span]:
         """The ``(kind, start, end)`` of each secret in code points, by start and then by kind.
 
         Patterns of different kinds may overlap, and of an assignment only the value is the secret.
+        With ``whole_matches`` its span starts at the name instead, as a report would quote it.
         A random-looking token is added unless the patterns already cover all of it.
         """
         spans, covered = [], bytearray(len(text))
         for kind, (pattern, min_length) in PATTERNS.items():
             for match in re.finditer(pattern, text):
-                start, end = match.span("secret")
-                if end - start >= min_length:
+                if len(match["secret"]) >= min_length:
+                    start, end = match.span(0 if whole_matches else "secret")
                     spans.append((kind, start, end))
                     covered[start:end] = b"\1" * (end - start)
         for token in re.finditer(f"{_TOKEN_CHARACTER}{{{self.min_length},}}", text):

@@ -97,8 +97,8 @@ def test_the_query_lists_the_patterns_spans_and_a_key_that_none_finds(spark, wri
         names = "password|passwd|secret|token|api_key|apikey"
         assigned = re.finditer(f"(?:{names})['\"]? *[:=] *['\"]?([a-z0-9+/_.=-]+)", text.lower())
         matches = (assigned, re.finditer("(AKIA[A-Z0-9]+)", text), re.finditer("([0-9a-f]+)", text))
-        spans = [(m.start(1), kind, m.end(1)) for kind, own in enumerate(matches) for m in own]
-        return sorted(span for span in spans if span[2] - span[0] >= (6, 20, 24)[span[1]])
+        found = [(kind, m) for kind, own in enumerate(matches) for m in own]
+        return sorted((m.start(), k, m.end()) for k, m in found if len(m[1]) >= (6, 20, 24)[k])
 
     chance, kinds = random.Random(3), ("assign", "access", "hex")
     parts = [HEX, HEX[:12], ACCESS, ACCESS[:12], "Token=", "API_key", "passwd' :", *" =\"é🙂\n"]
@@ -114,6 +114,16 @@ def test_the_query_lists_the_patterns_spans_and_a_key_that_none_finds(spark, wri
     assert found[-1][-1] == "random:11:43"
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, write_corpus):
+    texts = [f"é🙂 my_Secret = '{HEX}'", "password = short"]
+    folder = write_corpus(documents=[(id, text, None, None, 0) for id, text in enumerate(texts)])
+    spans = "assign:6:40,hex:16:40"
+    assert tuples(secret_findings(spark, folder)) == [
+        (0, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans),
+        (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_whole_texts_are_scanned_and_clean_ones_left_alone(spark, scanner):
     long = prose(1, 100_000)
     leaky = f'{long} token = "{HEX}Z" and {RANDOM}'
