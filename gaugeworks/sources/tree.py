@@ -128,8 +128,7 @@ def with_bytes(named: DataFrame, folder: str) -> DataFrame:
 
 def for_each_name(rows: DataFrame, folder: str, visit: Visit, schema: StructType) -> DataFrame:
     """Deal rows out by ``name``; each becomes ``visit(file_system, folder_path, row)``."""
-    spark, arrow_schema = rows.sparkSession, to_arrow_schema(schema)
-    uri = re.sub(r"^s3a:", "s3:", qualified_path(spark, folder)).removeprefix("file:")
+    uri, arrow_schema = arrow_uri(rows.sparkSession, folder), to_arrow_schema(schema)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(uri)
@@ -137,9 +136,18 @@ def for_each_name(rows: DataFrame, folder: str, visit: Visit, schema: StructType
         for page in pages(found for row in asked for found in visit(file_system, base, row)):
             yield pa.RecordBatch.from_pylist(page, arrow_schema)
 
+    return deal_out(rows).mapInArrow(work, schema)
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Spread rows over tasks by ``name``."""
     # A name is tiny whatever work it stands for, so Spark must not size these tasks by bytes.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, "name").mapInArrow(work, schema)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow's file systems spell it."""
+    return re.sub(r"^s3a:", "s3:", qualified_path(spark, folder)).removeprefix("file:")
 
 
 def pages(rows: Iterable[dict]) -> Iterator[list[dict]]:

@@ -11,6 +11,8 @@ from gaugeworks.functions.times import parse_time, utc_month
 from gaugeworks.lineage import checkpoint
 from gaugeworks.operators.frames import with_computed
 from gaugeworks.operators.groups import Groups
+from gaugeworks.operators.joins import broadcast_if_small
+from gaugeworks.store.csv_folders import read_folders, write_folders
 
 ROWS_PER_CHUNK = 50_000
 UNKNOWN_SEGMENT = "unknown"
@@ -28,34 +30,31 @@ _READ_DIALECT = {**_DIALECT, "multiLine": "true", "nullValue": "\0"}
 _TO_THE_SECOND = "yyyy-MM-dd'T'HH:mm:ss"
 _TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _IDS = "asset_id long, equipment_id long, tag_id long"
+_JOB_MONTH = ("job_id", "month")
 
 
 def write_monthly_csv(staged: DataFrame, tags: DataFrame, folder: str) -> None:
     """Write the staged rows that have a valid time, in one folder per job and month."""
     timed = with_computed(staged, timestamp=parse_time(F.col("ts_text"), apply_offset=False))
+    labels = broadcast_if_small(tags.select("tag_id", "signal_label"), tags.count())
     rows = (
         timed.where(F.isnotnull("timestamp"))
         .withColumns({"value": parse_number(F.col("value_text")), "month": utc_month("timestamp")})
-        .join(tags.select("tag_id", "signal_label"), "tag_id", "left")
+        .join(labels, "tag_id", "left")
     )
-    folders = ("job_id", "month")
     # Rebalancing gives each folder one file, but lets many tasks share an oversized one.
-    (
-        rows.hint("rebalance", *folders)
-        .sortWithinPartitions(*folders, "batch_id", "row_seq")
-        .select(*folders, "timestamp", "value", *ID_COLUMNS, "signal_label")
-        .write.options(**_DIALECT, timestampFormat=_TO_THE_SECOND)
-        .partitionBy(*folders)
-        .csv(folder)
+    ordered = (
+        rows.hint("rebalance", *_JOB_MONTH)
+        .sortWithinPartitions(*_JOB_MONTH, "batch_id", "row_seq")
+        .select(*_JOB_MONTH, "timestamp", "value", *ID_COLUMNS, "signal_label")
     )
+    write_folders(ordered, _JOB_MONTH, folder, {**_DIALECT, "timestampFormat": _TO_THE_SECOND})
 
 
 def read_monthly_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a monthly export back. Times stay text."""
-    schema = (
-        f"timestamp string, value double, {_IDS}, signal_label string, job_id string, month string"
-    )
-    return spark.read.schema(schema).options(**_READ_DIALECT).csv(folder)
+    schema = f"timestamp string, value double, {_IDS}, signal_label string"
+    return read_folders(spark, schema, _JOB_MONTH, folder, _READ_DIALECT)
 
 
 def write_chunks(
