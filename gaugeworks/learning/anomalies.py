@@ -6,31 +6,36 @@ should have been, and its score is the miss in standard deviations.
 
 The model is fitted by expectation maximisation, after Rubin and Thayer, "EM algorithms for ML
 factor analysis" (1982). That needs only sums per sensor and per moment, so no pairs of sensors are
-formed and no task needs a whole machine.
+formed. Ordinary months of a machine are shuffled once and go through all passes in their task.
+A month that is too large for that is fitted across tasks, with the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.functions.times import MICROS_PER_SECOND, utc_month_start
+from gaugeworks.learning import one_factor
+from gaugeworks.learning.one_factor import FIRST_NOISE, MIN_NOISE, MIN_SHARED_MOMENTS
 from gaugeworks.lineage import materialize
+from gaugeworks.metrics import materialize_counted
+from gaugeworks.operators.frames import union_all
 from gaugeworks.operators.groups import Groups, HotKeys
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, broadcast_if_small
 from gaugeworks.quality.rules import QualityRules
 from gaugeworks.schemas import HEALTHY
 from gaugeworks.store.maintenance import with_fresh_labels
 
-MIN_SHARED_MOMENTS = 20
-
 # A machine has one model per calendar month, which follows slow drift.
 _SENSOR = ("tag_id", "month")
-_MOMENT = ("equipment_id", "month", "moment")
-_PASSES, _PASSES_WITHOUT_OFFENDERS = 6, 2
-# No sensor is taken to follow the load perfectly, which would make its scores explode.
-_MIN_NOISE = 0.01
+_MACHINE = ("equipment_id", "month")
+_MOMENT = (*_MACHINE, "moment")
 
 
 def score_readings(
@@ -47,26 +52,16 @@ def score_readings(
     the month has too few such moments to learn from.
     """
     machines = tags.select("tag_id", "equipment_id").dropna()
+    machines = broadcast_if_small(machines, tags.count())
     labelled = with_fresh_labels(store.select("reading_id", "tag_id", "ts", "value"), rules)
     healthy = labelled.where(F.col("new_quality") == HEALTHY).join(machines, "tag_id")
-    readings = _with_moments(healthy.drop("new_quality"), moment_seconds * MICROS_PER_SECOND)
-    visits = materialize(_shared_visits(readings))
-
-    # Unequal first loadings keep two opposed sensors from cancelling each other for ever.
-    first_loading = 0.3 + F.pmod(F.xxhash64("tag_id"), 1000) / 2000
-    model = visits.select(*_SENSOR).distinct()
-    model = model.withColumns({"loading": first_loading, "noise": F.lit(0.5)})
-    model = _fit(visits, model, _PASSES)
-
-    # A wrong reading makes its peers look wrong too. So the worst offender of each moment loses
-    # its vote, and all are judged again.
-    judged = _with_expectation(visits, model).withColumn("miss", _miss(F.col("standard")))
-    is_worst = F.col("miss") == F.max("miss").over(Window.partitionBy(*_MOMENT))
-    is_offender = is_worst & (F.col("miss") > threshold)
-    visits = materialize(judged.withColumn("votes", ~is_offender).select(*visits.columns))
-    model = _fit(visits.where("votes"), model, _PASSES_WITHOUT_OFFENDERS)
-
-    scored = attach(readings, _with_expectation(visits, model), [*_MOMENT, "tag_id"])
+    times = {"month": utc_month_start("ts"), "micros": F.unix_micros("ts")}
+    timed = materialize(healthy.drop("new_quality"), "zstd").withColumns(times)
+    months, width = HotKeys.find(timed, _MACHINE), moment_seconds * MICROS_PER_SECOND
+    ordinary, hot = months.split(timed)
+    scored = _expect_within_tasks(months.gather(ordinary), width, threshold)
+    if hot is not None:
+        scored = union_all([scored, _expect_across_tasks(hot, months, width, threshold)])
     score = _miss((F.col("value") - F.col("centre")) / F.col("scale"))
     return scored.select(
         "reading_id",
@@ -81,18 +76,55 @@ def score_readings(
     )
 
 
-def _with_moments(readings: DataFrame, width: int) -> DataFrame:
-    """Add ``month`` and ``moment``. Moments are counted off from the end of the last silence."""
+def _first_loading() -> Column:
+    """Unequal first loadings keep two opposed sensors from cancelling each other for ever."""
+    return 0.3 + F.pmod(F.xxhash64("tag_id"), 1000) / 2000
+
+
+def _expect_within_tasks(gathered: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Add each reading's expectation, fitting every month of a machine in the task that has it."""
+    kept = gathered.drop("month", "micros").schema
+    schema = StructType([*kept, *StructType.fromDDL(one_factor.EXPECTATION)])
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for months in one_factor.whole_months(batches):
+            found = one_factor.expectations(months, width, threshold)
+            yield pa.record_batch([*months.select(kept.names).columns, *found], schema.names)
+
+    ordered = gathered.sortWithinPartitions(*_MACHINE, "micros", "reading_id")
+    return ordered.withColumn("loading", _first_loading()).mapInArrow(expect, schema)
+
+
+def _expect_across_tasks(
+    timed: DataFrame, months: HotKeys, width: int, threshold: float
+) -> DataFrame:
+    """The same for months that are too large for a task, with a job for each pass."""
+    readings = _with_moments(timed, months, width)
+    visits = materialize(_shared_visits(readings))
+    sensors, n_sensors = materialize_counted(visits.select(*_SENSOR).distinct())
+    model = sensors.withColumns({"loading": _first_loading(), "noise": F.lit(FIRST_NOISE)})
+    if n_sensors:
+        model = _fit(visits, model, n_sensors, one_factor.PASSES)
+
+        # A wrong reading makes its peers look wrong too. So the worst offender of each moment
+        # loses its vote, and all are judged again.
+        judged = _with_expectation(visits, model).withColumn("miss", _miss(F.col("standard")))
+        is_worst = F.col("miss") == F.max("miss").over(Window.partitionBy(*_MOMENT))
+        is_offender = is_worst & (F.col("miss") > threshold)
+        visits = materialize(judged.withColumn("votes", ~is_offender).select(*visits.columns))
+        model = _fit(visits.where("votes"), model, n_sensors, one_factor.PASSES_WITHOUT_OFFENDERS)
+    return attach(readings, _with_expectation(visits, model), [*_MOMENT, "tag_id"])
+
+
+def _with_moments(timed: DataFrame, machines: HotKeys, width: int) -> DataFrame:
+    """Add ``moment``. Moments are counted off from the end of the last silence."""
     order = ["micros", "reading_id"]
-    times = {"month": utc_month_start("ts"), "micros": F.unix_micros("ts")}
-    timed = materialize(readings.withColumns(times))
-    machines = HotKeys.find(timed, ["equipment_id", "month"])
     spaced = Groups.of(timed, machines, order).with_max_before("previous", "micros").rows
     continues = F.coalesce(F.col("micros") - F.col("previous") < width, F.lit(False))
     spaced = spaced.withColumn("opens", F.when(~continues, F.col("micros")))
     started = Groups.of(spaced, machines, order).with_max_before("opened", "opens").rows
     moment = F.col("micros") - (F.col("micros") - F.coalesce("opens", "opened")) % width
-    return materialize(started.select(*readings.columns, "month", moment.alias("moment")))
+    return materialize(started.select(*timed.drop("micros").columns, moment.alias("moment")))
 
 
 def _shared_visits(readings: DataFrame) -> DataFrame:
@@ -111,7 +143,7 @@ def _shared_visits(readings: DataFrame) -> DataFrame:
     return known.withColumns({"standard": standard, "votes": F.lit(True)}).drop("mean", "company")
 
 
-def _fit(visits: DataFrame, model: DataFrame, n_passes: int) -> DataFrame:
+def _fit(visits: DataFrame, model: DataFrame, n_sensors: int, n_passes: int) -> DataFrame:
     """Improve each sensor's ``loading`` and ``noise``. All passes share one shuffle by moment."""
     moment = Window.partitionBy(*_MOMENT)
     doubt = 1 / (1 + F.sum(_precision()).over(moment))
@@ -119,16 +151,17 @@ def _fit(visits: DataFrame, model: DataFrame, n_passes: int) -> DataFrame:
     # Scaling the load to unit variance in every pass makes a few passes enough.
     spread = F.sqrt(F.avg(F.col("load") ** 2 + F.col("doubt")))
     loading = F.avg(F.col("standard") * F.col("load")) / spread
-    noise = F.greatest(F.avg(F.col("standard") ** 2) - loading**2, F.lit(_MIN_NOISE))
+    noise = F.greatest(F.avg(F.col("standard") ** 2) - loading**2, F.lit(MIN_NOISE))
     by_moment = visits.select(*_MOMENT, "tag_id", "standard").repartition(*_MOMENT).persist()
     try:
         for _ in range(n_passes):
+            model = broadcast_if_small(model, n_sensors)
             loads = attach(by_moment, model, _SENSOR).withColumns({"doubt": doubt, "load": load})
             sensors = loads.groupBy(*_SENSOR)
             model = materialize(sensors.agg(loading.alias("loading"), noise.alias("noise")))
     finally:
         by_moment.unpersist()
-    return model
+    return broadcast_if_small(model, n_sensors)
 
 
 def _with_expectation(visits: DataFrame, model: DataFrame) -> DataFrame:
