@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.groups import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from gaugeworks.quality.faults import frozen_runs
 from gaugeworks.series import sampling
+from tests.support import plant
 from tests.support.frames import settings, tuples
 
 # At this group limit every row is counted; a sample of so small a table would say little.
@@ -37,3 +39,7 @@ def assert_small_tasks(readings: DataFrame, job: Callable[[DataFrame], DataFrame
 
 def test_resampling_keeps_its_tasks_small(readings):
     assert_small_tasks(readings, sampling.resample)
+
+
+def test_finding_frozen_runs_keeps_its_tasks_small(readings):
+    assert_small_tasks(readings, lambda rows: frozen_runs(rows, plant.RULES))
