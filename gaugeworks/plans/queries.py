@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.catalog.lookups import ID_COLUMNS
 from gaugeworks.functions.times import utc_month
 from gaugeworks.lineage import new_folder
+from gaugeworks.operators.bloom import likely_partners
 from gaugeworks.operators.frames import union_all
 from gaugeworks.plans.bulk_load import load_chunks, merge_chunks
 from gaugeworks.plans.consolidation import consolidate
@@ -157,7 +158,8 @@ def withdraw_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     audit, row = withdraw(warehouse, alerts_of(events, profiles)), list(tables.QUARANTINE.key)
     returned = audit.where(F.col("change") == RESTORED).select(*row, "change")
-    restored = warehouse.written(tables.READINGS).join(returned, row)
+    likely = warehouse.written(tables.READINGS, lambda rows: likely_partners(rows, returned, row))
+    restored = likely.join(returned, row)
     return union_all([audit.where(F.col("change") == REMOVED), restored]).selectExpr(
         "source_id AS batch_id",
         "source_row AS row_seq",

@@ -11,7 +11,14 @@ from gaugeworks.metrics import observed
 from gaugeworks.operators.frames import conform
 from gaugeworks.operators.joins import attach
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
-from gaugeworks.quality.validation import flagged_copies, is_sound, label_copies, with_own_verdict
+from gaugeworks.quality.validation import (
+    flagged_copies,
+    goes_by_sensor,
+    is_sound,
+    label_by_sensor,
+    label_copies,
+    with_own_verdict,
+)
 from gaugeworks.schemas import REPEAT, STORED, UNHEALTHY, UNKNOWN_ID, UNKNOWN_TENANT
 from gaugeworks.store.history import Footprint
 from gaugeworks.store.readings import outcome_counts, route_readings
@@ -37,11 +44,13 @@ def load_staged(
 
     routed = with_segment(parse_staged(_with_id_check(pending, warehouse.catalog)), profiles)
     readings = checkpoint(routed.drop("tenant", "file_name", "received_at"))
-    history = warehouse.read_near(READINGS, Footprint.of(readings))
+    footprint = Footprint.of(readings)
+    history = warehouse.read_near(READINGS, footprint)
     if is_retry:
         own = batches.withColumnRenamed("batch_id", "source_id")
         history = history.join(own, ["source_id", "job_id"], "left_anti")
-    judged, seen = observed(_with_outcome(readings, history, rules), checkpoint, **outcome_counts())
+    outcomes = _with_outcome(readings, history, footprint, rules)
+    judged, seen = observed(outcomes, checkpoint, **outcome_counts())
     route_readings(warehouse, judged, seen, is_retry)
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
@@ -64,14 +73,19 @@ def _with_id_check(staged: DataFrame, catalog: Catalog) -> DataFrame:
     return attach(staged, wrong, ID_COLUMNS).fillna({"ids_known": True})
 
 
-def _with_outcome(readings: DataFrame, history: DataFrame, rules: QualityRules) -> DataFrame:
+def _with_outcome(
+    readings: DataFrame, history: DataFrame, footprint: Footprint, rules: QualityRules
+) -> DataFrame:
     # The duplicate rule compares text, so one batch can hold an instant in two healthy spellings.
     place = F.struct("batch_id", "row_seq")
     is_storable = is_sound() & F.isnotnull("segment") & F.col("ids_known")
-    copies = flagged_copies(readings, rules, "ts_text").with_aggregates(
-        first_storable=F.min(F.when(is_storable, place))
-    )
-    labelled = with_own_verdict(label_copies(copies, history))
+    first = F.min(F.when(is_storable, place))
+    if goes_by_sensor(readings, history, footprint):
+        labelled = label_by_sensor(readings, history, rules, "ts_text", first_storable=first)
+    else:
+        copies = flagged_copies(readings, rules, "ts_text").with_aggregates(first_storable=first)
+        labelled = label_copies(copies, history)
+    labelled = with_own_verdict(labelled)
     judged = labelled.withColumn("outcome", outcome_of(place > F.col("first_storable")))
     sourced = judged.selectExpr("*", "batch_id AS source_id", "row_seq AS source_row")
     return conform(sourced, QUARANTINE.schema)

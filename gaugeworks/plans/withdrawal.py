@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeworks.lineage import materialize
 from gaugeworks.metrics import materialize_counted, measure, observed
 from gaugeworks.operators.frames import union_all
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, broadcast_if_small
 from gaugeworks.operators.ranges import in_ranges, ranges_of
 from gaugeworks.plans.staged_load import outcome_of
 from gaugeworks.quality.rules import READING_KEY
@@ -48,41 +48,54 @@ def withdraw(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
     running their load again does not bring them back.
     """
     number = _finish_last(warehouse) + 1
-    taken, n_taken = materialize_counted(_rows_of(warehouse, jobs))
-    if n_taken:
-        changes = union_all([taken, _unblocked(warehouse, taken)])
+    sources = _sources_of(warehouse, jobs)
+    taken, seen = observed(_rows_of(warehouse, sources), _compact_table, n_rows=F.count("*"))
+    if seen.n_rows:
+        changes = union_all([taken, _unblocked(warehouse, taken, sources)])
         stamp = {"withdrawal_no": F.lit(number), "withdrawn_at": F.current_timestamp()}
         warehouse.append(WITHDRAWALS, changes.withColumns(stamp))
         _finish(warehouse, number, is_retry=False)
     return warehouse.read(WITHDRAWALS).where(F.col("withdrawal_no") == number)
 
 
-def _rows_of(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
-    """The ledgers tell the jobs' batches, so only row groups near their ids are read."""
+def _compact_table(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "zstd")
+
+
+def _sources_of(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
+    """The jobs' batches and files, by the ledgers. They are far fewer than their rows."""
     named = jobs.select("job_id").distinct()
     batches = warehouse.read(BATCH_LOG).selectExpr("batch_id AS source_id", "job_id")
     files = warehouse.read(JOB_RESULTS).selectExpr("upload_id AS source_id", "job_id")
     whole = batches.join(batches.join(named, "job_id", "left_semi"), "source_id", "left_semi")
-    sources = materialize(union_all([whole, files.join(named, "job_id", "left_semi")]).distinct())
+    sources = union_all([whole, files.join(named, "job_id", "left_semi")]).distinct()
+    return broadcast_if_small(*materialize_counted(sources))
+
+
+def _rows_of(warehouse: Warehouse, sources: DataFrame) -> DataFrame:
+    """The sources' stored and quarantined rows. Only row groups near their ids are read."""
     nearby = in_ranges("source_id", ranges_of(sources, "source_id"))
+
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.where(nearby).join(sources, _SOURCE, "left_semi")
+
     return union_all(
-        warehouse.written(table)
-        .where(nearby)
-        .join(sources, _SOURCE, "left_semi")
-        .withColumns({"taken_from": F.lit(table.name), "change": F.lit(change)})
+        warehouse.written(table, own).withColumns(
+            {"taken_from": F.lit(table.name), "change": F.lit(change)}
+        )
         for table, change in ((READINGS, REMOVED), (QUARANTINE, DISCARDED))
     )
 
 
-def _unblocked(warehouse: Warehouse, taken: DataFrame) -> DataFrame:
+def _unblocked(warehouse: Warehouse, taken: DataFrame, sources: DataFrame) -> DataFrame:
     """The quarantined rows that only the taken ones made known, with their new verdict."""
     key = list(READING_KEY)
     blockers = taken.where((F.col("change") == REMOVED) | F.col("blocks"))
-    freed = materialize(blockers.select(*key).dropna().distinct())
-    footprint, sources = Footprint.of(freed), taken.select(*_SOURCE).distinct()
+    freed = _compact_table(blockers.select(*key).dropna().distinct())
+    footprint = Footprint.of(freed)
 
     def remaining(rows: DataFrame) -> DataFrame:
-        return attach(rows, freed, key, "left_semi").join(sources, _SOURCE, "left_anti")
+        return attach(rows.join(sources, _SOURCE, "left_anti"), freed, key, "left_semi")
 
     held = materialize(remaining(footprint.narrow(warehouse.read(QUARANTINE))))
     stored = remaining(warehouse.read_near(READINGS, footprint)).selectExpr(*key, "true is_stored")

@@ -13,7 +13,8 @@ from pyspark.sql.types import NumericType, TimestampType
 from gaugeworks.functions.numbers import finite, parse_number
 from gaugeworks.functions.times import parse_time
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.operators.groups import Groups, HotKeys, Step
+from gaugeworks.operators.frames import union_all
+from gaugeworks.operators.groups import Groups, HotKeys, Step, task_rows
 from gaugeworks.quality.findings import REQUIRED_COLUMNS, batch_origins, rule_findings
 from gaugeworks.quality.rules import (
     READING_KEY,
@@ -90,10 +91,47 @@ def label_readings(
         lambda: HotKeys.find(readings, SERIES),
         lambda: Footprint.of(readings),
     )
+    if goes_by_sensor(readings, store, footprint):
+        return label_by_sensor(readings, footprint.narrow(store), rules, time_key)
     copies = flagged_copies(readings, rules, time_key, hot_series, at_most=footprint.most_rows)
     return label_copies(copies, footprint.narrow(store))
 
 
+def goes_by_sensor(readings: DataFrame, history: DataFrame, footprint: Footprint) -> bool:
+    """Whether :func:`label_by_sensor` can pool the two tables, and repays measuring them."""
+    key = list(READING_KEY)
+    is_many = footprint.n_rows > task_rows(readings.sparkSession)
+    return is_many and readings[key].dtypes == history[key].dtypes
+
+
+def label_by_sensor(
+    readings: DataFrame,
+    history: DataFrame,
+    rules: QualityRules,
+    time_key: str | None,
+    **aggregates: Column,
+) -> DataFrame:
+    """Flag and label readings in one shuffle, adding ``aggregates`` over each instant's copies.
+
+    A task that has a whole sensor has both its series and its instants. The sensor's history goes
+    along as a series of its own. Only sensors too large for a task are shuffled for each in turn.
+    """
+    stored = materialize(history.select(*READING_KEY).dropna())
+    pool = union_all([readings, stored.withColumn("_is_history", F.lit(True))])
+    sensors = HotKeys.find(pool, ["tag_id"])
+    gathered = sensors.gather(sensors.split(pool)[0])
+    copies = flagged_copies(gathered, rules, time_key, [*SERIES, "_is_history"], at_most=0)
+    compared = copies.with_aggregates(_stored=F.bool_or("_is_history"), **aggregates).rows
+    others = [F.col(f"`{name}`") for name in compared.drop(*READING_KEY, "_is_history").columns]
+    incoming = compared.where(F.isnull("_is_history")).select(*READING_KEY, *others)
+    labelled = _with_label(incoming, is_redelivered() | F.col("_stored"))
+    if not sensors.n_groups:
+        return labelled
+    hot = flagged_copies(sensors.split(readings)[1], rules, time_key)
+    hot = hot.with_aggregates(**aggregates) if aggregates else hot
+    return labelled.unionByName(label_copies(hot, sensors.split(stored)[1]))
+
+
 def flag_within_batches(
     readings: DataFrame,
     rules: QualityRules,
@@ -160,8 +198,7 @@ def label_copies(copies: Groups, history: DataFrame | None) -> DataFrame:
     if history is not None:
         copies = copies.with_aggregates_of(history, _stored=F.count("*") > 0)
         is_known = is_known | F.col("_stored")
-    known = copies.rows.withColumn("is_known", F.coalesce(is_known, F.lit(False)))
-    return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())
+    return _with_label(copies.rows, is_known)
 
 
 def with_own_verdict(labelled: DataFrame, blocks: Column | bool = True) -> DataFrame:
@@ -183,6 +220,11 @@ def is_redelivered() -> Column:
     return F.col("batch_id") > F.col("first_batch_id")
 
 
+def _with_label(copies: DataFrame, is_known: Column) -> DataFrame:
+    known = copies.withColumn("is_known", F.coalesce(is_known, F.lit(False)))
+    return known.drop("first_batch_id", "_stored").withColumn("quality", quality_label())
+
+
 def _as_time(table: DataFrame) -> Column:
     if isinstance(table.schema["timestamp"].dataType, TimestampType):
         return F.col("timestamp")
