@@ -34,7 +34,7 @@ def ingest_upload_stream(
     def ingest_rows(increment: DataFrame, _: int) -> None:
         # As a table, so that steps which need only the files' names do not read their content.
         arrived = materialize(increment.withColumn("arrival", F.col("upload_id")))
-        ingest_in_portions(arrived, lambda portion: portion, tenants, warehouse, rules)
+        ingest_in_portions(arrived, _in_even_files, tenants, warehouse, rules)
 
     return for_each_increment(uploads, warehouse, "uploads", ingest_rows)
 
@@ -140,6 +140,11 @@ def with_uploaded_content(files: DataFrame, uploads: DataFrame) -> DataFrame:
     return nearby.select("upload_id", "content").join(files, "upload_id")
 
 
+def _in_even_files(uploads: DataFrame) -> DataFrame:
+    """A run's uploads often lie in a few Parquet files, and only as many cores would parse them."""
+    return materialize(uploads.hint("rebalance", "upload_id"))
+
+
 def _open_notices(delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The first ``notice`` of each unfinished job and its ``arrival``. Bad messages are logged."""
     decoded = materialize(messages.decode(delivered.distinct()))
