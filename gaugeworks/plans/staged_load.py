@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.catalog.lookups import ID_COLUMNS, Catalog
 from gaugeworks.lineage import checkpoint, materialize
-from gaugeworks.metrics import observed
+from gaugeworks.metrics import materialize_counted, observed
 from gaugeworks.operators.frames import conform
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, broadcast_if_small
 from gaugeworks.quality.rules import QualityRules, is_healthy, parse_staged
 from gaugeworks.quality.validation import (
     flagged_copies,
@@ -43,14 +45,16 @@ def load_staged(
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(False)))
 
     routed = with_segment(parse_staged(_with_id_check(pending, warehouse.catalog)), profiles)
-    readings = checkpoint(routed.drop("tenant", "file_name", "received_at"))
+    # Several steps read only a few columns or rows, which a checkpoint would decode in full.
+    as_table = partial(materialize, compression="zstd")
+    readings = as_table(routed.drop("tenant", "file_name", "received_at"))
     footprint = Footprint.of(readings)
     history = warehouse.read_near(READINGS, footprint)
     if is_retry:
         own = batches.withColumnRenamed("batch_id", "source_id")
         history = history.join(own, ["source_id", "job_id"], "left_anti")
     outcomes = _with_outcome(readings, history, footprint, rules)
-    judged, seen = observed(outcomes, checkpoint, **outcome_counts())
+    judged, seen = observed(outcomes, as_table, **outcome_counts())
     route_readings(warehouse, judged, seen, is_retry)
     warehouse.append(BATCH_LOG, batches.withColumn("finished", F.lit(True)))
 
@@ -69,7 +73,7 @@ def outcome_of(is_repeat: Column) -> Column:
 def _with_id_check(staged: DataFrame, catalog: Catalog) -> DataFrame:
     """Check each combination of ids once. The rows then meet only the few that are wrong."""
     combinations = catalog.with_id_check(staged.select(*ID_COLUMNS).distinct())
-    wrong = materialize(combinations.where(~F.col("ids_known")))
+    wrong = broadcast_if_small(*materialize_counted(combinations.where(~F.col("ids_known"))))
     return attach(staged, wrong, ID_COLUMNS).fillna({"ids_known": True})
 
 
