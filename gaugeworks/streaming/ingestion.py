@@ -96,7 +96,7 @@ def serve_notices(
         files = materialize(firsts.select("job_id", "arrival", "upload.*"))
 
         def fetch(portion: DataFrame) -> DataFrame:
-            return materialize(with_uploaded_content(portion, uploads))
+            return _in_even_files(with_uploaded_content(portion, uploads))
 
         rejected = _rejected(notices, files, tenants)
         ingest_in_portions(files, fetch, tenants, warehouse, rules, rejected)

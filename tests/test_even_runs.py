@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from unittest import mock
 
 import pytest
@@ -39,3 +40,11 @@ def file_sizes(spark, tmp_path):
 def test_streamed_uploads_are_dealt_out(file_sizes):
     sizes = file_sizes(queries.stream_ingest)
     assert sum(sizes) == len(UPLOADS) and max(sizes) < 30
+
+
+def test_announced_uploads_are_dealt_out(file_sizes):
+    # Notices made up for the test.
+    bodies = [json.dumps({**row, "file_path": "/a.csv", "filename": "a.csv"}) for row in UPLOADS]
+    queue = [{"message_id": n, "queue_name": "upload.t", "body": b} for n, b in enumerate(bodies)]
+    sizes = file_sizes(queries.stream_upload_worker, queue_messages=queue)
+    assert sum(sizes) == len(UPLOADS) and max(sizes) < 30
