@@ -43,3 +43,7 @@ def test_resampling_keeps_its_tasks_small(readings):
 
 def test_finding_frozen_runs_keeps_its_tasks_small(readings):
     assert_small_tasks(readings, lambda rows: frozen_runs(rows, plant.RULES))
+
+
+def test_a_rollup_keeps_its_tasks_small(readings):
+    assert_small_tasks(readings, sampling.rollup)
