@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -47,3 +48,30 @@ def test_finding_frozen_runs_keeps_its_tasks_small(readings):
 
 def test_a_rollup_keeps_its_tasks_small(readings):
     assert_small_tasks(readings, sampling.rollup)
+
+
+@pytest.mark.parametrize("parallelism_first", ["true", "false"])
+@pytest.mark.parametrize(
+    "job",
+    [sampling.rollup, sampling.resample, lambda rows: frozen_runs(rows, plant.RULES)],
+    ids=["rollup", "resample", "frozen runs"],
+)
+def test_ample_partitions_are_not_merged_into_large_tasks(spark, job, parallelism_first):
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    readings = spark.range(1000 * n_tasks).selectExpr(
+        *("id AS reading_id", "0 AS batch_id", "id AS row_seq", "id div 10 AS tag_id"),
+        "timestamp_seconds(1704067200 + id % 10 * 700) AS ts",
+        "double(id div 10) AS value",
+        "'saudavel' AS quality",
+    )
+    ample = {
+        "spark.sql.shuffle.partitions": str(4 * n_tasks),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": parallelism_first,
+        MAX_GROUP_ROWS_SETTING: "400",
+        TASK_ROWS_SETTING: "1000",
+    }
+    expected = tuples(job(readings))
+    with settings(spark, ample):
+        found = tuples(job(readings).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == expected
+    assert max(Counter(row[-1] for row in found).values()) < 2 * len(found) / n_tasks
